@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kickstand.operators.skew import LANE, salt_hot_keys
-from kickstand.scratch import materialize
+from kickstand.scratch import write_out
 
 _STEPS_PER_CHECK = 8
 
@@ -18,13 +18,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the graph by a constant factor, so even a long chain takes logarithmically many passes
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    edges = materialize(edges.where(F.col("a") != F.col("b")))
+    edges = write_out(edges.where(F.col("a") != F.col("b")))
     merges = []
     for attempt in count():
         if edges.isEmpty():
             break
-        merges.append(materialize(_leaders(edges, attempt)))
-        edges = materialize(_contracted(edges, merges[-1]))
+        merges.append(write_out(_leaders(edges, attempt)))
+        edges = write_out(_contracted(edges, merges[-1]))
 
     labels = edges.toDF("node", "component")
     for leaders in reversed(merges):
@@ -61,14 +61,14 @@ def stationary_distribution(edges: DataFrame, damping: float, tolerance: float =
     `score = 1 + damping * inflow(score)`. Once a step moves no score by more than some amount,
     each score is within that share of its limit; normalizing can double the error.
     """
-    links = materialize(_weighted_links(edges, damping))
+    links = write_out(_weighted_links(edges, damping))
     scores = links.where("stays").select(
         F.col("target").alias("node"), "lanes", F.lit(1 / (1 - damping)).alias("score")
     )
     while True:
         for _ in range(_STEPS_PER_CHECK):
             scores = _step(links, scores)
-        scores = materialize(scores)
+        scores = write_out(scores)
         moved, total = scores.agg(F.max(F.abs(F.col("score") - F.col("former"))), F.sum("score")).first()
         if not moved or moved <= tolerance / 2.5:
             return scores.select("node", (F.col("score") / F.lit(total)).alias("probability"))

@@ -26,3 +26,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and continue from there, without lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def write_out(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet, for wide rows and for loops that join.
+
+    Readers can then skip columns and rows. They also plan with the true size, whereas a checkpoint
+    hands on its estimate, which every join of a loop would multiply further.
+    """
+    folder = new_folder(rows.sparkSession, "step")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
