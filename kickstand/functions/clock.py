@@ -5,6 +5,8 @@ Spark's casts between the two, `date_trunc` and `date_format` all consult the se
 these helpers compute on microseconds since the epoch instead.
 """
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 _WALL_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
 def _column(value: Column | str) -> Column:
@@ -38,7 +41,24 @@ def floor_instant(instant: Column | str, step: int) -> Column:
     return F.timestamp_micros(floor_to(F.unix_micros(instant), step))
 
 
+def shifted(instant: Column | str, micros: int) -> Column:
+    """The instant that many microseconds later."""
+    return F.timestamp_micros(F.unix_micros(instant) + micros)
+
+
+def instant_literal(micros: int) -> Column:
+    """A fixed instant. Comparing a bare column with it lets Parquet scans skip by statistics."""
+    return F.timestamp_micros(F.lit(micros))
+
+
+def date_of_micros(micros: int) -> datetime.date:
+    """The UTC date of a fixed instant; the nearest date for one beyond Python's years."""
+    ordinal = datetime.date(1970, 1, 1).toordinal() + micros // DAY
+    return datetime.date.fromordinal(min(max(ordinal, 1), datetime.date.max.toordinal()))
+
+
 def utc_date(instant: Column | str) -> Column:
+    """The date that a calendar in UTC shows at an instant."""
     return F.date_from_unix_date(floor_div(F.unix_micros(instant), DAY).cast("int"))
 
 
@@ -49,12 +69,12 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 def wall_micros(wall: Column | str) -> Column:
     """Microseconds on the wall clock since it showed 1970-01-01 00:00."""
-    seconds = (_column(wall) - F.expr(_WALL_EPOCH)).cast("decimal(18, 6)")
-    return (seconds * SECOND).cast("bigint")
+    return F.call_function("div", _column(wall) - F.expr(_WALL_EPOCH), F.expr(_MICROSECOND))
 
 
 def wall_from_micros(micros: Column | str) -> Column:
-    return F.expr(_WALL_EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * _column(micros)
+    """The inverse of `wall_micros`."""
+    return F.expr(_WALL_EPOCH) + F.expr(_MICROSECOND) * _column(micros)
 
 
 def wall_clock(instant: Column | str, zone: str) -> Column:

@@ -22,11 +22,17 @@ class Month(NamedTuple):
     def is_valid(self) -> bool:
         return self.year >= FIRST_YEAR and 1 <= self.month <= 12
 
+    def check(self) -> None:
+        """Refuse a month that cannot have an archive."""
+        if not self.is_valid:
+            raise ValueError(f"{self} is no month of the year {FIRST_YEAR} or later")
+
     def bounds(self) -> tuple[date, date]:
         """The first and the last day, as a weather archive wants them in a request."""
         return date(*self, 1), date(*self, calendar.monthrange(*self)[1])
 
     def matches(self, year: str, month: str) -> Column:
+        """Whether two columns name this month."""
         return (F.col(year) == self.year) & (F.col(month) == self.month)
 
 

@@ -1,33 +1,159 @@
-"""Greedy allocation of supply to demand by distance, without walking through pairs one by one."""
+"""Greedy allocation of supply to demand by distance, without walking through pairs one by one.
 
-from pyspark.sql import Column, DataFrame, Window
+The result is that of taking the pairs within reach by distance, then by the receiver's priority,
+then by the donor's id, and letting each pair move as much as both sides have left.
+"""
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from kickstand.functions.clock import floor_div
+from kickstand.operators.frames import greatest_of
+from kickstand.operators.ranking import with_overall_total
 from kickstand.operators.sequences import before_this
 from kickstand.operators.spatial import pairs_within
 from kickstand.scratch import materialize
 
+# With more members than this at one place, they are paired as queues instead of one by one.
+MAX_PER_PLACE = 32
+
 _SWEEPS_PER_CHECK = 3
+_UNITS_PER_BLOCK = 256
+
+
+def allocate_nearest_first(
+    receivers: DataFrame, donors: DataFrame, metres: int, max_per_place: int = MAX_PER_PLACE
+) -> DataFrame:
+    """The `amount` that each donor gives each receiver, where it gives any, and their `metres`.
+
+    Receivers have `receiver_id`, `place`, a unique `priority` and their `need`. Donors have
+    `donor_id`, `other_place` and what they can `spare`.
+    """
+    receivers, donors = receivers.where(F.col("need") > 0), donors.where(F.col("spare") > 0)
+    places = receivers.select("place").union(donors.select("other_place"))
+    if greatest_of(places.groupBy("place").count(), "count") > max_per_place:
+        moves = _settle_queues(receivers, donors, metres)
+    else:
+        moves = _settle(pairs_within(receivers, donors, metres))
+    return moves.select("receiver_id", "donor_id", "metres", "amount")
+
 
+def _receivers_view() -> WindowSpec:
+    return Window.partitionBy("receiver_id").orderBy("metres", "donor_id")
 
-def allocate_nearest_first(receivers: DataFrame, donors: DataFrame, metres: int) -> DataFrame:
-    """The `amount` each donor gives each receiver within `metres`."""
-    pairs = pairs_within(receivers.where(F.col("need") > 0), donors.where(F.col("spare") > 0), metres)
-    return _settle(pairs.drop("place", "other_place"))
+
+def _donors_view() -> WindowSpec:
+    return Window.partitionBy("donor_id").orderBy("metres", "priority")
+
+
+def _sum_before(amount: str, view: WindowSpec) -> Column:
+    return F.zeroifnull(F.sum(amount).over(before_this(view)))
 
 
 def _settle(pairs: DataFrame) -> DataFrame:
-    def left_over(total: str, taken: str, key: str, tie_break: str) -> Column:
-        earlier = before_this(Window.partitionBy(key).orderBy("metres", tie_break))
-        return F.greatest(F.col(total) - F.coalesce(F.sum(taken).over(earlier), F.lit(0)), F.lit(0))
+    """The pairs that move something, with their `amount`, by deferred acceptance.
 
-    pairs = pairs.withColumn("asked", F.col("need"))
+    A donor offers each pair what the pairs before it have not asked for, and a receiver asks each
+    pair for what the pairs before it have not offered. Asks only ever fall, and the first time that
+    none does, every pair has what it would get if they were taken in turn.
+    """
+    offered = F.greatest(F.col("spare") - _sum_before("asked", _donors_view()), F.lit(0))
+    asked = F.greatest(F.col("need") - _sum_before("offered", _receivers_view()), F.lit(0))
+    pairs = pairs.drop("place", "other_place").withColumn("asked", F.col("need"))
     while True:
         for _ in range(_SWEEPS_PER_CHECK):
-            pairs = pairs.where(F.col("asked") > 0).withColumn("asked_before", F.col("asked"))
-            pairs = pairs.withColumn("offered", left_over("spare", "asked", "donor_id", "priority"))
-            pairs = pairs.withColumn("asked", left_over("need", "offered", "receiver_id", "donor_id"))
+            pairs = (
+                pairs.where(F.col("asked") > 0)
+                .withColumns({"asked_before": F.col("asked"), "offered": offered})
+                .withColumn("asked", asked)
+            )
         pairs = materialize(pairs)
         if pairs.where(F.col("asked") != F.col("asked_before")).isEmpty():
-            moves = pairs.select("receiver_id", "donor_id", "metres", F.least("asked", "offered").alias("amount"))
+            moves = pairs.withColumn("amount", F.least("asked", "offered"))
             return moves.where(F.col("amount") > 0)
+
+
+def _settle_queues(receivers: DataFrame, donors: DataFrame, metres: int) -> DataFrame:
+    """The same result for crowded places, in work that grows with the crowd and not its square.
+
+    Members that share a place are served strictly in turn, so a stretch of their queue can stand in
+    as one large receiver or donor. What two stretches exchange is afterwards dealt to the members.
+    """
+    places = receivers.select("place").distinct(), donors.select("other_place").distinct()
+    links = materialize(pairs_within(*places, metres))
+    taking = _queues(
+        receivers.select("place", "priority", "receiver_id", "need"),
+        links.select("place", "other_place", "metres"),
+    )
+    giving = _queues(
+        donors.select("other_place", "donor_id", "donor_id", "spare"),
+        links.select("other_place", "place", "metres"),
+    )
+    takers = _stretches(taking).toDF("place", "priority", "need", "taken_from")
+    givers = _stretches(giving).toDF("other_place", "donor_id", "spare", "given_from")
+    pairs = links.join(takers, "place").join(givers, "other_place")
+
+    exchanges = _settle(pairs.withColumn("receiver_id", F.col("taken_from"))).select(
+        "metres",
+        "amount",
+        (F.col("taken_from") + _sum_before("amount", _receivers_view())).alias("taken_from"),
+        (F.col("given_from") + _sum_before("amount", _donors_view())).alias("given_from"),
+    )
+    moves = _deal(
+        _deal(exchanges, taking, "taken_from", "receiver_id"), giving, "given_from", "donor_id"
+    )
+    return moves.groupBy("receiver_id", "donor_id", "metres").agg(F.sum("amount").alias("amount"))
+
+
+def _queues(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Line up one side's members by place and rank; each holds the units from `start` to `end`.
+
+    Where another place is exactly as far from some partner, rank decides between the two places. So
+    a new `stretch` begins wherever a member of such a rival would cut in.
+    """
+    members = members.toDF("spot", "rank", "member", "units")
+    links = links.toDF("spot", "partner", "metres")
+    shared = members.groupBy("spot").count().where(F.col("count") > 1)
+    cuts = (
+        links.join(shared, "spot", "left_semi")
+        .join(links.withColumnRenamed("spot", "rival"), ["partner", "metres"])
+        .where(F.col("spot") != F.col("rival"))
+        .select("spot", "rival")
+        .distinct()
+        .join(members.select(F.col("spot").alias("rival"), "rank"), "rival")
+        .select("spot", "rank", F.lit(0).alias("units"))
+    )
+    line, in_line = members.unionByName(cuts, allowMissingColumns=True), ["spot", "rank"]
+    line = with_overall_total(line, in_line, F.isnull("member").cast("int"), "stretch")
+    line = with_overall_total(line.dropna(subset="member"), in_line, F.col("units"), "end")
+    return line.withColumn("start", F.col("end") - F.col("units"))
+
+
+def _stretches(queues: DataFrame) -> DataFrame:
+    totals = queues.groupBy("spot", "stretch").agg(F.min("rank"), F.sum("units"), F.min("start"))
+    return totals.drop("stretch")
+
+
+def _deal(moves: DataFrame, queues: DataFrame, first_unit: str, name: str) -> DataFrame:
+    """Split moves among the members (`name`) that hold their units from `first_unit` on."""
+
+    def blocks(start: Column, end: Column) -> Column:
+        first, last = floor_div(start, _UNITS_PER_BLOCK), floor_div(end - 1, _UNITS_PER_BLOCK)
+        return F.explode(F.sequence(first, last)).alias("block")
+
+    moved_from, moved_to = F.col(first_unit), F.col(first_unit) + F.col("amount")
+    holders = queues.select(
+        F.col("member").alias(name), "start", "end", blocks(F.col("start"), F.col("end"))
+    )
+    block_start = F.col("block") * _UNITS_PER_BLOCK
+    start = F.greatest(moved_from, "start", block_start)
+    end = F.least(moved_to, "end", block_start + _UNITS_PER_BLOCK)
+    shifted = {side: F.col(side) + start - moved_from for side in ("taken_from", "given_from")}
+    return (
+        moves.select("*", blocks(moved_from, moved_to))
+        .repartition("block")
+        .join(holders, "block")
+        .where(start < end)
+        .withColumns({**shifted, "amount": end - start})
+        .select(*moves.columns, name)
+    )

@@ -1,9 +1,8 @@
 """Declared data tests: the constraints that a database would enforce and files do not."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from typing import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +31,7 @@ class Check:
 
 
 def not_null(model: str, column: str) -> Check:
+    """Every row has a value."""
     return Check(model, column, "not_null", lambda value: value.isNull())
 
 
@@ -42,7 +42,9 @@ def unique(model: str, column: str, name: str = "unique") -> Check:
 
 def accepted_values(model: str, column: str, values: Sequence[str]) -> Check:
     """Every value but null is on the list."""
-    return Check(model, column, "accepted_values", lambda value: ~value.isin(*values), per_value=True)
+    return Check(
+        model, column, "accepted_values", lambda value: ~value.isin(*values), per_value=True
+    )
 
 
 def holds(model: str, column: str, name: str, condition: Callable[[Column], Column]) -> Check:
@@ -69,7 +71,8 @@ def offending_values(models: Mapping[str, DataFrame], checks: Sequence[Check]) -
             offenders = offenders.join(known.distinct(), "value", "left_anti")
         found.append(offenders)
     offenders = reduce(DataFrame.unionByName, found)
-    return offenders.join(_declared(offenders, checks), "check").select(*_IDENTITY, "value", "row_count")
+    named = offenders.join(_declared(offenders, checks), "check")
+    return named.select(*_IDENTITY, "value", "row_count")
 
 
 def summarize(offenders: DataFrame, checks: Sequence[Check]) -> DataFrame:

@@ -2,15 +2,21 @@
 
 from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A handful of Python values as a DataFrame, without starting Python workers."""
-    structs = [F.struct(*map(F.lit, row)).cast(f"struct<{schema}>") for row in rows]
-    values = F.array(*structs).cast(f"array<struct<{schema}>>")
-    return spark.range(1, numPartitions=1).select(F.inline(values))
+    """A handful of Python values as a DataFrame.
+
+    Handed over through Arrow they become part of the plan, so the optimizer knows their number and
+    no Python worker has to start.
+    """
+    fields, rows = StructType.fromDDL(schema), list(rows)
+    columns = {name: [row[index] for row in rows] for index, name in enumerate(fields.names)}
+    return spark.createDataFrame(pa.table(columns), fields)
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -1,14 +1,20 @@
 """Iterative graph algorithms. Each cuts its lineage in the shared checkpoint folder."""
 
-from itertools import count
+import math
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kickstand.operators.skew import LANE, salt_hot_keys
-from kickstand.scratch import write_out
+from kickstand.scratch import cached, write_out
 
-_STEPS_PER_CHECK = 8
+# The columns in which a node keeps its score before and after each step between two checks.
+_TRAIL = [f"score_{step}" for step in range(7)]
+
+_MIN_EDGES_PER_TASK = 20_000
+_MAX_EDGES_PER_TASK = 2_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,28 +22,33 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In each pass every node merges into the neighbour, or itself, with the least hash. That shrinks
     the graph by a constant factor, so even a long chain takes logarithmically many passes
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). A component may
+    be of any size, but a node's edges meet in one task, so degrees should be bounded.
     """
-    edges = write_out(edges.where(F.col("a") != F.col("b")))
+    caller = edges.sparkSession
+    loop = _loop_session(caller)
+    edges = write_out(edges.where(F.col("a") != F.col("b")), loop)
     merges = []
-    for attempt in count():
-        if edges.isEmpty():
-            break
-        merges.append(write_out(_leaders(edges, attempt)))
+    all_edges = remaining = edges.count()
+    while remaining:
+        _size_shuffles(loop, remaining)
+        merges.append(write_out(_leaders(edges, seed=str(len(merges)))))
         edges = write_out(_contracted(edges, merges[-1]))
+        remaining = edges.count()
 
+    _size_shuffles(loop, all_edges)
     labels = edges.toDF("node", "component")
     for leaders in reversed(merges):
-        later = labels.toDF("leader", "component")
-        labels = leaders.join(later, "leader", "left").select(
-            "node", F.coalesce("component", "leader").alias("component")
-        )
-    return labels
+        followed = leaders.join(labels.toDF("leader", "component"), "leader", "left")
+        labels = followed.select("node", F.coalesce("component", "leader").alias("component"))
+    return write_out(labels, caller)
+
 
+def _leaders(edges: DataFrame, seed: str) -> DataFrame:
+    """The `leader` that each `node` merges into."""
 
-def _leaders(edges: DataFrame, attempt: int) -> DataFrame:
     def rank(node: str) -> Column:
-        return F.xxhash64(F.lit(attempt), node)
+        return F.xxhash64(F.lit(seed), node)
 
     better_end = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), better_end.alias("leader"))
@@ -45,39 +56,53 @@ def _leaders(edges: DataFrame, attempt: int) -> DataFrame:
 
 
 def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    renamed = edges.join(leaders.toDF("a", "new_a"), "a").join(leaders.toDF("b", "new_b"), "b")
-    between = renamed.where(F.col("new_a") != F.col("new_b"))
-    ends = F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")
-    return between.select(*ends).distinct()
+    """The edges that are left between different leaders."""
+    return (
+        edges.join(leaders.toDF("a", "new_a"), "a")
+        .join(leaders.toDF("b", "new_b"), "b")
+        .where(F.col("new_a") != F.col("new_b"))
+        .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
+        .distinct()
+    )
 
 
-def stationary_distribution(edges: DataFrame, damping: float, tolerance: float = 0.001) -> DataFrame:
+def stationary_distribution(
+    edges: DataFrame, damping: float, tolerance: float = 0.001
+) -> DataFrame:
     """The long-run `probability` of every `node` for a walk over (`source`, `target`, `weight`).
 
     With probability `damping` the walk follows an edge chosen by weight. Otherwise, and at a dead
     end, it jumps to any node. Every result is within a relative error of `tolerance`.
 
     Jumps land everywhere alike, so the result is proportional to the solution of
-    `score = 1 + damping * inflow(score)`. Once a step moves no score by more than some amount,
-    each score is within that share of its limit; normalizing can double the error.
+    `score = 1 + damping * inflow(score)`. Once the moves that a step makes all lie within some
+    range around zero, every normalized score is within that share of its limit.
     """
-    links = write_out(_weighted_links(edges, damping))
+    caller = edges.sparkSession
+    loop = _loop_session(caller)
+    links = write_out(_weighted_links(edges, damping), loop)
+    link_count = links.count()
+    _size_shuffles(loop, link_count)
     scores = links.where("stays").select(
         F.col("target").alias("node"), "lanes", F.lit(1 / (1 - damping)).alias("score")
     )
-    while True:
-        for _ in range(_STEPS_PER_CHECK):
-            scores = _step(links, scores)
-        scores = write_out(scores)
-        moved, total = scores.agg(F.max(F.abs(F.col("score") - F.col("former"))), F.sum("score")).first()
-        if not moved or moved <= tolerance / 2.5:
-            return scores.select("node", (F.col("score") / F.lit(total)).alias("probability"))
+    error = math.inf if link_count else 0.0
+    # The links are shuffled once; each step then moves only the scores.
+    with cached(links.repartition("source", LANE)) as placed:
+        while error > tolerance / (1 + tolerance):
+            trails = scores.withColumnRenamed("score", _TRAIL[0])
+            for done in range(1, len(_TRAIL)):
+                trails = _step(placed, trails, done)
+            scores, error = _extrapolate(write_out(trails))
+    probability = F.col("score") / F.lit(scores.agg(F.sum("score")).first()[0])
+    return write_out(scores.select("node", probability.alias("probability")), caller)
 
 
 def _weighted_links(edges: DataFrame, damping: float) -> DataFrame:
     """Edges with the `share` of their source's score that they carry, salted for hot sources.
 
-    Every node also gets a link to itself that carries nothing and `stays`, to keep it in the result.
+    Every node also gets a link to itself that carries nothing and `stays`, so that it is never
+    dropped from the scores. That link remembers over how many `lanes` the node's edges are dealt.
     """
     ends = edges.select("source", "weight").union(edges.select("target", F.lit(0)))
     nodes = ends.groupBy("source").agg(F.sum("weight").alias("outgoing"))
@@ -86,16 +111,67 @@ def _weighted_links(edges: DataFrame, damping: float) -> DataFrame:
     moving = edges.join(nodes, ["source", LANE]).select(
         "source", LANE, "target", share.alias("share"), F.lit(False).alias("stays")
     )
-    staying = nodes.groupBy("source").agg(F.min(LANE).alias(LANE), F.count("*").alias("lanes"))
-    loops = staying.withColumns({"target": F.col("source"), "share": F.lit(0.0), "stays": F.lit(True)})
-    return moving.unionByName(loops, allowMissingColumns=True)
+    staying = (
+        nodes.groupBy("source")
+        .agg(F.min(LANE).alias(LANE), F.count("*").alias("lanes"))
+        .withColumns({"target": F.col("source"), "share": F.lit(0.0), "stays": F.lit(True)})
+    )
+    return moving.unionByName(staying, allowMissingColumns=True)
 
 
-def _step(links: DataFrame, scores: DataFrame) -> DataFrame:
+def _step(links: DataFrame, trails: DataFrame, done: int) -> DataFrame:
+    """Add the next score to trails that hold `done` of them."""
     every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias(LANE)
-    senders = scores.select(F.col("node").alias("source"), every_lane, "score")
-    return links.join(senders, ["source", LANE]).groupBy(F.col("target").alias("node")).agg(
-        F.max("lanes").alias("lanes"),
-        (1 + F.sum(F.col("share") * F.col("score"))).alias("score"),
-        F.max(F.when(F.col("stays"), F.col("score"))).alias("former"),
+    senders = trails.select(F.col("node").alias("source"), every_lane, *_TRAIL[:done])
+    inflow = F.sum(F.col("share") * F.col(_TRAIL[done - 1]))
+    kept = [F.max(F.when(F.col("stays"), F.col(name))).alias(name) for name in _TRAIL[:done]]
+    return (
+        links.join(senders.hint("shuffle_hash"), ["source", LANE])
+        .groupBy(F.col("target").alias("node"))
+        .agg(F.max("lanes").alias("lanes"), *kept, (1 + inflow).alias(_TRAIL[done]))
     )
+
+
+def _extrapolate(trails: DataFrame) -> tuple[DataFrame, float]:
+    """The best scores that the trails point to, and the range of the moves that remain for them.
+
+    The steps are blended so that their moves cancel as far as possible, which saves more than half
+    of them (reduced rank extrapolation). Should a blend be worse than the last step, that is used.
+    """
+    steps = [F.col(name) for name in _TRAIL[1:]]
+    moves = [F.col(later) - F.col(earlier) for earlier, later in pairwise(_TRAIL)]
+    products = trails.agg(*[F.sum(one * other) for one in moves for other in moves]).first()
+    gram = np.reshape(products, (len(moves), len(moves)))
+    ridge = 1e-12 * (1e-12 + gram.trace()) * np.eye(len(moves))
+    weights = np.linalg.solve(gram + ridge, np.ones(len(moves)))
+
+    def blend(values: list[Column]) -> Column:
+        return sum(float(weight) * value for weight, value in zip(weights / weights.sum(), values))
+
+    def remaining(move: Column) -> Column:
+        spread = F.greatest(F.max(move), F.lit(0)) - F.least(F.min(move), F.lit(0))
+        return F.struct(F.sum(F.abs(move)).alias("total"), spread.alias("spread"))
+
+    blended, last = trails.agg(remaining(blend(moves)), remaining(moves[-1])).first()
+    score, left = (blend(steps), blended) if blended.total < last.total else (steps[-1], last)
+    return trails.select("node", "lanes", score.alias("score")), left.spread
+
+
+def _loop_session(spark: SparkSession) -> SparkSession:
+    """A sibling session that plans each job once, leaving the caller's settings alone.
+
+    Adaptive execution plans again after every shuffle. A loop repeats shuffles whose size is known,
+    so that would only cost time.
+    """
+    loop = spark.newSession()
+    loop.conf.set("spark.sql.adaptive.enabled", "false")
+    loop.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    loop.conf.set("spark.sql.constraintPropagation.enabled", "false")
+    return loop
+
+
+def _size_shuffles(loop: SparkSession, edges: int) -> None:
+    """Use all cores once that is worth it, and more tasks than cores once they get too large."""
+    worthwhile = min(loop.sparkContext.defaultParallelism, edges // _MIN_EDGES_PER_TASK)
+    tasks = max(worthwhile, edges // _MAX_EDGES_PER_TASK + 1)
+    loop.conf.set("spark.sql.shuffle.partitions", tasks)

@@ -26,15 +26,27 @@ def replace_by_key(target: DataFrame, staged: DataFrame, keys: Sequence[str]) ->
 
 
 def upsert(
-    target: DataFrame, staged: DataFrame, keys: Sequence[str], updated: Sequence[str]
+    target: DataFrame,
+    staged: DataFrame,
+    keys: Sequence[str],
+    updated: Sequence[str],
+    order: Sequence[str],
 ) -> DataFrame:
-    """Add new keys, and overwrite only the `updated` columns of known keys, even with null."""
-    others = [name for name in target.columns if name not in keys]
-    old = target.select(*keys, F.struct(*others).alias("old"))
-    new = staged.select(*keys, F.struct(*others).alias("new"))
-    new_first, old_first = F.coalesce("new", "old"), F.coalesce("old", "new")
-    values = [(new_first if name in updated else old_first)[name].alias(name) for name in others]
-    return old.join(new, list(keys), "full").select(*keys, *values)
+    """The target after applying any number of staged rows per key, one after the other in `order`.
+
+    The last write of a key sets its `updated` columns, even to null. The other columns keep the
+    values with which the key was first written.
+    """
+    writes = target.unionByName(
+        staged.select(*target.columns, F.struct(*order).alias("_order")), allowMissingColumns=True
+    )
+    stored_first = F.struct(F.isnotnull("_order"), "_order")
+    values = [
+        (F.max_by if name in updated else F.min_by)(name, stored_first).alias(name)
+        for name in target.columns
+        if name not in keys
+    ]
+    return writes.groupBy(*keys).agg(*values).select(*target.columns)
 
 
 def new_versions(

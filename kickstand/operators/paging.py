@@ -28,7 +28,9 @@ def first_page(rows: DataFrame, order: Column, cursor_text: Column, size: int) -
     return with_lookahead.withColumn("next_cursor", cursor).where(F.col("position") <= size)
 
 
-def all_pages(numbered: DataFrame, keys: Sequence[str], cursor_text: Column, size: int) -> DataFrame:
+def all_pages(
+    numbered: DataFrame, keys: Sequence[str], cursor_text: Column, size: int
+) -> DataFrame:
     """Cut rows that carry a `position` per key into pages: adds `page_no` and `next_cursor`.
 
     A page's first row also visits the page before it, which learns in that way that it is not the

@@ -25,7 +25,9 @@ def exact_quantiles(
     pass builds a histogram and finds the bins that hold the wanted ranks; a second pass ranks the
     values of only those bins, each of which has at most `bin_width` distinct ones.
     """
-    binned = rows.select(*keys, value, floor_div(value, bin_width).alias("bin")).dropna(subset=value)
+    binned = rows.dropna(subset=value).select(
+        *keys, value, floor_div(value, bin_width).alias("bin")
+    )
     total = F.sum("count").over(Window.partitionBy(*keys))
     histogram = binned.groupBy(*keys, "bin").count().withColumn("total", total)
     positions = {name: share * (F.col("total") - 1) for name, share in shares.items()}

@@ -47,7 +47,9 @@ def number_rows(rows: DataFrame, order: Order, name: str = "position") -> DataFr
 
 def with_overall_total(rows: DataFrame, order: Order, value: Column, name: str) -> DataFrame:
     """Add the running total of `value` over all rows in a total `order`, one range per task."""
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()))
+    ranged = materialize(
+        rows.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
+    )
     within_part = F.sum(value).over(Window.partitionBy("_part").orderBy(*order))
     earlier = _sum_of_earlier_parts(ranged, F.col("_part"), value)
     return ranged.withColumn(name, earlier + within_part).drop("_part")

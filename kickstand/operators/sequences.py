@@ -5,8 +5,7 @@ partitioned by key and slice. What a slice needs from its neighbours arrives eit
 the rows near its edges, or as one summary row per slice.
 """
 
-from collections.abc import Mapping, Sequence
-from typing import Callable
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -120,6 +119,8 @@ def merge_disjoint_spans(
     sliced = spans.withColumn("_slice", floor_div("start", slice_size))
     pieces = merge_spans(sliced, group, gap, measures)
     in_slice = Window.partitionBy(*group).orderBy("start")
-    enclosed = F.lag("start").over(in_slice).isNotNull() & F.lead("start").over(in_slice).isNotNull()
+    enclosed = (
+        F.lag("start").over(in_slice).isNotNull() & F.lead("start").over(in_slice).isNotNull()
+    )
     apart = pieces.withColumn("_alone", F.when(enclosed, F.col("start")))
     return merge_spans(apart, [*keys, "_alone"], gap, measures).drop("_alone")

@@ -13,6 +13,9 @@ LANE = "_lane"
 ROWS_PER_LANE_SETTING = "spark.kickstand.rowsPerLane"
 DEFAULT_ROWS_PER_LANE = 1_000_000
 
+# Two numbers per key: a million hot keys are 16 MB.
+_MAX_BROADCAST_KEYS = 1_000_000
+
 
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's size estimate lies within the session's broadcast threshold."""
@@ -42,7 +45,8 @@ def salt_hot_keys(
     """
     hot = None if is_small(rows) else _hot_keys(rows, keys)
     if hot is None:
-        return rows.withColumn(LANE, F.lit(0)), partners.withColumn(LANE, F.lit(0))
+        only_lane = F.lit(0).cast("bigint")
+        return rows.withColumn(LANE, only_lane), partners.withColumn(LANE, only_lane)
 
     def with_lane_count(side: DataFrame) -> DataFrame:
         hashed = side.withColumn("_key", F.xxhash64(*keys))
@@ -65,5 +69,4 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     found = hot.count()
     if not found:
         return None
-    # Two numbers per key: a million hot keys are 16 MB.
-    return F.broadcast(hot) if found <= 1_000_000 else hot
+    return F.broadcast(hot) if found <= _MAX_BROADCAST_KEYS else hot

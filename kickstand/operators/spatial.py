@@ -25,10 +25,14 @@ def search_radii(metres: int) -> list[int]:
 def pairs_within(left: DataFrame, right: DataFrame, metres: int) -> DataFrame:
     """Every left and right row at most `metres` apart, with that distance."""
     radius = F.lit(metres)
-    return _pairs_within_radius(left.withColumn("radius", radius), right.withColumn("radius", radius))
+    return _pairs_within_radius(
+        left.withColumn("radius", radius), right.withColumn("radius", radius)
+    )
 
 
-def nearest(left: DataFrame, right: DataFrame, tie_break: str, limit: int, metres: int) -> DataFrame:
+def nearest(
+    left: DataFrame, right: DataFrame, tie_break: str, limit: int, metres: int
+) -> DataFrame:
     """For each left row its `limit` nearest right rows within `metres`, ranked in `nearness`.
 
     Rows that share a place are searched once. Where right rows are dense, the search radius shrinks
@@ -49,7 +53,8 @@ def nearest(left: DataFrame, right: DataFrame, tie_break: str, limit: int, metre
         .agg(F.min(sufficient).alias("radius"))
     )
     found = _pairs_within_radius(searches, targets)
-    return lookup(left, top_per_key(found, ["place"], ["metres", tie_break], limit, "nearness"), ["place"])
+    best = top_per_key(found, ["place"], ["metres", tie_break], limit, "nearness")
+    return lookup(left, best, ["place"])
 
 
 def chained_groups(rows: DataFrame, metres: int) -> DataFrame:
@@ -59,7 +64,9 @@ def chained_groups(rows: DataFrame, metres: int) -> DataFrame:
     bounded number of neighbours, however many rows crowd together.
     """
     edge = metres / 2
-    celled = _in_cell(rows, "place", F.lit(edge)).select(*rows.columns, F.struct(*_CELL).alias("node"))
+    celled = _in_cell(rows, "place", F.lit(edge)).select(
+        *rows.columns, F.struct(*_CELL).alias("node")
+    )
     spots = materialize(celled.select("node", "place").distinct())
     components = connected_components(_linked_cells(spots, metres))
     labelled = lookup(celled, components, ["node"], "left")
@@ -75,24 +82,32 @@ def _linked_cells(spots: DataFrame, metres: int) -> DataFrame:
     anchors = spots.groupBy("node").agg(F.min("place").alias("anchor"))
     spread = F.max(metres_between(F.col("place"), F.col("anchor"))).alias("spread")
     cells = spots.join(anchors, "node").groupBy("node", "anchor").agg(spread)
-    near = pairs_within(
-        cells.toDF("a", "place", "spread"), cells.toDF("b", "other_place", "other_spread"), 3 * metres
-    ).where(F.col("a") < F.col("b"))
+    sides = cells.toDF("a", "place", "spread"), cells.toDF("b", "other_place", "other_spread")
+    near = pairs_within(*sides, 3 * metres).where(F.col("a") < F.col("b"))
+    certain = near.where(F.col("metres") <= metres).select("a", "b")
 
     # Each distance is off by up to half a metre.
     reach = metres + F.col("other_spread") + 2
     apart = metres_between(F.col("place"), F.col("other_place"))
-    undecided = near.where(F.col("metres").between(metres + 1, reach + F.col("spread"))).drop("place")
-    in_reach = undecided.join(spots.toDF("a", "place"), "a").where(apart <= reach).drop("other_place")
     has_link = (F.col("b") == F.col("node")) & (apart <= metres)
-    confirmed = in_reach.join(spots.toDF("node", "other_place"), has_link, "left_semi")
-    certain = near.where(F.col("metres") <= metres)
-    return certain.select("a", "b").union(confirmed.select("a", "b").distinct())
+    confirmed = (
+        near.where(F.col("metres").between(metres + 1, reach + F.col("spread")))
+        .drop("place")
+        .join(spots.toDF("a", "place"), "a")
+        .where(apart <= reach)
+        .drop("other_place")
+        .join(spots.toDF("node", "other_place"), has_link, "left_semi")
+        .select("a", "b")
+        .distinct()
+    )
+    return certain.union(confirmed)
 
 
 def _in_cell(rows: DataFrame, where: str, edge: Column) -> DataFrame:
     centre = position(F.col(where))
-    return rows.withColumns({name: F.floor(centre[axis] / edge) for name, axis in zip(_CELL, _AXES)})
+    return rows.withColumns(
+        {name: F.floor(centre[axis] / edge) for name, axis in zip(_CELL, _AXES)}
+    )
 
 
 def _pairs_within_radius(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -103,6 +118,7 @@ def _pairs_within_radius(left: DataFrame, right: DataFrame) -> DataFrame:
     for name, axis in zip(_CELL, _AXES):
         low, high = (F.floor((F.col("_centre")[axis] + side * reach) / edge) for side in (-1, 1))
         visits = visits.withColumn(name, F.explode(F.sequence(low, high)))
-    candidates = visits.drop("_centre").join(_in_cell(right, "other_place", edge), ["radius", *_CELL])
+    residents = _in_cell(right, "other_place", edge)
+    candidates = visits.drop("_centre").join(residents, ["radius", *_CELL])
     measured = candidates.withColumn("metres", metres_between(F.col("place"), F.col("other_place")))
     return measured.where(F.col("metres") <= F.col("radius")).drop("radius", *_CELL)

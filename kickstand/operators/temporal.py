@@ -75,7 +75,9 @@ def versions_by_day(
     ).agg(F.max(F.struct("id", *attributes)).alias("version"))
     clipped = (
         days.join(spans, key)
-        .withColumns({"start": F.greatest("start", "day"), "end": F.least("end", F.col("day") + DAY)})
+        .withColumns(
+            {"start": F.greatest("start", "day"), "end": F.least("end", F.col("day") + DAY)}
+        )
         .where(F.col("start") < F.col("end"))
     )
     distinct = clipped.groupBy(key, "day", "start", "end").agg(F.max("version").alias("version"))

@@ -1,11 +1,13 @@
 """The batch flow. Every step is idempotent, so a stopped run is simply started again."""
 
 import logging
+from collections.abc import Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from kickstand.months import FIRST_YEAR, Month
+from kickstand.months import Month
 from kickstand.parallel import concurrently
 from kickstand.plans.demand.mart import DEMAND, rebuild_mart
 from kickstand.plans.demand.staging import staging_models
@@ -20,6 +22,8 @@ log = logging.getLogger(__name__)
 
 
 class MonthReport(NamedTuple):
+    """The counts of one month's run; `trips_after` grows by `loaded` minus `deleted`."""
+
     run_year: int
     run_month: int
     cleaned: int
@@ -33,32 +37,68 @@ class MonthReport(NamedTuple):
 class BatchFlow:
     """Carries trip archives and weather answers through the lake into a warehouse."""
 
-    def __init__(self, archives: TripArchives, weather_fetches: DataFrame, lake: TripLake, warehouse: Warehouse):
+    def __init__(
+        self,
+        archives: TripArchives,
+        weather_fetches: DataFrame,
+        lake: TripLake,
+        warehouse: Warehouse,
+    ):
         self.archives = archives
         self.weather_fetches = weather_fetches
         self.lake = lake
         self.warehouse = warehouse
-        self.archive_months = archives.months()
 
-    def ingest_month(self, month: Month) -> MonthReport:
-        """Load one month's trips and weather. A failure of one does not hold up the other."""
-        if not month.is_valid:
-            raise ValueError(f"{month} is no month of the year {FIRST_YEAR} or later")
+    @cached_property
+    def archive_months(self) -> list[Month]:
+        return self.archives.months()
+
+    def clean_trips(self, month: Month) -> int:
+        """Publish a month's archive to the lake, if it has one; returns the rides written."""
+        if month not in self.archive_months:
+            return 0
+        return publish_months(self.archives, self.lake, [month])[month]
+
+    def load_trips(self, month: Month) -> LoadReport:
+        """Load a published month from the lake into the trips table."""
+        return load_months(self.lake, self.warehouse, [month])
+
+    def load_weather(self, month: Month) -> int:
+        """Upsert the answers that were fetched for a month; returns the entries applied."""
         fetches = self.weather_fetches.where(month.matches("fetch_year", "fetch_month"))
-        (cleaned, load, trips_after), weather_rows = concurrently(
+        return backfill_weather(self.warehouse, fetches)
+
+    def ingest_months(self, months: Sequence[Month]) -> list[MonthReport]:
+        """Run the three steps for each month in turn and report every month's counts.
+
+        Trips and weather go to different tables, so their steps run side by side, and a failure of
+        one does not hold up the other.
+        """
+        for month in months:
+            month.check()
+        trips, weather = concurrently(
             self.warehouse.spark,
-            lambda: self._ingest_trips([month] if month in self.archive_months else []),
-            lambda: backfill_weather(self.warehouse, fetches),
+            lambda: self._ingest_trips(months),
+            lambda: [self.load_weather(month) for month in months],
         )
-        report = MonthReport(*month, cleaned, *load, trips_after, weather_rows)
-        log.info("%s", report)
-        return report
+        reports = [
+            MonthReport(*month, *counts, weather_rows)
+            for month, counts, weather_rows in zip(months, trips, weather)
+        ]
+        for report in reports:
+            log.info("%s", report)
+        return reports
 
     def ingest_everything(self) -> None:
         """Load all archives and answers, rewriting each affected partition only once."""
+
+        def ingest_trips() -> None:
+            publish_months(self.archives, self.lake, self.archive_months)
+            load_months(self.lake, self.warehouse, self.archive_months)
+
         concurrently(
             self.warehouse.spark,
-            lambda: self._ingest_trips(self.archive_months),
+            ingest_trips,
             lambda: backfill_weather(self.warehouse, self.weather_fetches),
         )
 
@@ -68,12 +108,14 @@ class BatchFlow:
         rebuild_mart(self.warehouse)
         return check_models(self.warehouse)
 
-    def _ingest_trips(self, months: list[Month]) -> tuple[int, LoadReport, int]:
-        cleaned, load = 0, LoadReport()
-        if months:
-            cleaned = sum(publish_months(self.archives, self.lake, months).values())
-            load = load_months(self.lake, self.warehouse, months)
-        return cleaned, load, self.warehouse.read(TRIPS).count()
+    def _ingest_trips(self, months: Sequence[Month]) -> list[tuple[int, ...]]:
+        stored, counts = self.warehouse.read(TRIPS).count(), []
+        for month in months:
+            cleaned = self.clean_trips(month)
+            load = self.load_trips(month) if month in self.archive_months else LoadReport()
+            stored += load.loaded - load.deleted
+            counts.append((cleaned, *load, stored))
+        return counts
 
 
 def check_models(warehouse: Warehouse) -> DataFrame:

@@ -21,7 +21,7 @@ def monthly_ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest each month that has trips or weather, oldest first, and return every run's counts."""
     flow = _trial_flow(Tables(spark, data_dir))
     months = {*flow.archive_months, *months_in(flow.weather_fetches, "fetch_year", "fetch_month")}
-    reports = [flow.ingest_month(month) for month in sorted(months) if month.is_valid]
+    reports = flow.ingest_months([month for month in sorted(months) if month.is_valid])
     return literal_rows(spark, reports, _MONTH_REPORT)
 
 

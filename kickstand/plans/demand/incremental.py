@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kickstand.plans.demand.mart import DEMAND, GRAIN, VALUES, hourly_flow, weather_by_hour_number
-from kickstand.plans.trips.movements import flow_totals, net_flow
+from kickstand.functions.clock import wall_hour
+from kickstand.plans.demand.mart import DEMAND, GRAIN, VALUES, weather_by_hour_number
+from kickstand.plans.trips.movements import flow_totals, movements, net_flow
+from kickstand.scratch import materialize
 from kickstand.storage.table import Version
 from kickstand.storage.warehouse import TRIPS, WEATHER, Warehouse
-from kickstand.scratch import materialize
 
 _COUNTS = ("departures", "arrivals")
 
@@ -15,27 +16,32 @@ _COUNTS = ("departures", "arrivals")
 def refresh_mart(warehouse: Warehouse) -> DataFrame:
     """Apply what was loaded since the mart was last written; returns the applied changes.
 
-    Only the trip files that were added or replaced since then are read, and only the months of the
-    mart that they or revised weather touch are rewritten.
+    Only the rides loaded since then and the rows that they replaced are counted, and only the
+    months of the mart that they or revised weather touch are rewritten.
     """
     mart = warehouse.table(DEMAND).current()
     trips, weather = warehouse.table(TRIPS).current(), warehouse.table(WEATHER).current()
     old_trips = trips.table.version(mart.notes.get("trips_version", 0))
-    old_hours = weather_by_hour_number(weather.table.version(mart.notes.get("weather_version", 0)).read())
-    new_hours = weather_by_hour_number(weather.read())
+    old_weather = weather.table.version(mart.notes.get("weather_version", 0))
+
+    # Imported rides carry no load number; an import is always a table's first version.
+    added = trips.read_beyond(old_trips).where(F.coalesce("load_no", F.lit(1)) > old_trips.number)
+    replaced = old_trips.read_beyond(trips).join(added, "ride_id", "left_semi")
+    shifts = materialize(flow_shifts(added, replaced))
 
-    shifts = materialize(flow_shifts(trips.read_beyond(old_trips), old_trips.read_beyond(trips)))
-    revised = new_hours.subtract(old_hours).union(old_hours.subtract(new_hours))
+    hours = weather_by_hour_number(weather.read())
+    revised = hours.subtract(weather_by_hour_number(old_weather.read()))
     months = mart.table.partitions_of(shifts.select("hour").union(revised.select("hour")))
-    changes = materialize(mart_changes(mart.read(months), shifts, new_hours))
+    changes = materialize(mart_changes(mart.read(months), shifts, hours))
     apply_changes(mart, changes, trips_version=trips.number, weather_version=weather.number)
     return changes
 
 
 def flow_shifts(added: DataFrame, removed: DataFrame) -> DataFrame:
     """By how much each station hour's counts move. A ride in both inputs cancels out."""
-    undone = hourly_flow(removed).withColumns({name: -F.col(name) for name in _COUNTS})
-    shifts = hourly_flow(added).union(undone).groupBy(*GRAIN).agg(*flow_totals())
+    undone = movements(removed).withColumns({name: -F.col(name) for name in _COUNTS})
+    moved = movements(added).union(undone).withColumn("hour", wall_hour("moved_at"))
+    shifts = moved.groupBy(*GRAIN).agg(*flow_totals())
     return shifts.where((F.col("departures") != 0) | (F.col("arrivals") != 0))
 
 
@@ -45,8 +51,11 @@ def mart_changes(stored: DataFrame, shifts: DataFrame, hourly_weather: DataFrame
     counts = {name: F.zeroifnull(name) + F.zeroifnull(f"old.{name}") for name in _COUNTS}
     merged = old.join(shifts, GRAIN, "full").withColumns(counts).select("*", net_flow())
     active = F.col("departures") + F.col("arrivals") > 0
-    both = merged.join(hourly_weather, "hour", "left").withColumn("new", F.when(active, F.struct(*VALUES)))
-    change_type = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
+    with_weather = merged.join(hourly_weather, "hour", "left")
+    both = with_weather.withColumn("new", F.when(active, F.struct(*VALUES)))
+    change_type = (
+        F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
+    )
     differing = both.where(~F.col("old").eqNullSafe(F.col("new")))
     return differing.select(*GRAIN, "new.*", change_type.alias("change_type"))
 

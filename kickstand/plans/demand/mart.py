@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kickstand.functions.clock import HOUR, floor_instant, instant_of, wall_clock, wall_hour
+from kickstand.functions.clock import (
+    HOUR,
+    floor_instant,
+    instant_of,
+    shifted,
+    wall_clock,
+    wall_hour,
+)
 from kickstand.plans.demand.staging import staged_trips, staged_weather
 from kickstand.plans.trips.movements import flow_totals, movements, net_flow
 from kickstand.plans.weather.hours import MEASURES, weather_by_hour
@@ -29,6 +36,17 @@ def hourly_flow(trips: DataFrame) -> DataFrame:
     return hours.agg(*flow_totals()).select("*", net_flow())
 
 
+def hourly_departures(trips: DataFrame) -> DataFrame:
+    """The departures side of `hourly_flow` alone, which reads half as many columns."""
+    return (
+        trips.where(F.isnotnull("start_station_id"))
+        .groupBy(
+            F.col("start_station_id").alias("station_id"), wall_hour("started_at").alias("hour")
+        )
+        .agg(F.count("*").alias("departures"))
+    )
+
+
 def weather_by_hour_number(weather: DataFrame) -> DataFrame:
     """Weather keyed by the `hour` that a clock in UTC shows."""
     return weather_by_hour(weather).select(wall_clock("hour_utc", "UTC").alias("hour"), *MEASURES)
@@ -56,7 +74,7 @@ def local_weather(hours: DataFrame, weather: DataFrame, zone: str) -> DataFrame:
     timed = hours.select("hour", instant_of("hour", zone).alias("hour_utc"))
     start, read_at = F.unix_micros("hour_utc"), F.unix_micros("observed_at")
     # In a zone that is off by half an hour, a local hour overlaps two UTC hours.
-    ends = [floor_instant(F.timestamp_micros(start + offset), HOUR) for offset in (0, HOUR - 1)]
+    ends = [floor_instant(shifted("hour_utc", offset), HOUR) for offset in (0, HOUR - 1)]
     overlapping = timed.withColumn("overlapped", F.explode(F.array_distinct(F.array(*ends))))
     within = (F.col("overlapped") == floor_instant("observed_at", HOUR)) & read_at.between(
         start, start + HOUR - 1

@@ -11,7 +11,7 @@ from kickstand.plans.stations.dimension import region_label
 from kickstand.plans.trips.movements import flow_totals, movements, net_flow
 from kickstand.plans.weather.hours import has_both_measures
 
-TEMPERATURE_BAND_DEGREES = 5
+TEMPERATURE_BAND_DEGREES = 5.0
 
 
 def service_days(trips: DataFrame) -> DataFrame:
@@ -46,7 +46,9 @@ def demand_by_region(trips: DataFrame, stations: DataFrame, zone: str = CITY_ZON
     totals = station_days.groupBy("region_id", "ride_date").agg(
         *flow_totals(), F.count("*").alias("active_stations")
     )
-    return totals.select("region_id", "ride_date", "departures", "arrivals", net_flow(), "active_stations")
+    return totals.select(
+        "region_id", "ride_date", "departures", "arrivals", net_flow(), "active_stations"
+    )
 
 
 def weekly_profile(trips: DataFrame) -> DataFrame:
@@ -70,7 +72,7 @@ def demand_by_weather(trips: DataFrame, weather: DataFrame, zone: str = CITY_ZON
     same_slot = Window.partitionBy(iso_weekday("hour"), F.hour("hour"))
     expected = hours.withColumn("expected", F.avg("rides").over(same_slot))
     measured = expected.join(local_weather(hours, weather, zone), "hour").where(has_both_measures())
-    band = F.floor(F.col("temperature_c") / TEMPERATURE_BAND_DEGREES) * float(TEMPERATURE_BAND_DEGREES)
+    band = F.floor(F.col("temperature_c") / TEMPERATURE_BAND_DEGREES) * TEMPERATURE_BAND_DEGREES
     kinds = measured.groupBy(
         (F.col("precipitation_mm") > 0).alias("wet"), band.try_cast("int").alias("temperature_band")
     )

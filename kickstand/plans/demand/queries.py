@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kickstand.functions.clock import CITY_ZONE
 from kickstand.plans.demand import mart, patterns, staging
+from kickstand.plans.demand.stocking import stock_targets
 from kickstand.sources.tables import Tables
 
 
@@ -15,6 +16,11 @@ def staging_models_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table("stg_trips")
 
 
+def hourly_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model between staging and the mart: departures and arrivals per station and hour."""
+    return mart.hourly_flow(staging.staged_trips(Tables(spark, data_dir).trips))
+
+
 def station_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the mart of departures, arrivals and weather per station and hour."""
     data = Tables(spark, data_dir)
@@ -23,7 +29,9 @@ def station_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def station_demand_history(spark: SparkSession, data_dir: str, station_id: str | None = None) -> DataFrame:
+def station_demand_history(
+    spark: SparkSession, data_dir: str, station_id: str | None = None
+) -> DataFrame:
     """One station's hours from the stored mart; by default the station with the most departures."""
     if station_id is None:
         starts = Tables(spark, data_dir).trips.groupBy("start_station_id").count().dropna()
@@ -32,7 +40,9 @@ def station_demand_history(spark: SparkSession, data_dir: str, station_id: str |
     return mart.demand_history(station_hourly_demand(spark, data_dir), station_id)
 
 
-def station_demand_local_weather(spark: SparkSession, data_dir: str, zone: str = CITY_ZONE) -> DataFrame:
+def station_demand_local_weather(
+    spark: SparkSession, data_dir: str, zone: str = CITY_ZONE
+) -> DataFrame:
     """The mart with weather matched on the true instant of each local hour."""
     data = Tables(spark, data_dir)
     return mart.demand_in_local_time(data.trips, data.weather, zone)
@@ -58,3 +68,9 @@ def weather_demand_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_daily_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bikes and free docks each station needed at midnight to last the day."""
     return patterns.daily_imbalance(Tables(spark, data_dir).trips)
+
+
+def station_stock_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bikes to leave at each station overnight, and where no stock can last the day."""
+    data = Tables(spark, data_dir)
+    return stock_targets(patterns.daily_imbalance(data.trips), data.stations)

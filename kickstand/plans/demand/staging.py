@@ -21,7 +21,9 @@ def staged_weather(weather: DataFrame) -> DataFrame:
     return weather.drop("loaded_at")
 
 
-def staging_models(trips: DataFrame, snapshots: DataFrame, weather: DataFrame) -> dict[str, DataFrame]:
+def staging_models(
+    trips: DataFrame, snapshots: DataFrame, weather: DataFrame
+) -> dict[str, DataFrame]:
     return {
         "stg_trips": staged_trips(trips),
         "stg_station_status_snapshots": staged_snapshots(snapshots),

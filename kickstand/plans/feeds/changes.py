@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kickstand.functions.clock import HOUR, floor_instant
-from kickstand.operators.frames import use_all_cores
 from kickstand.operators.sequences import with_running_total
 from kickstand.scratch import materialize
 from kickstand.sources.polls import TRACKED_FIELDS, station_records, with_outcome
@@ -24,7 +23,7 @@ class PollHistory:
     """
 
     def __init__(self, polls: DataFrame):
-        self.polls = use_all_cores(polls, "poll_id")
+        self.polls = polls
         judged = with_outcome(self.polls).withColumn("digest", F.sha2("body", 256))
         self.outcomes = materialize(judged.drop("body"))
         good = self.outcomes.where(F.col("outcome") == "ok")
@@ -38,7 +37,9 @@ class PollHistory:
         keys are as fine as single records, so neither a large feed nor a busy station is hot. Of a
         station listed twice, the later record wins. The turn after a feed's last is not a poll.
         """
-        bodies = self.polls.select("poll_id", "body").join(self.turns.select("poll_id", *TURN), "poll_id")
+        bodies = self.polls.select("poll_id", "body").join(
+            self.turns.select("poll_id", *TURN), "poll_id"
+        )
         records = station_records(bodies).withColumn("is_now", F.explode(F.lit([True, False])))
         tracked = F.struct(*TRACKED_FIELDS).alias("tracked")
         sent = records.select(
@@ -55,9 +56,19 @@ class PollHistory:
         """The records to publish, each with its poll, tracked fields and whole JSON text."""
         changed = self.sightings().where(is_change()).join(self.turns, TURN)
         return changed.select(
-            "feed_id", *POLL_ORDER, "station_id", "now.tracked.*", F.to_json("now.record").alias("msg_value")
+            "feed_id",
+            *POLL_ORDER,
+            "station_id",
+            "now.tracked.*",
+            F.to_json("now.record").alias("msg_value"),
         )
 
+    def last_good_polls(self) -> DataFrame:
+        """Each feed's latest good poll: all that is needed to continue the history later."""
+        good = self.outcomes.where(F.col("outcome") == "ok")
+        latest = F.max_by("poll_id", F.struct(*POLL_ORDER)).alias("poll_id")
+        return self.polls.join(good.groupBy("feed_id").agg(latest), "poll_id", "left_semi")
+
 
 def is_change() -> Column:
     """Of a sighting: the station is new in this poll or one of its tracked fields differs."""

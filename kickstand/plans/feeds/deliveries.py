@@ -17,11 +17,13 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
 
 
 def conflicting_reports(messages: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Report keys seen with different contents, of which the snapshot table keeps only the first."""
+    """Report keys seen with different contents, of which the snapshots keep only the first."""
     reports = distinct_messages(messages).where(F.col("outcome") == "ok")
     content = F.struct(*COUNTS, *FLAGS)
     versions = reports.groupBy(*_KEY, *COUNTS, *FLAGS).agg(
-        F.count("*").alias("messages"), F.min("log_offset").alias("first"), F.max("log_offset").alias("last")
+        F.count("*").alias("messages"),
+        F.min("log_offset").alias("first"),
+        F.max("log_offset").alias("last"),
     )
     compared = versions.join(snapshots.select(*_KEY, content.alias("stored")), _KEY, "left")
     only_stored = F.zeroifnull(F.every(F.col("stored") != content).cast("int"))

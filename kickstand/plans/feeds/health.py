@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kickstand.functions.clock import floor_div, seconds_between
-from kickstand.operators.sequences import merge_disjoint_spans, with_previous
+from kickstand.functions.clock import HOUR, floor_div, floor_instant, seconds_between
+from kickstand.operators.sequences import merge_disjoint_spans, with_previous, with_running_total
 from kickstand.plans.feeds.changes import POLL_ORDER, TURN, PollHistory, is_change
 from kickstand.scratch import materialize
 
@@ -20,14 +20,16 @@ def poll_log(history: PollHistory) -> DataFrame:
         F.count_if(is_change()).alias("published"),
         F.count_if(F.isnull("now")).alias("vanished"),
     )
-    good = history.turns.join(counts, TURN, "left").select("poll_id", "fetched", "published", "vanished")
+    good = history.turns.join(counts, TURN, "left").select(
+        "poll_id", "fetched", "published", "vanished"
+    )
     saved_share = F.try_divide(F.col("fetched") - F.col("published"), "fetched")
     polls = history.outcomes.select("poll_id", "feed_id", "outcome")
     return polls.join(good.fillna(0), "poll_id", "left").withColumn("saved_share", saved_share)
 
 
 def station_anomalies(history: PollHistory) -> DataFrame:
-    """Stations that 'vanished' from a poll, 'reappeared' in one, or whose clock went 'backwards'."""
+    """Stations that 'vanished' from a poll, 'reappeared', or whose clock went 'backwards'."""
     sightings = history.sightings().select(
         *TURN,
         "station_id",
@@ -37,14 +39,23 @@ def station_anomalies(history: PollHistory) -> DataFrame:
         F.col("before.tracked.last_reported").alias("reported_before"),
     )
     unusual = F.col("arrives") | F.col("leaves") | (F.col("reported") < F.col("reported_before"))
-    events = materialize(sightings.where(unusual).join(history.turns.select("poll_id", *TURN), TURN))
+    events = materialize(
+        sightings.where(unusual).join(history.turns.select("poll_id", *TURN), TURN)
+    )
     # The event before an arrival is the station's departure, which remembers its last report.
     linked = with_previous(
-        events, ["feed_id", "station_id"], floor_div("turn", _TURNS_PER_SLICE), ["turn"], ["turn", "reported_before"]
+        events,
+        keys=["feed_id", "station_id"],
+        slice_of=floor_div("turn", _TURNS_PER_SLICE),
+        order=["turn"],
+        columns=["turn", "reported_before"],
     )
-    last_seen = F.when(F.col("arrives"), F.col("previous.reported_before")).otherwise(F.col("reported_before"))
+    before_leaving = F.col("previous.reported_before")
+    last_seen = F.when(F.col("arrives"), before_leaving).otherwise(F.col("reported_before"))
 
-    def finding(anomaly: str, missed_polls: Column | None = None, seconds_back: Column | None = None) -> Column:
+    def finding(
+        anomaly: str, missed_polls: Column | None = None, seconds_back: Column | None = None
+    ) -> Column:
         return F.struct(
             F.lit(anomaly).alias("anomaly"),
             F.lit(missed_polls).cast("bigint").alias("missed_polls"),
@@ -55,7 +66,10 @@ def station_anomalies(history: PollHistory) -> DataFrame:
     findings = F.array(
         F.when(F.col("leaves"), finding("vanished")),
         F.when(returns, finding("reappeared", missed_polls=F.col("turn") - F.col("previous.turn"))),
-        F.when(F.col("reported") < last_seen, finding("backwards", seconds_back=F.try_subtract(last_seen, "reported"))),
+        F.when(
+            F.col("reported") < last_seen,
+            finding("backwards", seconds_back=F.try_subtract(last_seen, "reported")),
+        ),
     )
     return linked.select("feed_id", "poll_id", "station_id", F.inline(F.array_compact(findings)))
 
@@ -70,7 +84,9 @@ def stuck_runs(history: PollHistory) -> DataFrame:
         F.struct(*POLL_ORDER).alias("first"),
         F.col("polled_at").alias("ended_at"),
     )
-    runs = merge_disjoint_spans(polls, ["feed_id", "digest"], 0, _TURNS_PER_SLICE, {"first": F.min, "ended_at": F.max})
+    runs = merge_disjoint_spans(
+        polls, ["feed_id", "digest"], 0, _TURNS_PER_SLICE, {"first": F.min, "ended_at": F.max}
+    )
     return runs.select(
         "feed_id",
         F.col("first.poll_id").alias("first_poll_id"),
@@ -79,3 +95,29 @@ def stuck_runs(history: PollHistory) -> DataFrame:
         (F.col("end") - F.col("start")).alias("poll_count"),
         (seconds_between("first.polled_at", "ended_at") > TOO_STALE_SECONDS).alias("too_stale"),
     ).where(F.col("poll_count") > 1)
+
+
+def outages(history: PollHistory) -> DataFrame:
+    """Runs of consecutive failed polls of a feed; `recovered_at` is null while one still lasts.
+
+    The polls of a run and the good poll that ends it have the same number of good polls before
+    them, so that number groups them.
+    """
+    good = F.col("outcome") == "ok"
+    hour = floor_instant("polled_at", HOUR)
+    polls = with_running_total(
+        history.outcomes, ["feed_id"], hour, POLL_ORDER, good.cast("int"), "turn"
+    )
+    runs = polls.groupBy("feed_id", F.col("turn") - good.cast("int")).agg(
+        F.min(F.when(~good, F.struct(*POLL_ORDER, "outcome"))).alias("first"),
+        F.count_if(~good).alias("failed_polls"),
+        F.max(F.when(good, F.col("polled_at"))).alias("recovered_at"),
+    )
+    return runs.where(F.col("failed_polls") > 0).select(
+        "feed_id",
+        F.col("first.poll_id").alias("first_poll_id"),
+        F.col("first.outcome").alias("first_outcome"),
+        F.col("first.polled_at").alias("started_at"),
+        "recovered_at",
+        "failed_polls",
+    )

@@ -13,8 +13,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kickstand.functions.clock import CITY_ZONE, at_hour, is_weekend, wall_hour
-from kickstand.plans.demand.mart import local_weather
+from kickstand.functions.clock import CITY_ZONE, at_hour, is_weekend
+from kickstand.plans.demand.mart import hourly_departures, local_weather
 from kickstand.plans.demand.patterns import citywide_hours
 from kickstand.scratch import materialize
 
@@ -27,33 +27,41 @@ _PRIOR_RIDES = 4.0
 def forecast_last_week(trips: DataFrame, weather: DataFrame, zone: str = CITY_ZONE) -> DataFrame:
     """Per station and hour of the last seven service days: true, baseline and predicted departures.
 
-    Nothing but `departures` depends on the trips of those days.
+    Nothing but `departures` depends on the trips of those days. The baseline is the station's mean
+    over all training hours.
     """
     hours = materialize(citywide_hours(trips))
-    days = hours.select(F.col("hour").cast("date").alias("day")).distinct()
-    test_days = [row.day for row in days.orderBy(F.desc("day")).take(TEST_DAYS)]
-    in_training = F.col("hour").cast("date") < min(test_days, default=date.min)
-    city = hours.join(local_weather(hours, weather, zone), "hour").withColumn("slot", _slot())
-    expected = _citywide_forecast(city.withColumn("rides", F.when(in_training, F.col("rides"))))
-
-    started = trips.groupBy(F.col("start_station_id").alias("station_id"), wall_hour("started_at").alias("hour"))
-    departures = started.agg(F.count("*").alias("departures")).where(F.isnotnull("station_id"))
-    by_slot = departures.where(in_training).groupBy("station_id", _slot().alias("slot")).agg(
-        F.sum("departures").alias("own_slot_rides")
-    )
-    stations = by_slot.groupBy("station_id").agg(F.sum("own_slot_rides").alias("own_rides"))
+    day = F.col("hour").cast("date").alias("day")
+    last_days = hours.select(day).distinct().orderBy(F.desc("day")).take(TEST_DAYS)
+    test_days = [row.day for row in last_days]
+    in_training = day < min(test_days, default=date.min)
     all_rides, training_hours = hours.where(in_training).agg(F.sum("rides"), F.count("*")).first()
 
+    city = _citywide_forecast(
+        hours.join(local_weather(hours, weather, zone), "hour")
+        .withColumn("slot", _slot())
+        .withColumn("rides", F.when(in_training, F.col("rides")))
+    )
+    departures = hourly_departures(trips)
+    by_slot = (
+        departures.where(in_training)
+        .groupBy("station_id", _slot().alias("slot"))
+        .agg(F.sum("departures").alias("own_slot_rides"))
+    )
     grid = (
-        stations.withColumn("day", F.explode(F.lit(test_days).cast("array<date>")))
+        by_slot.groupBy("station_id")
+        .agg(F.sum("own_slot_rides").alias("own_rides"))
+        .withColumn("day", F.explode(F.lit(test_days).cast("array<date>")))
         .withColumn("number", F.explode(F.sequence(F.lit(0), F.lit(23))))
         .withColumn("hour", at_hour("day", "number"))
-        .join(F.broadcast(expected.where(~in_training)), "hour")
+        # There is one citywide row per test hour.
+        .join(F.broadcast(city.where(~in_training)), "hour")
         .join(by_slot, ["station_id", "slot"], "left")
         .join(departures.where(~in_training), ["station_id", "hour"], "left")
     )
     share = F.col("own_rides") / F.lit(all_rides)
-    affinity = (F.zeroifnull("own_slot_rides") + _PRIOR_RIDES) / (share * F.col("slot_rides") + _PRIOR_RIDES)
+    expected_in_slot = share * F.col("slot_rides")
+    affinity = (F.zeroifnull("own_slot_rides") + _PRIOR_RIDES) / (expected_in_slot + _PRIOR_RIDES)
     return grid.select(
         "station_id",
         "hour",
@@ -69,7 +77,8 @@ def error_ratio(forecast: DataFrame) -> float | None:
     def squared_error(estimate: str) -> Column:
         return F.sum(F.pow(F.col(estimate) - F.col("departures"), 2))
 
-    return forecast.agg(F.try_divide(squared_error("predicted"), squared_error("baseline"))).first()[0]
+    ratio = F.try_divide(squared_error("predicted"), squared_error("baseline"))
+    return forecast.agg(ratio).first()[0]
 
 
 def _slot() -> Column:
@@ -77,26 +86,39 @@ def _slot() -> Column:
 
 
 def _citywide_forecast(hours: DataFrame) -> DataFrame:
-    """Each hour's `city_forecast`, by a Poisson regression on the hours whose `rides` are known."""
+    """Each hour's `city_forecast`, by a Poisson regression on the hours whose `rides` are known.
+
+    Weather that is missing or impossible counts as usual and dry.
+    """
     same_slot, same_hour = Window.partitionBy("slot"), Window.partitionBy(F.hour("hour"))
-    temperature = F.when(F.abs("temperature_c") < 100, F.col("temperature_c"))
-    rain = F.when(F.col("precipitation_mm").between(0, 1000), F.col("precipitation_mm")).otherwise(0)
-    usual = F.coalesce(F.avg("rides").over(same_slot), F.avg("rides").over(same_hour))
-    warmth = F.coalesce(temperature - F.avg(temperature).over(same_slot), F.lit(0)) / 10
+    degrees, millimetres = F.col("temperature_c"), F.col("precipitation_mm")
+    temperature = F.when(F.abs(degrees) < 100, degrees)
+    rain = F.when(millimetres.between(0, 1000), millimetres).otherwise(0)
+    compared = hours.withColumns(
+        {
+            "usual": F.coalesce(F.avg("rides").over(same_slot), F.avg("rides").over(same_hour)),
+            "warmth": F.coalesce(temperature - F.avg(temperature).over(same_slot), F.lit(0)) / 10,
+            "slot_rides": F.sum("rides").over(same_slot),
+        }
+    )
+    features = array_to_vector(F.array("warmth", (rain > 0).cast("double"), F.log1p(rain)))
     prepared = materialize(
-        hours.withColumns({"usual": usual, "warmth": warmth, "slot_rides": F.sum("rides").over(same_slot)}).select(
+        compared.select(
             "hour",
             "slot",
             "usual",
             F.zeroifnull("slot_rides").alias("slot_rides"),
             F.try_divide("rides", "usual").alias("label"),
-            array_to_vector(F.array("warmth", (rain > 0).cast("double"), F.log1p(rain))).alias("features"),
+            features.alias("features"),
         )
     )
     known = prepared.where(F.isnotnull("label"))
     if known.isEmpty():
         adjusted = prepared.withColumn("prediction", F.lit(1.0))
     else:
-        regression = GeneralizedLinearRegression(family="poisson", weightCol="usual", regParam=1e-3, tol=1e-3)
+        regression = GeneralizedLinearRegression(
+            family="poisson", weightCol="usual", regParam=1e-3, tol=1e-3
+        )
         adjusted = regression.fit(known).transform(prepared)
-    return adjusted.select("hour", "slot", "slot_rides", (F.col("usual") * F.col("prediction")).alias("city_forecast"))
+    forecast = (F.col("usual") * F.col("prediction")).alias("city_forecast")
+    return adjusted.select("hour", "slot", "slot_rides", forecast)

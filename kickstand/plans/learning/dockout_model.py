@@ -8,7 +8,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinear
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kickstand.functions.clock import DAY
+from kickstand.functions.clock import DAY, instant_literal
 from kickstand.operators.frames import literal_rows
 from kickstand.operators.ranking import number_rows
 from kickstand.plans.learning.features import LABEL_WINDOW
@@ -65,9 +65,13 @@ def _vector(values: list[Column]) -> Column:
 def train(features: DataFrame) -> DockoutModel:
     """Fit on the labelled rows, by a handful of distributed least-squares passes."""
     labelled = features.where(F.isnotnull("label"))
-    examples = labelled.select(_vector(_inputs()), F.col("label").cast("double"), F.lit(1.0).alias("weight"))
+    examples = labelled.select(
+        _vector(_inputs()), F.col("label").cast("double"), F.lit(1.0).alias("weight")
+    )
     # A faint prior of each outcome keeps the fit finite when history holds only one, or nothing.
-    prior = literal_rows(features.sparkSession, [(0.0, 0.01), (1.0, 0.01)], "label double, weight double")
+    prior = literal_rows(
+        features.sparkSession, [(0.0, 0.01), (1.0, 0.01)], "label double, weight double"
+    )
     neutral = prior.select(_vector([F.lit(0)] * len(_inputs())), "label", "weight")
     regression = GeneralizedLinearRegression(
         family="binomial",
@@ -89,14 +93,16 @@ def split_by_time(features: DataFrame, now: int) -> tuple[DataFrame, DataFrame]:
     labelled = features.where(F.isnotnull("label"))
     cut = now - HELD_OUT
     return (
-        labelled.where(F.col("observed_at") <= F.timestamp_micros(F.lit(cut - LABEL_WINDOW))),
-        labelled.where(F.col("observed_at") > F.timestamp_micros(F.lit(cut))),
+        labelled.where(F.col("observed_at") <= instant_literal(cut - LABEL_WINDOW)),
+        labelled.where(F.col("observed_at") > instant_literal(cut)),
     )
 
 
 def classify(model: DockoutModel, features: DataFrame) -> DataFrame:
     predicted = (F.col("probability") >= ALERT_PROBABILITY).alias("predicted")
-    return with_probability(model, features).select("station_id", "observed_at", "label", "probability", predicted)
+    return with_probability(model, features).select(
+        "station_id", "observed_at", "label", "probability", predicted
+    )
 
 
 def accuracy(classified: DataFrame) -> Accuracy:
@@ -124,10 +130,17 @@ def score_live_stations(
     model: DockoutModel, features: DataFrame, snapshots: DataFrame, stations: DataFrame, now: int
 ) -> DataFrame:
     """Rank the current stations whose latest snapshot is fresh and has a feature row."""
-    fresh = F.col("observed_at") >= F.timestamp_micros(F.lit(now - MAX_SILENCE))
-    latest = snapshots.where(fresh).groupBy("station_id").agg(F.max("observed_at").alias("observed_at"))
+    fresh = F.col("observed_at") >= instant_literal(now - MAX_SILENCE)
+    latest = (
+        snapshots.where(fresh).groupBy("station_id").agg(F.max("observed_at").alias("observed_at"))
+    )
     live = latest.join(current_stations(stations), "station_id", "left_semi")
-    scored = with_probability(model, features.where(fresh).join(live, ["station_id", "observed_at"])).select(
-        "station_id", "observed_at", "bikes", "bikes_lost_30m", F.col("probability").alias("risk_score")
+    current = features.where(fresh).join(live, ["station_id", "observed_at"])
+    scored = with_probability(model, current).select(
+        "station_id",
+        "observed_at",
+        "bikes",
+        "bikes_lost_30m",
+        F.col("probability").alias("risk_score"),
     )
     return number_rows(scored, [F.desc("risk_score"), "station_id"])

@@ -3,10 +3,24 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kickstand.functions.clock import CITY_ZONE, HOUR, MINUTE, floor_instant, iso_weekday, wall_clock, wall_hour
+from kickstand.functions.clock import (
+    CITY_ZONE,
+    HOUR,
+    MINUTE,
+    floor_instant,
+    iso_weekday,
+    shifted,
+    wall_clock,
+    wall_hour,
+)
 from kickstand.operators.sequences import before_this, so_far
 from kickstand.plans.demand.mart import hourly_flow
-from kickstand.plans.rebalancing.risk import DRAIN_MINUTES, DRAIN_WINDOW, HORIZON_MINUTES, URGENT_MINUTES
+from kickstand.plans.rebalancing.risk import (
+    DRAIN_MINUTES,
+    DRAIN_WINDOW,
+    HORIZON_MINUTES,
+    URGENT_MINUTES,
+)
 from kickstand.plans.stations.dimension import current_stations
 from kickstand.plans.status.timeline import fall, in_slices
 from kickstand.plans.weather.hours import MEASURES, weather_by_hour
@@ -47,7 +61,9 @@ def stock_features(snapshots: DataFrame, zone: str = CITY_ZONE) -> DataFrame:
     # A sliding frame would add up the whole window again for every row. Instead each fall enters a
     # running total when it is seen, and leaves it when its first report gets too old.
     def entry(when: Column, change: Column, is_example: bool) -> Column:
-        return F.struct(when.alias("at"), change.alias("change"), F.lit(is_example).alias("is_example"))
+        return F.struct(
+            when.alias("at"), change.alias("change"), F.lit(is_example).alias("is_example")
+        )
 
     wanted = F.col("own") & F.col("is_installed") & F.col("is_renting") & (bikes > 0)
     entries = F.array(
@@ -55,7 +71,9 @@ def stock_features(snapshots: DataFrame, zone: str = CITY_ZONE) -> DataFrame:
         F.when(F.col("fall") > 0, entry(F.col("next_at"), F.col("fall"), False)),
         F.when(F.col("fall") > 0, entry(at + DRAIN_WINDOW, -F.col("fall"), False)),
     )
-    ledger = labelled.select("station_id", "slice", bikes.alias("bikes"), "label", F.inline(entries))
+    ledger = labelled.select(
+        "station_id", "slice", bikes.alias("bikes"), "label", F.inline(entries)
+    )
     lost = F.sum("change").over(so_far(in_time.orderBy("at", "is_example")))
     examples = ledger.where(at.isNotNull()).withColumn("bikes_lost_30m", lost).where("is_example")
     local = wall_clock(F.timestamp_micros(at), zone)
@@ -71,17 +89,27 @@ def stock_features(snapshots: DataFrame, zone: str = CITY_ZONE) -> DataFrame:
 
 
 def feature_rows(
-    snapshots: DataFrame, stations: DataFrame, trips: DataFrame, weather: DataFrame, zone: str = CITY_ZONE
+    snapshots: DataFrame,
+    stations: DataFrame,
+    trips: DataFrame,
+    weather: DataFrame,
+    zone: str = CITY_ZONE,
 ) -> DataFrame:
     """`stock_features` plus the hour's weather and the station's demand in the hour before."""
-    an_hour_ago = F.timestamp_micros(F.unix_micros("observed_at") - HOUR)
+    an_hour_ago = shifted("observed_at", -HOUR)
     stock = stock_features(snapshots, zone)
     timed = stock.withColumns(
-        {"hour_utc": floor_instant("observed_at", HOUR), "hour": wall_hour(wall_clock(an_hour_ago, zone))}
+        {
+            "hour_utc": floor_instant("observed_at", HOUR),
+            "hour": wall_hour(wall_clock(an_hour_ago, zone)),
+        }
     )
     numbers = current_stations(stations).select("station_id", "short_name")
-    demand = hourly_flow(trips).withColumnRenamed("station_id", "short_name").join(numbers, "short_name")
-    joined = timed.join(demand, ["station_id", "hour"], "left").join(weather_by_hour(weather), "hour_utc", "left")
+    demand = (
+        hourly_flow(trips).withColumnRenamed("station_id", "short_name").join(numbers, "short_name")
+    )
+    with_demand = timed.join(demand, ["station_id", "hour"], "left")
+    joined = with_demand.join(weather_by_hour(weather), "hour_utc", "left")
     return joined.select(
         *stock.drop("label").columns,
         *MEASURES,
@@ -95,7 +123,8 @@ def backtest_drain_rule(features: DataFrame) -> DataFrame:
     """How well "empty within N minutes at this drain" foretold dock-outs, per N and hour of day."""
     thresholds = F.explode(F.lit([URGENT_MINUTES, HORIZON_MINUTES]))
     trials = features.where(F.isnotnull("label")).withColumn("alert_minutes", thresholds)
-    alert = F.col("bikes").cast("bigint") * DRAIN_MINUTES <= F.col("alert_minutes") * F.col("bikes_lost_30m")
+    bikes, lost = F.col("bikes").cast("bigint"), F.col("bikes_lost_30m")
+    alert = bikes * DRAIN_MINUTES <= lost * F.col("alert_minutes")
     label = F.col("label")
     hits = F.count_if(alert & label)
     return trials.groupBy("alert_minutes", "hour_of_day").agg(

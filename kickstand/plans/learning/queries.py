@@ -13,7 +13,7 @@ log = logging.getLogger(__name__)
 
 
 def dockout_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store the dock-out features: time, weather, recent drain and demand, and a label."""
+    """Build and store the dock-out features: time, weather, drain and demand, with a label."""
     data = Tables(spark, data_dir)
     table = data.trial_warehouse().table(features.FEATURES)
     table.overwrite(_feature_rows(data))
@@ -32,8 +32,10 @@ def dockout_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return dockout_model.train_and_evaluate(rows, now, new_folder(spark, "dockout-model"))
 
 
-def dockout_risk_scoring(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Rank the live stations with a saved dock-out model, trained on all history if none is named."""
+def dockout_risk_scoring(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
+    """Rank live stations with a saved dock-out model; without one, train it on all history."""
     data = Tables(spark, data_dir)
     rows = materialize(_feature_rows(data))
     if model_path is None:
@@ -42,7 +44,9 @@ def dockout_risk_scoring(spark: SparkSession, data_dir: str, model_path: str | N
     model = dockout_model.DockoutModel.load(model_path)
     table = data.trial_warehouse().table(dockout_model.RISK_SCORES)
     now = latest_ingest(data.snapshots)
-    table.overwrite(dockout_model.score_live_stations(model, rows, data.snapshots, data.stations, now))
+    table.overwrite(
+        dockout_model.score_live_stations(model, rows, data.snapshots, data.stations, now)
+    )
     return table.read()
 
 
@@ -50,7 +54,10 @@ def hourly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's hourly departures in a held-out last week, forecast from the weeks before."""
     data = Tables(spark, data_dir)
     forecast = materialize(demand_forecast.forecast_last_week(data.trips, data.weather))
-    log.info("squared error of the forecast relative to the baseline: %s", demand_forecast.error_ratio(forecast))
+    log.info(
+        "squared error of the forecast relative to the baseline: %s",
+        demand_forecast.error_ratio(forecast),
+    )
     return forecast
 
 

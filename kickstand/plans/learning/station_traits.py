@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kickstand.functions.clock import is_weekend, utc_date
@@ -19,19 +19,27 @@ _HOURS = range(24)
 _EFFECTS = {"temperature": "per_degree", "rain": "per_mm", "weekend": "weekend_shift"}
 
 
-def usage_clusters(trips: DataFrame, clusters: int = 3, seed: int = 1) -> DataFrame:
-    """K-means over each station's shares of departures per hour of the day."""
-    started = trips.where(F.isnotnull("start_station_id"))
-    counts = started.groupBy(F.col("start_station_id").alias("station_id"), F.hour("started_at").alias("hour")).count()
-    per_hour = [F.sum(F.when(F.col("hour") == hour, F.col("count")).otherwise(0)) for hour in _HOURS]
+def usage_profiles(trips: DataFrame) -> DataFrame:
+    """Each busy enough station's `profile`: its 24 shares of departures by hour of the day."""
+    counts = (
+        trips.where(F.isnotnull("start_station_id"))
+        .groupBy(F.col("start_station_id").alias("station_id"), F.hour("started_at").alias("hour"))
+        .agg(F.count("*").alias("rides"))
+    )
+    rides = F.col("rides")
+    per_hour = [F.sum(F.when(F.col("hour") == hour, rides).otherwise(0)) for hour in _HOURS]
     profiles = counts.groupBy("station_id").agg(
-        F.sum("count").alias("departures"),
-        F.max_by("hour", F.struct("count", -F.col("hour"))).alias("peak_hour"),
-        F.array(*[rides / F.sum("count") for rides in per_hour]).alias("profile"),
+        F.sum(rides).alias("departures"),
+        F.max_by("hour", F.struct(rides, -F.col("hour"))).alias("peak_hour"),
+        F.array(*[in_hour / F.sum(rides) for in_hour in per_hour]).alias("profile"),
     )
-    profiles = materialize(profiles.where(F.col("departures") >= MIN_DEPARTURES))
-    points = profiles.withColumn("features", array_to_vector("profile"))
-    if profiles.isEmpty():
+    return profiles.where(F.col("departures") >= MIN_DEPARTURES)
+
+
+def usage_clusters(trips: DataFrame, clusters: int = 3, seed: int = 1) -> DataFrame:
+    """K-means over the usage profiles, with each station's distance from its cluster's mean."""
+    points = materialize(usage_profiles(trips)).withColumn("features", array_to_vector("profile"))
+    if points.isEmpty():
         assigned = points.withColumn("cluster_id", F.lit(0))
     else:
         kmeans = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-5, predictionCol="cluster_id")
@@ -39,10 +47,11 @@ def usage_clusters(trips: DataFrame, clusters: int = 3, seed: int = 1) -> DataFr
 
     mean = F.array(*[F.avg(F.col("profile")[hour]) for hour in _HOURS])
     centres = assigned.groupBy("cluster_id").agg(mean.alias("centre"))
-    distance = F.sqrt(sum(F.pow(F.col("profile")[hour] - F.col("centre")[hour], 2) for hour in _HOURS))
+    squares = [F.pow(F.col("profile")[hour] - F.col("centre")[hour], 2) for hour in _HOURS]
+    distance = F.sqrt(sum(squares)).alias("distance")
     # There is one centre per cluster.
     with_centre = assigned.join(F.broadcast(centres), "cluster_id")
-    return with_centre.select("station_id", "departures", "peak_hour", "cluster_id", distance.alias("distance"))
+    return with_centre.select("station_id", "departures", "peak_hour", "cluster_id", distance)
 
 
 def weather_sensitivity(trips: DataFrame, weather: DataFrame) -> DataFrame:
@@ -51,34 +60,47 @@ def weather_sensitivity(trips: DataFrame, weather: DataFrame) -> DataFrame:
     All stations share the same days and so the same normal equations. These are solved once, and
     each station's coefficients become plain sums over its trips, to which idle days add nothing.
     """
-    daily = weather.where(has_both_measures()).groupBy(utc_date("observed_at").alias("day")).agg(
-        F.avg("temperature_c").alias("temperature"), F.sum("precipitation_mm").alias("rain")
+    days = materialize(
+        weather.where(has_both_measures())
+        .groupBy(utc_date("observed_at").alias("day"))
+        .agg(F.avg("temperature_c").alias("temperature"), F.sum("precipitation_mm").alias("rain"))
+        .join(service_days(trips), "day")
+        .withColumn("weekend", is_weekend("day").cast("double"))
     )
-    days = materialize(daily.join(service_days(trips), "day").withColumn("weekend", is_weekend("day").cast("double")))
     day_count, means, covariance = days.agg(
         F.count("*"),
         F.array(*map(F.avg, _EFFECTS)),
         F.array(*[F.array(*[F.covar_pop(one, other) for other in _EFFECTS]) for one in _EFFECTS]),
     ).first()
-
-    weights = dict.fromkeys(["intercept", *_EFFECTS.values()], F.lit(None).cast("double"))
-    if _has_unique_fit(day_count, means, covariance):
-        inverse = np.linalg.inv(covariance) / day_count
-        centred = [F.col(name) - mean for name, mean in zip(_EFFECTS, means)]
-        slopes = [sum(float(factor) * value for factor, value in zip(row, centred)) for row in inverse]
-        intercept = 1 / day_count - sum(mean * slope for mean, slope in zip(means, slopes))
-        weights = {name: F.zeroifnull(weight) for name, weight in zip(weights, [intercept, *slopes])}
-
-    started = trips.select(F.col("start_station_id").alias("station_id"), F.col("started_at").cast("date").alias("day"))
-    # There is one row per calendar day.
-    dated = started.where(F.isnotnull("station_id")).join(F.broadcast(days), "day", "left")
-    return dated.groupBy("station_id").agg(
-        F.lit(day_count).cast("bigint").alias("day_count"),
-        F.count("weekend").alias("departures"),
-        *[F.sum(weight).alias(name) for name, weight in weights.items()],
+    weights = _trip_weights(day_count, means, covariance)
+    return (
+        trips.where(F.isnotnull("start_station_id"))
+        .withColumn("day", F.col("started_at").cast("date"))
+        # There is one row per calendar day.
+        .join(F.broadcast(days), "day", "left")
+        .groupBy(F.col("start_station_id").alias("station_id"))
+        .agg(
+            F.lit(day_count).cast("bigint").alias("day_count"),
+            F.count("weekend").alias("departures"),
+            *[F.sum(weight).alias(name) for name, weight in weights.items()],
+        )
     )
 
 
+def _trip_weights(
+    day_count: int, means: list[float], covariance: list[list[float]]
+) -> dict[str, Column]:
+    """What one trip adds to each coefficient, given its day's variables; null without a fit."""
+    names = ["intercept", *_EFFECTS.values()]
+    if not _has_unique_fit(day_count, means, covariance):
+        return dict.fromkeys(names, F.lit(None).cast("double"))
+    inverse = (np.linalg.inv(covariance) / day_count).tolist()
+    centred = [F.col(name) - mean for name, mean in zip(_EFFECTS, means)]
+    slopes = [sum(factor * value for factor, value in zip(row, centred)) for row in inverse]
+    intercept = 1 / day_count - sum(mean * slope for mean, slope in zip(means, slopes))
+    return {name: F.zeroifnull(weight) for name, weight in zip(names, [intercept, *slopes])}
+
+
 def _has_unique_fit(day_count: int, means: list[float], covariance: list[list[float]]) -> bool:
     """Whether every variable varies and none follows from the others, beyond rounding noise."""
     if day_count <= len(_EFFECTS) or not np.isfinite(covariance).all():

@@ -1,22 +1,22 @@
 """Row constraints, the one-open-row rule, and the links between warehouse tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kickstand.functions.clock import SECOND
 from kickstand.operators.checks import found_in, holds, offending_values, summarize, unique
 from kickstand.schemas import COUNTS, TASK_ACTIONS, TASK_CREATED, TASK_STATUSES
 
+
+def _is_observed_at(seconds: Column) -> Column:
+    return F.try_multiply(seconds, F.lit(SECOND)).eqNullSafe(F.unix_micros("observed_at"))
+
+
 INTEGRITY_CHECKS = (
     holds("stations", "id", "version_range", lambda _: F.col("valid_to") > F.col("valid_from")),
     unique("open_stations", "station_id", "several_open_rows"),
     unique("open_stations", "short_name", "shared_short_name"),
-    holds(
-        "snapshots",
-        "last_reported",
-        "snapshot_time",
-        lambda seconds: F.try_multiply(seconds, F.lit(SECOND)).eqNullSafe(F.unix_micros("observed_at")),
-    ),
+    holds("snapshots", "last_reported", "snapshot_time", _is_observed_at),
     holds("snapshots", "station_id", "snapshot_negative", lambda _: F.least(*COUNTS) >= 0),
     found_in("snapshots", "station_id", "snapshot_unknown_station", ("stations", "station_id")),
     found_in("tasks", "station_id", "task_unknown_station", ("stations", "station_id")),

@@ -5,7 +5,13 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kickstand.operators.checks import accepted_values, not_null, offending_values, summarize, unique
+from kickstand.operators.checks import (
+    accepted_values,
+    not_null,
+    offending_values,
+    summarize,
+    unique,
+)
 from kickstand.schemas import BIKE_TYPES, RIDER_TYPES
 from kickstand.storage.table import Layout
 from kickstand.storage.warehouse import Warehouse
@@ -48,5 +54,11 @@ def run_model_tests(warehouse: Warehouse, models: dict[str, DataFrame]) -> DataF
     warehouse.table(TEST_REPORT).overwrite(summarize(warehouse.read(TEST_OFFENDERS), MODEL_TESTS))
     report = warehouse.read(TEST_REPORT)
     for test in report.where(~F.col("passed")).collect():
-        log.warning("%s fails on %d rows of %s.%s", test.test_name, test.failing_rows, test.model, test.column_name)
+        log.warning(
+            "%s fails on %d rows of %s.%s",
+            test.test_name,
+            test.failing_rows,
+            test.model,
+            test.column_name,
+        )
     return report

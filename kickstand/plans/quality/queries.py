@@ -2,22 +2,33 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kickstand.operators.checks import offending_values
 from kickstand.plans.demand.mart import DEMAND, demand
 from kickstand.plans.demand.staging import staging_models
 from kickstand.plans.quality.integrity import integrity_offenders, integrity_report
-from kickstand.plans.quality.model_tests import run_model_tests
+from kickstand.plans.quality.model_tests import MODEL_TESTS, run_model_tests
 from kickstand.sources.tables import Tables
 
 
 def model_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every not-null, uniqueness and accepted-value test of the models."""
     data = Tables(spark, data_dir)
-    models = staging_models(data.trips, data.snapshots, data.weather)
-    models[DEMAND.name] = demand(data.trips, data.weather)
-    return run_model_tests(data.trial_warehouse(), models)
+    return run_model_tests(data.trial_warehouse(), _models(data))
+
+
+def model_test_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values that make model tests fail, and how many rows hold each."""
+    return offending_values(_models(Tables(spark, data_dir)), MODEL_TESTS)
 
 
 def warehouse_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of the row constraints and of the links between tables."""
     data = Tables(spark, data_dir)
-    return integrity_report(integrity_offenders(data.stations, data.snapshots, data.tasks, data.outbox))
+    return integrity_report(
+        integrity_offenders(data.stations, data.snapshots, data.tasks, data.outbox)
+    )
+
+
+def _models(data: Tables) -> dict[str, DataFrame]:
+    staged = staging_models(data.trips, data.snapshots, data.weather)
+    return {**staged, DEMAND.name: demand(data.trips, data.weather)}

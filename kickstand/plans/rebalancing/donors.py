@@ -13,7 +13,7 @@ CARRY_METRES = 1000
 
 
 def receivers_and_donors(assessed: DataFrame, now: int) -> tuple[DataFrame, DataFrame]:
-    """Located stations that are running empty, and the others that are freshly known as over half full.
+    """Located stations that run empty, and the others that were just seen over half full.
 
     A receiver's `need` and a donor's `spare` are the bikes that would leave it half full.
     """
@@ -37,7 +37,8 @@ def receivers_and_donors(assessed: DataFrame, now: int) -> tuple[DataFrame, Data
 
 def nearest_donors(receivers: DataFrame, donors: DataFrame, limit: int = 3) -> DataFrame:
     """Each receiver's nearest donors. One donor may be named for several receivers."""
-    return nearest(receivers.select("receiver_id", "place"), donors, "donor_id", limit, CARRY_METRES).select(
+    searching = receivers.select("receiver_id", "place")
+    return nearest(searching, donors, "donor_id", limit, CARRY_METRES).select(
         F.col("receiver_id").alias("station_id"),
         F.col("nearness").alias("donor_rank"),
         "donor_id",
@@ -49,4 +50,6 @@ def nearest_donors(receivers: DataFrame, donors: DataFrame, limit: int = 3) -> D
 def transfer_plan(receivers: DataFrame, donors: DataFrame) -> DataFrame:
     """Who gives how many bikes to whom, shortest ways first, with no bike promised twice."""
     moves = allocate_nearest_first(receivers, donors, CARRY_METRES)
-    return moves.select("receiver_id", "donor_id", "metres", F.col("amount").cast("int").alias("bikes"))
+    return moves.select(
+        "receiver_id", "donor_id", "metres", F.col("amount").cast("int").alias("bikes")
+    )

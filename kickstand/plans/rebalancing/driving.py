@@ -15,6 +15,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 @dataclass(frozen=True)
 class Van:
+    """What a van holds, how fast it gets through town, and how long its crew works."""
+
     capacity: int = 40
     metres_per_minute: float = 250.0
     minutes_per_stop: float = 3.0
@@ -62,6 +64,39 @@ def extend_tour(candidates: pd.DataFrame, reach: int) -> pd.DataFrame:
     )
 
 
+class _District:
+    """One district's tasks as arrays. A route is an array of task numbers in visiting order."""
+
+    def __init__(self, tasks: pd.DataFrame, van: Van):
+        self.van = van
+        self.between = distance_matrix(tasks["lat"].to_numpy(), tasks["lon"].to_numpy())
+        self.yard = int(self.between.sum(axis=1).argmin())
+        bikes = tasks["bike_count"].to_numpy()
+        self.loaded = np.where(tasks["action"] == "pickup", bikes, -bikes)
+        deadlines = np.fmin(tasks["deadline_minute"].to_numpy(), van.shift_minutes)
+        # A station that cannot be reached in time is due as soon as a van can be there.
+        self.due = np.maximum(deadlines, self.between[self.yard] / van.metres_per_minute)
+
+    def drive(self, routes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Legs, arrival times and loads after each stop, for one route per row."""
+        legs = self.between[np.insert(routes[:, :-1], 0, self.yard, axis=1), routes]
+        stopping = np.arange(routes.shape[1]) * self.van.minutes_per_stop
+        arrivals = legs.cumsum(axis=1) / self.van.metres_per_minute + stopping
+        gained = self.loaded[routes].cumsum(axis=1)
+        starting_load = np.maximum(-gained.min(axis=1, keepdims=True), 0)
+        return legs, arrivals, starting_load + gained
+
+    def cheapest_insertion(self, route: np.ndarray, task: int) -> tuple[float, np.ndarray]:
+        """The fewest metres that a task adds to a route, infinite if it fits nowhere, and how."""
+        options = np.array([np.insert(route, spot, task) for spot in range(len(route), -1, -1)])
+        legs, arrivals, loads = self.drive(options)
+        heaviest = np.maximum(loads, loads - self.loaded[options]).max(axis=1)
+        feasible = (heaviest <= self.van.capacity) & (arrivals <= self.due[options]).all(axis=1)
+        legs_before, _, _ = self.drive(route[None])
+        added = np.where(feasible, legs.sum(axis=1) - legs_before.sum(), np.inf)
+        return added.min(), options[added.argmin()]
+
+
 def route_district(tasks: pd.DataFrame, van: Van) -> pd.DataFrame:
     """Route one district's tasks by cheapest insertion, most urgent first.
 
@@ -70,30 +105,10 @@ def route_district(tasks: pd.DataFrame, van: Van) -> pd.DataFrame:
     district's most central stop, loaded with just the bikes their route needs.
     """
     tasks = tasks.sort_values(["deadline_minute", "task_id"], ignore_index=True)
-    between = distance_matrix(tasks["lat"].to_numpy(), tasks["lon"].to_numpy())
-    yard = int(between.sum(axis=1).argmin())
-    loaded = np.where(tasks["action"] == "pickup", tasks["bike_count"], -tasks["bike_count"])
-    # A station that cannot be reached in time is due as soon as a van can be there.
-    due = np.maximum(tasks["deadline_minute"].fillna(van.shift_minutes).clip(upper=van.shift_minutes).to_numpy(), between[yard] / van.metres_per_minute)
-
-    def drive(routes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Legs, arrival times and loads after each stop, for one route per row."""
-        legs = between[np.insert(routes[:, :-1], 0, yard, axis=1), routes]
-        arrivals = legs.cumsum(axis=1) / van.metres_per_minute + np.arange(routes.shape[1]) * van.minutes_per_stop
-        gained = loaded[routes].cumsum(axis=1)
-        return legs, arrivals, gained - np.minimum(gained.min(axis=1, keepdims=True), 0)
-
-    def cheapest_insertion(route: np.ndarray, task: int) -> tuple[float, np.ndarray]:
-        options = np.array([np.insert(route, spot, task) for spot in range(len(route), -1, -1)])
-        legs, arrivals, loads = drive(options)
-        heaviest = np.maximum(loads, loads - loaded[options]).max(axis=1)
-        feasible = (heaviest <= van.capacity) & (arrivals <= due[options]).all(axis=1)
-        added = np.where(feasible, legs.sum(axis=1) - drive(route[None])[0].sum(), np.inf)
-        return added.min(), options[added.argmin()]
-
+    district = _District(tasks, van)
     routes: list[np.ndarray] = []
     for task in range(len(tasks)):
-        offers = [cheapest_insertion(route, task) for route in routes]
+        offers = [district.cheapest_insertion(route, task) for route in routes]
         costs = [cost for cost, _ in offers]
         if np.isfinite(costs).any():
             best = int(np.argmin(costs))
@@ -101,15 +116,9 @@ def route_district(tasks: pd.DataFrame, van: Van) -> pd.DataFrame:
         else:
             routes.append(np.array([task]))
 
-    def stops_of(van_no: int, route: np.ndarray) -> pd.DataFrame:
-        legs, arrivals, loads = (values[0] for values in drive(route[None]))
-        return tasks.iloc[route].assign(
-            van_no=van_no,
-            stop_no=np.arange(1, len(route) + 1),
-            leg_metres=legs,
-            arrival_minute=arrivals,
-            load_after=loads,
-        )
-
-    planned = pd.concat(stops_of(van_no, route) for van_no, route in enumerate(routes, 1))
-    return planned.drop(columns=["lat", "lon"])
+    planned = []
+    for van_no, route in enumerate(routes, 1):
+        (legs,), (arrivals,), (loads,) = district.drive(route[None])
+        stops = tasks.iloc[route].assign(van_no=van_no, stop_no=np.arange(1, len(route) + 1))
+        planned.append(stops.assign(leg_metres=legs, arrival_minute=arrivals, load_after=loads))
+    return pd.concat(planned).drop(columns=["lat", "lon"])

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kickstand.functions.clock import instant_literal
 from kickstand.plans.rebalancing.risk import assess_stations, station_outlook
 from kickstand.plans.status.timeline import latest_ingest
 from kickstand.plans.tasks.intake import TASK_BODY, create_tasks
@@ -20,12 +21,16 @@ def proposed_tasks(assessed: DataFrame, tasks: DataFrame, now: int) -> DataFrame
         F.when(running_empty, "dropoff").otherwise("pickup").alias("action"),
         F.when(running_empty, shortfall).otherwise(-shortfall).try_cast("int").alias("bike_count"),
     )
-    under_way = tasks.where(F.col("status").isin(*OPEN_TASK_STATUSES)).select("station_id", "action").distinct()
-    uncovered = needs.where(F.col("bike_count") > 0).join(under_way, ["station_id", "action"], "left_anti")
-    return uncovered.select(
+    under_way = (
+        tasks.where(F.col("status").isin(*OPEN_TASK_STATUSES))
+        .select("station_id", "action")
+        .distinct()
+    )
+    uncovered = needs.join(under_way, ["station_id", "action"], "left_anti")
+    return uncovered.where(F.col("bike_count") > 0).select(
         F.concat_ws(":", F.lit(f"risk:{now}"), "action", "station_id").alias("idempotency_key"),
         *TASK_BODY,
-        F.timestamp_micros(F.lit(now)).alias("created_at"),
+        instant_literal(now).alias("created_at"),
     )
 
 

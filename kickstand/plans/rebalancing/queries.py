@@ -31,7 +31,9 @@ def rebalance_task_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
     before = warehouse.table(TASKS).current()
     proposals.propose_tasks(warehouse, data.snapshots, data.stations)
     created = warehouse.table(TASKS).current().read_beyond(before)
-    return created.select("station_id", "action", "bike_count", "status", "created_at", "idempotency_key")
+    return created.select(
+        "station_id", "action", "bike_count", "status", "created_at", "idempotency_key"
+    )
 
 
 def nearby_donor_stations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kickstand.functions.clock import MINUTE, floor_instant
+from kickstand.functions.clock import MINUTE, floor_instant, instant_literal
 from kickstand.functions.geo import place
 from kickstand.operators.ranking import number_rows, top_rows
 from kickstand.plans.stations.dimension import current_stations
@@ -28,11 +28,15 @@ def station_outlook(snapshots: DataFrame, now: int) -> DataFrame:
     falls count as lost, since arrivals cannot be relied on. Clocks may run ahead, so the window has
     no upper end; it is summed in slices that are then chained.
     """
-    recent = snapshots.where(F.col("observed_at") > F.timestamp_micros(F.lit(now - DRAIN_WINDOW)))
+    recent = snapshots.where(F.col("observed_at") > instant_literal(now - DRAIN_WINDOW))
     singles = recent.withColumn("slice", floor_instant("observed_at", 10 * MINUTE))
     for stock, count in _STOCKS.items():
         singles = singles.withColumns(
-            {f"{stock}_first": F.col(count), f"{stock}_now": F.col(count), f"{stock}_lost": F.lit(0)}
+            {
+                f"{stock}_first": F.col(count),
+                f"{stock}_now": F.col(count),
+                f"{stock}_lost": F.lit(0),
+            }
         )
     chained = _chain(_chain(singles, ["station_id", "slice"]), ["station_id"])
     return chained.drop(*[f"{stock}_first" for stock in _STOCKS])
@@ -62,7 +66,8 @@ def minutes_left(stock: str) -> Column:
 
 def _windows_left(stock: str) -> Column:
     """Orders like `minutes_left`, with enough digits to tell any two different fractions apart."""
-    left, lost = F.col(f"{stock}_now").cast("decimal(38, 28)"), F.col(f"{stock}_lost").cast("decimal(19, 0)")
+    left = F.col(f"{stock}_now").cast("decimal(38, 28)")
+    lost = F.col(f"{stock}_lost").cast("decimal(19, 0)")
     return F.try_divide(left, lost)
 
 
@@ -93,10 +98,15 @@ def assess_stations(outlook: DataFrame, stations: DataFrame) -> DataFrame:
             F.lit(risk).alias("risk"),
             F.when(left <= 0, 0.0).otherwise(minutes_left(stock)).alias("minutes_left"),
         )
-        return F.when(F.col(in_service) & (left * DRAIN_MINUTES <= lost * HORIZON_MINUTES), forecast)
+        within_horizon = left * DRAIN_MINUTES <= lost * HORIZON_MINUTES
+        return F.when(F.col(in_service) & within_horizon, forecast)
 
-    sooner = F.least(threat("empty", "bikes", "is_renting"), threat("full", "docks", "is_returning"))
-    current = current_stations(stations).select("station_id", "name", "region_id", place().alias("place"))
+    sooner = F.least(
+        threat("empty", "bikes", "is_renting"), threat("full", "docks", "is_returning")
+    )
+    current = current_stations(stations).select(
+        "station_id", "name", "region_id", place().alias("place")
+    )
     installed = outlook.where("is_installed").join(current, "station_id")
     return installed.select("*", F.inline(F.array(sooner)))
 

@@ -1,4 +1,4 @@
-"""One tour per region through its stations at risk: the most urgent first, then ever the nearest."""
+"""One tour per region through its stations at risk: most urgent first, then ever the nearest."""
 
 from functools import reduce
 
@@ -37,7 +37,9 @@ def crew_tours(assessed: DataFrame, reach: int = 1000) -> DataFrame:
         unvisited = materialize(unvisited.join(walked, "position", "left_anti"))
         if unvisited.isEmpty():
             tours = reduce(DataFrame.union, stretches)
-            return tours.select("region_id", "stop_no", "station_id", "risk", "leg_metres", "total_metres")
+            return tours.select(
+                "region_id", "stop_no", "station_id", "risk", "leg_metres", "total_metres"
+            )
         heads = first_per_key(walked, ["region_id"], [F.desc("stop_no")])
 
 

@@ -71,7 +71,9 @@ def _in_districts(tasks: DataFrame, size: int) -> DataFrame:
     """Cut each region's tasks, in their order along a space-filling curve, into equal districts."""
     along_curve = tasks.withColumn("curve", _z_order(F.col("place")))
     numbered = number_rows(along_curve, ["region_id", "curve", "station_id", "task_id"])
-    regions = numbered.groupBy("region_id").agg(F.min("position").alias("first"), F.count("*").alias("tasks"))
+    regions = numbered.groupBy("region_id").agg(
+        F.min("position").alias("first"), F.count("*").alias("tasks")
+    )
     share = (F.col("position") - F.col("first")) * F.ceil(F.col("tasks") / size) / F.col("tasks")
     return lookup(numbered, regions, ["region_id"]).select(
         *tasks.drop("place").columns, "place.*", (F.floor(share) + 1).cast("int").alias("district")
@@ -79,7 +81,7 @@ def _in_districts(tasks: DataFrame, size: int) -> DataFrame:
 
 
 def _z_order(where: Column) -> Column:
-    """Latitude and longitude with their bits interleaved, so that near places sort near each other."""
+    """Latitude and longitude with their bits interleaved, so that near places sort together."""
 
     def spread_bits(degrees: Column) -> Column:
         steps = F.floor((degrees + 180) / 360 * ((1 << _CURVE_BITS) - 1))

@@ -24,12 +24,15 @@ def current_stations(stations: DataFrame) -> DataFrame:
     return first_per_key(stations.where(F.isnull("valid_to")), ["station_id"], [F.desc("id")])
 
 
-def trip_number_owners(stations: DataFrame) -> DataFrame:
+def trip_number_owners(stations: DataFrame, *attributes: str) -> DataFrame:
     """The `station_id` behind each `short_name` today; the greatest id where it is shared."""
     numbered = stations.where(F.isnull("valid_to") & F.isnotnull("short_name"))
-    return numbered.groupBy("short_name").agg(F.max_by("station_id", "id").alias("station_id"))
+    of_owner = [F.max_by(name, "id").alias(name) for name in ("station_id", *attributes)]
+    return numbered.groupBy("short_name").agg(*of_owner)
 
 
-def with_station_version(reports: DataFrame, stations: DataFrame, attributes: Sequence[str]) -> DataFrame:
+def with_station_version(
+    reports: DataFrame, stations: DataFrame, attributes: Sequence[str]
+) -> DataFrame:
     """Add `version`: the station row that was valid at each report's `observed_at`."""
     return point_in_time_join(reports, stations, "station_id", "observed_at", attributes)

@@ -20,12 +20,18 @@ class StationNotFound(LookupError):
     """The station has no open row, whether or not it has snapshots."""
 
 
-def station_page(stations: DataFrame, cursor: str | None = None, size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
+def station_page(
+    stations: DataFrame, cursor: str | None = None, size: int = DEFAULT_PAGE_SIZE
+) -> DataFrame:
     """One page of the current stations after `cursor`, by ascending id."""
-    return first_page(_stations_after(stations, cursor), F.asc("station_id"), F.col("station_id"), size)
+    return first_page(
+        _stations_after(stations, cursor), F.asc("station_id"), F.col("station_id"), size
+    )
 
 
-def station_pages(stations: DataFrame, cursor: str | None = None, size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
+def station_pages(
+    stations: DataFrame, cursor: str | None = None, size: int = DEFAULT_PAGE_SIZE
+) -> DataFrame:
     """All pages that a client gets by following the cursors from `cursor` on."""
     numbered = number_rows(_stations_after(stations, cursor), ["station_id"])
     return all_pages(numbered, [], F.col("station_id"), size)
@@ -41,7 +47,7 @@ def history_page(
     """One page of a current station's snapshots older than `cursor`, newest first."""
     of_station = F.col("station_id") == station_id
     if stations.where(of_station & F.isnull("valid_to")).isEmpty():
-        raise StationNotFound(station_id)
+        raise StationNotFound(f"station not found: {station_id}")
     rows = snapshots.where(of_station)
     if (before := decode_time_cursor(cursor)) is not None:
         rows = rows.where(F.col("observed_at") < F.lit(before.isoformat()).cast("timestamp"))
@@ -55,12 +61,16 @@ def newest_first(snapshots: DataFrame, size: int = DEFAULT_PAGE_SIZE) -> DataFra
     return page.select("station_id", "position", *_STATUS, "next_cursor")
 
 
-def history_pages(snapshots: DataFrame, stations: DataFrame, size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
+def history_pages(
+    snapshots: DataFrame, stations: DataFrame, size: int = DEFAULT_PAGE_SIZE
+) -> DataFrame:
     """All history pages of all current stations."""
     current = current_stations(stations).select("station_id")
     rows = lookup(snapshots.select("station_id", *_STATUS), current, ["station_id"], "left_semi")
     age = -F.unix_micros("observed_at")
-    numbered = with_running_total(rows, ["station_id"], floor_div(age, SLICE), [age], F.lit(1), "position")
+    numbered = with_running_total(
+        rows, ["station_id"], floor_div(age, SLICE), [age], F.lit(1), "position"
+    )
     return all_pages(numbered, ["station_id"], iso_text("observed_at"), size)
 
 

@@ -19,7 +19,7 @@ def station_dimension_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_refresh_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per fetched station list: whether it is accepted and how many versions it opens and closes."""
+    """Whether each fetched station list is accepted, and the versions it opens and closes."""
     data = Tables(spark, data_dir)
     return refresh.refresh_log(data.stations, data.station_fetches)
 
@@ -41,12 +41,16 @@ def station_history_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second history page of the station that reports most, reached through its cursor."""
     data = Tables(spark, data_dir)
     snapshots, stations = data.snapshots, data.stations
-    reports = snapshots.groupBy("station_id").count()
-    current = reports.join(current_stations(stations), "station_id", "left_semi")
-    busiest = current.orderBy(F.desc("count"), "station_id").first()
-    cursor = busiest and pages.history_page(snapshots, stations, busiest.station_id).first().next_cursor
-    if not cursor:
+    busiest = (
+        snapshots.groupBy("station_id")
+        .count()
+        .join(current_stations(stations), "station_id", "left_semi")
+        .orderBy(F.desc("count"), "station_id")
+        .first()
+    )
+    if busiest is None or busiest["count"] <= DEFAULT_PAGE_SIZE:
         return pages.newest_first(snapshots.limit(0))
+    cursor = pages.history_page(snapshots, stations, busiest.station_id).first().next_cursor
     return pages.history_page(snapshots, stations, busiest.station_id, cursor)
 
 

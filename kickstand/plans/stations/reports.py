@@ -15,7 +15,12 @@ from kickstand.scratch import materialize
 WALK_METRES = 350
 
 # Together these account for every dock. E-bikes are already among the available bikes.
-_DOCK_USES = ("num_bikes_available", "num_bikes_disabled", "num_docks_available", "num_docks_disabled")
+_DOCK_USES = (
+    "num_bikes_available",
+    "num_bikes_disabled",
+    "num_docks_available",
+    "num_docks_disabled",
+)
 
 
 def change_log(stations: DataFrame) -> DataFrame:
@@ -23,7 +28,10 @@ def change_log(stations: DataFrame) -> DataFrame:
     followed = with_previous(
         stations, ["station_id"], utc_date("valid_from"), ["valid_from", "id"], STATION_ATTRIBUTES
     ).where(F.isnotnull("previous"))
-    changed = [F.when(~F.col(name).eqNullSafe(F.col("previous")[name]), name) for name in STATION_ATTRIBUTES]
+    changed = [
+        F.when(~F.col(name).eqNullSafe(F.col("previous")[name]), name)
+        for name in STATION_ATTRIBUTES
+    ]
     return followed.select(
         F.col("id").alias("version_id"),
         "station_id",
@@ -68,7 +76,9 @@ def capacity_mismatches(snapshots: DataFrame, stations: DataFrame) -> DataFrame:
 def service_zones(stations: DataFrame, walk_metres: int = WALK_METRES) -> DataFrame:
     """Each current station's zone: all stations that a chain of short walks leads to."""
     current = current_stations(stations).select(
-        "station_id", place().alias("place"), F.zeroifnull("capacity").cast("bigint").alias("capacity")
+        "station_id",
+        place().alias("place"),
+        F.zeroifnull("capacity").cast("bigint").alias("capacity"),
     )
     grouped = materialize(chained_groups(current.where(F.isnotnull("place")), walk_metres))
     zones = grouped.groupBy("group").agg(
@@ -77,5 +87,7 @@ def service_zones(stations: DataFrame, walk_metres: int = WALK_METRES) -> DataFr
         F.sum("capacity").alias("zone_capacity"),
     )
     placed = lookup(grouped.select("station_id", "group"), zones, ["group"]).drop("group")
-    alone = current.where(F.isnull("place")).select("station_id", "station_id", F.lit(1), "capacity")
+    alone = current.where(F.isnull("place")).select(
+        "station_id", "station_id", F.lit(1), "capacity"
+    )
     return placed.union(alone)

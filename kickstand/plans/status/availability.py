@@ -3,7 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kickstand.functions.clock import CITY_ZONE, DAY, HOUR, MINUTE, SECOND, iso_weekday, utc_date, wall_clock
+from kickstand.functions.clock import (
+    CITY_ZONE,
+    DAY,
+    HOUR,
+    MINUTE,
+    SECOND,
+    iso_weekday,
+    utc_date,
+    wall_clock,
+)
 from kickstand.operators.sequences import merge_disjoint_spans
 from kickstand.operators.temporal import SLICE
 from kickstand.plans.stations.dimension import current_stations, region_label
@@ -18,7 +27,9 @@ def episodes(snapshots: DataFrame) -> DataFrame:
     spans = held_spans(snapshots).select(
         "station_id", F.explode(kinds).alias("kind"), "start", "end", F.lit(1).alias("reports")
     )
-    merged = merge_disjoint_spans(spans.dropna(subset="kind"), ["station_id", "kind"], 0, SLICE, {"reports": F.sum})
+    merged = merge_disjoint_spans(
+        spans.dropna(subset="kind"), ["station_id", "kind"], 0, SLICE, {"reports": F.sum}
+    )
     return merged.select(
         "station_id",
         "kind",
@@ -30,14 +41,15 @@ def episodes(snapshots: DataFrame) -> DataFrame:
 
 
 def daily_availability(snapshots: DataFrame) -> DataFrame:
-    """Seconds known, closed, empty and full per station and UTC day, and the time-weighted stock."""
+    """Seconds known, closed, empty and full per station and UTC day, and the mean stock."""
 
     def seconds(condition: Column) -> Column:
         return F.sum(F.when(condition, _length()).otherwise(0)) / SECOND
 
     pieces = split_spans(held_spans(snapshots), DAY)
     bike_time = F.sum(F.col("num_bikes_available").cast("double") * _length())
-    return pieces.groupBy("station_id", utc_date(F.timestamp_micros("period")).alias("obs_date")).agg(
+    obs_date = utc_date(F.timestamp_micros("period")).alias("obs_date")
+    return pieces.groupBy("station_id", obs_date).agg(
         seconds(F.lit(True)).alias("known_seconds"),
         seconds(~(F.col("is_installed") & F.col("is_renting"))).alias("closed_seconds"),
         seconds(is_empty()).alias("empty_seconds"),
@@ -51,7 +63,8 @@ def regional_timeline(snapshots: DataFrame, stations: DataFrame, tick: int = TIC
     pieces = split_spans(held_spans(snapshots).where("is_installed"), tick)
     # At most one row per station and tick is left, so even the busiest station joins evenly.
     states = pieces.where(F.col("start") == F.col("period"))
-    placed = states.join(current_stations(stations).select("station_id", "region_id"), "station_id", "left")
+    regions = current_stations(stations).select("station_id", "region_id")
+    placed = states.join(regions, "station_id", "left")
     return placed.groupBy(F.timestamp_micros("period").alias("tick"), region_label()).agg(
         F.count("*").alias("station_count"),
         F.sum("num_bikes_available").alias("bikes"),
@@ -75,7 +88,8 @@ def lost_departures(
         F.count_if(F.col("start") == F.unix_micros("started_at")).alias("episodes"),
         F.sum(_length()).alias("empty_time"),
     )
-    numbered = slots.join(current_stations(stations).select("station_id", "short_name"), "station_id", "left")
+    numbers = current_stations(stations).select("station_id", "short_name")
+    numbered = slots.join(numbers, "station_id", "left")
     usual = profile.withColumnRenamed("station_id", "short_name")
     rated = numbered.join(usual, ["short_name", "weekday", "hour_of_day"], "left")
     return rated.groupBy("station_id").agg(

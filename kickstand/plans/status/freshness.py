@@ -20,7 +20,9 @@ def silent_stations(snapshots: DataFrame, stations: DataFrame, now: int) -> Data
     )
     current = current_stations(stations).select("station_id", "name", "region_id")
     silence = now - F.unix_micros("last_observed_at")
-    silent = current.join(latest, "station_id", "left").where(silence.isNull() | (silence > MAX_SILENCE))
+    silent = current.join(latest, "station_id", "left").where(
+        silence.isNull() | (silence > MAX_SILENCE)
+    )
     return silent.withColumn("silent_seconds", floor_div(silence, SECOND))
 
 
@@ -63,9 +65,11 @@ def daily_lag(snapshots: DataFrame) -> DataFrame:
 
 
 def lag_per_station(snapshots: DataFrame) -> DataFrame:
-    """Estimated lag quantiles per station. A high tail is a slow link; a negative lag a wrong clock."""
+    """Estimated lag quantiles per station. Slow links show as tails, fast clocks below 0."""
     lags = snapshots.withColumn("lag", seconds_between("observed_at", "ingested_at"))
     shares = {"p50_seconds": 0.5, "p95_seconds": 0.95, "p99_seconds": 0.99}
     return lags.groupBy("station_id").agg(
-        F.count("*").alias("reports"), F.max("lag").alias("max_seconds"), *estimated_quantiles("lag", shares)
+        F.count("*").alias("reports"),
+        F.max("lag").alias("max_seconds"),
+        *estimated_quantiles("lag", shares),
     )

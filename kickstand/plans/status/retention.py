@@ -2,12 +2,12 @@
 
 import logging
 from dataclasses import replace
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kickstand.functions.clock import DAY, utc_date
+from kickstand.functions.clock import DAY, date_of_micros, utc_date
 from kickstand.storage.warehouse import SNAPSHOTS, Warehouse
 
 log = logging.getLogger(__name__)
@@ -23,7 +23,7 @@ def archive_old_days(warehouse: Warehouse, now: int, keep_days: int = RETENTION_
     between finds the day's rows already archived and adds none of them again.
     """
     live = warehouse.table(SNAPSHOTS).current()
-    first_kept = date(1970, 1, 1) + timedelta(days=now // DAY - keep_days)
+    first_kept = date_of_micros(now - keep_days * DAY)
     expired = sorted(day for day in live.folders if date.fromisoformat(day) < first_kept)
     if expired:
         moved = warehouse.table(SNAPSHOT_ARCHIVE).insert_absent(live.read(expired))

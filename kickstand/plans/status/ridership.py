@@ -26,7 +26,10 @@ def stock_at_start(
     )
     located = lookup(starts, trip_number_owners(stations), ["short_name"]).drop("short_name")
     stock = snapshots.select(
-        "station_id", F.unix_micros("observed_at").alias("at"), "num_bikes_available", "num_ebikes_available"
+        "station_id",
+        F.unix_micros("observed_at").alias("at"),
+        "num_bikes_available",
+        "num_ebikes_available",
     )
     matched = as_of_join(located, stock, ["station_id"], MAX_SILENCE).where(F.isnotnull("match"))
     return matched.select(
@@ -45,7 +48,9 @@ def unexplained_moves(
 ) -> DataFrame:
     """Changes of stock between consecutive reports that the rides in between do not account for."""
     owners = trip_number_owners(stations)
-    steps = _stock_steps(lookup(snapshots, owners.select("station_id"), ["station_id"], "left_semi"))
+    steps = _stock_steps(
+        lookup(snapshots, owners.select("station_id"), ["station_id"], "left_semi")
+    )
     moved = movements(trips).select(
         F.col("station_id").alias("short_name"),
         F.unix_micros(instant_of("moved_at", zone)).alias("at"),
@@ -53,13 +58,15 @@ def unexplained_moves(
         "arrivals",
     )
     located = lookup(moved, owners, ["short_name"]).drop("short_name")
-    closing = as_of_join(located, steps.drop("bike_change"), ["station_id"], MAX_SILENCE, forward=True)
+    closing = as_of_join(
+        located, steps.drop("bike_change"), ["station_id"], MAX_SILENCE, forward=True
+    )
     ridden = (
         closing.where(F.col("at") > F.col("match.since"))
         .groupBy("station_id", F.col("match.at").alias("at"))
         .agg(*flow_totals())
     )
-    balanced = steps.join(ridden, ["station_id", "at"], "left").fillna(0, ["departures", "arrivals"])
+    balanced = steps.join(ridden, ["station_id", "at"], "left").fillna(0)
     return balanced.select(
         "station_id",
         F.timestamp_micros("since").alias("from_at"),

@@ -36,7 +36,12 @@ def roll_up(reports: DataFrame, stored: DataFrame | None = None) -> DataFrame:
             for measure in ("min", "max", "sum", "last")
         ],
     )
-    merges = {"min": F.min, "max": F.max, "sum": F.sum, "last": lambda name: F.max_by(name, "last_at")}
+    merges = {
+        "min": F.min,
+        "max": F.max,
+        "sum": F.sum,
+        "last": lambda name: F.max_by(name, "last_at"),
+    }
     parts = singles if stored is None else stored.unionByName(singles)
     return parts.groupBy("station_id", "hour").agg(
         F.sum("reports").alias("reports"),
@@ -51,5 +56,8 @@ def roll_up(reports: DataFrame, stored: DataFrame | None = None) -> DataFrame:
 
 def with_means(rollup: DataFrame) -> DataFrame:
     """The aggregate as readers want it: means in place of sums."""
-    means = rollup.withColumns({f"sum_{stock}": F.col(f"sum_{stock}") / F.col("reports") for stock in _STOCKS})
-    return means.withColumnsRenamed({f"sum_{stock}": f"avg_{stock}" for stock in _STOCKS}).drop("last_at")
+    columns = ["station_id", "hour", "reports"]
+    for stock in _STOCKS:
+        mean = (F.col(f"sum_{stock}") / F.col("reports")).alias(f"avg_{stock}")
+        columns += [f"min_{stock}", f"max_{stock}", mean, f"last_{stock}"]
+    return rollup.select(*columns)

@@ -32,7 +32,9 @@ def fall(earlier: Column, later: Column) -> Column:
     return F.greatest(earlier.cast("bigint") - later, F.lit(0))
 
 
-def in_slices(reports: DataFrame, look_back: int = 0, look_ahead: int = 0) -> tuple[DataFrame, WindowSpec]:
+def in_slices(
+    reports: DataFrame, look_back: int = 0, look_ahead: int = 0
+) -> tuple[DataFrame, WindowSpec]:
     """Reports with their time `at`, in overlapping slices, and the window that orders a slice."""
     timed = reports.withColumn("at", F.unix_micros("observed_at"))
     sliced = overlapping_slices(timed, "at", SLICE, look_back, look_ahead)
@@ -40,7 +42,7 @@ def in_slices(reports: DataFrame, look_back: int = 0, look_ahead: int = 0) -> tu
 
 
 def held_spans(snapshots: DataFrame) -> DataFrame:
-    """Add the `start` and `end` of the time for which each snapshot is the station's known state."""
+    """Add the `start` and `end` of the time in which each snapshot is the known state."""
     sliced, in_time = in_slices(snapshots, look_ahead=MAX_SILENCE)
     end = F.least(F.lead("at").over(in_time), F.col("at") + MAX_SILENCE)
     spans = sliced.withColumn("end", end).where("own")
@@ -48,7 +50,7 @@ def held_spans(snapshots: DataFrame) -> DataFrame:
 
 
 def split_spans(spans: DataFrame, step: int) -> DataFrame:
-    """Cut spans (`start`, `end`) at multiples of `step`; `period` is the start of a piece's step."""
+    """Cut spans (`start`, `end`) at multiples of `step`; a piece's step begins at `period`."""
     first = F.col("start") - F.pmod("start", F.lit(step))
     pieces = spans.withColumn("period", F.explode(F.sequence(first, F.col("end") - 1, F.lit(step))))
     bounds = {"start": F.greatest("start", "period"), "end": F.least("end", F.col("period") + step)}

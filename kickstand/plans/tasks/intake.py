@@ -20,7 +20,9 @@ log = logging.getLogger(__name__)
 TASK_BODY = ("station_id", "action", "bike_count")
 
 QUARANTINED_REQUESTS = Layout(
-    "quarantined_task_requests", f"{schemas.TABLES['task_requests']}, problem string", ("request_id",)
+    "quarantined_task_requests",
+    f"{schemas.TABLES['task_requests']}, problem string",
+    ("request_id",),
 )
 
 
@@ -75,7 +77,11 @@ def create_tasks(warehouse: Warehouse, wanted: DataFrame) -> int:
         lambda: number_rows(new, ["created_at", "idempotency_key"]),
         lambda: greatest_of(used_ids, "id"),
     )
-    defaults = {"id": F.col("position") + last_id, "status": F.lit("pending"), "created_here": F.lit(True)}
+    defaults = {
+        "id": F.col("position") + last_id,
+        "status": F.lit("pending"),
+        "created_here": F.lit(True),
+    }
     created = stored.commit(numbered.withColumns(defaults))
     announce_tasks(warehouse)
     return created
@@ -85,7 +91,9 @@ def announce_tasks(warehouse: Warehouse) -> int:
     """Add a pending creation event for every task that still owes one; returns how many."""
     stored = warehouse.table(OUTBOX).current()
     outbox = stored.read()
-    announced = outbox.where(F.col("event_type") == schemas.TASK_CREATED).select(F.col("aggregate_id").alias("id"))
+    announced = outbox.where(F.col("event_type") == schemas.TASK_CREATED).select(
+        F.col("aggregate_id").alias("id")
+    )
     owing = warehouse.read(TASKS).where("created_here").join(announced, "id", "left_anti")
     numbered, last_id = concurrently(
         warehouse.spark, lambda: number_rows(owing, ["id"]), lambda: greatest_of(outbox, "id")
@@ -103,20 +111,27 @@ def announce_tasks(warehouse: Warehouse) -> int:
 
 
 def responses(requests: DataFrame, tasks: DataFrame) -> DataFrame:
-    """The answer to every request. A retry gets the key's first task, whatever its own body says."""
+    """The answer to every request. A retry gets the key's first task, whatever it asks for."""
     task = F.struct(F.struct(*TASK_BODY).alias("body"), "created_at")
     stored = tasks.groupBy("idempotency_key").agg(F.min_by(task, "id").alias("task"))
     claimed = first_requests(requests).select(
         "idempotency_key", task.alias("task"), F.col("request_id").alias("created_by")
     )
-    known = stored.unionByName(claimed.join(stored, "idempotency_key", "left_anti"), allowMissingColumns=True)
+    known = stored.unionByName(
+        claimed.join(stored, "idempotency_key", "left_anti"), allowMissingColumns=True
+    )
     distinct = requests.distinct()
-    answered = lookup(distinct.where(request_problem().isNull()), known, ["idempotency_key"]).select(
+    valid = distinct.where(request_problem().isNull())
+    answered = lookup(valid, known, ["idempotency_key"]).select(
         "request_id",
-        F.when(F.col("created_by") == F.col("request_id"), "created").otherwise("replayed").alias("outcome"),
+        F.when(F.col("created_by") == F.col("request_id"), "created")
+        .otherwise("replayed")
+        .alias("outcome"),
         "task.body.*",
         F.col("task.created_at").alias("task_created_at"),
         (F.col("task.body") != F.struct(*TASK_BODY)).alias("body_differs"),
     )
-    rejected = distinct.where(request_problem().isNotNull()).select("request_id", F.lit("rejected").alias("outcome"))
+    rejected = distinct.where(request_problem().isNotNull()).select(
+        "request_id", F.lit("rejected").alias("outcome")
+    )
     return answered.unionByName(rejected, allowMissingColumns=True)

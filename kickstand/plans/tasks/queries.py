@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kickstand.operators.frames import greatest_of
 from kickstand.plans.tasks import intake, relay, reports
 from kickstand.sources.tables import Tables
 from kickstand.storage.topics import FolderLog
 from kickstand.storage.warehouse import OUTBOX, TASKS
 
-_ENVELOPE = "outbox_id bigint, event_type string, aggregate_type string, aggregate_id bigint, created_at string"
+_ENVELOPE = """
+    outbox_id bigint, event_type string, aggregate_type string, aggregate_id bigint,
+    created_at string"""
 
 
 def task_intake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +22,12 @@ def task_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     intake.take_requests(warehouse, data.task_requests)
     added = warehouse.table(OUTBOX).current().read_beyond(before)
     gained = added.groupBy(F.col("aggregate_id").alias("id")).agg(F.count("*").alias("new_events"))
-    return warehouse.read(TASKS).drop("created_here").join(gained, "id", "left").fillna({"new_events": 0})
+    return (
+        warehouse.read(TASKS)
+        .drop("created_here")
+        .join(gained, "id", "left")
+        .fillna({"new_events": 0})
+    )
 
 
 def task_request_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +36,9 @@ def task_request_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.responses(data.task_requests, data.tasks)
 
 
-def outbox_relay(spark: SparkSession, data_dir: str, batch_size: int = relay.DEFAULT_BATCH_SIZE) -> DataFrame:
+def outbox_relay(
+    spark: SparkSession, data_dir: str, batch_size: int = relay.DEFAULT_BATCH_SIZE
+) -> DataFrame:
     """Relay all pending outbox events and return the messages as the topic holds them."""
     warehouse = Tables(spark, data_dir).trial_warehouse(OUTBOX)
     topic = FolderLog(spark, warehouse.path("messages"))
@@ -50,7 +60,9 @@ def outbox_mark_acknowledged(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Tables(spark, data_dir)
     warehouse = data.trial_warehouse(OUTBOX)
     relay.recover_marks(warehouse, data.messages)
-    was_pending = data.outbox.where(F.isnull("published_at")).select("id", F.lit(True).alias("was_pending"))
+    was_pending = data.outbox.where(F.isnull("published_at")).select(
+        "id", F.lit(True).alias("was_pending")
+    )
     newly_marked = F.isnotnull("was_pending") & F.isnotnull("published_at")
     return warehouse.read(OUTBOX).join(was_pending, "id", "left").select(
         "id", "event_type", "created_at", "published_at", newly_marked.alias("newly_marked")
@@ -77,3 +89,10 @@ def task_outcome_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """What happened at the station in the hour after each completed task was created."""
     data = Tables(spark, data_dir)
     return reports.task_outcomes(data.tasks, data.snapshots)
+
+
+def open_task_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The work waiting for each region's crews, as of the newest task."""
+    data = Tables(spark, data_dir)
+    now = greatest_of(data.tasks, F.unix_micros("created_at"))
+    return reports.open_workload(data.tasks, data.stations, now)

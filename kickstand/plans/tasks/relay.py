@@ -5,6 +5,7 @@ id, on which consumers drop such repeats.
 """
 
 import logging
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -27,12 +28,15 @@ DEFAULT_BATCH_SIZE = 1_000_000
 
 
 class RelayReport(NamedTuple):
+    """Events published by a run, and those it left pending for either reason."""
+
     published: int
     failed: int
     unroutable: int
 
 
 def topic_of_event() -> Column:
+    """Where an outbox row goes; null if its type has no topic."""
     routes = F.map_from_arrays(F.lit(list(TOPICS)), F.lit(list(TOPICS.values())))
     return F.try_element_at(routes, "event_type")
 
@@ -70,24 +74,35 @@ def relay(
     """
     if batch_size < 1:
         raise ValueError(f"batch size must be at least 1, not {batch_size}")
-    outbox = warehouse.table(OUTBOX)
+    outbox, routable = warehouse.table(OUTBOX), topic_of_event().isNotNull()
     published = failed = 0
     for _ in range(attempts):
-        queue = number_rows(outbox.read([PENDING]).where(topic_of_event().isNotNull()), OLDEST_FIRST)
+        queue = outbox.read([PENDING]).where(routable)
         waiting, marked = queue.count(), 0
-        for done in range(0, waiting, batch_size):
-            batch = queue.where(F.col("position").between(done + 1, done + batch_size))
+        for batch in _batches(queue, waiting, batch_size):
             acknowledged = sink.publish(to_messages(batch), OLDEST_FIRST)
-            marked += mark_published(warehouse, acknowledged.withColumn("logged_at", F.current_timestamp()))
+            timed = acknowledged.withColumn("logged_at", F.current_timestamp())
+            marked += mark_published(warehouse, timed)
         published, failed = published + marked, waiting - marked
         if not failed:
             break
 
-    report = RelayReport(published, failed, outbox.read([PENDING]).where(topic_of_event().isNull()).count())
-    log.log(logging.WARNING if report.failed or report.unroutable else logging.INFO, "relayed: %s", report)
+    report = RelayReport(published, failed, outbox.read([PENDING]).where(~routable).count())
+    level = logging.WARNING if report.failed or report.unroutable else logging.INFO
+    log.log(level, "relayed: %s", report)
     return report
 
 
+def _batches(queue: DataFrame, waiting: int, size: int) -> Iterator[DataFrame]:
+    """A queue of `waiting` events in batches, oldest first. One that fits needs no numbering."""
+    if waiting > size:
+        numbered = number_rows(queue, OLDEST_FIRST)
+        for done in range(0, waiting, size):
+            yield numbered.where(F.col("position").between(done + 1, done + size))
+    elif waiting:
+        yield queue
+
+
 def mark_published(warehouse: Warehouse, acknowledged: DataFrame) -> int:
     """Give pending rows the first `logged_at` of their `msg_key`; returns how many got one."""
     stored = warehouse.table(OUTBOX).current()
@@ -95,12 +110,15 @@ def mark_published(warehouse: Warehouse, acknowledged: DataFrame) -> int:
     pending = stored.read([PENDING]).drop("published_at").select("*", message_key())
     draft = stored.table.write(pending.join(first, "msg_key", "left"))
     stored.publish(draft, replacing=[PENDING])
-    return stored.table.read_folders(path for state, path in draft.folders.items() if state != PENDING).count()
+    stored.table.compact()
+    marked = [folder for state, folder in draft.folders.items() if state != PENDING]
+    return stored.table.read_folders(marked).count()
 
 
 def delivered_events(messages: DataFrame) -> DataFrame:
     """The messages that prove an outbox event reached its topic."""
-    return messages.where(F.col("topic").isin(*TOPICS.values()) & F.isnotnull("msg_key") & F.isnotnull("msg_value"))
+    of_events = messages.where(F.col("topic").isin(*TOPICS.values()))
+    return of_events.dropna(subset=["msg_key", "msg_value"])
 
 
 def recover_marks(warehouse: Warehouse, messages: DataFrame) -> int:

@@ -1,14 +1,15 @@
-"""Reports on the outbox and on what completed tasks achieved."""
+"""Reports on the outbox, on open tasks, and on what completed tasks achieved."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kickstand.functions.clock import HOUR, seconds_between
+from kickstand.functions.clock import HOUR, instant_literal, seconds_between
 from kickstand.operators.ranking import top_rows
 from kickstand.operators.temporal import interleave, up_to_probe
+from kickstand.plans.stations.dimension import current_stations, region_label
 from kickstand.plans.status.timeline import MAX_SILENCE
 from kickstand.plans.tasks.relay import OLDEST_FIRST, delivered_events, message_key, topic_of_event
-from kickstand.schemas import TASK_ACTIONS
+from kickstand.schemas import OPEN_TASK_STATUSES, TASK_ACTIONS
 
 # The time a crew has to carry out a task.
 TASK_WINDOW = HOUR
@@ -17,10 +18,13 @@ TASK_WINDOW = HOUR
 def oldest_pending(outbox: DataFrame, limit: int = 100) -> DataFrame:
     """The head of the queue, including events that have no topic."""
     oldest = top_rows(outbox.where(F.isnull("published_at")), OLDEST_FIRST, limit)
-    return oldest.select("position", *outbox.drop("published_at").columns, topic_of_event().alias("topic"))
+    return oldest.select(
+        "position", *outbox.drop("published_at").columns, topic_of_event().alias("topic")
+    )
 
 
 def backlog(outbox: DataFrame) -> DataFrame:
+    """Per event type: whether it has a topic, what is pending, and how long publishing took."""
     pending = F.isnull("published_at")
     delay = seconds_between("created_at", "published_at")
     return outbox.groupBy("event_type").agg(
@@ -50,11 +54,42 @@ def delivery_findings(outbox: DataFrame, messages: DataFrame) -> DataFrame:
     )
     return (
         written.join(delivered, "msg_key", "full")
-        .select("msg_key", finding.alias("finding"), deliveries.alias("deliveries"), "first_logged_at", "last_logged_at")
+        .select(
+            "msg_key",
+            finding.alias("finding"),
+            deliveries.alias("deliveries"),
+            "first_logged_at",
+            "last_logged_at",
+        )
         .where(F.isnotnull("finding"))
     )
 
 
+def open_workload(tasks: DataFrame, stations: DataFrame, now: int) -> DataFrame:
+    """Open tasks and their bikes per region and action; `overdue` ones are past a crew's hour."""
+    overdue = F.col("created_at") < instant_literal(now - TASK_WINDOW)
+    per_station = (
+        tasks.where(F.col("status").isin(*OPEN_TASK_STATUSES))
+        .groupBy("station_id", "action")
+        .agg(
+            F.count("*").alias("open_tasks"),
+            F.sum("bike_count").alias("bikes"),
+            F.count_if(overdue).alias("overdue"),
+            F.min("created_at").alias("oldest_created_at"),
+        )
+    )
+    regions = current_stations(stations).select("station_id", "region_id")
+    return (
+        per_station.join(regions, "station_id", "left")
+        .groupBy(region_label(), "action")
+        .agg(
+            F.count("*").alias("station_count"),
+            *[F.sum(name).alias(name) for name in ("open_tasks", "bikes", "overdue")],
+            F.min("oldest_created_at").alias("oldest_created_at"),
+        )
+    )
+
+
 def task_outcomes(tasks: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The stock before and after each completed task, and the dock-outs reported in between.
 
@@ -72,11 +107,13 @@ def task_outcomes(tasks: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
     stacked, group = interleave(probes, reports, ["station_id"], MAX_SILENCE, TASK_WINDOW)
     waits = F.when(F.col("is_probe"), F.lit([0, TASK_WINDOW])).otherwise(F.lit([0]))
-    timed = stacked.withColumn("wait", F.explode(waits)).withColumn("at", F.col("at") + F.col("wait"))
+    repeated = stacked.withColumn("wait", F.explode(waits))
+    timed = repeated.withColumn("at", F.col("at") + F.col("wait"))
 
     seen = up_to_probe(group)
     dropoff = F.col("action") == "dropoff"
-    times_empty, times_full = (F.count_if(F.col(stock) <= 0).over(seen) for stock in ("bikes", "docks"))
+    times_empty = F.count_if(F.col("bikes") <= 0).over(seen)
+    times_full = F.count_if(F.col("docks") <= 0).over(seen)
     readings = timed.withColumns(
         {
             "age": F.col("at") - F.max(F.when(~F.col("is_probe"), F.col("at"))).over(seen),
@@ -93,7 +130,9 @@ def task_outcomes(tasks: DataFrame, snapshots: DataFrame) -> DataFrame:
     outcomes = readings.groupBy("task_id", *group, "action", "bike_count").agg(
         before.alias("bikes_before"),
         after.alias("bikes_after"),
-        F.when(dropoff, F.try_subtract(after, before)).otherwise(F.try_subtract(before, after)).alias("bikes_moved"),
+        F.when(dropoff, F.try_subtract(after, before))
+        .otherwise(F.try_subtract(before, after))
+        .alias("bikes_moved"),
         (F.max("dockouts") - F.min("dockouts")).alias("dockout_reports"),
     )
     return outcomes.drop(*[name for name in group if name != "station_id"])

@@ -3,16 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kickstand.plans.stations.dimension import trip_number_owners
 from kickstand.plans.trips.cleaning import REJECTIONS, rejection, valid_rides
 from kickstand.plans.trips.movements import flow_totals, movements
 from kickstand.schemas import TRIP_COLUMNS
 from kickstand.sources.trip_files import TripArchives
 
+# A decimal number that ends in zeros: its whole part, and its fraction up to those zeros, if any.
+_TRAILING_ZEROS = r"\A(\d+)(?:(\.\d*[1-9])|\.)0+\z"
+
 
 def audit_files(archives: TripArchives) -> DataFrame:
     """Per file: its header check, its rows by fate, and oddities among the valid ones."""
     valid = F.isnull("rejection")
-    in_month = (F.year("started_at") == F.col("file_year")) & (F.month("started_at") == F.col("file_month"))
+    in_year = F.year("started_at") == F.col("file_year")
+    in_month = in_year & (F.month("started_at") == F.col("file_month"))
     counts = (
         archives.rides()
         .withColumn("rejection", rejection())
@@ -32,12 +37,17 @@ def audit_files(archives: TripArchives) -> DataFrame:
 def repeated_rides(rides: DataFrame, trips: DataFrame) -> DataFrame:
     """Ride ids that occur several times among the valid `rides`, or also in the stored `trips`."""
     content = F.struct(*[name for name in TRIP_COLUMNS if name != "ride_id"])
-    copies = valid_rides(rides).select("ride_id", "file_year", "file_month", content.alias("content"))
+    copies = valid_rides(rides).select(
+        "ride_id", "file_year", "file_month", content.alias("content")
+    )
     per_version = copies.groupBy("ride_id", "content").agg(
-        F.count("*").alias("copies"), F.collect_set(F.struct("file_year", "file_month")).alias("months")
+        F.count("*").alias("copies"),
+        F.collect_set(F.struct("file_year", "file_month")).alias("months"),
     )
     # Listing a version once per month it occurs in lets one more pass count both.
-    listed = per_version.select("ride_id", "content", "copies", F.posexplode("months").alias("nth", "month"))
+    listed = per_version.select(
+        "ride_id", "content", "copies", F.posexplode("months").alias("nth", "month")
+    )
     once = F.col("nth") == 0
     per_ride = listed.groupBy("ride_id").agg(
         F.sum(F.when(once, F.col("copies"))).alias("copies"),
@@ -83,3 +93,30 @@ def unmatched_stations(trips: DataFrame, stations: DataFrame) -> DataFrame:
         )
         .where(F.isnotnull("reason"))
     )
+
+
+def number_repairs(trips: DataFrame, stations: DataFrame) -> DataFrame:
+    """Unknown station numbers in trips that are one current station's number without its zeros.
+
+    A number that was once read as a decimal loses them: '2000.10' comes back as '2000.1'.
+    A repair is proposed only where a single current number shortens to the unknown one.
+    """
+    used = (
+        movements(trips).groupBy(F.col("station_id").alias("trip_station_id")).agg(*flow_totals())
+    )
+    ever_listed = stations.select(F.col("short_name").alias("trip_station_id")).distinct()
+    shortened = F.regexp_replace("short_name", _TRAILING_ZEROS, "$1$2").alias("trip_station_id")
+    originals = (
+        trip_number_owners(stations)
+        .groupBy(shortened)
+        .agg(
+            F.count("*").alias("candidates"),
+            F.min(F.struct("short_name", "station_id")).alias("only"),
+        )
+        .where(F.col("candidates") == 1)
+    )
+    return (
+        used.join(ever_listed, "trip_station_id", "left_anti")
+        .join(originals, "trip_station_id")
+        .select("trip_station_id", "only.*", "departures", "arrivals")
+    )

@@ -26,6 +26,8 @@ QUARANTINED_RIDES = Layout(
 
 
 class LoadReport(NamedTuple):
+    """Rides quarantined and written by a load, and the stored rides that it replaced."""
+
     set_aside: int = 0
     loaded: int = 0
     deleted: int = 0
@@ -37,7 +39,9 @@ def report_odd_headers(archives: TripArchives, months: Sequence[Month] | None =
         log.warning("%s has an unexpected header; its cells are read by position", file.file_name)
 
 
-def publish_months(archives: TripArchives, lake: TripLake, months: Sequence[Month]) -> dict[Month, int]:
+def publish_months(
+    archives: TripArchives, lake: TripLake, months: Sequence[Month]
+) -> dict[Month, int]:
     """Clean the archives of `months` into the lake; returns the rides written per month."""
     written, _ = concurrently(
         lake.spark,
@@ -55,8 +59,11 @@ def load_months(lake: TripLake, warehouse: Warehouse, months: Sequence[Month]) -
     Rides are matched by id and never by date, because an archive also holds rides of neighbouring
     months. A ride without a bike type cannot be stored, so it is set aside and replaces nothing.
     """
+    stored = warehouse.table(TRIPS).current()
+    quarantine = warehouse.table(QUARANTINED_RIDES).current()
     rides = lake.read(months).withColumns(
         {
+            "load_no": F.lit(stored.number + 1),
             "loaded_month": F.col("file_year") * 100 + F.col("file_month"),
             "loaded_at": F.current_timestamp(),
         }
@@ -68,8 +75,8 @@ def load_months(lake: TripLake, warehouse: Warehouse, months: Sequence[Month]) -
 
     set_aside, replaced = concurrently(
         warehouse.spark,
-        lambda: warehouse.table(QUARANTINED_RIDES).current().commit(untyped, replacing=archive_names),
-        lambda: warehouse.table(TRIPS).replace_by_key(staged),
+        lambda: quarantine.commit(untyped, replacing=archive_names),
+        lambda: stored.replace_by_key(staged),
     )
     report = LoadReport(set_aside, replaced.loaded, replaced.deleted)
     log.info("loaded %s: %s", ", ".join(map(str, months)), report)

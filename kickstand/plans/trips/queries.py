@@ -54,6 +54,12 @@ def unmatched_trip_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.unmatched_stations(data.trips, data.stations)
 
 
+def trip_station_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station numbers in trips that lost their trailing zeros, and the station each one means."""
+    data = Tables(spark, data_dir)
+    return audits.number_repairs(data.trips, data.stations)
+
+
 def monthly_ride_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides, riding time and never-docked bikes per month, bike type and rider type."""
     return rides.summarize_months(Tables(spark, data_dir).trips)

@@ -18,9 +18,12 @@ from kickstand.operators.sequences import so_far
 
 
 def summarize_months(trips: DataFrame) -> DataFrame:
+    """Totals per month, bike type and rider type. Only docked rides have a real duration."""
     docked = F.isnotnull("end_station_id")
     docked_seconds = F.when(docked, duration_seconds("started_at", "ended_at"))
-    groups = trips.groupBy(month_start("started_at").alias("ride_month"), "rideable_type", "member_casual")
+    groups = trips.groupBy(
+        month_start("started_at").alias("ride_month"), "rideable_type", "member_casual"
+    )
     return groups.agg(
         F.count("*").alias("rides"),
         F.count_if(~docked).alias("undocked"),
@@ -76,10 +79,11 @@ def bikes_in_use(trips: DataFrame) -> DataFrame:
         F.max_by("peak_at", F.struct(peak, -F.col("minute"))).alias("peak_at"),
     )
     climbs = F.col("peak") > F.col("in_use_at_start")
+    peak_at = F.when(climbs, F.col("peak_at")).otherwise(F.col("hour"))
     return hours.where(F.col("started") > 0).select(
         wall_from_micros("hour").alias("hour"),
         "started",
         "in_use_at_start",
         F.greatest("peak", "in_use_at_start").alias("peak_in_use"),
-        wall_from_micros(F.when(climbs, F.col("peak_at")).otherwise(F.col("hour"))).alias("peak_at"),
+        wall_from_micros(peak_at).alias("peak_at"),
     )

@@ -23,7 +23,11 @@ def busiest_destinations(trips: DataFrame, limit: int = 3) -> DataFrame:
     totals = routes.groupBy("start_station_id").agg(F.sum("rides").alias("all_rides"))
     returns = routes.toDF("end_station_id", "start_station_id", "return_rides")
     best = top_per_key(routes, ["start_station_id"], [F.desc("rides"), "end_station_id"], limit)
-    joined = best.join(totals, "start_station_id").join(returns, ROUTE, "left").fillna({"return_rides": 0})
+    joined = (
+        best.join(totals, "start_station_id")
+        .join(returns, ROUTE, "left")
+        .fillna({"return_rides": 0})
+    )
     return joined.select(
         "start_station_id",
         "position",
@@ -62,7 +66,9 @@ def distinct_routes(trips: DataFrame, trailing_days: int = 7) -> DataFrame:
 def bike_drift(trips: DataFrame, follow_probability: float = 0.85) -> DataFrame:
     """The long-run share of bikes at each station if bikes keep following the observed rides."""
     routes = materialize(route_counts(trips).toDF("source", "target", "weight"))
-    departures = routes.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("departures"))
+    departures = routes.groupBy(F.col("source").alias("node")).agg(
+        F.sum("weight").alias("departures")
+    )
     all_rides = routes.agg(F.sum("weight")).scalar()
     shares = stationary_distribution(routes, follow_probability).join(departures, "node", "left")
     return shares.select(

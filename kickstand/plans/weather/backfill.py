@@ -16,7 +16,9 @@ from kickstand.storage.warehouse import WEATHER, Warehouse
 log = logging.getLogger(__name__)
 
 QUARANTINED_ANSWERS = Layout(
-    "quarantined_weather_fetches", f"{schemas.TABLES['weather_fetches']}, problem string", ("fetch_id",)
+    "quarantined_weather_fetches",
+    f"{schemas.TABLES['weather_fetches']}, problem string",
+    ("fetch_id",),
 )
 
 
@@ -25,21 +27,20 @@ def apply_entries(weather: DataFrame, entries: DataFrame) -> DataFrame:
 
     `loaded_at` tells when an hour first arrived, so revisions leave it alone.
     """
-    last = F.max_by(F.struct(*MEASURES), F.struct("fetched_at", "fetch_id", "entry_no"))
-    staged = entries.groupBy("observed_at").agg(last.alias("last"), F.min("fetched_at").alias("loaded_at"))
-    return upsert(weather, staged.select("observed_at", "last.*", "loaded_at"), ["observed_at"], MEASURES)
+    staged = entries.withColumn("loaded_at", F.col("fetched_at"))
+    return upsert(weather, staged, WEATHER.key, MEASURES, ["fetched_at", "fetch_id", "entry_no"])
 
 
 def backfill_weather(warehouse: Warehouse, fetches: DataFrame) -> int:
     """Apply fetched answers to the stored weather; returns the number of entries applied."""
     answers = parse_answers(fetches)
     entries = hourly_entries(answers)
-    stored = warehouse.table(WEATHER).current()
+    stored, quarantine = warehouse.table(WEATHER).current(), warehouse.table(QUARANTINED_ANSWERS)
     applied, _, quarantined = concurrently(
         warehouse.spark,
         entries.count,
         lambda: stored.commit(apply_entries(stored.read(), entries), replacing=stored.folders),
-        lambda: warehouse.table(QUARANTINED_ANSWERS).insert_absent(answers.dropna(subset="problem")),
+        lambda: quarantine.insert_absent(answers.dropna(subset="problem")),
     )
     log.info("applied %d weather entries; quarantined %d answers", applied, quarantined)
     return applied

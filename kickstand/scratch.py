@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,12 +30,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_out(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, but as Parquet, for wide rows and for loops that join.
+def write_out(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Like `materialize`, but as Parquet, for loops that join; `reader` may be another session.
 
-    Readers can then skip columns and rows. They also plan with the true size, whereas a checkpoint
-    hands on its estimate, which every join of a loop would multiply further.
+    The next step then plans with the true size, whereas a checkpoint hands on its estimate, which
+    every join of a loop would multiply further.
     """
     folder = new_folder(rows.sparkSession, "step")
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows in memory for a while. Their lineage stays, so lost blocks are recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

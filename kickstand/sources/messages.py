@@ -42,7 +42,7 @@ def decode_status(messages: DataFrame) -> DataFrame:
 
 
 def decode_task_events(messages: DataFrame) -> DataFrame:
-    """The task messages with their `outcome` and the envelope's fields; 'ok' needs an `outbox_id`."""
+    """The task messages with their `outcome` and envelope fields; 'ok' needs an `outbox_id`."""
     decoded = evaluate_once(
         _parsed(messages, TASK_TOPIC),
         outbox_id=as_whole(field("value", "outbox_id")),

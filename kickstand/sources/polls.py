@@ -28,7 +28,7 @@ def with_outcome(polls: DataFrame) -> DataFrame:
 
 
 def station_records(good_polls: DataFrame) -> DataFrame:
-    """One row per record in place of `body`: `record_no`, `record`, its station and tracked fields."""
+    """One row per listed `record`, with its `record_no`, station and tracked fields."""
     origin = [name for name in good_polls.columns if name != "body"]
     listed = F.posexplode(as_list(field("answer", "data.stations"))).alias("record_no", "record")
     records = with_json(good_polls, "body", "answer").select(*origin, listed)

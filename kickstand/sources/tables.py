@@ -5,10 +5,12 @@ warehouse table of that name. So every report runs on exports and on a live ware
 """
 
 import re
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kickstand import schemas
+from kickstand.parallel import concurrently
 from kickstand.scratch import new_folder
 from kickstand.storage.files import Folder
 from kickstand.storage.table import Layout
@@ -42,7 +44,8 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         if name in _LAYOUTS and Folder(self.spark, self.data_dir).exists(f"{name}/versions"):
             return Warehouse(self.spark, self.data_dir).read(_LAYOUTS[name])
-        return self.spark.read.schema(schemas.TABLES[name]).parquet(f"{self.data_dir}/{name}.parquet")
+        reader = self.spark.read.schema(schemas.TABLES[name])
+        return reader.parquet(f"{self.data_dir}/{name}.parquet")
 
     def stream(self, name: str, max_batch_files: int | None = None) -> DataFrame:
         """An export as a stream. Files that land later must continue the order of earlier ones."""
@@ -59,6 +62,12 @@ class Tables:
         Jobs run against it to show their effect while the data folder stays untouched.
         """
         warehouse = Warehouse(self.spark, new_folder(self.spark, "warehouse"))
-        for layout in layouts:
-            warehouse.import_rows(layout, self.read(layout.name))
+        self.import_into(warehouse, *layouts)
         return warehouse
+
+    def import_into(self, warehouse: Warehouse, *layouts: Layout) -> list[int]:
+        """Start tables of a warehouse from those of this folder; returns the rows each one got."""
+        imports = [
+            partial(warehouse.import_rows, layout, self.read(layout.name)) for layout in layouts
+        ]
+        return concurrently(self.spark, *imports)

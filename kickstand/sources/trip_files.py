@@ -70,7 +70,9 @@ class ArchiveLines:
 
     def headers(self, months: Sequence[Month] | None = None) -> DataFrame:
         is_expected = F.when(F.col("line_no") == 1, _is_header("line_text")).otherwise(False)
-        return self._csv_lines(months).groupBy("file_name").agg(F.max(is_expected).alias("header_ok"))
+        return (
+            self._csv_lines(months).groupBy("file_name").agg(F.max(is_expected).alias("header_ok"))
+        )
 
     def _csv_lines(self, months: Sequence[Month] | None) -> DataFrame:
         lines = self.lines.where(F.col("file_name").endswith(".csv"))
@@ -103,7 +105,9 @@ class LandedFiles:
         first_lines = numbered.groupBy("file_name").agg(F.min_by("value", "line").alias("header"))
         return first_lines.select("file_name", _is_header("header").alias("header_ok"))
 
-    def _scan(self, months: Sequence[Month] | None, kind: str, schema: str, **options: str) -> DataFrame:
+    def _scan(
+        self, months: Sequence[Month] | None, kind: str, schema: str, **options: str
+    ) -> DataFrame:
         reader = self.spark.read.format(kind).schema(schema)
         reader = reader.options(pathGlobFilter="*.csv", recursiveFileLookup="true", **options)
         scans = [
@@ -118,7 +122,9 @@ class LandedFiles:
             if months is None or month in months
         ]
         origin = "file_name string, file_year int, file_month int, split_start bigint"
-        return reduce(DataFrame.union, scans or [literal_rows(self.spark, [], f"{origin}, {schema}")])
+        return reduce(
+            DataFrame.union, scans or [literal_rows(self.spark, [], f"{origin}, {schema}")]
+        )
 
 
 def _cells(line: str) -> Column:

@@ -18,7 +18,12 @@ class Folder:
         """The entries of a subfolder, sorted; none if it does not exist."""
         if not self.exists(name):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._child(name)))
+        entries = self._files.listStatus(self._child(name))
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def size(self, name: str) -> int:
+        """The bytes that a subfolder holds."""
+        return self._files.getContentSummary(self._child(name)).getLength()
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))

@@ -36,8 +36,8 @@ class TripLake:
             F.col("file_year").alias("year"),
             F.format_string("%02d", "file_month").alias("month"),
         )
-        writer = foldered.write.partitionBy("year", "month").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite")
+        writer = foldered.write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
+        writer.partitionBy("year", "month").parquet(self.path)
 
         written = {month: sizes.get[str(month)] for month in months}
         for month in months:
@@ -48,7 +48,7 @@ class TripLake:
         return written
 
     def read(self, months: Sequence[Month]) -> DataFrame:
-        """The rides of published months, with `file_year` and `file_month`. Lists no other folder."""
+        """The rides of published months, with `file_year` and `file_month`."""
         schema = f"{schemas.TRIP}, year int, month int"
         if months:
             reader = self.spark.read.schema(schema).option("basePath", self.path)

@@ -1,9 +1,9 @@
 """Parquet tables that change in one step or not at all.
 
 Overwriting Parquet in place deletes the old files before the new ones are there, so a job stopped
-in between loses data. Instead every write goes to a new folder, and a small numbered file then
-names the folders that make up the table. Nothing is ever deleted, so a task that is re-run after
-an executor is lost still finds the files it was planned against.
+in between loses data. Instead Spark writes each change to a new folder, and a small numbered file
+then names the folders that make up the table. Nothing is ever deleted, so a report that is still
+running, or a task that is re-run after an executor is lost, finds the files it was planned against.
 
     <table>/data/<write id>/<partition>=<value>/*.parquet
     <table>/versions/<number>.json
@@ -12,7 +12,8 @@ an executor is lost still finds the files it was planned against.
 import json
 import uuid
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass
+from contextlib import suppress
+from dataclasses import dataclass, replace
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,9 +31,23 @@ class ConcurrentWrite(RuntimeError):
     """Another job changed the table first. Nothing was published; run the step again."""
 
 
+def retry_on_conflict(step: Callable[[], Any], attempts: int = 5) -> Any:
+    """Run an idempotent step again whenever another job changes one of its tables first."""
+    for _ in range(attempts - 1):
+        with suppress(ConcurrentWrite):
+            return step()
+    return step()
+
+
 class Partitioning(NamedTuple):
+    """The name of a table's subfolders and the expression that puts a row into one.
+
+    Where a write touches only a few large partitions, `lanes` spreads each over as many tasks.
+    """
+
     name: str
     value: Callable[[], Column]
+    lanes: int = 1
 
 
 @dataclass(frozen=True)
@@ -50,7 +65,9 @@ class Layout:
     clustered: bool = False
 
     def partition_value(self) -> Column:
-        return self.partitioning.value().cast("string") if self.partitioning else F.lit(_WHOLE_TABLE)
+        if self.partitioning is None:
+            return F.lit(_WHOLE_TABLE)
+        return self.partitioning.value().cast("string")
 
 
 class Draft(NamedTuple):
@@ -75,8 +92,10 @@ class Version:
     notes: Mapping[str, Any]
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The rows of all or some partitions. The others are not even listed."""
         wanted = self.folders if partitions is None else set(partitions) & set(self.folders)
-        return self.table.read_folders(path for name in sorted(wanted) for path in self.folders[name])
+        folders = [path for name in sorted(wanted) for path in self.folders[name]]
+        return self.table.read_folders(folders)
 
     def all_folders(self) -> set[str]:
         return {path for paths in self.folders.values() for path in paths}
@@ -95,7 +114,7 @@ class Version:
         try:
             self.table.folder.create_text(_version_file(self.number + 1), text)
         except FileExistsError as error:
-            raise ConcurrentWrite(f"{self.table.path} has moved past version {self.number}") from error
+            raise ConcurrentWrite(f"{self.table.path} is past version {self.number}") from error
 
     def commit(self, rows: DataFrame, replacing: Iterable[str] = (), **notes: Any) -> int:
         """Write and publish `rows`; returns their number."""
@@ -103,6 +122,23 @@ class Version:
         self.publish(draft, replacing, **notes)
         return draft.row_count
 
+    def replace_by_key(self, rows: DataFrame) -> Replaced:
+        """Replace or add rows by key, rewriting only the partitions that gain or lose one."""
+        layout = self.table.layout
+        rows = rows.select(*self.table.schema.names)
+        partition = layout.partition_value().alias("partition")
+        outgoing = self.read().join(rows, list(layout.key), "left_semi")
+        counts = (
+            outgoing.select(partition, F.lit(1).alias("deleted"), F.lit(0).alias("loaded"))
+            .union(rows.select(partition, F.lit(0), F.lit(1)))
+            .groupBy("partition")
+            .agg(F.sum("deleted").alias("deleted"), F.sum("loaded").alias("loaded"))
+            .collect()
+        )
+        if touched := [row.partition for row in counts]:
+            self.commit(merge.replace_by_key(self.read(touched), rows, layout.key), touched)
+        return Replaced(sum(row.deleted for row in counts), sum(row.loaded for row in counts))
+
 
 class Table:
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
@@ -113,6 +149,7 @@ class Table:
         self.schema = StructType.fromDDL(layout.schema)
 
     def current(self) -> Version:
+        """The newest version, found by probing numbers instead of listing a long history."""
         number, stride = 0, 1
         while stride:
             if self.folder.exists(_version_file(number + stride)):
@@ -133,7 +170,7 @@ class Table:
     def read_folders(self, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in folders]
         if not paths:
-            return literal_rows(self.spark, [], self.layout.schema).limit(0)
+            return literal_rows(self.spark, [], self.layout.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def write(self, rows: DataFrame) -> Draft:
@@ -143,11 +180,7 @@ class Table:
         split_by = [layout.partitioning.name] if layout.partitioning else []
         if split_by:
             rows = rows.withColumn(split_by[0], layout.partition_value())
-        if layout.clustered:
-            rows = rows.repartitionByRange(*split_by, *layout.key)
-        else:
-            rows = rows.hint("rebalance", *split_by)
-        rows, observation = counted(rows)
+        rows, observation = counted(self._distribute(rows, split_by))
         writer = rows.sortWithinPartitions(*split_by, *layout.key).write.partitionBy(*split_by)
         writer.parquet(f"{self.path}/{target}")
 
@@ -161,9 +194,11 @@ class Table:
         """The partitions that `rows` fall into."""
         if not self.layout.partitioning:
             return [_WHOLE_TABLE]
-        return sorted(row[0] for row in rows.select(self.layout.partition_value()).distinct().collect())
+        partitions = rows.select(self.layout.partition_value()).distinct()
+        return sorted(name for (name,) in partitions.collect())
 
     def overwrite(self, rows: DataFrame) -> int:
+        """Replace the whole table; returns its new size."""
         version = self.current()
         return version.commit(rows, replacing=version.folders)
 
@@ -172,40 +207,45 @@ class Table:
         version = self.current()
         if version.folders:
             rows = merge.absent_rows(version.read(self.partitions_of(rows)), rows, self.layout.key)
-        return version.commit(rows)
-
-    def replace_by_key(self, rows: DataFrame) -> Replaced:
-        """Replace or add rows by key, rewriting only partitions that gain or lose one."""
-        version, key = self.current(), list(self.layout.key)
-        rows = rows.select(*self.schema.names)
-        partition = self.layout.partition_value().alias("partition")
-        outgoing = version.read().join(rows, key, "left_semi").select(partition, F.lit(True).alias("old"))
-        moves = outgoing.union(rows.select(partition, F.lit(False))).groupBy("partition", "old").count()
-        counts = moves.collect()
-        touched = {row["partition"] for row in counts}
-        if touched:
-            version.commit(merge.replace_by_key(version.read(touched), rows, key), replacing=touched)
-        return Replaced(
-            deleted=sum(row["count"] for row in counts if row["old"]),
-            loaded=sum(row["count"] for row in counts if not row["old"]),
-        )
+        inserted = version.commit(rows)
+        self.compact()
+        return inserted
 
-    def compact(self, max_folders: int = 16) -> list[str]:
-        """Rewrite partitions that frequent appends have scattered; returns their names."""
+    def compact(self, max_folders: int = 32) -> None:
+        """Where appends have spread a partition over many folders, merge the smaller half."""
         version = self.current()
-        scattered = [name for name, paths in version.folders.items() if len(paths) > max_folders]
-        if scattered:
-            version.commit(version.read(scattered), replacing=scattered)
-        return scattered
+        kept, small = dict(version.folders), []
+        for name, paths in version.folders.items():
+            if len(paths) > max_folders:
+                largest_first = sorted(paths, key=self.folder.size, reverse=True)
+                kept[name] = largest_first[: max_folders // 2]
+                small += largest_first[max_folders // 2 :]
+        if small:
+            replace(version, folders=kept).commit(self.read_folders(small))
 
     def unused_folders(self) -> list[str]:
         """Folders outside the current version, which an operator may expire once no job runs."""
         in_use = self.current().all_folders()
         writes = [f"data/{name}" for name in self.folder.names("data")]
         if self.layout.partitioning:
-            writes = [f"{w}/{name}" for w in writes for name in self.folder.names(w) if "=" in name]
+            writes = [
+                f"{write}/{name}"
+                for write in writes
+                for name in self.folder.names(write)
+                if "=" in name
+            ]
         return [f"{self.path}/{folder}" for folder in writes if folder not in in_use]
 
+    def _distribute(self, rows: DataFrame, split_by: list[str]) -> DataFrame:
+        """Gather each partition in few tasks. Rebalancing splits any that are too large."""
+        layout = self.layout
+        if layout.clustered:
+            return rows.repartitionByRange(*split_by, *layout.key)
+        if not split_by:
+            return rows.hint("rebalance")
+        lane = F.pmod(F.xxhash64(*layout.key), F.lit(layout.partitioning.lanes))
+        return rows.withColumn("_lane", lane).hint("rebalance", *split_by, "_lane").drop("_lane")
+
 
 def _version_file(number: int) -> str:
     return f"versions/{number:010d}.json"

@@ -14,6 +14,7 @@ from kickstand import schemas
 from kickstand.operators.ranking import number_rows
 from kickstand.storage.table import Layout, Table
 
+_KAFKA = "kafka://"
 _MESSAGE = schemas.TABLES["topic_messages"]
 
 
@@ -36,7 +37,9 @@ class FolderLog:
         version = self.table.current()
         last_offset = version.notes.get("last_offset", 0)
         numbered = number_rows(messages, order, "log_offset")
-        draft = self.table.write(numbered.withColumn("log_offset", F.col("log_offset") + last_offset))
+        draft = self.table.write(
+            numbered.withColumn("log_offset", F.col("log_offset") + last_offset)
+        )
         version.publish(draft, last_offset=last_offset + draft.row_count)
         return self.table.read_folders(draft.folders.values()).select("msg_key")
 
@@ -49,37 +52,46 @@ class FolderLog:
 
 
 class KafkaLog:
-    """Messages on a Kafka cluster. Needs Spark's Kafka connector on the class path."""
+    """A topic on a Kafka cluster. Needs Spark's Kafka connector on the class path."""
 
-    def __init__(self, spark: SparkSession, servers: str):
+    def __init__(self, spark: SparkSession, servers: str, topic: str):
         self.spark = spark
-        self.options = {"kafka.bootstrap.servers": servers}
+        self.cluster = {"kafka.bootstrap.servers": servers}
+        self.from_start = {**self.cluster, "subscribe": topic, "startingOffsets": "earliest"}
 
     def publish(self, messages: DataFrame, order: Sequence[str]) -> DataFrame:
         # The write fails unless the brokers acknowledge every record.
         writer = to_kafka_records(messages, order).write.format("kafka")
-        writer.options(**self.options).option("kafka.acks", "all").save()
+        writer.options(**self.cluster).option("kafka.acks", "all").save()
         return messages.select("msg_key")
 
+    def read(self) -> DataFrame:
+        return from_kafka_records(self.spark.read.format("kafka").options(**self.from_start).load())
+
     def stream(self, max_batch_messages: int | None = None) -> DataFrame:
-        reader = self.spark.readStream.format("kafka").options(
-            **self.options,
-            subscribe=f"{schemas.STATUS_TOPIC},{schemas.TASK_TOPIC}",
-            startingOffsets="earliest",
-        )
+        reader = self.spark.readStream.format("kafka").options(**self.from_start)
         if max_batch_messages:
             reader = reader.option("maxOffsetsPerTrigger", max_batch_messages)
         return from_kafka_records(reader.load())
 
 
+def open_topic(spark: SparkSession, address: str, topic: str) -> FolderLog | KafkaLog:
+    """A topic at `kafka://<servers>`, or in its own subfolder of any other address."""
+    if address.startswith(_KAFKA):
+        return KafkaLog(spark, address.removeprefix(_KAFKA), topic)
+    return FolderLog(spark, f"{address.rstrip('/')}/{topic}")
+
+
 def to_kafka_records(messages: DataFrame, order: Sequence[str]) -> DataFrame:
     """Kafka keeps a key's order only if a single producer sends it, so each key gets one task."""
     in_order = messages.repartition("msg_key").sortWithinPartitions(*order)
-    return in_order.select("topic", F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+    return in_order.select(
+        "topic", F.col("msg_key").alias("key"), F.col("msg_value").alias("value")
+    )
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Kafka counts offsets per partition; the partition goes into the low bits to make them unique."""
+    """Kafka counts offsets per partition; its number in the low bits makes them unique."""
     return records.select(
         (F.shiftleft("offset", 16) + F.col("partition")).alias("log_offset"),
         "topic",

@@ -9,16 +9,30 @@ from kickstand.storage.table import Layout, Partitioning, Table
 
 
 def by_day(instant: str, name: str = "day") -> Partitioning:
+    """One partition per UTC date of an instant."""
     return Partitioning(name, lambda: utc_date(instant))
 
 
 def by_month(wall: str) -> Partitioning:
-    return Partitioning("month", lambda: month_start(wall))
+    """One partition per calendar month of a wall-clock time."""
+    return Partitioning("month", lambda: month_start(wall), lanes=8)
 
 
-# `loaded_month` names the archive (yyyymm) that last wrote a ride; it is null for imported rides.
+def by_state(end: str, active: str, finished: str) -> Partitioning:
+    """Rows whose `end` is still null, apart from the history that never changes again."""
+    return Partitioning("state", lambda: F.when(F.isnull(end), active).otherwise(finished))
+
+
+OPEN = "open"
+PENDING = "pending"
+
+# `loaded_month` names the archive (yyyymm) that last wrote a ride, and `load_no` the table version
+# that this made. Both are null for imported rides.
 TRIPS = Layout(
-    "trips", f"{schemas.TABLES['trips']}, loaded_month int", ("ride_id",), by_month("started_at")
+    "trips",
+    f"{schemas.TABLES['trips']}, loaded_month int, load_no bigint",
+    ("ride_id",),
+    by_month("started_at"),
 )
 SNAPSHOTS = Layout(
     "station_status_snapshots",
@@ -26,7 +40,12 @@ SNAPSHOTS = Layout(
     ("station_id", "observed_at"),
     by_day("observed_at", "obs_date"),
 )
-STATIONS = Layout("stations", schemas.TABLES["stations"], ("station_id", "id"))
+STATIONS = Layout(
+    "stations",
+    schemas.TABLES["stations"],
+    ("station_id", "id"),
+    by_state("valid_to", OPEN, "closed"),
+)
 WEATHER = Layout("weather_hourly", schemas.TABLES["weather_hourly"], ("observed_at",))
 # `created_here` marks tasks that owe the outbox an event; it is null for imported tasks.
 TASKS = Layout(
@@ -34,19 +53,16 @@ TASKS = Layout(
     f"{schemas.TABLES['rebalance_tasks']}, created_here boolean",
     ("idempotency_key",),
 )
-# The relay reads and rewrites only the small pending part, however long the history grows.
-PENDING = "pending"
 OUTBOX = Layout(
-    "outbox",
-    schemas.TABLES["outbox"],
-    ("id",),
-    Partitioning("state", lambda: F.when(F.isnull("published_at"), PENDING).otherwise("published")),
+    "outbox", schemas.TABLES["outbox"], ("id",), by_state("published_at", PENDING, "published")
 )
 
 SOURCE_LAYOUTS = (TRIPS, SNAPSHOTS, STATIONS, WEATHER, TASKS, OUTBOX)
 
 
 class Warehouse:
+    """The tables under one root folder. A table that was never written reads as empty."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")

@@ -1,6 +1,6 @@
 """The live flow as Structured Streaming jobs: polls to messages, messages to tables.
 
-Reports arrive weeks late and must still count, so no job has a watermark, and a state store could
-never forget anything. The stored tables are the state instead: each micro-batch looks up only the
-part of them that its own keys and times can touch.
+Reports arrive weeks late and must still count, so their consumers have no watermark, and a state
+store could never forget anything. The stored tables are the state instead: each micro-batch looks
+up only the part of them that its own keys and times can touch.
 """

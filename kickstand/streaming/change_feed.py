@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kickstand import schemas
+from kickstand.operators.frames import use_all_cores
 from kickstand.operators.skew import lookup
 from kickstand.parallel import concurrently
 from kickstand.plans.feeds.changes import POLL_ORDER, PollHistory
@@ -35,28 +36,42 @@ def publish_changes(
     Each feed's last good poll is stored, so a restart carries on from it instead of republishing
     the network. A poll older than that can no longer be compared and is logged as 'overtaken'.
     """
+    poll_log = warehouse.table(POLL_OUTCOMES)
 
     def handle(batch: DataFrame, _: str) -> None:
         state = warehouse.table(LAST_GOOD_POLLS).current()
         previous = state.read()
-        marks = previous.select("feed_id", F.struct(*POLL_ORDER).alias("mark"))
-        marked = lookup(batch, marks, ["feed_id"], "left")
-        is_new = F.isnull("mark") | (F.struct(*POLL_ORDER) > F.col("mark"))
-        history = PollHistory(marked.where(is_new).drop("mark").unionByName(previous))
+        newer, overtaken = _split_at(use_all_cores(batch, "poll_id"), previous)
+        history = PollHistory(newer.unionByName(previous))
 
-        messages = history.changes().join(previous, "poll_id", "left_anti").withColumns(
-            {"topic": F.lit(schemas.STATUS_TOPIC), "msg_key": F.col("station_id"), "logged_at": F.col("polled_at")}
-        )
-        overtaken = marked.where(~is_new).withColumn("outcome", F.lit("overtaken"))
+        changes = history.changes().join(previous, "poll_id", "left_anti")
         outcomes = history.outcomes.unionByName(overtaken, allowMissingColumns=True)
-        good = history.outcomes.where(F.col("outcome") == "ok")
-        latest = good.groupBy("feed_id").agg(F.max_by("poll_id", F.struct(*POLL_ORDER)).alias("poll_id"))
         *_, next_state = concurrently(
             warehouse.spark,
-            lambda: sink.publish(messages, [*POLL_ORDER, "msg_key"]),
-            lambda: warehouse.table(POLL_OUTCOMES).insert_absent(outcomes.join(previous, "poll_id", "left_anti")),
-            lambda: state.table.write(history.polls.join(latest, "poll_id", "left_semi")),
+            lambda: sink.publish(_as_messages(changes), [*POLL_ORDER, "msg_key"]),
+            lambda: poll_log.insert_absent(outcomes.join(previous, "poll_id", "left_anti")),
+            lambda: state.table.write(history.last_good_polls()),
         )
+        # The feeds advance last, so a stop can publish a change twice but never lose one.
         state.publish(next_state, replacing=state.folders)
 
     return consume(polls, warehouse, "change_feed", handle, every)
+
+
+def _split_at(polls: DataFrame, previous: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The polls after their feed's `previous` one, and the others with their `outcome`."""
+    marks = previous.select("feed_id", F.struct(*POLL_ORDER).alias("mark"))
+    marked = lookup(polls, marks, ["feed_id"], "left")
+    is_newer = F.isnull("mark") | (F.struct(*POLL_ORDER) > F.col("mark"))
+    overtaken = marked.where(~is_newer).withColumn("outcome", F.lit("overtaken"))
+    return marked.where(is_newer).drop("mark"), overtaken
+
+
+def _as_messages(changes: DataFrame) -> DataFrame:
+    return changes.withColumns(
+        {
+            "topic": F.lit(schemas.STATUS_TOPIC),
+            "msg_key": F.col("station_id"),
+            "logged_at": F.col("polled_at"),
+        }
+    )

@@ -17,7 +17,9 @@ CURRENT_STATUS = Layout("current_status", f"{schemas.REPORT}, log_offset bigint"
 
 def latest_per_station(reports: DataFrame) -> DataFrame:
     """Each station's newest report by its own clock; of equals, the one that was known first."""
-    return first_per_key(reports, ["station_id"], [F.desc("observed_at"), F.asc_nulls_first("log_offset")])
+    return first_per_key(
+        reports, ["station_id"], [F.desc("observed_at"), F.asc_nulls_first("log_offset")]
+    )
 
 
 def keep_current_status(
@@ -29,7 +31,9 @@ def keep_current_status(
     """
     table = warehouse.table(CURRENT_STATUS)
     if not table.current().number:
-        table.overwrite(latest_per_station(snapshots.withColumn("log_offset", F.lit(None).cast("bigint"))))
+        table.overwrite(
+            latest_per_station(snapshots.withColumn("log_offset", F.lit(None).cast("bigint")))
+        )
 
     def handle(batch: DataFrame, _: str) -> None:
         stored = table.current()

@@ -1,0 +1,68 @@
+"""Reading just the stored snapshots that a micro-batch can touch."""
+
+from collections.abc import Iterable
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from kickstand.functions.clock import DAY, date_of_micros, floor_div, instant_literal
+from kickstand.plans.status.retention import SNAPSHOT_ARCHIVE
+from kickstand.storage.table import Version
+from kickstand.storage.warehouse import SNAPSHOTS, Warehouse
+
+# With more days than this in one batch, whole days are read instead of a time range in each.
+_MAX_TIME_RANGES = 64
+
+
+class KnownSnapshots(NamedTuple):
+    """Both tiers at one moment, so that a report stays known after its day has been archived."""
+
+    live: Version
+    archived: Version
+
+    @classmethod
+    def current(cls, warehouse: Warehouse) -> "KnownSnapshots":
+        # A day enters the archive before it leaves the live table, so this order misses none.
+        live = warehouse.table(SNAPSHOTS).current()
+        return cls(live, warehouse.table(SNAPSHOT_ARCHIVE).current())
+
+    @classmethod
+    def none(cls, warehouse: Warehouse) -> "KnownSnapshots":
+        empty = warehouse.table(SNAPSHOTS).version(0)
+        return cls(empty, empty)
+
+    @property
+    def days(self) -> set[str]:
+        return {*self.live.folders, *self.archived.folders}
+
+    def read(self, days: Iterable[str]) -> DataFrame:
+        """The snapshots of some days, each once even while its day is being archived."""
+        days = set(days)
+        old_days = days & set(self.archived.folders)
+        recent = self.live.read(days - old_days)
+        if not old_days:
+            return recent
+        return recent.union(self.archived.read(old_days).union(self.live.read(old_days)).distinct())
+
+    def around(self, rows: DataFrame, instant: str, before: int = 0, after: int = 0) -> DataFrame:
+        """At least the snapshots within `before` and `after`, under a day, of any row's instant.
+
+        Only the days concerned are listed, and in each only the time range concerned is read.
+        """
+        if not self.days:
+            return self.live.read()
+        at = F.unix_micros(instant)
+        per_day = rows.where(at.isNotNull()).groupBy(floor_div(at, DAY)).agg(F.min(at), F.max(at))
+        ranges = [(first - before, last + after) for _, first, last in per_day.collect()]
+        candidates = self.read(
+            date_of_micros(moment).isoformat()
+            for start, end in ranges
+            for moment in (*range(start, end, DAY), end)
+        )
+        if not 0 < len(ranges) <= _MAX_TIME_RANGES:
+            return candidates
+        within = [F.col("observed_at").between(*map(instant_literal, bounds)) for bounds in ranges]
+        return candidates.where(reduce(or_, within))

@@ -11,6 +11,7 @@ from kickstand.storage.warehouse import SNAPSHOTS, STATIONS, Warehouse
 from kickstand.streaming import views
 from kickstand.streaming.change_feed import CHANGE_HEADERS, publish_changes
 from kickstand.streaming.current_status import CURRENT_STATUS, keep_current_status
+from kickstand.streaming.feed_health import FEED_HEALTH, watch_feeds
 from kickstand.streaming.status_consumer import View, ingest_status
 from kickstand.streaming.task_events import TASK_EVENTS, consume_task_events, task_confirmations
 
@@ -19,7 +20,9 @@ def status_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages published for the stations that changed from poll to poll."""
     data = Tables(spark, data_dir)
     published = _published_changes(data, data.trial_warehouse()).read()
-    return published.select("feed_id", "poll_id", F.col("msg_key").alias("station_id"), *TRACKED_FIELDS, "msg_value")
+    return published.select(
+        "feed_id", "poll_id", F.col("msg_key").alias("station_id"), *TRACKED_FIELDS, "msg_value"
+    )
 
 
 def snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +95,14 @@ def stream_task_confirmation(spark: SparkSession, data_dir: str) -> DataFrame:
     return _followed(data, data.trial_warehouse(), task_confirmations()).drop("bike_count")
 
 
+def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed's polls and failures per five minutes, counted as the polls arrive."""
+    data = Tables(spark, data_dir)
+    warehouse = data.trial_warehouse()
+    watch_feeds(warehouse, data.stream("status_polls"))
+    return warehouse.read(FEED_HEALTH)
+
+
 def _published_changes(data: Tables, warehouse: Warehouse) -> FolderLog:
     topic = FolderLog(data.spark, warehouse.path("status_messages"), CHANGE_HEADERS)
     publish_changes(warehouse, data.stream("status_polls"), topic)

@@ -1,11 +1,11 @@
 """Running a batch handler over a stream."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from kickstand.storage.table import retry_on_conflict
 from kickstand.storage.warehouse import Warehouse
 
 
@@ -16,30 +16,24 @@ def consume(
     handle: Callable[[DataFrame, str], None],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Call `handle(rows, batch_id)` for each micro-batch, keeping progress in the warehouse.
+    """Call `handle(rows, batch_id)` with each micro-batch's new or changed rows.
 
     With an interval such as "5 seconds" the returned query keeps running. Without one it works off
-    what is available and has ended on return. Progress is saved only after `handle` returns, so a
-    batch that was interrupted comes again, under the same id.
+    what is available and has ended on return. Progress is kept in the warehouse under `name`, and
+    saved only after `handle` returns, so an interrupted batch comes again under the same id.
     """
 
     def handle_numbered(rows: DataFrame, number: int) -> None:
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(rows, f"{query_id}/{number}")
+        retry_on_conflict(lambda: handle(rows, f"{query_id}/{number}"))
 
-    writer = stream.writeStream.foreachBatch(handle_numbered)
-    writer = writer.option("checkpointLocation", warehouse.path("checkpoints", name))
+    writer = (
+        stream.writeStream.outputMode("update")
+        .foreachBatch(handle_numbered)
+        .option("checkpointLocation", warehouse.path("checkpoints", name))
+    )
     if every:
         return writer.trigger(processingTime=every).start()
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return query
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows in memory for one batch. Their lineage stays, so lost blocks are recomputed."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

@@ -2,53 +2,57 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kickstand.functions.clock import utc_date
 from kickstand.operators.merge import absent_rows
 from kickstand.operators.ranking import first_per_key
 from kickstand.parallel import concurrently
 from kickstand.schemas import REPORT_COLUMNS, STATUS_TOPIC
+from kickstand.scratch import cached
 from kickstand.sources.messages import decode_status
 from kickstand.storage.table import Layout, Version
 from kickstand.storage.warehouse import SNAPSHOTS, Warehouse
+from kickstand.streaming.known_snapshots import KnownSnapshots
 from kickstand.streaming.quarantine import quarantine_bad
-from kickstand.streaming.runner import cached, consume
+from kickstand.streaming.runner import consume
 
 log = logging.getLogger(__name__)
 
-# With more days than this in one batch, whole days are read instead of a time range in each.
-_MAX_TIME_RANGES = 64
-
 
 class StatusBatch(NamedTuple):
     """One micro-batch as a view sees it.
 
-    `fresh` are the reports that it adds to the `stored` snapshots. `messages` are its rows of all
+    `fresh` are the reports that it adds to the `known` snapshots. `messages` are its rows of all
     topics and `deliveries` the decoded status messages among them, repeats included.
     """
 
     id: str
-    stored: Version
+    known: KnownSnapshots
     fresh: DataFrame
     messages: DataFrame | None = None
     deliveries: DataFrame | None = None
 
 
+class Revision(NamedTuple):
+    """The days of a view that a batch changes, and all rows that they hold afterwards."""
+
+    rows: DataFrame
+    days: Sequence[str]
+
+
 class View(NamedTuple):
-    """A table that follows the snapshots.
+    """A table that follows the snapshots, and how a batch revises its stored version.
 
-    `revise` returns the view's rows for the partitions that a batch changes, and the names of those
-    partitions. A view that needs only reports can start from the snapshots already stored.
+    A view that needs only reports can start from the snapshots that are already stored.
     """
 
     layout: Layout
-    revise: Callable[[Version, StatusBatch], tuple[DataFrame, Sequence[str]]]
+    revise: Callable[[Version, StatusBatch], Revision]
     starts_from_stored: bool = True
 
 
@@ -62,62 +66,53 @@ def ingest_status(
     skip it. Once they are published, no replay finds anything new. So views count each report once.
     """
     snapshots = warehouse.table(SNAPSHOTS)
-    stored = snapshots.current()
-    unstarted = [view for view in views if not warehouse.table(view.layout).current().number]
-    if stored.folders:
-        everything = StatusBatch("start", snapshots.version(0), stored.read())
-        _apply(warehouse, [view for view in unstarted if view.starts_from_stored], everything)
+    _start_views(warehouse, views)
 
     def handle(batch: DataFrame, batch_id: str) -> None:
-        stored = snapshots.current()
+        known = KnownSnapshots.current(warehouse)
         with cached(decode_status(batch)) as deliveries:
-            attempted = deliveries.where(F.col("outcome") == "ok").count()
-            draft, rejected = concurrently(
+            reports = deliveries.where(F.col("outcome") == "ok")
+            attempted, draft, rejected = concurrently(
                 warehouse.spark,
-                lambda: snapshots.write(new_reports(stored, deliveries)),
+                reports.count,
+                lambda: snapshots.write(new_reports(known, reports)),
                 lambda: quarantine_bad(warehouse, STATUS_TOPIC, deliveries),
             )
-            fresh = snapshots.read_folders(draft.folders.values())
-            _apply(warehouse, views, StatusBatch(batch_id, stored, fresh, batch, deliveries))
-        stored.publish(draft)
-        log.info("batch %s: %d attempted, %d inserted, %d quarantined", batch_id, attempted, draft.row_count, rejected)
+            if views:
+                fresh = snapshots.read_folders(draft.folders.values())
+                _apply(warehouse, views, StatusBatch(batch_id, known, fresh, batch, deliveries))
+        known.live.publish(draft)
+        snapshots.compact()
+        log.info("%d reports attempted, %d inserted, %d bad", attempted, draft.row_count, rejected)
 
     return consume(messages, warehouse, "status_consumer", handle, every)
 
 
-def new_reports(stored: Version, deliveries: DataFrame) -> DataFrame:
-    """The first delivery of every report that the stored snapshots lack, as a snapshot row."""
-    reports = deliveries.where(F.col("outcome") == "ok")
+def new_reports(known: KnownSnapshots, reports: DataFrame) -> DataFrame:
+    """The first delivery of every report that is not known yet, as a snapshot row."""
     first = first_per_key(reports, SNAPSHOTS.key, ["log_offset"])
     rows = first.select(*REPORT_COLUMNS, F.col("logged_at").alias("ingested_at"))
-    return absent_rows(snapshots_around(stored, reports, "observed_at"), rows, SNAPSHOTS.key)
-
+    return absent_rows(known.around(reports, "observed_at"), rows, SNAPSHOTS.key)
 
-def snapshots_around(stored: Version, rows: DataFrame, instant: str, before: int = 0, after: int = 0) -> DataFrame:
-    """At least the stored snapshots within less than a day `before` and `after` any row's instant.
 
-    Only the days concerned are listed, and in each only the time range concerned is read.
-    """
-    if not stored.folders:
-        return stored.read()
-    at = F.unix_micros(instant)
-    bounds = [F.min(at) - before, F.max(at) + after]
-    days = [utc_date(F.timestamp_micros(bound)) for bound in bounds]
-    ranges = rows.where(at.isNotNull()).groupBy(utc_date(instant).cast("string")).agg(
-        F.array(*bounds).alias("bounds"), F.array(*days).cast("array<string>").alias("days")
-    ).collect()
-    candidates = stored.read(day for row in ranges for day in (row[0], *row.days))
-    if not 0 < len(ranges) <= _MAX_TIME_RANGES:
-        return candidates
-    within = [F.col("observed_at").between(*(F.timestamp_micros(F.lit(bound)) for bound in row.bounds)) for row in ranges]
-    return candidates.where(reduce(lambda left, right: left | right, within))
+def _start_views(warehouse: Warehouse, views: Sequence[View]) -> None:
+    """Fill views that are new with the stored snapshots, as if those had come in one batch."""
+    known = KnownSnapshots.current(warehouse)
+    unstarted = [
+        view
+        for view in views
+        if view.starts_from_stored and not warehouse.table(view.layout).current().number
+    ]
+    if unstarted and known.days:
+        everything = StatusBatch("start", KnownSnapshots.none(warehouse), known.read(known.days))
+        _apply(warehouse, unstarted, everything)
 
 
 def _apply(warehouse: Warehouse, views: Sequence[View], batch: StatusBatch) -> None:
     def revise(view: View) -> None:
         stored = warehouse.table(view.layout).current()
         if stored.notes.get("batch") != batch.id:
-            rows, partitions = view.revise(stored, batch)
-            stored.commit(rows, replacing=partitions, batch=batch.id)
+            revision = view.revise(stored, batch)
+            stored.commit(revision.rows, replacing=revision.days, batch=batch.id)
 
     concurrently(warehouse.spark, *[partial(revise, view) for view in views])

@@ -1,23 +1,27 @@
 """Consuming the task topic, and matching its events with the reports that confirm them."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kickstand.functions.clock import floor_div, utc_date
+from kickstand.functions.clock import floor_div, shifted, utc_date
 from kickstand.operators.merge import absent_rows
 from kickstand.operators.ranking import first_per_key
 from kickstand.operators.temporal import as_of_join
 from kickstand.parallel import concurrently
 from kickstand.plans.tasks.reports import TASK_WINDOW
 from kickstand.schemas import TASK_TOPIC
-from kickstand.scratch import materialize
+from kickstand.scratch import cached, materialize
 from kickstand.sources.messages import decode_task_events
 from kickstand.storage.table import Layout, Partitioning, Version
 from kickstand.storage.warehouse import Warehouse
 from kickstand.streaming.quarantine import quarantine_bad
-from kickstand.streaming.runner import cached, consume
-from kickstand.streaming.status_consumer import StatusBatch, View, snapshots_around
+from kickstand.streaming.runner import consume
+from kickstand.streaming.status_consumer import Revision, StatusBatch, View
+
+log = logging.getLogger(__name__)
 
 _TASK = "station_id string, action string, bike_count int, created_at timestamp"
 
@@ -30,34 +34,44 @@ CONFIRMATIONS = Layout(
     "task_confirmations",
     f"outbox_id bigint, {_TASK}, confirmed_at timestamp",
     ("outbox_id",),
-    Partitioning("day", lambda: F.coalesce(utc_date("created_at").cast("string"), F.lit("unknown"))),
+    Partitioning(
+        "day", lambda: F.coalesce(utc_date("created_at").cast("string"), F.lit("unknown"))
+    ),
 )
 
 
-def consume_task_events(warehouse: Warehouse, messages: DataFrame, every: str | None = None) -> StreamingQuery:
+def consume_task_events(
+    warehouse: Warehouse, messages: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Store each outbox event once, however often and however late it is delivered again."""
+    events = warehouse.table(TASK_EVENTS)
 
     def handle(batch: DataFrame, _: str) -> None:
-        stored = warehouse.table(TASK_EVENTS).current()
+        stored = events.current()
         with cached(decode_task_events(batch)) as deliveries:
-            concurrently(
+            inserted, rejected = concurrently(
                 warehouse.spark,
                 lambda: stored.commit(new_events(stored, deliveries)),
                 lambda: quarantine_bad(warehouse, TASK_TOPIC, deliveries),
             )
+        events.compact()
+        log.info("%d task events inserted, %d bad", inserted, rejected)
 
     return consume(messages, warehouse, "task_events", handle, every)
 
 
 def new_events(stored: Version, deliveries: DataFrame) -> DataFrame:
     """The first usable delivery of every event that a table keyed by `outbox_id` lacks."""
-    usable = deliveries.where(F.col("outcome") == "ok").drop("msg_value")
-    first = first_per_key(usable, ["outbox_id"], ["log_offset"]).withColumnRenamed("log_offset", "first_offset")
+    usable = deliveries.where(F.col("outcome") == "ok").withColumnRenamed(
+        "log_offset", "first_offset"
+    )
+    first = first_per_key(usable.drop("msg_value"), ["outbox_id"], ["first_offset"])
     if not stored.folders:
         return first
     # Ids grow with time, so their range lets the scan skip all but the newest files.
     lowest, highest = usable.agg(F.min("outbox_id"), F.max("outbox_id")).first()
-    return absent_rows(stored.read().where(F.col("outbox_id").between(lowest, highest)), first, ["outbox_id"])
+    in_range = stored.read().where(F.col("outbox_id").between(lowest, highest))
+    return absent_rows(in_range, first, ["outbox_id"])
 
 
 def task_confirmations() -> View:
@@ -67,20 +81,23 @@ def task_confirmations() -> View:
     does not matter which arrives first. The consumer's stream must carry both topics.
     """
 
-    def revise(stored: Version, batch: StatusBatch) -> tuple[DataFrame, list[str]]:
-        arrived = new_events(stored, decode_task_events(batch.messages))
-        arrived = materialize(arrived.withColumn("confirmed_at", F.lit(None).cast("timestamp")).select(*stored.table.schema.names))
-        reached = [F.timestamp_micros(F.unix_micros("observed_at") - wait) for wait in (0, TASK_WINDOW)]
-        times = arrived.select("created_at").union(batch.fresh.select(F.explode(F.array(*reached))))
+    def revise(stored: Version, batch: StatusBatch) -> Revision:
+        arrived = materialize(
+            new_events(stored, decode_task_events(batch.messages))
+            .withColumn("confirmed_at", F.lit(None).cast("timestamp"))
+            .select(*stored.table.schema.names)
+        )
+        confirmable = F.explode(F.array(shifted("observed_at", -TASK_WINDOW), "observed_at"))
+        times = arrived.select("created_at").union(batch.fresh.select(confirmable))
         days = stored.table.partitions_of(times)
-        reports = batch.fresh.union(snapshots_around(batch.stored, arrived, "created_at", after=TASK_WINDOW))
-        return confirm(stored.read(days).union(arrived), reports), days
+        reports = batch.fresh.union(batch.known.around(arrived, "created_at", after=TASK_WINDOW))
+        return Revision(confirm(stored.read(days).union(arrived), reports), days)
 
     return View(CONFIRMATIONS, revise, starts_from_stored=False)
 
 
 def confirm(events: DataFrame, reports: DataFrame) -> DataFrame:
-    """Move each event's `confirmed_at` up to the first of `reports` that fulfils it within the hour.
+    """Move each event's `confirmed_at` up to the first report that fulfils it within the hour.
 
     Events that ask the same of a station share one list of fulfilling reports, in which each looks
     up its successor. So a busy station's events are not paired with all of its reports.

@@ -1,22 +1,31 @@
-"""Tables that the status consumer keeps current. Each revises only the days that a batch touches."""
+"""Tables that the status consumer keeps current. A batch revises only the days it touches."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kickstand.functions.clock import MINUTE, floor_div, floor_instant, floor_to, utc_date
+from kickstand.functions.clock import MINUTE, floor_div, floor_instant, floor_to, shifted, utc_date
 from kickstand.operators.sequences import merge_disjoint_spans, merge_spans
 from kickstand.operators.temporal import SLICE
 from kickstand.plans.rebalancing.risk import DRAIN_WINDOW, minutes_left
 from kickstand.plans.stations.dimension import region_label, with_station_version
 from kickstand.plans.status.rollup import HOURLY_ROLLUP, roll_up
 from kickstand.plans.status.timeline import MAX_SILENCE, fall, in_slices, is_empty, is_full
+from kickstand.scratch import materialize
 from kickstand.storage.table import Layout, Table, Version
 from kickstand.storage.warehouse import by_day
-from kickstand.streaming.status_consumer import StatusBatch, View, snapshots_around
+from kickstand.streaming.status_consumer import Revision, StatusBatch, View
 
 ALERT_STEP = 5 * MINUTE
 REGION_WINDOW = 10 * MINUTE
 
+# Each column of the ingest rate, and the outcome that it counts.
+_COUNTERS = {
+    "attempted": "ok",
+    "inserted": "inserted",
+    "tombstones": "tombstone",
+    "rejected": "bad",
+}
+
 INGEST_RATE = Layout(
     "status_ingest_rate",
     "minute_start timestamp, attempted bigint, inserted bigint, tombstones bigint, rejected bigint",
@@ -25,7 +34,8 @@ INGEST_RATE = Layout(
 )
 ALERTS = Layout(
     "dockout_alerts",
-    "station_id string, window_end timestamp, bikes_now int, bikes_lost bigint, minutes_to_empty double",
+    """station_id string, window_end timestamp, bikes_now int, bikes_lost bigint,
+    minutes_to_empty double""",
     ("station_id", "window_end"),
     by_day("window_end"),
 )
@@ -43,32 +53,31 @@ REGION_DOCKOUTS = Layout(
     by_day("window_start"),
 )
 
-Revision = tuple[DataFrame, list[str]]
-
 
 def hourly_rollup() -> View:
     """The hourly aggregate per station. A late report is merged into its own hour."""
 
     def revise(stored: Version, batch: StatusBatch) -> Revision:
         days = stored.table.partitions_of(batch.fresh.select(F.col("observed_at").alias("hour")))
-        return roll_up(batch.fresh, stored.read(days)), days
+        return Revision(roll_up(batch.fresh, stored.read(days)), days)
 
     return View(HOURLY_ROLLUP, revise)
 
 
 def ingest_rate() -> View:
     """Deliveries per minute by outcome, and how many of them added a row."""
-    counters = {"attempted": "ok", "inserted": "inserted", "tombstones": "tombstone", "rejected": "bad"}
 
     def revise(stored: Version, batch: StatusBatch) -> Revision:
         inserted = batch.fresh.select("ingested_at", F.lit("inserted"))
-        events = batch.deliveries.select("logged_at", "outcome").union(inserted).select(
-            floor_instant("logged_at", MINUTE).alias("minute_start"),
-            *[(F.col("outcome") == outcome).cast("bigint").alias(name) for name, outcome in counters.items()],
-        )
-        days = stored.table.partitions_of(events)
-        totals = [F.sum(name).alias(name) for name in counters]
-        return stored.read(days).unionByName(events).groupBy("minute_start").agg(*totals), days
+        events = batch.deliveries.select("logged_at", "outcome").union(inserted)
+        ones = [
+            (F.col("outcome") == outcome).cast("bigint").alias(name)
+            for name, outcome in _COUNTERS.items()
+        ]
+        counted = events.select(floor_instant("logged_at", MINUTE).alias("minute_start"), *ones)
+        days = stored.table.partitions_of(counted)
+        minutes = stored.read(days).unionByName(counted).groupBy("minute_start")
+        return Revision(minutes.agg(*[F.sum(name).alias(name) for name in _COUNTERS]), days)
 
     return View(INGEST_RATE, revise, starts_from_stored=False)
 
@@ -80,14 +89,16 @@ def dockout_alerts() -> View:
     """
 
     def revise(stored: Version, batch: StatusBatch) -> Revision:
-        around = snapshots_around(batch.stored, batch.fresh, "observed_at", DRAIN_WINDOW, DRAIN_WINDOW)
-        reports = batch.fresh.withColumn("is_fresh", F.lit(True)).union(around.withColumn("is_fresh", F.lit(False)))
-        revised = _drain_windows(reports)
-        alerts = revised.where((F.col("bikes_lost") > 0) & (F.col("bikes_lost") >= F.col("bikes_now")))
-        ends = [F.timestamp_micros(F.unix_micros("observed_at") + wait) for wait in (0, DRAIN_WINDOW)]
-        days = stored.table.partitions_of(batch.fresh.select(F.explode(F.array(*ends)).alias("window_end")))
+        around = batch.known.around(batch.fresh, "observed_at", DRAIN_WINDOW, DRAIN_WINDOW)
+        fresh = batch.fresh.withColumn("is_fresh", F.lit(True))
+        revised = _drain_windows(fresh.union(around.withColumn("is_fresh", F.lit(False))))
+        alarming = (F.col("bikes_lost") > 0) & (F.col("bikes_lost") >= F.col("bikes_now"))
+        alerts = revised.where(alarming).withColumn("minutes_to_empty", minutes_left("bikes"))
+
+        ends = F.explode(F.array("observed_at", shifted("observed_at", DRAIN_WINDOW)))
+        days = stored.table.partitions_of(batch.fresh.select(ends.alias("window_end")))
         kept = stored.read(days).join(revised, list(ALERTS.key), "left_anti")
-        return kept.unionByName(alerts.withColumn("minutes_to_empty", minutes_left("bikes"))), days
+        return Revision(kept.unionByName(alerts), days)
 
     return View(ALERTS, revise)
 
@@ -96,16 +107,23 @@ def _drain_windows(reports: DataFrame) -> DataFrame:
     """`bikes_now` and `bikes_lost` of every station's sliding windows that hold a fresh report."""
     sliced, in_time = in_slices(reports, look_back=DRAIN_WINDOW)
     bikes, end = F.col("num_bikes_available"), F.col("end")
-    steps = sliced.withColumns({"since": F.lag("at").over(in_time), "fall": fall(F.lag(bikes).over(in_time), bikes)})
-    ends = F.sequence(floor_to("at", ALERT_STEP) + ALERT_STEP, F.col("at") + DRAIN_WINDOW, F.lit(ALERT_STEP))
-    in_windows = steps.withColumn("end", F.explode(ends)).where(floor_div(end, SLICE) == F.col("slice"))
-    windows = in_windows.groupBy("station_id", "slice", "end").agg(
-        F.max_by(bikes, "at").alias("bikes_now"),
-        F.sum(F.when(F.col("since") >= end - DRAIN_WINDOW, F.col("fall")).otherwise(0)).alias("bikes_lost"),
-        F.some("is_fresh").alias("is_revised"),
-    )
-    return windows.where("is_revised").select(
-        "station_id", F.timestamp_micros(end).alias("window_end"), "bikes_now", "bikes_lost"
+    steps = {"since": F.lag("at").over(in_time), "fall": fall(F.lag(bikes).over(in_time), bikes)}
+    first_end, last_end = floor_to("at", ALERT_STEP) + ALERT_STEP, F.col("at") + DRAIN_WINDOW
+    fall_within = F.when(F.col("since") >= end - DRAIN_WINDOW, F.col("fall")).otherwise(0)
+    return (
+        sliced.withColumns(steps)
+        .withColumn("end", F.explode(F.sequence(first_end, last_end, F.lit(ALERT_STEP))))
+        .where(floor_div(end, SLICE) == F.col("slice"))
+        .groupBy("station_id", "slice", "end")
+        .agg(
+            F.max_by(bikes, "at").alias("bikes_now"),
+            F.sum(fall_within).alias("bikes_lost"),
+            F.some("is_fresh").alias("is_revised"),
+        )
+        .where("is_revised")
+        .select(
+            "station_id", F.timestamp_micros(end).alias("window_end"), "bikes_now", "bikes_lost"
+        )
     )
 
 
@@ -114,17 +132,20 @@ def reporting_sessions() -> View:
     measures = {"reports": F.sum}
 
     def as_spans(rows: DataFrame, first: str, last: str) -> DataFrame:
-        return rows.select("station_id", F.unix_micros(first).alias("start"), F.unix_micros(last).alias("end"), "reports")
+        start, end = F.unix_micros(first).alias("start"), F.unix_micros(last).alias("end")
+        return rows.select("station_id", start, end, "reports")
 
     def revise(stored: Version, batch: StatusBatch) -> Revision:
         points = as_spans(batch.fresh.withColumn("reports", F.lit(1)), "observed_at", "observed_at")
-        earliest = points.agg(utc_date(F.timestamp_micros(F.min("start") - MAX_SILENCE)).cast("string")).first()[0]
-        reopened = [day for day in stored.folders if earliest and day >= earliest]
         new = merge_disjoint_spans(points, ["station_id"], MAX_SILENCE, SLICE, measures)
+        reach = utc_date(shifted(F.min("observed_at"), -MAX_SILENCE)).cast("string")
+        (earliest_day,) = batch.fresh.agg(reach).first()
+        reopened = [day for day in stored.folders if earliest_day and day >= earliest_day]
         # Sessions lie 20 minutes apart, so a station has at most 72 stored and 72 new ones a day.
         spans = as_spans(stored.read(reopened), "first_at", "last_at").unionByName(new)
         merged = merge_spans(spans, ["station_id"], MAX_SILENCE, measures)
-        return merged.withColumns({"first_at": F.timestamp_micros("start"), "last_at": F.timestamp_micros("end")}), reopened
+        bounds = {"first_at": F.timestamp_micros("start"), "last_at": F.timestamp_micros("end")}
+        return Revision(merged.withColumns(bounds), reopened)
 
     return View(SESSIONS, revise)
 
@@ -132,31 +153,49 @@ def reporting_sessions() -> View:
 def with_silences(sessions: DataFrame) -> DataFrame:
     """Add the seconds until each station's next session; null for its last."""
     next_start = F.lead("first_at").over(Window.partitionBy("station_id").orderBy("first_at"))
-    return sessions.withColumn("silent_seconds", F.unix_seconds(next_start) - F.unix_seconds("last_at"))
+    silence = F.unix_seconds(next_start) - F.unix_seconds("last_at")
+    return sessions.withColumn("silent_seconds", silence)
 
 
 def region_dockouts(stations: Table) -> View:
-    """Stations seen empty or full per region and ten minutes, by the dimension's current history."""
+    """Stations seen empty or full per region and ten minutes.
+
+    The dimension is read anew for every batch, so a refresh takes effect without a restart.
+    """
     window_start = floor_instant("observed_at", REGION_WINDOW).alias("window_start")
 
     def revise(stored: Version, batch: StatusBatch) -> Revision:
-        # One row per ten minutes of the calendar at most.
-        windows = F.broadcast(batch.fresh.select(window_start).distinct())
-        around = snapshots_around(batch.stored, windows, "window_start", after=REGION_WINDOW)
-        reports = batch.fresh.union(around).select(
-            "station_id", "observed_at", window_start, is_empty().alias("empty"), is_full().alias("full")
-        )
-        placed = with_station_version(reports.join(windows, "window_start", "left_semi"), stations.read(), ["region_id"])
-        per_station = placed.groupBy(region_label("version.region_id"), "window_start", "station_id").agg(
-            F.count("*").alias("reports"), F.some("empty").alias("empty"), F.some("full").alias("full")
-        )
-        revised = per_station.groupBy(*REGION_DOCKOUTS.key).agg(
-            F.sum("reports").alias("reports"),
-            F.count("*").alias("station_count"),
-            F.count_if("empty").alias("empty_stations"),
-            F.count_if("full").alias("full_stations"),
-        )
+        windows = materialize(batch.fresh.select(window_start).distinct())
+        around = batch.known.around(windows, "window_start", after=REGION_WINDOW)
+        earlier = around.select("*", window_start).join(windows, "window_start", "left_semi")
+        reports = batch.fresh.select("*", window_start).unionByName(earlier)
         days = stored.table.partitions_of(windows)
-        return stored.read(days).join(windows, "window_start", "left_anti").unionByName(revised), days
+        kept = stored.read(days).join(windows, "window_start", "left_anti")
+        return Revision(kept.unionByName(_region_windows(reports, stations.read())), days)
 
     return View(REGION_DOCKOUTS, revise)
+
+
+def _region_windows(reports: DataFrame, stations: DataFrame) -> DataFrame:
+    states = reports.select(
+        "station_id",
+        "observed_at",
+        "window_start",
+        is_empty().alias("empty"),
+        is_full().alias("full"),
+    )
+    per_station = (
+        with_station_version(states, stations, ["region_id"])
+        .groupBy(region_label("version.region_id"), "window_start", "station_id")
+        .agg(
+            F.count("*").alias("reports"),
+            F.some("empty").alias("empty"),
+            F.some("full").alias("full"),
+        )
+    )
+    return per_station.groupBy(*REGION_DOCKOUTS.key).agg(
+        F.sum("reports").alias("reports"),
+        F.count("*").alias("station_count"),
+        F.count_if("empty").alias("empty_stations"),
+        F.count_if("full").alias("full_stations"),
+    )
