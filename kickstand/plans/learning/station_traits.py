@@ -39,7 +39,8 @@ def usage_profiles(trips: DataFrame) -> DataFrame:
 def usage_clusters(trips: DataFrame, clusters: int = 3, seed: int = 1) -> DataFrame:
     """K-means over the usage profiles, with each station's distance from its cluster's mean."""
     points = materialize(usage_profiles(trips)).withColumn("features", array_to_vector("profile"))
-    if points.isEmpty():
+    # K-means fails unless there are two different points to tell apart.
+    if len(points.select("profile").distinct().take(2)) < 2:
         assigned = points.withColumn("cluster_id", F.lit(0))
     else:
         kmeans = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-5, predictionCol="cluster_id")

@@ -4,13 +4,14 @@ import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kickstand.months import Month
 from kickstand.operators.ranking import first_per_key
 from kickstand.parallel import concurrently
 from kickstand.plans.trips.cleaning import clean_rides
-from kickstand.sources.trip_files import TripArchives
+from kickstand.sources.trip_files import CSV_COLUMNS, TripArchives
 from kickstand.storage.lake import TripLake
 from kickstand.storage.table import Layout, Partitioning
 from kickstand.storage.warehouse import TRIPS, Warehouse
@@ -53,6 +54,13 @@ def publish_months(
     return written
 
 
+def build_lake(archives: TripArchives, lake: TripLake) -> DataFrame:
+    """Publish every month that has an archive, and return those months as the lake holds them."""
+    months = archives.months()
+    publish_months(archives, lake, months)
+    return lake.read(months).select("file_year", "file_month", *CSV_COLUMNS)
+
+
 def load_months(lake: TripLake, warehouse: Warehouse, months: Sequence[Month]) -> LoadReport:
     """Replace stored rides by id with those of published months; the latest month wins.
 

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kickstand.parallel import concurrently
 from kickstand.plans.trips import audits, loading, rides, routes
 from kickstand.schemas import TRIP_COLUMNS
 from kickstand.scratch import new_folder
 from kickstand.sources.tables import Tables
-from kickstand.sources.trip_files import CSV_COLUMNS, ArchiveLines
+from kickstand.sources.trip_files import ArchiveLines
 from kickstand.storage.lake import TripLake
 from kickstand.storage.warehouse import TRIPS
 
@@ -21,17 +22,19 @@ def trip_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_lake_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean all archives into a new lake and return what it holds."""
     archives = ArchiveLines(Tables(spark, data_dir).trip_lines)
-    lake, months = TripLake(spark, new_folder(spark, "lake")), archives.months()
-    loading.publish_months(archives, lake, months)
-    return lake.read(months).select("file_year", "file_month", *CSV_COLUMNS)
+    return loading.build_lake(archives, TripLake(spark, new_folder(spark, "lake")))
 
 
 def trip_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips table after loading every cleaned month into it, oldest first."""
     data = Tables(spark, data_dir)
-    archives, warehouse = ArchiveLines(data.trip_lines), data.trial_warehouse(TRIPS)
+    archives, warehouse = ArchiveLines(data.trip_lines), data.trial_warehouse()
     lake, months = TripLake(spark, warehouse.path("lake")), archives.months()
-    loading.publish_months(archives, lake, months)
+    concurrently(
+        spark,
+        lambda: data.import_into(warehouse, TRIPS),
+        lambda: loading.publish_months(archives, lake, months),
+    )
     for month in months:
         loading.load_months(lake, warehouse, [month])
     return warehouse.read(TRIPS).select(*TRIP_COLUMNS, "loaded_month")
