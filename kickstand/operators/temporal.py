@@ -9,12 +9,17 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kickstand.functions.clock import DAY, HOUR, floor_div, floor_to
+from kickstand.operators.frames import greatest_of
 from kickstand.operators.sequences import overlapping_slices, so_far
 from kickstand.operators.skew import LANE, lookup, salt_hot_keys
 
-# Long enough that look-arounds of up to an hour copy few rows, short enough to split a hot key.
+# Long enough that look-arounds of up to an hour copy few rows, short enough to split a hot key: one
+# that has a row for every second puts 14,400 of them into a slice.
 SLICE = 4 * HOUR
 
+# The most versions that a row looks through without narrowing them to its day first.
+SHORT_HISTORY = 32
+
 
 def interleave(
     probes: DataFrame,
@@ -62,29 +67,6 @@ def as_of_join(
     return matched.select(*probes.columns, F.when(close_enough, F.col("match")).alias("match"))
 
 
-def versions_by_day(
-    days: DataFrame, versions: DataFrame, key: str, attributes: Sequence[str]
-) -> DataFrame:
-    """For each `key` and UTC `day`, the `candidates`: versions valid during it, greatest id first.
-
-    Validity is clipped to the day, where all versions that span it collapse into one. So the list
-    is only as long as the key's changes on that day.
-    """
-    spans = versions.groupBy(
-        key, F.unix_micros("valid_from").alias("start"), F.unix_micros("valid_to").alias("end")
-    ).agg(F.max(F.struct("id", *attributes)).alias("version"))
-    clipped = (
-        days.join(spans, key)
-        .withColumns(
-            {"start": F.greatest("start", "day"), "end": F.least("end", F.col("day") + DAY)}
-        )
-        .where(F.col("start") < F.col("end"))
-    )
-    distinct = clipped.groupBy(key, "day", "start", "end").agg(F.max("version").alias("version"))
-    candidates = F.sort_array(F.collect_list(F.struct("version", "start", "end")), asc=False)
-    return distinct.groupBy(key, "day").agg(candidates.alias("candidates"))
-
-
 def point_in_time_join(
     rows: DataFrame, versions: DataFrame, key: str, instant: str, attributes: Sequence[str]
 ) -> DataFrame:
@@ -92,10 +74,38 @@ def point_in_time_join(
 
     A version is valid from `valid_from` up to but excluding `valid_to`, or for ever if that is
     null. Where versions overlap the greatest id wins; where none applies `version` is null.
+
+    Each row picks from one short list of candidates, so the join never multiplies rows. The list is
+    the key's whole history if all histories are short, and otherwise that of the row's day.
     """
+    start, end = F.unix_micros("valid_from").alias("start"), F.unix_micros("valid_to").alias("end")
+    spans = (
+        versions.where(F.isnotnull(key))
+        .groupBy(key, start, end)
+        .agg(F.max(F.struct("id", *attributes)).alias("version"))
+    )
     at = F.unix_micros(instant)
-    dated = rows.withColumn("day", floor_to(at, DAY))
-    daily = versions_by_day(dated.select(key, "day").distinct(), versions, key, attributes)
-    valid = F.filter("candidates", lambda span: (span["start"] <= at) & (at < span["end"]))
-    joined = lookup(dated, daily, [key, "day"], "left")
+    dated, group = rows.withColumn("day", floor_to(at, DAY)), [key]
+    if greatest_of(spans.groupBy(key).count(), "count") > SHORT_HISTORY:
+        group = [key, "day"]
+        spans = _clipped_to_days(spans, dated.select(*group).distinct(), key)
+
+    greatest_first = F.sort_array(F.collect_list(F.struct("version", "start", "end")), asc=False)
+    candidates = spans.groupBy(*group).agg(greatest_first.alias("candidates"))
+    valid = F.filter(
+        "candidates", lambda span: (span["start"] <= at) & (at < F.ifnull(span["end"], at + 1))
+    )
+    joined = lookup(dated, candidates, group, "left")
     return joined.select(*rows.columns, F.get(valid, 0)["version"].alias("version"))
+
+
+def _clipped_to_days(spans: DataFrame, days: DataFrame, key: str) -> DataFrame:
+    """The spans within each `key` and `day`, where all that cover the whole day become one."""
+    return (
+        days.join(spans, key)
+        .withColumn("start", F.greatest("start", "day"))
+        .withColumn("end", F.least("end", F.col("day") + DAY))
+        .where(F.col("start") < F.col("end"))
+        .groupBy(key, "day", "start", "end")
+        .agg(F.max("version").alias("version"))
+    )

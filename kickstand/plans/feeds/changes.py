@@ -37,9 +37,9 @@ class PollHistory:
         keys are as fine as single records, so neither a large feed nor a busy station is hot. Of a
         station listed twice, the later record wins. The turn after a feed's last is not a poll.
         """
-        bodies = self.polls.select("poll_id", "body").join(
-            self.turns.select("poll_id", *TURN), "poll_id"
-        )
+        # Bodies compress so well that, left alone, Spark would take them for the side to broadcast.
+        turns = self.turns.select("poll_id", *TURN).hint("shuffle_hash")
+        bodies = self.polls.select("poll_id", "body").join(turns, "poll_id")
         records = station_records(bodies).withColumn("is_now", F.explode(F.lit([True, False])))
         tracked = F.struct(*TRACKED_FIELDS).alias("tracked")
         sent = records.select(

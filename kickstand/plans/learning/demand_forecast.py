@@ -6,8 +6,6 @@ A slot is an hour of a working day or of a weekend day. Most stations see few ri
 their share of it is pulled towards their share of all rides.
 """
 
-from datetime import date
-
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
@@ -33,8 +31,8 @@ def forecast_last_week(trips: DataFrame, weather: DataFrame, zone: str = CITY_ZO
     hours = materialize(citywide_hours(trips))
     day = F.col("hour").cast("date").alias("day")
     last_days = hours.select(day).distinct().orderBy(F.desc("day")).take(TEST_DAYS)
-    test_days = [row.day for row in last_days]
-    in_training = day < min(test_days, default=date.min)
+    test_days = F.lit([row.day for row in last_days]).cast("array<date>")
+    in_training = day < F.array_min(test_days)
     all_rides, training_hours = hours.where(in_training).agg(F.sum("rides"), F.count("*")).first()
 
     city = _citywide_forecast(
@@ -51,7 +49,7 @@ def forecast_last_week(trips: DataFrame, weather: DataFrame, zone: str = CITY_ZO
     grid = (
         by_slot.groupBy("station_id")
         .agg(F.sum("own_slot_rides").alias("own_rides"))
-        .withColumn("day", F.explode(F.lit(test_days).cast("array<date>")))
+        .withColumn("day", F.explode(test_days))
         .withColumn("number", F.explode(F.sequence(F.lit(0), F.lit(23))))
         .withColumn("hour", at_hour("day", "number"))
         # There is one citywide row per test hour.

@@ -40,8 +40,12 @@ def plan_routes(
         .when(F.col("bike_count") > van.capacity, "exceeds_van")
     )
     districts = _in_districts(located.where(obstacle.isNull()), tasks_per_district)
-    stops = districts.groupBy("region_id", "district").applyInPandas(
-        lambda district: route_district(district, van), _STOPS
+    # Districts are small but slow to route, so they are spread by count and not merged by size.
+    cores = tasks.sparkSession.sparkContext.defaultParallelism
+    stops = (
+        districts.repartition(cores, "region_id", "district")
+        .groupBy("region_id", "district")
+        .applyInPandas(lambda district: route_district(district, van), _STOPS)
     )
     late = F.col("arrival_minute") > F.col("deadline_minute")
     routed = stops.withColumn("outcome", F.when(late, "late").otherwise("on_time"))

@@ -49,6 +49,8 @@ class Tables:
 
     def stream(self, name: str, max_batch_files: int | None = None) -> DataFrame:
         """An export as a stream. Files that land later must continue the order of earlier ones."""
+        if not Folder(self.spark, self.data_dir).exists(f"{name}.parquet"):
+            raise FileNotFoundError(f"{self.data_dir} holds no {name}.parquet")
         reader = self.spark.readStream.schema(schemas.TABLES[name])
         if max_batch_files:
             reader = reader.option("maxFilesPerTrigger", max_batch_files)

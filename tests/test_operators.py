@@ -15,7 +15,7 @@ from kickstand.operators.quantiles import exact_quantiles
 from kickstand.operators.ranking import number_rows, with_overall_total
 from kickstand.operators.sequences import merge_disjoint_spans, with_previous, with_running_total
 from kickstand.operators.skew import LANE, lookup, salt_hot_keys
-from kickstand.operators.temporal import as_of_join
+from kickstand.operators.temporal import SHORT_HISTORY, as_of_join, point_in_time_join
 from tests.builders import rows_of
 
 EVENT = "key string, at bigint, value bigint"
@@ -86,6 +86,29 @@ def test_as_of_join_finds_the_nearest_row_within_reach(as_if_large, forward):
     ]
 
 
+@pytest.mark.parametrize("history", [SHORT_HISTORY // 2, SHORT_HISTORY * 2])
+def test_the_greatest_version_valid_at_a_time_wins(as_if_large, history):
+    random, rows = Random(history), events(9, HOUR)
+    versions = [("hot", -1, 0, None)]
+    for version_id in range(history):
+        start = random.randrange(-90, 90) * HOUR
+        versions.append(("hot", version_id, start, start + random.randint(-2, 30) * HOUR))
+
+    def valid_at(key: str, at: int) -> int | None:
+        started = [version for version in of_key(versions, key) if version[2] <= at]
+        return max(
+            (number for _, number, _, end in started if end is None or at < end), default=None
+        )
+
+    validity = {"valid_from": F.timestamp_micros("start"), "valid_to": F.timestamp_micros("end")}
+    spans = literal_rows(as_if_large, versions, "key string, id int, start bigint, end bigint")
+    timed = literal_rows(as_if_large, rows, EVENT).withColumn("instant", F.timestamp_micros("at"))
+    joined = point_in_time_join(timed, spans.withColumns(validity), "key", "instant", [])
+    assert rows_of(joined, "key", "at", "version.id") == [
+        (key, at, valid_at(key, at)) for key, at, _ in rows
+    ]
+
+
 def test_exact_quantiles_equal_numpys(as_if_large):
     rows, shares = events(6), {"least": 0.0, "median": 0.5, "tail": 0.95, "most": 1.0}
     found = exact_quantiles(literal_rows(as_if_large, rows, EVENT), ["key"], "value", shares, 8)

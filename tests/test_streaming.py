@@ -3,6 +3,7 @@
 from itertools import batched
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from kickstand.plans.status.retention import SNAPSHOT_ARCHIVE, archive_old_days
@@ -10,6 +11,7 @@ from kickstand.plans.status.rollup import HOURLY_ROLLUP, with_means
 from kickstand.plans.status.timeline import latest_ingest
 from kickstand.schemas import STATUS_TOPIC
 from kickstand.sources.polls import TRACKED_FIELDS
+from kickstand.sources.tables import Tables
 from kickstand.storage.topics import FolderLog
 from kickstand.storage.warehouse import SNAPSHOTS, STATIONS
 from kickstand.streaming import views
@@ -228,3 +230,8 @@ def test_feed_health_adds_up_across_restarts(data, warehouse):
     assert_same_rows(
         warehouse.read(FEED_HEALTH).toArrow(), stated("stream_feed_health", data.data_dir)
     )
+
+
+def test_a_mistyped_folder_is_not_taken_for_a_quiet_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        Tables(spark, str(tmp_path)).stream("topic_messages")
