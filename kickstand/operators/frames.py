@@ -31,11 +31,13 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 def with_json(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add column `name`: the variant in column `text`, null unless that is one JSON value."""
-    # Spark stops reading after the first value; the sentinel proves that nothing else follows it.
-    sealed = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(',"end"]')))
-    complete = F.try_variant_get(name, "$[1]", "string") == "end"
+    # Spark stops reading after the first value. So the text is parsed as the first item of a list,
+    # and a second item that the text cannot anticipate, its hash, proves that nothing lies between.
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), F.col(text), F.lit(","), seal.cast("string"), F.lit("]"))
+    complete = F.try_variant_get(name, "$[1]", "bigint") == seal
     value = F.when(complete, F.try_variant_get(name, "$[0]", "variant"))
-    return evaluate_once(rows, **{name: sealed}).withColumn(name, value)
+    return evaluate_once(rows, **{name: F.try_parse_json(sealed)}).withColumn(name, value)
 
 
 def use_all_cores(rows: DataFrame, *key: str) -> DataFrame:

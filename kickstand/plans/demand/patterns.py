@@ -19,6 +19,13 @@ def service_days(trips: DataFrame) -> DataFrame:
     return trips.select(F.col("started_at").cast("date").alias("day")).distinct()
 
 
+def busiest_station(trips: DataFrame) -> str | None:
+    """The station number with the most departures, the least of equals; None without any."""
+    starts = trips.where(F.isnotnull("start_station_id")).groupBy("start_station_id").count()
+    busiest = starts.orderBy(F.desc("count"), "start_station_id").first()
+    return busiest.start_station_id if busiest else None
+
+
 def citywide_hours(trips: DataFrame) -> DataFrame:
     """The `rides` that start in every `hour` of every service day, idle hours included."""
     ridden = trips.groupBy(wall_hour("started_at").alias("hour")).agg(F.count("*").alias("rides"))

@@ -1,9 +1,9 @@
 """Demand models and reports over a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kickstand.functions.clock import CITY_ZONE
+from kickstand.parallel import concurrently
 from kickstand.plans.demand import mart, patterns, staging
 from kickstand.plans.demand.stocking import stock_targets
 from kickstand.sources.tables import Tables
@@ -33,11 +33,13 @@ def station_demand_history(
     spark: SparkSession, data_dir: str, station_id: str | None = None
 ) -> DataFrame:
     """One station's hours from the stored mart; by default the station with the most departures."""
-    if station_id is None:
-        starts = Tables(spark, data_dir).trips.groupBy("start_station_id").count().dropna()
-        busiest = starts.orderBy(F.desc("count"), "start_station_id").first()
-        station_id = busiest.start_station_id if busiest else None
-    return mart.demand_history(station_hourly_demand(spark, data_dir), station_id)
+    trips = Tables(spark, data_dir).trips
+    stored, chosen = concurrently(
+        spark,
+        lambda: station_hourly_demand(spark, data_dir),
+        lambda: patterns.busiest_station(trips) if station_id is None else station_id,
+    )
+    return mart.demand_history(stored, chosen)
 
 
 def station_demand_local_weather(

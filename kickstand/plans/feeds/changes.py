@@ -4,72 +4,78 @@ A poll is compared with its feed's previous good poll, not with a station's last
 station that drops out and comes back is published again, and a failed poll changes nothing.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kickstand.functions.clock import HOUR, floor_instant
-from kickstand.operators.sequences import with_running_total
+from kickstand.operators.sequences import overlapping_slices, with_running_total
 from kickstand.scratch import materialize
 from kickstand.sources.polls import TRACKED_FIELDS, station_records, with_outcome
 
 POLL_ORDER = ("polled_at", "poll_id")
 TURN = ["feed_id", "turn"]
 
+# Windows over a feed's polls cover this many at a time, however long its history is.
+TURNS_PER_SLICE = 10_000
+
 
 class PollHistory:
     """Polls, judged once.
 
-    `outcomes` has one narrow row per poll. `turns` has the good ones, counted per feed in `turn`.
+    `outcomes` has every poll without its body. `turn` counts the good polls of its feed up to and
+    including it, and `turns` holds just the good ones.
     """
 
-    def __init__(self, polls: DataFrame):
+    def __init__(self, polls: DataFrame, turns_per_slice: int = TURNS_PER_SLICE):
         self.polls = polls
-        judged = with_outcome(self.polls).withColumn("digest", F.sha2("body", 256))
-        self.outcomes = materialize(judged.drop("body"))
-        good = self.outcomes.where(F.col("outcome") == "ok")
-        hour = floor_instant("polled_at", HOUR)
-        self.turns = with_running_total(good, ["feed_id"], hour, POLL_ORDER, F.lit(1), "turn")
+        self.turns_per_slice = turns_per_slice
+        judged = materialize(with_outcome(polls).drop("body"))
+        good, hour = F.col("outcome") == "ok", floor_instant("polled_at", HOUR)
+        self.outcomes = materialize(
+            with_running_total(judged, ["feed_id"], hour, POLL_ORDER, good.cast("int"), "turn")
+        )
+        self.turns = self.outcomes.where(good)
 
     def sightings(self) -> DataFrame:
-        """Per feed, turn and station: its record `now` and `before`; either may be null.
+        """One row per good poll and station in it; of a station listed twice, the later record.
 
-        Each record is sent to its own turn and to the next, and one aggregation pairs them up. Its
-        keys are as fine as single records, so neither a large feed nor a busy station is hot. Of a
-        station listed twice, the later record wins. The turn after a feed's last is not a poll.
+        Beside the `record` are its tracked fields `now` and in the good poll `before`, null if it
+        was not listed there, and whether it `stays` listed in the next one.
         """
         # Bodies compress so well that, left alone, Spark would take them for the side to broadcast.
-        turns = self.turns.select("poll_id", *TURN).hint("shuffle_hash")
-        bodies = self.polls.select("poll_id", "body").join(turns, "poll_id")
-        records = station_records(bodies).withColumn("is_now", F.explode(F.lit([True, False])))
-        tracked = F.struct(*TRACKED_FIELDS).alias("tracked")
-        sent = records.select(
-            "feed_id",
-            (F.col("turn") + F.when(F.col("is_now"), 0).otherwise(1)).alias("turn"),
-            "station_id",
-            F.when(F.col("is_now"), F.struct("record_no", tracked, "record")).alias("now"),
-            F.when(~F.col("is_now"), F.struct("record_no", tracked)).alias("before"),
+        turns = self.turns.select(*POLL_ORDER, *TURN).hint("shuffle_hash")
+        records = station_records(self.polls.select("poll_id", "body").join(turns, "poll_id"))
+        sliced = overlapping_slices(
+            records, "turn", self.turns_per_slice, look_back=1, look_ahead=1
+        )
+
+        in_order = Window.partitionBy("station_id", "feed_id", "slice").orderBy("turn", "record_no")
+        turn, now = F.col("turn"), F.struct(*TRACKED_FIELDS)
+        previous_turn, next_turn = F.lag(turn).over(in_order), F.lead(turn).over(in_order)
+        neighbours = {
+            "before": F.when(previous_turn == turn - 1, F.lag(now).over(in_order)),
+            "stays": next_turn.eqNullSafe(turn + 1),
+        }
+        return (
+            sliced.withColumn("superseded", next_turn.eqNullSafe(turn))
+            .where(~F.col("superseded"))
+            .withColumns(neighbours)
+            .where("own")
+            .select(*TURN, *POLL_ORDER, "station_id", "record", now.alias("now"), *neighbours)
         )
-        latest = [F.max_by(side, f"{side}.record_no").alias(side) for side in ("now", "before")]
-        return sent.groupBy("station_id", *TURN).agg(*latest)
 
     def changes(self) -> DataFrame:
         """The records to publish, each with its poll, tracked fields and whole JSON text."""
-        changed = self.sightings().where(is_change()).join(self.turns, TURN)
-        return changed.select(
-            "feed_id",
-            *POLL_ORDER,
-            "station_id",
-            "now.tracked.*",
-            F.to_json("now.record").alias("msg_value"),
-        )
+        changed = self.sightings().where(is_change())
+        text = F.to_json("record").alias("msg_value")
+        return changed.select("feed_id", *POLL_ORDER, "station_id", "now.*", text)
 
     def last_good_polls(self) -> DataFrame:
         """Each feed's latest good poll: all that is needed to continue the history later."""
-        good = self.outcomes.where(F.col("outcome") == "ok")
-        latest = F.max_by("poll_id", F.struct(*POLL_ORDER)).alias("poll_id")
-        return self.polls.join(good.groupBy("feed_id").agg(latest), "poll_id", "left_semi")
+        latest = F.max_by("poll_id", "turn").alias("poll_id")
+        return self.polls.join(self.turns.groupBy("feed_id").agg(latest), "poll_id", "left_semi")
 
 
 def is_change() -> Column:
     """Of a sighting: the station is new in this poll or one of its tracked fields differs."""
-    return F.isnotnull("now") & ~F.col("now.tracked").eqNullSafe(F.col("before.tracked"))
+    return ~F.col("now").eqNullSafe(F.col("before"))

@@ -3,80 +3,94 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kickstand.functions.clock import HOUR, floor_div, floor_instant, seconds_between
-from kickstand.operators.sequences import merge_disjoint_spans, with_previous, with_running_total
-from kickstand.plans.feeds.changes import POLL_ORDER, TURN, PollHistory, is_change
+from kickstand.functions.clock import floor_div, seconds_between
+from kickstand.operators.sequences import merge_disjoint_spans, with_previous
+from kickstand.plans.feeds.changes import POLL_ORDER, TURN, TURNS_PER_SLICE, PollHistory, is_change
 from kickstand.scratch import materialize
 
+# A feed may serve the same answer for this long before it counts as out of date.
 TOO_STALE_SECONDS = 300
 
-_TURNS_PER_SLICE = 10_000
-
 
 def poll_log(history: PollHistory) -> DataFrame:
     """Each poll's outcome and, for good ones, the stations it fetched, published and lost."""
-    counts = history.sightings().groupBy(*TURN).agg(
-        F.count("now").alias("fetched"),
-        F.count_if(is_change()).alias("published"),
-        F.count_if(F.isnull("now")).alias("vanished"),
+    per_turn = materialize(
+        history.sightings()
+        .groupBy(*TURN)
+        .agg(
+            F.count("*").alias("fetched"),
+            F.count_if(is_change()).alias("published"),
+            F.count_if(~F.col("stays")).alias("vanished"),
+        )
     )
-    good = history.turns.join(counts, TURN, "left").select(
-        "poll_id", "fetched", "published", "vanished"
+    missed_next = per_turn.select("feed_id", (F.col("turn") + 1).alias("turn"), "vanished")
+    good = F.col("outcome") == "ok"
+    counts = [
+        F.when(good, F.zeroifnull(name)).alias(name)
+        for name in ("fetched", "published", "vanished")
+    ]
+    return (
+        history.outcomes.join(per_turn.drop("vanished"), TURN, "left")
+        .join(missed_next, TURN, "left")
+        .select("poll_id", "feed_id", "outcome", *counts)
+        .withColumn("saved_share", F.try_divide(F.col("fetched") - F.col("published"), "fetched"))
     )
-    saved_share = F.try_divide(F.col("fetched") - F.col("published"), "fetched")
-    polls = history.outcomes.select("poll_id", "feed_id", "outcome")
-    return polls.join(good.fillna(0), "poll_id", "left").withColumn("saved_share", saved_share)
 
 
 def station_anomalies(history: PollHistory) -> DataFrame:
     """Stations that 'vanished' from a poll, 'reappeared', or whose clock went 'backwards'."""
-    sightings = history.sightings().select(
-        *TURN,
-        "station_id",
-        F.isnull("before").alias("arrives"),
-        F.isnull("now").alias("leaves"),
-        F.col("now.tracked.last_reported").alias("reported"),
-        F.col("before.tracked.last_reported").alias("reported_before"),
-    )
-    unusual = F.col("arrives") | F.col("leaves") | (F.col("reported") < F.col("reported_before"))
+    arrives, leaves = F.isnull("before"), ~F.col("stays")
+    reported, reported_before = F.col("reported"), F.col("before.last_reported")
     events = materialize(
-        sightings.where(unusual).join(history.turns.select("poll_id", *TURN), TURN)
+        history.sightings()
+        .withColumn("reported", F.col("now.last_reported"))
+        .where(arrives | leaves | (reported < reported_before))
+        .drop("record", "now")
     )
-    # The event before an arrival is the station's departure, which remembers its last report.
+    vanished = (
+        events.where(leaves)
+        .select("feed_id", (F.col("turn") + 1).alias("turn"), "station_id")
+        .join(history.turns, TURN)
+    )
+    # The event before an arrival is the sighting after which the station left.
     linked = with_previous(
         events,
         keys=["feed_id", "station_id"],
-        slice_of=floor_div("turn", _TURNS_PER_SLICE),
+        slice_of=floor_div("turn", history.turns_per_slice),
         order=["turn"],
-        columns=["turn", "reported_before"],
+        columns=["turn", "reported"],
     )
-    before_leaving = F.col("previous.reported_before")
-    last_seen = F.when(F.col("arrives"), before_leaving).otherwise(F.col("reported_before"))
-
-    def finding(
-        anomaly: str, missed_polls: Column | None = None, seconds_back: Column | None = None
-    ) -> Column:
-        return F.struct(
-            F.lit(anomaly).alias("anomaly"),
-            F.lit(missed_polls).cast("bigint").alias("missed_polls"),
-            F.lit(seconds_back).cast("bigint").alias("seconds_back"),
+    last_seen = F.when(arrives, F.col("previous.reported")).otherwise(reported_before)
+    reappeared = _finding("reappeared", missed_polls=F.col("turn") - F.col("previous.turn") - 1)
+    backwards = _finding("backwards", seconds_back=F.try_subtract(last_seen, reported))
+    return _listed(vanished, _finding("vanished")).union(
+        _listed(
+            linked,
+            F.when(arrives & F.isnotnull("previous"), reappeared),
+            F.when(reported < last_seen, backwards),
         )
+    )
+
 
-    returns = F.col("arrives") & F.isnotnull("previous")
-    findings = F.array(
-        F.when(F.col("leaves"), finding("vanished")),
-        F.when(returns, finding("reappeared", missed_polls=F.col("turn") - F.col("previous.turn"))),
-        F.when(
-            F.col("reported") < last_seen,
-            finding("backwards", seconds_back=F.try_subtract(last_seen, "reported")),
-        ),
+def _finding(
+    anomaly: str, missed_polls: Column | None = None, seconds_back: Column | None = None
+) -> Column:
+    return F.struct(
+        F.lit(anomaly).alias("anomaly"),
+        F.lit(missed_polls).cast("bigint").alias("missed_polls"),
+        F.lit(seconds_back).cast("bigint").alias("seconds_back"),
     )
-    return linked.select("feed_id", "poll_id", "station_id", F.inline(F.array_compact(findings)))
 
 
-def stuck_runs(history: PollHistory) -> DataFrame:
+def _listed(rows: DataFrame, *findings: Column) -> DataFrame:
+    """One row per poll, station and finding that is not null."""
+    present = F.array_compact(F.array(*findings))
+    return rows.select("feed_id", "poll_id", "station_id", F.inline(present))
+
+
+def stuck_runs(polls: DataFrame) -> DataFrame:
     """Runs of consecutive good polls in which a feed served exactly the same text."""
-    polls = history.turns.select(
+    spans = PollHistory(polls.withColumn("digest", F.sha2("body", 256))).turns.select(
         "feed_id",
         "digest",
         F.col("turn").alias("start"),
@@ -84,9 +98,8 @@ def stuck_runs(history: PollHistory) -> DataFrame:
         F.struct(*POLL_ORDER).alias("first"),
         F.col("polled_at").alias("ended_at"),
     )
-    runs = merge_disjoint_spans(
-        polls, ["feed_id", "digest"], 0, _TURNS_PER_SLICE, {"first": F.min, "ended_at": F.max}
-    )
+    measures = {"first": F.min, "ended_at": F.max}
+    runs = merge_disjoint_spans(spans, ["feed_id", "digest"], 0, TURNS_PER_SLICE, measures)
     return runs.select(
         "feed_id",
         F.col("first.poll_id").alias("first_poll_id"),
@@ -100,24 +113,21 @@ def stuck_runs(history: PollHistory) -> DataFrame:
 def outages(history: PollHistory) -> DataFrame:
     """Runs of consecutive failed polls of a feed; `recovered_at` is null while one still lasts.
 
-    The polls of a run and the good poll that ends it have the same number of good polls before
-    them, so that number groups them.
+    Failed polls do not advance the turn, so those of a run share one, and the next turn ends it.
     """
-    good = F.col("outcome") == "ok"
-    hour = floor_instant("polled_at", HOUR)
-    polls = with_running_total(
-        history.outcomes, ["feed_id"], hour, POLL_ORDER, good.cast("int"), "turn"
-    )
-    runs = polls.groupBy("feed_id", F.col("turn") - good.cast("int")).agg(
-        F.min(F.when(~good, F.struct(*POLL_ORDER, "outcome"))).alias("first"),
-        F.count_if(~good).alias("failed_polls"),
-        F.max(F.when(good, F.col("polled_at"))).alias("recovered_at"),
+    runs = (
+        history.outcomes.where(F.col("outcome") != "ok")
+        .groupBy("feed_id", (F.col("turn") + 1).alias("turn"))
+        .agg(
+            F.min(F.struct(*POLL_ORDER, "outcome")).alias("first"),
+            F.count("*").alias("failed_polls"),
+        )
     )
-    return runs.where(F.col("failed_polls") > 0).select(
+    return runs.join(history.turns, TURN, "left").select(
         "feed_id",
         F.col("first.poll_id").alias("first_poll_id"),
         F.col("first.outcome").alias("first_outcome"),
         F.col("first.polled_at").alias("started_at"),
-        "recovered_at",
+        F.col("polled_at").alias("recovered_at"),
         "failed_polls",
     )

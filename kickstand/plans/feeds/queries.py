@@ -10,22 +10,22 @@ from kickstand.sources.tables import Tables
 
 def status_poll_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each poll's outcome, and the share of its stations that the change feed spared the topic."""
-    return health.poll_log(_history(spark, data_dir))
+    return health.poll_log(PollHistory(_polls(spark, data_dir)))
 
 
 def feed_station_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations that vanish from a feed, reappear in it, or report a time that goes backwards."""
-    return health.station_anomalies(_history(spark, data_dir))
+    return health.station_anomalies(PollHistory(_polls(spark, data_dir)))
 
 
 def feed_stuck_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches in which a feed kept serving the same answer."""
-    return health.stuck_runs(_history(spark, data_dir))
+    return health.stuck_runs(_polls(spark, data_dir))
 
 
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches in which every poll of a feed failed, and when the feed came back."""
-    return health.outages(_history(spark, data_dir))
+    return health.outages(PollHistory(_polls(spark, data_dir)))
 
 
 def status_message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,5 +44,5 @@ def flooding_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.flooding_keys(Tables(spark, data_dir).messages)
 
 
-def _history(spark: SparkSession, data_dir: str) -> PollHistory:
-    return PollHistory(use_all_cores(Tables(spark, data_dir).polls, "poll_id"))
+def _polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return use_all_cores(Tables(spark, data_dir).polls, "poll_id")

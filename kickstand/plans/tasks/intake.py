@@ -27,6 +27,8 @@ QUARANTINED_REQUESTS = Layout(
 
 
 class IntakeReport(NamedTuple):
+    """Tasks created by a run, and invalid requests that it saw for the first time."""
+
     created: int
     quarantined: int
 
@@ -84,22 +86,28 @@ def create_tasks(warehouse: Warehouse, wanted: DataFrame) -> int:
     }
     created = stored.commit(numbered.withColumns(defaults))
     announce_tasks(warehouse)
+    stored.table.compact()
     return created
 
 
 def announce_tasks(warehouse: Warehouse) -> int:
-    """Add a pending creation event for every task that still owes one; returns how many."""
-    stored = warehouse.table(OUTBOX).current()
-    outbox = stored.read()
-    announced = outbox.where(F.col("event_type") == schemas.TASK_CREATED).select(
-        F.col("aggregate_id").alias("id")
-    )
-    owing = warehouse.read(TASKS).where("created_here").join(announced, "id", "left_anti")
-    numbered, last_id = concurrently(
-        warehouse.spark, lambda: number_rows(owing, ["id"]), lambda: greatest_of(outbox, "id")
+    """Add a pending creation event for every task that still owes one; returns how many.
+
+    Task ids only grow, and the outbox saves the last announced one together with its events.
+    """
+    outbox = warehouse.table(OUTBOX).current()
+    owing = warehouse.read(TASKS).where("created_here")
+    if "last_announced" in outbox.notes:
+        owing = owing.where(F.col("id") > outbox.notes["last_announced"])
+    (first_task, last_task), last_event = concurrently(
+        warehouse.spark,
+        owing.agg(F.min("id"), F.max("id")).first,
+        lambda: greatest_of(outbox.read(), "id"),
     )
-    events = numbered.select(
-        (F.col("position") + last_id).alias("id"),
+    if first_task is None:
+        return 0
+    events = owing.select(
+        (F.col("id") - first_task + last_event + 1).alias("id"),
         F.lit("rebalance_task").alias("aggregate_type"),
         F.col("id").alias("aggregate_id"),
         F.lit(schemas.TASK_CREATED).alias("event_type"),
@@ -107,7 +115,7 @@ def announce_tasks(warehouse: Warehouse) -> int:
         "created_at",
         F.lit(None).cast("timestamp").alias("published_at"),
     )
-    return stored.commit(events)
+    return outbox.commit(events, last_announced=last_task)
 
 
 def responses(requests: DataFrame, tasks: DataFrame) -> DataFrame:

@@ -69,10 +69,11 @@ class ArchiveLines:
         return _typed(spread.select(*FILE_COLUMNS, F.inline(F.array(_cells("line_text")))))
 
     def headers(self, months: Sequence[Month] | None = None) -> DataFrame:
-        is_expected = F.when(F.col("line_no") == 1, _is_header("line_text")).otherwise(False)
-        return (
-            self._csv_lines(months).groupBy("file_name").agg(F.max(is_expected).alias("header_ok"))
-        )
+        lines = self._csv_lines(months)
+        first_lines = lines.where(F.col("line_no") == 1)
+        checked = first_lines.select("file_name", _is_header("line_text").alias("header_ok"))
+        files = checked.union(lines.select("file_name", F.lit(False)))
+        return files.groupBy("file_name").agg(F.max("header_ok").alias("header_ok"))
 
     def _csv_lines(self, months: Sequence[Month] | None) -> DataFrame:
         lines = self.lines.where(F.col("file_name").endswith(".csv"))

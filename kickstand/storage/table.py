@@ -204,6 +204,8 @@ class Table:
 
     def insert_absent(self, rows: DataFrame) -> int:
         """Add the rows whose key is new; returns their number. The key must fix the partition."""
+        if rows.isEmpty():
+            return 0
         version = self.current()
         if version.folders:
             rows = merge.absent_rows(version.read(self.partitions_of(rows)), rows, self.layout.key)

@@ -13,9 +13,14 @@ def by_day(instant: str, name: str = "day") -> Partitioning:
     return Partitioning(name, lambda: utc_date(instant))
 
 
+def by_week(wall: str) -> Partitioning:
+    """One partition per calendar week of a wall-clock time."""
+    return Partitioning("week", lambda: F.trunc(F.col(wall).cast("date"), "week"), lanes=2)
+
+
 def by_month(wall: str) -> Partitioning:
     """One partition per calendar month of a wall-clock time."""
-    return Partitioning("month", lambda: month_start(wall), lanes=8)
+    return Partitioning("month", lambda: month_start(wall))
 
 
 def by_state(end: str, active: str, finished: str) -> Partitioning:
@@ -27,12 +32,13 @@ OPEN = "open"
 PENDING = "pending"
 
 # `loaded_month` names the archive (yyyymm) that last wrote a ride, and `load_no` the table version
-# that this made. Both are null for imported rides.
+# that this made. Both are null for imported rides. An archive spills into the months on either
+# side, so monthly partitions would make every load rewrite three of them.
 TRIPS = Layout(
     "trips",
     f"{schemas.TABLES['trips']}, loaded_month int, load_no bigint",
     ("ride_id",),
-    by_month("started_at"),
+    by_week("started_at"),
 )
 SNAPSHOTS = Layout(
     "station_status_snapshots",

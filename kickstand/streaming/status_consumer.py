@@ -81,7 +81,7 @@ def ingest_status(
             if views:
                 fresh = snapshots.read_folders(draft.folders.values())
                 _apply(warehouse, views, StatusBatch(batch_id, known, fresh, batch, deliveries))
-        known.live.publish(draft)
+        known.live.publish(draft, batches=_batches(known.live) + 1)
         snapshots.compact()
         log.info("%d reports attempted, %d inserted, %d bad", attempted, draft.row_count, rejected)
 
@@ -95,24 +95,40 @@ def new_reports(known: KnownSnapshots, reports: DataFrame) -> DataFrame:
     return absent_rows(known.around(reports, "observed_at"), rows, SNAPSHOTS.key)
 
 
+def _batches(stored: Version) -> int:
+    """How many batches the snapshots have taken in, or how many of them a view covers."""
+    return stored.notes.get("batches", 0)
+
+
 def _start_views(warehouse: Warehouse, views: Sequence[View]) -> None:
-    """Fill views that are new with the stored snapshots, as if those had come in one batch."""
+    """Build views that are new, or were left out of some batches, from the stored snapshots."""
     known = KnownSnapshots.current(warehouse)
-    unstarted = [
-        view
-        for view in views
-        if view.starts_from_stored and not warehouse.table(view.layout).current().number
-    ]
-    if unstarted and known.days:
-        everything = StatusBatch("start", KnownSnapshots.none(warehouse), known.read(known.days))
-        _apply(warehouse, unstarted, everything)
+
+    def start(view: View) -> None:
+        stored = warehouse.table(view.layout).current()
+        missed = _batches(known.live) - _batches(stored)
+        if not view.starts_from_stored:
+            if missed > 0:
+                log.warning("%s lacks %d batches that ran without it", view.layout.name, missed)
+        elif known.days and (missed > 0 or not stored.number):
+            everything = StatusBatch(
+                "start", KnownSnapshots.none(warehouse), known.read(known.days)
+            )
+            rows = view.revise(stored.table.version(0), everything).rows
+            stored.commit(rows, replacing=stored.folders, batches=_batches(known.live))
+
+    concurrently(warehouse.spark, *[partial(start, view) for view in views])
 
 
 def _apply(warehouse: Warehouse, views: Sequence[View], batch: StatusBatch) -> None:
+    progress = {"batch": batch.id, "batches": _batches(batch.known.live) + 1}
+
     def revise(view: View) -> None:
         stored = warehouse.table(view.layout).current()
-        if stored.notes.get("batch") != batch.id:
+        if stored.notes.get("batch") == batch.id:
+            stored.publish(None, **progress)
+        else:
             revision = view.revise(stored, batch)
-            stored.commit(revision.rows, replacing=revision.days, batch=batch.id)
+            stored.commit(revision.rows, replacing=revision.days, **progress)
 
     concurrently(warehouse.spark, *[partial(revise, view) for view in views])

@@ -123,6 +123,14 @@ def test_an_archived_report_is_not_inserted_again(data, warehouse):
     assert values_of(warehouse.read(SNAPSHOT_ARCHIVE), "observed_at") == [old, late]
 
 
+def test_a_view_that_was_left_out_of_a_run_catches_up(data, warehouse):
+    rollup = views.hourly_rollup()
+    for offset, followers in enumerate([[rollup], [], [rollup]]):
+        data.add(topic_messages=[message(offset, record("a", minute(offset)))])
+        ingest_status(warehouse, data.stream("topic_messages"), followers)
+    assert values_of(warehouse.read(HOURLY_ROLLUP), "reports") == [3]
+
+
 def test_clocks_at_both_ends_of_time_are_stored_once(data, warehouse):
     extremes = [0, 253_402_300_799]
     followers = [views.dockout_alerts(), views.reporting_sessions()]
