@@ -37,6 +37,8 @@ _OPTIONS = {
     "cursor": {"help": "next_cursor of the previous page"},
     "size": {"type": int, "help": "rows per page, from 1 to 200 (default: %(default)s)"},
     "name": {"choices": tuple(QUERIES), "metavar": "QUERY", "help": "see list-queries"},
+    "model": {"help": "folder of the dock-out model; training needs a new one"},
+    "statement": {"help": "a SELECT over trips, stations, stg_trips, station_hourly_demand, ..."},
     "output": {"help": "new folder to save the rows in, as Parquet"},
 }
 
@@ -45,6 +47,7 @@ _FOLDERS = {"warehouse": Warehouse, "data": Tables, "lake": TripLake, "trip_file
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per command, with an option for each of its parameters."""
     parser = argparse.ArgumentParser("kickstand", description="Bike-share data jobs on Spark.")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in COMMANDS:

@@ -15,6 +15,9 @@ from kickstand.months import Month
 from kickstand.operators.paging import DEFAULT_PAGE_SIZE
 from kickstand.plans.batch.flow import BatchFlow, check_models
 from kickstand.plans.demand import incremental, mart
+from kickstand.plans.demand.sql_views import publish_warehouse
+from kickstand.plans.learning import dockout_model
+from kickstand.plans.learning.features import FEATURES, feature_rows
 from kickstand.plans.rebalancing import proposals
 from kickstand.plans.stations import pages, refresh
 from kickstand.plans.status import retention
@@ -25,8 +28,16 @@ from kickstand.sources.tables import Tables
 from kickstand.sources.trip_files import ArchiveLines, LandedFiles
 from kickstand.storage.lake import TripLake
 from kickstand.storage.topics import open_topic
-from kickstand.storage.warehouse import OPEN, SNAPSHOTS, SOURCE_LAYOUTS, STATIONS, Warehouse
-from kickstand.streaming import change_feed, feed_health, task_events, views
+from kickstand.storage.warehouse import (
+    OPEN,
+    SNAPSHOTS,
+    SOURCE_LAYOUTS,
+    STATIONS,
+    TRIPS,
+    WEATHER,
+    Warehouse,
+)
+from kickstand.streaming import change_feed, feed_health, silence_alerts, task_events, views
 from kickstand.streaming.current_status import keep_current_status
 from kickstand.streaming.status_consumer import ingest_status
 
@@ -139,6 +150,12 @@ def track_status(warehouse: Warehouse, topics: str, every: str | None = None) ->
     keep_current_status(warehouse, messages, warehouse.read(SNAPSHOTS), every).awaitTermination()
 
 
+def watch_silences(warehouse: Warehouse, topics: str, every: str | None = None) -> None:
+    """Raise an alert for each station that has sent nothing for 20 minutes."""
+    messages = open_topic(warehouse.spark, topics, STATUS_TOPIC).stream()
+    silence_alerts.watch_silences(warehouse, messages, every).awaitTermination()
+
+
 def consume_tasks(warehouse: Warehouse, topics: str, every: str | None = None) -> None:
     """Store each event of the task topic once."""
     messages = open_topic(warehouse.spark, topics, TASK_TOPIC).stream()
@@ -156,6 +173,25 @@ def propose_tasks(warehouse: Warehouse) -> dict:
     return {"created": proposals.propose_tasks(warehouse, snapshots, stations)}
 
 
+def train_model(warehouse: Warehouse, model: str) -> dict:
+    """Store the dock-out features, train on all but the last week, and print that week's score."""
+    sources = map(warehouse.read, (SNAPSHOTS, STATIONS, TRIPS, WEATHER))
+    warehouse.table(FEATURES).overwrite(feature_rows(*sources))
+    now = latest_ingest(warehouse.read(SNAPSHOTS))
+    held_out = dockout_model.train_and_evaluate(warehouse.read(FEATURES), now, model)
+    return dockout_model.accuracy(held_out)._asdict()
+
+
+def score_stations(warehouse: Warehouse, model: str) -> dict:
+    """Rank the live stations with a saved dock-out model and store the scores."""
+    snapshots, stations = warehouse.read(SNAPSHOTS), _open_stations(warehouse)
+    trips, weather, now = warehouse.read(TRIPS), warehouse.read(WEATHER), latest_ingest(snapshots)
+    features = dockout_model.live_features(snapshots, stations, trips, weather, now)
+    saved = dockout_model.DockoutModel.load(model)
+    scores = dockout_model.score_live_stations(saved, features, snapshots, stations, now)
+    return {"scored": warehouse.table(dockout_model.RISK_SCORES).overwrite(scores)}
+
+
 def relay_outbox(
     warehouse: Warehouse, topics: str, batch_size: int = relay.DEFAULT_BATCH_SIZE
 ) -> dict:
@@ -200,7 +236,16 @@ def list_queries() -> list[dict]:
 
 def run_query(name: str, data: Tables, output: str | None = None) -> DataFrame | None:
     """Run a query over a data folder, which stays untouched, and print or save its rows."""
-    rows = QUERIES[name](data.spark, data.data_dir)
+    return _saved_or_shown(QUERIES[name](data.spark, data.data_dir), output)
+
+
+def run_sql(warehouse: Warehouse, statement: str, output: str | None = None) -> DataFrame | None:
+    """Run Spark SQL over the warehouse tables, the models and the mart."""
+    publish_warehouse(warehouse)
+    return _saved_or_shown(warehouse.spark.sql(statement), output)
+
+
+def _saved_or_shown(rows: DataFrame, output: str | None) -> DataFrame | None:
     if output is None:
         return rows
     rows.write.parquet(output)
@@ -231,9 +276,12 @@ COMMANDS = (
     watch_feeds,
     consume_status,
     track_status,
+    watch_silences,
     consume_tasks,
     take_requests,
     propose_tasks,
+    train_model,
+    score_stations,
     relay_outbox,
     recover_outbox,
     list_stations,
@@ -241,4 +289,5 @@ COMMANDS = (
     demand_history,
     list_queries,
     run_query,
+    run_sql,
 )

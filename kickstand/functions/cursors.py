@@ -12,6 +12,7 @@ class InvalidCursor(ValueError):
 
 
 def encode_cursor(text: Column) -> Column:
+    """The cursor that stands for a sort key given as text."""
     # Spark breaks long base64 into lines; `translate` drops characters that have no counterpart.
     return F.translate(F.base64(text.cast("binary")), "+/\r\n", "-_")
 

@@ -12,6 +12,8 @@ FIRST_YEAR = 2013
 
 
 class Month(NamedTuple):
+    """A year and month. Months sort in calendar order."""
+
     year: int
     month: int
 

@@ -18,7 +18,10 @@ _MONTH_REPORT = """
 
 
 def monthly_ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest each month that has trips or weather, oldest first, and return every run's counts."""
+    """Ingest each month that has trips or weather, oldest first, and return every run's counts.
+
+    Months that cannot have an archive are refused and give no row.
+    """
     flow = _trial_flow(Tables(spark, data_dir))
     months = {*flow.archive_months, *months_in(flow.weather_fetches, "fetch_year", "fetch_month")}
     reports = flow.ingest_months([month for month in sorted(months) if month.is_valid])
@@ -26,14 +29,21 @@ def monthly_ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_to_demand_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run from raw trip files and weather answers to a tested demand mart, and return the mart."""
+    """Run from raw trip files and weather answers to a tested demand mart, and return the mart.
+
+    Failed model tests are reported and stored, but remove no rows.
+    """
     flow = _trial_flow(Tables(spark, data_dir))
     flow.refresh_demand()
     return flow.warehouse.read(DEMAND)
 
 
 def demand_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inserts, updates and deletes that bring a stored mart up to date after the new loads."""
+    """The inserts, updates and deletes that bring a stored mart up to date after the new loads.
+
+    Each row holds the new values of one station hour, or nulls for a delete. A ride that is
+    reissued unchanged causes no row; revised weather alone does.
+    """
     flow = _trial_flow(Tables(spark, data_dir))
     rebuild_mart(flow.warehouse)
     flow.ingest_everything()

@@ -22,7 +22,11 @@ def hourly_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store the mart of departures, arrivals and weather per station and hour."""
+    """Build and store the mart of departures, arrivals and weather per station and hour.
+
+    Only hours with a departure or an arrival have a row. The stored files are ordered by station
+    and hour, so that one station's history is cheap to look up.
+    """
     data = Tables(spark, data_dir)
     table = data.trial_warehouse().table(mart.DEMAND)
     table.overwrite(mart.demand(data.trips, data.weather))
@@ -51,24 +55,37 @@ def station_demand_local_weather(
 
 
 def region_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Departures and arrivals per region and day, by the station version valid at the time."""
+    """Departures and arrivals per region and day, by the station version valid at the time.
+
+    Movements at stations without a region are reported under '(none)', so the totals stay whole.
+    """
     data = Tables(spark, data_dir)
     return patterns.demand_by_region(data.trips, data.stations)
 
 
 def station_weekly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's typical departures and arrivals by weekday and hour."""
+    """Each station's typical departures and arrivals by weekday and hour.
+
+    Means are taken over all service days of a weekday, so hours without rides count as zero.
+    """
     return patterns.weekly_profile(Tables(spark, data_dir).trips)
 
 
 def weather_demand_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How rain and temperature move citywide demand against its usual level."""
+    """How rain and temperature move citywide demand against its usual level.
+
+    A `demand_index` of 0.7 means 30 % fewer rides than is usual at those hours of the week.
+    """
     data = Tables(spark, data_dir)
     return patterns.demand_by_weather(data.trips, data.weather)
 
 
 def station_daily_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bikes and free docks each station needed at midnight to last the day."""
+    """The bikes and free docks each station needed at midnight to last the day.
+
+    These are the lowest and the highest point of the day's running balance, which a daily net flow
+    of zero can hide.
+    """
     return patterns.daily_imbalance(Tables(spark, data_dir).trips)
 
 

@@ -24,6 +24,7 @@ def staged_weather(weather: DataFrame) -> DataFrame:
 def staging_models(
     trips: DataFrame, snapshots: DataFrame, weather: DataFrame
 ) -> dict[str, DataFrame]:
+    """The three models by the names under which they are published and tested."""
     return {
         "stg_trips": staged_trips(trips),
         "stg_station_status_snapshots": staged_snapshots(snapshots),

@@ -19,7 +19,10 @@ def feed_station_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_stuck_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stretches in which a feed kept serving the same answer."""
+    """Stretches in which a feed kept serving the same answer.
+
+    Such a feed looks healthy to the poller while its data grows old.
+    """
     return health.stuck_runs(_polls(spark, data_dir))
 
 
@@ -29,7 +32,10 @@ def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every status message as typed report columns, or marked as a tombstone or as bad."""
+    """Every status message as typed report columns, or marked as a tombstone or as bad.
+
+    This is the decoding that the consumers apply, shown once per offset of the log.
+    """
     return deliveries.distinct_messages(Tables(spark, data_dir).messages)
 
 

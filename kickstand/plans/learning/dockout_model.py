@@ -8,10 +8,11 @@ from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinear
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kickstand.functions.clock import DAY, instant_literal
+from kickstand.functions.clock import DAY, instant_literal, wall_from_micros
 from kickstand.operators.frames import literal_rows
 from kickstand.operators.ranking import number_rows
-from kickstand.plans.learning.features import LABEL_WINDOW
+from kickstand.plans.learning.features import LABEL_WINDOW, feature_rows
+from kickstand.plans.rebalancing.risk import DRAIN_WINDOW
 from kickstand.plans.stations.dimension import current_stations
 from kickstand.plans.status.timeline import MAX_SILENCE
 from kickstand.scratch import materialize
@@ -85,6 +86,7 @@ def train(features: DataFrame) -> DockoutModel:
 
 
 def with_probability(model: DockoutModel, features: DataFrame) -> DataFrame:
+    """Add the model's `probability` of running empty to feature rows."""
     return model.transform(features.select("*", _vector(_inputs()))).drop("inputs")
 
 
@@ -99,6 +101,7 @@ def split_by_time(features: DataFrame, now: int) -> tuple[DataFrame, DataFrame]:
 
 
 def classify(model: DockoutModel, features: DataFrame) -> DataFrame:
+    """Each feature row's label beside its probability and the verdict that follows from it."""
     predicted = (F.col("probability") >= ALERT_PROBABILITY).alias("predicted")
     return with_probability(model, features).select(
         "station_id", "observed_at", "label", "probability", predicted
@@ -106,6 +109,7 @@ def classify(model: DockoutModel, features: DataFrame) -> DataFrame:
 
 
 def accuracy(classified: DataFrame) -> Accuracy:
+    """How well the verdicts match the labels. A ratio without a divisor is None."""
     hits = F.count_if(F.col("predicted") & F.col("label"))
     totals = classified.agg(
         F.count("*"),
@@ -144,3 +148,16 @@ def score_live_stations(
         F.col("probability").alias("risk_score"),
     )
     return number_rows(scored, [F.desc("risk_score"), "station_id"])
+
+
+def live_features(
+    snapshots: DataFrame, stations: DataFrame, trips: DataFrame, weather: DataFrame, now: int
+) -> DataFrame:
+    """The feature rows of fresh snapshots, computed without reading the history before them."""
+    oldest_fresh = now - MAX_SILENCE
+    recent = snapshots.where(F.col("observed_at") > instant_literal(oldest_fresh - DRAIN_WINDOW))
+    # A day is more than any zone's offset plus the hours that the features look back.
+    yesterday = wall_from_micros(F.lit(oldest_fresh - DAY))
+    ridden = trips.where((F.col("started_at") > yesterday) | (F.col("ended_at") > yesterday))
+    rows = feature_rows(recent, stations, ridden, weather)
+    return rows.where(F.col("observed_at") >= instant_literal(oldest_fresh))

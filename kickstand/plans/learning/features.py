@@ -44,40 +44,24 @@ def stock_features(snapshots: DataFrame, zone: str = CITY_ZONE) -> DataFrame:
 
     The label is null if the station did not report again within the label window.
     """
-    sliced, in_time = in_slices(snapshots, DRAIN_WINDOW, LABEL_WINDOW)
+    sliced, _ = in_slices(snapshots, DRAIN_WINDOW, LABEL_WINDOW)
     bikes, at = F.col("num_bikes_available"), F.col("at")
     newest_first = Window.partitionBy("station_id", "slice").orderBy(at.desc())
     next_at, next_bikes = F.lag(at).over(newest_first), F.lag(bikes).over(newest_first)
     next_empty_at = F.min(F.when(bikes <= 0, at)).over(before_this(newest_first))
     runs_empty = F.coalesce(next_empty_at <= at + LABEL_WINDOW, F.lit(False))
-    labelled = sliced.withColumns(
+    renting = F.col("is_installed") & F.col("is_renting") & (bikes > 0)
+    reports = sliced.withColumns(
         {
+            "bikes": bikes,
             "next_at": next_at,
             "fall": F.when(next_at < at + DRAIN_WINDOW, fall(bikes, next_bikes)),
             "label": F.when(next_at <= at + LABEL_WINDOW, runs_empty),
+            "wanted": F.col("own") & renting,
         }
     )
-
-    # A sliding frame would add up the whole window again for every row. Instead each fall enters a
-    # running total when it is seen, and leaves it when its first report gets too old.
-    def entry(when: Column, change: Column, is_example: bool) -> Column:
-        return F.struct(
-            when.alias("at"), change.alias("change"), F.lit(is_example).alias("is_example")
-        )
-
-    wanted = F.col("own") & F.col("is_installed") & F.col("is_renting") & (bikes > 0)
-    entries = F.array(
-        F.when(wanted, entry(at, F.lit(0).cast("bigint"), True)),
-        F.when(F.col("fall") > 0, entry(F.col("next_at"), F.col("fall"), False)),
-        F.when(F.col("fall") > 0, entry(at + DRAIN_WINDOW, -F.col("fall"), False)),
-    )
-    ledger = labelled.select(
-        "station_id", "slice", bikes.alias("bikes"), "label", F.inline(entries)
-    )
-    lost = F.sum("change").over(so_far(in_time.orderBy("at", "is_example")))
-    examples = ledger.where(at.isNotNull()).withColumn("bikes_lost_30m", lost).where("is_example")
     local = wall_clock(F.timestamp_micros(at), zone)
-    return examples.select(
+    return _with_recent_losses(reports).select(
         "station_id",
         F.timestamp_micros(at).alias("observed_at"),
         "bikes",
@@ -88,6 +72,32 @@ def stock_features(snapshots: DataFrame, zone: str = CITY_ZONE) -> DataFrame:
     )
 
 
+def _with_recent_losses(reports: DataFrame) -> DataFrame:
+    """The `wanted` reports with the sum of the falls that lie wholly in their drain window.
+
+    A sliding frame would add up the whole window again for every row. Instead each fall enters a
+    running total when it is seen, at `next_at`, and leaves it when its first report gets too old.
+    """
+
+    def entry(when: Column, change: Column, is_reading: bool = False) -> Column:
+        reading = F.lit(is_reading).alias("is_reading")
+        return F.struct(when.alias("at"), change.cast("bigint").alias("change"), reading)
+
+    at, fell = F.col("at"), F.col("fall")
+    entries = F.array(
+        F.when(F.col("wanted"), entry(at, F.lit(0), is_reading=True)),
+        F.when(fell > 0, entry(F.col("next_at"), fell)),
+        F.when(fell > 0, entry(at + DRAIN_WINDOW, -fell)),
+    )
+    in_time = so_far(Window.partitionBy("station_id", "slice").orderBy("at", "is_reading"))
+    return (
+        reports.select("station_id", "slice", "bikes", "label", F.inline(entries))
+        .where(at.isNotNull())
+        .withColumn("bikes_lost_30m", F.sum("change").over(in_time))
+        .where("is_reading")
+    )
+
+
 def feature_rows(
     snapshots: DataFrame,
     stations: DataFrame,

@@ -13,7 +13,11 @@ log = logging.getLogger(__name__)
 
 
 def dockout_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store the dock-out features: time, weather, drain and demand, with a label."""
+    """Build and store the dock-out features: time, weather, drain and demand, with a label.
+
+    One row per snapshot of a renting station with bikes. The label says whether it was seen empty
+    in the next half hour.
+    """
     data = Tables(spark, data_dir)
     table = data.trial_warehouse().table(features.FEATURES)
     table.overwrite(_feature_rows(data))
@@ -21,12 +25,19 @@ def dockout_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drain_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precision and recall of the minutes-to-empty rule against the dock-outs that followed."""
+    """Precision and recall of the minutes-to-empty rule against the dock-outs that followed.
+
+    This is the baseline that a trained model has to beat, per alert threshold and hour of the day.
+    """
     return features.backtest_drain_rule(features.stock_features(Tables(spark, data_dir).snapshots))
 
 
 def dockout_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save a dock-out model on all but the last week, and classify that week."""
+    """Train and save a dock-out model on all but the last week, and classify that week.
+
+    The split is by time, since neighbouring snapshots would leak into a random one. Precision and
+    recall on the held-out week are logged.
+    """
     data = Tables(spark, data_dir)
     rows, now = materialize(_feature_rows(data)), latest_ingest(data.snapshots)
     return dockout_model.train_and_evaluate(rows, now, new_folder(spark, "dockout-model"))
@@ -51,7 +62,10 @@ def dockout_risk_scoring(
 
 
 def hourly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's hourly departures in a held-out last week, forecast from the weeks before."""
+    """Each station's hourly departures in a held-out last week, forecast from the weeks before.
+
+    The true `departures` and a flat `baseline` stand beside `predicted`, so the gain can be judged.
+    """
     data = Tables(spark, data_dir)
     forecast = materialize(demand_forecast.forecast_last_week(data.trips, data.weather))
     log.info(
@@ -62,12 +76,18 @@ def hourly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stations in three clusters by the hours at which their bikes leave."""
+    """Stations in three clusters by the hours at which their bikes leave.
+
+    Stations of one cluster run out at similar hours, so crews can treat them alike.
+    """
     return station_traits.usage_clusters(Tables(spark, data_dir).trips)
 
 
 def station_weather_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each station's daily departures respond to temperature, rain and weekends."""
+    """How each station's daily departures respond to temperature, rain and weekends.
+
+    Coefficients are departures per day, and null if the weather does not vary enough for a fit.
+    """
     data = Tables(spark, data_dir)
     return station_traits.weather_sensitivity(data.trips, data.weather)
 

@@ -42,5 +42,6 @@ def integrity_offenders(
 
 
 def integrity_report(offenders: DataFrame) -> DataFrame:
+    """One row per integrity check, failed or not."""
     report = summarize(offenders, INTEGRITY_CHECKS)
     return report.select(F.col("test_name").alias("check_name"), "failures", "passed")

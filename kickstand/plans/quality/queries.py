@@ -11,7 +11,10 @@ from kickstand.sources.tables import Tables
 
 
 def model_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outcome of every not-null, uniqueness and accepted-value test of the models."""
+    """The outcome of every not-null, uniqueness and accepted-value test of the models.
+
+    One row per declared test, passed or not. The offending values are stored beside the report.
+    """
     data = Tables(spark, data_dir)
     return run_model_tests(data.trial_warehouse(), _models(data))
 
@@ -22,7 +25,10 @@ def model_test_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outcome of the row constraints and of the links between tables."""
+    """The outcome of the row constraints and of the links between tables.
+
+    A database would enforce these rules on every write. Files do not, so they are audited.
+    """
     data = Tables(spark, data_dir)
     return integrity_report(
         integrity_offenders(data.stations, data.snapshots, data.tasks, data.outbox)

@@ -9,23 +9,35 @@ from kickstand.storage.warehouse import OUTBOX, TASKS
 
 
 def minutes_to_empty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 50 stations that will run out of bikes soonest at their current drain."""
+    """The 50 stations that will run out of bikes soonest at their current drain.
+
+    The drain is the bikes lost per minute over the last half hour; returns do not offset it.
+    """
     return risk.soonest_out(_outlook(Tables(spark, data_dir)), "bikes", "minutes_to_empty")
 
 
 def minutes_to_full(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 50 stations that will run out of free docks soonest at their current rate."""
+    """The 50 stations that will run out of free docks soonest at their current rate.
+
+    The rate is the docks taken per minute over the last half hour; rentals do not offset it.
+    """
     return risk.soonest_out(_outlook(Tables(spark, data_dir)), "docks", "minutes_to_full")
 
 
 def station_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stations that will run out of bikes or docks within an hour, most urgent first."""
+    """All stations that will run out of bikes or docks within an hour, most urgent first.
+
+    This is the crews' work list. It holds only current stations that are in service.
+    """
     data = Tables(spark, data_dir)
     return risk.risk_ranking(risk.assess_stations(_outlook(data), data.stations))
 
 
 def rebalance_task_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create tasks, with their outbox events, for the stations at risk and return the new ones."""
+    """Create tasks, with their outbox events, for the stations at risk and return the new ones.
+
+    Each task would leave its station half full. Stations that already have a like task are skipped.
+    """
     data = Tables(spark, data_dir)
     warehouse = data.trial_warehouse(TASKS, OUTBOX)
     before = warehouse.table(TASKS).current()
@@ -37,12 +49,19 @@ def rebalance_task_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearby_donor_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each station about to run empty, the three nearest stations with bikes to spare."""
+    """For each station about to run empty, the three nearest stations with bikes to spare.
+
+    Donors lie within a kilometre. Several stations may be pointed to the same spare bikes;
+    `bike_transfer_plan` settles who gets them.
+    """
     return donors.nearest_donors(*_receivers_and_donors(Tables(spark, data_dir)))
 
 
 def bike_transfer_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spare bikes allotted to stations about to run empty, nearest pairs first."""
+    """Spare bikes allotted to stations about to run empty, nearest pairs first.
+
+    No donor gives more than it can spare, and no receiver gets more than leaves it half full.
+    """
     return donors.transfer_plan(*_receivers_and_donors(Tables(spark, data_dir)))
 
 
@@ -53,7 +72,11 @@ def crew_visit_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def van_route_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Van routes that carry out the open tasks before their stations run out."""
+    """Van routes that carry out the open tasks before their stations run out.
+
+    One row per open task, with its van, stop, arrival minute and the van's load afterwards, or with
+    the `outcome` that kept it from being routed.
+    """
     data = Tables(spark, data_dir)
     return vans.plan_routes(data.tasks, data.stations, _outlook(data))
 

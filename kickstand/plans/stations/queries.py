@@ -11,7 +11,11 @@ from kickstand.storage.warehouse import STATIONS
 
 
 def station_dimension_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The station dimension, with its history, after merging every fetched station list."""
+    """The station dimension, with its history, after merging every fetched station list.
+
+    A changed station's open row is closed and a new one opened, both at the time of the fetch. A
+    list with any flaw is quarantined whole.
+    """
     data = Tables(spark, data_dir)
     warehouse = data.trial_warehouse(STATIONS)
     refresh.refresh_stations(warehouse, data.station_fetches)
@@ -27,7 +31,10 @@ def station_refresh_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_list_pages(
     spark: SparkSession, data_dir: str, cursor: str | None = None, size: int = DEFAULT_PAGE_SIZE
 ) -> DataFrame:
-    """All current stations in pages, as a client that follows every cursor sees them."""
+    """All current stations in pages, as a client that follows every cursor sees them.
+
+    Every row carries its `page_no` and the page's `next_cursor`, which is null on the last page.
+    """
     return pages.station_pages(Tables(spark, data_dir).stations, cursor, size)
 
 
@@ -55,22 +62,35 @@ def station_history_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When stations were renamed, renumbered, moved, resized or reassigned."""
+    """When stations were renamed, renumbered, moved, resized or reassigned.
+
+    One row per version that has a predecessor, naming the fields that differ from it.
+    """
     return reports.change_log(Tables(spark, data_dir).stations)
 
 
 def snapshot_station_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every snapshot with the station version that was valid when it was observed."""
+    """Every snapshot with the station version that was valid when it was observed.
+
+    Stations get resized and reassigned, so today's row would misstate how full one was back then.
+    """
     data = Tables(spark, data_dir)
     return reports.describe_snapshots(data.snapshots, data.stations)
 
 
 def capacity_mismatch_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Station versions whose reported bikes and docks do not add up to the listed capacity."""
+    """Station versions whose reported bikes and docks do not add up to the listed capacity.
+
+    A constant excess points to an outdated station list, a varying one to a faulty counter.
+    """
     data = Tables(spark, data_dir)
     return reports.capacity_mismatches(data.snapshots, data.stations)
 
 
 def station_service_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Zones of stations linked by short walks, within which one can stand in for another."""
+    """Zones of stations linked by short walks, within which one can stand in for another.
+
+    One row per current station. A zone is named after its least station id, and a station without a
+    usable place is a zone of its own.
+    """
     return reports.service_zones(Tables(spark, data_dir).stations)

@@ -10,7 +10,10 @@ from kickstand.storage.warehouse import SNAPSHOTS
 
 
 def snapshot_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store the hourly aggregate of bikes and docks per station."""
+    """Build and store the hourly aggregate of bikes and docks per station.
+
+    Dashboards read this small table instead of the snapshots.
+    """
     data = Tables(spark, data_dir)
     table = data.trial_warehouse().table(rollup.HOURLY_ROLLUP)
     table.overwrite(rollup.roll_up(data.snapshots))
@@ -18,7 +21,10 @@ def snapshot_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_retention_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the days older than 30 days and return what each tier then holds."""
+    """Archive the days older than 30 days and return what each tier then holds.
+
+    This keeps the live table small. Days move whole, and every snapshot ends up in one tier.
+    """
     data = Tables(spark, data_dir)
     warehouse = data.trial_warehouse(SNAPSHOTS)
     retention.archive_old_days(warehouse, latest_ingest(data.snapshots))
@@ -26,7 +32,10 @@ def snapshot_retention_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stale_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current stations that have been silent for over 20 minutes and may be offline."""
+    """Current stations that have been silent for over 20 minutes and may be offline.
+
+    Stations that have never reported are included, with nulls for their last report.
+    """
     data = Tables(spark, data_dir)
     return freshness.silent_stations(data.snapshots, data.stations, latest_ingest(data.snapshots))
 
@@ -37,7 +46,10 @@ def recent_snapshots_per_station(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def ingest_lag_p95(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact daily percentiles of the time from a station's report to its stored row."""
+    """Exact daily percentiles of the time from a station's report to its stored row.
+
+    `late_rows` took more than five minutes. `early_rows` come from clocks that run ahead.
+    """
     return freshness.daily_lag(Tables(spark, data_dir).snapshots)
 
 
@@ -47,30 +59,47 @@ def station_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dockout_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every unbroken stretch in which a working station had no bikes or no free docks."""
+    """Every unbroken stretch in which a working station had no bikes or no free docks.
+
+    A report is trusted for 20 minutes at most, so a longer silence ends an episode.
+    """
     return availability.episodes(Tables(spark, data_dir).snapshots)
 
 
 def station_daily_availability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each station was empty, full or closed per day, and its time-weighted stock."""
+    """How long each station was empty, full or closed per day, and its time-weighted stock.
+
+    Stations report more often when they are busy, so counting reports would be misleading.
+    `known_seconds` is the part of the day for which the state is known at all.
+    """
     return availability.daily_availability(Tables(spark, data_dir).snapshots)
 
 
 def network_availability_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each region's bikes, docks and dock-outs every 15 minutes."""
+    """Each region's bikes, docks and dock-outs every 15 minutes.
+
+    Stations report only changes, so each contributes its latest report, unless that is stale.
+    """
     data = Tables(spark, data_dir)
     return availability.regional_timeline(data.snapshots, data.stations)
 
 
 def lost_departures_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rides each station lost while it stood empty, judged by its usual demand."""
+    """The rides each station lost while it stood empty, judged by its usual demand.
+
+    Trips show only the demand that was met. This estimates the rest, to rank where rebalancing
+    pays.
+    """
     data = Tables(spark, data_dir)
     dockouts = availability.episodes(data.snapshots)
     return availability.lost_departures(dockouts, weekly_profile(data.trips), data.stations)
 
 
 def trip_start_availability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ride with the stock that its rider found at the start station."""
+    """Each ride with the stock that its rider found at the start station.
+
+    Rides whose station had not reported in the 20 minutes before are left out.
+    """
     data = Tables(spark, data_dir)
     return ridership.stock_at_start(data.trips, data.stations, data.snapshots)
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kickstand.operators.frames import greatest_of
+from kickstand.plans.status.availability import episodes
 from kickstand.plans.tasks import intake, relay, reports
 from kickstand.sources.tables import Tables
 from kickstand.storage.topics import FolderLog
@@ -15,7 +16,11 @@ _ENVELOPE = """
 
 
 def task_intake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The task table after taking in all requests, with the outbox events each task gained."""
+    """The task table after taking in all requests, with the outbox events each task gained.
+
+    The first valid request of an idempotency key creates its task. Retries change nothing, even if
+    they ask for something else, and invalid requests are quarantined.
+    """
     data = Tables(spark, data_dir)
     warehouse = data.trial_warehouse(TASKS, OUTBOX)
     before = warehouse.table(OUTBOX).current()
@@ -31,7 +36,10 @@ def task_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def task_request_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answer to every task request: created, replayed with the first task, or rejected."""
+    """The answer to every task request: created, replayed with the first task, or rejected.
+
+    `body_differs` exposes clients that reuse a key for a different task.
+    """
     data = Tables(spark, data_dir)
     return intake.responses(data.task_requests, data.tasks)
 
@@ -39,7 +47,10 @@ def task_request_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def outbox_relay(
     spark: SparkSession, data_dir: str, batch_size: int = relay.DEFAULT_BATCH_SIZE
 ) -> DataFrame:
-    """Relay all pending outbox events and return the messages as the topic holds them."""
+    """Relay all pending outbox events and return the messages as the topic holds them.
+
+    An event is marked only after its delivery is acknowledged. Events without a topic stay pending.
+    """
     warehouse = Tables(spark, data_dir).trial_warehouse(OUTBOX)
     topic = FolderLog(spark, warehouse.path("messages"))
     relay.relay(warehouse, topic, batch_size)
@@ -56,7 +67,10 @@ def outbox_relay(
 
 
 def outbox_mark_acknowledged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outbox after marking the pending rows that had already reached the topic."""
+    """The outbox after marking the pending rows that had already reached the topic.
+
+    Run after a relay has stopped between sending and marking, it avoids sending them again.
+    """
     data = Tables(spark, data_dir)
     warehouse = data.trial_warehouse(OUTBOX)
     relay.recover_marks(warehouse, data.messages)
@@ -80,13 +94,19 @@ def outbox_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outbox_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outbox events that were lost, left unmarked or doubled, and messages without an event."""
+    """Outbox events that were lost, left unmarked or doubled, and messages without an event.
+
+    Delivery is at least once, so 'duplicate' is harmless, whereas 'lost' must never occur.
+    """
     data = Tables(spark, data_dir)
     return reports.delivery_findings(data.outbox, data.messages)
 
 
 def task_outcome_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What happened at the station in the hour after each completed task was created."""
+    """What happened at the station in the hour after each completed task was created.
+
+    `bikes_moved` is positive where the stock changed in the direction that the task intended.
+    """
     data = Tables(spark, data_dir)
     return reports.task_outcomes(data.tasks, data.snapshots)
 
@@ -96,3 +116,13 @@ def open_task_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Tables(spark, data_dir)
     now = greatest_of(data.tasks, F.unix_micros("created_at"))
     return reports.open_workload(data.tasks, data.stations, now)
+
+
+def dockout_task_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each station's dock-outs a task foresaw, answered late, or missed.
+
+    Tasks that were carried out say nothing about those that were never created. This finds the
+    stations that the planning overlooks.
+    """
+    data = Tables(spark, data_dir)
+    return reports.dockout_responses(episodes(data.snapshots), data.tasks)

@@ -42,6 +42,7 @@ def topic_of_event() -> Column:
 
 
 def message_key() -> Column:
+    """The key under which an outbox row is sent: its id as text."""
     return F.col("id").cast("string").alias("msg_key")
 
 

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kickstand.functions.clock import HOUR, instant_literal, seconds_between
+from kickstand.functions.clock import HOUR, floor_div, instant_literal, seconds_between
 from kickstand.operators.ranking import top_rows
-from kickstand.operators.temporal import interleave, up_to_probe
+from kickstand.operators.sequences import with_running_total
+from kickstand.operators.temporal import SLICE, interleave, up_to_probe
 from kickstand.plans.stations.dimension import current_stations, region_label
 from kickstand.plans.status.timeline import MAX_SILENCE
 from kickstand.plans.tasks.relay import OLDEST_FIRST, delivered_events, message_key, topic_of_event
@@ -90,6 +91,56 @@ def open_workload(tasks: DataFrame, stations: DataFrame, now: int) -> DataFrame:
     )
 
 
+def dockout_responses(episodes: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Per station and kind of dock-out: how many a task foresaw, answered, or missed altogether.
+
+    A task of the helping action foresees an episode if it was created less than an hour before its
+    start, and otherwise answers it if it was created before its end. Cancelled tasks do not count.
+    """
+    keys = ["station_id", "kind"]
+    helps_with = F.when(F.col("action") == "dropoff", "empty").when(
+        F.col("action") == "pickup", "full"
+    )
+    created = (
+        tasks.where(F.col("status") != "cancelled")
+        .select("station_id", helps_with.alias("kind"), F.unix_micros("created_at").alias("at"))
+        .dropna()
+        .groupBy(*keys, "at")
+        .agg(F.count("*").alias("tasks"))
+    )
+    # Each episode reads the running count of tasks three times, so none is paired with tasks.
+    start, end = F.unix_micros("started_at"), F.unix_micros("ended_at")
+    moments = F.posexplode(F.array(start - TASK_WINDOW, start, end - 1)).alias("reading", "at")
+    readings = episodes.select(*keys, "started_at", "duration_seconds", moments)
+    counted = with_running_total(
+        readings.unionByName(created, allowMissingColumns=True),
+        keys,
+        slice_of=floor_div("at", SLICE),
+        order=["at", F.asc_nulls_first("reading")],
+        value=F.zeroifnull("tasks"),
+        name="so_far",
+    )
+    hour_before, at_start, at_end = (
+        F.max(F.when(F.col("reading") == number, F.col("so_far"))) for number in range(3)
+    )
+    response = F.when(at_start > hour_before, "foreseen").when(at_end > at_start, "answered")
+    missed = F.isnull("response")
+    return (
+        counted.where(F.isnotnull("reading"))
+        .groupBy(*keys, "started_at", "duration_seconds")
+        .agg(response.alias("response"))
+        .groupBy(*keys)
+        .agg(
+            *[
+                F.count_if(F.col("response") == name).alias(name)
+                for name in ("foreseen", "answered")
+            ],
+            F.count_if(missed).alias("missed"),
+            F.sum(F.when(missed, F.col("duration_seconds")).otherwise(0)).alias("missed_seconds"),
+        )
+    )
+
+
 def task_outcomes(tasks: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The stock before and after each completed task, and the dock-outs reported in between.
 

@@ -13,20 +13,32 @@ from kickstand.storage.warehouse import TRIPS
 
 
 def trip_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every data line of the trip files as a typed row, unreadable cells as null."""
+    """Every data line of the trip files as a typed row, unreadable cells as null.
+
+    Nothing is filtered or deduplicated, so this is the place to look when a load loses rides. Files
+    whose header differs from the schema are logged.
+    """
     archives = ArchiveLines(Tables(spark, data_dir).trip_lines)
     loading.report_odd_headers(archives)
     return archives.rides().drop("file_name")
 
 
 def trip_lake_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean all archives into a new lake and return what it holds."""
+    """Clean all archives into a new lake and return what it holds.
+
+    The lake has one valid row per archive month and ride. A ride is filed under the month of its
+    archive, not of its start, so the same ride can lie in two months.
+    """
     archives = ArchiveLines(Tables(spark, data_dir).trip_lines)
     return loading.build_lake(archives, TripLake(spark, new_folder(spark, "lake")))
 
 
 def trip_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trips table after loading every cleaned month into it, oldest first."""
+    """The trips table after loading every cleaned month into it, oldest first.
+
+    Rides are replaced by id, so reissued archives and reruns converge. `loaded_month` names the
+    archive that last wrote a ride and is null for rides that no load touched.
+    """
     data = Tables(spark, data_dir)
     archives, warehouse = ArchiveLines(data.trip_lines), data.trial_warehouse()
     lake, months = TripLake(spark, warehouse.path("lake")), archives.months()
@@ -41,18 +53,29 @@ def trip_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What became of every line of each trip file, and whether its header is as expected."""
+    """What became of every line of each trip file, and whether its header is as expected.
+
+    One row per file, in which the four reasons for dropping a line and `valid_rows` add up to
+    `data_rows`.
+    """
     return audits.audit_files(ArchiveLines(Tables(spark, data_dir).trip_lines))
 
 
 def duplicate_ride_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ride ids that the files repeat or the warehouse already has, and whether copies disagree."""
+    """Ride ids that the files repeat or the warehouse already has, and whether copies disagree.
+
+    Run before a load, it shows which rides the load would silently collapse or overwrite.
+    """
     data = Tables(spark, data_dir)
     return audits.repeated_rides(ArchiveLines(data.trip_lines).rides(), data.trips)
 
 
 def unmatched_trip_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Station numbers in trips that lead to no current station, or to several."""
+    """Station numbers in trips that lead to no current station, or to several.
+
+    Their rides drop out of every join between trips and live status. The `reason` is 'unknown',
+    'former' or 'ambiguous'.
+    """
     data = Tables(spark, data_dir)
     return audits.unmatched_stations(data.trips, data.stations)
 
@@ -74,12 +97,19 @@ def trip_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bikes_in_use_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most bikes on the road at once in each hour, over the whole network."""
+    """The most bikes on the road at once in each hour, over the whole network.
+
+    This is the least fleet that could have served the rides. A ride that ends just as another
+    starts does not overlap it.
+    """
     return rides.bikes_in_use(Tables(spark, data_dir).trips)
 
 
 def top_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's three busiest destinations and the rides that come back from them."""
+    """Each station's three busiest destinations and the rides that come back from them.
+
+    A large `net_outflow` marks a route along which bikes have to be carried back by van.
+    """
     return routes.busiest_destinations(Tables(spark, data_dir).trips)
 
 
@@ -89,5 +119,8 @@ def rolling_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bike_drift_steady_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where bikes would pile up without rebalancing, next to where riders take them from."""
+    """Where bikes would pile up without rebalancing, next to where riders take them from.
+
+    A station whose `steady_share` exceeds its `departure_share` collects bikes over time.
+    """
     return routes.bike_drift(Tables(spark, data_dir).trips)

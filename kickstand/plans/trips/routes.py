@@ -14,6 +14,7 @@ _SKETCH_BITS = 14
 
 
 def route_counts(trips: DataFrame) -> DataFrame:
+    """The `rides` from each station to each other, or back to itself."""
     return trips.dropna(subset=ROUTE).groupBy(*ROUTE).agg(F.count("*").alias("rides"))
 
 

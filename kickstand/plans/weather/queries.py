@@ -9,7 +9,10 @@ from kickstand.storage.warehouse import WEATHER
 
 
 def weather_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weather table after upserting every fetched answer into it."""
+    """The weather table after upserting every fetched answer into it.
+
+    The archive revises its values, so the latest answer wins. Unusable answers are quarantined.
+    """
     data = Tables(spark, data_dir)
     warehouse = data.trial_warehouse(WEATHER)
     backfill_weather(warehouse, data.weather_fetches)
@@ -17,6 +20,9 @@ def weather_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of loaded trip months that still need a weather backfill."""
+    """The stretches of loaded trip months that still need a weather backfill.
+
+    `trips_affected` counts the trips whose mart rows lack weather because of a gap.
+    """
     data = Tables(spark, data_dir)
     return coverage_gaps(data.trips, data.weather)

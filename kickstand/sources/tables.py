@@ -24,6 +24,8 @@ def _table(name: str) -> property:
 
 
 class Tables:
+    """Reads a data folder's tables with their declared schemas."""
+
     trips = _table("trips")
     stations = _table("stations")
     snapshots = _table("station_status_snapshots")
@@ -42,6 +44,7 @@ class Tables:
         self.data_dir = str(data_dir).rstrip("/")
 
     def read(self, name: str) -> DataFrame:
+        """The warehouse table of that name if the folder has one, else the export."""
         if name in _LAYOUTS and Folder(self.spark, self.data_dir).exists(f"{name}/versions"):
             return Warehouse(self.spark, self.data_dir).read(_LAYOUTS[name])
         reader = self.spark.read.schema(schemas.TABLES[name])

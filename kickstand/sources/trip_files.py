@@ -44,6 +44,8 @@ _DIALECT = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 
 class TripArchives(Protocol):
+    """What the trip jobs need from the archives, wherever those are kept."""
+
     def months(self) -> list[Month]:
         """The months that have an archive, ascending."""
 

@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
+    """A folder whose entries are named by relative paths."""
+
     def __init__(self, spark: SparkSession, path: str):
         self._path_type = spark._jvm.org.apache.hadoop.fs.Path
         self._root = self._path_type(path)

@@ -11,6 +11,8 @@ from kickstand.operators.frames import literal_rows
 
 
 class TripLake:
+    """The cleaned archives, one folder per month, readable by any Parquet reader."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.path = f"{root.rstrip('/')}/trips"

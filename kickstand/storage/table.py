@@ -141,6 +141,8 @@ class Version:
 
 
 class Table:
+    """A folder of Parquet files with a `Layout`, and the ways in which jobs write to it."""
+
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
         self.spark = spark
         self.path = path

@@ -19,6 +19,8 @@ _MESSAGE = schemas.TABLES["topic_messages"]
 
 
 class MessageSink(Protocol):
+    """Where a producer sends its messages."""
+
     def publish(self, messages: DataFrame, order: Sequence[str]) -> DataFrame:
         """Send messages, each key's in `order`; returns the `msg_key` of those acknowledged."""
 

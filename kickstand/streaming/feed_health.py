@@ -52,4 +52,4 @@ def watch_feeds(warehouse: Warehouse, polls: DataFrame, every: str | None = None
             table.current().replace_by_key(windows)
 
     windows = health_windows(polls.withWatermark("polled_at", MAX_LANDING_DELAY))
-    return consume(windows, warehouse, "feed_health", handle, every)
+    return consume(windows, warehouse, "feed_health", handle, every, output_mode="update")

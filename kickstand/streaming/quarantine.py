@@ -15,5 +15,6 @@ def quarantine_of(topic: str) -> Layout:
 
 
 def quarantine_bad(warehouse: Warehouse, topic: str, decoded: DataFrame) -> int:
+    """Keep each bad message of a batch once; returns how many were new."""
     bad = decoded.where(F.col("outcome") == "bad").dropDuplicates(["log_offset"])
     return warehouse.table(quarantine_of(topic)).insert_absent(bad)

@@ -12,12 +12,16 @@ from kickstand.streaming import views
 from kickstand.streaming.change_feed import CHANGE_HEADERS, publish_changes
 from kickstand.streaming.current_status import CURRENT_STATUS, keep_current_status
 from kickstand.streaming.feed_health import FEED_HEALTH, watch_feeds
+from kickstand.streaming.silence_alerts import SILENCE_ALERTS, watch_silences
 from kickstand.streaming.status_consumer import View, ingest_status
 from kickstand.streaming.task_events import TASK_EVENTS, consume_task_events, task_confirmations
 
 
 def status_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages published for the stations that changed from poll to poll."""
+    """The messages published for the stations that changed from poll to poll.
+
+    Most stations do not change within a poll interval, so this spares the topic most of the volume.
+    """
     data = Tables(spark, data_dir)
     published = _published_changes(data, data.trial_warehouse()).read()
     return published.select(
@@ -26,7 +30,11 @@ def status_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The snapshot table after consuming the status topic into it."""
+    """The snapshot table after consuming the status topic into it.
+
+    Messages come at least once and may be weeks late. A report is stored once, with the contents of
+    its first message; unreadable messages are quarantined.
+    """
     data = Tables(spark, data_dir)
     warehouse = data.trial_warehouse(SNAPSHOTS)
     ingest_status(warehouse, data.stream("topic_messages"))
@@ -34,7 +42,10 @@ def snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_status_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The snapshots that the polls add, by way of the change feed and its topic."""
+    """The snapshots that the polls add, by way of the change feed and its topic.
+
+    Two streams run in turn: polls to messages, and messages to the snapshot table.
+    """
     data = Tables(spark, data_dir)
     warehouse = data.trial_warehouse(SNAPSHOTS)
     before = warehouse.table(SNAPSHOTS).current()
@@ -43,7 +54,10 @@ def live_status_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def task_event_consumer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each event of the task topic exactly once."""
+    """Each event of the task topic exactly once.
+
+    The relay may send an event again after a stop. The first delivery is the one that is kept.
+    """
     data = Tables(spark, data_dir)
     warehouse = data.trial_warehouse()
     consume_task_events(warehouse, data.stream("topic_messages"))
@@ -51,7 +65,10 @@ def task_event_consumer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_current_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every station's latest status after consuming the status topic."""
+    """Every station's latest status after consuming the status topic.
+
+    Latest is meant by the station's clock, so a report that arrives late replaces nothing newer.
+    """
     data = Tables(spark, data_dir)
     warehouse = data.trial_warehouse()
     keep_current_status(warehouse, data.stream("topic_messages"), data.snapshots)
@@ -65,19 +82,28 @@ def stream_snapshot_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_ingest_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Status rows attempted, inserted and rejected by the consumer per minute."""
+    """Status rows attempted, inserted and rejected by the consumer per minute.
+
+    The gap between `attempted` and `inserted` is made of reports that were already known.
+    """
     data = Tables(spark, data_dir)
     return _followed(data, data.trial_warehouse(SNAPSHOTS), views.ingest_rate())
 
 
 def stream_dockout_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts, every five minutes, for stations that will be empty within half an hour."""
+    """Alerts, every five minutes, for stations that will be empty within half an hour.
+
+    A late report revises the windows it falls into, and may raise or withdraw their alerts.
+    """
     data = Tables(spark, data_dir)
     return _followed(data, data.trial_warehouse(), views.dockout_alerts())
 
 
 def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's stretches of steady reporting and the silences between them."""
+    """Each station's stretches of steady reporting and the silences between them.
+
+    A silence of over 20 minutes ends a session. A late report can join two sessions again.
+    """
     data = Tables(spark, data_dir)
     return views.with_silences(_followed(data, data.trial_warehouse(), views.reporting_sessions()))
 
@@ -90,7 +116,10 @@ def stream_region_dockouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_task_confirmation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each task's station was first seen relieved, from the task and status topics."""
+    """When each task's station was first seen relieved, from the task and status topics.
+
+    A report confirms a task if, within the hour, it shows as many bikes or docks as the task moves.
+    """
     data = Tables(spark, data_dir)
     return _followed(data, data.trial_warehouse(), task_confirmations()).drop("bike_count")
 
@@ -103,6 +132,14 @@ def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(FEED_HEALTH)
 
 
+def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An alert each time a station has sent nothing for 20 minutes and may have gone offline."""
+    data = Tables(spark, data_dir)
+    warehouse = data.trial_warehouse()
+    watch_silences(warehouse, data.stream("topic_messages"))
+    return warehouse.read(SILENCE_ALERTS)
+
+
 def _published_changes(data: Tables, warehouse: Warehouse) -> FolderLog:
     topic = FolderLog(data.spark, warehouse.path("status_messages"), CHANGE_HEADERS)
     publish_changes(warehouse, data.stream("status_polls"), topic)

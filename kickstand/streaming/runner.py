@@ -15,8 +15,9 @@ def consume(
     name: str,
     handle: Callable[[DataFrame, str], None],
     every: str | None = None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
-    """Call `handle(rows, batch_id)` with each micro-batch's new or changed rows.
+    """Call `handle(rows, batch_id)` for each micro-batch of a stream.
 
     With an interval such as "5 seconds" the returned query keeps running. Without one it works off
     what is available and has ended on return. Progress is kept in the warehouse under `name`, and
@@ -28,7 +29,7 @@ def consume(
         retry_on_conflict(lambda: handle(rows, f"{query_id}/{number}"))
 
     writer = (
-        stream.writeStream.outputMode("update")
+        stream.writeStream.outputMode(output_mode)
         .foreachBatch(handle_numbered)
         .option("checkpointLocation", warehouse.path("checkpoints", name))
     )

@@ -63,7 +63,8 @@ def _stations(random: Random) -> list[dict]:
                 "valid_to": valid_to and _later(valid_to, random.choice([0, 0, 30, -30])),
             }
             rows.append(builders.station(len(rows) * 37 % 101, station_id, **values))
-    return rows
+    # The hub has a second open row, which by its id is the current one.
+    return [*rows, builders.station(500, HUB, short_name=_NUMBERS[0], lat=40.003, lon=-74.0)]
 
 
 def _station_fetches(random: Random) -> list[dict]:

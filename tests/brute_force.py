@@ -50,7 +50,7 @@ def nearest_neighbour_tour(stops: list[tuple]) -> list[tuple]:
 
 def apply_fetches(stations: list[dict], fetches: list[dict]) -> tuple[list[dict], list[tuple]]:
     """Apply station lists one at a time; returns the dimension and each fetch's sorted counts."""
-    versions, log = [dict(row) for row in stations], []
+    versions, log = [dict(row) for row in sorted(stations, key=lambda row: row["id"])], []
     open_rows = {row["station_id"]: row for row in versions if row["valid_to"] is None}
     for fetch in sorted(fetches, key=lambda fetch: (fetch["fetched_at"], fetch["fetch_id"])):
         records, now = _read_list(fetch["body"]), fetch["fetched_at"]
@@ -59,7 +59,9 @@ def apply_fetches(stations: list[dict], fetches: list[dict]) -> tuple[list[dict]
             if old := open_rows.get(record["station_id"]):
                 if now <= old["valid_from"] or record.items() <= old.items():
                     continue
-                old["valid_to"] = now
+                for row in versions:
+                    if row["station_id"] == record["station_id"]:
+                        row["valid_to"] = row["valid_to"] or now
                 closed += 1
             versions.append({**record, "id": None, "valid_from": now, "valid_to": None})
             open_rows[record["station_id"]] = versions[-1]

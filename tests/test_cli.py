@@ -1,6 +1,7 @@
 """The command line, driven the way a scheduler would."""
 
 import json
+import shlex
 
 import pytest
 
@@ -27,11 +28,14 @@ def run(spark, warehouse, data, tmp_path, capsys):
         "--data": data.data_dir,
         "--lake": tmp_path / "lake",
         "--topics": tmp_path / "topics",
+        "--model": tmp_path / "model",
         "--trip-files": tmp_path,
     }
 
     def run_command(line: str, status: int = 0) -> list[dict]:
-        words = [f"{word}={folders[word]}" if word in folders else word for word in line.split()]
+        words = [
+            f"{word}={folders[word]}" if word in folders else word for word in shlex.split(line)
+        ]
         assert main(words) == status
         return [json.loads(printed) for printed in capsys.readouterr().out.splitlines()]
 
@@ -57,6 +61,8 @@ def test_from_landed_files_to_a_stations_demand(run, data, tmp_path):
     (hour,) = run("demand-history --warehouse --station 1")
     assert (hour["departures"], hour["arrivals"], hour["temperature_c"]) == (3, 1, 2.5)
     run("verify-models --warehouse", status=1)
+    ridden = "SELECT sum(duration_seconds) AS seconds FROM stg_trips"
+    assert run(f"run-sql --warehouse --statement '{ridden}'") == [{"seconds": 1800}]
 
 
 def test_from_polls_to_a_relayed_task(run, data, warehouse):
@@ -76,6 +82,8 @@ def test_from_polls_to_a_relayed_task(run, data, warehouse):
 
     (at_risk,) = run(f"run-query --name station_risk_ranking --data={warehouse.root}")
     assert (at_risk["risk"], at_risk["minutes_left"]) == ("empty", 7.5)
+    assert run("train-model --warehouse --model")[0]["rows"] == 2
+    assert run("score-stations --warehouse --model") == [{"scored": 1}]
     assert run("propose-tasks --warehouse") == [{"created": 1}]
     assert run("take-requests --warehouse --data")[0]["created"] == 1
     assert run("relay-outbox --warehouse --topics")[0]["published"] == 2

@@ -5,6 +5,7 @@ from random import Random
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from kickstand.plans.learning.demand_forecast import error_ratio, forecast_last_
 from kickstand.plans.status.timeline import latest_ingest
 from kickstand.sources.tables import Tables
 from tests.builders import rows_of, trip, utc, weather
-from tests.comparison import run_sql, stated
+from tests.comparison import assert_same_rows, run_sql, stated
 
 
 def area_under_curve(scores: pd.Series, labels: pd.Series) -> float:
@@ -74,6 +75,15 @@ def test_live_stations_are_ranked_by_risk(spark, sample_dir):
     ].risk_score.mean() > scores[scores.bikes >= 10].risk_score.mean()
 
 
+def test_live_features_equal_those_of_the_whole_history(spark, any_dir):
+    data, fresh_from = Tables(spark, any_dir), now_of(any_dir) - timedelta(minutes=20)
+    sources = data.snapshots, data.stations, data.trips, data.weather
+    live = dockout_model.live_features(*sources, latest_ingest(data.snapshots))
+    expected = stated("dockout_features", any_dir).filter(pc.field("observed_at") >= fresh_from)
+    assert expected.num_rows
+    assert_same_rows(live.toArrow(), expected)
+
+
 def test_the_forecast_beats_the_baseline_without_seeing_the_test_week(spark, sample_dir):
     forecast = queries.hourly_demand_forecast(spark, sample_dir)
     assert error_ratio(forecast) <= 0.95

@@ -42,8 +42,8 @@ def assert_nearest_neighbour_tours(tours, data_dir: str) -> None:
     at_risk = run_sql(
         f"""SELECT coalesce(ranking.region_id, '(none)') AS region_id, station_id, lat, lon
         FROM ({plain_sql.statement("station_risk_ranking")}) ranking
-        JOIN stations USING (station_id)
-        WHERE valid_to IS NULL AND abs(lat) <= 90 AND abs(lon) <= 180
+        JOIN ({plain_sql.statement("current_stations")}) USING (station_id)
+        WHERE abs(lat) <= 90 AND abs(lon) <= 180
         ORDER BY position""",
         data_dir,
     ).to_pandas()

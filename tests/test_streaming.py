@@ -24,6 +24,7 @@ from kickstand.streaming.change_feed import (
 from kickstand.streaming.current_status import CURRENT_STATUS, keep_current_status
 from kickstand.streaming.feed_health import FEED_HEALTH, watch_feeds
 from kickstand.streaming.quarantine import quarantine_of
+from kickstand.streaming.silence_alerts import SILENCE_ALERTS, watch_silences
 from kickstand.streaming.status_consumer import ingest_status
 from kickstand.streaming.task_events import (
     CONFIRMATIONS,
@@ -240,6 +241,18 @@ def test_feed_health_adds_up_across_restarts(data, warehouse):
     )
 
 
+def test_a_silence_is_raised_once_the_log_has_moved_past_it(data, warehouse):
+    def hear(*sent: tuple[str, int]) -> list[tuple]:
+        data.add(topic_messages=[message(60 * at, None, msg_key=key) for key, at in sent])
+        watch_silences(warehouse, data.stream("topic_messages"))
+        return rows_of(warehouse.read(SILENCE_ALERTS))
+
+    assert hear(("quiet", 0), ("steady", 1), ("steady", 21)) == []
+    assert hear(("steady", 26), ("quiet", 27)) == [("quiet", minute(0), minute(21))]
+    forget_last_commit(warehouse, "silence_alerts")
+    assert len(hear()) == 1
+
+
 def test_a_mistyped_folder_is_not_taken_for_a_quiet_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Tables(spark, str(tmp_path)).stream("topic_messages")
