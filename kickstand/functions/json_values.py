@@ -5,6 +5,8 @@ different. Spark's variant type keeps these apart where `from_json` would coerce
 `as_*` function gives null for a value of any other type.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,8 +19,23 @@ def field(value: Column | str, path: str) -> Column:
     return F.try_variant_get(value, f"$.{path}", "variant")
 
 
-def as_list(value: Column) -> Column:
-    return value.try_cast("array<variant>")
+def fields(value: Column | str, names: Iterable[str]) -> Column:
+    """Several fields of an object as one struct, which is cheaper than looking each one up."""
+    return F.try_variant_get(value, "$", _struct_of(names))
+
+
+def list_at(value: Column | str, path: str) -> Column:
+    """The items of the list under a dotted path; null if there is no list."""
+    return F.try_variant_get(value, f"$.{path}", "array<variant>")
+
+
+def records_at(value: Column | str, path: str, names: Iterable[str]) -> Column:
+    """Like `list_at`, but with only some `fields` of each item; null for all but objects."""
+    return F.try_variant_get(value, f"$.{path}", f"array<{_struct_of(names)}>")
+
+
+def _struct_of(names: Iterable[str]) -> str:
+    return f"struct<{', '.join(f'{name}: variant' for name in names)}>"
 
 
 def as_text(value: Column) -> Column:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kickstand.functions.clock import wall_hour
-from kickstand.plans.demand.mart import DEMAND, GRAIN, VALUES, weather_by_hour_number
+from kickstand.plans.demand.mart import DEMAND, GRAIN, VALUES
 from kickstand.plans.trips.movements import flow_totals, movements, net_flow
+from kickstand.plans.weather.hours import weather_by_hour_number
 from kickstand.scratch import materialize
 from kickstand.storage.table import Version
 from kickstand.storage.warehouse import TRIPS, WEATHER, Warehouse

@@ -3,17 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kickstand.functions.clock import (
-    HOUR,
-    floor_instant,
-    instant_of,
-    shifted,
-    wall_clock,
-    wall_hour,
-)
+from kickstand.functions.clock import instant_of, wall_hour
 from kickstand.plans.demand.staging import staged_trips, staged_weather
 from kickstand.plans.trips.movements import flow_totals, movements, net_flow
-from kickstand.plans.weather.hours import MEASURES, weather_by_hour
+from kickstand.plans.weather.hours import MEASURES, local_weather, weather_by_hour_number
 from kickstand.storage.table import Layout
 from kickstand.storage.warehouse import TRIPS, WEATHER, Warehouse, by_month
 
@@ -47,11 +40,6 @@ def hourly_departures(trips: DataFrame) -> DataFrame:
     )
 
 
-def weather_by_hour_number(weather: DataFrame) -> DataFrame:
-    """Weather keyed by the `hour` that a clock in UTC shows."""
-    return weather_by_hour(weather).select(wall_clock("hour_utc", "UTC").alias("hour"), *MEASURES)
-
-
 def demand(trips: DataFrame, weather: DataFrame) -> DataFrame:
     """The mart's rows. A trip hour meets the UTC hour with the same number, without conversion.
 
@@ -64,23 +52,8 @@ def demand(trips: DataFrame, weather: DataFrame) -> DataFrame:
 
 def demand_in_local_time(trips: DataFrame, weather: DataFrame, zone: str) -> DataFrame:
     """The mart's rows with the weather at the true instant of each hour, read in `zone`."""
-    flow = hourly_flow(trips)
-    hours = local_weather(flow.select("hour").distinct(), weather, zone)
-    return flow.join(hours, "hour").select(*GRAIN, "hour_utc", *VALUES)
-
-
-def local_weather(hours: DataFrame, weather: DataFrame, zone: str) -> DataFrame:
-    """For each distinct wall-clock `hour`: its `hour_utc` and the earliest reading within it."""
-    timed = hours.select("hour", instant_of("hour", zone).alias("hour_utc"))
-    start, read_at = F.unix_micros("hour_utc"), F.unix_micros("observed_at")
-    # In a zone that is off by half an hour, a local hour overlaps two UTC hours.
-    ends = [floor_instant(shifted("hour_utc", offset), HOUR) for offset in (0, HOUR - 1)]
-    overlapping = timed.withColumn("overlapped", F.explode(F.array_distinct(F.array(*ends))))
-    within = (F.col("overlapped") == floor_instant("observed_at", HOUR)) & read_at.between(
-        start, start + HOUR - 1
-    )
-    readings = overlapping.join(weather, within, "left").groupBy("hour", "hour_utc")
-    return readings.agg(*[F.min_by(name, "observed_at").alias(name) for name in MEASURES])
+    joined = hourly_flow(trips).join(local_weather(weather, zone), "hour", "left")
+    return joined.select(*GRAIN, instant_of("hour", zone).alias("hour_utc"), *VALUES)
 
 
 def rebuild_mart(warehouse: Warehouse) -> int:

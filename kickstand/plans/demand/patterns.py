@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from kickstand.functions.clock import CITY_ZONE, at_hour, instant_of, iso_weekday, wall_hour
 from kickstand.operators.sequences import so_far
 from kickstand.operators.temporal import point_in_time_join
-from kickstand.plans.demand.mart import hourly_flow, local_weather
+from kickstand.plans.demand.mart import hourly_flow
 from kickstand.plans.stations.dimension import region_label
 from kickstand.plans.trips.movements import flow_totals, movements, net_flow
-from kickstand.plans.weather.hours import has_both_measures
+from kickstand.plans.weather.hours import has_both_measures, local_weather
 
 TEMPERATURE_BAND_DEGREES = 5.0
 
@@ -78,7 +78,7 @@ def demand_by_weather(trips: DataFrame, weather: DataFrame, zone: str = CITY_ZON
     hours = citywide_hours(trips)
     same_slot = Window.partitionBy(iso_weekday("hour"), F.hour("hour"))
     expected = hours.withColumn("expected", F.avg("rides").over(same_slot))
-    measured = expected.join(local_weather(hours, weather, zone), "hour").where(has_both_measures())
+    measured = expected.join(local_weather(weather, zone), "hour").where(has_both_measures())
     band = F.floor(F.col("temperature_c") / TEMPERATURE_BAND_DEGREES) * TEMPERATURE_BAND_DEGREES
     kinds = measured.groupBy(
         (F.col("precipitation_mm") > 0).alias("wet"), band.try_cast("int").alias("temperature_band")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kickstand.schemas import COUNTS, FLAGS, REPORT_COLUMNS, STATUS_TOPIC
+from kickstand.scratch import materialize
 from kickstand.sources.messages import decode_status
 
 FLOOD_PERCENT = 2
@@ -44,6 +45,7 @@ def flooding_keys(messages: DataFrame, percent: float = FLOOD_PERCENT) -> DataFr
     and the figures can be exact.
     """
     keyed = messages.where((F.col("topic") == STATUS_TOPIC) & F.isnotnull("msg_key"))
-    counts = keyed.groupBy("msg_key").agg(F.count("*").alias("estimated_messages"))
-    with_total = counts.withColumn("total_messages", keyed.agg(F.count("*")).scalar())
+    counts = materialize(keyed.groupBy("msg_key").agg(F.count("*").alias("estimated_messages")))
+    total = counts.agg(F.sum("estimated_messages")).scalar()
+    with_total = counts.withColumn("total_messages", total)
     return with_total.where(F.col("estimated_messages") * 100 >= F.col("total_messages") * percent)

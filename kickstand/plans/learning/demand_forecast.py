@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kickstand.functions.clock import CITY_ZONE, at_hour, is_weekend
-from kickstand.plans.demand.mart import hourly_departures, local_weather
+from kickstand.plans.demand.mart import hourly_departures
 from kickstand.plans.demand.patterns import citywide_hours
+from kickstand.plans.weather.hours import local_weather
 from kickstand.scratch import materialize
 
 TEST_DAYS = 7
@@ -36,7 +37,7 @@ def forecast_last_week(trips: DataFrame, weather: DataFrame, zone: str = CITY_ZO
     all_rides, training_hours = hours.where(in_training).agg(F.sum("rides"), F.count("*")).first()
 
     city = _citywide_forecast(
-        hours.join(local_weather(hours, weather, zone), "hour")
+        hours.join(local_weather(weather, zone), "hour", "left")
         .withColumn("slot", _slot())
         .withColumn("rides", F.when(in_training, F.col("rides")))
     )

@@ -3,7 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kickstand.functions.clock import DAY, HOUR, floor_instant, month_start, wall_hour, wall_micros
+from kickstand.functions.clock import (
+    DAY,
+    HOUR,
+    floor_instant,
+    instant_of,
+    month_start,
+    shifted,
+    wall_clock,
+    wall_hour,
+    wall_micros,
+)
 from kickstand.operators.sequences import merge_spans
 
 MEASURES = ("temperature_c", "precipitation_mm")
@@ -19,6 +29,29 @@ def weather_by_hour(weather: DataFrame) -> DataFrame:
     return hours.agg(*[F.min_by(name, "observed_at").alias(name) for name in MEASURES])
 
 
+def weather_by_hour_number(weather: DataFrame) -> DataFrame:
+    """Weather keyed by the `hour` that a clock in UTC shows."""
+    return weather_by_hour(weather).select(wall_clock("hour_utc", "UTC").alias("hour"), *MEASURES)
+
+
+def local_weather(weather: DataFrame, zone: str) -> DataFrame:
+    """The earliest reading within each wall-clock `hour` of a zone.
+
+    An hour that the clocks skip is read with the offset before the change. So a reading is offered
+    to its hour by today's offset and by yesterday's, and kept for each that really holds it.
+    """
+    today = wall_clock("observed_at", zone)
+    yesterday = wall_clock(shifted("observed_at", -DAY), zone) + F.expr("INTERVAL 1 DAY")
+    offered = F.explode(F.array_distinct(F.array(wall_hour(today), wall_hour(yesterday))))
+    into_hour = F.unix_micros("observed_at") - F.unix_micros(instant_of("hour", zone))
+    return (
+        weather.withColumn("hour", offered)
+        .where(into_hour.between(0, HOUR - 1))
+        .groupBy("hour")
+        .agg(*[F.min_by(name, "observed_at").alias(name) for name in MEASURES])
+    )
+
+
 def coverage_gaps(trips: DataFrame, weather: DataFrame) -> DataFrame:
     """Runs of hours without complete weather, in the months in which trips start."""
     ridden = trips.groupBy(wall_hour("started_at").alias("hour")).agg(F.count("*").alias("trips"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kickstand.functions.clock import parse_iso_instant
-from kickstand.functions.json_values import as_int, as_text, as_whole, field, is_truthy
+from kickstand.functions.json_values import as_int, as_text, as_whole, field, fields, is_truthy
 from kickstand.operators.frames import evaluate_once, use_all_cores, with_json
 from kickstand.schemas import COUNTS, FLAGS, REPORT_COLUMNS, STATUS_TOPIC, TASK_TOPIC
 
@@ -18,17 +18,15 @@ def decode_status(messages: DataFrame) -> DataFrame:
     A missing count is zero, but a count that is null or text makes the message 'bad'. The report's
     time comes from the station's own clock, so a redelivered message decodes to the same key.
     """
-
-    def count(name: str) -> Column:
-        value = field("value", name)
-        return F.when(value.isNull(), 0).otherwise(as_int(value))
-
+    # Taking the fields out first also keeps the generated code small enough for the JVM to compile.
+    sent = fields("value", ["station_id", "last_reported", *COUNTS, *FLAGS])
+    raw = evaluate_once(_parsed(messages, STATUS_TOPIC), value=sent).select("*", "value.*")
     decoded = evaluate_once(
-        _parsed(messages, STATUS_TOPIC),
-        station_id=as_text(field("value", "station_id")),
-        last_reported=as_whole(field("value", "last_reported")),
-        **{name: count(name) for name in COUNTS},
-        **{name: is_truthy(field("value", name)) for name in FLAGS},
+        raw,
+        station_id=as_text(F.col("station_id")),
+        last_reported=as_whole(F.col("last_reported")),
+        **{name: F.when(F.isnull(name), 0).otherwise(as_int(F.col(name))) for name in COUNTS},
+        **{name: is_truthy(F.col(name)) for name in FLAGS},
     )
     complete = F.least(*map(F.isnotnull, ["station_id", *COUNTS]))
     usable = complete & F.col("last_reported").between(0, _LATEST_REPORT)

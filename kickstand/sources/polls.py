@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kickstand.functions.json_values import as_list, as_text, as_whole, field
+from kickstand.functions.json_values import as_text, as_whole, fields, list_at, records_at
 from kickstand.operators.frames import evaluate_once, with_json
 
 # A station counts as changed when one of these fields differs from the previous poll.
@@ -16,8 +16,8 @@ def with_outcome(polls: DataFrame) -> DataFrame:
     One record without a station id spoils the whole poll, since the station it stands for would
     otherwise seem to have vanished.
     """
-    records = as_list(field("answer", "data.stations"))
-    identified = F.forall(records, lambda record: as_text(field(record, "station_id")).isNotNull())
+    records = records_at("answer", "data.stations", ["station_id"])
+    identified = F.forall(records, lambda record: as_text(record["station_id"]).isNotNull())
     outcome = (
         F.when(~F.coalesce(F.col("http_status").between(200, 299), F.lit(False)), "http_error")
         .when(F.isnull("answer"), "bad_json")
@@ -30,10 +30,10 @@ def with_outcome(polls: DataFrame) -> DataFrame:
 def station_records(good_polls: DataFrame) -> DataFrame:
     """One row per listed `record`, with its `record_no`, station and tracked fields."""
     origin = [name for name in good_polls.columns if name != "body"]
-    listed = F.posexplode(as_list(field("answer", "data.stations"))).alias("record_no", "record")
+    listed = F.posexplode(list_at("answer", "data.stations")).alias("record_no", "record")
     records = with_json(good_polls, "body", "answer").select(*origin, listed)
-    return records.select(
-        "*",
-        as_text(field("record", "station_id")).alias("station_id"),
-        *[as_whole(field("record", name)).alias(name) for name in TRACKED_FIELDS],
+    return evaluate_once(records, sent=fields("record", ["station_id", *TRACKED_FIELDS])).select(
+        *records.columns,
+        as_text(F.col("sent.station_id")).alias("station_id"),
+        *[as_whole(F.col("sent")[name]).alias(name) for name in TRACKED_FIELDS],
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kickstand.functions.clock import instant_of, parse_wall
-from kickstand.functions.json_values import as_list, as_number, as_text, field
+from kickstand.functions.json_values import as_number, as_text, list_at
 from kickstand.operators.frames import evaluate_once, with_json
 
 _LISTS = ("time", "temperature_2m", "precipitation")
@@ -13,7 +13,7 @@ _TIME_SHAPE = r"\d{4}-\d\d-\d\dT\d\d:\d\d"
 
 def parse_answers(fetches: DataFrame) -> DataFrame:
     """Add the three lists to every fetch, and `problem` if its body does not hold all of them."""
-    lists = {name: as_list(field("answer", f"hourly.{name}")) for name in _LISTS}
+    lists = {name: list_at("answer", f"hourly.{name}") for name in _LISTS}
     parsed = evaluate_once(with_json(fetches, "body", "answer"), **lists)
     problem = F.when(F.isnull("answer"), "bad_json").when(
         F.greatest(*map(F.isnull, _LISTS)), "missing_list"

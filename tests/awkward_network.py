@@ -125,7 +125,9 @@ def _polls(random: Random) -> list[dict]:
         for turn in range(50):
             if not records or random.random() < 0.55:
                 records = list(map(polled, random.choices(_STATIONS[:4], k=random.randrange(7))))
-            body = random.choice([records] * 16 + [None, "{}", '{"data":', [{"station_id": 7}]])
+            body = random.choice(
+                [records] * 16 + [None, "{}", '{"data":', [{"station_id": 7}], [None], ["s00"]]
+            )
             values = {
                 "feed_id": feed_id,
                 "polled_at": _later(_SPRING, turn // 2 * 5),

@@ -11,6 +11,7 @@ from kickstand.catalog import QUERIES
 from kickstand.functions.clock import MINUTE
 from kickstand.plans.demand import mart
 from kickstand.plans.trips.cleaning import clean_rides
+from kickstand.sources.messages import decode_status
 from kickstand.sources.tables import Tables
 from kickstand.sources.trip_files import ArchiveLines
 from kickstand.storage.warehouse import SNAPSHOTS
@@ -20,8 +21,8 @@ from tests.builders import snapshot, utc, values_of
 
 @pytest.fixture
 def plan_of(capsys):
-    def explained(rows: DataFrame) -> str:
-        rows.explain("formatted")
+    def explained(rows: DataFrame, mode: str = "formatted") -> str:
+        rows.explain(mode)
         return capsys.readouterr().out
 
     return explained
@@ -46,6 +47,13 @@ def test_lines_are_parsed_once_and_copies_dropped_before_the_shuffle(spark, samp
     assert "row_number(), 1, Partial" in plan
 
 
+def test_the_status_decoder_is_small_enough_for_the_jvm_to_compile(spark, sample_dir, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    code = plan_of(decode_status(Tables(session, sample_dir).messages), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
 @pytest.mark.parametrize(
     "name",
     [
