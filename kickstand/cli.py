@@ -7,6 +7,7 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,7 +76,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             options[name] = open_folder(build_session(), options[name])
     try:
         _print(retry_on_conflict(lambda: command(**options)))
-    except (ValueError, StationNotFound, ModelTestsFailed) as error:
+    except (ValueError, AnalysisException, StationNotFound, ModelTestsFailed) as error:
         print(f"kickstand: {error}", file=sys.stderr)
         return 1
     return 0

@@ -5,20 +5,22 @@ Neither pairs a row with the whole history of its key, so both stay near-linear
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from kickstand.functions.clock import DAY, HOUR, floor_div, floor_to
+from kickstand.functions.clock import DAY, HOUR, MINUTE, SECOND, floor_div, floor_to
 from kickstand.operators.frames import greatest_of
 from kickstand.operators.sequences import overlapping_slices, so_far
 from kickstand.operators.skew import LANE, lookup, salt_hot_keys
+from kickstand.scratch import write_out
 
 # Long enough that look-arounds of up to an hour copy few rows, short enough to split a hot key: one
 # that has a row for every second puts 14,400 of them into a slice.
 SLICE = 4 * HOUR
 
-# The most versions that a row looks through without narrowing them to its day first.
+# The most versions that a row looks through, and the periods to which more of them are narrowed.
 SHORT_HISTORY = 32
+_PERIODS = (DAY, 10 * MINUTE, SECOND, SECOND // 1000, 1)
 
 
 def interleave(
@@ -75,8 +77,9 @@ def point_in_time_join(
     A version is valid from `valid_from` up to but excluding `valid_to`, or for ever if that is
     null. Where versions overlap the greatest id wins; where none applies `version` is null.
 
-    Each row picks from one short list of candidates, so the join never multiplies rows. The list is
-    the key's whole history if all histories are short, and otherwise that of the row's day.
+    Each row picks from one short list of candidates, so the join never multiplies rows. Usually
+    that list is the key's whole history. If some history is too long, time is cut into ever finer
+    periods until each holds only a few versions.
     """
     start, end = F.unix_micros("valid_from").alias("start"), F.unix_micros("valid_to").alias("end")
     spans = (
@@ -84,28 +87,31 @@ def point_in_time_join(
         .groupBy(key, start, end)
         .agg(F.max(F.struct("id", *attributes)).alias("version"))
     )
-    at = F.unix_micros(instant)
-    dated, group = rows.withColumn("day", floor_to(at, DAY)), [key]
-    if greatest_of(spans.groupBy(key).count(), "count") > SHORT_HISTORY:
-        group = [key, "day"]
-        spans = _clipped_to_days(spans, dated.select(*group).distinct(), key)
+    at, placed, group = F.unix_micros(instant), rows, [key]
+    for length in _PERIODS:
+        if greatest_of(spans.groupBy(*group).count(), "count") <= SHORT_HISTORY:
+            break
+        group = [*group, f"_period_{length}"]
+        placed = placed.withColumn(group[-1], floor_to(at, length))
+        spans = write_out(_clipped(spans, placed.select(*group).distinct(), length))
+
+    def is_valid(span: Column) -> Column:
+        return (span["start"] <= at) & (span["end"].isNull() | (at < span["end"]))
 
     greatest_first = F.sort_array(F.collect_list(F.struct("version", "start", "end")), asc=False)
     candidates = spans.groupBy(*group).agg(greatest_first.alias("candidates"))
-    valid = F.filter(
-        "candidates", lambda span: (span["start"] <= at) & (at < F.ifnull(span["end"], at + 1))
-    )
-    joined = lookup(dated, candidates, group, "left")
-    return joined.select(*rows.columns, F.get(valid, 0)["version"].alias("version"))
+    version = F.get(F.filter("candidates", is_valid), 0)["version"]
+    return lookup(placed, candidates, group, "left").select(*rows.columns, version.alias("version"))
 
 
-def _clipped_to_days(spans: DataFrame, days: DataFrame, key: str) -> DataFrame:
-    """The spans within each `key` and `day`, where all that cover the whole day become one."""
+def _clipped(spans: DataFrame, periods: DataFrame, length: int) -> DataFrame:
+    """The spans within each of the `periods`, where all that cover a whole period become one."""
+    *enclosing, period = periods.columns
     return (
-        days.join(spans, key)
-        .withColumn("start", F.greatest("start", "day"))
-        .withColumn("end", F.least("end", F.col("day") + DAY))
+        periods.join(spans, enclosing)
+        .withColumn("start", F.greatest("start", period))
+        .withColumn("end", F.least("end", F.col(period) + length))
         .where(F.col("start") < F.col("end"))
-        .groupBy(key, "day", "start", "end")
+        .groupBy(*periods.columns, "start", "end")
         .agg(F.max("version").alias("version"))
     )

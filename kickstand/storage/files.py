@@ -36,17 +36,20 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small file so that readers see all of it or nothing; never replaces one."""
-        if self.exists(name):
-            raise FileExistsError(name)
-        target = self._child(name)
-        unfinished = self._path_type(target.getParent(), f"_{uuid.uuid4().hex}")
-        stream = self._files.create(unfinished, False)
+        unfinished = f"{name}.{uuid.uuid4().hex}.partial"
+        stream = self._files.create(self._child(unfinished), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if not self._files.rename(unfinished, target):
-            raise FileExistsError(name)
+        self.move(unfinished, name)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give a finished file or folder its final name; never replaces one."""
+        target = self._child(new_name)
+        self._files.mkdirs(target.getParent())
+        if self.exists(new_name) or not self._files.rename(self._child(name), target):
+            raise FileExistsError(new_name)
 
     def _child(self, name: str):
         return self._path_type(self._root, name)

@@ -4,15 +4,18 @@ Producers hand over rows with `topic`, `msg_key`, `msg_value` and `logged_at`. C
 same columns plus `log_offset`, which orders the messages of a key. Delivery is at least once.
 """
 
+import uuid
 from collections.abc import Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kickstand import schemas
+from kickstand.operators.frames import counted, literal_rows
 from kickstand.operators.ranking import number_rows
-from kickstand.storage.table import Layout, Table
+from kickstand.storage.files import Folder
 
 _KAFKA = "kafka://"
 _MESSAGE = schemas.TABLES["topic_messages"]
@@ -26,31 +29,46 @@ class MessageSink(Protocol):
 
 
 class FolderLog:
-    """Messages in Parquet files, for deployments without a broker.
+    """A topic as plain Parquet files, for deployments with a single producer and no broker.
 
-    `headers` declares further columns to keep beside each message.
+    Each publication is written aside and then moved in whole, under the name of its last offset, so
+    consumers never get a later message before an earlier one. `headers` declares further columns to
+    keep beside each message.
     """
 
     def __init__(self, spark: SparkSession, path: str, headers: str | None = None):
-        schema = f"{_MESSAGE}, {headers}" if headers else _MESSAGE
-        self.table = Table(spark, path, Layout("messages", schema, ("log_offset",)))
+        self.spark = spark
+        self.path = path
+        self.folder = Folder(spark, path)
+        self.schema = f"{_MESSAGE}, {headers}" if headers else _MESSAGE
 
     def publish(self, messages: DataFrame, order: Sequence[str]) -> DataFrame:
-        version = self.table.current()
-        last_offset = version.notes.get("last_offset", 0)
-        numbered = number_rows(messages, order, "log_offset")
-        draft = self.table.write(
-            numbered.withColumn("log_offset", F.col("log_offset") + last_offset)
+        last_offset = max(map(int, self.folder.names("messages")), default=0)
+        numbered, written = counted(
+            number_rows(messages, order, "log_offset")
+            .withColumn("log_offset", F.col("log_offset") + last_offset)
+            .to(StructType.fromDDL(self.schema))
         )
-        version.publish(draft, last_offset=last_offset + draft.row_count)
-        return self.table.read_folders(draft.folders.values()).select("msg_key")
+        aside = f"incoming/{uuid.uuid4().hex}"
+        numbered.write.parquet(f"{self.path}/{aside}")
+        if not written.get["rows"]:
+            return self._read([]).select("msg_key")
+        name = f"{last_offset + written.get['rows']:020d}"
+        self.folder.move(aside, f"messages/{name}")
+        return self._read([name]).select("msg_key")
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self._read(self.folder.names("messages"))
 
     def stream(self) -> DataFrame:
-        """All messages from the earliest on. A write that was stopped and repeated shows twice."""
-        return self.table.spark.readStream.schema(_MESSAGE).parquet(f"{self.table.path}/data/*")
+        """All messages from the earliest on."""
+        return self.spark.readStream.schema(_MESSAGE).parquet(f"{self.path}/messages/*")
+
+    def _read(self, publications: Sequence[str]) -> DataFrame:
+        if not publications:
+            return literal_rows(self.spark, [], self.schema)
+        paths = [f"{self.path}/messages/{name}" for name in publications]
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
 
 class KafkaLog:

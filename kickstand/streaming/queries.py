@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kickstand.parallel import concurrently
 from kickstand.plans.status.rollup import with_means
 from kickstand.sources.polls import TRACKED_FIELDS
 from kickstand.sources.tables import Tables
@@ -47,9 +48,14 @@ def live_status_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     Two streams run in turn: polls to messages, and messages to the snapshot table.
     """
     data = Tables(spark, data_dir)
-    warehouse = data.trial_warehouse(SNAPSHOTS)
+    warehouse = data.trial_warehouse()
+    topic, _ = concurrently(
+        spark,
+        lambda: _published_changes(data, warehouse),
+        lambda: data.import_into(warehouse, SNAPSHOTS),
+    )
     before = warehouse.table(SNAPSHOTS).current()
-    ingest_status(warehouse, _published_changes(data, warehouse).stream())
+    ingest_status(warehouse, topic.stream())
     return warehouse.table(SNAPSHOTS).current().read_beyond(before)
 
 

@@ -72,9 +72,10 @@ def ingest_status(
         known = KnownSnapshots.current(warehouse)
         with cached(decode_status(batch)) as deliveries:
             reports = deliveries.where(F.col("outcome") == "ok")
-            attempted, draft, rejected = concurrently(
+            # Counting first fills the cache, so that the steps below do not each decode the batch.
+            attempted = reports.count()
+            draft, rejected = concurrently(
                 warehouse.spark,
-                reports.count,
                 lambda: snapshots.write(new_reports(known, reports)),
                 lambda: quarantine_bad(warehouse, STATUS_TOPIC, deliveries),
             )

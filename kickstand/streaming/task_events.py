@@ -49,13 +49,14 @@ def consume_task_events(
     def handle(batch: DataFrame, _: str) -> None:
         stored = events.current()
         with cached(decode_task_events(batch)) as deliveries:
+            delivered = deliveries.count()
             inserted, rejected = concurrently(
                 warehouse.spark,
                 lambda: stored.commit(new_events(stored, deliveries)),
                 lambda: quarantine_bad(warehouse, TASK_TOPIC, deliveries),
             )
         events.compact()
-        log.info("%d task events inserted, %d bad", inserted, rejected)
+        log.info("%d task messages, %d inserted, %d bad", delivered, inserted, rejected)
 
     return consume(messages, warehouse, "task_events", handle, every)
 

@@ -86,13 +86,16 @@ def test_as_of_join_finds_the_nearest_row_within_reach(as_if_large, forward):
     ]
 
 
-@pytest.mark.parametrize("history", [SHORT_HISTORY // 2, SHORT_HISTORY * 2])
-def test_the_greatest_version_valid_at_a_time_wins(as_if_large, history):
-    random, rows = Random(history), events(9, HOUR)
+@pytest.mark.parametrize(
+    "history, step",
+    [(SHORT_HISTORY // 2, HOUR), (SHORT_HISTORY * 2, HOUR), (SHORT_HISTORY * 4, 1)],
+)
+def test_the_greatest_version_valid_at_a_time_wins(as_if_large, history, step):
+    random, rows = Random(history), events(9, step)
     versions = [("hot", -1, 0, None)]
     for version_id in range(history):
-        start = random.randrange(-90, 90) * HOUR
-        versions.append(("hot", version_id, start, start + random.randint(-2, 30) * HOUR))
+        start = random.randrange(-90, 90) * step
+        versions.append(("hot", version_id, start, start + random.randint(-2, 30) * step))
 
     def valid_at(key: str, at: int) -> int | None:
         started = [version for version in of_key(versions, key) if version[2] <= at]
