@@ -17,6 +17,8 @@ from kickstand.operators.frames import counted, literal_rows
 from kickstand.operators.ranking import number_rows
 from kickstand.storage.files import Folder
 
+MAX_BATCH_MESSAGES = 50_000_000
+
 _KAFKA = "kafka://"
 _MESSAGE = schemas.TABLES["topic_messages"]
 
@@ -88,11 +90,10 @@ class KafkaLog:
     def read(self) -> DataFrame:
         return from_kafka_records(self.spark.read.format("kafka").options(**self.from_start).load())
 
-    def stream(self, max_batch_messages: int | None = None) -> DataFrame:
+    def stream(self, max_batch_messages: int = MAX_BATCH_MESSAGES) -> DataFrame:
+        """All messages from the earliest on; a backlog is worked off in bounded batches."""
         reader = self.spark.readStream.format("kafka").options(**self.from_start)
-        if max_batch_messages:
-            reader = reader.option("maxOffsetsPerTrigger", max_batch_messages)
-        return from_kafka_records(reader.load())
+        return from_kafka_records(reader.option("maxOffsetsPerTrigger", max_batch_messages).load())
 
 
 def open_topic(spark: SparkSession, address: str, topic: str) -> FolderLog | KafkaLog:

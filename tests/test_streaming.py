@@ -151,8 +151,9 @@ def test_the_current_status_never_goes_back(data, warehouse):
         ]
     )
     for messages in in_three(MESSAGES):
-        stream = data.add(topic_messages=messages).stream("topic_messages")
-        keep_current_status(warehouse, stream, data.snapshots)
+        data.add(topic_messages=messages[:50]).add(topic_messages=messages[50:])
+        stream = data.stream("topic_messages", max_batch_files=1)
+        assert len(keep_current_status(warehouse, stream, data.snapshots).recentProgress) > 1
     assert_same_rows(
         warehouse.read(CURRENT_STATUS).toArrow(), stated("stream_current_status", data.data_dir)
     )
