@@ -4,6 +4,8 @@ The result is that of taking the pairs within reach by distance, then by the rec
 then by the donor's id, and letting each pair move as much as both sides have left.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -11,33 +13,65 @@ from kickstand.functions.clock import floor_div
 from kickstand.operators.frames import greatest_of
 from kickstand.operators.ranking import with_overall_total
 from kickstand.operators.sequences import before_this
-from kickstand.operators.spatial import pairs_within
-from kickstand.scratch import materialize
+from kickstand.operators.spatial import most_per_cell, pairs_within, search_radii
+from kickstand.scratch import materialize, write_out
 
 # With more members than this at one place, they are paired as queues instead of one by one.
 MAX_PER_PLACE = 32
+# With more than this in one grid cell as wide as the reach, short distances are settled first.
+MAX_PER_CELL = 1000
 
 _SWEEPS_PER_CHECK = 3
 _UNITS_PER_BLOCK = 256
 
 
 def allocate_nearest_first(
-    receivers: DataFrame, donors: DataFrame, metres: int, max_per_place: int = MAX_PER_PLACE
+    receivers: DataFrame,
+    donors: DataFrame,
+    metres: int,
+    max_per_place: int = MAX_PER_PLACE,
+    max_per_cell: int = MAX_PER_CELL,
 ) -> DataFrame:
     """The `amount` that each donor gives each receiver, where it gives any, and their `metres`.
 
     Receivers have `receiver_id`, `place`, a unique `priority` and their `need`. Donors have
     `donor_id`, `other_place` and what they can `spare`.
+
+    In a dense area most members are done after their very nearest pairs. So if there is one, the
+    reach grows step by step, and only those who are not done yet are paired any further.
     """
     receivers, donors = receivers.where(F.col("need") > 0), donors.where(F.col("spare") > 0)
-    places = receivers.select("place").union(donors.select("other_place"))
-    if greatest_of(places.groupBy("place").count(), "count") > max_per_place:
+    moves = []
+    if most_per_cell(_places(receivers, donors), metres) > max_per_cell:
+        for reach in reversed(search_radii(metres)[1:]):
+            moves.append(write_out(_allocate_within(receivers, donors, reach, max_per_place)))
+            receivers = _not_done(receivers, moves[-1], "receiver_id", "need")
+            donors = _not_done(donors, moves[-1], "donor_id", "spare")
+    moves.append(_allocate_within(receivers, donors, metres, max_per_place))
+    return reduce(DataFrame.union, moves)
+
+
+def _allocate_within(
+    receivers: DataFrame, donors: DataFrame, metres: int, max_per_place: int
+) -> DataFrame:
+    if greatest_of(_places(receivers, donors).groupBy("place").count(), "count") > max_per_place:
         moves = _settle_queues(receivers, donors, metres)
     else:
         moves = _settle(pairs_within(receivers, donors, metres))
     return moves.select("receiver_id", "donor_id", "metres", "amount")
 
 
+def _places(receivers: DataFrame, donors: DataFrame) -> DataFrame:
+    return receivers.select("place").union(donors.select("other_place"))
+
+
+def _not_done(members: DataFrame, moves: DataFrame, key: str, left: str) -> DataFrame:
+    """The members that have something `left` after the moves, reduced by what they moved."""
+    moved = moves.groupBy(key).agg(F.sum("amount").alias("moved"))
+    reduced = members.join(moved, key, "left").withColumn(left, F.col(left) - F.zeroifnull("moved"))
+    return write_out(reduced.where(F.col(left) > 0).drop("moved"))
+
+
 def _receivers_view() -> WindowSpec:
     return Window.partitionBy("receiver_id").orderBy("metres", "donor_id")
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kickstand.functions.geo import metres_between, position
+from kickstand.operators.frames import greatest_of
 from kickstand.operators.graph import connected_components
 from kickstand.operators.ranking import top_per_key
 from kickstand.operators.skew import lookup
@@ -22,6 +23,11 @@ def search_radii(metres: int) -> list[int]:
     return [metres, *search_radii(metres // 4)] if metres >= 8 else [metres]
 
 
+def most_per_cell(rows: DataFrame, metres: int) -> int:
+    """How crowded it gets: the most rows whose `place` lies in one cell that is `metres` wide."""
+    return greatest_of(_in_cell(rows, "place", F.lit(metres)).groupBy(*_CELL).count(), "count")
+
+
 def pairs_within(left: DataFrame, right: DataFrame, metres: int) -> DataFrame:
     """Every left and right row at most `metres` apart, with that distance."""
     radius = F.lit(metres)

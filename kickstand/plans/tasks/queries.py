@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kickstand.operators.frames import greatest_of
 from kickstand.plans.status.availability import episodes
-from kickstand.plans.tasks import intake, relay, reports
+from kickstand.plans.tasks import intake, outcomes, relay, reports
 from kickstand.sources.tables import Tables
 from kickstand.storage.topics import FolderLog
 from kickstand.storage.warehouse import OUTBOX, TASKS
@@ -108,14 +108,14 @@ def task_outcome_check(spark: SparkSession, data_dir: str) -> DataFrame:
     `bikes_moved` is positive where the stock changed in the direction that the task intended.
     """
     data = Tables(spark, data_dir)
-    return reports.task_outcomes(data.tasks, data.snapshots)
+    return outcomes.task_outcomes(data.tasks, data.snapshots)
 
 
 def open_task_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work waiting for each region's crews, as of the newest task."""
     data = Tables(spark, data_dir)
     now = greatest_of(data.tasks, F.unix_micros("created_at"))
-    return reports.open_workload(data.tasks, data.stations, now)
+    return outcomes.open_workload(data.tasks, data.stations, now)
 
 
 def dockout_task_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,4 +125,4 @@ def dockout_task_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     stations that the planning overlooks.
     """
     data = Tables(spark, data_dir)
-    return reports.dockout_responses(episodes(data.snapshots), data.tasks)
+    return outcomes.dockout_responses(episodes(data.snapshots), data.tasks)

@@ -50,25 +50,7 @@ def bikes_in_use(trips: DataFrame) -> DataFrame:
     The count of rides under way is a running total over the whole network. It is followed within
     each minute separately, and the minutes are then stacked on top of each other.
     """
-    ends = [
-        F.struct(wall_micros(time).alias("at"), F.lit(change).alias("change"))
-        for time, change in (("started_at", 1), ("ended_at", -1))
-    ]
-    events = trips.where(F.col("ended_at") > F.col("started_at")).select(F.inline(F.array(*ends)))
-    moments = events.groupBy("at").agg(
-        F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("started")
-    )
-    in_minute = so_far(Window.partitionBy("minute").orderBy("at"))
-    rising = moments.withColumn("minute", floor_to("at", MINUTE)).withColumn(
-        "rise", F.sum("change").over(in_minute)
-    )
-    minutes = rising.groupBy("minute").agg(
-        F.sum("started").alias("started"),
-        F.sum("change").alias("change"),
-        F.sum(F.when(F.col("at") % HOUR == 0, F.col("change")).otherwise(0)).alias("on_the_hour"),
-        F.max("rise").alias("rise"),
-        F.max_by("at", F.struct("rise", -F.col("at"))).alias("peak_at"),
-    )
+    minutes = _minutes_on_the_road(trips.where(F.col("ended_at") > F.col("started_at")))
     stacked = with_overall_total(minutes, ["minute"], F.col("change"), "in_use_after")
     in_use_before = F.col("in_use_after") - F.col("change")
     peak = in_use_before + F.col("rise")
@@ -87,3 +69,28 @@ def bikes_in_use(trips: DataFrame) -> DataFrame:
         F.greatest("peak", "in_use_at_start").alias("peak_in_use"),
         wall_from_micros(peak_at).alias("peak_at"),
     )
+
+
+def _minutes_on_the_road(trips: DataFrame) -> DataFrame:
+    """Per minute: the net `change` in rides under way, and their greatest `rise` and its time."""
+    ends = [
+        F.struct(wall_micros(time).alias("at"), F.lit(change).alias("change"))
+        for time, change in (("started_at", 1), ("ended_at", -1))
+    ]
+    in_minute = so_far(Window.partitionBy("minute").orderBy("at"))
+    on_the_hour = F.when(F.col("at") % HOUR == 0, F.col("change")).otherwise(0)
+    return (
+        trips.select(F.inline(F.array(*ends)))
+        .groupBy("at")
+        .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("started"))
+        .withColumn("minute", floor_to("at", MINUTE))
+        .withColumn("rise", F.sum("change").over(in_minute))
+        .groupBy("minute")
+        .agg(
+            F.sum("started").alias("started"),
+            F.sum("change").alias("change"),
+            F.sum(on_the_hour).alias("on_the_hour"),
+            F.max("rise").alias("rise"),
+            F.max_by("at", F.struct("rise", -F.col("at"))).alias("peak_at"),
+        )
+    )

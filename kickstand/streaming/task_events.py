@@ -11,7 +11,7 @@ from kickstand.operators.merge import absent_rows
 from kickstand.operators.ranking import first_per_key
 from kickstand.operators.temporal import as_of_join
 from kickstand.parallel import concurrently
-from kickstand.plans.tasks.reports import TASK_WINDOW
+from kickstand.plans.tasks.outcomes import TASK_WINDOW
 from kickstand.schemas import TASK_TOPIC
 from kickstand.scratch import cached, materialize
 from kickstand.sources.messages import decode_task_events

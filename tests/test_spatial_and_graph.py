@@ -77,8 +77,12 @@ def test_the_walk_settles_despite_a_hub_a_cycle_a_trap_and_dead_ends(as_if_large
     assert found == pytest.approx(steady_shares(edges), rel=0.001)
 
 
-@pytest.mark.parametrize("seed, max_per_place", [(1, 1000), (1, 1), (2, 1)])
-def test_allocation_equals_taking_the_pairs_in_turn(spark, seed, max_per_place):
+@pytest.mark.parametrize(
+    "seed, max_per_place, max_per_cell",
+    [(1, 1000, 1000), (1, 1, 1000), (2, 1, 1000), (3, 1000, 1)],
+    ids=["pair by pair", "in queues", "in queues with fewer donor places", "by growing reach"],
+)
+def test_allocation_equals_taking_the_pairs_in_turn(spark, seed, max_per_place, max_per_cell):
     random = Random(seed)
     # On a lattice at the equator many different pairs of places are equally far apart.
     lattice = [(0.003 * north, 0.003 * east) for north in range(3) for east in range(5)]
@@ -102,5 +106,6 @@ def test_allocation_equals_taking_the_pairs_in_turn(spark, seed, max_per_place):
         located(spark, donors, "donor_id int, spare bigint", "other_place"),
         800,
         max_per_place,
+        max_per_cell,
     )
     assert rows_of(moves) == greedy_moves(pairs)
