@@ -226,6 +226,11 @@ def demand_history(warehouse: Warehouse, station: str) -> DataFrame:
     return mart.demand_history(warehouse.read(mart.DEMAND), station).orderBy("position")
 
 
+def list_unused(warehouse: Warehouse) -> list[dict]:
+    """Print the folders that no table uses any more and that may be expired while no job runs."""
+    return [{"folder": folder} for folder in warehouse.unused_folders()]
+
+
 def list_queries() -> list[dict]:
     """Print the name and purpose of every query."""
     return [
@@ -287,6 +292,7 @@ COMMANDS = (
     list_stations,
     status_history,
     demand_history,
+    list_unused,
     list_queries,
     run_query,
     run_sql,

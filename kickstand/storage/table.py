@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping
 from contextlib import suppress
 from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -148,7 +149,10 @@ class Table:
         self.path = path
         self.layout = layout
         self.folder = Folder(spark, path)
-        self.schema = StructType.fromDDL(layout.schema)
+
+    @cached_property
+    def schema(self) -> StructType:
+        return StructType.fromDDL(self.layout.schema)
 
     def current(self) -> Version:
         """The newest version, found by probing numbers instead of listing a long history."""
@@ -189,8 +193,7 @@ class Table:
         row_count = observation.get["rows"]
         if not split_by:
             return Draft({_WHOLE_TABLE: target} if row_count else {}, row_count)
-        written = [name for name in self.folder.names(target) if "=" in name]
-        return Draft({name.partition("=")[2]: f"{target}/{name}" for name in written}, row_count)
+        return Draft(self._partition_folders(target), row_count)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that `rows` fall into."""
@@ -229,16 +232,15 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders outside the current version, which an operator may expire once no job runs."""
+        written = []
+        for write in self.folder.names("data"):
+            written += self._partition_folders(f"data/{write}").values() or [f"data/{write}"]
         in_use = self.current().all_folders()
-        writes = [f"data/{name}" for name in self.folder.names("data")]
-        if self.layout.partitioning:
-            writes = [
-                f"{write}/{name}"
-                for write in writes
-                for name in self.folder.names(write)
-                if "=" in name
-            ]
-        return [f"{self.path}/{folder}" for folder in writes if folder not in in_use]
+        return [f"{self.path}/{folder}" for folder in written if folder not in in_use]
+
+    def _partition_folders(self, write: str) -> dict[str, str]:
+        names = [name for name in self.folder.names(write) if "=" in name]
+        return {name.partition("=")[2]: f"{write}/{name}" for name in names}
 
     def _distribute(self, rows: DataFrame, split_by: list[str]) -> DataFrame:
         """Gather each partition in few tasks. Rebalancing splits any that are too large."""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kickstand import schemas
 from kickstand.functions.clock import month_start, utc_date
+from kickstand.storage.files import Folder
 from kickstand.storage.table import Layout, Partitioning, Table
 
 
@@ -88,3 +89,10 @@ class Warehouse:
         if version.number:
             return 0
         return version.commit(version.read().unionByName(rows, allowMissingColumns=True))
+
+    def unused_folders(self) -> list[str]:
+        """The replaced and abandoned folders of all tables. Their columns play no role in that."""
+        names = Folder(self.spark, self.root).names()
+        tables = [self.table(Layout(name, schema="", key=())) for name in names]
+        written = [table for table in tables if table.current().number]
+        return [folder for table in written for folder in table.unused_folders()]

@@ -55,12 +55,14 @@ def test_a_row_that_moves_leaves_its_partition_and_spares_the_others(table, parc
     assert table.current().folders["c"] == before.folders["c"]
 
 
-def test_a_stopped_write_changes_nothing_and_is_listed_as_unused(table, parcels):
+def test_a_stopped_write_changes_nothing_and_is_listed_as_unused(warehouse, table, parcels):
     table.overwrite(parcels((1, "a")))
     with stopping_before(PARCELS):
         table.overwrite(parcels((2, "b")))
     assert rows_of(table.read()) == [(1, "a")]
-    assert [Path(folder).name for folder in table.unused_folders()] == ["part=b"]
+    warehouse.table(Layout("whole", PARCELS.schema, PARCELS.key)).overwrite(table.read())
+    Path(warehouse.path("no_table", "data", "kept")).mkdir(parents=True)
+    assert [Path(folder).name for folder in warehouse.unused_folders()] == ["part=b"]
 
 
 def test_a_reader_keeps_its_rows_while_the_table_is_replaced(table, parcels):
