@@ -2,6 +2,7 @@
 
 import sys
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -79,42 +80,49 @@ class _District:
 
     def drive(self, routes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Legs, arrival times and loads after each stop, for one route per row."""
-        legs = self.between[np.insert(routes[:, :-1], 0, self.yard, axis=1), routes]
+        origins = np.column_stack([np.full(len(routes), self.yard), routes[:, :-1]])
+        legs = self.between[origins, routes]
         stopping = np.arange(routes.shape[1]) * self.van.minutes_per_stop
         arrivals = legs.cumsum(axis=1) / self.van.metres_per_minute + stopping
         gained = self.loaded[routes].cumsum(axis=1)
-        starting_load = np.maximum(-gained.min(axis=1, keepdims=True), 0)
+        starting_load = -gained.min(axis=1, keepdims=True, initial=0)
         return legs, arrivals, starting_load + gained
 
-    def cheapest_insertion(self, route: np.ndarray, task: int) -> tuple[float, np.ndarray]:
-        """The fewest metres that a task adds to a route, infinite if it fits nowhere, and how."""
-        options = np.array([np.insert(route, spot, task) for spot in range(len(route), -1, -1)])
-        legs, arrivals, loads = self.drive(options)
-        heaviest = np.maximum(loads, loads - self.loaded[options]).max(axis=1)
-        feasible = (heaviest <= self.van.capacity) & (arrivals <= self.due[options]).all(axis=1)
-        legs_before, _, _ = self.drive(route[None])
-        added = np.where(feasible, legs.sum(axis=1) - legs_before.sum(), np.inf)
-        return added.min(), options[added.argmin()]
+    def metres(self, routes: np.ndarray) -> np.ndarray:
+        """The length of each route; infinite if it overloads the van or makes a stop late."""
+        legs, arrivals, loads = self.drive(routes)
+        fits = np.maximum(loads, loads - self.loaded[routes]) <= self.van.capacity
+        feasible = (fits & (arrivals <= self.due[routes])).all(axis=1)
+        return np.where(feasible, legs.sum(axis=1), np.inf)
+
+    def with_task(self, routes: list[np.ndarray], task: int) -> list[np.ndarray]:
+        """The routes with a task where it adds the fewest metres, or else in a van of its own."""
+        least, best = np.inf, [*routes, np.array([task])]
+        for number, route in enumerate(routes):
+            stops = np.arange(len(route) + 1)
+            spots = stops[::-1, None]
+            options = np.append(route, task)[np.where(stops == spots, -1, stops - (stops > spots))]
+            added = self.metres(options) - self.metres(route[None])
+            if added.min() < least:
+                least, best = added.min(), list(routes)
+                best[number] = options[added.argmin()]
+        return best
 
 
 def route_district(tasks: pd.DataFrame, van: Van) -> pd.DataFrame:
     """Route one district's tasks by cheapest insertion, most urgent first.
 
     A task goes where it adds the least driving without overloading a van, overrunning its shift or
-    making a stop late; if there is no such spot it gets a van of its own. Vans set out from the
-    district's most central stop, loaded with just the bikes their route needs.
+    making a stop late. Once all are placed, each is taken out and placed once more. Vans set out
+    from the district's most central stop, loaded with just the bikes their route needs.
     """
     tasks = tasks.sort_values(["deadline_minute", "task_id"], ignore_index=True)
     district = _District(tasks, van)
-    routes: list[np.ndarray] = []
-    for task in range(len(tasks)):
-        offers = [district.cheapest_insertion(route, task) for route in routes]
-        costs = [cost for cost, _ in offers]
-        if np.isfinite(costs).any():
-            best = int(np.argmin(costs))
-            routes[best] = offers[best][1]
-        else:
-            routes.append(np.array([task]))
+    routes = reduce(district.with_task, tasks.index, [])
+    for task in tasks.index:
+        others = [route[route != task] for route in routes if (route != task).any()]
+        if all(np.isfinite(district.metres(route[None])) for route in others):
+            routes = district.with_task(others, task)
 
     planned = []
     for van_no, route in enumerate(routes, 1):
