@@ -5,10 +5,11 @@ WITH listed AS (
 ), read AS (
     SELECT *, json_extract_string(record, '$.station_id') AS station_id, list_transform(
         json_extract(record, ['$.num_bikes_available', '$.num_docks_available', '$.last_reported']),
-        lambda raw: try_cast(raw::VARCHAR AS DOUBLE)
-    ) AS numbers
+        lambda raw: if(
+            try_cast(raw::VARCHAR AS DOUBLE) % 1 = 0, try_cast(raw::VARCHAR AS BIGINT), NULL
+        )
+    ) AS tracked
     FROM listed
 )
-SELECT *, list_transform(numbers, lambda n: if(n = floor(n), try_cast(n AS BIGINT), NULL)) AS tracked
 FROM read
 QUALIFY record_no = max(record_no) OVER (PARTITION BY poll_id, station_id)

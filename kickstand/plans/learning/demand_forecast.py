@@ -30,9 +30,9 @@ def forecast_last_week(trips: DataFrame, weather: DataFrame, zone: str = CITY_ZO
     over all training hours.
     """
     hours = materialize(citywide_hours(trips))
-    day = F.col("hour").cast("date").alias("day")
+    day = F.unix_date(F.col("hour").cast("date")).alias("day")
     last_days = hours.select(day).distinct().orderBy(F.desc("day")).take(TEST_DAYS)
-    test_days = F.lit([row.day for row in last_days]).cast("array<date>")
+    test_days = F.lit([row.day for row in last_days]).cast("array<int>")
     in_training = day < F.array_min(test_days)
     all_rides, training_hours = hours.where(in_training).agg(F.sum("rides"), F.count("*")).first()
 
@@ -52,7 +52,7 @@ def forecast_last_week(trips: DataFrame, weather: DataFrame, zone: str = CITY_ZO
         .agg(F.sum("own_slot_rides").alias("own_rides"))
         .withColumn("day", F.explode(test_days))
         .withColumn("number", F.explode(F.sequence(F.lit(0), F.lit(23))))
-        .withColumn("hour", at_hour("day", "number"))
+        .withColumn("hour", at_hour(F.date_from_unix_date("day"), "number"))
         # There is one citywide row per test hour.
         .join(F.broadcast(city.where(~in_training)), "hour")
         .join(by_slot, ["station_id", "slot"], "left")

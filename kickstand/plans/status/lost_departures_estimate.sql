@@ -1,6 +1,6 @@
 WITH hours AS (
     SELECT *, unnest(range(
-        epoch_us(started_at) // 3600000000 * 3600000000, epoch_us(ended_at), 3600000000
+        epoch_us(date_trunc('hour', started_at)), epoch_us(ended_at), 3600000000
     )) AS hour_start
     FROM {{ dockout_episodes }}
     WHERE kind = 'empty'

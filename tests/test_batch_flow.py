@@ -6,6 +6,7 @@ from kickstand.months import Month
 from kickstand.plans.batch.flow import BatchFlow, MonthReport
 from kickstand.plans.demand.incremental import apply_changes, refresh_mart
 from kickstand.plans.demand.mart import DEMAND, demand, demand_in_local_time
+from kickstand.plans.demand.queries import staging_models_build
 from kickstand.plans.trips.loading import QUARANTINED_RIDES
 from kickstand.plans.weather.backfill import QUARANTINED_ANSWERS, backfill_weather
 from kickstand.sources.trip_files import ArchiveLines
@@ -16,6 +17,7 @@ from tests.builders import (
     csv_file,
     minute,
     rows_of,
+    snapshot,
     stopping_before,
     trip,
     utc,
@@ -122,6 +124,16 @@ def test_the_last_weather_entry_wins_and_loaded_at_stays(data, warehouse):
     assert quarantined == [(3, "missing_list"), (4, "bad_json")]
 
 
+def test_the_staging_models_are_published_without_load_bookkeeping(spark, data):
+    data.add(
+        trips=[trip("a")], station_status_snapshots=[snapshot("a")], weather_hourly=[weather(NOON)]
+    )
+    staging_models_build(spark, data.data_dir)
+    for view in ("stg_trips", "stg_station_status_snapshots", "stg_weather_hourly"):
+        assert spark.table(view).count() == 1
+        assert not {"loaded_at", "ingested_at", "last_reported"} & set(spark.table(view).columns)
+
+
 def test_each_side_of_a_trip_counts_in_its_own_hour(data):
     data.add(
         trips=[trip("crossing", "2025-01-10 08:55"), trip("undocked", end_station_id=None)],

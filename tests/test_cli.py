@@ -7,15 +7,23 @@ import pytest
 
 from kickstand.catalog import QUERIES
 from kickstand.cli import main
+from kickstand.storage.warehouse import OUTBOX
+from kickstand.streaming.current_status import CURRENT_STATUS
+from kickstand.streaming.feed_health import FEED_HEALTH
+from kickstand.streaming.silence_alerts import SILENCE_ALERTS
+from kickstand.streaming.task_events import TASK_EVENTS
 from tests.builders import (
     HEADER,
+    csv_file,
     csv_line,
+    event,
     minute,
     poll,
     record,
     station_fetch,
     task_request,
     trip,
+    values_of,
     weather_fetch,
 )
 
@@ -91,6 +99,30 @@ def test_from_polls_to_a_relayed_task(run, data, warehouse):
     assert run("archive-snapshots --warehouse") == [{"archived_days": []}]
 
 
+def test_the_smaller_consumers_each_keep_their_table(run, data, warehouse):
+    polls = [poll(at, [record("a", minute(at)), record("b")]) for at in (0, 15, 30)]
+    data.add(status_polls=polls, outbox=[event(1)]).import_into(warehouse, OUTBOX)
+    run("publish-changes --warehouse --data --topics")
+    run("watch-feeds --warehouse --data")
+    for command in ("relay-outbox", "consume-tasks", "track-status", "watch-silences"):
+        run(f"{command} --warehouse --topics")
+    assert values_of(warehouse.read(FEED_HEALTH), "polls") == [1, 1, 1]
+    assert values_of(warehouse.read(TASK_EVENTS), "outbox_id") == [1]
+    assert values_of(warehouse.read(CURRENT_STATUS), "observed_at") == [minute(0), minute(30)]
+    assert values_of(warehouse.read(SILENCE_ALERTS), "station_id") == ["b"]
+    assert any(row["folder"].endswith("state=pending") for row in run("list-unused --warehouse"))
+
+
+def test_the_whole_batch_flow_runs_and_results_can_be_saved(spark, run, data, tmp_path):
+    data.add(trip_csv_lines=csv_file(1, trip("a")))
+    assert all(test["passed"] for test in run("refresh-demand --warehouse --data --lake"))
+    saved = tmp_path / "saved"
+    assert run(
+        f"run-sql --warehouse --statement 'TABLE station_hourly_demand' --output {saved}"
+    ) == []
+    assert values_of(spark.read.parquet(str(saved)), "net_flow") == [-1, 1]
+
+
 def test_every_query_is_listed_with_a_purpose(run):
     listed = run("list-queries")
     assert [query["name"] for query in listed] == list(QUERIES)

@@ -116,6 +116,12 @@ def test_the_forecast_needs_neither_weather_nor_a_training_weekend(spark, data):
     assert predicted.sum() == pytest.approx(7, rel=0.01)
 
 
+@pytest.mark.parametrize("starts", [[], ["0001-01-02", "2025-01-10", "9999-12-31"]])
+def test_without_a_training_day_nothing_is_forecast(spark, data, starts):
+    data.add(trips=[trip(start, start) for start in starts])
+    assert queries.hourly_demand_forecast(spark, data.data_dir).isEmpty()
+
+
 def test_usage_clusters_are_tight(spark, sample_dir):
     starts = run_sql("SELECT start_station_id, hour(started_at) AS hour FROM trips", sample_dir)
     counts = pd.crosstab(*(column.to_pandas() for column in starts.columns))
