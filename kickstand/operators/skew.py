@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kickstand.scratch import materialize
@@ -17,6 +17,10 @@ DEFAULT_ROWS_PER_LANE = 1_000_000
 _MAX_BROADCAST_KEYS = 1_000_000
 
 
+def rows_per_lane(spark: SparkSession) -> int:
+    return int(spark.conf.get(ROWS_PER_LANE_SETTING, str(DEFAULT_ROWS_PER_LANE)))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's size estimate lies within the session's broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -36,6 +40,25 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
 def salt_hot_keys(
     rows: DataFrame, partners: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Count the keys of `rows`, then `deal_into_lanes`."""
+    hot = None if is_small(rows) else hot_keys(rows.groupBy(*keys).count(), keys, "count")
+    return deal_into_lanes(rows, partners, keys, hot)
+
+
+def hot_keys(sizes: DataFrame, keys: Sequence[str], size: str) -> DataFrame | None:
+    """The hash and lane count of every key whose `size` needs several lanes; None if none does."""
+    lanes = F.ceil(F.col(size) / rows_per_lane(sizes.sparkSession))
+    per_hash = sizes.where(lanes > 1).groupBy(F.xxhash64(*keys).alias("_key"))
+    hot = materialize(per_hash.agg(F.max(lanes).alias("_lanes")))
+    found = hot.count()
+    if not found:
+        return None
+    return F.broadcast(hot) if found <= _MAX_BROADCAST_KEYS else hot
+
+
+def deal_into_lanes(
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], hot: DataFrame | None
 ) -> tuple[DataFrame, DataFrame]:
     """Add column `LANE` to both sides so that no key and lane holds too many `rows`.
 
@@ -43,7 +66,6 @@ def salt_hot_keys(
     copied into each of them. All other keys keep a single lane. The lane is a hash of the row, so
     a task that runs again after a failure deals the same way.
     """
-    hot = None if is_small(rows) else _hot_keys(rows, keys)
     if hot is None:
         only_lane = F.lit(0).cast("bigint")
         return rows.withColumn(LANE, only_lane), partners.withColumn(LANE, only_lane)
@@ -58,15 +80,3 @@ def salt_hot_keys(
         with_lane_count(rows).select(*rows.columns, dealt.alias(LANE)),
         with_lane_count(partners).select(*partners.columns, every_lane.alias(LANE)),
     )
-
-
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The hash and lane count of every key that needs several lanes; None if no key does."""
-    limit = int(rows.sparkSession.conf.get(ROWS_PER_LANE_SETTING, str(DEFAULT_ROWS_PER_LANE)))
-    lanes = F.ceil(F.count(F.lit(1)) / limit).alias("_lanes")
-    per_key = rows.groupBy(F.xxhash64(*keys).alias("_key")).agg(lanes)
-    hot = materialize(per_key.where(F.col("_lanes") > 1))
-    found = hot.count()
-    if not found:
-        return None
-    return F.broadcast(hot) if found <= _MAX_BROADCAST_KEYS else hot
