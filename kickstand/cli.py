@@ -5,7 +5,7 @@ import inspect
 import json
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from kickstand.catalog import QUERIES
 from kickstand.commands import COMMANDS, LIVE_VIEWS, ModelTestsFailed
 from kickstand.plans.stations.pages import StationNotFound
+from kickstand.plans.tasks.relay import RelayTimeout
 from kickstand.session import build_session
 from kickstand.sources.tables import Tables
 from kickstand.sources.trip_files import LandedFiles
 from kickstand.storage.lake import TripLake
-from kickstand.storage.table import retry_on_conflict
+from kickstand.storage.staging import retry_on_conflict
 from kickstand.storage.warehouse import Warehouse
+from kickstand.streaming.runner import Pace
 
 _OPTIONS = {
     "warehouse": {"help": "root folder of the warehouse tables"},
@@ -33,7 +35,11 @@ _OPTIONS = {
     "keep_days": {"type": int, "help": "days that stay live (default: %(default)s)"},
     "every": {"help": "keep running at this interval, such as '30 seconds'"},
     "view": {"choices": tuple(LIVE_VIEWS), "nargs": "*", "help": "live views to keep current"},
-    "batch_size": {"type": int, "help": "events sent before marking (default: %(default)s)"},
+    "batch_rows": {"type": int, "help": "rows per batch; more are deferred (default: %(default)s)"},
+    "timeout": {"type": float, "help": "seconds of refusals before failing (default: %(default)s)"},
+    "label": {"help": "name of the import; one that is done is not repeated (default: %(default)s)"},
+    "start": {"help": "first instant, as ISO 8601; UTC unless it names an offset"},
+    "end": {"help": "instant before which the range ends"},
     "station": {"help": "station id; for demand, the station number that trips use"},
     "cursor": {"help": "next_cursor of the previous page"},
     "size": {"type": int, "help": "rows per page, from 1 to 200 (default: %(default)s)"},
@@ -55,7 +61,10 @@ def build_parser() -> argparse.ArgumentParser:
         name, purpose = command.__name__.replace("_", "-"), command.__doc__
         subparser = subparsers.add_parser(name, help=purpose, description=purpose)
         subparser.set_defaults(command=command)
-        for option in inspect.signature(command).parameters.values():
+        options = dict(inspect.signature(command).parameters)
+        if options.pop("pace", None):
+            options |= inspect.signature(Pace).parameters
+        for option in options.values():
             subparser.add_argument(
                 f"--{option.name.replace('_', '-')}",
                 required=option.default is option.empty,
@@ -66,7 +75,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run a command; returns 1 if it refused its input or found failing model tests."""
+    """Run a command; returns 1 if it refused its input, timed out or found failing model tests."""
     options = vars(build_parser().parse_args(arguments))
     command = options.pop("command")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
@@ -74,19 +83,21 @@ def main(arguments: Sequence[str] | None = None) -> int:
     for name, open_folder in _FOLDERS.items():
         if options.get(name):
             options[name] = open_folder(build_session(), options[name])
+    if "every" in options:
+        options["pace"] = Pace(*map(options.pop, Pace._fields))
     try:
         _print(retry_on_conflict(lambda: command(**options)))
-    except (ValueError, AnalysisException, StationNotFound, ModelTestsFailed) as error:
+    except (ValueError, AnalysisException, StationNotFound, ModelTestsFailed, RelayTimeout) as error:
         print(f"kickstand: {error}", file=sys.stderr)
         return 1
     return 0
 
 
-def _print(result: DataFrame | list[dict] | dict | None) -> None:
+def _print(result: DataFrame | Iterable[dict] | dict | None) -> None:
     if isinstance(result, DataFrame):
         lines = result.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
         for (line,) in lines.toLocalIterator():
             print(line)
     elif result is not None:
-        for record in result if isinstance(result, list) else [result]:
-            print(json.dumps(record))
+        for record in [result] if isinstance(result, dict) else result:
+            print(json.dumps(record), flush=True)

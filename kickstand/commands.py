@@ -5,28 +5,34 @@ printed as JSON lines. Every job is idempotent, so a scheduler may simply retry
 """
 
 import inspect
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import partial
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kickstand.catalog import QUERIES
+from kickstand.functions.clock import micros_of
 from kickstand.months import Month
 from kickstand.operators.paging import DEFAULT_PAGE_SIZE
+from kickstand.parallel import concurrently
 from kickstand.plans.batch.flow import BatchFlow, check_models
 from kickstand.plans.demand import incremental, mart
 from kickstand.plans.demand.sql_views import publish_warehouse
 from kickstand.plans.learning import dockout_model
 from kickstand.plans.learning.features import FEATURES, feature_rows
+from kickstand.plans.quality.imports import import_checked
 from kickstand.plans.rebalancing import proposals
 from kickstand.plans.stations import pages, refresh
 from kickstand.plans.status import retention
-from kickstand.plans.status.timeline import latest_ingest
-from kickstand.plans.tasks import intake, relay
+from kickstand.plans.status.timeline import MAX_SILENCE
+from kickstand.plans.tasks import completion, intake, relay
 from kickstand.schemas import STATUS_TOPIC, TASK_TOPIC
 from kickstand.sources.tables import Tables
 from kickstand.sources.trip_files import ArchiveLines, LandedFiles
 from kickstand.storage.lake import TripLake
+from kickstand.storage.snapshots import StoredSnapshots
 from kickstand.storage.topics import open_topic
 from kickstand.storage.warehouse import (
     OPEN,
@@ -39,7 +45,9 @@ from kickstand.storage.warehouse import (
 )
 from kickstand.streaming import change_feed, feed_health, silence_alerts, task_events, views
 from kickstand.streaming.current_status import keep_current_status
+from kickstand.streaming.runner import Pace
 from kickstand.streaming.status_consumer import ingest_status
+from kickstand.streaming.task_requests import follow_requests
 
 # The views that the status consumer can keep, each built from its warehouse.
 LIVE_VIEWS = {
@@ -49,6 +57,7 @@ LIVE_VIEWS = {
     "sessions": lambda _: views.reporting_sessions(),
     "regions": lambda warehouse: views.region_dockouts(warehouse.table(STATIONS)),
     "confirmations": lambda _: task_events.task_confirmations(),
+    "completions": task_events.task_completions,
 }
 
 
@@ -56,10 +65,14 @@ class ModelTestsFailed(Exception):
     """The models were tested and the report stored, but not every test passed."""
 
 
-def import_tables(warehouse: Warehouse, data: Tables) -> dict:
-    """Start the six warehouse tables from exports. Tables that exist are left alone."""
-    imported = data.import_into(warehouse, *SOURCE_LAYOUTS)
-    return {layout.name: rows for layout, rows in zip(SOURCE_LAYOUTS, imported)}
+def import_tables(warehouse: Warehouse, data: Tables, label: str = "exports") -> list[dict]:
+    """Add exports to the six warehouse tables, quarantining the rows that break a constraint."""
+    imports = [
+        partial(import_checked, warehouse, layout, data.read(layout.name), label)
+        for layout in SOURCE_LAYOUTS
+    ]
+    reports = zip(SOURCE_LAYOUTS, concurrently(warehouse.spark, *imports))
+    return [{"table": layout.name, **report._asdict()} for layout, report in reports]
 
 
 def ingest_month(
@@ -103,9 +116,9 @@ def update_mart(warehouse: Warehouse) -> dict:
 def verify_models(warehouse: Warehouse) -> DataFrame:
     """Test the staging models and the mart, store the report, and fail if a test does."""
     report = check_models(warehouse)
-    failed = report.where(~F.col("passed")).count()
-    if failed:
-        raise ModelTestsFailed(f"{failed} model tests failed")
+    failed, absent = report.agg(F.count_if(~F.col("passed")), F.count_if(F.isnull("passed"))).first()
+    if failed or absent:
+        raise ModelTestsFailed(f"{failed} model tests failed, and {absent} found no table to test")
     return report
 
 
@@ -116,50 +129,46 @@ def refresh_stations(warehouse: Warehouse, data: Tables) -> dict:
 
 def archive_snapshots(warehouse: Warehouse, keep_days: int = retention.RETENTION_DAYS) -> dict:
     """Move old days of snapshots from the live table to the archive."""
-    now = latest_ingest(warehouse.read(SNAPSHOTS))
-    return {"archived_days": retention.archive_old_days(warehouse, now, keep_days)}
+    return {"archived_days": retention.archive_old_days(warehouse, keep_days)}
 
 
-def publish_changes(
-    warehouse: Warehouse, data: Tables, topics: str, every: str | None = None
-) -> None:
+def publish_changes(warehouse: Warehouse, data: Tables, topics: str, pace: Pace) -> None:
     """Turn status polls into one message per changed station."""
     sink = open_topic(warehouse.spark, topics, STATUS_TOPIC)
-    polls = data.stream("status_polls")
-    change_feed.publish_changes(warehouse, polls, sink, every).awaitTermination()
+    change_feed.publish_changes(warehouse, data.stream("status_polls"), sink, pace).awaitTermination()
 
 
-def watch_feeds(warehouse: Warehouse, data: Tables, every: str | None = None) -> None:
+def watch_feeds(warehouse: Warehouse, data: Tables, pace: Pace) -> None:
     """Keep the counts of good and failed polls per feed and five minutes."""
-    feed_health.watch_feeds(warehouse, data.stream("status_polls"), every).awaitTermination()
+    feed_health.watch_feeds(warehouse, data.stream("status_polls"), pace).awaitTermination()
 
 
-def consume_status(
-    warehouse: Warehouse, topics: str, view: Sequence[str] = (), every: str | None = None
-) -> None:
+def consume_status(warehouse: Warehouse, topics: str, pace: Pace, view: Sequence[str] = ()) -> None:
     """Consume status messages into the snapshot table and into the chosen live views."""
     messages = open_topic(warehouse.spark, topics, STATUS_TOPIC).stream()
     both = messages.union(open_topic(warehouse.spark, topics, TASK_TOPIC).stream())
-    chosen = [LIVE_VIEWS[name](warehouse) for name in dict.fromkeys(view)]
-    ingest_status(warehouse, both, chosen, every).awaitTermination()
+    wanted = [make(warehouse) for name, make in LIVE_VIEWS.items() if name in view]
+    one_per_table = {chosen.layout.name: chosen for chosen in wanted}
+    ingest_status(warehouse, both, list(one_per_table.values()), pace).awaitTermination()
 
 
-def track_status(warehouse: Warehouse, topics: str, every: str | None = None) -> None:
+def track_status(warehouse: Warehouse, topics: str, pace: Pace) -> None:
     """Keep the table of every station's latest status."""
     messages = open_topic(warehouse.spark, topics, STATUS_TOPIC).stream()
-    keep_current_status(warehouse, messages, warehouse.read(SNAPSHOTS), every).awaitTermination()
+    snapshots = StoredSnapshots(warehouse).between()
+    keep_current_status(warehouse, messages, snapshots, pace).awaitTermination()
 
 
-def watch_silences(warehouse: Warehouse, topics: str, every: str | None = None) -> None:
+def watch_silences(warehouse: Warehouse, topics: str, pace: Pace) -> None:
     """Raise an alert for each station that has sent nothing for 20 minutes."""
     messages = open_topic(warehouse.spark, topics, STATUS_TOPIC).stream()
-    silence_alerts.watch_silences(warehouse, messages, every).awaitTermination()
+    silence_alerts.watch_silences(warehouse, messages, pace).awaitTermination()
 
 
-def consume_tasks(warehouse: Warehouse, topics: str, every: str | None = None) -> None:
+def consume_tasks(warehouse: Warehouse, topics: str, pace: Pace) -> None:
     """Store each event of the task topic once."""
     messages = open_topic(warehouse.spark, topics, TASK_TOPIC).stream()
-    task_events.consume_task_events(warehouse, messages, every).awaitTermination()
+    task_events.consume_task_events(warehouse, messages, pace).awaitTermination()
 
 
 def take_requests(warehouse: Warehouse, data: Tables) -> dict:
@@ -167,37 +176,51 @@ def take_requests(warehouse: Warehouse, data: Tables) -> dict:
     return intake.take_requests(warehouse, data.task_requests)._asdict()
 
 
+def consume_requests(warehouse: Warehouse, data: Tables, pace: Pace) -> None:
+    """Take task requests as their files land, reading each file once."""
+    follow_requests(warehouse, data.stream("task_requests"), pace).awaitTermination()
+
+
 def propose_tasks(warehouse: Warehouse) -> dict:
     """Create tasks for the stations that will run out of bikes or docks within the hour."""
-    snapshots, stations = warehouse.read(SNAPSHOTS), _open_stations(warehouse)
-    return {"created": proposals.propose_tasks(warehouse, snapshots, stations)}
+    history, stations = StoredSnapshots(warehouse), _open_stations(warehouse)
+    return {"created": proposals.propose_tasks(warehouse, history, stations)}
+
+
+def complete_tasks(warehouse: Warehouse) -> dict:
+    """Complete the open tasks that the view 'confirmations' has confirmed so far."""
+    confirmations = warehouse.read(task_events.CONFIRMATIONS)
+    return {"completed": completion.complete_tasks(warehouse, confirmations)}
 
 
 def train_model(warehouse: Warehouse, model: str) -> dict:
     """Store the dock-out features, train on all but the last week, and print that week's score."""
-    sources = map(warehouse.read, (SNAPSHOTS, STATIONS, TRIPS, WEATHER))
-    warehouse.table(FEATURES).overwrite(feature_rows(*sources))
-    now = latest_ingest(warehouse.read(SNAPSHOTS))
-    held_out = dockout_model.train_and_evaluate(warehouse.read(FEATURES), now, model)
-    return dockout_model.accuracy(held_out)._asdict()
+    history, sources = StoredSnapshots(warehouse), map(warehouse.read, (STATIONS, TRIPS, WEATHER))
+    warehouse.table(FEATURES).overwrite(feature_rows(history.between(), *sources))
+    rows, now = warehouse.read(FEATURES), history.latest_ingest()
+    return dockout_model.accuracy(dockout_model.train_and_evaluate(rows, now, model))._asdict()
 
 
 def score_stations(warehouse: Warehouse, model: str) -> dict:
     """Rank the live stations with a saved dock-out model and store the scores."""
-    snapshots, stations = warehouse.read(SNAPSHOTS), _open_stations(warehouse)
-    trips, weather, now = warehouse.read(TRIPS), warehouse.read(WEATHER), latest_ingest(snapshots)
-    features = dockout_model.live_features(snapshots, stations, trips, weather, now)
-    saved = dockout_model.DockoutModel.load(model)
-    scores = dockout_model.score_live_stations(saved, features, snapshots, stations, now)
+    history, stations = StoredSnapshots(warehouse), _open_stations(warehouse)
+    trips, weather, now = warehouse.read(TRIPS), warehouse.read(WEATHER), history.latest_ingest()
+    features = dockout_model.live_features(history, stations, trips, weather, now)
+    saved, fresh = dockout_model.DockoutModel.load(model), history.between(now - MAX_SILENCE)
+    scores = dockout_model.score_live_stations(saved, features, fresh, stations, now)
     return {"scored": warehouse.table(dockout_model.RISK_SCORES).overwrite(scores)}
 
 
 def relay_outbox(
-    warehouse: Warehouse, topics: str, batch_size: int = relay.DEFAULT_BATCH_SIZE
-) -> dict:
-    """Publish pending outbox events, oldest first, and mark the acknowledged ones."""
-    sink = open_topic(warehouse.spark, topics, TASK_TOPIC)
-    return relay.relay(warehouse, sink, batch_size)._asdict()
+    warehouse: Warehouse, topics: str, pace: Pace, timeout: float = relay.Backoff().timeout
+) -> Iterable[dict]:
+    """Publish pending outbox events, oldest first, retrying until all are acknowledged."""
+    sink, backoff = open_topic(warehouse.spark, topics, TASK_TOPIC), relay.Backoff(timeout=timeout)
+    if not pace.every:
+        return [relay.relay(warehouse, sink, pace.batch_rows, backoff)._asdict()]
+    pause = pd.Timedelta(pace.every).total_seconds()
+    cycles = relay.keep_relaying(warehouse, sink, pause, pace.batch_rows, backoff)
+    return (report._asdict() for report in cycles)
 
 
 def recover_outbox(warehouse: Warehouse, topics: str) -> dict:
@@ -217,8 +240,8 @@ def status_history(
     warehouse: Warehouse, station: str, cursor: str | None = None, size: int = DEFAULT_PAGE_SIZE
 ) -> DataFrame:
     """Print one page of a station's snapshots, newest first."""
-    snapshots, stations = warehouse.read(SNAPSHOTS), _open_stations(warehouse)
-    return pages.history_page(snapshots, stations, station, cursor, size).orderBy("position")
+    history, stations = StoredSnapshots(warehouse), _open_stations(warehouse)
+    return pages.history_page(history, stations, station, cursor, size).orderBy("position")
 
 
 def demand_history(warehouse: Warehouse, station: str) -> DataFrame:
@@ -226,9 +249,12 @@ def demand_history(warehouse: Warehouse, station: str) -> DataFrame:
     return mart.demand_history(warehouse.read(mart.DEMAND), station).orderBy("position")
 
 
-def list_unused(warehouse: Warehouse) -> list[dict]:
-    """Print the folders that no table uses any more and that may be expired while no job runs."""
-    return [{"folder": folder} for folder in warehouse.unused_folders()]
+def read_snapshots(
+    warehouse: Warehouse, start: str | None = None, end: str | None = None, output: str | None = None
+) -> DataFrame | None:
+    """Print or save the snapshots of a time range, from the live table and the archive."""
+    bounds = [text and micros_of(pd.to_datetime(text, utc=True)) for text in (start, end)]
+    return _saved_or_shown(StoredSnapshots(warehouse).by_tier(*bounds), output)
 
 
 def list_queries() -> list[dict]:
@@ -284,7 +310,9 @@ COMMANDS = (
     watch_silences,
     consume_tasks,
     take_requests,
+    consume_requests,
     propose_tasks,
+    complete_tasks,
     train_model,
     score_stations,
     relay_outbox,
@@ -292,7 +320,7 @@ COMMANDS = (
     list_stations,
     status_history,
     demand_history,
-    list_unused,
+    read_snapshots,
     list_queries,
     run_query,
     run_sql,

@@ -7,6 +7,7 @@ these helpers compute on microseconds since the epoch instead.
 
 import datetime
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -51,12 +52,23 @@ def instant_literal(micros: int) -> Column:
     return F.timestamp_micros(F.lit(micros))
 
 
+def micros_of(moment: datetime.datetime) -> int:
+    """A Python time with a zone, in microseconds since the epoch."""
+    epoch = datetime.datetime.fromtimestamp(0, datetime.UTC)
+    return (moment - epoch) // datetime.timedelta(microseconds=1)
+
+
 def date_of_micros(micros: int) -> datetime.date:
     """The UTC date of a fixed instant; the nearest date for one beyond Python's years."""
     ordinal = datetime.date(1970, 1, 1).toordinal() + micros // DAY
     return datetime.date.fromordinal(min(max(ordinal, 1), datetime.date.max.toordinal()))
 
 
+def day_number(date: str) -> int:
+    """Days since 1970 of a date as Spark writes it, also beyond Python's years."""
+    return int(np.datetime64(date, "D").astype(int))
+
+
 def utc_date(instant: Column | str) -> Column:
     """The date that a calendar in UTC shows at an instant."""
     return F.date_from_unix_date(floor_div(F.unix_micros(instant), DAY).cast("int"))

@@ -4,15 +4,19 @@ The result is that of taking the pairs within reach by distance, then by the rec
 then by the donor's id, and letting each pair move as much as both sides have left.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kickstand.functions.clock import floor_div
 from kickstand.operators.frames import greatest_of
+from kickstand.operators.graph import connected_components
 from kickstand.operators.ranking import with_overall_total
 from kickstand.operators.sequences import before_this
+from kickstand.operators.skew import lookup, rows_per_lane
 from kickstand.operators.spatial import most_per_cell, pairs_within, search_radii
 from kickstand.scratch import materialize, write_out
 
@@ -22,6 +26,7 @@ MAX_PER_PLACE = 32
 MAX_PER_CELL = 1000
 
 _SWEEPS_PER_CHECK = 3
+_CHECKS_BEFORE_SPLITTING = 2
 _UNITS_PER_BLOCK = 256
 
 
@@ -85,7 +90,27 @@ def _sum_before(amount: str, view: WindowSpec) -> Column:
 
 
 def _settle(pairs: DataFrame) -> DataFrame:
-    """The pairs that move something, with their `amount`, by deferred acceptance.
+    """The pairs that move something, with their `amount`.
+
+    A few sweeps settle most networks. A chain of refusals takes a sweep per link, so what remains is
+    split into its connected parts, and each part that one task can hold is taken in a single pass.
+    """
+    pairs = pairs.drop("place", "other_place").withColumn("asked", F.col("need"))
+    for _ in range(_CHECKS_BEFORE_SPLITTING):
+        pairs = _sweep(pairs)
+        if _is_settled(pairs):
+            return _moves(pairs)
+
+    parts = _in_parts(pairs.where(F.col("asked") > 0))
+    fits = F.col("count") <= rows_per_lane(pairs.sparkSession)
+    pairs = parts.where(~fits)
+    while not _is_settled(pairs):
+        pairs = _sweep(pairs)
+    return _moves(pairs).unionByName(_taken_in_turn(parts.where(fits)))
+
+
+def _sweep(pairs: DataFrame) -> DataFrame:
+    """Some steps of deferred acceptance.
 
     A donor offers each pair what the pairs before it have not asked for, and a receiver asks each
     pair for what the pairs before it have not offered. Asks only ever fall, and the first time that
@@ -93,18 +118,50 @@ def _settle(pairs: DataFrame) -> DataFrame:
     """
     offered = F.greatest(F.col("spare") - _sum_before("asked", _donors_view()), F.lit(0))
     asked = F.greatest(F.col("need") - _sum_before("offered", _receivers_view()), F.lit(0))
-    pairs = pairs.drop("place", "other_place").withColumn("asked", F.col("need"))
-    while True:
-        for _ in range(_SWEEPS_PER_CHECK):
-            pairs = (
-                pairs.where(F.col("asked") > 0)
-                .withColumns({"asked_before": F.col("asked"), "offered": offered})
-                .withColumn("asked", asked)
-            )
-        pairs = materialize(pairs)
-        if pairs.where(F.col("asked") != F.col("asked_before")).isEmpty():
-            moves = pairs.withColumn("amount", F.least("asked", "offered"))
-            return moves.where(F.col("amount") > 0)
+    for _ in range(_SWEEPS_PER_CHECK):
+        pairs = (
+            pairs.where(F.col("asked") > 0)
+            .withColumns({"asked_before": F.col("asked"), "offered": offered})
+            .withColumn("asked", asked)
+        )
+    return materialize(pairs)
+
+
+def _is_settled(pairs: DataFrame) -> bool:
+    return pairs.where(F.col("asked") != F.col("asked_before")).isEmpty()
+
+
+def _moves(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumn("amount", F.least("asked", "offered")).where(F.col("amount") > 0)
+
+
+def _in_parts(pairs: DataFrame) -> DataFrame:
+    """Add each pair's connected `component` and the `count` of pairs in it."""
+    ends = {"a": F.xxhash64(F.lit(0), "receiver_id"), "b": F.xxhash64(F.lit(1), "donor_id")}
+    linked = pairs.withColumns(ends)
+    components = connected_components(linked.select(*ends)).withColumnRenamed("node", "a")
+    labelled = write_out(lookup(linked, components, ["a"]).drop(*ends))
+    return write_out(lookup(labelled, labelled.groupBy("component").count(), ["component"]))
+
+
+def _taken_in_turn(pairs: DataFrame) -> DataFrame:
+    def take_turns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, needs, spares = None, {}, {}
+        for batch in batches:
+            amounts = []
+            turns = batch.select(["component", "receiver_id", "need", "donor_id", "spare"])
+            for component, receiver, need, donor, spare in zip(*turns.to_pydict().values()):
+                if component != part:
+                    part, needs, spares = component, {}, {}
+                amounts.append(min(needs.setdefault(receiver, need), spares.setdefault(donor, spare)))
+                needs[receiver] -= amounts[-1]
+                spares[donor] -= amounts[-1]
+            yield batch.append_column("amount", pa.array(amounts, pa.int64()))
+
+    turn = ["component", "metres", "priority", "donor_id"]
+    in_turn = pairs.repartition("component").sortWithinPartitions(*turn)
+    schema = in_turn.withColumn("amount", F.lit(None).cast("bigint")).schema
+    return in_turn.mapInArrow(take_turns, schema).where(F.col("amount") > 0)
 
 
 def _settle_queues(receivers: DataFrame, donors: DataFrame, metres: int) -> DataFrame:

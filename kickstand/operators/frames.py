@@ -30,7 +30,12 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def with_json(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add column `name`: the variant in column `text`, null unless that is one JSON value."""
+    """Add column `name`: the variant in column `text`, null unless that is one JSON value.
+
+    Of a field that an object repeats, the last value counts. Spark offers that only as a session
+    setting, which is therefore switched on here.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark stops reading after the first value. So the text is parsed as the first item of a list,
     # and a second item that the text cannot anticipate, its hash, proves that nothing lies between.
     seal = F.xxhash64(text)

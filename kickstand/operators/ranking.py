@@ -37,6 +37,11 @@ def top_rows(rows: DataFrame, order: Order, limit: int, name: str = "position")
     return best.withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 
+def place_in_partition() -> Column:
+    """How many rows come before this one in its partition."""
+    return F.monotonically_increasing_id() % (1 << _ROW_BITS)
+
+
 def number_rows(rows: DataFrame, order: Order, name: str = "position") -> DataFrame:
     """Number any amount of rows from 1 in a total `order`, without gathering them in one task."""
     ranged = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))

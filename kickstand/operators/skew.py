@@ -38,6 +38,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table, [*keys, LANE], how).drop(LANE)
 
 
+def join_many_to_many(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key is hot by its pairs, even if neither side has many of its rows."""
+    keys = list(keys)
+    if is_small(rows) and is_small(partners):
+        return rows.join(partners, keys)
+    # A key needs no more lanes than it has rows to deal.
+    copies = F.least(F.count("*"), F.lit(rows_per_lane(rows.sparkSession))).alias("copies")
+    sizes = rows.groupBy(*keys).count().join(partners.groupBy(*keys).agg(copies), keys)
+    hot = hot_keys(sizes.withColumn("pairs", F.col("count") * F.col("copies")), keys, "pairs")
+    rows, partners = deal_into_lanes(rows, partners, keys, hot)
+    return rows.join(partners, [*keys, LANE]).drop(LANE)
+
+
 def salt_hot_keys(
     rows: DataFrame, partners: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:

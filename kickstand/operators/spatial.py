@@ -4,19 +4,27 @@ The left side of a join carries a non-null `place`, the right side an `other_pla
 whole metres.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kickstand.functions.geo import metres_between, position
 from kickstand.operators.frames import greatest_of
 from kickstand.operators.graph import connected_components
 from kickstand.operators.ranking import top_per_key
-from kickstand.operators.skew import lookup
-from kickstand.scratch import materialize
+from kickstand.operators.skew import join_many_to_many, lookup
+from kickstand.scratch import write_out
 
 _AXES = ("x", "y", "z")
 _CELL = [f"cell_{axis}" for axis in _AXES]
 
+# A cell with more places than this is split before it is searched, down to the smallest edge.
+CROWD = 256
+_SMALLEST_EDGE_METRES = 0.1
+# Places whose straight-line distances differ by this much can still tie in whole metres.
+_ROUNDING_METRES = 1.5
+
 
 def search_radii(metres: int) -> list[int]:
     """`metres`, a quarter of it, a quarter of that, and so on down to a few metres."""
@@ -31,9 +39,8 @@ def most_per_cell(rows: DataFrame, metres: int) -> int:
 def pairs_within(left: DataFrame, right: DataFrame, metres: int) -> DataFrame:
     """Every left and right row at most `metres` apart, with that distance."""
     radius = F.lit(metres)
-    return _pairs_within_radius(
-        left.withColumn("radius", radius), right.withColumn("radius", radius)
-    )
+    visits, residents = _on_grid(left.withColumn("radius", radius), right.withColumn("radius", radius))
+    return _within_radius(join_many_to_many(visits, residents, ["cell"]))
 
 
 def nearest(
@@ -42,12 +49,13 @@ def nearest(
     """For each left row its `limit` nearest right rows within `metres`, ranked in `nearness`.
 
     Rows that share a place are searched once. Where right rows are dense, the search radius shrinks
-    to one that is certain to hold enough of them, so crowded areas do not yield all their pairs.
+    to one that is certain to hold enough of them, and of a crowd farther off only the near edge is
+    searched. So crowded areas do not yield all their pairs.
     """
     every_radius = F.explode(F.lit(search_radii(metres)))
     half_radius = F.col("radius") / 2
     eligible = top_per_key(right, ["other_place"], [tie_break], limit, "_nth").drop("_nth")
-    targets = eligible.withColumn("radius", every_radius)
+    targets = write_out(eligible.withColumn("radius", every_radius))
     # Any two points in a cube of half the radius are within the radius of each other.
     crowds = _in_cell(targets, "other_place", half_radius).groupBy("radius", *_CELL).count()
     spots = left.select("place").distinct().withColumn("radius", every_radius)
@@ -58,7 +66,7 @@ def nearest(
         .groupBy("place")
         .agg(F.min(sufficient).alias("radius"))
     )
-    found = _pairs_within_radius(searches, targets)
+    found = _within_radius(_contenders(*_on_grid(searches, targets), limit, 2 * metres))
     best = top_per_key(found, ["place"], ["metres", tie_break], limit, "nearness")
     return lookup(left, best, ["place"])
 
@@ -73,7 +81,7 @@ def chained_groups(rows: DataFrame, metres: int) -> DataFrame:
     celled = _in_cell(rows, "place", F.lit(edge)).select(
         *rows.columns, F.struct(*_CELL).alias("node")
     )
-    spots = materialize(celled.select("node", "place").distinct())
+    spots = write_out(celled.select("node", "place").distinct())
     components = connected_components(_linked_cells(spots, metres))
     labelled = lookup(celled, components, ["node"], "left")
     return labelled.select(*rows.columns, F.coalesce("component", "node").alias("group"))
@@ -82,12 +90,12 @@ def chained_groups(rows: DataFrame, metres: int) -> DataFrame:
 def _linked_cells(spots: DataFrame, metres: int) -> DataFrame:
     """Pairs of cells (`a`, `b`) that hold two places within `metres` of each other.
 
-    One `anchor` place per cell settles most pairs. Places are compared one by one only if the
-    anchors are too far apart while the cells' `spread` around them leaves a link possible.
+    One `anchor` place per cell settles most pairs. Places look for their nearest in the other cell
+    only if the anchors are too far apart while the cells' `spread` around them leaves a link possible.
     """
     anchors = spots.groupBy("node").agg(F.min("place").alias("anchor"))
     spread = F.max(metres_between(F.col("place"), F.col("anchor"))).alias("spread")
-    cells = spots.join(anchors, "node").groupBy("node", "anchor").agg(spread)
+    cells = write_out(lookup(spots, anchors, ["node"]).groupBy("node", "anchor").agg(spread))
     sides = cells.toDF("a", "place", "spread"), cells.toDF("b", "other_place", "other_spread")
     near = pairs_within(*sides, 3 * metres).where(F.col("a") < F.col("b"))
     certain = near.where(F.col("metres") <= metres).select("a", "b")
@@ -95,18 +103,16 @@ def _linked_cells(spots: DataFrame, metres: int) -> DataFrame:
     # Each distance is off by up to half a metre.
     reach = metres + F.col("other_spread") + 2
     apart = metres_between(F.col("place"), F.col("other_place"))
-    has_link = (F.col("b") == F.col("node")) & (apart <= metres)
-    confirmed = (
+    searches = (
         near.where(F.col("metres").between(metres + 1, reach + F.col("spread")))
         .drop("place")
         .join(spots.toDF("a", "place"), "a")
         .where(apart <= reach)
-        .drop("other_place")
-        .join(spots.toDF("node", "other_place"), has_link, "left_semi")
-        .select("a", "b")
-        .distinct()
+        .select("a", "place", F.xxhash64("b").alias("cell"), F.lit(metres).alias("radius"))
     )
-    return certain.union(confirmed)
+    targets = spots.toDF("b", "other_place").withColumn("cell", F.xxhash64("b"))
+    confirmed = _within_radius(_contenders(searches, targets, 1, metres / 2))
+    return certain.union(confirmed.select("a", "b").distinct())
 
 
 def _in_cell(rows: DataFrame, where: str, edge: Column) -> DataFrame:
@@ -116,15 +122,67 @@ def _in_cell(rows: DataFrame, where: str, edge: Column) -> DataFrame:
     )
 
 
-def _pairs_within_radius(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Pairs with the same `radius` and within it. A left row visits at most two cells per axis."""
+def _on_grid(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give both sides a `cell`, shared by rows that have the same `radius` and lie within it.
+
+    A left row visits at most two cells per axis.
+    """
     reach = F.col("radius") + 1
-    edge = 2 * reach
+    edge, cell = 2 * reach, F.xxhash64("radius", *_CELL).alias("cell")
     visits = left.withColumn("_centre", position(F.col("place")))
     for name, axis in zip(_CELL, _AXES):
         low, high = (F.floor((F.col("_centre")[axis] + side * reach) / edge) for side in (-1, 1))
         visits = visits.withColumn(name, F.explode(F.sequence(low, high)))
-    residents = _in_cell(right, "other_place", edge)
-    candidates = visits.drop("_centre").join(residents, ["radius", *_CELL])
-    measured = candidates.withColumn("metres", metres_between(F.col("place"), F.col("other_place")))
-    return measured.where(F.col("metres") <= F.col("radius")).drop("radius", *_CELL)
+    residents = _in_cell(right, "other_place", edge).select(*right.drop("radius").columns, cell)
+    return visits.select(*left.columns, cell), residents
+
+
+def _within_radius(pairs: DataFrame) -> DataFrame:
+    measured = pairs.withColumn("metres", metres_between(F.col("place"), F.col("other_place")))
+    return measured.where(F.col("metres") <= F.col("radius")).drop("radius", "cell")
+
+
+def _contenders(searches: DataFrame, targets: DataFrame, limit: int, edge: float) -> DataFrame:
+    """Join on `cell`, keeping at least each search's `limit` nearest targets within its `radius`.
+
+    Crowded cells are split into ever smaller ones. A search goes on only into those whose bounding
+    box is not clearly beyond another that holds enough targets.
+    """
+    columns, found = searches.columns, []
+    while edge > _SMALLEST_EDGE_METRES:
+        crowded = targets.groupBy("cell").count().where(F.col("count") > CROWD)
+        if crowded.isEmpty():
+            break
+        if not found:
+            searches = write_out(searches.withColumn("_search", F.monotonically_increasing_id()))
+        calm = lookup(targets, crowded, ["cell"], "left_anti")
+        found.append(lookup(searches.select(*columns), calm, ["cell"]))
+
+        edge /= 4
+        visited = crowded.join(searches.select("cell").distinct(), "cell", "left_semi")
+        split = _in_cell(lookup(targets, visited, ["cell"], "left_semi"), "other_place", F.lit(edge))
+        split = write_out(split.withColumn("_part", F.xxhash64("cell", *_CELL)))
+        searches = write_out(_into_parts(searches, split, limit))
+        targets = split.withColumn("cell", F.col("_part")).select(*targets.columns)
+    found.append(searches.select(*columns).join(targets, "cell"))
+    return reduce(DataFrame.unionByName, found)
+
+
+def _into_parts(searches: DataFrame, targets: DataFrame, limit: int) -> DataFrame:
+    """Send every `_search` on to each `_part` of its cell that may hold one of its nearest targets."""
+    there, here, box = position(F.col("other_place")), position(F.col("place")), F.col("_box")
+    corners = [
+        F.struct(*(extreme(there[axis]).alias(axis) for axis in _AXES)).alias(corner)
+        for corner, extreme in (("low", F.min), ("high", F.max))
+    ]
+    summary = F.struct(F.count("*").alias("targets"), *corners).alias("_box")
+    boxes = targets.groupBy("cell", "_part").agg(summary)
+
+    outside = [(box["low"][axis] - here[axis], here[axis] - box["high"][axis]) for axis in _AXES]
+    nearest_point = F.sqrt(sum(F.greatest(*gaps, F.lit(0.0)) ** 2 for gaps in outside))
+    farthest_corner = F.sqrt(sum(F.least(*gaps) ** 2 for gaps in outside))
+    sufficient = F.when(box["targets"] >= limit, farthest_corner)
+    enough_within = F.least("radius", F.min(sufficient).over(Window.partitionBy("_search")))
+    visits = lookup(searches, boxes, ["cell"]).withColumn("_enough", enough_within)
+    promising = visits.where(nearest_point <= F.col("_enough") + _ROUNDING_METRES)
+    return promising.withColumn("cell", F.col("_part")).select(*searches.columns)

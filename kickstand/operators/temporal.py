@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kickstand.functions.clock import DAY, HOUR, MINUTE, SECOND, floor_div, floor_to
 from kickstand.operators.frames import greatest_of
 from kickstand.operators.sequences import overlapping_slices, so_far
-from kickstand.operators.skew import LANE, lookup, salt_hot_keys
+from kickstand.operators.skew import LANE, join_many_to_many, lookup, salt_hot_keys
 from kickstand.scratch import write_out
 
 # Long enough that look-arounds of up to an hour copy few rows, short enough to split a hot key: one
@@ -93,7 +93,7 @@ def point_in_time_join(
             break
         group = [*group, f"_period_{length}"]
         placed = placed.withColumn(group[-1], floor_to(at, length))
-        spans = write_out(_clipped(spans, placed.select(*group).distinct(), length))
+        spans = write_out(_clipped(spans, write_out(placed.select(*group).distinct()), length))
 
     def is_valid(span: Column) -> Column:
         return (span["start"] <= at) & (span["end"].isNull() | (at < span["end"]))
@@ -105,10 +105,21 @@ def point_in_time_join(
 
 
 def _clipped(spans: DataFrame, periods: DataFrame, length: int) -> DataFrame:
-    """The spans within each of the `periods`, where all that cover a whole period become one."""
+    """The spans within each of the `periods`, where all that cover a whole period become one.
+
+    A span finds its first and last period by equality. Only spans with whole periods between meet a
+    range of them, and unless versions overlap there are fewer of those than periods.
+    """
     *enclosing, period = periods.columns
+    first, last = floor_to("start", length), floor_to(F.col("end") - 1, length)
+    ends = spans.withColumn(period, F.explode(F.array_distinct(F.array(first, last))))
+    lasting = spans.where(last.isNull() | (last - first > length))
+    between = join_many_to_many(periods, lasting, enclosing).where(
+        (F.col(period) > first) & (last.isNull() | (F.col(period) < last))
+    )
     return (
-        periods.join(spans, enclosing)
+        lookup(ends, periods, periods.columns, "left_semi")
+        .unionByName(between)
         .withColumn("start", F.greatest("start", period))
         .withColumn("end", F.least("end", F.col(period) + length))
         .where(F.col("start") < F.col("end"))

@@ -119,6 +119,12 @@ class BatchFlow:
 
 
 def check_models(warehouse: Warehouse) -> DataFrame:
-    """Test the staging models and the stored mart of a warehouse; returns the stored report."""
-    models = staging_models(*map(warehouse.read, (TRIPS, SNAPSHOTS, WEATHER)))
-    return run_model_tests(warehouse, {**models, DEMAND.name: warehouse.read(DEMAND)})
+    """Test the staging models and the stored mart of a warehouse; returns the stored report.
+
+    The tests of a table that was never written are not run, and have a null in `passed`.
+    """
+    tables = [warehouse.table(layout) for layout in (TRIPS, SNAPSHOTS, WEATHER, DEMAND)]
+    *sources, mart = (table.read() for table in tables)
+    models = {**staging_models(*sources), DEMAND.name: mart}
+    absent = [name for name, table in zip(models, tables) if not table.exists()]
+    return run_model_tests(warehouse, models, absent)

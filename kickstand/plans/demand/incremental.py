@@ -1,69 +1,69 @@
 """Keeping the stored mart current without recounting all trips."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
+from typing import Any
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kickstand.functions.clock import wall_hour
-from kickstand.plans.demand.mart import DEMAND, GRAIN, VALUES
-from kickstand.plans.trips.movements import flow_totals, movements, net_flow
-from kickstand.plans.weather.hours import weather_by_hour_number
+from kickstand.plans.demand.mart import DEMAND, GRAIN, VALUES, demand, source_revisions
 from kickstand.scratch import materialize
-from kickstand.storage.table import Version
-from kickstand.storage.warehouse import TRIPS, WEATHER, Warehouse
-
-_COUNTS = ("departures", "arrivals")
+from kickstand.storage.table import Table
+from kickstand.storage.warehouse import ALL_MONTHS, TRIPS, WEATHER, Warehouse
 
 
 def refresh_mart(warehouse: Warehouse) -> DataFrame:
     """Apply what was loaded since the mart was last written; returns the applied changes.
 
-    Only the rides loaded since then and the rows that they replaced are counted, and only the
-    months of the mart that they or revised weather touch are rewritten.
+    Every load notes the months in which it added, changed or replaced something. Only those months
+    are recounted and compared with the mart.
     """
-    mart = warehouse.table(DEMAND).current()
-    trips, weather = warehouse.table(TRIPS).current(), warehouse.table(WEATHER).current()
-    old_trips = trips.table.version(mart.notes.get("trips_version", 0))
-    old_weather = weather.table.version(mart.notes.get("weather_version", 0))
-
-    # Imported rides carry no load number; an import is always a table's first version.
-    added = trips.read_beyond(old_trips).where(F.coalesce("load_no", F.lit(1)) > old_trips.number)
-    replaced = old_trips.read_beyond(trips).join(added, "ride_id", "left_semi")
-    shifts = materialize(flow_shifts(added, replaced))
-
-    hours = weather_by_hour_number(weather.read())
-    revised = hours.subtract(weather_by_hour_number(old_weather.read()))
-    months = mart.table.partitions_of(shifts.select("hour").union(revised.select("hour")))
-    changes = materialize(mart_changes(mart.read(months), shifts, hours))
-    apply_changes(mart, changes, trips_version=trips.number, weather_version=weather.number)
+    mart, revisions = warehouse.table(DEMAND), source_revisions(warehouse)
+    months = _revised_months(mart.notes().get("revisions"), revisions)
+    trips, weather = warehouse.read(TRIPS), warehouse.read(WEATHER)
+    if months is None:
+        recounted = demand(trips, weather)
+    else:
+        concerned = trips.where(_within("started_at", months) | _within("ended_at", months))
+        recounted = demand(concerned, weather).where(_within("hour", months))
+    changes = materialize(mart_changes(mart.read(months), recounted))
+    apply_changes(mart, changes, revisions=revisions)
     return changes
 
 
-def flow_shifts(added: DataFrame, removed: DataFrame) -> DataFrame:
-    """By how much each station hour's counts move. A ride in both inputs cancels out."""
-    undone = movements(removed).withColumns({name: -F.col(name) for name in _COUNTS})
-    moved = movements(added).union(undone).withColumn("hour", wall_hour("moved_at"))
-    shifts = moved.groupBy(*GRAIN).agg(*flow_totals())
-    return shifts.where((F.col("departures") != 0) | (F.col("arrivals") != 0))
-
-
-def mart_changes(stored: DataFrame, shifts: DataFrame, hourly_weather: DataFrame) -> DataFrame:
+def mart_changes(stored: DataFrame, recounted: DataFrame) -> DataFrame:
     """The mart rows that differ, with their new values and a `change_type`."""
     old = stored.select(*GRAIN, F.struct(*VALUES).alias("old"))
-    counts = {name: F.zeroifnull(name) + F.zeroifnull(f"old.{name}") for name in _COUNTS}
-    merged = old.join(shifts, GRAIN, "full").withColumns(counts).select("*", net_flow())
-    active = F.col("departures") + F.col("arrivals") > 0
-    with_weather = merged.join(hourly_weather, "hour", "left")
-    both = with_weather.withColumn("new", F.when(active, F.struct(*VALUES)))
+    new = recounted.select(*GRAIN, F.struct(*VALUES).alias("new"))
     change_type = (
         F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
     )
-    differing = both.where(~F.col("old").eqNullSafe(F.col("new")))
+    differing = old.join(new, GRAIN, "full").where(~F.col("old").eqNullSafe(F.col("new")))
     return differing.select(*GRAIN, "new.*", change_type.alias("change_type"))
 
 
-def apply_changes(mart: Version, changes: DataFrame, **notes: int) -> None:
+def apply_changes(mart: Table, changes: DataFrame, **notes: Any) -> None:
     """Merge changes into the mart. They hold final values, so applying them again does nothing."""
-    months = mart.table.partitions_of(changes)
-    kept = mart.read(months).join(changes, GRAIN, "left_anti")
+    stored = mart.read(mart.partitions_of(changes))
     written = changes.where(F.col("change_type") != "delete").drop("change_type")
-    mart.commit(kept.unionByName(written), replacing=months, **notes)
+    mart.write(stored.join(changes, GRAIN, "left_anti").unionByName(written), stored, **notes)
+
+
+def _revised_months(seen: Mapping | None, current: Mapping) -> list[str] | None:
+    """The first days of the months with a new revision in any source; None if it may be all."""
+    if seen is None:
+        return None
+    months = {month for name in current for month, _ in current[name].items() - seen[name].items()}
+    return None if ALL_MONTHS in months else sorted(months)
+
+
+def _within(wall: str, months: Sequence[str]) -> Column:
+    """Ranges on the bare column, by which the scan skips the files of other months."""
+    ranges = [
+        (F.col(wall) >= F.lit(month).cast("timestamp_ntz"))
+        & (F.col(wall) < F.add_months(F.lit(month), 1).cast("timestamp_ntz"))
+        for month in months
+    ]
+    return reduce(or_, ranges, F.lit(False))

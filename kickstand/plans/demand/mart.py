@@ -57,15 +57,16 @@ def demand_in_local_time(trips: DataFrame, weather: DataFrame, zone: str) -> Dat
 
 
 def rebuild_mart(warehouse: Warehouse) -> int:
-    """Replace the stored mart, noting the source versions from which later refreshes continue."""
-    trips, weather = warehouse.table(TRIPS).current(), warehouse.table(WEATHER).current()
-    mart = warehouse.table(DEMAND).current()
-    return mart.commit(
-        demand(trips.read(), weather.read()),
-        replacing=mart.folders,
-        trips_version=trips.number,
-        weather_version=weather.number,
-    )
+    """Replace the stored mart, noting the revisions from which later refreshes continue."""
+    revisions = source_revisions(warehouse)
+    rows = demand(warehouse.read(TRIPS), warehouse.read(WEATHER))
+    return warehouse.table(DEMAND).overwrite(rows, revisions=revisions)
+
+
+def source_revisions(warehouse: Warehouse) -> dict[str, dict[str, str]]:
+    """For trips and weather, the mark that the latest load has left on each month."""
+    sources = map(warehouse.table, (TRIPS, WEATHER))
+    return {table.layout.name: table.notes().get("revisions", {}) for table in sources}
 
 
 def demand_history(mart: DataFrame, station_id: str | None) -> DataFrame:

@@ -2,11 +2,21 @@
 
 from kickstand.plans.demand.mart import DEMAND, hourly_flow
 from kickstand.plans.demand.staging import publish_views, staging_models
+from kickstand.storage.snapshots import StoredSnapshots
 from kickstand.storage.warehouse import SNAPSHOTS, SOURCE_LAYOUTS, TRIPS, WEATHER, Warehouse
 
+# The live and the archived snapshots together, with `obs_date` and `tier`.
+HISTORY_VIEW = "station_status_history"
+
 
 def publish_warehouse(warehouse: Warehouse) -> None:
-    """Register the source tables, the models and the mart, as they are now, for `spark.sql`."""
-    tables = {layout.name: warehouse.read(layout) for layout in (*SOURCE_LAYOUTS, DEMAND)}
-    staged = staging_models(*(tables[layout.name] for layout in (TRIPS, SNAPSHOTS, WEATHER)))
+    """Register the source tables, the models and the mart, as they are now, for `spark.sql`.
+
+    Tables keep their partition columns, so that a statement can prune by them.
+    """
+    tables = {layout.name: warehouse.table(layout).scan() for layout in (*SOURCE_LAYOUTS, DEMAND)}
+    tables[HISTORY_VIEW] = StoredSnapshots(warehouse).by_tier()
+    staged = staging_models(
+        tables[TRIPS.name], tables[SNAPSHOTS.name].drop("obs_date"), tables[WEATHER.name]
+    )
     publish_views({**tables, **staged, "hourly_flow": hourly_flow(staged["stg_trips"])})

@@ -1,16 +1,19 @@
-WITH needs AS (
-    SELECT station_id AS short_name, isodow(ride_date) >= 6 AS weekend, count(*) AS day_count,
-        list(bikes_needed ORDER BY bikes_needed)[(count(*) * 9 + 9) // 10] AS bikes,
-        list(docks_needed ORDER BY docks_needed)[(count(*) * 9 + 9) // 10] AS docks
-    FROM {{ station_daily_imbalance }}
-    GROUP BY 1, 2
-), owners AS (
+WITH owners AS (
     FROM stations WHERE valid_to IS NULL QUALIFY id = max(id) OVER (PARTITION BY short_name)
+), days AS (
+    SELECT short_name, owners.station_id, isodow(ride_date) >= 6 AS weekend, capacity,
+        bikes_needed, docks_needed
+    FROM {{ station_daily_imbalance }} needs JOIN owners ON short_name = needs.station_id
+), stocks AS (
+    SELECT DISTINCT short_name, unnest(generate_series(0, capacity)) AS stock FROM owners
+), tried AS (
+    SELECT *, bikes_needed <= stock AND docks_needed <= capacity - stock AS covers
+    FROM days LEFT JOIN stocks USING (short_name)
 )
-SELECT station_id, weekend, day_count, bikes AS bikes_needed, docks AS docks_needed, capacity,
-    CASE
-        WHEN capacity >= bikes + docks THEN bikes + (capacity - bikes - docks) // 2
-        WHEN capacity >= 0 THEN capacity * bikes // (bikes + docks)
-    END AS opening_bikes,
-    if(capacity >= 0, capacity >= bikes + docks, NULL) AS self_sufficient
-FROM needs JOIN owners USING (short_name)
+SELECT station_id, weekend, count(*) AS day_count, capacity,
+    stock + (capacity - stock - coalesce(max(docks_needed) FILTER (covers), 0)) // 2 AS opening_bikes,
+    avg(covers::INT) AS covered_share,
+    10 * sum(covers::INT) >= 9 * count(*) AS self_sufficient
+FROM tried
+GROUP BY short_name, station_id, weekend, capacity, stock
+QUALIFY row_number() OVER (PARTITION BY short_name, weekend ORDER BY covered_share DESC, stock) = 1

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kickstand.functions.clock import is_weekend
+from kickstand.functions.clock import floor_div, is_weekend
 from kickstand.plans.stations.dimension import trip_number_owners
 
 # The share of a station's days that its stock should get it through, in percent.
@@ -13,36 +13,41 @@ COVERED_DAYS_PERCENT = 90
 def stock_targets(
     imbalance: DataFrame, stations: DataFrame, percent: int = COVERED_DAYS_PERCENT
 ) -> DataFrame:
-    """Per current station, for weekdays and for weekends: its usual needs and `opening_bikes`.
+    """Per current station, for weekdays and for weekends: the best `opening_bikes`.
 
-    The needs are those that cover `percent` of the days on which the station was used. If both fit
-    its capacity it is `self_sufficient`, and the slack is shared evenly between bikes and docks.
-    Otherwise the capacity is divided in proportion to the needs, and crews must visit by day.
+    A stock covers a day if it holds the bikes and leaves the docks that the day needed. The one that
+    covers the most days is chosen, the lowest of several, and raised by half the docks it has to
+    spare. The station is `self_sufficient` if those are `percent` of the days on which it was used.
+    Without a capacity there is no target.
     """
-
-    def usually(need: str) -> Column:
-        # One value per calendar day at most.
-        ascending = F.sort_array(F.collect_list(need))
-        rank = F.ceil(F.count(need) * percent / 100).cast("int")
-        return F.element_at(ascending, rank).alias(need)
-
-    needs = imbalance.groupBy(
+    days = imbalance.groupBy(
         F.col("station_id").alias("short_name"), is_weekend("ride_date").alias("weekend")
-    ).agg(F.count("*").alias("day_count"), usually("bikes_needed"), usually("docks_needed"))
-
-    bikes, docks = F.col("bikes_needed"), F.col("docks_needed")
-    capacity = F.when(F.col("capacity") >= 0, F.col("capacity"))
-    slack = capacity - bikes - docks
-    opening = F.when(slack >= 0, bikes + slack / 2).otherwise(
-        F.try_divide(capacity * bikes, bikes + docks)
-    )
-    return needs.join(trip_number_owners(stations, "capacity"), "short_name").select(
+    ).agg(F.collect_list(F.struct("bikes_needed", "docks_needed")).alias("days"))
+    capacity = F.col("capacity").cast("bigint")
+
+    def coverage(stock: Column) -> Column:
+        def is_covered(day: Column) -> Column:
+            return stock.between(day["bikes_needed"], capacity - day["docks_needed"])
+
+        covered = F.filter("days", is_covered)
+        spare_docks = capacity - stock - F.zeroifnull(F.array_max(covered["docks_needed"]))
+        return F.struct(
+            F.size(covered).alias("days"),
+            (-stock).alias("lowness"),
+            (stock + floor_div(spare_docks, 2)).alias("opening"),
+        )
+
+    # Coverage only ever rises at a day's need for bikes. There is one per calendar day at most.
+    stocks = F.array_union(F.col("days.bikes_needed"), F.array(F.lit(0).cast("bigint")))
+    best = F.when(capacity >= 0, F.array_max(F.transform(stocks, coverage)))
+    day_count = F.size("days").cast("bigint")
+    targets = days.join(trip_number_owners(stations, "capacity"), "short_name")
+    return targets.withColumn("best", best).select(
         "station_id",
         "weekend",
-        "day_count",
-        "bikes_needed",
-        "docks_needed",
+        day_count.alias("day_count"),
         "capacity",
-        F.floor(opening).alias("opening_bikes"),
-        (slack >= 0).alias("self_sufficient"),
+        F.col("best.opening").alias("opening_bikes"),
+        (F.col("best.days") / day_count).alias("covered_share"),
+        (100 * F.col("best.days") >= percent * day_count).alias("self_sufficient"),
     )

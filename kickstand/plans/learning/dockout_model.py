@@ -16,6 +16,7 @@ from kickstand.plans.rebalancing.risk import DRAIN_WINDOW
 from kickstand.plans.stations.dimension import current_stations
 from kickstand.plans.status.timeline import MAX_SILENCE
 from kickstand.scratch import materialize
+from kickstand.storage.snapshots import SnapshotHistory
 from kickstand.storage.table import Layout
 
 log = logging.getLogger(__name__)
@@ -151,11 +152,11 @@ def score_live_stations(
 
 
 def live_features(
-    snapshots: DataFrame, stations: DataFrame, trips: DataFrame, weather: DataFrame, now: int
+    history: SnapshotHistory, stations: DataFrame, trips: DataFrame, weather: DataFrame, now: int
 ) -> DataFrame:
     """The feature rows of fresh snapshots, computed without reading the history before them."""
     oldest_fresh = now - MAX_SILENCE
-    recent = snapshots.where(F.col("observed_at") > instant_literal(oldest_fresh - DRAIN_WINDOW))
+    recent = history.between(oldest_fresh - DRAIN_WINDOW + 1)
     # A day is more than any zone's offset plus the hours that the features look back.
     yesterday = wall_from_micros(F.lit(oldest_fresh - DAY))
     ridden = trips.where((F.col("started_at") > yesterday) | (F.col("ended_at") > yesterday))

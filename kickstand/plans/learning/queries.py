@@ -5,7 +5,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from kickstand.plans.learning import demand_forecast, dockout_model, features, station_traits
-from kickstand.plans.status.timeline import latest_ingest
 from kickstand.scratch import materialize, new_folder
 from kickstand.sources.tables import Tables
 
@@ -39,7 +38,7 @@ def dockout_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     recall on the held-out week are logged.
     """
     data = Tables(spark, data_dir)
-    rows, now = materialize(_feature_rows(data)), latest_ingest(data.snapshots)
+    rows, now = materialize(_feature_rows(data)), data.history.latest_ingest()
     return dockout_model.train_and_evaluate(rows, now, new_folder(spark, "dockout-model"))
 
 
@@ -54,7 +53,7 @@ def dockout_risk_scoring(
         dockout_model.train(rows).save(model_path)
     model = dockout_model.DockoutModel.load(model_path)
     table = data.trial_warehouse().table(dockout_model.RISK_SCORES)
-    now = latest_ingest(data.snapshots)
+    now = data.history.latest_ingest()
     table.overwrite(
         dockout_model.score_live_stations(model, rows, data.snapshots, data.stations, now)
     )

@@ -1,6 +1,7 @@
 """The tests that the staging models and the mart must pass after every refresh."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,11 +49,20 @@ TEST_OFFENDERS = Layout(
 )
 
 
-def run_model_tests(warehouse: Warehouse, models: dict[str, DataFrame]) -> DataFrame:
-    """Store the offending values and the report, and return the report. Failures remove no rows."""
+def run_model_tests(
+    warehouse: Warehouse, models: dict[str, DataFrame], absent: Sequence[str] = ()
+) -> DataFrame:
+    """Store the offending values and the report, and return the report. Failures remove no rows.
+
+    Tests of the models that are `absent` neither pass nor fail.
+    """
     warehouse.table(TEST_OFFENDERS).overwrite(offending_values(models, MODEL_TESTS))
-    warehouse.table(TEST_REPORT).overwrite(summarize(warehouse.read(TEST_OFFENDERS), MODEL_TESTS))
+    outcomes = summarize(warehouse.read(TEST_OFFENDERS), MODEL_TESTS)
+    passed = F.when(~F.col("model").isin(list(absent)), F.col("passed"))
+    warehouse.table(TEST_REPORT).overwrite(outcomes.withColumn("passed", passed))
     report = warehouse.read(TEST_REPORT)
+    for model in absent:
+        log.warning("%s was not tested, because its table does not exist", model)
     for test in report.where(~F.col("passed")).collect():
         log.warning(
             "%s fails on %d rows of %s.%s",

@@ -1,13 +1,23 @@
-"""Data tests over a data folder."""
+"""Data tests and checked imports over a data folder."""
+
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kickstand.operators.checks import offending_values
+from kickstand.operators.ranking import number_rows
+from kickstand.parallel import concurrently
 from kickstand.plans.demand.mart import DEMAND, demand
+from kickstand.plans.demand.sql_views import publish_warehouse
 from kickstand.plans.demand.staging import staging_models
+from kickstand.plans.quality.imports import import_checked, outcome_counts
 from kickstand.plans.quality.integrity import integrity_offenders, integrity_report
 from kickstand.plans.quality.model_tests import MODEL_TESTS, run_model_tests
 from kickstand.sources.tables import Tables
+from kickstand.sources.trip_files import ArchiveLines
+from kickstand.storage.table import Layout
+from kickstand.storage.warehouse import SOURCE_LAYOUTS, TASKS, TRIPS
 
 
 def model_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +45,37 @@ def warehouse_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def warehouse_checked_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a new warehouse stores and refuses when it is offered the exports and the raw rows.
+
+    The six tables come first, then every raw trip line and every task request. Refused rows are
+    quarantined with the constraint they break, and the tables are published for SQL.
+    """
+    data = Tables(spark, data_dir)
+    warehouse = data.trial_warehouse()
+
+    def offer(layout: Layout) -> DataFrame:
+        import_checked(warehouse, layout, data.read(layout.name), "exports")
+        if layout is TRIPS:
+            rides = ArchiveLines(data.trip_lines).rides()
+            timed = rides.withColumn("loaded_at", F.current_timestamp())
+            import_checked(warehouse, layout, timed, "trip_lines")
+        if layout is TASKS:
+            tasks = _as_pending_tasks(data.task_requests, warehouse.table(TASKS).greatest("id"))
+            import_checked(warehouse, layout, tasks, "requests")
+        return outcome_counts(warehouse, layout)
+
+    counts = concurrently(spark, *[partial(offer, layout) for layout in SOURCE_LAYOUTS])
+    publish_warehouse(warehouse)
+    return reduce(DataFrame.union, counts)
+
+
+def _as_pending_tasks(requests: DataFrame, last_id: int) -> DataFrame:
+    numbered = number_rows(requests, ["received_at", "request_id"])
+    tasks = numbered.withColumns({"id": F.col("position") + last_id, "status": F.lit("pending")})
+    return tasks.withColumnRenamed("received_at", "created_at")
+
+
 def _models(data: Tables) -> dict[str, DataFrame]:
     staged = staging_models(data.trips, data.snapshots, data.weather)
     return {**staged, DEMAND.name: demand(data.trips, data.weather)}

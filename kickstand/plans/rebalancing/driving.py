@@ -1,8 +1,11 @@
-"""The sequential parts of tour and van planning, each over one bounded group of stops."""
+"""The sequential parts of tour and van planning: one stretch of a tour, and one van's shift."""
 
+import math
 import sys
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from itertools import accumulate, chain, groupby
+from typing import Any, NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -13,22 +16,29 @@ from kickstand.functions.geo import EARTH_RADIUS_METRES
 # Tasks carry these functions with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+ROUTE_COLUMNS = """
+    depot_id bigint, van_id bigint, stop_no int, task_id bigint, station_id string, action string,
+    bike_count int, load_after int, leg_metres bigint, arrival_minute double,
+    deadline_minute double, outcome string"""
+
+# A stop that is late anyway may become this much later if that saves driving.
+_LATE_STEP_MINUTES = 15
+
 
 @dataclass(frozen=True)
-class Van:
-    """What a van holds, how fast it gets through town, and how long its crew works."""
+class Driving:
+    """How fast vans get through town, how long a stop takes, and how far they go from a depot."""
 
-    capacity: int = 40
     metres_per_minute: float = 250.0
     minutes_per_stop: float = 3.0
-    shift_minutes: float = 240.0
+    range_metres: int = 50_000
 
 
-def distance_matrix(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
-    """Great-circle distances between all given places, in whole metres."""
-    lat, lon = np.radians(lat), np.radians(lon)
-    north, east = (np.sin(np.subtract.outer(angle, angle) / 2) ** 2 for angle in (lat, lon))
-    haversine = np.minimum(north + np.outer(np.cos(lat), np.cos(lat)) * east, 1.0)
+def metres(here: np.ndarray, there: np.ndarray) -> np.ndarray:
+    """Great-circle distances between places given as rows of (lat, lon), in whole metres."""
+    (lat, lon), (other_lat, other_lon) = np.radians(here).T, np.radians(there).T
+    north, east = np.sin((other_lat - lat) / 2) ** 2, np.sin((other_lon - lon) / 2) ** 2
+    haversine = np.minimum(north + np.cos(lat) * np.cos(other_lat) * east, 1.0)
     return np.floor(2 * EARTH_RADIUS_METRES * np.arcsin(np.sqrt(haversine)) + 0.5).astype("int64")
 
 
@@ -39,94 +49,126 @@ def extend_tour(candidates: pd.DataFrame, reach: int) -> pd.DataFrame:
     is taken only when no stop beyond the farthest candidate can be as near.
     """
     stops = candidates.sort_values("position", ignore_index=True)
-    from_head = stops["from_head"].to_numpy()
+    from_head, at_head = stops.pop("from_head").to_numpy(), stops.pop("at_head").to_numpy()
     horizon = from_head.max() if len(stops) == reach else np.inf
-    between = distance_matrix(stops["lat"].to_numpy(), stops["lon"].to_numpy())
-    at_head = stops["at_head"].to_numpy()
-
-    order, legs = [], []
-    unvisited = np.ones(len(stops), dtype=bool)
-    distances, safe_below = from_head, np.inf
-    while unvisited.any():
-        nearest = int(np.where(unvisited, distances, np.inf).argmin())
-        if distances[nearest] >= safe_below:
+    places = stops[["lat", "lon"]].to_numpy()
+    unvisited = np.array([stops.pop(axis) for axis in "xyz"])
+
+    order, legs = [int(from_head.argmin())], [from_head.min()]
+    while len(order) < len(stops):
+        at = order[-1]
+        here, unvisited[:, at] = unvisited[:, [at]], np.inf
+        # Straight lines are cheap and rank alike, so only the nearest few need the true distance.
+        squares = ((unvisited - here) ** 2).sum(axis=0)
+        close = np.flatnonzero(squares <= (np.sqrt(squares.min()) + 2) ** 2)
+        distances = metres(places[at], places[close])
+        if not at_head[at] and distances.min() >= horizon - from_head[at] - 1:
             break
-        order.append(nearest)
-        legs.append(distances[nearest])
-        unvisited[nearest] = False
-        distances = between[nearest]
-        safe_below = np.inf if at_head[nearest] else horizon - from_head[nearest] - 1
+        order.append(close[distances.argmin()])
+        legs.append(distances.min())
 
     walked = stops.iloc[order]
-    return walked.drop(columns=["from_head", "at_head"]).assign(
+    return walked.assign(
         stop_no=walked["stop_no"] + np.arange(1, len(order) + 1),
         leg_metres=legs,
         total_metres=walked["total_metres"] + np.cumsum(legs),
     )
 
 
-class _District:
-    """One district's tasks as arrays. A route is an array of task numbers in visiting order."""
-
-    def __init__(self, tasks: pd.DataFrame, van: Van):
-        self.van = van
-        self.between = distance_matrix(tasks["lat"].to_numpy(), tasks["lon"].to_numpy())
-        self.yard = int(self.between.sum(axis=1).argmin())
-        bikes = tasks["bike_count"].to_numpy()
-        self.loaded = np.where(tasks["action"] == "pickup", bikes, -bikes)
-        deadlines = np.fmin(tasks["deadline_minute"].to_numpy(), van.shift_minutes)
-        # A station that cannot be reached in time is due as soon as a van can be there.
-        self.due = np.maximum(deadlines, self.between[self.yard] / van.metres_per_minute)
-
-    def drive(self, routes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Legs, arrival times and loads after each stop, for one route per row."""
-        origins = np.column_stack([np.full(len(routes), self.yard), routes[:, :-1]])
-        legs = self.between[origins, routes]
-        stopping = np.arange(routes.shape[1]) * self.van.minutes_per_stop
-        arrivals = legs.cumsum(axis=1) / self.van.metres_per_minute + stopping
-        gained = self.loaded[routes].cumsum(axis=1)
-        starting_load = -gained.min(axis=1, keepdims=True, initial=0)
-        return legs, arrivals, starting_load + gained
-
-    def metres(self, routes: np.ndarray) -> np.ndarray:
-        """The length of each route; infinite if it overloads the van or makes a stop late."""
-        legs, arrivals, loads = self.drive(routes)
-        fits = np.maximum(loads, loads - self.loaded[routes]) <= self.van.capacity
-        feasible = (fits & (arrivals <= self.due[routes])).all(axis=1)
-        return np.where(feasible, legs.sum(axis=1), np.inf)
-
-    def with_task(self, routes: list[np.ndarray], task: int) -> list[np.ndarray]:
-        """The routes with a task where it adds the fewest metres, or else in a van of its own."""
-        least, best = np.inf, [*routes, np.array([task])]
-        for number, route in enumerate(routes):
-            stops = np.arange(len(route) + 1)
-            spots = stops[::-1, None]
-            options = np.append(route, task)[np.where(stops == spots, -1, stops - (stops > spots))]
-            added = self.metres(options) - self.metres(route[None])
-            if added.min() < least:
-                least, best = added.min(), list(routes)
-                best[number] = options[added.argmin()]
-        return best
-
-
-def route_district(tasks: pd.DataFrame, van: Van) -> pd.DataFrame:
-    """Route one district's tasks by cheapest insertion, most urgent first.
-
-    A task goes where it adds the least driving without overloading a van, overrunning its shift or
-    making a stop late. Once all are placed, each is taken out and placed once more. Vans set out
-    from the district's most central stop, loaded with just the bikes their route needs.
+class _Stop(NamedTuple):
+    """A visit that has `loaded` bikes onto the van, or without a task, a call at the depot."""
+
+    place: tuple[float, float]
+    task: Any = None
+    loaded: int = 0
+    due: float = math.inf
+
+
+class _Shift:
+    """One van's stops: trips that each begin and end at its depot, where it loads what it needs."""
+
+    def __init__(self, van: Any, driving: Driving):
+        self.van, self.driving = van, driving
+        self.depot = _Stop((van.depot_lat, van.depot_lon))
+        self.stops = [self.depot, self.depot]
+
+    def take(self, task: Any) -> int:
+        """Plan as many visits for a task as it needs and as fit; returns the bikes left over."""
+        left, sign = task.bike_count, 1 if task.action == "pickup" else -1
+        due = math.inf if pd.isna(task.deadline_minute) else task.deadline_minute
+        while bikes := min(left, self.van.capacity):
+            if not self._insert(_Stop((task.lat, task.lon), task, sign * bikes, due)):
+                break
+            left -= bikes
+        return left
+
+    def rows(self) -> Iterator[tuple]:
+        """The planned stops in the order of `ROUTE_COLUMNS`, from the departure as stop 0."""
+        if len(self.stops) == 2:
+            return
+        timetable = zip(self.stops, *self._timetable(), _loads(self.stops))
+        for number, ((_, task, loaded, _), leg, arrival, load) in enumerate(timetable):
+            stop = self.van.depot_id, self.van.van_id, number
+            if task is None:
+                yield *stop, None, None, None, None, load, leg, arrival, None, "at_depot"
+            else:
+                work = task.task_id, task.station_id, task.action, abs(loaded)
+                outcome = "late" if arrival > task.deadline_minute else "on_time"
+                yield *stop, *work, load, leg, arrival, task.deadline_minute, outcome
+
+    def _timetable(self) -> tuple[np.ndarray, np.ndarray]:
+        places = np.array([stop.place for stop in self.stops])
+        legs = np.append(0, metres(places[:-1], places[1:]))
+        stopping = np.arange(len(legs)) * self.driving.minutes_per_stop
+        return legs, self.van.start_minute + legs.cumsum() / self.driving.metres_per_minute + stopping
+
+    def _insert(self, visit: _Stop) -> bool:
+        """Put a visit where it is least late and then adds the fewest metres, if it fits anywhere.
+
+        It fits if the van is never overloaded, is back in time, and reaches no other stop too late.
+        """
+        speed, pause = self.driving.metres_per_minute, self.driving.minutes_per_stop
+        legs, arrivals = self._timetable()
+        dues = [stop.due for stop in self.stops[:-1]] + [self.van.end_minute]
+        slack = np.minimum.accumulate((dues - arrivals)[::-1])[::-1]
+        ways = metres(np.array(visit.place), np.array([stop.place for stop in self.stops]))
+        reached = arrivals + pause + ways / speed
+        lateness = np.ceil(np.maximum(reached - visit.due, 0) / _LATE_STEP_MINUTES)
+
+        on_the_way = [(added, at, []) for at, added in enumerate(ways[:-1] + ways[1:] - legs[1:])]
+        calls = [at for at, stop in enumerate(self.stops) if stop.task is None]
+        own_trips = [(2 * ways[at], at, [self.depot]) for at in calls]
+        for added, at, back in sorted(on_the_way + own_trips, key=lambda to: (lateness[to[1]], to[0])):
+            if added / speed + (1 + len(back)) * pause <= slack[min(at + 1, len(slack) - 1)]:
+                placed = visit._replace(due=visit.due + lateness[at] * _LATE_STEP_MINUTES)
+                stops = [*self.stops[: at + 1], placed, *back, *self.stops[at + 1 :]]
+                if max(_loads(stops)) <= self.van.capacity:
+                    self.stops = stops
+                    return True
+        return False
+
+
+def _loads(stops: list[_Stop]) -> list[int]:
+    """The bikes on board after each stop, if every trip sets out with as few as it can."""
+    loads = []
+    for at_depot, trip in groupby(stops, lambda stop: stop.task is None):
+        if not at_depot:
+            gained = list(accumulate((stop.loaded for stop in trip), initial=0))
+            needed = -min(gained)
+            loads += [needed + bikes for bikes in gained]
+    return [*loads, 0]
+
+
+def route_vans(tasks: Iterable[Any], driving: Driving) -> Iterator[tuple]:
+    """Rows of `ROUTE_COLUMNS` for tasks that come van by van, each with its van, most urgent first.
+
+    Only one shift is held at a time, however many tasks are offered to it.
     """
-    tasks = tasks.sort_values(["deadline_minute", "task_id"], ignore_index=True)
-    district = _District(tasks, van)
-    routes = reduce(district.with_task, tasks.index, [])
-    for task in tasks.index:
-        others = [route[route != task] for route in routes if (route != task).any()]
-        if all(np.isfinite(district.metres(route[None])) for route in others):
-            routes = district.with_task(others, task)
-
-    planned = []
-    for van_no, route in enumerate(routes, 1):
-        (legs,), (arrivals,), (loads,) = district.drive(route[None])
-        stops = tasks.iloc[route].assign(van_no=van_no, stop_no=np.arange(1, len(route) + 1))
-        planned.append(stops.assign(leg_metres=legs, arrival_minute=arrivals, load_after=loads))
-    return pd.concat(planned).drop(columns=["lat", "lon"])
+    for _, offered in groupby(tasks, lambda task: task.van_id):
+        first = next(offered)
+        shift = _Shift(first, driving)
+        for task in chain([first], offered):
+            if left := shift.take(task):
+                work = task.task_id, task.station_id, task.action, left
+                yield task.depot_id, None, None, *work, None, None, None, task.deadline_minute, "no_time"
+        yield from shift.rows()

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from kickstand.functions.clock import instant_literal
 from kickstand.plans.rebalancing.risk import assess_stations, station_outlook
-from kickstand.plans.status.timeline import latest_ingest
 from kickstand.plans.tasks.intake import TASK_BODY, create_tasks
 from kickstand.schemas import OPEN_TASK_STATUSES
+from kickstand.storage.snapshots import SnapshotHistory
 from kickstand.storage.warehouse import TASKS, Warehouse
 
 
@@ -34,8 +34,8 @@ def proposed_tasks(assessed: DataFrame, tasks: DataFrame, now: int) -> DataFrame
     )
 
 
-def propose_tasks(warehouse: Warehouse, snapshots: DataFrame, stations: DataFrame) -> int:
+def propose_tasks(warehouse: Warehouse, history: SnapshotHistory, stations: DataFrame) -> int:
     """Store and announce the tasks that the latest snapshots call for; returns how many."""
-    now = latest_ingest(snapshots)
-    assessed = assess_stations(station_outlook(snapshots, now), stations)
+    now = history.latest_ingest()
+    assessed = assess_stations(station_outlook(history, now), stations)
     return create_tasks(warehouse, proposed_tasks(assessed, warehouse.read(TASKS), now))

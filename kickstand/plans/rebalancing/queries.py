@@ -1,9 +1,9 @@
 """Forecasts and crew plans over a data folder, as of its latest ingested snapshot."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kickstand.plans.rebalancing import donors, proposals, risk, tours, vans
-from kickstand.plans.status.timeline import latest_ingest
+from kickstand.plans.rebalancing import donors, proposals, replay, risk, tours, vans
 from kickstand.sources.tables import Tables
 from kickstand.storage.warehouse import OUTBOX, TASKS
 
@@ -40,9 +40,9 @@ def rebalance_task_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Tables(spark, data_dir)
     warehouse = data.trial_warehouse(TASKS, OUTBOX)
-    before = warehouse.table(TASKS).current()
-    proposals.propose_tasks(warehouse, data.snapshots, data.stations)
-    created = warehouse.table(TASKS).current().read_beyond(before)
+    last_id = warehouse.table(TASKS).greatest("id")
+    proposals.propose_tasks(warehouse, data.history, data.stations)
+    created = warehouse.read(TASKS).where(F.col("id") > last_id)
     return created.select(
         "station_id", "action", "bike_count", "status", "created_at", "idempotency_key"
     )
@@ -74,18 +74,31 @@ def crew_visit_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def van_route_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Van routes that carry out the open tasks before their stations run out.
 
-    One row per open task, with its van, stop, arrival minute and the van's load afterwards, or with
-    the `outcome` that kept it from being routed.
+    One row per stop of a van, with its arrival minute and load afterwards, and one for the bikes of
+    a task that no van can move, with the reason as its `outcome`.
     """
     data = Tables(spark, data_dir)
-    return vans.plan_routes(data.tasks, data.stations, _outlook(data))
+    now = data.history.latest_ingest()
+    tasks = vans.open_tasks(data.tasks, data.stations, risk.station_outlook(data.history, now))
+    return vans.plan_routes(tasks, vans.usable_vans(data.vans, data.depots, now))
+
+
+def no_rebalancing_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The riders each station would have turned away if no crew had ever moved a bike.
+
+    All rides are replayed against the stations' capacities, from half full. The refusals measure
+    what rebalancing is worth.
+    """
+    data = Tables(spark, data_dir)
+    return replay.replay_without_rebalancing(data.trips, data.stations)
 
 
 def _outlook(data: Tables) -> DataFrame:
-    return risk.station_outlook(data.snapshots, latest_ingest(data.snapshots))
+    history = data.history
+    return risk.station_outlook(history, history.latest_ingest())
 
 
 def _receivers_and_donors(data: Tables) -> tuple[DataFrame, DataFrame]:
-    now = latest_ingest(data.snapshots)
-    assessed = risk.assess_stations(risk.station_outlook(data.snapshots, now), data.stations)
+    now = data.history.latest_ingest()
+    assessed = risk.assess_stations(risk.station_outlook(data.history, now), data.stations)
     return donors.receivers_and_donors(assessed, now)

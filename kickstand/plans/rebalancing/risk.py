@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kickstand.functions.clock import MINUTE, floor_instant, instant_literal
+from kickstand.functions.clock import MINUTE, floor_instant
 from kickstand.functions.geo import place
 from kickstand.operators.ranking import number_rows, top_rows
 from kickstand.plans.stations.dimension import current_stations
 from kickstand.plans.status.timeline import fall
 from kickstand.schemas import FLAGS
+from kickstand.storage.snapshots import SnapshotHistory
 
 DRAIN_MINUTES = 30
 DRAIN_WINDOW = DRAIN_MINUTES * MINUTE
@@ -21,14 +22,14 @@ MOST_URGENT_FIRST = ("urgency", "station_id")
 _STOCKS = {"bikes": "num_bikes_available", "docks": "num_docks_available"}
 
 
-def station_outlook(snapshots: DataFrame, now: int) -> DataFrame:
+def station_outlook(history: SnapshotHistory, now: int) -> DataFrame:
     """Per station that reported within the drain window: its latest state and recent losses.
 
     Has `observed_at`, the flags, `bikes_now`, `docks_now`, `bikes_lost` and `docks_lost`. Only
     falls count as lost, since arrivals cannot be relied on. Clocks may run ahead, so the window has
     no upper end; it is summed in slices that are then chained.
     """
-    recent = snapshots.where(F.col("observed_at") > instant_literal(now - DRAIN_WINDOW))
+    recent = history.between(now - DRAIN_WINDOW + 1)
     singles = recent.withColumn("slice", floor_instant("observed_at", 10 * MINUTE))
     for stock, count in _STOCKS.items():
         singles = singles.withColumns(

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kickstand.functions.geo import metres_between, place
+from kickstand.functions.geo import metres_between, place, position
 from kickstand.operators.ranking import first_per_key, number_rows, top_per_key
 from kickstand.operators.skew import lookup
 from kickstand.plans.rebalancing.driving import extend_tour
@@ -18,7 +18,7 @@ _WALKED = """
     stop_no int, leg_metres bigint, total_metres bigint"""
 
 
-def crew_tours(assessed: DataFrame, reach: int = 1000) -> DataFrame:
+def crew_tours(assessed: DataFrame, reach: int = 20_000) -> DataFrame:
     """Number the located stations at risk along their region's tour.
 
     A tour is sequential, yet no task holds a whole region. Each pass hands a task only the `reach`
@@ -49,5 +49,6 @@ def _walk_on(heads: DataFrame, unvisited: DataFrame, reach: int) -> DataFrame:
         {"from_head": metres_between(F.col("head"), place()), "at_head": F.col("head") == place()}
     )
     candidates = top_per_key(measured, ["region_id"], ["from_head", "position"], reach, "nth")
-    by_region = candidates.drop("head", "nth").groupBy("region_id")
+    located = candidates.drop("head", "nth").select("*", F.inline(F.array(position(place()))))
+    by_region = located.groupBy("region_id")
     return by_region.applyInPandas(lambda stops: extend_tour(stops, reach), _WALKED)

@@ -1,94 +1,121 @@
 """Van routes that carry out the open tasks in time, with little driving."""
 
+from collections.abc import Iterator
+from itertools import batched
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kickstand.functions.clock import MINUTE
 from kickstand.functions.geo import place
-from kickstand.operators.ranking import number_rows
+from kickstand.operators.ranking import Order, number_rows
 from kickstand.operators.skew import lookup
-from kickstand.plans.rebalancing.driving import Van, route_district
+from kickstand.operators.spatial import nearest
+from kickstand.plans.rebalancing.driving import ROUTE_COLUMNS, Driving, route_vans
 from kickstand.plans.rebalancing.risk import minutes_left
-from kickstand.plans.stations.dimension import current_stations, region_label
+from kickstand.plans.stations.dimension import current_stations
 from kickstand.schemas import OPEN_TASK_STATUSES, TASK_ACTIONS
+from kickstand.scratch import write_out
 
-TASKS_PER_DISTRICT = 100
+_ROWS_PER_BATCH = 10_000
 
-_STOPS = """
-    region_id string, district int, van_no int, stop_no int, task_id bigint, station_id string,
-    action string, bike_count int, load_after int, leg_metres bigint, arrival_minute double,
-    deadline_minute double"""
-_CURVE_BITS = 20
 
+def usable_vans(vans: DataFrame, depots: DataFrame, now: int) -> DataFrame:
+    """Vans that hold a bike and have a located depot, with the rest of their shift in minutes."""
 
-def plan_routes(
-    tasks: DataFrame,
-    stations: DataFrame,
-    outlook: DataFrame,
-    van: Van = Van(),
-    tasks_per_district: int = TASKS_PER_DISTRICT,
-) -> DataFrame:
-    """One row per open task: its van and stop, or in `outcome` the reason why it has none.
+    def from_now(instant: str) -> Column:
+        return F.greatest((F.unix_micros(instant) - now) / MINUTE, F.lit(0.0))
 
-    Each region is cut into compact districts of a bounded number of tasks, and the districts are
-    routed in parallel. A routed task is 'on_time', or 'late' if even a van that drives straight
-    there finds the station already run out. Times are minutes from now.
-    """
-    located = _open_tasks(tasks, stations, outlook)
-    obstacle = (
-        F.when(~F.col("action").isin(*TASK_ACTIONS) | (F.col("bike_count") <= 0), "invalid")
-        .when(F.isnull("place"), "no_location")
-        .when(F.col("bike_count") > van.capacity, "exceeds_van")
-    )
-    districts = _in_districts(located.where(obstacle.isNull()), tasks_per_district)
-    # Districts are small but slow to route, so they are spread by count and not merged by size.
-    cores = tasks.sparkSession.sparkContext.defaultParallelism
-    stops = (
-        districts.repartition(cores, "region_id", "district")
-        .groupBy("region_id", "district")
-        .applyInPandas(lambda district: route_district(district, van), _STOPS)
+    yards = depots.select("depot_id", place().alias("other_place")).dropna()
+    shifts = lookup(vans, yards, ["depot_id"]).select(
+        "van_id",
+        "depot_id",
+        "other_place",
+        "capacity",
+        from_now("shift_start").alias("start_minute"),
+        from_now("shift_end").alias("end_minute"),
     )
-    late = F.col("arrival_minute") > F.col("deadline_minute")
-    routed = stops.withColumn("outcome", F.when(late, "late").otherwise("on_time"))
-    left_out = located.withColumn("outcome", obstacle).dropna(subset="outcome").drop("place")
-    return routed.unionByName(left_out, allowMissingColumns=True)
+    return shifts.where((F.col("capacity") > 0) & (F.col("end_minute") > F.col("start_minute")))
 
 
-def _open_tasks(tasks: DataFrame, stations: DataFrame, outlook: DataFrame) -> DataFrame:
-    """Open tasks with their station's region and place, and when it runs out of what they bring."""
+def open_tasks(tasks: DataFrame, stations: DataFrame, outlook: DataFrame) -> DataFrame:
+    """Open tasks with their station's `place`, and the minute when it runs out of what they bring."""
 
     def runs_out(stock: str) -> Column:
         return F.when(F.col(f"{stock}_now") <= 0, 0.0).otherwise(minutes_left(stock)).alias(stock)
 
     sites = current_stations(stations).join(outlook, "station_id", "left").select(
-        "station_id", "region_id", place().alias("place"), runs_out("bikes"), runs_out("docks")
+        "station_id", place().alias("place"), runs_out("bikes"), runs_out("docks")
     )
     waiting = tasks.where(F.col("status").isin(*OPEN_TASK_STATUSES)).select(
         F.col("id").alias("task_id"), "station_id", "action", "bike_count"
     )
     deadline = F.when(F.col("action") == "dropoff", F.col("bikes")).otherwise(F.col("docks"))
     return lookup(waiting, sites, ["station_id"], "left").select(
-        *waiting.columns, region_label(), "place", deadline.alias("deadline_minute")
+        *waiting.columns, "place", deadline.alias("deadline_minute")
     )
 
 
-def _in_districts(tasks: DataFrame, size: int) -> DataFrame:
-    """Cut each region's tasks, in their order along a space-filling curve, into equal districts."""
-    along_curve = tasks.withColumn("curve", _z_order(F.col("place")))
-    numbered = number_rows(along_curve, ["region_id", "curve", "station_id", "task_id"])
-    regions = numbered.groupBy("region_id").agg(
-        F.min("position").alias("first"), F.count("*").alias("tasks")
-    )
-    share = (F.col("position") - F.col("first")) * F.ceil(F.col("tasks") / size) / F.col("tasks")
-    return lookup(numbered, regions, ["region_id"]).select(
-        *tasks.drop("place").columns, "place.*", (F.floor(share) + 1).cast("int").alias("district")
-    )
+def plan_routes(tasks: DataFrame, vans: DataFrame, driving: Driving = Driving()) -> DataFrame:
+    """Share `open_tasks` among `usable_vans`, and plan every van's shift in parallel.
 
+    A task belongs to the nearest depot that has a van. A depot's vans each get one sector around it,
+    with equally many tasks, and take them most urgent first by cheapest insertion. A task that is
+    larger than its van is split over several visits, and vans reload at their depot.
 
-def _z_order(where: Column) -> Column:
-    """Latitude and longitude with their bits interleaved, so that near places sort together."""
+    One row per stop, with the `outcome` 'on_time', 'late' or 'at_depot'; times are minutes from now.
+    Bikes that no van moves have a row that says why: 'no_time', 'no_depot', 'no_location' or
+    'invalid'. So each task's rows add up to its `bike_count`.
+    """
+    obstacle = F.when(
+        ~F.col("action").isin(*TASK_ACTIONS) | (F.col("bike_count") <= 0), "invalid"
+    ).when(F.isnull("place"), "no_location")
+    tasks = write_out(tasks)
+    assigned = write_out(_assigned(tasks.where(obstacle.isNull()), vans, driving.range_metres))
+
+    def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        offered = (task for batch in batches for task in batch.itertuples())
+        for rows in batched(route_vans(offered, driving), _ROWS_PER_BATCH):
+            yield pd.DataFrame(rows, dtype=object)
+
+    # Shifts are small but slow to plan, so they are spread by count and not merged by size.
+    cores = tasks.sparkSession.sparkContext.defaultParallelism
+    stops = (
+        assigned.repartition(cores, "van_id")
+        .sortWithinPartitions("van_id", F.asc_nulls_last("deadline_minute"), "task_id")
+        .mapInPandas(route, ROUTE_COLUMNS)
+    )
+    left_out = tasks.join(assigned, "task_id", "left_anti").withColumn(
+        "outcome", obstacle.otherwise("no_depot")
+    )
+    return stops.unionByName(left_out.drop("place"), allowMissingColumns=True)
+
+
+def _assigned(tasks: DataFrame, vans: DataFrame, metres: int) -> DataFrame:
+    """The tasks within range of a depot, each with the van whose sector it lies in."""
+    fleet = _numbered_per_depot(vans, ["van_id"], "van_no", "fleet_size")
+    depots = fleet.where("van_no = 0").select("depot_id", "other_place", "fleet_size")
+    north, east = (F.col(f"place.{axis}") - F.col(f"other_place.{axis}") for axis in ("lat", "lon"))
+    around = [F.atan2(north, east), "station_id", "task_id"]
+    near = write_out(nearest(tasks, depots, "depot_id", 1, metres))
+    sectors = _numbered_per_depot(near, around, "task_no", "task_count").select(
+        *tasks.columns, "depot_id", F.expr("task_no * fleet_size div task_count").alias("van_no")
+    )
+    return lookup(sectors, fleet, ["depot_id", "van_no"]).select(
+        *tasks.drop("place").columns,
+        "place.*",
+        *vans.drop("other_place").columns,
+        F.col("other_place.lat").alias("depot_lat"),
+        F.col("other_place.lon").alias("depot_lon"),
+    )
 
-    def spread_bits(degrees: Column) -> Column:
-        steps = F.floor((degrees + 180) / 360 * ((1 << _CURVE_BITS) - 1))
-        return F.conv(F.bin(steps), 4, 10).cast("bigint")
 
-    return 2 * spread_bits(where["lat"]) + spread_bits(where["lon"])
+def _numbered_per_depot(rows: DataFrame, order: Order, number: str, size: str) -> DataFrame:
+    """Add each row's `number` from 0 among its depot's, and how many those are."""
+    numbered = number_rows(rows, ["depot_id", *order])
+    depots = numbered.groupBy("depot_id").agg(
+        F.min("position").alias("first"), F.count("*").alias(size)
+    )
+    within = (F.col("position") - F.col("first")).alias(number)
+    return lookup(numbered, write_out(depots), ["depot_id"]).select(*rows.columns, within, size)

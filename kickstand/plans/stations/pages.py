@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kickstand.functions.clock import floor_div, iso_text
+from kickstand.functions.clock import floor_div, iso_text, micros_of
 from kickstand.functions.cursors import decode_cursor, decode_time_cursor
-from kickstand.operators.paging import DEFAULT_PAGE_SIZE, all_pages, first_page
+from kickstand.operators.paging import DEFAULT_PAGE_SIZE, all_pages, check_page_size, first_page
 from kickstand.operators.ranking import number_rows
 from kickstand.operators.sequences import with_running_total
 from kickstand.operators.skew import lookup
 from kickstand.operators.temporal import SLICE
 from kickstand.plans.stations.dimension import current_stations
 from kickstand.schemas import COUNTS, FLAGS, STATION_ATTRIBUTES
+from kickstand.storage.snapshots import SnapshotHistory
 
 _STATUS = ("observed_at", *COUNTS, *FLAGS)
 
@@ -38,7 +39,7 @@ def station_pages(
 
 
 def history_page(
-    snapshots: DataFrame,
+    history: SnapshotHistory,
     stations: DataFrame,
     station_id: str,
     cursor: str | None = None,
@@ -48,10 +49,10 @@ def history_page(
     of_station = F.col("station_id") == station_id
     if stations.where(of_station & F.isnull("valid_to")).isEmpty():
         raise StationNotFound(f"station not found: {station_id}")
-    rows = snapshots.where(of_station)
-    if (before := decode_time_cursor(cursor)) is not None:
-        rows = rows.where(F.col("observed_at") < F.lit(before.isoformat()).cast("timestamp"))
-    return newest_first(rows, size)
+    check_page_size(size)
+    before = decode_time_cursor(cursor)
+    end = None if before is None else micros_of(before)
+    return newest_first(history.newest(of_station, size + 1, end), size)
 
 
 def newest_first(snapshots: DataFrame, size: int = DEFAULT_PAGE_SIZE) -> DataFrame:

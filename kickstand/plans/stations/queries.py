@@ -47,7 +47,8 @@ def station_history_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_history_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second history page of the station that reports most, reached through its cursor."""
     data = Tables(spark, data_dir)
-    snapshots, stations = data.snapshots, data.stations
+    history, stations = data.history, data.stations
+    snapshots = history.between()
     busiest = (
         snapshots.groupBy("station_id")
         .count()
@@ -57,8 +58,8 @@ def station_history_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     if busiest is None or busiest["count"] <= DEFAULT_PAGE_SIZE:
         return pages.newest_first(snapshots.limit(0))
-    cursor = pages.history_page(snapshots, stations, busiest.station_id).first().next_cursor
-    return pages.history_page(snapshots, stations, busiest.station_id, cursor)
+    cursor = pages.history_page(history, stations, busiest.station_id).first().next_cursor
+    return pages.history_page(history, stations, busiest.station_id, cursor)
 
 
 def station_change_log(spark: SparkSession, data_dir: str) -> DataFrame:

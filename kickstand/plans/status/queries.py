@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kickstand.functions.clock import DAY
 from kickstand.plans.demand.patterns import weekly_profile
+from kickstand.plans.demand.sql_views import HISTORY_VIEW
 from kickstand.plans.status import availability, freshness, retention, ridership, rollup
-from kickstand.plans.status.timeline import latest_ingest
 from kickstand.sources.tables import Tables
+from kickstand.storage.snapshots import StoredSnapshots
 from kickstand.storage.warehouse import SNAPSHOTS
 
 
@@ -27,17 +29,34 @@ def snapshot_retention_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Tables(spark, data_dir)
     warehouse = data.trial_warehouse(SNAPSHOTS)
-    retention.archive_old_days(warehouse, latest_ingest(data.snapshots))
+    retention.archive_old_days(warehouse)
     return retention.days_by_tier(warehouse)
 
 
+def snapshot_range_read(
+    spark: SparkSession, data_dir: str, days_ago: tuple[int | None, int | None] = (35, 21)
+) -> DataFrame:
+    """All snapshots of a time range, from whichever tier holds them after archiving.
+
+    The range runs between two numbers of days before the latest ingest and excludes its end; None
+    leaves an end open. Only the days that it touches are read. Both tiers are also published as one
+    SQL view.
+    """
+    warehouse = Tables(spark, data_dir).trial_warehouse(SNAPSHOTS)
+    retention.archive_old_days(warehouse)
+    history = StoredSnapshots(warehouse)
+    history.by_tier().createOrReplaceTempView(HISTORY_VIEW)
+    now = history.latest_ingest()
+    return history.by_tier(*(None if days is None else now - days * DAY for days in days_ago))
+
+
 def stale_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current stations that have been silent for over 20 minutes and may be offline.
 
     Stations that have never reported are included, with nulls for their last report.
     """
     data = Tables(spark, data_dir)
-    return freshness.silent_stations(data.snapshots, data.stations, latest_ingest(data.snapshots))
+    return freshness.silent_stations(data.snapshots, data.stations, data.history.latest_ingest())
 
 
 def recent_snapshots_per_station(spark: SparkSession, data_dir: str) -> DataFrame:

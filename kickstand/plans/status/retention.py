@@ -1,42 +1,46 @@
 """Moving old days of snapshots from the live table to the archive."""
 
 import logging
-from dataclasses import replace
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kickstand.functions.clock import DAY, date_of_micros, utc_date
-from kickstand.storage.warehouse import SNAPSHOTS, Warehouse
+from kickstand.functions.clock import DAY, day_number
+from kickstand.storage.snapshots import StoredSnapshots
+from kickstand.storage.warehouse import SNAPSHOT_ARCHIVE, SNAPSHOTS, Warehouse
 
 log = logging.getLogger(__name__)
 
 RETENTION_DAYS = 30
-SNAPSHOT_ARCHIVE = replace(SNAPSHOTS, name="station_status_archive")
 
 
-def archive_old_days(warehouse: Warehouse, now: int, keep_days: int = RETENTION_DAYS) -> list[str]:
-    """Move every day that ended at least `keep_days` before `now`; returns those days.
+def archive_old_days(warehouse: Warehouse, keep_days: int = RETENTION_DAYS) -> list[str]:
+    """Move every day that ended at least `keep_days` before the latest ingest; returns those days.
 
-    A day leaves the live table only after the archive has published it. A run that stopped in
-    between finds the day's rows already archived and adds none of them again.
+    A day's folder changes tiers in one rename. Late reports of a day that is already archived leave
+    the live table only after the archive has them, and a rerun adds none of them again.
     """
-    live = warehouse.table(SNAPSHOTS).current()
-    first_kept = date_of_micros(now - keep_days * DAY)
-    expired = sorted(day for day in live.folders if date.fromisoformat(day) < first_kept)
-    if expired:
-        moved = warehouse.table(SNAPSHOT_ARCHIVE).insert_absent(live.read(expired))
-        live.publish(None, replacing=expired)
-        log.info("archived %d snapshots of %d days", moved, len(expired))
+    live, archive = warehouse.table(SNAPSHOTS), warehouse.table(SNAPSHOT_ARCHIVE)
+    first_kept = live.greatest("ingested_at") // DAY - keep_days
+    expired = [
+        day
+        for day in live.partitions()
+        if day_number(day) < first_kept and live.folder.names(live.partition_folder(day))
+    ]
+    reopened = set(archive.partitions()).intersection(expired)
+    for day in sorted(set(expired) - reopened):
+        live.folder.move(live.partition_folder(day), archive.partition_folder(day))
+    if reopened:
+        late = live.read(reopened)
+        archive.insert_absent(late)
+        live.publish(None, replacing=late)
+    log.info("archived %d days", len(expired))
     return expired
 
 
 def days_by_tier(warehouse: Warehouse) -> DataFrame:
     """What each tier holds, per day."""
-    live = warehouse.read(SNAPSHOTS).withColumn("tier", F.lit("live"))
-    archived = warehouse.read(SNAPSHOT_ARCHIVE).withColumn("tier", F.lit("archive"))
-    return live.union(archived).groupBy(utc_date("observed_at").alias("obs_date"), "tier").agg(
+    return StoredSnapshots(warehouse).by_tier().groupBy("obs_date", "tier").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("station_id").alias("station_count"),
         F.min("observed_at").alias("first_observed_at"),

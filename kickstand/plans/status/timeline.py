@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kickstand.functions.clock import MINUTE
-from kickstand.operators.frames import greatest_of
 from kickstand.operators.sequences import overlapping_slices
 from kickstand.operators.temporal import SLICE
 
@@ -12,11 +11,6 @@ from kickstand.operators.temporal import SLICE
 MAX_SILENCE = 20 * MINUTE
 
 
-def latest_ingest(snapshots: DataFrame) -> int:
-    """The data's own "now" in microseconds, which makes reports repeatable."""
-    return greatest_of(snapshots, F.unix_micros("ingested_at"))
-
-
 def is_empty() -> Column:
     """The station rents bikes but has none."""
     return F.col("is_installed") & F.col("is_renting") & (F.col("num_bikes_available") <= 0)

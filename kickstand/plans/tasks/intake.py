@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kickstand import schemas
-from kickstand.operators.frames import greatest_of
 from kickstand.operators.merge import absent_rows
 from kickstand.operators.ranking import first_per_key, number_rows
 from kickstand.operators.skew import lookup
@@ -18,6 +17,7 @@ from kickstand.storage.warehouse import OUTBOX, TASKS, Warehouse
 log = logging.getLogger(__name__)
 
 TASK_BODY = ("station_id", "action", "bike_count")
+REQUEST_ORDER = ("received_at", "request_id")
 
 QUARANTINED_REQUESTS = Layout(
     "quarantined_task_requests",
@@ -46,7 +46,7 @@ def request_problem() -> Column:
 def first_requests(requests: DataFrame) -> DataFrame:
     """The request that claims each key: the earliest valid one."""
     valid = requests.where(request_problem().isNull())
-    claims = first_per_key(valid, ["idempotency_key"], ["received_at", "request_id"])
+    claims = first_per_key(valid, ["idempotency_key"], REQUEST_ORDER)
     return claims.withColumnRenamed("received_at", "created_at")
 
 
@@ -70,44 +70,50 @@ def create_tasks(warehouse: Warehouse, wanted: DataFrame) -> int:
     Two tables cannot change in one step. So the tasks go first, marked as owing an event, and the
     events are derived from the stored marks: a run that stops in between is completed by the next.
     """
-    stored = warehouse.table(TASKS).current()
-    tasks = stored.read()
-    used_ids = tasks.select("id").union(warehouse.read(OUTBOX).select("aggregate_id"))
-    new = absent_rows(tasks, wanted.select("idempotency_key", *TASK_BODY, "created_at"), TASKS.key)
-    numbered, last_id = concurrently(
-        warehouse.spark,
-        lambda: number_rows(new, ["created_at", "idempotency_key"]),
-        lambda: greatest_of(used_ids, "id"),
-    )
+    tasks = warehouse.table(TASKS)
+    wanted = wanted.select("idempotency_key", *TASK_BODY, "created_at")
+    new = number_rows(absent_rows(tasks.read(), wanted, TASKS.key), ["created_at", *TASKS.key])
+    last_id = max(tasks.greatest("id"), warehouse.table(OUTBOX).greatest("aggregate_id"))
     defaults = {
         "id": F.col("position") + last_id,
         "status": F.lit("pending"),
         "created_here": F.lit(True),
+        "completed_at": F.lit(None).cast("timestamp"),
     }
-    created = stored.commit(numbered.withColumns(defaults))
+    created = tasks.write(new.withColumns(defaults))
     announce_tasks(warehouse)
-    stored.table.compact()
+    tasks.merge_small_files()
     return created
 
 
+def reserve_ids(warehouse: Warehouse, events: DataFrame) -> None:
+    """Keep new ids above those of decoded `events`, for a topic that is older than the outbox.
+
+    Consumers would drop a new event as a repeat if the topic already held its id.
+    """
+    outbox = warehouse.table(OUTBOX)
+    last_event, last_task = events.agg(F.max("outbox_id"), F.max("aggregate_id")).first()
+    outbox.publish(
+        None,
+        greatest_id=max(last_event or 0, outbox.greatest("id")),
+        greatest_aggregate_id=max(last_task or 0, outbox.greatest("aggregate_id")),
+    )
+
+
 def announce_tasks(warehouse: Warehouse) -> int:
     """Add a pending creation event for every task that still owes one; returns how many.
 
     Task ids only grow, and the outbox saves the last announced one together with its events.
     """
-    outbox = warehouse.table(OUTBOX).current()
+    outbox = warehouse.table(OUTBOX)
     owing = warehouse.read(TASKS).where("created_here")
-    if "last_announced" in outbox.notes:
-        owing = owing.where(F.col("id") > outbox.notes["last_announced"])
-    (first_task, last_task), last_event = concurrently(
-        warehouse.spark,
-        owing.agg(F.min("id"), F.max("id")).first,
-        lambda: greatest_of(outbox.read(), "id"),
-    )
+    if (announced := outbox.notes().get("last_announced")) is not None:
+        owing = owing.where(F.col("id") > announced)
+    first_task, last_task = owing.agg(F.min("id"), F.max("id")).first()
     if first_task is None:
         return 0
     events = owing.select(
-        (F.col("id") - first_task + last_event + 1).alias("id"),
+        (F.col("id") - first_task + outbox.greatest("id") + 1).alias("id"),
         F.lit("rebalance_task").alias("aggregate_type"),
         F.col("id").alias("aggregate_id"),
         F.lit(schemas.TASK_CREATED).alias("event_type"),
@@ -115,7 +121,7 @@ def announce_tasks(warehouse: Warehouse) -> int:
         "created_at",
         F.lit(None).cast("timestamp").alias("published_at"),
     )
-    return outbox.commit(events, last_announced=last_task)
+    return outbox.write(events, last_announced=last_task)
 
 
 def responses(requests: DataFrame, tasks: DataFrame) -> DataFrame:

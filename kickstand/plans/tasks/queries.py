@@ -23,13 +23,13 @@ def task_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Tables(spark, data_dir)
     warehouse = data.trial_warehouse(TASKS, OUTBOX)
-    before = warehouse.table(OUTBOX).current()
+    last_event = warehouse.table(OUTBOX).greatest("id")
     intake.take_requests(warehouse, data.task_requests)
-    added = warehouse.table(OUTBOX).current().read_beyond(before)
+    added = warehouse.read(OUTBOX).where(F.col("id") > last_event)
     gained = added.groupBy(F.col("aggregate_id").alias("id")).agg(F.count("*").alias("new_events"))
     return (
         warehouse.read(TASKS)
-        .drop("created_here")
+        .drop("created_here", "completed_at")
         .join(gained, "id", "left")
         .fillna({"new_events": 0})
     )

@@ -5,16 +5,19 @@ id, on which consumers drop such repeats.
 """
 
 import logging
+import time
 from collections.abc import Iterator
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kickstand.functions.clock import iso_text
+from kickstand.operators.batches import in_batches
 from kickstand.operators.frames import with_json
-from kickstand.operators.ranking import number_rows
 from kickstand.schemas import TASK_CREATED, TASK_TOPIC
+from kickstand.storage.table import Layout
 from kickstand.storage.topics import MessageSink
 from kickstand.storage.warehouse import OUTBOX, PENDING, Warehouse
 
@@ -26,12 +29,27 @@ TOPICS = {TASK_CREATED: TASK_TOPIC}
 OLDEST_FIRST = ("created_at", "id")
 DEFAULT_BATCH_SIZE = 1_000_000
 
+# What the sink has acknowledged since the outbox was last marked.
+ACKNOWLEDGED = Layout("outbox_acknowledgements", "msg_key string, logged_at timestamp", ("msg_key",))
+
+
+class Backoff(NamedTuple):
+    """In seconds: the pause before a retry, which doubles up to `longest`, and when to give up."""
+
+    first: float = 1.0
+    longest: float = 60.0
+    timeout: float = 3600.0
+
+
+class RelayTimeout(TimeoutError):
+    """The sink has acknowledged nothing for too long. The events stay pending."""
+
 
 class RelayReport(NamedTuple):
-    """Events published by a run, and those it left pending for either reason."""
+    """Events published by a run, deliveries that it had to repeat, and events without a topic."""
 
     published: int
-    failed: int
+    retried: int
     unroutable: int
 
 
@@ -66,54 +84,84 @@ def to_messages(events: DataFrame) -> DataFrame:
 
 
 def relay(
-    warehouse: Warehouse, sink: MessageSink, batch_size: int = DEFAULT_BATCH_SIZE, attempts: int = 3
+    warehouse: Warehouse,
+    sink: MessageSink,
+    batch_size: int = DEFAULT_BATCH_SIZE,
+    backoff: Backoff = Backoff(),
 ) -> RelayReport:
-    """Publish all routable pending events, oldest first, and mark those that are acknowledged.
+    """Publish pending events, oldest first, and return only when no routable one is left.
 
-    Each attempt sweeps the whole queue before any event is retried, so neither unroutable nor
-    failing events hold up the ones behind them. What still fails stays pending for the next run.
+    The whole queue is swept before any event is retried, so neither unroutable nor failing events
+    hold up the ones behind them. Each batch appends its acknowledgements, and the outbox is rewritten
+    once per sweep.
     """
-    if batch_size < 1:
-        raise ValueError(f"batch size must be at least 1, not {batch_size}")
     outbox, routable = warehouse.table(OUTBOX), topic_of_event().isNotNull()
-    published = failed = 0
-    for _ in range(attempts):
-        queue = outbox.read([PENDING]).where(routable)
-        waiting, marked = queue.count(), 0
-        for batch in _batches(queue, waiting, batch_size):
-            acknowledged = sink.publish(to_messages(batch), OLDEST_FIRST)
-            timed = acknowledged.withColumn("logged_at", F.current_timestamp())
-            marked += mark_published(warehouse, timed)
-        published, failed = published + marked, waiting - marked
-        if not failed:
+    published, retried = _mark_acknowledged(warehouse), 0
+    pause, last_success = backoff.first, time.monotonic()
+    while waiting := (queue := outbox.read([PENDING]).where(routable)).count():
+        for batch in in_batches(queue, waiting, OLDEST_FIRST, batch_size):
+            _send(warehouse, sink, batch)
+        marked = _mark_acknowledged(warehouse)
+        published, retried = published + marked, retried + waiting - marked
+        if marked == waiting:
             break
-
-    report = RelayReport(published, failed, outbox.read([PENDING]).where(~routable).count())
-    level = logging.WARNING if report.failed or report.unroutable else logging.INFO
-    log.log(level, "relayed: %s", report)
+        if marked:
+            pause, last_success = backoff.first, time.monotonic()
+        elif time.monotonic() - last_success >= backoff.timeout:
+            raise RelayTimeout(f"{waiting} events were refused for {backoff.timeout:g} seconds")
+        time.sleep(pause)
+        pause = min(2 * pause, backoff.longest)
+
+    report = RelayReport(published, retried, outbox.read([PENDING]).where(~routable).count())
+    log.log(logging.WARNING if report.unroutable else logging.INFO, "relayed: %s", report)
     return report
 
 
-def _batches(queue: DataFrame, waiting: int, size: int) -> Iterator[DataFrame]:
-    """A queue of `waiting` events in batches, oldest first. One that fits needs no numbering."""
-    if waiting > size:
-        numbered = number_rows(queue, OLDEST_FIRST)
-        for done in range(0, waiting, size):
-            yield numbered.where(F.col("position").between(done + 1, done + size))
-    elif waiting:
-        yield queue
+def keep_relaying(
+    warehouse: Warehouse,
+    sink: MessageSink,
+    pause: float,
+    batch_size: int = DEFAULT_BATCH_SIZE,
+    backoff: Backoff = Backoff(),
+) -> Iterator[RelayReport]:
+    """`relay` in cycles that lie `pause` seconds apart, for as long as their reports are taken."""
+    while True:
+        yield relay(warehouse, sink, batch_size, backoff)
+        time.sleep(pause)
+
+
+def _send(warehouse: Warehouse, sink: MessageSink, events: DataFrame) -> None:
+    try:
+        acknowledged = sink.publish(to_messages(events), OLDEST_FIRST)
+    except (OSError, Py4JJavaError) as error:
+        log.warning("a batch was not delivered and stays pending: %s", error)
+    else:
+        timed = acknowledged.withColumn("logged_at", F.current_timestamp())
+        warehouse.table(ACKNOWLEDGED).write(timed)
+
+
+def _mark_acknowledged(warehouse: Warehouse) -> int:
+    table = warehouse.table(ACKNOWLEDGED)
+    acknowledged = table.read()
+    if not acknowledged.inputFiles():
+        return 0
+    marked = mark_published(warehouse, acknowledged)
+    table.publish(None, replacing=acknowledged)
+    return marked
 
 
 def mark_published(warehouse: Warehouse, acknowledged: DataFrame) -> int:
     """Give pending rows the first `logged_at` of their `msg_key`; returns how many got one."""
-    stored = warehouse.table(OUTBOX).current()
+    outbox = warehouse.table(OUTBOX)
+    pending = outbox.read([PENDING])
     first = acknowledged.groupBy("msg_key").agg(F.min("logged_at").alias("published_at"))
-    pending = stored.read([PENDING]).drop("published_at").select("*", message_key())
-    draft = stored.table.write(pending.join(first, "msg_key", "left"))
-    stored.publish(draft, replacing=[PENDING])
-    stored.table.compact()
-    marked = [folder for state, folder in draft.folders.items() if state != PENDING]
-    return stored.table.read_folders(marked).count()
+    keyed = pending.drop("published_at").select("*", message_key())
+    staged = outbox.stage(keyed.join(first, "msg_key", "left"))
+    marked = outbox.read_staged(staged).dropna(subset="published_at").count()
+    if marked:
+        outbox.publish(staged, pending)
+        outbox.merge_small_files(outbox.partitions())
+    return marked
 
 
 def delivered_events(messages: DataFrame) -> DataFrame:

@@ -7,14 +7,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kickstand.functions.clock import month_start
 from kickstand.months import Month
+from kickstand.operators.merge import replace_by_key
 from kickstand.operators.ranking import first_per_key
 from kickstand.parallel import concurrently
 from kickstand.plans.trips.cleaning import clean_rides
 from kickstand.sources.trip_files import CSV_COLUMNS, TripArchives
 from kickstand.storage.lake import TripLake
-from kickstand.storage.table import Layout, Partitioning
-from kickstand.storage.warehouse import TRIPS, Warehouse
+from kickstand.storage.ride_index import ride_index
+from kickstand.storage.table import Layout, Partitioning, Table
+from kickstand.storage.warehouse import TRIPS, Warehouse, revising
 
 log = logging.getLogger(__name__)
 
@@ -67,11 +70,9 @@ def load_months(lake: TripLake, warehouse: Warehouse, months: Sequence[Month]) -
     Rides are matched by id and never by date, because an archive also holds rides of neighbouring
     months. A ride without a bike type cannot be stored, so it is set aside and replaces nothing.
     """
-    stored = warehouse.table(TRIPS).current()
-    quarantine = warehouse.table(QUARANTINED_RIDES).current()
+    trips, quarantine = warehouse.table(TRIPS), warehouse.table(QUARANTINED_RIDES)
     rides = lake.read(months).withColumns(
         {
-            "load_no": F.lit(stored.number + 1),
             "loaded_month": F.col("file_year") * 100 + F.col("file_month"),
             "loaded_at": F.current_timestamp(),
         }
@@ -83,9 +84,30 @@ def load_months(lake: TripLake, warehouse: Warehouse, months: Sequence[Month]) -
 
     set_aside, replaced = concurrently(
         warehouse.spark,
-        lambda: quarantine.commit(untyped, replacing=archive_names),
-        lambda: stored.replace_by_key(staged),
+        lambda: quarantine.write(untyped, quarantine.read(archive_names)),
+        lambda: _replace_rides(trips, staged.select(*trips.schema.names)),
     )
-    report = LoadReport(set_aside, replaced.loaded, replaced.deleted)
+    report = LoadReport(set_aside, *replaced)
     log.info("loaded %s: %s", ", ".join(map(str, months)), report)
     return report
+
+
+def _replace_rides(trips: Table, rides: DataFrame) -> tuple[int, int]:
+    """Rewrite the weeks that gain or lose a ride; returns the rides loaded and those replaced."""
+    with ride_index(trips) as index:
+        weeks = index.weeks_of(rides).union(rides.select(TRIPS.partition_value())).distinct()
+        stored = trips.read(week for (week,) in weeks.collect())
+        outgoing = stored.join(rides, "ride_id", "left_semi").withColumn("loaded", F.lit(False))
+        effects = outgoing.unionByName(rides.withColumn("loaded", F.lit(True))).agg(
+            F.count_if("loaded"),
+            F.count_if(~F.col("loaded")),
+            *(F.collect_set(month_start(time).cast("string")) for time in ("started_at", "ended_at")),
+        )
+        (loaded, deleted, starts, ends), staged, _ = concurrently(
+            trips.spark,
+            effects.first,
+            lambda: trips.stage(replace_by_key(stored, rides, TRIPS.key)),
+            lambda: index.add(rides),
+        )
+    trips.publish(staged, stored, ride_index=index.place, revisions=revising(trips, starts + ends))
+    return loaded, deleted

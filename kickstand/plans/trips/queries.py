@@ -44,7 +44,7 @@ def trip_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, months = TripLake(spark, warehouse.path("lake")), archives.months()
     concurrently(
         spark,
-        lambda: data.import_into(warehouse, TRIPS),
+        lambda: data.copy_into(warehouse, TRIPS),
         lambda: loading.publish_months(archives, lake, months),
     )
     for month in months:

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kickstand import schemas
+from kickstand.functions.clock import month_start, utc_date
 from kickstand.operators.merge import upsert
 from kickstand.parallel import concurrently
 from kickstand.plans.weather.hours import MEASURES
 from kickstand.sources.weather import hourly_entries, parse_answers
 from kickstand.storage.table import Layout
-from kickstand.storage.warehouse import WEATHER, Warehouse
+from kickstand.storage.warehouse import WEATHER, Warehouse, revising
 
 log = logging.getLogger(__name__)
 
@@ -35,12 +36,14 @@ def backfill_weather(warehouse: Warehouse, fetches: DataFrame) -> int:
     """Apply fetched answers to the stored weather; returns the number of entries applied."""
     answers = parse_answers(fetches)
     entries = hourly_entries(answers)
-    stored, quarantine = warehouse.table(WEATHER).current(), warehouse.table(QUARANTINED_ANSWERS)
-    applied, _, quarantined = concurrently(
+    weather, quarantine = warehouse.table(WEATHER), warehouse.table(QUARANTINED_ANSWERS)
+    stored, month = weather.read(), month_start(utc_date("observed_at")).cast("string")
+    (applied, months), staged, quarantined = concurrently(
         warehouse.spark,
-        entries.count,
-        lambda: stored.commit(apply_entries(stored.read(), entries), replacing=stored.folders),
+        entries.agg(F.count("*"), F.collect_set(month)).first,
+        lambda: weather.stage(apply_entries(stored, entries)),
         lambda: quarantine.insert_absent(answers.dropna(subset="problem")),
     )
+    weather.publish(staged, stored, revisions=revising(weather, months))
     log.info("applied %d weather entries; quarantined %d answers", applied, quarantined)
     return applied

@@ -76,4 +76,7 @@ TABLES = {
     "task_requests": """
         request_id bigint, received_at timestamp, idempotency_key string, station_id string,
         action string, bike_count int""",
+    "van_depots": "depot_id bigint, name string, lat double, lon double",
+    "vans": """
+        van_id bigint, depot_id bigint, capacity int, shift_start timestamp, shift_end timestamp""",
 }

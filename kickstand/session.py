@@ -11,8 +11,6 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A month or two of daily folders is listed faster directly than by a Spark job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "100",
-    # A JSON object that repeats a field keeps the last value instead of being unreadable.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Long-running streams would otherwise pile up the checkpoints of finished batches.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Each micro-batch repeats the same plans, whose compiled code outgrows the default 100 entries.

@@ -13,8 +13,9 @@ from kickstand import schemas
 from kickstand.parallel import concurrently
 from kickstand.scratch import new_folder
 from kickstand.storage.files import Folder
+from kickstand.storage.snapshots import ExportedSnapshots, SnapshotHistory, StoredSnapshots
 from kickstand.storage.table import Layout
-from kickstand.storage.warehouse import SOURCE_LAYOUTS, Warehouse
+from kickstand.storage.warehouse import SNAPSHOTS, SOURCE_LAYOUTS, Warehouse
 
 _LAYOUTS = {layout.name: layout for layout in SOURCE_LAYOUTS}
 
@@ -38,17 +39,28 @@ class Tables:
     polls = _table("status_polls")
     messages = _table("topic_messages")
     task_requests = _table("task_requests")
+    depots = _table("van_depots")
+    vans = _table("vans")
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
 
     def read(self, name: str) -> DataFrame:
-        """The warehouse table of that name if the folder has one, else the export."""
-        if name in _LAYOUTS and Folder(self.spark, self.data_dir).exists(f"{name}/versions"):
-            return Warehouse(self.spark, self.data_dir).read(_LAYOUTS[name])
-        reader = self.spark.read.schema(schemas.TABLES[name])
-        return reader.parquet(f"{self.data_dir}/{name}.parquet")
+        """The warehouse table of that name, with its archive, if there is one; else the export."""
+        if not self._stores(name):
+            reader = self.spark.read.schema(schemas.TABLES[name])
+            return reader.parquet(f"{self.data_dir}/{name}.parquet")
+        if name == SNAPSHOTS.name:
+            return self.history.between()
+        return Warehouse(self.spark, self.data_dir).read(_LAYOUTS[name])
+
+    @property
+    def history(self) -> SnapshotHistory:
+        """The snapshots, for reading them by time."""
+        if self._stores(SNAPSHOTS.name):
+            return StoredSnapshots(Warehouse(self.spark, self.data_dir))
+        return ExportedSnapshots(self.snapshots)
 
     def stream(self, name: str, max_batch_files: int | None = None) -> DataFrame:
         """An export as a stream. Files that land later must continue the order of earlier ones."""
@@ -67,12 +79,13 @@ class Tables:
         Jobs run against it to show their effect while the data folder stays untouched.
         """
         warehouse = Warehouse(self.spark, new_folder(self.spark, "warehouse"))
-        self.import_into(warehouse, *layouts)
+        self.copy_into(warehouse, *layouts)
         return warehouse
 
-    def import_into(self, warehouse: Warehouse, *layouts: Layout) -> list[int]:
+    def copy_into(self, warehouse: Warehouse, *layouts: Layout) -> list[int]:
         """Start tables of a warehouse from those of this folder; returns the rows each one got."""
-        imports = [
-            partial(warehouse.import_rows, layout, self.read(layout.name)) for layout in layouts
-        ]
-        return concurrently(self.spark, *imports)
+        copies = [partial(warehouse.copy_rows, layout, self.read(layout.name)) for layout in layouts]
+        return concurrently(self.spark, *copies)
+
+    def _stores(self, name: str) -> bool:
+        return name in _LAYOUTS and Folder(self.spark, self.data_dir).exists(name)

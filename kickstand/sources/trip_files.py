@@ -6,8 +6,10 @@ cannot be read becomes null without affecting its neighbours, so bad rows stay o
 
 import re
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import Protocol
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +43,15 @@ _TIME_SHAPE = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{1,3}"
 _NUMBER_SHAPE = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 _CELLS = ", ".join(f"{name} string" for name in CSV_COLUMNS)
 _DIALECT = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+_HEADER = ",".join(f'(?:{name}|"{name}")' for name in CSV_COLUMNS)
+_LONGEST_HEADER_BYTES = 512
+
+# Spark's parser gives up on a line with more cells than this, so longer lines lose their extra cells
+# before it sees them.
+_MAX_PARSED_CELLS = 20_000
+_WANTED_CELLS = rf'\A(?:(?:"(?:[^"]++|"")*+"?+)?+[^,]*+,?+){{{len(CSV_COLUMNS)}}}'
+# With a separator that no text holds, the CSV reader skips each header and returns whole lines.
+_WHOLE_LINES = {"header": "true", "sep": "\uffff", "quote": "\ufffe"}
 
 
 class TripArchives(Protocol):
@@ -68,12 +79,12 @@ class ArchiveLines:
     def rides(self, months: Sequence[Month] | None = None) -> DataFrame:
         data = self._csv_lines(months).where((F.col("line_no") != 1) & (F.col("line_text") != ""))
         spread = use_all_cores(data, "file_name", "line_no")
-        return _typed(spread.select(*FILE_COLUMNS, F.inline(F.array(_cells("line_text")))))
+        return _typed(spread)
 
     def headers(self, months: Sequence[Month] | None = None) -> DataFrame:
         lines = self._csv_lines(months)
         first_lines = lines.where(F.col("line_no") == 1)
-        checked = first_lines.select("file_name", _is_header("line_text").alias("header_ok"))
+        checked = first_lines.select("file_name", _is_header().alias("header_ok"))
         files = checked.union(lines.select("file_name", F.lit(False)))
         return files.groupBy("file_name").agg(F.max("header_ok").alias("header_ok"))
 
@@ -90,8 +101,9 @@ class LandedFiles:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
+        self.folder = Folder(spark, folder)
         self.paths: dict[Month, list[str]] = {}
-        for name in Folder(spark, folder).names():
+        for name in self.folder.names():
             if stamp := re.match(r"(\d{4})(\d\d)(?!\d)", name):
                 month = Month(int(stamp[1]), int(stamp[2]))
                 self.paths.setdefault(month, []).append(f"{folder.rstrip('/')}/{name}")
@@ -100,45 +112,44 @@ class LandedFiles:
         return sorted(self.paths)
 
     def rides(self, months: Sequence[Month] | None = None) -> DataFrame:
-        return _typed(self._scan(months, "csv", _CELLS, header="true", **_DIALECT))
+        origin = "file_name string, file_year int, file_month int, line_text string"
+        lines = [
+            scan.select("_metadata.file_path", F.lit(month.year), F.lit(month.month), "line_text")
+            for month, scan in self._scans(months).items()
+        ]
+        return _typed(reduce(DataFrame.union, lines, literal_rows(self.spark, [], origin)))
 
     def headers(self, months: Sequence[Month] | None = None) -> DataFrame:
-        first_splits = self._scan(months, "text", "value string").where(F.col("split_start") == 0)
-        numbered = first_splits.withColumn("line", F.monotonically_increasing_id())
-        first_lines = numbered.groupBy("file_name").agg(F.min_by("value", "line").alias("header"))
-        return first_lines.select("file_name", _is_header("header").alias("header_ok"))
-
-    def _scan(
-        self, months: Sequence[Month] | None, kind: str, schema: str, **options: str
-    ) -> DataFrame:
-        reader = self.spark.read.format(kind).schema(schema)
-        reader = reader.options(pathGlobFilter="*.csv", recursiveFileLookup="true", **options)
-        scans = [
-            reader.load(paths).select(
-                F.col("_metadata.file_path").alias("file_name"),
-                F.lit(month.year).alias("file_year"),
-                F.lit(month.month).alias("file_month"),
-                F.col("_metadata.file_block_start").alias("split_start"),
-                "*",
-            )
+        files = [file for scan in self._scans(months).values() for file in scan.inputFiles()]
+        with ThreadPoolExecutor() as pool:
+            first_lines = zip(files, pool.map(self._first_line, files))
+        lines = literal_rows(self.spark, first_lines, "file_name string, line_text string")
+        return lines.select("file_name", _is_header().alias("header_ok"))
+
+    def _first_line(self, file: str) -> str:
+        start = self.folder.read_bytes(unquote(file), _LONGEST_HEADER_BYTES)
+        return re.split(r"[\r\n]", start.decode("utf-8-sig", "replace"))[0]
+
+    def _scans(self, months: Sequence[Month] | None) -> dict[Month, DataFrame]:
+        reader = self.spark.read.schema("line_text string").options(**_WHOLE_LINES)
+        return {
+            month: reader.csv(paths, pathGlobFilter="*.csv", recursiveFileLookup=True)
             for month, paths in self.paths.items()
             if months is None or month in months
-        ]
-        origin = "file_name string, file_year int, file_month int, split_start bigint"
-        return reduce(
-            DataFrame.union, scans or [literal_rows(self.spark, [], f"{origin}, {schema}")]
-        )
+        }
 
 
-def _cells(line: str) -> Column:
-    return F.from_csv(line, _CELLS, _DIALECT)
+def _cells() -> Column:
+    may_be_too_wide = F.octet_length("line_text") > _MAX_PARSED_CELLS
+    line = F.when(may_be_too_wide, F.regexp_extract("line_text", _WANTED_CELLS, 0))
+    return F.from_csv(line.otherwise(F.col("line_text")), _CELLS, _DIALECT)
 
 
-def _is_header(line: str) -> Column:
-    return _cells(line).eqNullSafe(F.struct(*[F.lit(name).alias(name) for name in CSV_COLUMNS]))
+def _is_header() -> Column:
+    return F.coalesce(F.col("line_text").rlike(rf"\A{_HEADER}\z"), F.lit(False))
 
 
-def _typed(cells: DataFrame) -> DataFrame:
+def _typed(lines: DataFrame) -> DataFrame:
     def typed(name: str) -> Column:
         cell = F.col(name)
         if name in _TIMES:
@@ -147,5 +158,6 @@ def _typed(cells: DataFrame) -> DataFrame:
             return F.when(cell.rlike(_NUMBER_SHAPE), cell.try_cast("double"))
         return F.when(cell != "", cell)
 
+    cells = lines.select(*FILE_COLUMNS, F.inline(F.array(_cells())))
     rides = evaluate_once(cells, **{name: typed(name) for name in CSV_COLUMNS})
     return rides.select(*FILE_COLUMNS, *CSV_COLUMNS)

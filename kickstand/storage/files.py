@@ -1,7 +1,11 @@
-"""The few file operations that DataFrames do not offer, on any file system that Spark can read."""
+"""The few file operations that DataFrames do not offer, on any file system that Spark can read.
+
+None of them deletes or overwrites a file.
+"""
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -18,24 +22,21 @@ class Folder:
 
     def names(self, name: str = ".") -> list[str]:
         """The entries of a subfolder, sorted; none if it does not exist."""
-        if not self.exists(name):
-            return []
-        entries = self._files.listStatus(self._child(name))
-        return sorted(entry.getPath().getName() for entry in entries)
+        return sorted(entry.getPath().getName() for entry in self._entries(name))
 
-    def size(self, name: str) -> int:
-        """The bytes that a subfolder holds."""
-        return self._files.getContentSummary(self._child(name)).getLength()
+    def sizes(self, name: str = ".") -> dict[str, int]:
+        """The bytes of each entry of a subfolder."""
+        return {entry.getPath().getName(): entry.getLen() for entry in self._entries(name)}
 
-    def read_text(self, name: str) -> str:
+    def read_bytes(self, name: str, limit: int = 2**31 - 1) -> bytes:
         stream = self._files.open(self._child(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readNBytes(limit))
         finally:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Create a small file so that readers see all of it or nothing; never replaces one."""
+        """Create a small file so that readers see all of it or nothing."""
         unfinished = f"{name}.{uuid.uuid4().hex}.partial"
         stream = self._files.create(self._child(unfinished), False)
         try:
@@ -45,11 +46,24 @@ class Folder:
         self.move(unfinished, name)
 
     def move(self, name: str, new_name: str) -> None:
-        """Give a finished file or folder its final name; never replaces one."""
+        """Give a file or folder a name that is not taken."""
         target = self._child(new_name)
-        self._files.mkdirs(target.getParent())
-        if self.exists(new_name) or not self._files.rename(self._child(name), target):
+        if self._files.exists(target):
             raise FileExistsError(new_name)
+        self._files.mkdirs(target.getParent())
+        if not self._files.rename(self._child(name), target):
+            raise OSError(f"cannot move {name} to {new_name}")
+
+    def ensure_moved(self, name: str, new_name: str) -> None:
+        """`move`, unless an earlier or a simultaneous run has done it."""
+        try:
+            self.move(name, new_name)
+        except (OSError, Py4JJavaError):
+            if not self.exists(new_name):
+                raise
+
+    def _entries(self, name: str) -> list:
+        return list(self._files.listStatus(self._child(name))) if self.exists(name) else []
 
     def _child(self, name: str):
         return self._path_type(self._root, name)

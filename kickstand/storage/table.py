@@ -1,47 +1,27 @@
-"""Parquet tables that change in one step or not at all.
-
-Overwriting Parquet in place deletes the old files before the new ones are there, so a job stopped
-in between loses data. Instead Spark writes each change to a new folder, and a small numbered file
-then names the folders that make up the table. Nothing is ever deleted, so a report that is still
-running, or a task that is re-run after an executor is lost, finds the files it was planned against.
-
-    <table>/data/<write id>/<partition>=<value>/*.parquet
-    <table>/versions/<number>.json
-"""
+"""Warehouse tables: plain Parquet under `<table>/<partition>=<value>/`, open to any reader."""
 
 import json
-import uuid
-from collections.abc import Callable, Iterable, Mapping
-from contextlib import suppress
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import cached_property
 from typing import Any, NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
-from kickstand.operators import merge
-from kickstand.operators.frames import counted, literal_rows
+from kickstand.operators.frames import literal_rows
+from kickstand.operators.merge import absent_rows, replace_by_key
+from kickstand.storage import staging
 from kickstand.storage.files import Folder
 
-_WHOLE_TABLE = ""
-
-
-class ConcurrentWrite(RuntimeError):
-    """Another job changed the table first. Nothing was published; run the step again."""
-
-
-def retry_on_conflict(step: Callable[[], Any], attempts: int = 5) -> Any:
-    """Run an idempotent step again whenever another job changes one of its tables first."""
-    for _ in range(attempts - 1):
-        with suppress(ConcurrentWrite):
-            return step()
-    return step()
+_NOTES = "_notes.json"
+_SMALL_FILE_BYTES = 32 << 20
 
 
 class Partitioning(NamedTuple):
-    """The name of a table's subfolders and the expression that puts a row into one.
+    """The name and type of a table's partition column, and the expression that fills it.
 
     Where a write touches only a few large partitions, `lanes` spreads each over as many tasks.
     """
@@ -49,6 +29,7 @@ class Partitioning(NamedTuple):
     name: str
     value: Callable[[], Column]
     lanes: int = 1
+    type: str = "string"
 
 
 @dataclass(frozen=True)
@@ -56,7 +37,8 @@ class Layout:
     """A table's name, columns and unique key.
 
     Files are sorted by the key. In a `clustered` table they also cover disjoint key ranges, which
-    costs a sampling pass per write and lets a lookup skip all files but one per partition.
+    costs a sampling pass per write and lets a lookup skip all files but one per partition. The
+    greatest value of each `tracked` column is noted while writing, so that it takes no scan.
     """
 
     name: str
@@ -64,183 +46,168 @@ class Layout:
     key: tuple[str, ...]
     partitioning: Partitioning | None = None
     clustered: bool = False
+    tracked: tuple[str, ...] = ()
 
     def partition_value(self) -> Column:
-        if self.partitioning is None:
-            return F.lit(_WHOLE_TABLE)
         return self.partitioning.value().cast("string")
 
 
-class Draft(NamedTuple):
-    """Rows that are written but not yet part of the table: a folder per partition."""
+class Staged(NamedTuple):
+    """Rows that are written but not yet part of the table."""
 
-    folders: Mapping[str, str]
+    folder: str
     row_count: int
-
-
-class Replaced(NamedTuple):
-    deleted: int
-    loaded: int
-
-
-@dataclass(frozen=True)
-class Version:
-    """The table at one point in time. `notes` hold job progress that is saved with the rows."""
-
-    table: "Table"
-    number: int
-    folders: Mapping[str, list[str]]
-    notes: Mapping[str, Any]
-
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The rows of all or some partitions. The others are not even listed."""
-        wanted = self.folders if partitions is None else set(partitions) & set(self.folders)
-        folders = [path for name in sorted(wanted) for path in self.folders[name]]
-        return self.table.read_folders(folders)
-
-    def all_folders(self) -> set[str]:
-        return {path for paths in self.folders.values() for path in paths}
-
-    def read_beyond(self, other: "Version") -> DataFrame:
-        """The rows in those of this version's folders that `other` does not have."""
-        return self.table.read_folders(sorted(self.all_folders() - other.all_folders()))
-
-    def publish(self, draft: Draft | None, replacing: Iterable[str] = (), **notes: Any) -> None:
-        """Make the next version: this one without the `replacing` partitions, plus the draft."""
-        dropped = set(replacing)
-        folders = {name: list(paths) for name, paths in self.folders.items() if name not in dropped}
-        for name, path in draft.folders.items() if draft else ():
-            folders.setdefault(name, []).append(path)
-        text = json.dumps({"folders": folders, "notes": {**self.notes, **notes}})
-        try:
-            self.table.folder.create_text(_version_file(self.number + 1), text)
-        except FileExistsError as error:
-            raise ConcurrentWrite(f"{self.table.path} is past version {self.number}") from error
-
-    def commit(self, rows: DataFrame, replacing: Iterable[str] = (), **notes: Any) -> int:
-        """Write and publish `rows`; returns their number."""
-        draft = self.table.write(rows)
-        self.publish(draft, replacing, **notes)
-        return draft.row_count
-
-    def replace_by_key(self, rows: DataFrame) -> Replaced:
-        """Replace or add rows by key, rewriting only the partitions that gain or lose one."""
-        layout = self.table.layout
-        rows = rows.select(*self.table.schema.names)
-        partition = layout.partition_value().alias("partition")
-        outgoing = self.read().join(rows, list(layout.key), "left_semi")
-        counts = (
-            outgoing.select(partition, F.lit(1).alias("deleted"), F.lit(0).alias("loaded"))
-            .union(rows.select(partition, F.lit(0), F.lit(1)))
-            .groupBy("partition")
-            .agg(F.sum("deleted").alias("deleted"), F.sum("loaded").alias("loaded"))
-            .collect()
-        )
-        if touched := [row.partition for row in counts]:
-            self.commit(merge.replace_by_key(self.read(touched), rows, layout.key), touched)
-        return Replaced(sum(row.deleted for row in counts), sum(row.loaded for row in counts))
+    greatest: Mapping[str, int]
 
 
 class Table:
-    """A folder of Parquet files with a `Layout`, and the ways in which jobs write to it."""
+    """A folder of Parquet files with a `Layout`. Until it is first written, it reads as empty."""
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout):
+    def __init__(self, spark: SparkSession, root: str, layout: Layout):
         self.spark = spark
-        self.path = path
         self.layout = layout
-        self.folder = Folder(spark, path)
+        self.root = root
+        self.path = f"{root}/{layout.name}"
+        self.folder = Folder(spark, root)
 
     @cached_property
     def schema(self) -> StructType:
         return StructType.fromDDL(self.layout.schema)
 
-    def current(self) -> Version:
-        """The newest version, found by probing numbers instead of listing a long history."""
-        number, stride = 0, 1
-        while stride:
-            if self.folder.exists(_version_file(number + stride)):
-                number, stride = number + stride, stride * 2
-            else:
-                stride //= 2
-        return self.version(number)
-
-    def version(self, number: int) -> Version:
-        """An earlier or the current version; version 0 is the empty table."""
-        if not number:
-            return Version(self, 0, {}, {})
-        return Version(self, number, **json.loads(self.folder.read_text(_version_file(number))))
+    def exists(self) -> bool:
+        staging.finish_swaps(self.folder, self.layout.name)
+        return self.folder.exists(self.layout.name)
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        return self.current().read(partitions)
+    def partitions(self) -> list[str]:
+        """The values that have a folder, in order. A folder may have lost all its rows."""
+        names = self.folder.names(self.layout.name) if self.exists() else []
+        return [name.partition("=")[2] for name in names if "=" in name]
 
-    def read_folders(self, folders: Iterable[str]) -> DataFrame:
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        if not paths:
-            return literal_rows(self.spark, [], self.layout.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+    def partitions_of(self, rows: DataFrame) -> list[str] | None:
+        """The partitions that `rows` fall into; None if the table has none."""
+        if not self.layout.partitioning:
+            return None
+        return sorted(name for (name,) in rows.select(self.layout.partition_value()).distinct().collect())
+
+    def partition_folder(self, value: str) -> str:
+        return f"{self.layout.name}/{self.layout.partitioning.name}={value}"
+
+    def scan(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The rows of all or some partitions, with the partition column. Others are not listed."""
+        if not self.exists():
+            return self._load([])
+        if partitions is None:
+            return self._load([self.path])
+        folders = filter(self.folder.exists, map(self.partition_folder, sorted(set(partitions))))
+        return self._load([f"{self.root}/{folder}" for folder in folders])
 
-    def write(self, rows: DataFrame) -> Draft:
-        """Write `rows` into a new folder, in evenly sized files sorted by the key."""
-        layout, target = self.layout, f"data/{uuid.uuid4().hex}"
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """`scan` with just the layout's columns."""
+        return self.scan(partitions).select(*self.schema.names)
+
+    def read_staged(self, staged: Staged) -> DataFrame:
+        path = f"{self.root}/{staged.folder}"
+        return self._load([path], path).select(*self.schema.names)
+
+    def notes(self) -> dict[str, Any]:
+        """What jobs have recorded about their progress, in the same swap as their rows."""
+        file = f"{self.layout.name}/{_NOTES}"
+        noted = self.exists() and self.folder.exists(file)
+        return json.loads(self.folder.read_bytes(file)) if noted else {}
+
+    def greatest(self, column: str) -> int:
+        """The greatest value ever written to a tracked column, or 0; instants in microseconds."""
+        return self.notes().get(f"greatest_{column}", 0)
+
+    def stage(self, rows: DataFrame) -> Staged:
+        """Write `rows` beside the table, in evenly sized files sorted by the key."""
+        layout, folder = self.layout, staging.new_staging_folder(self.layout.name)
         rows = rows.select(*self.schema.names).to(self.schema)
         split_by = [layout.partitioning.name] if layout.partitioning else []
         if split_by:
             rows = rows.withColumn(split_by[0], layout.partition_value())
-        rows, observation = counted(self._distribute(rows, split_by))
+        seen = Observation()
+        maxima = [F.max(self._as_number(name)).alias(name) for name in layout.tracked]
+        rows = self._distribute(rows, split_by).observe(seen, F.count("*").alias("rows"), *maxima)
         writer = rows.sortWithinPartitions(*split_by, *layout.key).write.partitionBy(*split_by)
-        writer.parquet(f"{self.path}/{target}")
-
-        row_count = observation.get["rows"]
-        if not split_by:
-            return Draft({_WHOLE_TABLE: target} if row_count else {}, row_count)
-        return Draft(self._partition_folders(target), row_count)
-
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that `rows` fall into."""
-        if not self.layout.partitioning:
-            return [_WHOLE_TABLE]
-        partitions = rows.select(self.layout.partition_value()).distinct()
-        return sorted(name for (name,) in partitions.collect())
-
-    def overwrite(self, rows: DataFrame) -> int:
+        writer.parquet(f"{self.root}/{folder}")
+        measured = {name: value for name, value in seen.get.items() if value is not None}
+        return Staged(folder, measured.pop("rows"), measured)
+
+    def publish(
+        self, staged: Staged | None, replacing: DataFrame | None = None, **notes: Any
+    ) -> None:
+        """Swap in staged rows and notes, for the files from which `replacing` was read.
+
+        Files that another job has added since then stay, so appending conflicts with nothing.
+        """
+        noted, depth = self.notes(), 2 if self.layout.partitioning else 1
+        for column, value in staged.greatest.items() if staged else ():
+            notes[f"greatest_{column}"] = max(value, noted.get(f"greatest_{column}", value))
+        adds = staged and (staged.row_count or not self.exists())
+        folder = staged.folder if adds else staging.new_staging_folder(self.layout.name)
+        files = [] if replacing is None else replacing.inputFiles()
+        replaced = [unquote("/".join(file.split("/")[-depth:])) for file in files]
+        if noted | notes != noted:
+            self.folder.create_text(f"{folder}/{_NOTES}", json.dumps(noted | notes))
+            replaced += [_NOTES] if noted else []
+        staging.swap(self.folder, self.layout.name, folder, replaced)
+
+    def write(self, rows: DataFrame, replacing: DataFrame | None = None, **notes: Any) -> int:
+        """Stage and publish `rows`; returns their number."""
+        staged = self.stage(rows)
+        self.publish(staged, replacing, **notes)
+        return staged.row_count
+
+    def overwrite(self, rows: DataFrame, **notes: Any) -> int:
         """Replace the whole table; returns its new size."""
-        version = self.current()
-        return version.commit(rows, replacing=version.folders)
+        return self.write(rows, self.read(), **notes)
 
     def insert_absent(self, rows: DataFrame) -> int:
         """Add the rows whose key is new; returns their number. The key must fix the partition."""
         if rows.isEmpty():
             return 0
-        version = self.current()
-        if version.folders:
-            rows = merge.absent_rows(version.read(self.partitions_of(rows)), rows, self.layout.key)
-        inserted = version.commit(rows)
-        self.compact()
+        if not self.exists():
+            return self.write(rows)
+        partitions = self.partitions_of(rows)
+        inserted = self.write(absent_rows(self.read(partitions), rows, self.layout.key))
+        self.merge_small_files(partitions)
         return inserted
 
-    def compact(self, max_folders: int = 32) -> None:
-        """Where appends have spread a partition over many folders, merge the smaller half."""
-        version = self.current()
-        kept, small = dict(version.folders), []
-        for name, paths in version.folders.items():
-            if len(paths) > max_folders:
-                largest_first = sorted(paths, key=self.folder.size, reverse=True)
-                kept[name] = largest_first[: max_folders // 2]
-                small += largest_first[max_folders // 2 :]
-        if small:
-            replace(version, folders=kept).commit(self.read_folders(small))
-
-    def unused_folders(self) -> list[str]:
-        """Folders outside the current version, which an operator may expire once no job runs."""
-        written = []
-        for write in self.folder.names("data"):
-            written += self._partition_folders(f"data/{write}").values() or [f"data/{write}"]
-        in_use = self.current().all_folders()
-        return [f"{self.path}/{folder}" for folder in written if folder not in in_use]
-
-    def _partition_folders(self, write: str) -> dict[str, str]:
-        names = [name for name in self.folder.names(write) if "=" in name]
-        return {name.partition("=")[2]: f"{write}/{name}" for name in names}
+    def update(self, rows: DataFrame) -> None:
+        """Replace stored rows by key, rewriting only the files that hold one of them."""
+        keys = list(self.layout.key)
+        stored = self.scan().select(*keys, "_metadata.file_path")
+        files = stored.join(rows, keys, "left_semi").select("file_path").distinct().collect()
+        affected = self._load([unquote(file) for (file,) in files]).select(*self.schema.names)
+        self.write(replace_by_key(affected, rows, keys), affected)
+
+    def merge_small_files(self, partitions: Iterable[str] | None = None, tolerated: int = 32) -> None:
+        """Rewrite the small files of those partitions in which appends have left too many."""
+        crowded = []
+        folders = [self.layout.name] if partitions is None else map(self.partition_folder, partitions)
+        for folder in folders:
+            small = [
+                f"{self.root}/{folder}/{name}"
+                for name, size in self.folder.sizes(folder).items()
+                if name.endswith(".parquet") and size < _SMALL_FILE_BYTES
+            ]
+            crowded += small if len(small) > tolerated else []
+        if crowded:
+            rows = self._load(crowded)
+            self.write(rows, rows)
+
+    def _load(self, paths: Sequence[str], base: str | None = None) -> DataFrame:
+        schema, split = self.layout.schema, self.layout.partitioning
+        if split:
+            schema = f"{schema}, {split.name} {split.type}"
+        if not paths:
+            return literal_rows(self.spark, [], schema)
+        return self.spark.read.schema(schema).option("basePath", base or self.path).parquet(*paths)
+
+    def _as_number(self, column: str) -> Column:
+        is_instant = self.schema[column].dataType == TimestampType()
+        return F.unix_micros(column) if is_instant else F.col(column)
 
     def _distribute(self, rows: DataFrame, split_by: list[str]) -> DataFrame:
         """Gather each partition in few tasks. Rebalancing splits any that are too large."""
@@ -251,7 +218,3 @@ class Table:
             return rows.hint("rebalance")
         lane = F.pmod(F.xxhash64(*layout.key), F.lit(layout.partitioning.lanes))
         return rows.withColumn("_lane", lane).hint("rebalance", *split_by, "_lane").drop("_lane")
-
-
-def _version_file(number: int) -> str:
-    return f"versions/{number:010d}.json"

@@ -8,16 +8,17 @@ import uuid
 from collections.abc import Sequence
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kickstand import schemas
-from kickstand.operators.frames import counted, literal_rows
-from kickstand.operators.ranking import number_rows
+from kickstand.operators.frames import literal_rows
+from kickstand.operators.ranking import place_in_partition
 from kickstand.storage.files import Folder
 
-MAX_BATCH_MESSAGES = 50_000_000
+MAX_BATCH_MESSAGES = 20_000_000
+MAX_BATCH_BYTES = 1 << 30
 
 _KAFKA = "kafka://"
 _MESSAGE = schemas.TABLES["topic_messages"]
@@ -33,38 +34,38 @@ class MessageSink(Protocol):
 class FolderLog:
     """A topic as plain Parquet files, for deployments with a single producer and no broker.
 
-    Each publication is written aside and then moved in whole, under the name of its last offset, so
-    consumers never get a later message before an earlier one. `headers` declares further columns to
-    keep beside each message.
+    As on Kafka, only the messages of a key are ordered: a publication has them in one file. It is
+    written aside and then moved in whole, under the name of its last offset. `headers` declares
+    further columns to keep beside each message, and all offsets are greater than `after`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, headers: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, headers: str | None = None, after: int = 0):
         self.spark = spark
         self.path = path
         self.folder = Folder(spark, path)
         self.schema = f"{_MESSAGE}, {headers}" if headers else _MESSAGE
+        self.after = max(after, 0)
 
     def publish(self, messages: DataFrame, order: Sequence[str]) -> DataFrame:
-        last_offset = max(map(int, self.folder.names("messages")), default=0)
-        numbered, written = counted(
-            number_rows(messages, order, "log_offset")
-            .withColumn("log_offset", F.col("log_offset") + last_offset)
-            .to(StructType.fromDDL(self.schema))
-        )
-        aside = f"incoming/{uuid.uuid4().hex}"
-        numbered.write.parquet(f"{self.path}/{aside}")
-        if not written.get["rows"]:
+        first = max(map(int, self.folder.names("messages")), default=self.after) + 1
+        offset = first + _interleaved(place_in_partition(), F.spark_partition_id())
+        numbered = _keyed(messages, order).withColumn("log_offset", offset)
+        written, aside = Observation(), f"incoming/{uuid.uuid4().hex}"
+        observed = numbered.observe(written, F.max("log_offset").alias("last"))
+        observed.to(StructType.fromDDL(self.schema)).write.parquet(f"{self.path}/{aside}")
+        if written.get["last"] is None:
             return self._read([]).select("msg_key")
-        name = f"{last_offset + written.get['rows']:020d}"
+        name = f"{written.get['last']:020d}"
         self.folder.move(aside, f"messages/{name}")
         return self._read([name]).select("msg_key")
 
     def read(self) -> DataFrame:
         return self._read(self.folder.names("messages"))
 
-    def stream(self) -> DataFrame:
-        """All messages from the earliest on."""
-        return self.spark.readStream.schema(_MESSAGE).parquet(f"{self.path}/messages/*")
+    def stream(self, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+        """All messages from the earliest on; a backlog is worked off oldest file first."""
+        reader = self.spark.readStream.schema(_MESSAGE).option("maxBytesPerTrigger", max_batch_bytes)
+        return reader.parquet(f"{self.path}/messages/*")
 
     def _read(self, publications: Sequence[str]) -> DataFrame:
         if not publications:
@@ -105,18 +106,25 @@ def open_topic(spark: SparkSession, address: str, topic: str) -> FolderLog | Kaf
 
 def to_kafka_records(messages: DataFrame, order: Sequence[str]) -> DataFrame:
     """Kafka keeps a key's order only if a single producer sends it, so each key gets one task."""
-    in_order = messages.repartition("msg_key").sortWithinPartitions(*order)
-    return in_order.select(
+    return _keyed(messages, order).select(
         "topic", F.col("msg_key").alias("key"), F.col("msg_value").alias("value")
     )
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Kafka counts offsets per partition; its number in the low bits makes them unique."""
     return records.select(
-        (F.shiftleft("offset", 16) + F.col("partition")).alias("log_offset"),
+        _interleaved(F.col("offset"), F.col("partition")).alias("log_offset"),
         "topic",
         F.col("timestamp").alias("logged_at"),
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("msg_value"),
     )
+
+
+def _keyed(messages: DataFrame, order: Sequence[str]) -> DataFrame:
+    return messages.repartition("msg_key").sortWithinPartitions(*order)
+
+
+def _interleaved(offset: Column, partition: Column) -> Column:
+    """Offsets count per partition; its number in the low bits makes them unique."""
+    return F.shiftleft(offset, 16) + partition

@@ -1,17 +1,25 @@
 """The warehouse: a folder of tables, and the layout of the six that everything else builds on."""
 
+import uuid
+from collections.abc import Iterable
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kickstand import schemas
-from kickstand.functions.clock import month_start, utc_date
-from kickstand.storage.files import Folder
+from kickstand.functions.clock import HOUR, floor_div, month_start, utc_date
 from kickstand.storage.table import Layout, Partitioning, Table
 
 
+def by_hour(instant: str) -> Partitioning:
+    """One partition per hour of an instant, counted from 1970."""
+    return Partitioning("epoch_hour", lambda: floor_div(F.unix_micros(instant), HOUR))
+
+
 def by_day(instant: str, name: str = "day") -> Partitioning:
     """One partition per UTC date of an instant."""
-    return Partitioning(name, lambda: utc_date(instant))
+    return Partitioning(name, lambda: utc_date(instant), type="date")
 
 
 def by_week(wall: str) -> Partitioning:
@@ -31,42 +39,60 @@ def by_state(end: str, active: str, finished: str) -> Partitioning:
 
 OPEN = "open"
 PENDING = "pending"
+ALL_MONTHS = "all"
 
-# `loaded_month` names the archive (yyyymm) that last wrote a ride, and `load_no` the table version
-# that this made. Both are null for imported rides. An archive spills into the months on either
-# side, so monthly partitions would make every load rewrite three of them.
+# `loaded_month` names the archive (yyyymm) that last wrote a ride; it is null for imported rides. An
+# archive spills into the months on either side, so with monthly partitions a load would rewrite three.
 TRIPS = Layout(
-    "trips",
-    f"{schemas.TABLES['trips']}, loaded_month int, load_no bigint",
-    ("ride_id",),
-    by_week("started_at"),
+    "trips", f"{schemas.TABLES['trips']}, loaded_month int", ("ride_id",), by_week("started_at")
 )
 SNAPSHOTS = Layout(
     "station_status_snapshots",
     schemas.TABLES["station_status_snapshots"],
     ("station_id", "observed_at"),
     by_day("observed_at", "obs_date"),
+    tracked=("ingested_at",),
 )
+SNAPSHOT_ARCHIVE = replace(SNAPSHOTS, name="station_status_archive", tracked=())
 STATIONS = Layout(
     "stations",
     schemas.TABLES["stations"],
     ("station_id", "id"),
     by_state("valid_to", OPEN, "closed"),
+    tracked=("id",),
 )
 WEATHER = Layout("weather_hourly", schemas.TABLES["weather_hourly"], ("observed_at",))
 # `created_here` marks tasks that owe the outbox an event; it is null for imported tasks.
+# `completed_at` is the time of the report that confirmed a task.
 TASKS = Layout(
     "rebalance_tasks",
-    f"{schemas.TABLES['rebalance_tasks']}, created_here boolean",
+    f"{schemas.TABLES['rebalance_tasks']}, created_here boolean, completed_at timestamp",
     ("idempotency_key",),
+    tracked=("id",),
 )
 OUTBOX = Layout(
-    "outbox", schemas.TABLES["outbox"], ("id",), by_state("published_at", PENDING, "published")
+    "outbox",
+    schemas.TABLES["outbox"],
+    ("id",),
+    by_state("published_at", PENDING, "published"),
+    tracked=("id", "aggregate_id"),
 )
 
 SOURCE_LAYOUTS = (TRIPS, SNAPSHOTS, STATIONS, WEATHER, TASKS, OUTBOX)
 
 
+def revising(table: Table, months: Iterable[str]) -> dict[str, str]:
+    """A table's `revisions` note with a new mark on some months, by which the mart knows them."""
+    return table.notes().get("revisions", {}) | dict.fromkeys(months, uuid.uuid4().hex)
+
+
+def import_notes(table: Table) -> dict:
+    """What an import must note: nothing that was derived from the table covers its rows."""
+    if table.layout not in (TRIPS, WEATHER):
+        return {}
+    return {"revisions": revising(table, [ALL_MONTHS]), "ride_index": None}
+
+
 class Warehouse:
     """The tables under one root folder. A table that was never written reads as empty."""
 
@@ -75,7 +101,7 @@ class Warehouse:
         self.root = root.rstrip("/")
 
     def table(self, layout: Layout) -> Table:
-        return Table(self.spark, self.path(layout.name), layout)
+        return Table(self.spark, self.root, layout)
 
     def read(self, layout: Layout) -> DataFrame:
         return self.table(layout).read()
@@ -83,16 +109,10 @@ class Warehouse:
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
-    def import_rows(self, layout: Layout, rows: DataFrame) -> int:
-        """Start a table from exported rows. A table that already exists is left alone."""
-        version = self.table(layout).current()
-        if version.number:
+    def copy_rows(self, layout: Layout, rows: DataFrame) -> int:
+        """Start a table as an exact copy, flaws included. A table that exists is left alone."""
+        table = self.table(layout)
+        if table.exists():
             return 0
-        return version.commit(version.read().unionByName(rows, allowMissingColumns=True))
-
-    def unused_folders(self) -> list[str]:
-        """The replaced and abandoned folders of all tables. Their columns play no role in that."""
-        names = Folder(self.spark, self.root).names()
-        tables = [self.table(Layout(name, schema="", key=())) for name in names]
-        written = [table for table in tables if table.current().number]
-        return [folder for table in written for folder in table.unused_folders()]
+        complete = table.read().unionByName(rows, allowMissingColumns=True)
+        return table.write(complete, **import_notes(table))

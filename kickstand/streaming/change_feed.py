@@ -6,13 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kickstand import schemas
 from kickstand.operators.frames import use_all_cores
+from kickstand.operators.merge import absent_rows
 from kickstand.operators.skew import lookup
 from kickstand.parallel import concurrently
 from kickstand.plans.feeds.changes import POLL_ORDER, PollHistory
 from kickstand.storage.table import Layout
 from kickstand.storage.topics import MessageSink
 from kickstand.storage.warehouse import Warehouse, by_day
-from kickstand.streaming.runner import consume
+from kickstand.streaming.runner import Pace, consume
 
 # Columns that a sink may keep beside each change message.
 CHANGE_HEADERS = """
@@ -29,42 +30,49 @@ POLL_OUTCOMES = Layout(
 
 
 def publish_changes(
-    warehouse: Warehouse, polls: DataFrame, sink: MessageSink, every: str | None = None
+    warehouse: Warehouse, polls: DataFrame, sink: MessageSink, pace: Pace = Pace()
 ) -> StreamingQuery:
     """Send each changed station's whole record to the status topic, keyed by station.
 
     Each feed's last good poll is stored, so a restart carries on from it instead of republishing
-    the network. A poll older than that can no longer be compared and is logged as 'overtaken'.
+    the network. Polls that land after a newer one are compared among themselves, and the first of
+    each feed is published whole. That repeats some reports, which consumers drop, and loses none.
     """
-    poll_log = warehouse.table(POLL_OUTCOMES)
+    state, poll_log = warehouse.table(LAST_GOOD_POLLS), warehouse.table(POLL_OUTCOMES)
+
+    def send(changes: DataFrame) -> None:
+        sink.publish(_as_messages(changes), POLL_ORDER)
+
+    def catch_up(overtaken: DataFrame) -> None:
+        if days := poll_log.partitions_of(overtaken):
+            history = PollHistory(absent_rows(poll_log.read(days), overtaken, ["poll_id"]))
+            send(history.changes())
+            poll_log.insert_absent(history.outcomes)
 
     def handle(batch: DataFrame, _: str) -> None:
-        state = warehouse.table(LAST_GOOD_POLLS).current()
         previous = state.read()
         newer, overtaken = _split_at(use_all_cores(batch, "poll_id"), previous)
+        if state.exists():
+            catch_up(overtaken)
         history = PollHistory(newer.unionByName(previous))
-
-        changes = history.changes().join(previous, "poll_id", "left_anti")
-        outcomes = history.outcomes.unionByName(overtaken, allowMissingColumns=True)
         *_, next_state = concurrently(
             warehouse.spark,
-            lambda: sink.publish(_as_messages(changes), [*POLL_ORDER, "msg_key"]),
-            lambda: poll_log.insert_absent(outcomes.join(previous, "poll_id", "left_anti")),
-            lambda: state.table.write(history.last_good_polls()),
+            lambda: send(history.changes().join(previous, "poll_id", "left_anti")),
+            lambda: poll_log.insert_absent(history.outcomes.join(previous, "poll_id", "left_anti")),
+            lambda: state.stage(history.last_good_polls()),
         )
         # The feeds advance last, so a stop can publish a change twice but never lose one.
-        state.publish(next_state, replacing=state.folders)
+        state.publish(next_state, previous)
 
-    return consume(polls, warehouse, "change_feed", handle, every)
+    return consume(polls, warehouse, "change_feed", handle, pace, POLL_ORDER)
 
 
 def _split_at(polls: DataFrame, previous: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The polls after their feed's `previous` one, and the others with their `outcome`."""
+    """The polls after their feed's `previous` one, and the others."""
     marks = previous.select("feed_id", F.struct(*POLL_ORDER).alias("mark"))
     marked = lookup(polls, marks, ["feed_id"], "left")
     is_newer = F.isnull("mark") | (F.struct(*POLL_ORDER) > F.col("mark"))
-    overtaken = marked.where(~is_newer).withColumn("outcome", F.lit("overtaken"))
-    return marked.where(is_newer).drop("mark"), overtaken
+    return marked.where(is_newer).drop("mark"), marked.where(~is_newer).drop("mark")
 
 
 def _as_messages(changes: DataFrame) -> DataFrame:

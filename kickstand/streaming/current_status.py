@@ -9,7 +9,7 @@ from kickstand.operators.ranking import first_per_key
 from kickstand.sources.messages import decode_status
 from kickstand.storage.table import Layout
 from kickstand.storage.warehouse import Warehouse
-from kickstand.streaming.runner import consume
+from kickstand.streaming.runner import Pace, consume
 
 # `log_offset` is null for a status that came from the stored snapshots.
 CURRENT_STATUS = Layout("current_status", f"{schemas.REPORT}, log_offset bigint", ("station_id",))
@@ -23,21 +23,21 @@ def latest_per_station(reports: DataFrame) -> DataFrame:
 
 
 def keep_current_status(
-    warehouse: Warehouse, messages: DataFrame, snapshots: DataFrame, every: str | None = None
+    warehouse: Warehouse, messages: DataFrame, snapshots: DataFrame, pace: Pace = Pace()
 ) -> StreamingQuery:
     """Start the table from `snapshots`, the first time, and upsert the status topic into it.
 
     Taking the latest gives the same in any order, so late reports and replays do no harm.
     """
     table = warehouse.table(CURRENT_STATUS)
-    if not table.current().number:
+    if not table.exists():
         table.overwrite(
             latest_per_station(snapshots.withColumn("log_offset", F.lit(None).cast("bigint")))
         )
 
     def handle(batch: DataFrame, _: str) -> None:
-        stored = table.current()
+        stored = table.read()
         reports = decode_status(batch).where(F.col("outcome") == "ok").select(*table.schema.names)
-        stored.commit(latest_per_station(stored.read().union(reports)), replacing=stored.folders)
+        table.write(latest_per_station(stored.union(reports)), stored)
 
-    return consume(messages, warehouse, "current_status", handle, every)
+    return consume(messages, warehouse, "current_status", handle, pace)

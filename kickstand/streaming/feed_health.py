@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kickstand.plans.feeds.changes import POLL_ORDER
 from kickstand.scratch import cached
 from kickstand.sources.polls import with_outcome
 from kickstand.storage.table import Layout
 from kickstand.storage.warehouse import Warehouse, by_day
-from kickstand.streaming.runner import consume
+from kickstand.streaming.runner import Pace, consume
 
 HEALTH_WINDOW = "5 minutes"
-MAX_LANDING_DELAY = "1 day"
 
 FEED_HEALTH = Layout(
     "feed_health",
@@ -23,7 +23,7 @@ FEED_HEALTH = Layout(
 
 
 def health_windows(polls: DataFrame) -> DataFrame:
-    """Polls, failures and the last good poll per feed and window, of a batch or a stream."""
+    """Polls, failures and the last good poll per feed and window."""
     outcome = F.col("outcome")
     return (
         with_outcome(polls)
@@ -39,17 +39,21 @@ def health_windows(polls: DataFrame) -> DataFrame:
     )
 
 
-def watch_feeds(warehouse: Warehouse, polls: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep the health windows in a table, revising those that are still open.
+def watch_feeds(warehouse: Warehouse, polls: DataFrame, pace: Pace = Pace()) -> StreamingQuery:
+    """Add each batch's counts to the stored windows, however late or early its polls are.
 
-    A poll is stamped by the poller and not by a station's clock, so it cannot be arbitrarily late.
-    That allows a watermark, behind which Spark forgets the finished windows.
+    The table notes the batch together with the counts, so one that comes again is not added twice.
     """
     table = warehouse.table(FEED_HEALTH)
-
-    def handle(changed: DataFrame, _: str) -> None:
-        with cached(changed) as windows:
-            table.current().replace_by_key(windows)
-
-    windows = health_windows(polls.withWatermark("polled_at", MAX_LANDING_DELAY))
-    return consume(windows, warehouse, "feed_health", handle, every, output_mode="update")
+    totals = [F.sum(name).alias(name) for name in ("polls", "http_errors", "unreadable")]
+
+    def handle(batch: DataFrame, batch_id: str) -> None:
+        if table.notes().get("batch") == batch_id:
+            return
+        with cached(health_windows(batch)) as counted:
+            stored = table.read(table.partitions_of(counted))
+            windows = stored.unionByName(counted).groupBy(*FEED_HEALTH.key)
+            added = windows.agg(*totals, F.max("last_good_at").alias("last_good_at"))
+            table.write(added, stored, batch=batch_id)
+
+    return consume(polls, warehouse, "feed_health", handle, pace, POLL_ORDER)

@@ -3,19 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kickstand.operators.frames import greatest_of
+from kickstand.operators.merge import absent_rows
+from kickstand.operators.skew import lookup
 from kickstand.parallel import concurrently
 from kickstand.plans.status.rollup import with_means
+from kickstand.plans.tasks.intake import TASK_BODY, reserve_ids
+from kickstand.plans.tasks.relay import relay
+from kickstand.sources.messages import decode_task_events
 from kickstand.sources.polls import TRACKED_FIELDS
 from kickstand.sources.tables import Tables
 from kickstand.storage.topics import FolderLog
-from kickstand.storage.warehouse import SNAPSHOTS, STATIONS, Warehouse
+from kickstand.storage.warehouse import OUTBOX, SNAPSHOTS, STATIONS, TASKS, Warehouse
 from kickstand.streaming import views
 from kickstand.streaming.change_feed import CHANGE_HEADERS, publish_changes
 from kickstand.streaming.current_status import CURRENT_STATUS, keep_current_status
 from kickstand.streaming.feed_health import FEED_HEALTH, watch_feeds
+from kickstand.streaming.runner import DEFAULT_BATCH_ROWS, Pace
 from kickstand.streaming.silence_alerts import SILENCE_ALERTS, watch_silences
 from kickstand.streaming.status_consumer import View, ingest_status
-from kickstand.streaming.task_events import TASK_EVENTS, consume_task_events, task_confirmations
+from kickstand.streaming.task_events import (
+    TASK_EVENTS,
+    consume_task_events,
+    task_completions,
+    task_confirmations,
+)
+from kickstand.streaming.task_requests import follow_requests
 
 
 def status_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,11 +65,10 @@ def live_status_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     topic, _ = concurrently(
         spark,
         lambda: _published_changes(data, warehouse),
-        lambda: data.import_into(warehouse, SNAPSHOTS),
+        lambda: data.copy_into(warehouse, SNAPSHOTS),
     )
-    before = warehouse.table(SNAPSHOTS).current()
     ingest_status(warehouse, topic.stream())
-    return warehouse.table(SNAPSHOTS).current().read_beyond(before)
+    return absent_rows(data.snapshots, warehouse.read(SNAPSHOTS), SNAPSHOTS.key)
 
 
 def task_event_consumer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +139,46 @@ def stream_task_confirmation(spark: SparkSession, data_dir: str) -> DataFrame:
     A report confirms a task if, within the hour, it shows as many bikes or docks as the task moves.
     """
     data = Tables(spark, data_dir)
-    return _followed(data, data.trial_warehouse(), task_confirmations()).drop("bike_count")
+    confirmations = _followed(data, data.trial_warehouse(), task_confirmations())
+    return confirmations.select("outbox_id", "station_id", "action", "created_at", "confirmed_at")
+
+
+def task_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The task table after completing every open task that its station's reports confirm.
+
+    This closes the cycle: a station is proposed again only once its earlier task is no longer open.
+    """
+    data = Tables(spark, data_dir)
+    warehouse = data.trial_warehouse(TASKS)
+    ingest_status(warehouse, data.stream("topic_messages"), [task_completions(warehouse)])
+    return warehouse.read(TASKS).drop("created_here")
+
+
+def task_flow_end_to_end(
+    spark: SparkSession, data_dir: str, batch_rows: int = DEFAULT_BATCH_ROWS
+) -> DataFrame:
+    """The events that reach the crews when requests go through intake, relay and consumer.
+
+    The topic continues from the messages it already holds. Each event is kept once, and those of
+    tasks created in this run carry their `idempotency_key`.
+    """
+    data, pace = Tables(spark, data_dir), Pace(batch_rows=batch_rows)
+    warehouse, last_offset = concurrently(
+        spark,
+        lambda: data.trial_warehouse(TASKS, OUTBOX),
+        lambda: greatest_of(data.messages, "log_offset"),
+    )
+    topic = FolderLog(spark, warehouse.path("task_messages"), after=last_offset)
+    reserve_ids(warehouse, decode_task_events(data.messages))
+    follow_requests(warehouse, data.stream("task_requests"), pace)
+    relay(warehouse, topic, batch_rows)
+    consume_task_events(warehouse, data.stream("topic_messages").union(topic.stream()), pace)
+
+    created = absent_rows(data.tasks, warehouse.read(TASKS).where("created_here"), ["id"])
+    keys = created.select(F.col("id").alias("aggregate_id"), "idempotency_key")
+    return lookup(warehouse.read(TASK_EVENTS), keys, ["aggregate_id"], "left").select(
+        "outbox_id", "event_type", "aggregate_id", "idempotency_key", *TASK_BODY, "created_at"
+    )
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:

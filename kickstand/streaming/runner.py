@@ -1,40 +1,65 @@
 """Running a batch handler over a stream."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from kickstand.storage.table import retry_on_conflict
+from kickstand.operators.batches import in_batches
+from kickstand.storage.files import Folder
+from kickstand.storage.staging import retry_on_conflict
 from kickstand.storage.warehouse import Warehouse
 
+DEFAULT_BATCH_ROWS = 20_000_000
+
+
+class Pace(NamedTuple):
+    """How a consumer takes its input.
+
+    With an interval such as "5 seconds" it keeps running; without one it works off what is there and
+    has ended on return. Rows beyond `batch_rows` are deferred to the next batch, never dropped.
+    """
+
+    every: str | None = None
+    batch_rows: int = DEFAULT_BATCH_ROWS
+
 
 def consume(
     stream: DataFrame,
     warehouse: Warehouse,
     name: str,
     handle: Callable[[DataFrame, str], None],
-    every: str | None = None,
-    output_mode: str = "append",
+    pace: Pace = Pace(),
+    order: Sequence[str] = ("log_offset",),
 ) -> StreamingQuery:
-    """Call `handle(rows, batch_id)` for each micro-batch of a stream.
+    """Call `handle(rows, batch_id)` for bounded batches of a stream.
 
-    With an interval such as "5 seconds" the returned query keeps running. Without one it works off
-    what is available and has ended on return. Progress is kept in the warehouse under `name`, and
-    saved only after `handle` returns, so an interrupted batch comes again under the same id.
+    Files may be of any size and hold their rows in any order, so it is the rows of a micro-batch
+    that are cut, by `order`. Progress is kept in the warehouse under `name` and saved each time
+    `handle` returns, so an interrupted batch comes again with the same rows and id.
     """
+    checkpoint = warehouse.path("checkpoints", name)
+    progress = Folder(warehouse.spark, f"{checkpoint}/batches")
 
-    def handle_numbered(rows: DataFrame, number: int) -> None:
+    def handle_in_batches(rows: DataFrame, number: int) -> None:
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        retry_on_conflict(lambda: handle(rows, f"{query_id}/{number}"))
-
-    writer = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(handle_numbered)
-        .option("checkpointLocation", warehouse.path("checkpoints", name))
-    )
-    if every:
-        return writer.trigger(processingTime=every).start()
+        if not progress.exists(f"{number}.size"):
+            progress.create_text(f"{number}.size", str(pace.batch_rows))
+        size, count = int(progress.read_bytes(f"{number}.size")), rows.count()
+        for part, batch in enumerate(in_batches(rows, count, order, size), 1):
+            if not progress.exists(f"{number}.{part}"):
+                retry_on_conflict(partial(handle, batch, f"{query_id}/{number}.{part}"))
+                if part * size < count:
+                    progress.create_text(f"{number}.{part}", "done")
+
+    if pace.batch_rows < 1:
+        raise ValueError(f"a batch needs at least 1 row, not {pace.batch_rows}")
+    writer = stream.writeStream.foreachBatch(handle_in_batches)
+    writer = writer.option("checkpointLocation", checkpoint)
+    if pace.every:
+        return writer.trigger(processingTime=pace.every).start()
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return query

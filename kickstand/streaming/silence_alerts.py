@@ -1,59 +1,78 @@
-"""Alerts for stations that stop sending. No message triggers these; the passing of time does."""
+"""Alerts for stations that stop sending. No message triggers these; the passing of time does.
 
-from pyspark.sql import DataFrame
+Time is the log's own. The minutes in which each station was heard are kept, so a message that lands
+late, by however much, withdraws or moves the alert that its absence had raised.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kickstand.functions.clock import MINUTE, shifted
+from kickstand.functions.clock import HOUR, MINUTE, floor_instant, instant_literal, shifted
 from kickstand.plans.status.timeline import MAX_SILENCE
 from kickstand.schemas import STATUS_TOPIC
-from kickstand.scratch import materialize
+from kickstand.scratch import cached
 from kickstand.storage.table import Layout
-from kickstand.storage.warehouse import Warehouse, by_day
-from kickstand.streaming.runner import consume
+from kickstand.storage.warehouse import Warehouse, by_hour
+from kickstand.streaming.runner import Pace, consume
 
-# How far the log's partitions may lag behind one another. Every alert waits this much longer.
-MAX_LOG_DISORDER = "5 minutes"
+# The log's partitions lag a little behind one another. Waiting this long spares most withdrawals.
+GRACE = 5 * MINUTE
 
+HEARD_MINUTES = Layout(
+    "heard_minutes",
+    "station_id string, last_heard_at timestamp",
+    ("station_id", "last_heard_at"),
+    by_hour("last_heard_at"),
+    tracked=("last_heard_at",),
+)
 SILENCE_ALERTS = Layout(
     "silence_alerts",
     "station_id string, last_heard_at timestamp, overdue_at timestamp",
     ("station_id", "last_heard_at"),
-    by_day("last_heard_at"),
+    by_hour("last_heard_at"),
 )
 
 
-def silences(messages: DataFrame) -> DataFrame:
-    """One row each time a station's key is absent from a stream for 20 whole clock minutes.
+def silences(heard: DataFrame, now: int) -> DataFrame:
+    """One row each time a station was heard and then not for 20 whole clock minutes."""
+    in_time = Window.partitionBy("station_id").orderBy("last_heard_at")
+    ended = F.least(F.lead(_minute()).over(in_time), instant_literal(now - GRACE))
+    timed = heard.withColumns({"overdue_at": shifted(_minute(), MAX_SILENCE + MINUTE), "ended": ended})
+    return timed.where(F.col("overdue_at") <= F.col("ended")).drop("ended")
 
-    This goes by the log's own time, which unlike a station's clock can carry a watermark. Spark
-    emits a session once the watermark has passed its end. Messages are first reduced to one row
-    per station and minute, so a flooding station weighs no more than any other.
+
+def watch_silences(warehouse: Warehouse, messages: DataFrame, pace: Pace = Pace()) -> StreamingQuery:
+    """Keep the alerts equal to the `silences` of all messages so far, in whatever order they came.
+
+    A batch revises the hours of its own messages and of the previous "now", and the hour before each.
     """
-    keyed = messages.where((F.col("topic") == STATUS_TOPIC) & F.isnotnull("msg_key"))
-    minutes = (
-        keyed.withWatermark("logged_at", MAX_LOG_DISORDER)
-        .groupBy(F.col("msg_key").alias("station_id"), F.window("logged_at", "1 minute"))
-        .agg(F.max("logged_at").alias("last_heard_at"))
-        .select("station_id", "last_heard_at", F.window_time("window").alias("minute"))
-    )
-    session = F.session_window("minute", f"{MAX_SILENCE // MINUTE} minutes")
-    sessions = minutes.groupBy("station_id", session).agg(
-        F.max("last_heard_at").alias("last_heard_at")
-    )
-    # A window's time is its last microsecond, so sessions end one short of the full minute.
-    overdue_at = shifted("session_window.end", 1).alias("overdue_at")
-    return sessions.select("station_id", "last_heard_at", overdue_at)
-
-
-def watch_silences(
-    warehouse: Warehouse, messages: DataFrame, every: str | None = None
-) -> StreamingQuery:
-    """Store each silence once, as soon as it is certain."""
-    alerts = warehouse.table(SILENCE_ALERTS)
-
-    def handle(raised: DataFrame, _: str) -> None:
-        # The state is saved only if the batch is computed whole, and that should happen just once.
-        alerts.insert_absent(materialize(raised))
-
-    return consume(silences(messages), warehouse, "silence_alerts", handle, every)
+    heard, alerts = warehouse.table(HEARD_MINUTES), warehouse.table(SILENCE_ALERTS)
+
+    def handle(batch: DataFrame, _: str) -> None:
+        keyed = batch.where((F.col("topic") == STATUS_TOPIC) & F.isnotnull("msg_key"))
+        sent = keyed.select("msg_key", "logged_at").toDF(*HEARD_MINUTES.key)
+        with cached(_last_per_minute(sent)) as minutes:
+            if not (touched := heard.partitions_of(minutes)):
+                return
+            stored = heard.read(touched)
+            heard.write(_last_per_minute(stored.union(minutes)), stored)
+
+        now = heard.greatest("last_heard_at")
+        changed = {*map(int, touched), alerts.notes().get("as_of", now) // HOUR}
+        revised = {str(hour + step) for hour in changed for step in (-1, 0)}
+        raised = silences(heard.read(revised | {str(hour + 1) for hour in changed}), now)
+        in_revised = SILENCE_ALERTS.partition_value().isin(revised)
+        alerts.write(raised.where(in_revised), alerts.read(revised), as_of=now)
+
+    return consume(messages, warehouse, "silence_alerts", handle, pace)
+
+
+def _minute() -> Column:
+    return floor_instant("last_heard_at", MINUTE)
+
+
+def _last_per_minute(heard: DataFrame) -> DataFrame:
+    """One row per station and minute, so that a flooding station weighs no more than any other."""
+    minutes = heard.groupBy("station_id", _minute().alias("minute"))
+    return minutes.agg(F.max("last_heard_at").alias("last_heard_at")).drop("minute")

@@ -13,13 +13,13 @@ from kickstand.operators.merge import absent_rows
 from kickstand.operators.ranking import first_per_key
 from kickstand.parallel import concurrently
 from kickstand.schemas import REPORT_COLUMNS, STATUS_TOPIC
-from kickstand.scratch import cached
+from kickstand.scratch import cached, new_folder
 from kickstand.sources.messages import decode_status
-from kickstand.storage.table import Layout, Version
+from kickstand.storage.snapshots import StoredSnapshots
+from kickstand.storage.table import Layout, Table
 from kickstand.storage.warehouse import SNAPSHOTS, Warehouse
-from kickstand.streaming.known_snapshots import KnownSnapshots
 from kickstand.streaming.quarantine import quarantine_bad
-from kickstand.streaming.runner import consume
+from kickstand.streaming.runner import Pace, consume
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +32,7 @@ class StatusBatch(NamedTuple):
     """
 
     id: str
-    known: KnownSnapshots
+    known: StoredSnapshots
     fresh: DataFrame
     messages: DataFrame | None = None
     deliveries: DataFrame | None = None
@@ -46,18 +46,18 @@ class Revision(NamedTuple):
 
 
 class View(NamedTuple):
-    """A table that follows the snapshots, and how a batch revises its stored version.
+    """A table that follows the snapshots, and how a batch revises what it has stored.
 
     A view that needs only reports can start from the snapshots that are already stored.
     """
 
     layout: Layout
-    revise: Callable[[Version, StatusBatch], Revision]
+    revise: Callable[[Table, StatusBatch], Revision]
     starts_from_stored: bool = True
 
 
 def ingest_status(
-    warehouse: Warehouse, messages: DataFrame, views: Sequence[View] = (), every: str | None = None
+    warehouse: Warehouse, messages: DataFrame, views: Sequence[View] = (), pace: Pace = Pace()
 ) -> StreamingQuery:
     """Add each report to the snapshot table once; the first message of a key wins for good.
 
@@ -65,58 +65,56 @@ def ingest_status(
     is interrupted and comes again, the same reports are still new, and views that have noted its id
     skip it. Once they are published, no replay finds anything new. So views count each report once.
     """
-    snapshots = warehouse.table(SNAPSHOTS)
+    snapshots, known = warehouse.table(SNAPSHOTS), StoredSnapshots(warehouse)
     _start_views(warehouse, views)
 
     def handle(batch: DataFrame, batch_id: str) -> None:
-        known = KnownSnapshots.current(warehouse)
         with cached(decode_status(batch)) as deliveries:
             reports = deliveries.where(F.col("outcome") == "ok")
             # Counting first fills the cache, so that the steps below do not each decode the batch.
-            attempted = reports.count()
-            draft, rejected = concurrently(
+            attempted = dict(reports.groupBy(SNAPSHOTS.partition_value()).count().collect())
+            staged, rejected = concurrently(
                 warehouse.spark,
-                lambda: snapshots.write(new_reports(known, reports)),
+                lambda: snapshots.stage(new_reports(known, reports)),
                 lambda: quarantine_bad(warehouse, STATUS_TOPIC, deliveries),
             )
             if views:
-                fresh = snapshots.read_folders(draft.folders.values())
+                fresh = snapshots.read_staged(staged)
                 _apply(warehouse, views, StatusBatch(batch_id, known, fresh, batch, deliveries))
-        known.live.publish(draft, batches=_batches(known.live) + 1)
-        snapshots.compact()
-        log.info("%d reports attempted, %d inserted, %d bad", attempted, draft.row_count, rejected)
+        snapshots.publish(staged, batches=_batches(snapshots) + 1)
+        snapshots.merge_small_files(attempted)
+        counts = sum(attempted.values()), staged.row_count, rejected
+        log.info("%d reports attempted, %d inserted, %d bad", *counts)
 
-    return consume(messages, warehouse, "status_consumer", handle, every)
+    return consume(messages, warehouse, "status_consumer", handle, pace)
 
 
-def new_reports(known: KnownSnapshots, reports: DataFrame) -> DataFrame:
+def new_reports(known: StoredSnapshots, reports: DataFrame) -> DataFrame:
     """The first delivery of every report that is not known yet, as a snapshot row."""
     first = first_per_key(reports, SNAPSHOTS.key, ["log_offset"])
     rows = first.select(*REPORT_COLUMNS, F.col("logged_at").alias("ingested_at"))
     return absent_rows(known.around(reports, "observed_at"), rows, SNAPSHOTS.key)
 
 
-def _batches(stored: Version) -> int:
+def _batches(table: Table) -> int:
     """How many batches the snapshots have taken in, or how many of them a view covers."""
-    return stored.notes.get("batches", 0)
+    return table.notes().get("batches", 0)
 
 
 def _start_views(warehouse: Warehouse, views: Sequence[View]) -> None:
     """Build views that are new, or were left out of some batches, from the stored snapshots."""
-    known = KnownSnapshots.current(warehouse)
+    known = StoredSnapshots(warehouse)
 
     def start(view: View) -> None:
-        stored = warehouse.table(view.layout).current()
-        missed = _batches(known.live) - _batches(stored)
+        table, batches = warehouse.table(view.layout), _batches(known.live)
+        missed = batches - _batches(table)
         if not view.starts_from_stored:
             if missed > 0:
                 log.warning("%s lacks %d batches that ran without it", view.layout.name, missed)
-        elif known.days and (missed > 0 or not stored.number):
-            everything = StatusBatch(
-                "start", KnownSnapshots.none(warehouse), known.read(known.days)
-            )
-            rows = view.revise(stored.table.version(0), everything).rows
-            stored.commit(rows, replacing=stored.folders, batches=_batches(known.live))
+        elif known.live.exists() and (missed > 0 or not table.exists()):
+            empty = Warehouse(warehouse.spark, new_folder(warehouse.spark, "empty"))
+            everything = StatusBatch("start", StoredSnapshots(empty), known.between())
+            table.overwrite(view.revise(empty.table(view.layout), everything).rows, batches=batches)
 
     concurrently(warehouse.spark, *[partial(start, view) for view in views])
 
@@ -125,11 +123,11 @@ def _apply(warehouse: Warehouse, views: Sequence[View], batch: StatusBatch) -> N
     progress = {"batch": batch.id, "batches": _batches(batch.known.live) + 1}
 
     def revise(view: View) -> None:
-        stored = warehouse.table(view.layout).current()
-        if stored.notes.get("batch") == batch.id:
-            stored.publish(None, **progress)
+        table = warehouse.table(view.layout)
+        if table.notes().get("batch") == batch.id:
+            table.publish(None, **progress)
         else:
-            revision = view.revise(stored, batch)
-            stored.commit(revision.rows, replacing=revision.days, **progress)
+            revision = view.revise(table, batch)
+            table.write(revision.rows, table.read(revision.days), **progress)
 
     concurrently(warehouse.spark, *[partial(revise, view) for view in views])

@@ -9,30 +9,32 @@ from pyspark.sql.streaming import StreamingQuery
 from kickstand.functions.clock import floor_div, shifted, utc_date
 from kickstand.operators.merge import absent_rows
 from kickstand.operators.ranking import first_per_key
+from kickstand.operators.skew import join_many_to_many
 from kickstand.operators.temporal import as_of_join
 from kickstand.parallel import concurrently
+from kickstand.plans.tasks.completion import complete_tasks
 from kickstand.plans.tasks.outcomes import TASK_WINDOW
 from kickstand.schemas import TASK_TOPIC
 from kickstand.scratch import cached, materialize
 from kickstand.sources.messages import decode_task_events
-from kickstand.storage.table import Layout, Partitioning, Version
+from kickstand.storage.table import Layout, Partitioning, Table
 from kickstand.storage.warehouse import Warehouse
 from kickstand.streaming.quarantine import quarantine_bad
-from kickstand.streaming.runner import consume
+from kickstand.streaming.runner import Pace, consume
 from kickstand.streaming.status_consumer import Revision, StatusBatch, View
 
 log = logging.getLogger(__name__)
 
-_TASK = "station_id string, action string, bike_count int, created_at timestamp"
+_EVENT = """
+    event_type string, aggregate_id bigint,
+    station_id string, action string, bike_count int, created_at timestamp"""
 
 TASK_EVENTS = Layout(
-    "task_events",
-    f"outbox_id bigint, first_offset bigint, event_type string, aggregate_id bigint, {_TASK}",
-    ("outbox_id",),
+    "task_events", f"outbox_id bigint, first_offset bigint, {_EVENT}", ("outbox_id",)
 )
 CONFIRMATIONS = Layout(
     "task_confirmations",
-    f"outbox_id bigint, {_TASK}, confirmed_at timestamp",
+    f"outbox_id bigint, {_EVENT}, confirmed_at timestamp",
     ("outbox_id",),
     Partitioning(
         "day", lambda: F.coalesce(utc_date("created_at").cast("string"), F.lit("unknown"))
@@ -41,33 +43,32 @@ CONFIRMATIONS = Layout(
 
 
 def consume_task_events(
-    warehouse: Warehouse, messages: DataFrame, every: str | None = None
+    warehouse: Warehouse, messages: DataFrame, pace: Pace = Pace()
 ) -> StreamingQuery:
     """Store each outbox event once, however often and however late it is delivered again."""
     events = warehouse.table(TASK_EVENTS)
 
     def handle(batch: DataFrame, _: str) -> None:
-        stored = events.current()
         with cached(decode_task_events(batch)) as deliveries:
             delivered = deliveries.count()
             inserted, rejected = concurrently(
                 warehouse.spark,
-                lambda: stored.commit(new_events(stored, deliveries)),
+                lambda: events.write(new_events(events, deliveries)),
                 lambda: quarantine_bad(warehouse, TASK_TOPIC, deliveries),
             )
-        events.compact()
+        events.merge_small_files()
         log.info("%d task messages, %d inserted, %d bad", delivered, inserted, rejected)
 
-    return consume(messages, warehouse, "task_events", handle, every)
+    return consume(messages, warehouse, "task_events", handle, pace)
 
 
-def new_events(stored: Version, deliveries: DataFrame) -> DataFrame:
+def new_events(stored: Table, deliveries: DataFrame) -> DataFrame:
     """The first usable delivery of every event that a table keyed by `outbox_id` lacks."""
     usable = deliveries.where(F.col("outcome") == "ok").withColumnRenamed(
         "log_offset", "first_offset"
     )
     first = first_per_key(usable.drop("msg_value"), ["outbox_id"], ["first_offset"])
-    if not stored.folders:
+    if not stored.exists():
         return first
     # Ids grow with time, so their range lets the scan skip all but the newest files.
     lowest, highest = usable.agg(F.min("outbox_id"), F.max("outbox_id")).first()
@@ -82,21 +83,37 @@ def task_confirmations() -> View:
     does not matter which arrives first. The consumer's stream must carry both topics.
     """
 
-    def revise(stored: Version, batch: StatusBatch) -> Revision:
+    def revise(stored: Table, batch: StatusBatch) -> Revision:
         arrived = materialize(
             new_events(stored, decode_task_events(batch.messages))
             .withColumn("confirmed_at", F.lit(None).cast("timestamp"))
-            .select(*stored.table.schema.names)
+            .select(*stored.schema.names)
         )
         confirmable = F.explode(F.array(shifted("observed_at", -TASK_WINDOW), "observed_at"))
         times = arrived.select("created_at").union(batch.fresh.select(confirmable))
-        days = stored.table.partitions_of(times)
+        days = stored.partitions_of(times)
         reports = batch.fresh.union(batch.known.around(arrived, "created_at", after=TASK_WINDOW))
         return Revision(confirm(stored.read(days).union(arrived), reports), days)
 
     return View(CONFIRMATIONS, revise, starts_from_stored=False)
 
 
+def task_completions(warehouse: Warehouse) -> View:
+    """`task_confirmations`, which also completes the confirmed tasks of a warehouse.
+
+    The tasks change before the view does, so a batch that is interrupted completes them on its return.
+    """
+    confirmations = task_confirmations()
+
+    def revise(stored: Table, batch: StatusBatch) -> Revision:
+        rows, days = confirmations.revise(stored, batch)
+        rows = materialize(rows)
+        complete_tasks(warehouse, rows)
+        return Revision(rows, days)
+
+    return confirmations._replace(revise=revise)
+
+
 def confirm(events: DataFrame, reports: DataFrame) -> DataFrame:
     """Move each event's `confirmed_at` up to the first report that fulfils it within the hour.
 
@@ -111,7 +128,8 @@ def confirm(events: DataFrame, reports: DataFrame) -> DataFrame:
         F.col("action") == "pickup", F.col("num_docks_available")
     )
     timed = reports.withColumn("at", F.unix_micros("observed_at")).withColumn("period", period)
-    fulfilling = timed.join(asks, ["station_id", "period"]).where(stock >= F.col("bike_count"))
+    met = join_many_to_many(timed, asks, ["station_id", "period"])
+    fulfilling = met.where(stock >= F.col("bike_count"))
     matched = as_of_join(waiting, fulfilling.select(*ask, "at"), ask, TASK_WINDOW, forward=True)
     earliest = F.least("confirmed_at", F.timestamp_micros("match.at"))
     return matched.withColumn("confirmed_at", earliest).select(*events.columns)

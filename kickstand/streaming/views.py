@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kickstand.functions.clock import MINUTE, floor_div, floor_instant, floor_to, shifted, utc_date
+from kickstand.functions.clock import DAY, MINUTE, floor_div, floor_instant, floor_to, shifted
 from kickstand.operators.sequences import merge_disjoint_spans, merge_spans
 from kickstand.operators.temporal import SLICE
 from kickstand.plans.rebalancing.risk import DRAIN_WINDOW, minutes_left
@@ -11,7 +11,7 @@ from kickstand.plans.stations.dimension import region_label, with_station_versio
 from kickstand.plans.status.rollup import HOURLY_ROLLUP, roll_up
 from kickstand.plans.status.timeline import MAX_SILENCE, fall, in_slices, is_empty, is_full
 from kickstand.scratch import materialize
-from kickstand.storage.table import Layout, Table, Version
+from kickstand.storage.table import Layout, Table
 from kickstand.storage.warehouse import by_day
 from kickstand.streaming.status_consumer import Revision, StatusBatch, View
 
@@ -25,6 +25,7 @@ _COUNTERS = {
     "tombstones": "tombstone",
     "rejected": "bad",
 }
+_REPORTS = {"reports": F.sum}
 
 INGEST_RATE = Layout(
     "status_ingest_rate",
@@ -39,6 +40,7 @@ ALERTS = Layout(
     ("station_id", "window_end"),
     by_day("window_end"),
 )
+# Sessions are stored cut at midnight, so that a report concerns only its own day.
 SESSIONS = Layout(
     "reporting_sessions",
     "station_id string, first_at timestamp, last_at timestamp, reports bigint",
@@ -57,8 +59,8 @@ REGION_DOCKOUTS = Layout(
 def hourly_rollup() -> View:
     """The hourly aggregate per station. A late report is merged into its own hour."""
 
-    def revise(stored: Version, batch: StatusBatch) -> Revision:
-        days = stored.table.partitions_of(batch.fresh.select(F.col("observed_at").alias("hour")))
+    def revise(stored: Table, batch: StatusBatch) -> Revision:
+        days = stored.partitions_of(batch.fresh.select(F.col("observed_at").alias("hour")))
         return Revision(roll_up(batch.fresh, stored.read(days)), days)
 
     return View(HOURLY_ROLLUP, revise)
@@ -67,7 +69,7 @@ def hourly_rollup() -> View:
 def ingest_rate() -> View:
     """Deliveries per minute by outcome, and how many of them added a row."""
 
-    def revise(stored: Version, batch: StatusBatch) -> Revision:
+    def revise(stored: Table, batch: StatusBatch) -> Revision:
         inserted = batch.fresh.select("ingested_at", F.lit("inserted"))
         events = batch.deliveries.select("logged_at", "outcome").union(inserted)
         ones = [
@@ -75,7 +77,7 @@ def ingest_rate() -> View:
             for name, outcome in _COUNTERS.items()
         ]
         counted = events.select(floor_instant("logged_at", MINUTE).alias("minute_start"), *ones)
-        days = stored.table.partitions_of(counted)
+        days = stored.partitions_of(counted)
         minutes = stored.read(days).unionByName(counted).groupBy("minute_start")
         return Revision(minutes.agg(*[F.sum(name).alias(name) for name in _COUNTERS]), days)
 
@@ -88,7 +90,7 @@ def dockout_alerts() -> View:
     The windows that hold a new report are computed again, which may raise or withdraw an alert.
     """
 
-    def revise(stored: Version, batch: StatusBatch) -> Revision:
+    def revise(stored: Table, batch: StatusBatch) -> Revision:
         around = batch.known.around(batch.fresh, "observed_at", DRAIN_WINDOW, DRAIN_WINDOW)
         fresh = batch.fresh.withColumn("is_fresh", F.lit(True))
         revised = _drain_windows(fresh.union(around.withColumn("is_fresh", F.lit(False))))
@@ -96,7 +98,7 @@ def dockout_alerts() -> View:
         alerts = revised.where(alarming).withColumn("minutes_to_empty", minutes_left("bikes"))
 
         ends = F.explode(F.array("observed_at", shifted("observed_at", DRAIN_WINDOW)))
-        days = stored.table.partitions_of(batch.fresh.select(ends.alias("window_end")))
+        days = stored.partitions_of(batch.fresh.select(ends.alias("window_end")))
         kept = stored.read(days).join(revised, list(ALERTS.key), "left_anti")
         return Revision(kept.unionByName(alerts), days)
 
@@ -129,34 +131,39 @@ def _drain_windows(reports: DataFrame) -> DataFrame:
 
 def reporting_sessions() -> View:
     """Each station's stretches of steady reporting. A late report may extend one or join two."""
-    measures = {"reports": F.sum}
-
-    def as_spans(rows: DataFrame, first: str, last: str) -> DataFrame:
-        start, end = F.unix_micros(first).alias("start"), F.unix_micros(last).alias("end")
-        return rows.select("station_id", start, end, "reports")
-
-    def revise(stored: Version, batch: StatusBatch) -> Revision:
-        points = as_spans(batch.fresh.withColumn("reports", F.lit(1)), "observed_at", "observed_at")
-        new = merge_disjoint_spans(points, ["station_id"], MAX_SILENCE, SLICE, measures)
-        reach = utc_date(shifted(F.min("observed_at"), -MAX_SILENCE)).cast("string")
-        (earliest_day,) = batch.fresh.agg(reach).first()
-        reopened = [day for day in stored.folders if earliest_day and day >= earliest_day]
+    station_day = ["station_id", "day"]
+
+    def revise(stored: Table, batch: StatusBatch) -> Revision:
+        single = dict.fromkeys(("first_at", "last_at"), F.col("observed_at")) | {"reports": F.lit(1)}
+        points = batch.fresh.withColumns(single)
+        days = stored.partitions_of(points)
+        new = merge_disjoint_spans(_as_spans(points), station_day, MAX_SILENCE, SLICE, _REPORTS)
         # Sessions lie 20 minutes apart, so a station has at most 72 stored and 72 new ones a day.
-        spans = as_spans(stored.read(reopened), "first_at", "last_at").unionByName(new)
-        merged = merge_spans(spans, ["station_id"], MAX_SILENCE, measures)
-        bounds = {"first_at": F.timestamp_micros("start"), "last_at": F.timestamp_micros("end")}
-        return Revision(merged.withColumns(bounds), reopened)
+        spans = _as_spans(stored.read(days)).unionByName(new)
+        return Revision(_as_sessions(merge_spans(spans, station_day, MAX_SILENCE, _REPORTS)), days)
 
     return View(SESSIONS, revise)
 
 
-def with_silences(sessions: DataFrame) -> DataFrame:
-    """Add the seconds until each station's next session; null for its last."""
+def with_silences(stored: DataFrame) -> DataFrame:
+    """The stored sessions joined across midnights, with the seconds until each station's next."""
+    sessions = _as_sessions(merge_spans(_as_spans(stored), ["station_id"], MAX_SILENCE, _REPORTS))
     next_start = F.lead("first_at").over(Window.partitionBy("station_id").orderBy("first_at"))
     silence = F.unix_seconds(next_start) - F.unix_seconds("last_at")
     return sessions.withColumn("silent_seconds", silence)
 
 
+def _as_spans(sessions: DataFrame) -> DataFrame:
+    start, end = F.unix_micros("first_at"), F.unix_micros("last_at")
+    day = floor_div(start, DAY).alias("day")
+    return sessions.select("station_id", day, start.alias("start"), end.alias("end"), "reports")
+
+
+def _as_sessions(spans: DataFrame) -> DataFrame:
+    first_at, last_at = F.timestamp_micros("start"), F.timestamp_micros("end")
+    return spans.select("station_id", first_at.alias("first_at"), last_at.alias("last_at"), "reports")
+
+
 def region_dockouts(stations: Table) -> View:
     """Stations seen empty or full per region and ten minutes.
 
@@ -164,12 +171,12 @@ def region_dockouts(stations: Table) -> View:
     """
     window_start = floor_instant("observed_at", REGION_WINDOW).alias("window_start")
 
-    def revise(stored: Version, batch: StatusBatch) -> Revision:
+    def revise(stored: Table, batch: StatusBatch) -> Revision:
         windows = materialize(batch.fresh.select(window_start).distinct())
         around = batch.known.around(windows, "window_start", after=REGION_WINDOW)
         earlier = around.select("*", window_start).join(windows, "window_start", "left_semi")
         reports = batch.fresh.select("*", window_start).unionByName(earlier)
-        days = stored.table.partitions_of(windows)
+        days = stored.partitions_of(windows)
         kept = stored.read(days).join(windows, "window_start", "left_anti")
         return Revision(kept.unionByName(_region_windows(reports, stations.read())), days)
 

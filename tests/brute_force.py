@@ -102,3 +102,15 @@ def _attribute(name: str, value: object) -> object:
     if type(value) not in wanted or (name == "capacity" and value % 1):
         raise TypeError(name)
     return value
+
+
+def replay_events(events: list[tuple], capacity: int, bikes: int) -> tuple:
+    """Take (time, departed) in turn; returns the events, the refusals, the first one, the bikes."""
+    refused = []
+    for at, departed in events:
+        if bikes == (0 if departed else capacity):
+            refused.append((at, departed))
+        else:
+            bikes += -1 if departed else 1
+    counts = [sum(kind == side for _, kind in some) for some in (events, refused) for side in (1, 0)]
+    return *counts, refused[0][0] if refused else None, bikes

@@ -8,6 +8,7 @@ import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from itertools import count
 from pathlib import Path
 from unittest.mock import patch
 
@@ -21,7 +22,8 @@ from pyspark.sql.types import StructType
 from kickstand import schemas
 from kickstand.sources.tables import Tables
 from kickstand.sources.trip_files import CSV_COLUMNS
-from kickstand.storage.table import Layout, Version
+from kickstand.storage.files import Folder
+from kickstand.storage.table import Layout, Table
 
 NOON = datetime(2025, 3, 1, 12, tzinfo=UTC)
 HEADER = ",".join(CSV_COLUMNS)
@@ -210,6 +212,15 @@ def event(outbox_id: int, **values) -> dict:
     }
 
 
+def van(van_id: int, depot_id: int = 1, **values) -> dict:
+    shift = {"shift_start": NOON, "shift_end": minute(240)}
+    return {"van_id": van_id, "depot_id": depot_id, "capacity": 20, **shift, **values}
+
+
+def depot(depot_id: int, lat: float | None = 40.0, lon: float = -74.0) -> dict:
+    return {"depot_id": depot_id, "name": f"Yard {depot_id}", "lat": lat, "lon": lon}
+
+
 class DataFolder(Tables):
     """A data folder to which tests add rows. Every addition lands as one more file."""
 
@@ -240,15 +251,30 @@ def values_of(frame: DataFrame, column: str) -> list:
 
 
 @contextmanager
-def stopping_before(layout: Layout) -> Iterator[None]:
-    """Let the job in the block die just as it is about to publish a change to a table."""
-    publish = Version.publish
+def stopping_before(layout: Layout, after: int = 0) -> Iterator[None]:
+    """Let the job in the block die just as it is about to change a table, `after` so many changes."""
+    publish, publications = Table.publish, count()
+
+    def publish_or_stop(table: Table, *args, **notes) -> None:
+        if table.layout.name == layout.name and next(publications) >= after:
+            raise RuntimeError("stopped by the test")
+        publish(table, *args, **notes)
+
+    with patch.object(Table, "publish", publish_or_stop):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
+@contextmanager
+def stopping_at_move(number: int) -> Iterator[None]:
+    """Let the job in the block die instead of making its rename of that number, from 0."""
+    move, moves = Folder.move, count()
 
-    def publish_or_stop(version: Version, *args, **notes) -> None:
-        if version.table.layout.name == layout.name:
+    def move_or_stop(folder: Folder, name: str, new_name: str) -> None:
+        if next(moves) >= number:
             raise RuntimeError("stopped by the test")
-        publish(version, *args, **notes)
+        move(folder, name, new_name)
 
-    with patch.object(Version, "publish", publish_or_stop):
+    with patch.object(Folder, "move", move_or_stop):
         with pytest.raises(Exception, match="stopped by the test"):
             yield

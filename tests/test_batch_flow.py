@@ -7,6 +7,7 @@ from kickstand.plans.batch.flow import BatchFlow, MonthReport
 from kickstand.plans.demand.incremental import apply_changes, refresh_mart
 from kickstand.plans.demand.mart import DEMAND, demand, demand_in_local_time
 from kickstand.plans.demand.queries import staging_models_build
+from kickstand.plans.quality.imports import import_checked
 from kickstand.plans.trips.loading import QUARANTINED_RIDES
 from kickstand.plans.weather.backfill import QUARANTINED_ANSWERS, backfill_weather
 from kickstand.sources.trip_files import ArchiveLines
@@ -53,7 +54,7 @@ def flow(spark, data, warehouse) -> BatchFlow:
         ],
         weather_hourly=[weather(utc("2024-11-05 07:00"), 3.0)],
         weather_fetches=[weather_fetch(1, ["2024-11-05T07:00"], [4.0], [0.0])],
-    ).import_into(warehouse, TRIPS, WEATHER)
+    ).copy_into(warehouse, TRIPS, WEATHER)
     lake = TripLake(spark, warehouse.path("lake"))
     return BatchFlow(ArchiveLines(data.trip_lines), data.weather_fetches, lake, warehouse)
 
@@ -84,7 +85,7 @@ def test_months_replace_rides_by_id_even_after_a_stopped_load(flow, warehouse):
 def test_a_flow_stopped_before_the_mart_converges(flow, warehouse, data):
     with stopping_before(DEMAND):
         flow.refresh_demand()
-    assert values_of(flow.refresh_demand(), "passed") == [True] * 16
+    assert values_of(flow.refresh_demand(), "passed") == [None] * 2 + [True] * 14
     assert_same_rows(
         warehouse.read(DEMAND).toArrow(), stated("raw_to_demand_refresh", data.data_dir)
     )
@@ -97,12 +98,30 @@ def test_refreshing_the_mart_equals_rebuilding_it(flow, warehouse, data):
     assert_same_rows(changes.toArrow(), stated("demand_incremental_refresh", data.data_dir))
     assert set(values_of(changes, "change_type")) == {"insert", "update", "delete"}
 
-    apply_changes(warehouse.table(DEMAND).current(), changes)
+    apply_changes(warehouse.table(DEMAND), changes)
     assert refresh_mart(warehouse).isEmpty()
     rebuilt = demand(warehouse.read(TRIPS), warehouse.read(WEATHER))
     assert rows_of(warehouse.read(DEMAND)) == rows_of(rebuilt)
 
 
+def test_a_refresh_rewrites_only_the_months_that_a_load_touched(flow, warehouse):
+    refresh_mart(warehouse)
+    mart = warehouse.table(DEMAND)
+    earlier = mart.read(["2024-11-01", "2024-12-01"]).inputFiles()
+    flow.ingest_months([FEBRUARY])
+    assert rows_of(refresh_mart(warehouse), "station_id", "departures") == [("1", 3)]
+    assert set(earlier) < set(mart.read().inputFiles())
+
+
+def test_a_ride_imported_after_the_first_load_is_still_replaced(flow, warehouse, data):
+    flow.ingest_months([FEBRUARY])
+    elsewhere = data.add(trips=[trip("late", "2023-05-05 07:00")]).trips
+    assert import_checked(warehouse, TRIPS, elsewhere, "second") == (1, 4)
+    flow.archives = ArchiveLines(data.add(trip_csv_lines=csv_file(2, trip("late"))).trip_lines)
+    flow.ingest_months([FEBRUARY])
+    assert values_of(warehouse.read(TRIPS).where("ride_id = 'late'"), "loaded_month") == [202502]
+
+
 def test_the_last_weather_entry_wins_and_loaded_at_stays(data, warehouse):
     one, two, three = (f"2025-01-01T0{hour}:00" for hour in (1, 2, 3))
     data.add(
@@ -113,7 +132,7 @@ def test_the_last_weather_entry_wins_and_loaded_at_stays(data, warehouse):
             weather_fetch(3, [one], [5.0], None),
             weather_fetch(4, [], [], [], body='{"hourly": {"ti'),
         ],
-    ).import_into(warehouse, WEATHER)
+    ).copy_into(warehouse, WEATHER)
     for _ in range(2):
         assert backfill_weather(warehouse, data.weather_fetches) == 4
         assert rows_of(warehouse.read(WEATHER)) == [

@@ -58,7 +58,8 @@ def test_from_landed_files_to_a_stations_demand(run, data, tmp_path):
     )
     month = "ingest-month --warehouse --data --lake --trip-files --year 2025 --month"
 
-    assert run("import-tables --warehouse --data")[0]["trips"] == 1
+    assert run("verify-models --warehouse", status=1) == []
+    assert run("import-tables --warehouse --data")[0] == {"table": "trips", "stored": 1, "refused": 0}
     assert run("build-mart --warehouse") == [{"rows": 2}]
     assert len(run("verify-models --warehouse")) == 16
     assert run(f"{month} 13", status=1) == []
@@ -82,7 +83,7 @@ def test_from_polls_to_a_relayed_task(run, data, warehouse):
     assert run("refresh-stations --warehouse --data")[0]["opened"] == 1
     assert [row["name"] for row in run("list-stations --warehouse")] == ["Pier"]
     run("publish-changes --warehouse --data --topics")
-    run("consume-status --warehouse --topics --view alerts")
+    run("consume-status --warehouse --topics --view alerts confirmations completions")
     newest = run("status-history --warehouse --station a --size 2")
     (oldest,) = run(f"status-history --warehouse --station a --cursor {newest[0]['next_cursor']}")
     assert [row["num_bikes_available"] for row in [*newest, oldest]] == [2, 6, 10]
@@ -96,12 +97,15 @@ def test_from_polls_to_a_relayed_task(run, data, warehouse):
     assert run("take-requests --warehouse --data")[0]["created"] == 1
     assert run("relay-outbox --warehouse --topics")[0]["published"] == 2
     assert run("recover-outbox --warehouse --topics") == [{"marked": 0}]
+    run("consume-requests --warehouse --data --batch-rows 10")
+    assert run("complete-tasks --warehouse") == [{"completed": 0}]
+    assert len(run("read-snapshots --warehouse --start 2025-03-01T13:01+01:00")) == 2
     assert run("archive-snapshots --warehouse") == [{"archived_days": []}]
 
 
 def test_the_smaller_consumers_each_keep_their_table(run, data, warehouse):
     polls = [poll(at, [record("a", minute(at)), record("b")]) for at in (0, 15, 30)]
-    data.add(status_polls=polls, outbox=[event(1)]).import_into(warehouse, OUTBOX)
+    data.add(status_polls=polls, outbox=[event(1)]).copy_into(warehouse, OUTBOX)
     run("publish-changes --warehouse --data --topics")
     run("watch-feeds --warehouse --data")
     for command in ("relay-outbox", "consume-tasks", "track-status", "watch-silences"):
@@ -110,12 +114,12 @@ def test_the_smaller_consumers_each_keep_their_table(run, data, warehouse):
     assert values_of(warehouse.read(TASK_EVENTS), "outbox_id") == [1]
     assert values_of(warehouse.read(CURRENT_STATUS), "observed_at") == [minute(0), minute(30)]
     assert values_of(warehouse.read(SILENCE_ALERTS), "station_id") == ["b"]
-    assert any(row["folder"].endswith("state=pending") for row in run("list-unused --warehouse"))
 
 
 def test_the_whole_batch_flow_runs_and_results_can_be_saved(spark, run, data, tmp_path):
     data.add(trip_csv_lines=csv_file(1, trip("a")))
-    assert all(test["passed"] for test in run("refresh-demand --warehouse --data --lake"))
+    for test in run("refresh-demand --warehouse --data --lake"):
+        assert test["passed"] is (None if "snapshots" in test["model"] else True)
     saved = tmp_path / "saved"
     assert run(
         f"run-sql --warehouse --statement 'TABLE station_hourly_demand' --output {saved}"

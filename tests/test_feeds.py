@@ -2,12 +2,16 @@
 
 import json
 
+import pytest
+
+from kickstand.plans.feeds import queries
 from kickstand.plans.feeds.changes import PollHistory
 from kickstand.plans.feeds.health import poll_log, station_anomalies
 from kickstand.schemas import COUNTS, FLAGS, TASK_TOPIC
+from kickstand.session import SETTINGS
 from kickstand.sources.messages import decode_status, decode_task_events
 from kickstand.sources.tables import Tables
-from tests.builders import message, record, rows_of, utc
+from tests.builders import message, poll, record, rows_of, utc, values_of
 from tests.comparison import assert_same_rows, stated
 
 
@@ -58,3 +62,15 @@ def test_a_task_event_needs_only_its_id(data):
         ("bad", None, None, None),
         ("ok", 4, None, None),
     ]
+
+
+@pytest.mark.parametrize("query", [queries.status_message_decode, queries.status_poll_log])
+def test_a_repeated_field_is_readable_in_a_session_with_default_settings(spark, data, query):
+    data.add(
+        topic_messages=[message(1, '{"x": 1, "x": 2, ' + json.dumps(record("a"))[1:])],
+        status_polls=[poll(1, '{"ttl": 5, "ttl": 6, "data": {"stations": []}}')],
+    )
+    session = spark.newSession()
+    for setting in filter(session.conf.isModifiable, SETTINGS):
+        session.conf.unset(setting)
+    assert values_of(query(session, data.data_dir), "outcome") == ["ok"]

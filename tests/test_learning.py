@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from kickstand.plans.learning import dockout_model, queries
 from kickstand.plans.learning.demand_forecast import error_ratio, forecast_last_week
-from kickstand.plans.status.timeline import latest_ingest
 from kickstand.sources.tables import Tables
 from tests.builders import rows_of, trip, utc, weather
 from tests.comparison import assert_same_rows, run_sql, stated
@@ -43,7 +42,7 @@ def test_the_classifier_beats_simple_rules_on_the_held_out_week(spark, sample_di
 
 def test_held_out_labels_do_not_influence_the_probabilities(spark, awkward_dir, tmp_path):
     features = spark.createDataFrame(stated("dockout_features", awkward_dir))
-    now = latest_ingest(Tables(spark, awkward_dir).snapshots)
+    now = Tables(spark, awkward_dir).history.latest_ingest()
     held_out = F.unix_micros("observed_at") > now - dockout_model.HELD_OUT
     flipped = features.withColumn("label", F.col("label") != held_out)
 
@@ -78,7 +77,7 @@ def test_live_stations_are_ranked_by_risk(spark, sample_dir):
 def test_live_features_equal_those_of_the_whole_history(spark, any_dir):
     data, fresh_from = Tables(spark, any_dir), now_of(any_dir) - timedelta(minutes=20)
     sources = data.snapshots, data.stations, data.trips, data.weather
-    live = dockout_model.live_features(*sources, latest_ingest(data.snapshots))
+    live = dockout_model.live_features(data.history, *sources[1:], data.history.latest_ingest())
     expected = stated("dockout_features", any_dir).filter(pc.field("observed_at") >= fresh_from)
     assert expected.num_rows
     assert_same_rows(live.toArrow(), expected)

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from kickstand.functions.clock import HOUR, floor_div
 from kickstand.operators import checks, merge
+from kickstand.operators import temporal
 from kickstand.operators.frames import literal_rows
 from kickstand.operators.quantiles import exact_quantiles
 from kickstand.operators.ranking import number_rows, with_overall_total
 from kickstand.operators.sequences import merge_disjoint_spans, with_previous, with_running_total
-from kickstand.operators.skew import LANE, lookup, salt_hot_keys
+from kickstand.operators.skew import LANE, join_many_to_many, lookup, salt_hot_keys
 from kickstand.operators.temporal import SHORT_HISTORY, as_of_join, point_in_time_join
 from tests.builders import rows_of
 
@@ -112,6 +113,32 @@ def test_the_greatest_version_valid_at_a_time_wins(as_if_large, history, step):
     ]
 
 
+def test_thousands_of_versions_are_not_paired_with_all_periods(spark, monkeypatch):
+    pairs = []
+
+    def counting(*arguments):
+        joined = join_many_to_many(*arguments)
+        pairs.append(joined.count())
+        return joined
+
+    def hours(name: str, shift: float):
+        return F.timestamp_seconds((F.col("id") + shift) * 3600).alias(name)
+
+    monkeypatch.setattr(temporal, "join_many_to_many", counting)
+    hourly = spark.range(5000).withColumn("key", F.lit("hot"))
+    versions = hourly.select("*", hours("valid_from", 0), hours("valid_to", 1))
+    joined = point_in_time_join(hourly.select("*", hours("at", 0.5)), versions, "key", "at", [])
+    assert joined.where("id = version.id").count() == 5000
+    assert sum(pairs) < 5000
+
+
+def test_a_key_with_few_rows_but_many_pairs_is_spread_over_tasks(as_if_large):
+    side = as_if_large.range(9).withColumn("key", F.col("id") * 0)
+    joined = join_many_to_many(side, side.toDF("other", "key"), ["key"])
+    assert rows_of(joined, "id", "other") == [(a, b) for a in range(9) for b in range(9)]
+    assert joined.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_exact_quantiles_equal_numpys(as_if_large):
     rows, shares = events(6), {"least": 0.0, "median": 0.5, "tail": 0.95, "most": 1.0}
     found = exact_quantiles(literal_rows(as_if_large, rows, EVENT), ["key"], "value", shares, 8)

@@ -14,9 +14,10 @@ from kickstand.plans.trips.cleaning import clean_rides
 from kickstand.sources.messages import decode_status
 from kickstand.sources.tables import Tables
 from kickstand.sources.trip_files import ArchiveLines
-from kickstand.storage.warehouse import SNAPSHOTS
-from kickstand.streaming.known_snapshots import KnownSnapshots
-from tests.builders import snapshot, utc, values_of
+from kickstand.storage.ride_index import ride_index
+from kickstand.storage.snapshots import StoredSnapshots
+from kickstand.storage.warehouse import SNAPSHOTS, STATIONS, TRIPS
+from tests.builders import minute, snapshot, utc, values_of
 
 
 @pytest.fixture
@@ -37,7 +38,7 @@ def test_hourly_flow_reads_two_columns_a_side_and_shuffles_once(spark, sample_di
 
 def test_the_drain_window_reaches_the_scan(spark, sample_dir, plan_of):
     plan = plan_of(QUERIES["minutes_to_empty"](spark, sample_dir))
-    assert "GreaterThan(observed_at" in plan
+    assert "GreaterThanOrEqual(observed_at" in plan
     assert "TakeOrderedAndProject" in plan
 
 
@@ -92,8 +93,33 @@ def test_a_batch_reads_only_the_stored_days_and_times_near_it(data, warehouse):
     far = [utc("2025-01-01 23:50"), utc("2025-01-03 12:00"), utc("2025-01-04")]
     stored = [snapshot("stored", at) for at in [near[0], *far]]
     data.add(station_status_snapshots=[*stored, snapshot("arrived", near[1])])
-    data.import_into(warehouse, SNAPSHOTS)
+    data.copy_into(warehouse, SNAPSHOTS)
     batch = data.snapshots.where("station_id = 'arrived'")
-    around = KnownSnapshots.current(warehouse).around(batch, "observed_at", before=30 * MINUTE)
+    around = StoredSnapshots(warehouse).around(batch, "observed_at", before=30 * MINUTE)
     assert len(around.inputFiles()) == 2
     assert values_of(around, "observed_at") == near
+
+
+def test_a_batch_that_spans_very_many_days_still_finds_its_snapshots(data, warehouse):
+    days = [minute(24 * 60 * day) for day in range(70)]
+    data.add(station_status_snapshots=[snapshot("a", at) for at in days])
+    data.copy_into(warehouse, SNAPSHOTS)
+    around = StoredSnapshots(warehouse).around(data.snapshots, "observed_at")
+    assert values_of(around, "observed_at") == days
+
+
+def test_lookups_on_a_stored_warehouse_open_only_the_last_days(spark, sample_dir, plan_of):
+    stored = Tables(spark, sample_dir).trial_warehouse(SNAPSHOTS, STATIONS)
+    for name, days in {"minutes_to_empty": 1, "station_history_lookup": 4}.items():
+        result = QUERIES[name](spark, stored.root)
+        assert re.search(r"PartitionFilters: \[.*obs_date#\d+ >=", plan_of(result))
+        assert len({file.split("/")[-2] for file in result.inputFiles()}) == days
+        assert sorted(result.collect()) == sorted(QUERIES[name](spark, sample_dir).collect())
+
+
+def test_a_load_shuffles_its_own_ids_and_not_the_history(as_if_large, sample_dir, plan_of):
+    data = Tables(as_if_large, sample_dir)
+    with ride_index(data.trial_warehouse(TRIPS).table(TRIPS)) as index:
+        plan = plan_of(index.weeks_of(data.trips))
+    assert "Bucketed: true" in plan and "Broadcast" not in plan
+    assert len(re.findall(r"\) Exchange", plan)) == 1

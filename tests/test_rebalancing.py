@@ -1,23 +1,29 @@
 """Forecasts and crew plans."""
 
+from random import Random
+from unittest.mock import patch
+
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from kickstand import plain_sql
-from kickstand.plans.rebalancing import queries
-from kickstand.plans.rebalancing.driving import Van, route_district
+from kickstand.functions.geo import place
+from kickstand.operators.frames import literal_rows
+from kickstand.plans.demand.queries import station_stock_targets
+from kickstand.plans.rebalancing import queries, tours
+from kickstand.plans.rebalancing.driving import Driving
+from kickstand.plans.rebalancing.replay import replay_without_rebalancing
 from kickstand.plans.rebalancing.risk import assess_stations, station_outlook
 from kickstand.plans.rebalancing.tours import crew_tours
-from kickstand.plans.rebalancing.vans import plan_routes
-from kickstand.plans.status.timeline import latest_ingest
 from kickstand.sources.tables import Tables
-from tests.brute_force import greedy_moves, nearest_neighbour_tour
-from tests.builders import metres, minute, rows_of, snapshot
+from tests.brute_force import greedy_moves, nearest_neighbour_tour, replay_events
+from tests.builders import depot, metres, minute, rows_of, snapshot, station, task, van
 from tests.comparison import run_sql, stated
 
 
 def outlook_of(data: Tables):
-    return station_outlook(data.snapshots, latest_ingest(data.snapshots))
+    return station_outlook(data.history, data.history.latest_ingest())
 
 
 def test_only_falls_inside_the_window_count_as_drain(spark, data):
@@ -38,7 +44,7 @@ def test_transfers_equal_taking_the_pairs_in_turn(spark, any_dir):
     assert rows_of(queries.bike_transfer_plan(spark, any_dir)) == expected
 
 
-def assert_nearest_neighbour_tours(tours, data_dir: str) -> None:
+def assert_nearest_neighbour_tours(planned, data_dir: str) -> None:
     at_risk = run_sql(
         f"""SELECT coalesce(ranking.region_id, '(none)') AS region_id, station_id, lat, lon
         FROM ({plain_sql.statement("station_risk_ranking")}) ranking
@@ -52,7 +58,7 @@ def assert_nearest_neighbour_tours(tours, data_dir: str) -> None:
         tour = nearest_neighbour_tour(list(zip(stops.station_id, zip(stops.lat, stops.lon))))
         expected += [(region, *stop) for stop in tour]
     assert expected
-    assert rows_of(tours.drop("risk")) == expected
+    assert rows_of(planned.drop("risk")) == expected
 
 
 def test_crews_always_go_to_the_nearest_station(spark, any_dir):
@@ -61,54 +67,137 @@ def test_crews_always_go_to_the_nearest_station(spark, any_dir):
 
 def test_tours_do_not_depend_on_how_many_stops_a_task_sees(spark, awkward_dir):
     data = Tables(spark, awkward_dir)
-    tours = crew_tours(assess_stations(outlook_of(data), data.stations), reach=3)
-    assert_nearest_neighbour_tours(tours, awkward_dir)
-
-
-def assert_drivable(plan: pd.DataFrame, data_dir: str, van: Van) -> None:
-    """Every open task is accounted for once, and every van can do what it is asked to."""
-    waiting = run_sql("FROM rebalance_tasks WHERE status IN ('pending', 'in_progress')", data_dir)
-    assert sorted(plan.task_id) == sorted(waiting["id"].to_pylist())
-    assert list(plan.van_no.notna()) == list(plan.outcome.isin(["on_time", "late"]))
-    current = stated("current_stations", data_dir).to_pylist()
-    places = {row["station_id"]: (row["lat"], row["lon"]) for row in current}
-    for _, route in plan.sort_values("stop_no").groupby(["region_id", "district", "van_no"]):
-        assert list(route.stop_no) == list(range(1, len(route) + 1))
-        stops = [places[station_id] for station_id in route.station_id]
-        assert list(route.leg_metres)[1:] == list(map(metres, stops, stops[1:]))
-        driving = route.leg_metres.cumsum() / van.metres_per_minute
-        arrivals = driving + (route.stop_no - 1) * van.minutes_per_stop
+    planned = crew_tours(assess_stations(outlook_of(data), data.stations), reach=3)
+    assert_nearest_neighbour_tours(planned, awkward_dir)
+
+
+def test_a_region_of_sixteen_thousand_stops_is_measured_once(spark):
+    random = Random(1)
+    stops = [(str(n), n, 40 + random.random() / 5, -74 + random.random() / 5) for n in range(16_000)]
+    assessed = literal_rows(spark, stops, "station_id string, urgency int, lat double, lon double")
+    region = {"place": place(), "risk": F.lit("empty"), "region_id": F.lit("all")}
+    with patch.object(tours, "_walk_on", wraps=tours._walk_on) as passes:
+        planned = rows_of(crew_tours(assessed.withColumns(region)), "stop_no", "station_id")
+    assert passes.call_count == 1
+    assert [stop_no for stop_no, _ in planned] == list(range(1, 16_001))
+    visited = [stops[int(station_id)][2:] for _, station_id in planned]
+    for at in range(0, 15_999, 1000):
+        onward = [metres(visited[at], there) for there in visited[at + 1 :]]
+        assert onward[0] == min(onward)
+
+
+def places_of(data_dir: str) -> dict:
+    """Where each current station and each depot is, by id."""
+    stations = f"SELECT station_id AS id, lat, lon FROM ({plain_sql.statement('current_stations')})"
+    tables = [run_sql(sql, data_dir) for sql in (stations, "SELECT depot_id AS id, * FROM van_depots")]
+    return {row["id"]: (row["lat"], row["lon"]) for table in tables for row in table.to_pylist()}
+
+
+def test_every_bike_is_accounted_for_and_every_van_can_drive_its_route(spark, any_dir):
+    plan, driving = queries.van_route_plan(spark, any_dir).toPandas(), Driving()
+    waiting = run_sql("FROM rebalance_tasks WHERE status IN ('pending', 'in_progress')", any_dir)
+    asked = {row["id"]: row["bike_count"] for row in waiting.to_pylist()}
+    assert plan.groupby("task_id").bike_count.sum().to_dict() == asked
+    assert list(plan.van_id.notna()) == list(plan.outcome.isin(["on_time", "late", "at_depot"]))
+
+    now, places = stated("latest_ingest", any_dir)[0][0].as_py(), places_of(any_dir)
+    fleet = {row["van_id"]: row for row in run_sql("FROM vans", any_dir).to_pylist()}
+    assert plan.van_id.nunique() > 1
+    for van_id, route in plan.sort_values("stop_no").groupby("van_id"):
+        vehicle = fleet[van_id]
+        start, end = ((vehicle[at] - now).total_seconds() / 60 for at in ("shift_start", "shift_end"))
+        assert list(route.stop_no) == list(range(len(route)))
+        assert route.outcome.iloc[0] == route.outcome.iloc[-1] == "at_depot"
+        stops = [places[station_id or vehicle["depot_id"]] for station_id in route.station_id]
+        assert list(route.leg_metres) == [0, *map(metres, stops, stops[1:])]
+        underway = route.leg_metres.cumsum() / driving.metres_per_minute
+        arrivals = max(start, 0) + underway + route.stop_no * driving.minutes_per_stop
         assert list(route.arrival_minute) == pytest.approx(list(arrivals))
-        assert arrivals.max() <= van.shift_minutes
+        assert arrivals.max() <= end + 1e-6
+        assert list(route.outcome == "late") == list(route.arrival_minute > route.deadline_minute)
 
         loaded = route.bike_count.where(route.action == "pickup", -route.bike_count)
-        load_before = route.load_after - loaded
-        assert list(load_before)[1:] == list(route.load_after)[:-1]
-        assert pd.concat([load_before, route.load_after]).between(0, van.capacity).all()
-        # A station is only ever reached late by a van that drives straight there.
-        assert set(route[route.outcome == "late"].stop_no) <= {1}
-
-
-def test_van_routes_are_drivable_and_share_vans(spark, sample_dir):
-    plan = queries.van_route_plan(spark, sample_dir).toPandas()
-    assert_drivable(plan, sample_dir, Van())
-    assert (plan.stop_no == 1).sum() < len(plan) / 2
-
-
-def test_large_regions_are_cut_into_bounded_districts(as_if_large, awkward_dir):
-    data, van = Tables(as_if_large, awkward_dir), Van(capacity=25, shift_minutes=20.0)
-    plan = plan_routes(data.tasks, data.stations, outlook_of(data), van, 5).toPandas()
-    assert_drivable(plan, awkward_dir, van)
-    assert plan.district.max() > 1
-    assert plan.groupby(["region_id", "district"]).size().max() <= 5
-    assert {"invalid", "no_location"} <= set(plan.outcome)
-
-
-def test_a_van_works_along_a_street_without_zigzagging():
-    street = [40 + 0.002 * house for house in (3, 0, 5, 1, 6, 2, 4)]
-    tasks = pd.DataFrame({"task_id": range(7), "lat": street, "lon": -74.0})
-    tasks = tasks.assign(action="pickup", bike_count=1, deadline_minute=float("nan"))
-    route = route_district(tasks, Van())
-    assert set(route.van_no) == {1}
-    length = metres((min(street), -74.0), (max(street), -74.0))
-    assert route.leg_metres.sum() == pytest.approx(1.5 * length, abs=5)
+        assert (route.load_after.diff() == loaded)[loaded.notna()].all()
+        assert route.load_after.between(0, vehicle["capacity"]).all()
+
+
+def test_routes_drive_far_less_than_a_round_trip_for_each_visit(spark, sample_dir):
+    plan, places = queries.van_route_plan(spark, sample_dir).toPandas(), places_of(sample_dir)
+    visits = plan[plan.outcome.isin(["on_time", "late"])]
+    ways = [metres(places[visit.depot_id], places[visit.station_id]) for visit in visits.itertuples()]
+    assert plan.leg_metres.sum() < 0.7 * 2 * sum(ways)
+    assert visits.task_id.nunique() > 0.8 * plan.task_id.nunique()
+
+
+def test_a_van_works_along_a_street_without_zigzagging(spark, data):
+    houses = (3, 1, 5, 7, 6, 2, 4)
+    data.add(
+        stations=[station(n, str(n), lat=40 + 0.002 * n, lon=-74.0) for n in houses],
+        rebalance_tasks=[task(at, station_id=str(n), bike_count=1) for at, n in enumerate(houses)],
+        van_depots=[depot(1)],
+        vans=[van(1)],
+    )
+    plan = queries.van_route_plan(spark, data.data_dir).toPandas()
+    assert plan.leg_metres.sum() == pytest.approx(2 * metres((40, -74), (40.014, -74)), abs=5)
+
+
+def test_a_large_task_is_split_over_visits_as_far_as_the_shift_allows(spark, data):
+    data.add(
+        stations=[station(1, "a", lat=40.0, lon=-74.0), station(2, "far", lat=45.0, lon=-74.0)],
+        station_status_snapshots=[snapshot("a")],
+        rebalance_tasks=[task(1, bike_count=90), task(2, station_id="far"), task(3, bike_count=0)],
+        van_depots=[depot(1), depot(2, 45.0)],
+        vans=[van(1, shift_end=minute(20)), van(2, 2, capacity=0)],
+    )
+    plan = queries.van_route_plan(spark, data.data_dir).dropna(subset="task_id")
+    assert rows_of(plan, "task_id", "bike_count", "outcome") == [
+        *[(1, 20, "on_time")] * 3,
+        (1, 30, "no_time"),
+        (2, 3, "no_depot"),
+        (3, 0, "invalid"),
+    ]
+
+
+def events_by_station(data_dir: str) -> dict[str, list[tuple]]:
+    """Each station number's (time, departed), in the order in which they happen."""
+    moves = stated("movements", data_dir).to_pandas().sort_values(["moved_at", "departed"])
+    return {key: list(zip(own.moved_at, own.departed)) for key, own in moves.groupby("station")}
+
+
+def owners_by_number(data_dir: str) -> dict[str, dict]:
+    open_rows = run_sql("FROM stations WHERE valid_to IS NULL ORDER BY id", data_dir)
+    return {row["short_name"]: row for row in open_rows.to_pylist()}
+
+
+def replayed_one_by_one(data_dir: str) -> list[tuple]:
+    owners = owners_by_number(data_dir)
+    return [
+        (number, docks, *replay_events(events, docks, docks // 2))
+        for number, events in sorted(events_by_station(data_dir).items())
+        if (docks := owners.get(number, {}).get("capacity") or 0) > 0
+    ]
+
+
+def test_the_replay_equals_taking_each_event_in_turn(spark, sample_dir):
+    assert rows_of(queries.no_rebalancing_replay(spark, sample_dir)) == replayed_one_by_one(sample_dir)
+
+
+def test_the_replay_does_not_depend_on_its_stretches(as_if_large, awkward_dir):
+    data = Tables(as_if_large, awkward_dir)
+    replayed = replay_without_rebalancing(data.trips, data.stations, moments_per_stretch=7)
+    assert rows_of(replayed) == replayed_one_by_one(awkward_dir)
+
+
+def test_a_self_sufficient_stock_gets_through_nine_days_in_ten(spark, sample_dir):
+    numbers = {row["station_id"]: number for number, row in owners_by_number(sample_dir).items()}
+    events = events_by_station(sample_dir)
+    targets = station_stock_targets(spark, sample_dir).where("self_sufficient").collect()
+    assert targets
+    for target in targets:
+        days = {}
+        for at, departed in events[numbers[target.station_id]]:
+            if (at.weekday() >= 5) == target.weekend:
+                days.setdefault(at.date(), []).append((at, departed))
+        replays = [replay_events(day, target.capacity, target.opening_bikes) for day in days.values()]
+        share = sum(first_refusal is None for *_, first_refusal, _ in replays) / len(days)
+        assert share == pytest.approx(target.covered_share) and share >= 0.9

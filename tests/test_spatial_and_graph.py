@@ -1,17 +1,21 @@
 """Neighbourhoods, allocation and graph loops against brute force over all pairs."""
 
 from collections import defaultdict
+from itertools import accumulate
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from pyspark.sql import DataFrame
 
 from kickstand.functions.geo import place
+from kickstand.operators import allocation, spatial
 from kickstand.operators.allocation import allocate_nearest_first
 from kickstand.operators.frames import literal_rows
 from kickstand.operators.graph import connected_components, stationary_distribution
 from kickstand.operators.spatial import chained_groups, nearest, pairs_within
+from kickstand.plans.rebalancing import driving
 from tests.brute_force import greedy_moves, steady_shares
 from tests.builders import metres, rows_of
 
@@ -109,3 +113,61 @@ def test_allocation_equals_taking_the_pairs_in_turn(spark, seed, max_per_place,
         max_per_cell,
     )
     assert rows_of(moves) == greedy_moves(pairs)
+
+
+def test_a_chain_of_sixty_refusals_takes_no_more_sweeps_than_a_short_one(spark):
+    street = [(at / 111_195, 0.0) for at in accumulate(range(300, 540, 2))]
+    receivers = [(n, n, 1, where) for n, where in enumerate(street[1::2])]
+    donors = [(n, 1, where) for n, where in enumerate(street[::2])]
+    with patch.object(allocation, "_sweep", wraps=allocation._sweep) as sweeps:
+        moves = allocate_nearest_first(
+            located(spark, receivers, "receiver_id int, priority int, need bigint", "place"),
+            located(spark, donors, "donor_id int, spare bigint", "other_place"),
+            800,
+        )
+    assert rows_of(moves) == [(n, n, 302 + 4 * n, 1) for n in range(60)]
+    assert sweeps.call_count == 2
+
+
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """How many pairs each search through the grid went on to measure."""
+    contenders, counts = spatial._contenders, []
+
+    def counting(*arguments):
+        pairs = contenders(*arguments)
+        counts.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(spatial, "CROWD", 16)
+    monkeypatch.setattr(spatial, "_contenders", counting)
+    return counts
+
+
+def two_crowds(size: int) -> list[np.ndarray]:
+    """Two discs of places, 100 metres wide and with a gap of just over 200 metres."""
+    radius, angle = np.random.default_rng(1).random((2, 2, size))
+    offsets = 50 * np.sqrt(radius) * np.exp(2j * np.pi * angle) + [[0], [301]]
+    return [np.column_stack([crowd.real, crowd.imag]) / 111_195 for crowd in offsets]
+
+
+def test_of_a_distant_crowd_only_the_near_edge_is_searched(spark, compared):
+    here, there = two_crowds(2000)
+    sides = (
+        located(spark, list(enumerate(here.tolist())), "a int", "place"),
+        located(spark, list(enumerate(there.tolist())), "b int", "other_place"),
+    )
+    expected = [
+        (a, *pair)
+        for a, spot in enumerate(here)
+        for pair in sorted(zip(driving.metres(spot, there).tolist(), range(2000)))[:3]
+    ]
+    assert rows_of(nearest(*sides, "b", 3, 1000), "a", "metres", "b") == expected
+    assert sum(compared) < 2000 * 2000 / 15
+
+
+def test_two_crowds_that_just_miss_each_other_are_not_compared_in_pairs(spark, compared):
+    places = list(enumerate(np.concatenate(two_crowds(2000)).tolist()))
+    grouped = chained_groups(located(spark, places, "id int", "place"), 200)
+    assert partition_of(rows_of(grouped, "id", "group")) == [[*range(2000)], [*range(2000, 4000)]]
+    assert sum(compared) < 2000

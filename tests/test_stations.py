@@ -5,11 +5,13 @@ from datetime import timedelta
 
 import pytest
 
+from kickstand.functions.clock import micros_of
 from kickstand.plans.stations import pages, queries
 from kickstand.plans.stations.refresh import QUARANTINED_LISTS, RefreshReport, refresh_stations
-from kickstand.plans.status.retention import SNAPSHOT_ARCHIVE, archive_old_days
-from kickstand.plans.status.timeline import latest_ingest
-from kickstand.storage.warehouse import SNAPSHOTS, STATIONS
+from kickstand.plans.status.retention import archive_old_days
+from kickstand.sources.tables import Tables
+from kickstand.storage.snapshots import StoredSnapshots
+from kickstand.storage.warehouse import SNAPSHOT_ARCHIVE, SNAPSHOTS, STATIONS
 from tests.brute_force import apply_fetches
 from tests.builders import (
     minute,
@@ -17,6 +19,7 @@ from tests.builders import (
     snapshot,
     station,
     station_fetch,
+    stopping_at_move,
     stopping_before,
     utc,
     values_of,
@@ -49,7 +52,7 @@ def test_a_refresh_closes_only_changed_stations_and_can_be_repeated(data, wareho
     data.add(
         stations=[station(1, "same"), station(2, "grown"), station(3, "absent")],
         station_info_fetches=[station_fetch(1, listed), station_fetch(2, [*listed, listed[0]])],
-    ).import_into(warehouse, STATIONS)
+    ).copy_into(warehouse, STATIONS)
     assert refresh_stations(warehouse, data.station_fetches) == RefreshReport(2, 1, quarantined=1)
     assert refresh_stations(warehouse, data.station_fetches) == RefreshReport(0, 0, quarantined=0)
     assert rows_of(warehouse.read(STATIONS), "station_id", "capacity", "valid_to") == [
@@ -90,7 +93,7 @@ def test_history_pages_go_back_in_time_down_to_the_microsecond(data):
     )
 
     def fetch_page(cursor: str):
-        return pages.history_page(data.snapshots, data.stations, "a", cursor, 2)
+        return pages.history_page(data.history, data.stations, "a", cursor, 2)
 
     assert follow_cursors(fetch_page, "observed_at") == [times[:2], times[2:4], times[4:]]
 
@@ -100,7 +103,7 @@ def test_a_station_without_an_open_row_is_not_found_whatever_the_cursor(data):
         stations=[station(1, "a", valid_to=minute(0))], station_status_snapshots=[snapshot("a")]
     )
     with pytest.raises(pages.StationNotFound):
-        pages.history_page(data.snapshots, data.stations, "a", "unreadable!")
+        pages.history_page(data.history, data.stations, "a", "unreadable!")
 
 
 @pytest.mark.parametrize("size", [0, 201])
@@ -109,18 +112,54 @@ def test_page_sizes_are_bounded(data, size):
         pages.station_page(data.stations, size=size)
 
 
+OLD = [utc("1970-01-01"), utc("2025-01-29 23:59:59")]
+RECENT = [utc("2025-01-30"), utc("2025-03-01")]
+
+
+@pytest.fixture
+def history(data, warehouse) -> StoredSnapshots:
+    data.add(station_status_snapshots=[snapshot("a", at) for at in OLD + RECENT])
+    data.add(stations=[station(1, "a")]).copy_into(warehouse, SNAPSHOTS)
+    return StoredSnapshots(warehouse)
+
+
+def test_a_stopped_archive_run_loses_and_doubles_nothing(spark, warehouse, history):
+    with stopping_at_move(1):
+        archive_old_days(warehouse)
+    assert values_of(history.between(), "observed_at") == OLD + RECENT
+
+    assert archive_old_days(warehouse) == ["2025-01-29"]
+    assert archive_old_days(warehouse) == []
+    assert values_of(spark.read.parquet(history.archive.path), "observed_at") == OLD
+    assert values_of(spark.read.parquet(history.live.path), "observed_at") == RECENT
+    assert values_of(Tables(spark, warehouse.root).snapshots, "observed_at") == OLD + RECENT
+
+
 @pytest.mark.parametrize("stop", [SNAPSHOT_ARCHIVE, SNAPSHOTS], ids=lambda layout: layout.name)
-def test_a_stopped_archive_run_loses_and_doubles_nothing(data, warehouse, stop):
-    old = [utc("1970-01-01"), utc("2025-01-29 23:59:59")]
-    recent = [utc("2025-01-30"), utc("2025-03-01")]
-    data.add(station_status_snapshots=[snapshot("a", at) for at in old + recent])
-    data.import_into(warehouse, SNAPSHOTS)
-    now = latest_ingest(data.snapshots)
+def test_a_day_that_a_stop_leaves_in_both_tiers_is_read_once(data, warehouse, history, stop):
+    archive_old_days(warehouse)
+    late = data.add(station_status_snapshots=[snapshot("late", OLD[1])]).snapshots
+    history.live.write(late.where("station_id = 'late'"))
     with stopping_before(stop):
-        archive_old_days(warehouse, now)
-    assert values_of(warehouse.read(SNAPSHOTS), "observed_at") == old + recent
-
-    assert archive_old_days(warehouse, now) == ["1970-01-01", "2025-01-29"]
-    assert archive_old_days(warehouse, now) == []
-    assert values_of(warehouse.read(SNAPSHOT_ARCHIVE), "observed_at") == old
-    assert values_of(warehouse.read(SNAPSHOTS), "observed_at") == recent
+        archive_old_days(warehouse)
+    assert rows_of(history.between()) == rows_of(data.snapshots)
+
+    assert archive_old_days(warehouse) == ["2025-01-29"]
+    assert archive_old_days(warehouse) == []
+    assert values_of(history.by_tier(), "tier") == ["archive"] * 3 + ["live"] * 2
+    assert rows_of(history.archive.read().union(history.live.read())) == rows_of(data.snapshots)
+
+
+def test_ranges_and_pages_reach_into_the_archive(data, warehouse, history):
+    archive_old_days(warehouse)
+    start, end = micros_of(OLD[1]), micros_of(RECENT[1])
+    assert values_of(history.between(start, end), "observed_at") == [OLD[1], RECENT[0]]
+    assert values_of(history.between(start + 1), "observed_at") == RECENT
+    assert values_of(history.between(end=start), "observed_at") == OLD[:1]
+
+    cursor, seen = None, []
+    while cursor or not seen:
+        page = pages.history_page(history, data.stations, "a", cursor, 1)
+        ((at, cursor),) = rows_of(page, "observed_at", "next_cursor")
+        seen.insert(0, at)
+    assert seen == OLD + RECENT

@@ -1,18 +1,13 @@
-from pathlib import Path
 from unittest.mock import Mock
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from kickstand.operators.frames import literal_rows
 from kickstand.scratch import new_folder, shared_folder
-from kickstand.storage.table import (
-    ConcurrentWrite,
-    Layout,
-    Partitioning,
-    Replaced,
-    retry_on_conflict,
-)
+from kickstand.storage.staging import ConcurrentWrite, retry_on_conflict
+from kickstand.storage.table import Layout, Partitioning
 from kickstand.storage.topics import (
     FolderLog,
     KafkaLog,
@@ -20,10 +15,15 @@ from kickstand.storage.topics import (
     open_topic,
     to_kafka_records,
 )
-from tests.builders import NOON, rows_of, stopping_before, values_of
+from kickstand.storage.warehouse import Warehouse
+from tests.builders import NOON, rows_of, stopping_at_move, stopping_before, values_of
 
 PARCELS = Layout(
-    "parcels", "id int, town string", ("id",), Partitioning("part", lambda: F.col("town"), lanes=2)
+    "parcels",
+    "id int, town string",
+    ("id",),
+    Partitioning("part", lambda: F.col("town"), lanes=2),
+    tracked=("id",),
 )
 MESSAGE = "turn int, topic string, logged_at timestamp, msg_key string, msg_value string"
 
@@ -46,62 +46,78 @@ def test_the_first_write_of_a_key_wins(table, parcels):
     assert rows_of(table.read()) == [(1, "a"), (2, "b")]
 
 
-def test_a_row_that_moves_leaves_its_partition_and_spares_the_others(table, parcels):
-    table.overwrite(parcels((1, "a"), (2, "b"), (3, "c")))
-    before = table.current()
-    assert before.replace_by_key(parcels((1, "b"), (4, "b"))) == Replaced(deleted=1, loaded=2)
-    assert rows_of(table.read()) == [(1, "b"), (2, "b"), (3, "c"), (4, "b")]
-    assert sorted(table.current().folders) == ["b", "c"]
-    assert table.current().folders["c"] == before.folders["c"]
+def test_plain_parquet_readers_see_the_current_rows(spark, tmp_path, parcels):
+    table = Warehouse(spark, str(tmp_path / "a path 100%")).table(PARCELS)
+    table.write(parcels((1, "a"), (2, "b"), (3, "c")), progress=1)
+    untouched = table.read(["b", "c"]).inputFiles()
+    table.update(parcels((1, "b"), (4, "b")))
+
+    expected = [(1, "b", "b"), (2, "b", "b"), (3, "c", "c"), (4, "b", "b")]
+    assert rows_of(spark.read.parquet(table.path)) == rows_of(table.scan()) == expected
+    foreign = duckdb.read_parquet(f"{table.path}/**/*.parquet", hive_partitioning=True)
+    assert sorted(foreign.fetchall()) == expected
+    assert set(untouched) < set(table.read().inputFiles())
+    assert (table.greatest("id"), table.notes()["progress"]) == (4, 1)
 
 
-def test_a_stopped_write_changes_nothing_and_is_listed_as_unused(warehouse, table, parcels):
+def test_a_write_that_is_stopped_before_its_swap_changes_nothing(table, parcels):
     table.overwrite(parcels((1, "a")))
-    with stopping_before(PARCELS):
-        table.overwrite(parcels((2, "b")))
-    assert rows_of(table.read()) == [(1, "a")]
-    warehouse.table(Layout("whole", PARCELS.schema, PARCELS.key)).overwrite(table.read())
-    Path(warehouse.path("no_table", "data", "kept")).mkdir(parents=True)
-    assert [Path(folder).name for folder in warehouse.unused_folders()] == ["part=b"]
+    for stop in (stopping_before(PARCELS), stopping_at_move(1)):
+        with stop:
+            table.overwrite(parcels((2, "b")))
+        assert (rows_of(table.read()), table.greatest("id")) == ([(1, "a")], 1)
 
 
-def test_a_reader_keeps_its_rows_while_the_table_is_replaced(table, parcels):
-    table.overwrite(parcels((1, "a")))
-    planned = table.read()
-    table.overwrite(parcels((2, "a")))
-    assert rows_of(planned) == [(1, "a")]
+@pytest.mark.parametrize("moves_made", range(2, 8))
+def test_a_swap_that_has_begun_is_finished_by_the_next_reader(table, parcels, moves_made):
+    table.overwrite(parcels((1, "a")), progress=1)
+    with stopping_at_move(moves_made):
+        table.overwrite(parcels((2, "a"), (3, "b")), progress=2)
+    assert (rows_of(table.read()), table.notes()["progress"]) == ([(2, "a"), (3, "b")], 2)
 
 
-def test_the_slower_of_two_writers_is_refused_and_can_retry(table, parcels):
-    stale = table.current()
-    table.insert_absent(parcels((1, "a")))
+def test_rows_appended_during_a_rewrite_are_kept(table, parcels):
+    table.write(parcels((1, "a")))
+    read_earlier = table.read()
+    table.write(parcels((2, "a")))
+    table.write(parcels((3, "a")), replacing=read_earlier)
+    assert values_of(table.read(), "id") == [2, 3]
+
+
+def test_the_slower_of_two_rewrites_is_refused_and_can_retry(table, parcels):
+    table.write(parcels((1, "a")))
+    stale = table.read()
+    table.overwrite(parcels((2, "a")))
     with pytest.raises(ConcurrentWrite):
-        stale.commit(parcels((2, "a")))
-    attempts = iter([stale, table.current()])
-    retry_on_conflict(lambda: next(attempts).commit(parcels((2, "a"))))
-    assert values_of(table.read(), "id") == [1, 2]
-
-
-def test_compaction_merges_small_folders_and_leaves_the_large_one(table, parcels):
-    table.current().commit(parcels((0, "a")), progress=7)
-    table.current().commit(parcels(*[(number, "a") for number in range(2, 500)]))
-    table.current().commit(parcels((1, "a")))
-    large = table.current().folders["a"][1]
-    table.compact(max_folders=2)
-    after = table.current()
-    assert len(after.folders["a"]) == 2 and large in after.folders["a"]
-    assert after.notes == {"progress": 7}
-    assert values_of(after.read(), "id") == list(range(500))
-
-
-def test_a_folder_log_numbers_messages_in_order_across_publications(spark, tmp_path):
-    log = open_topic(spark, str(tmp_path), "news")
+        table.write(parcels((3, "a")), stale)
+
+    def add_ten() -> None:
+        rows = next(attempts)
+        table.write(rows.withColumn("id", F.col("id") + 10), rows)
+
+    attempts = iter([stale, table.read()])
+    retry_on_conflict(add_ten)
+    assert values_of(table.read(), "id") == [12]
+
+
+def test_small_files_are_merged_only_where_they_crowd(table, parcels):
+    for row in [(1, "a"), (2, "a"), (3, "a"), (4, "b"), (5, "b")]:
+        table.write(parcels(row))
+    table.merge_small_files(["a", "b"], tolerated=2)
+    assert [len(table.read([part]).inputFiles()) for part in "ab"] == [1, 2]
+    assert values_of(table.read(), "id") == [1, 2, 3, 4, 5]
+
+
+def test_a_folder_log_keeps_each_keys_order_across_publications(as_if_large, tmp_path):
+    log = open_topic(as_if_large, str(tmp_path), "news")
     assert isinstance(log, FolderLog)
-    for turns in ([2, 1], [], [3]):
-        messages = [(turn, "news", NOON, str(turn), "text") for turn in turns]
-        acknowledged = log.publish(literal_rows(spark, messages, MESSAGE), ["turn"])
+    for turns in (range(30, 0, -1), [], range(31, 40)):
+        messages = [(turn, "news", NOON, str(turn % 7), str(turn)) for turn in turns]
+        acknowledged = log.publish(literal_rows(as_if_large, messages, MESSAGE), ["turn"])
         assert acknowledged.count() == len(turns)
-    assert rows_of(log.read(), "log_offset", "msg_key") == [(1, "1"), (2, "2"), (3, "3")]
+    logged = rows_of(log.read(), "msg_key", "log_offset", "msg_value")
+    assert [int(turn) for *_, turn in logged] == sorted(range(1, 40), key=lambda turn: turn % 7)
+    assert len({offset for _, offset, _ in logged}) == 39
 
 
 def test_messages_survive_the_way_through_kafka_records(spark):

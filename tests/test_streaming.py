@@ -1,19 +1,19 @@
 """The live flow gives the same tables however its input is cut into batches and interrupted."""
 
-from itertools import batched
+from itertools import batched, count
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from kickstand.plans.status.retention import SNAPSHOT_ARCHIVE, archive_old_days
+from kickstand.plans.status.retention import archive_old_days
 from kickstand.plans.status.rollup import HOURLY_ROLLUP, with_means
-from kickstand.plans.status.timeline import latest_ingest
 from kickstand.schemas import STATUS_TOPIC
 from kickstand.sources.polls import TRACKED_FIELDS
 from kickstand.sources.tables import Tables
 from kickstand.storage.topics import FolderLog
-from kickstand.storage.warehouse import SNAPSHOTS, STATIONS
+from kickstand.storage.warehouse import SNAPSHOT_ARCHIVE, SNAPSHOTS, STATIONS
 from kickstand.streaming import views
 from kickstand.streaming.change_feed import (
     CHANGE_HEADERS,
@@ -24,6 +24,7 @@ from kickstand.streaming.change_feed import (
 from kickstand.streaming.current_status import CURRENT_STATUS, keep_current_status
 from kickstand.streaming.feed_health import FEED_HEALTH, watch_feeds
 from kickstand.streaming.quarantine import quarantine_of
+from kickstand.streaming.runner import Pace, consume
 from kickstand.streaming.silence_alerts import SILENCE_ALERTS, watch_silences
 from kickstand.streaming.status_consumer import ingest_status
 from kickstand.streaming.task_events import (
@@ -64,7 +65,7 @@ def forget_last_commit(warehouse, consumer: str) -> None:
 
 
 def test_snapshots_and_all_views_survive_late_reports_stops_and_replays(data, warehouse):
-    data.add(stations=AWKWARD["stations"]).import_into(warehouse, STATIONS)
+    data.add(stations=AWKWARD["stations"]).copy_into(warehouse, STATIONS)
     followers = [
         views.hourly_rollup(),
         views.ingest_rate(),
@@ -74,16 +75,16 @@ def test_snapshots_and_all_views_survive_late_reports_stops_and_replays(data, wa
         task_confirmations(),
     ]
 
-    def consume(messages: tuple = ()) -> None:
+    def ingest(messages: tuple = ()) -> None:
         ingest_status(
             warehouse, data.add(topic_messages=messages).stream("topic_messages"), followers
         )
 
     first, second, third = in_three(MESSAGES)
-    consume(first)
+    ingest(first)
     with stopping_before(views.ALERTS):
-        consume(second)
-    consume(third)
+        ingest(second)
+    ingest(third)
     forget_last_commit(warehouse, "status_consumer")
     ingest_status(warehouse, data.stream("topic_messages"), followers)
 
@@ -94,7 +95,9 @@ def test_snapshots_and_all_views_survive_late_reports_stops_and_replays(data, wa
         "stream_dockout_alerts": warehouse.read(views.ALERTS),
         "stream_reporting_sessions": views.with_silences(warehouse.read(views.SESSIONS)),
         "stream_region_dockouts": warehouse.read(views.REGION_DOCKOUTS),
-        "stream_task_confirmation": warehouse.read(CONFIRMATIONS).drop("bike_count"),
+        "stream_task_confirmation": warehouse.read(CONFIRMATIONS).drop(
+            "event_type", "aggregate_id", "bike_count"
+        ),
     }
     for name, rows in results.items():
         assert_same_rows(rows.toArrow(), stated(name, data.data_dir))
@@ -103,6 +106,43 @@ def test_snapshots_and_all_views_survive_late_reports_stops_and_replays(data, wa
     assert values_of(warehouse.read(quarantine_of(STATUS_TOPIC)), "log_offset") == bad
 
 
+def test_a_backlog_is_cut_by_offset_and_resumes_with_the_batch_that_failed(data, warehouse):
+    data.add(topic_messages=[message(offset, None) for offset in (9, 2, 5, 7)])
+    data.add(topic_messages=[message(offset, None) for offset in (8, 1, 3)])
+    handled = []
+
+    def handle(batch, batch_id: str) -> None:
+        handled.append((batch_id, values_of(batch, "log_offset")))
+        if len(handled) == 2:
+            raise RuntimeError("stopped by the test")
+
+    with pytest.raises(Exception, match="stopped by the test"):
+        consume(data.stream("topic_messages"), warehouse, "test", handle, Pace(batch_rows=3))
+    consume(data.stream("topic_messages"), warehouse, "test", handle, Pace(batch_rows=100))
+    assert [offsets for _, offsets in handled] == [[1, 2, 3], [5, 7, 8], [5, 7, 8], [9]]
+    assert handled[1] == handled[2] and len({batch_id for batch_id, _ in handled}) == 3
+
+
+def test_the_lowest_offset_wins_even_if_it_lies_in_a_later_file(data, warehouse):
+    for offset in (2, 1):
+        data.add(topic_messages=[message(offset, record("a", bikes=offset))])
+    ingest_status(warehouse, data.stream("topic_messages"), pace=Pace(batch_rows=1))
+    assert values_of(warehouse.read(SNAPSHOTS), "num_bikes_available") == [1]
+
+
+def test_a_report_from_1970_rewrites_no_other_day_of_the_sessions(data, warehouse):
+    offsets = count()
+
+    def ingest(*times: str) -> set[str]:
+        data.add(topic_messages=[message(next(offsets), record("a", utc(at))) for at in times])
+        ingest_status(warehouse, data.stream("topic_messages"), [views.reporting_sessions()])
+        return set(warehouse.read(views.SESSIONS).inputFiles())
+
+    assert ingest("2025-01-01 23:50", "2025-01-02 00:10", "2025-01-05") < ingest("1970-01-01")
+    sessions = rows_of(views.with_silences(warehouse.read(views.SESSIONS)), "first_at", "reports")
+    assert [reports for _, reports in sessions] == [1, 2, 1]
+
+
 def test_an_archived_report_is_not_inserted_again(data, warehouse):
     old, late = utc("2025-01-01 10:00"), utc("2025-01-01 10:05")
     data.add(
@@ -111,16 +151,15 @@ def test_an_archived_report_is_not_inserted_again(data, warehouse):
             message(1, record("a", old, bikes=9)),
             message(2, record("a", late, bikes=2)),
         ],
-    ).import_into(warehouse, SNAPSHOTS)
-    now = latest_ingest(data.snapshots)
-    archive_old_days(warehouse, now)
+    ).copy_into(warehouse, SNAPSHOTS)
+    archive_old_days(warehouse)
     ingest_status(warehouse, data.stream("topic_messages"), [views.hourly_rollup()])
     assert rows_of(warehouse.read(HOURLY_ROLLUP), "hour", "reports", "max_bikes") == [
         (old, 2, 2),
         (minute(0), 1, 5),
     ]
 
-    archive_old_days(warehouse, now)
+    archive_old_days(warehouse)
     assert values_of(warehouse.read(SNAPSHOT_ARCHIVE), "observed_at") == [old, late]
 
 
@@ -160,7 +199,7 @@ def test_the_current_status_never_goes_back(data, warehouse):
 
 
 def test_task_events_are_kept_once_by_a_running_consumer(data, warehouse):
-    running = consume_task_events(warehouse, data.stream("topic_messages"), every="1 second")
+    running = consume_task_events(warehouse, data.stream("topic_messages"), Pace("1 second"))
     try:
         for messages in in_three(MESSAGES):
             data.add(topic_messages=messages)
@@ -199,8 +238,7 @@ def test_polls_are_compared_with_the_previous_good_poll(spark, data, warehouse):
         poll(8, [a]),
     ]
     topic = FolderLog(spark, warehouse.path("topic"), CHANGE_HEADERS)
-    for landed in (polls, [poll(0, [record("too late")])]):
-        publish_changes(warehouse, data.add(status_polls=landed).stream("status_polls"), topic)
+    publish_changes(warehouse, data.add(status_polls=polls).stream("status_polls"), topic)
     assert rows_of(topic.read(), "poll_id", "msg_key") == [
         (1, "a"),
         (1, "b"),
@@ -209,11 +247,23 @@ def test_polls_are_compared_with_the_previous_good_poll(spark, data, warehouse):
         (8, "a"),
     ]
     failed = warehouse.read(POLL_OUTCOMES).where("outcome != 'ok'")
-    assert rows_of(failed, "poll_id", "outcome") == [
-        (0, "overtaken"),
-        (3, "http_error"),
-        (4, "bad_shape"),
-    ]
+    assert rows_of(failed, "poll_id", "outcome") == [(3, "http_error"), (4, "bad_shape")]
+
+
+def test_the_reports_of_an_overtaken_poll_reach_the_snapshots(spark, data, warehouse):
+    topic = FolderLog(spark, warehouse.path("topic"))
+    for landed in ([1, 4], [3, 2]):
+        polls = [poll(at, [record("a", minute(at)), record("still")]) for at in landed]
+        publish_changes(warehouse, data.add(status_polls=polls).stream("status_polls"), topic)
+    forget_last_commit(warehouse, "change_feed")
+    publish_changes(warehouse, data.stream("status_polls"), topic)
+    ingest_status(warehouse, topic.stream())
+
+    assert values_of(topic.read(), "msg_key") == [*"aaaa", "still", "still"]
+    assert values_of(warehouse.read(POLL_OUTCOMES), "outcome") == ["ok"] * 4
+    assert_same_rows(
+        warehouse.read(SNAPSHOTS).toArrow(), stated("live_status_end_to_end", data.data_dir)
+    )
 
 
 def test_changes_published_twice_add_their_snapshots_once(spark, data, warehouse):
@@ -254,6 +304,31 @@ def test_a_silence_is_raised_once_the_log_has_moved_past_it(data, warehouse):
     assert len(hear()) == 1
 
 
+def test_a_feed_that_runs_days_ahead_hides_no_poll_of_another(data, warehouse):
+    ahead = poll(9, [], feed_id=2, polled_at=minute(3 * 24 * 60))
+    for polls in ([poll(1, []), ahead], [poll(2, [], http_status=503)], [poll(3, []), poll(4, "{")]):
+        watch_feeds(warehouse, data.add(status_polls=polls).stream("status_polls"))
+    forget_last_commit(warehouse, "feed_health")
+    watch_feeds(warehouse, data.stream("status_polls"))
+    counts = rows_of(warehouse.read(FEED_HEALTH), "feed_id", "polls", "http_errors", "unreadable")
+    assert counts == [(1, 4, 1, 1), (2, 1, 0, 0)]
+
+
+def test_silence_alerts_do_not_depend_on_the_order_in_which_messages_land(data, warehouse):
+    random = Random(5)
+    sent = [message(second, None, msg_key=random.choice("abc")) for second in random.sample(range(20_000), 50)]
+    sent.insert(25, message(10**8, None, msg_key="far ahead"))
+    for number, landed in enumerate(batched(sent, 12)):
+        data.add(topic_messages=landed)
+        if number == 1:
+            with stopping_before(SILENCE_ALERTS):
+                watch_silences(warehouse, data.stream("topic_messages"))
+        watch_silences(warehouse, data.stream("topic_messages"))
+        assert_same_rows(
+            warehouse.read(SILENCE_ALERTS).toArrow(), stated("stream_silence_alerts", data.data_dir)
+        )
+
+
 def test_a_mistyped_folder_is_not_taken_for_a_quiet_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Tables(spark, str(tmp_path)).stream("topic_messages")

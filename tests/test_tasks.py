@@ -2,19 +2,37 @@
 
 import json
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
 
 from kickstand.operators.frames import literal_rows
 from kickstand.plans.rebalancing.proposals import propose_tasks
 from kickstand.plans.tasks.intake import QUARANTINED_REQUESTS, IntakeReport, take_requests
-from kickstand.plans.tasks.relay import RelayReport, recover_marks, relay
+from kickstand.plans.tasks.relay import (
+    ACKNOWLEDGED,
+    Backoff,
+    RelayReport,
+    RelayTimeout,
+    keep_relaying,
+    recover_marks,
+    relay,
+)
+from kickstand.schemas import TASK_TOPIC
+from kickstand.storage.snapshots import StoredSnapshots
+from kickstand.storage.table import Table
 from kickstand.storage.topics import FolderLog
-from kickstand.storage.warehouse import OUTBOX, PENDING, TASKS
-from kickstand.streaming.task_events import TASK_EVENTS, consume_task_events
+from kickstand.storage.warehouse import OUTBOX, PENDING, SNAPSHOTS, TASKS
+from kickstand.streaming.queries import task_completion, task_flow_end_to_end
+from kickstand.streaming.runner import Pace
+from kickstand.streaming.status_consumer import ingest_status
+from kickstand.streaming.task_events import TASK_EVENTS, consume_task_events, task_completions
+from kickstand.streaming.task_requests import follow_requests
 from tests.builders import (
     event,
+    message,
     minute,
+    record,
     rows_of,
     snapshot,
     station,
@@ -23,6 +41,7 @@ from tests.builders import (
     task_request,
     values_of,
 )
+from tests.comparison import assert_same_rows, stated
 
 
 class UnreliableSink:
@@ -54,7 +73,7 @@ def test_every_new_task_gets_exactly_one_event_despite_a_stop(data, warehouse, s
         task_request(5, "task-1"),
     ]
     data.add(rebalance_tasks=[task(1)], task_requests=requests * 2)
-    data.import_into(warehouse, TASKS, OUTBOX)
+    data.copy_into(warehouse, TASKS, OUTBOX)
     with stopping_before(stop):
         take_requests(warehouse, data.task_requests)
     take_requests(warehouse, data.task_requests)
@@ -75,16 +94,16 @@ def test_a_station_at_risk_is_proposed_for_once(data, warehouse):
         stations=[station(1, "a"), station(2, "b")],
         station_status_snapshots=[snapshot(name, bikes=0, docks=9) for name in "ab"],
         rebalance_tasks=[task(1, station_id="a", status="in_progress")],
-    ).import_into(warehouse, TASKS)
+    ).copy_into(warehouse, TASKS)
     with stopping_before(OUTBOX):
-        propose_tasks(warehouse, data.snapshots, data.stations)
-    assert propose_tasks(warehouse, data.snapshots, data.stations) == 0
+        propose_tasks(warehouse, data.history, data.stations)
+    assert propose_tasks(warehouse, data.history, data.stations) == 0
     proposed = warehouse.read(TASKS).where("created_here")
     assert rows_of(proposed, "id", "station_id", "action", "bike_count") == [(2, "b", "dropoff", 4)]
     assert values_of(warehouse.read(OUTBOX), "aggregate_id") == [2]
 
 
-def test_unroutable_and_failing_events_stay_pending_and_block_nothing(data, warehouse):
+def test_failing_events_are_retried_with_growing_pauses_and_block_nothing(data, warehouse):
     outbox = [
         event(1, event_type="unheard.of"),
         event(2),
@@ -92,22 +111,55 @@ def test_unroutable_and_failing_events_stay_pending_and_block_nothing(data, ware
         event(4, created_at=minute(0)),
         event(5, published_at=minute(6)),
     ]
-    data.add(outbox=outbox).import_into(warehouse, OUTBOX)
-    sink = UnreliableSink({"4": 2, "2": 1})
-    assert relay(warehouse, sink, batch_size=2, attempts=2) == RelayReport(2, 1, unroutable=1)
-    assert sink.batches == [["4", "2"], ["3"], ["4", "2"]]
-    assert pending_ids(warehouse) == [1, 4]
+    data.add(outbox=outbox).copy_into(warehouse, OUTBOX)
+    sink = UnreliableSink({"4": 5, "2": 1})
+    with patch("kickstand.plans.tasks.relay.time", **{"monotonic.return_value": 0}) as clock:
+        report = relay(warehouse, sink, batch_size=2, backoff=Backoff(first=1, longest=4))
+    assert report == RelayReport(published=3, retried=6, unroutable=1)
+    assert sink.batches == [["4", "2"], ["3"], ["4", "2"], *[["4"]] * 4]
+    assert [call.args[0] for call in clock.sleep.call_args_list] == [1, 1, 2, 4, 4]
+    assert pending_ids(warehouse) == [1]
 
-    assert relay(warehouse, sink) == RelayReport(1, 0, unroutable=1)
     assert relay(warehouse, sink) == RelayReport(0, 0, unroutable=1)
     assert values_of(warehouse.read(OUTBOX), "id") == [1, 2, 3, 4, 5]
 
 
+def test_a_sink_that_stays_down_ends_in_an_error(data, warehouse):
+    data.add(outbox=[event(1)]).copy_into(warehouse, OUTBOX)
+    with patch.object(UnreliableSink, "publish", side_effect=ConnectionError("no broker")):
+        with pytest.raises(RelayTimeout):
+            relay(warehouse, UnreliableSink({}), backoff=Backoff(first=0.1, timeout=1))
+    assert pending_ids(warehouse) == [1]
+
+
+def test_a_running_relay_picks_up_new_events(data, warehouse):
+    cycles = keep_relaying(warehouse, UnreliableSink({}), pause=0)
+    assert next(cycles).published == 0
+    take_requests(warehouse, data.add(task_requests=[task_request(1, "key")]).task_requests)
+    assert [next(cycles).published, next(cycles).published] == [1, 0]
+
+
+def test_batches_append_their_acknowledgements_and_a_sweep_rewrites_the_outbox_once(data, warehouse):
+    data.add(outbox=[event(number) for number in range(500)]).copy_into(warehouse, OUTBOX)
+    sink, stage, written = UnreliableSink({}), Table.stage, []
+
+    def counting(table, rows):
+        written.append(stage(table, rows))
+        return written[-1]
+
+    with patch.object(Table, "stage", counting):
+        with stopping_before(ACKNOWLEDGED, after=2):
+            relay(warehouse, sink, batch_size=100)
+        assert relay(warehouse, sink, batch_size=100).published == 500
+    assert sum(map(len, sink.batches)) == 600
+    assert sum(staged.row_count for staged in written) == 600 + 500 + 300
+
+
 @pytest.mark.parametrize("recovers, deliveries", [(False, 2), (True, 1)])
 def test_a_stop_between_sending_and_marking_loses_nothing(data, warehouse, recovers, deliveries):
-    data.add(outbox=[event(1)]).import_into(warehouse, OUTBOX)
+    data.add(outbox=[event(1)]).copy_into(warehouse, OUTBOX)
     topic = FolderLog(warehouse.spark, warehouse.path("topic"))
-    with stopping_before(OUTBOX):
+    with stopping_before(ACKNOWLEDGED):
         relay(warehouse, topic)
     assert pending_ids(warehouse) == [1]
 
@@ -119,3 +171,60 @@ def test_a_stop_between_sending_and_marking_loses_nothing(data, warehouse, recov
     consume_task_events(warehouse, topic.stream())
     consumed = rows_of(warehouse.read(TASK_EVENTS), "outbox_id", "station_id", "created_at")
     assert consumed == [(1, "a", minute(1))]
+
+
+def test_a_confirmed_task_completes_and_its_station_can_be_proposed_again(data, warehouse):
+    data.add(stations=[station(1, "a")], station_status_snapshots=[snapshot("a", bikes=0, docks=8)])
+    data.copy_into(warehouse, SNAPSHOTS)
+    history, topic = StoredSnapshots(warehouse), FolderLog(warehouse.spark, warehouse.path("topic"))
+
+    def hear(*reports: tuple[int, int]) -> list[tuple]:
+        sent = [message(60 * at, record("a", minute(at), bikes, 8 - bikes)) for at, bikes in reports]
+        both = data.add(topic_messages=sent).stream("topic_messages").union(topic.stream())
+        ingest_status(warehouse, both, [task_completions(warehouse)])
+        return rows_of(warehouse.read(TASKS), "id", "status", "completed_at")
+
+    assert propose_tasks(warehouse, history, data.stations) == 1
+    relay(warehouse, topic)
+    assert hear((5, 0)) == [(1, "pending", None)]
+    assert propose_tasks(warehouse, history, data.stations) == 0
+    with stopping_before(TASKS):
+        hear((20, 4), (90, 0))
+    assert hear() == [(1, "completed", minute(20))]
+    assert hear((10, 5)) == hear() == [(1, "completed", minute(10))]
+    assert propose_tasks(warehouse, history, data.stations) == 1
+
+
+def test_completion_on_awkward_rows_matches_its_sql(spark, awkward_dir):
+    completed = task_completion(spark, awkward_dir)
+    assert not completed.dropna(subset="completed_at").isEmpty()
+    assert_same_rows(completed.toArrow(), stated("task_completion", awkward_dir))
+
+
+def test_the_flow_in_small_batches_avoids_the_ids_that_only_the_topic_knows(spark, data):
+    orphan = {"outbox_id": 3, "aggregate_id": 7, "payload": {"station_id": "first"}}
+    data.add(
+        outbox=[event(1), event(2)],
+        topic_messages=[
+            message(5, orphan, topic=TASK_TOPIC),
+            message(6, {**orphan, "outbox_id": 1}, topic=TASK_TOPIC),
+        ],
+        task_requests=[task_request(number, "key", bike_count=number) for number in (3, 1, 2, 1)],
+    )
+    consumed = task_flow_end_to_end(spark, data.data_dir, batch_rows=2)
+    columns = "outbox_id", "aggregate_id", "idempotency_key", "station_id", "bike_count"
+    assert rows_of(consumed, *columns) == [
+        (1, 7, None, "first", None),
+        (2, 2, None, "a", None),
+        (3, 7, None, "first", None),
+        (4, 8, "key", "a", 1),
+    ]
+
+
+def test_streamed_requests_survive_a_stop_between_task_and_event(data, warehouse):
+    data.add(task_requests=[task_request(number, f"key-{number % 2}") for number in range(3)])
+    with stopping_before(OUTBOX, after=1):
+        follow_requests(warehouse, data.stream("task_requests"), Pace(batch_rows=1))
+    follow_requests(warehouse, data.stream("task_requests"))
+    assert rows_of(warehouse.read(TASKS), "id", "created_at") == [(1, minute(0)), (2, minute(1))]
+    assert values_of(warehouse.read(OUTBOX), "aggregate_id") == [1, 2]

@@ -2,6 +2,8 @@
 
 from pathlib import Path
 
+import pytest
+
 from kickstand.months import Month
 from kickstand.plans.trips.cleaning import clean_rides
 from kickstand.plans.trips.loading import publish_months
@@ -49,21 +51,50 @@ def test_times_need_one_to_three_fraction_digits_and_a_real_date(data):
     assert dict(rows_of(rides, "ride_id", "started_at")) == expected
 
 
-def test_landed_files_read_like_their_lines(spark, data, tmp_path):
+@pytest.fixture
+def both_forms(spark, data, tmp_path):
+    """Makes landed files and a table of the same lines."""
+
+    def archives(lines: list[dict]) -> tuple[LandedFiles, ArchiveLines]:
+        for line in lines:
+            path = tmp_path / "landed here" / line["file_name"]
+            path.parent.mkdir(parents=True, exist_ok=True)
+            with path.open("a") as file:
+                print(line["line_text"], file=file)
+        files = LandedFiles(spark, str(tmp_path / "landed here"))
+        return files, ArchiveLines(data.add(trip_csv_lines=lines).trip_lines)
+
+    return archives
+
+
+def test_a_header_must_have_exactly_the_expected_cells(both_forms):
+    quoted = ",".join(f'"{name}"' for name in CSV_COLUMNS)
+    headers = [quoted, f"{HEADER},bike_id", f"{HEADER},", HEADER + "," * 21_000, f" {HEADER}"]
+    lines = [row for n, text in enumerate(headers) for row in csv_file(1, name=f"{n}.csv", header=text)]
+    for archives in both_forms(lines):
+        assert [header_ok for _, header_ok in rows_of(archives.headers())] == [True] + [False] * 4
+
+
+def test_a_line_of_very_many_cells_keeps_its_first_thirteen(both_forms):
+    commas = "," * 21_000
+    wide = csv_line(trip("wide", start_station_name='"Pier ""4"", East"')) + commas
+    lines = csv_file(1, wide, trip("long", start_station_name=f'"{commas}"'), commas)
+    for archives in both_forms(lines):
+        assert rows_of(archives.rides(), "ride_id", "start_station_name", "member_casual") == [
+            (None, None, None),
+            ("long", commas, "member"),
+            ("wide", 'Pier "4", East', "member"),
+        ]
+
+
+def test_landed_files_read_like_their_lines(both_forms):
     lines = [
         *csv_file(1, *ODD_LINES),
         *csv_file(1, name="header-only.csv"),
         *csv_file(1, trip("ignored"), name="notes.txt"),
         *csv_file(2, trip("nested"), name="unpacked/rides.csv", header=",".join(CSV_COLUMNS[::-1])),
     ]
-    for line in lines:
-        path = tmp_path / "landed" / line["file_name"]
-        path.parent.mkdir(parents=True, exist_ok=True)
-        with path.open("a") as file:
-            print(line["line_text"], file=file)
-
-    files = LandedFiles(spark, str(tmp_path / "landed"))
-    table = ArchiveLines(data.add(trip_csv_lines=lines).trip_lines)
+    files, table = both_forms(lines)
     assert files.months() == table.months() == [JANUARY, FEBRUARY]
     assert rows_of(files.rides().drop("file_name")) == rows_of(table.rides().drop("file_name"))
     assert values_of(files.rides([FEBRUARY]), "ride_id") == ["nested"]
