@@ -8,11 +8,12 @@ join on fingerprints.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kickstand.llm.steps import store, summarize
+from kickstand.llm.steps import broadcast_if_small, store, store_measured, summarize
 from kickstand.llm.texts import whole_text
 from kickstand.operators.frames import evaluate_once
 
 _PADDING = " \t\v\f\r"
+_BYTES_PER_ROW = 128
 
 
 def remove_repeated_lines(docs: DataFrame, min_run: int = 3) -> DataFrame:
@@ -33,7 +34,9 @@ def remove_repeated_lines(docs: DataFrame, min_run: int = 3) -> DataFrame:
     matched = summarize(selected, "fingerprint", having="members > 1").attach(selected, "semi")
     later = _later_runs(store(_extend(matched, min_run)))
     per_text = later.groupBy("doc_id", "version").agg(F.collect_set("number").alias("removed"))
-    return _delete(texts.join(store(per_text), ["doc_id", "version"], "left"))
+    removals, measured = store_measured(per_text, size=F.sum(_BYTES_PER_ROW + 4 * F.size("removed")))
+    removals = broadcast_if_small(removals, measured["size"] or 0)
+    return _delete(texts.join(removals, ["doc_id", "version"], "left"))
 
 
 def _winnow(texts: DataFrame, window: int) -> DataFrame:

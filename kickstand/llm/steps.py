@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from kickstand.operators import skew
 from kickstand.scratch import write_out
 
-# A hash table of this many ids takes about 64 MB.
-MAX_BROADCAST_IDS = 2_000_000
+# Sparing the texts a shuffle is worth a broadcast of this size.
+MAX_BROADCAST_BYTES = 64 << 20
+_BYTES_PER_ID = 32
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -73,14 +74,16 @@ def summarize(
     return Groups(table, keys, measured["rows"], measured["largest"] or 0)
 
 
+def broadcast_if_small(table: DataFrame, measured_bytes: int) -> DataFrame:
+    return F.broadcast(table) if measured_bytes <= MAX_BROADCAST_BYTES else table
+
+
 def select_documents(docs: DataFrame, ids: DataFrame, id_count: int, how: str) -> DataFrame:
     """The documents with ("semi") or without ("anti") one of at most `id_count` ids.
 
     Texts are shuffled only if the ids are too many to broadcast.
     """
-    wanted = ids.select("doc_id").alias("wanted")
-    if id_count <= MAX_BROADCAST_IDS:
-        wanted = F.broadcast(wanted)
+    wanted = broadcast_if_small(ids.select("doc_id").alias("wanted"), id_count * _BYTES_PER_ID)
     return docs.alias("docs").join(wanted, F.col("docs.doc_id") == F.col("wanted.doc_id"), how)
 
 

@@ -49,9 +49,9 @@ def test_entries_with_one_digest_but_different_checksums_do_not_merge():
     assert merged[["rank", "members"]].tolist() == [(3, 3), (1, 1)]
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, steps.MAX_BROADCAST_IDS])
+@pytest.mark.parametrize("broadcast_limit", [0, steps.MAX_BROADCAST_BYTES])
 def test_dropping_keeps_one_whole_row_of_each_group(as_if_large, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(steps, "MAX_BROADCAST_IDS", broadcast_limit)
+    monkeypatch.setattr(steps, "MAX_BROADCAST_BYTES", broadcast_limit)
     rows = [("x", 1, "a"), ("w", 1, "a"), ("y", 2, "A"), (None, 3, None), ("z", 4, ""), ("n", None, "a")]
     docs = documents(as_if_large, rows, "source string, doc_id long, text string")
     kept = drop_exact_duplicates(docs)
