@@ -1,7 +1,6 @@
 """SentencePiece encoding and decoding as column functions. Nothing is shuffled."""
 
 import os
-from array import array
 from functools import partial
 from pathlib import Path
 
@@ -16,8 +15,9 @@ from kickstand.llm.transducer import Transducer, compile_model
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-# A task remembers the paths of this many words of ordinary length, in some 60 MB.
-_MAX_KNOWN_WORDS, _LONGEST_KNOWN_WORD = 400_000, 32
+# Once the words and paths that a task remembers exceed this, it keeps only those of the latest texts.
+_MAX_KNOWN_BYTES = 32 << 20
+_IDS = pa.list_(pa.int32())
 
 
 def load_model(path: str | None = None) -> Transducer:
@@ -27,7 +27,7 @@ def load_model(path: str | None = None) -> Transducer:
 
 def encode(text: Column | str, model: Transducer) -> Column:
     """The ids that SentencePiece gives a text, without start or end marks; none if it is null."""
-    return T.sliced_udf(_Encoder(model), "array<int>", 2 * T.SLICE_BYTES)(T.whole_text(text))
+    return T.sliced_udf(_Encoder(model), "array<int>", 8 * T.SLICE_BYTES)(T.whole_text(text))
 
 
 def decode(ids: Column | str, model: Transducer) -> Column:
@@ -62,24 +62,22 @@ class _Encoder:
 
     def __init__(self, model: Transducer):
         self.model = model
-        self.known: dict[str, bytes] = {}
+        self.words, self.paths = pa.array([], pa.large_string()), pa.array([], _IDS)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         words = _spaced_words(self.model.normalize(texts))
-        distinct = words.vocabulary.to_numpy(zero_copy_only=False)
-        paths = [self.known.get(word) or self._solve(word) for word in distinct]
-        ids = np.frombuffer(b"".join(paths), np.int32)
-        sizes = np.fromiter(map(len, paths), np.int64, len(paths)) // ids.itemsize
-        in_order = ids[T.ranges(T.bounds_of(sizes)[words.codes], sizes[words.codes])]
-        return T.as_lists(in_order, T.bounds_of(sizes[words.codes])[words.bounds])
-
-    def _solve(self, word: str) -> bytes:
-        path = array("i", self.model.shortest_path(word)).tobytes()
-        if len(self.known) >= _MAX_KNOWN_WORDS:
-            self.known.clear()
-        if len(word) <= _LONGEST_KNOWN_WORD:
-            self.known[word] = path
-        return path
+        met_again = pc.is_in(self.words, words.vocabulary)
+        known = self.words.filter(met_again)
+        new = words.vocabulary.filter(pc.invert(pc.is_in(words.vocabulary, known))).sort()
+        solved = pa.array(self.model.shortest_paths(new.to_numpy(zero_copy_only=False)), _IDS)
+        places = pc.index_in(words.vocabulary, pa.concat_arrays([known, new])).take(words.codes)
+        paths = pa.concat_arrays([self.paths.filter(met_again), solved]).take(places)
+
+        if self.words.nbytes + self.paths.nbytes > _MAX_KNOWN_BYTES:
+            self.words, self.paths = known, self.paths.filter(met_again)
+        self.words = pa.concat_arrays([self.words, new])
+        self.paths = pa.concat_arrays([self.paths, solved])
+        return T.as_lists(paths.flatten(), T.bounds_of(paths.value_lengths())[words.bounds])
 
 
 def _spaced_words(texts: pa.Array) -> T.Words:

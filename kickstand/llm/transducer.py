@@ -12,7 +12,10 @@ tokenization", 2023). So the state remembers the last piece, and an arc weighs 1
 follow that one and infinity otherwise. These weights are worked out when first needed.
 """
 
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from math import inf
+from os.path import commonprefix
 from pathlib import Path
 
 import pyarrow as pa
@@ -21,7 +24,11 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 _SPACE_MARK = "▁"
 _NO_PIECE = -1
-_MAX_KNOWN_ARCS = 500_000
+_MAX_KNOWN_ARCS = 1_000_000
+_LONGEST_SHARED_PREFIX = 32
+
+# Its weight, its last piece, the ids that its last arc wrote (backwards), and the path before that.
+_Path = tuple
 
 
 class Transducer:
@@ -34,7 +41,8 @@ class Transducer:
         self.merges = model.trainer_spec.model_type == model.trainer_spec.BPE
         self.unknown_id = model.trainer_spec.unk_id
 
-        self.surfaces, self.scores, self.root, self.byte_ids, self.weights = [], {}, {}, {}, {}
+        self.surfaces, self.scores, self.root, self.byte_ids = [], {}, {}, {}
+        self.weights, self.weighed = defaultdict(dict), 0
         for number, piece in enumerate(model.pieces):
             surface = model.trainer_spec.unk_surface.encode() if piece.type == kinds.UNKNOWN else b""
             if piece.type == kinds.BYTE:
@@ -58,35 +66,48 @@ class Transducer:
         prefixes = pc.if_else(pc.equal(texts, ""), "", " " * self.adds_prefix)
         return pc.binary_join_element_wise(prefixes, texts, "")
 
-    def shortest_path(self, text: str) -> list[int]:
-        """The ids on the lightest path through the composition with a normalised text.
+    def shortest_paths(self, texts: Iterable[str]) -> Iterator[list[int]]:
+        """The ids on the lightest path through the composition with each normalised text.
 
-        The composition is acyclic, so one pass in the order of the text settles it. One state per
-        position is enough, since BPE leaves each prefix a single segmentation.
+        The composition is acyclic, so one pass in the order of the text settles it. Its states
+        depend only on what has been read, so a text takes them over for as far as it begins like the
+        one before. Sorted texts therefore cost the least.
+        """
+        before, reached = "", [((0, _NO_PIECE, (), None), [])]
+        for text in texts:
+            shared = len(commonprefix((before, text)))
+            del reached[shared + 1 :]
+            path, inside = reached[-1]
+            for character in text[shared:]:
+                path, inside = self._read(character, path, inside)
+                if len(reached) <= _LONGEST_SHARED_PREFIX:
+                    reached.append((path, inside))
+            before, ids = text[:_LONGEST_SHARED_PREFIX], []
+            while path:
+                _, _, written, path = path
+                ids += written
+            yield ids[::-1]
+
+    def _read(self, character: str, path: _Path, inside: list) -> tuple[_Path, list]:
+        """Advance the lightest `path` to the root, and the paths that are `inside` some piece.
+
+        One path to the root per position is enough, since BPE leaves a prefix one segmentation.
         """
-        size, weights = len(text), self.weights
-        distance, origin, last = [0] + [inf] * size, [0] * (size + 1), [_NO_PIECE] * (size + 1)
-        for start, character in enumerate(text):
-            here, previous, arcs, end = distance[start], last[start], self.root, start
-            while end < size and (arc := arcs.get(text[end])):
+        lightest, onward = (inf,), []
+        for entered, arcs in (*inside, (path, self.root)):
+            if arc := arcs.get(character):
                 piece, arcs = arc
-                end += 1
+                if arcs:
+                    onward.append((entered, arcs))
                 if piece != _NO_PIECE:
-                    total = here + (weights.get((previous, piece)) or self._weigh(previous, piece))
-                    if total < distance[end]:
-                        distance[end], origin[end], last[end] = total, start, piece
-            if character not in self.scores and here + self.fallback_weight < distance[start + 1]:
-                distance[start + 1] = here + self.fallback_weight
-                origin[start + 1], last[start + 1] = start, _NO_PIECE
-
-        ids, end = [], size
-        while end:
-            if last[end] == _NO_PIECE:
-                ids += [self.byte_ids[byte] for byte in reversed(text[end - 1].encode())]
-            else:
-                ids.append(last[end])
-            end = origin[end]
-        return ids[::-1]
+                    distance, last, _, _ = entered
+                    distance += self.weights[last].get(piece) or self._weigh(last, piece)
+                    if distance < lightest[0]:
+                        lightest = distance, piece, (piece,), entered
+        if character not in self.scores and path[0] + self.fallback_weight < lightest[0]:
+            written = [self.byte_ids[byte] for byte in reversed(character.encode())]
+            lightest = path[0] + self.fallback_weight, _NO_PIECE, written, path
+        return lightest, onward
 
     def _add_path(self, text: str, number: int) -> None:
         arc = [_NO_PIECE, self.root]
@@ -94,15 +115,16 @@ class Transducer:
             arc = arc[1].setdefault(character, [_NO_PIECE, {}])
         arc[0] = number
 
-    def _weigh(self, previous: int, piece: int) -> float:
-        pair = [self.surfaces[one].decode() for one in (previous, piece) if one != _NO_PIECE]
+    def _weigh(self, last: int, piece: int) -> float:
+        pair = [self.surfaces[one].decode() for one in (last, piece) if one != _NO_PIECE]
         if self.merges:
             weight = 1 if self._merged("".join(pair)) == pair else inf
         else:
             weight = -self.scores[pair[-1]]
-        if len(self.weights) >= _MAX_KNOWN_ARCS:
+        self.weighed += 1
+        if self.weighed % _MAX_KNOWN_ARCS == 0:
             self.weights.clear()
-        self.weights[previous, piece] = weight
+        self.weights[last][piece] = weight
         return weight
 
     def _merged(self, text: str) -> list[str]:
