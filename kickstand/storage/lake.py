@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from kickstand import schemas
 from kickstand.months import Month
 from kickstand.operators.frames import literal_rows
+from kickstand.storage import staging
+from kickstand.storage.files import Folder
+
+_TRIPS = "trips"
 
 
 class TripLake:
@@ -15,19 +19,15 @@ class TripLake:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.path = f"{root.rstrip('/')}/trips"
-
-    def month_path(self, month: Month) -> str:
-        return f"{self.path}/year={month.year}/month={month.month:02d}"
+        self.root = root.rstrip("/")
+        self.path = f"{self.root}/{_TRIPS}"
+        self.folder = Folder(spark, root)
 
     def publish(self, rides: DataFrame, months: Sequence[Month]) -> dict[Month, int]:
-        """Replace the folders of `months` with their rides in one pass; returns rows per month.
-
-        The lake can always be rebuilt from the archives, so a stopped write is repaired by
-        publishing the same months again.
-        """
+        """Replace the folders of `months` with their rides in one pass; returns rows per month."""
         if not months:
             return {}
+        staging.finish_swaps(self.folder, _TRIPS)
         sizes = Observation()
         chosen = [month.matches("file_year", "file_month") for month in months]
         observed = rides.where(F.greatest(F.lit(False), *chosen)).observe(
@@ -38,23 +38,34 @@ class TripLake:
             F.col("file_year").alias("year"),
             F.format_string("%02d", "file_month").alias("month"),
         )
-        writer = foldered.write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
-        writer.partitionBy("year", "month").parquet(self.path)
+        staged = staging.new_staging_folder(_TRIPS)
+        foldered.write.partitionBy("year", "month").parquet(f"{self.root}/{staged}")
 
         written = {month: sizes.get[str(month)] for month in months}
         for month in months:
-            # A dynamic overwrite passes over months that have no rows.
+            # A month without rides gets a folder too, which tells it from an unpublished one.
             if not written[month]:
                 no_rides = literal_rows(self.spark, [], schemas.TRIP)
-                no_rides.write.parquet(self.month_path(month), mode="overwrite")
+                no_rides.write.parquet(f"{self.root}/{staged}/{_subfolder(month)}")
+        replaced = [
+            f"{subfolder}/{file}"
+            for subfolder in map(_subfolder, months)
+            for file in self.folder.names(f"{_TRIPS}/{subfolder}")
+        ]
+        staging.swap(self.folder, _TRIPS, staged, replaced)
         return written
 
     def read(self, months: Sequence[Month]) -> DataFrame:
         """The rides of published months, with `file_year` and `file_month`."""
         schema = f"{schemas.TRIP}, year int, month int"
         if months:
+            staging.finish_swaps(self.folder, _TRIPS)
             reader = self.spark.read.schema(schema).option("basePath", self.path)
-            rides = reader.parquet(*map(self.month_path, months))
+            rides = reader.parquet(*(f"{self.path}/{_subfolder(month)}" for month in months))
         else:
             rides = literal_rows(self.spark, [], schema)
         return rides.withColumnsRenamed({"year": "file_year", "month": "file_month"})
+
+
+def _subfolder(month: Month) -> str:
+    return f"year={month.year}/month={month.month:02d}"

@@ -76,7 +76,7 @@ def _files_in(root: Folder, folder: str) -> list[str]:
     files = []
     for name in root.names(folder):
         if "=" in name:
-            files += [f"{name}/{file}" for file in root.names(f"{folder}/{name}")]
+            files += [f"{name}/{file}" for file in _files_in(root, f"{folder}/{name}")]
         elif name != "_SUCCESS":
             files.append(name)
     return files
