@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kickstand.operators.skew import LANE, salt_hot_keys
-from kickstand.scratch import cached, write_out
+from kickstand.scratch import cached, keeping_last_step, write_out
 
 # The columns in which a node keeps its score before and after each step between two checks.
 _TRAIL = [f"score_{step}" for step in range(7)]
@@ -25,8 +25,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). A component may
     be of any size, but a node's edges meet in one task, so degrees should be bounded.
     """
-    caller = edges.sparkSession
-    loop = _loop_session(caller)
+    with keeping_last_step(edges.sparkSession):
+        return write_out(_components(edges), edges.sparkSession)
+
+
+def _components(edges: DataFrame) -> DataFrame:
+    loop = _loop_session(edges.sparkSession)
     edges = write_out(edges.where(F.col("a") != F.col("b")), loop)
     merges = []
     all_edges = remaining = edges.count()
@@ -41,7 +45,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for leaders in reversed(merges):
         followed = leaders.join(labels.toDF("leader", "component"), "leader", "left")
         labels = followed.select("node", F.coalesce("component", "leader").alias("component"))
-    return write_out(labels, caller)
+    return labels
 
 
 def _leaders(edges: DataFrame, seed: str) -> DataFrame:
@@ -78,8 +82,12 @@ def stationary_distribution(
     `score = 1 + damping * inflow(score)`. Once the moves that a step makes all lie within some
     range around zero, every normalized score is within that share of its limit.
     """
-    caller = edges.sparkSession
-    loop = _loop_session(caller)
+    with keeping_last_step(edges.sparkSession):
+        return write_out(_settled_walk(edges, damping, tolerance), edges.sparkSession)
+
+
+def _settled_walk(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    loop = _loop_session(edges.sparkSession)
     links = write_out(_weighted_links(edges, damping), loop)
     link_count = links.count()
     _size_shuffles(loop, link_count)
@@ -95,7 +103,7 @@ def stationary_distribution(
                 trails = _step(placed, trails, done)
             scores, error = _extrapolate(write_out(trails))
     probability = F.col("score") / F.lit(scores.agg(F.sum("score")).first()[0])
-    return write_out(scores.select("node", probability.alias("probability")), caller)
+    return scores.select("node", probability.alias("probability"))
 
 
 def _weighted_links(edges: DataFrame, damping: float) -> DataFrame:

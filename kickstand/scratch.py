@@ -4,9 +4,13 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The folders that `write_out` has made within the innermost `keeping_last_step`.
+_STEPS: ContextVar[list[str]] = ContextVar("steps")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session may leave it unset."""
@@ -38,9 +42,24 @@ def write_out(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """
     folder = new_folder(rows.sparkSession, "step")
     rows.write.parquet(folder)
+    _STEPS.get([]).append(folder)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def keeping_last_step(spark: SparkSession) -> Iterator[None]:
+    """Afterwards remove the folders that the block's own `write_out` calls made, but the last."""
+    made: list[str] = []
+    outer = _STEPS.set(made)
+    try:
+        yield
+    finally:
+        _STEPS.reset(outer)
+    _STEPS.get([]).extend(made[-1:])
+    for folder in map(spark._jvm.org.apache.hadoop.fs.Path, made[:-1]):
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows in memory for a while. Their lineage stays, so lost blocks are recomputed."""

@@ -1,3 +1,4 @@
+from pathlib import Path
 from unittest.mock import Mock
 
 import duckdb
@@ -5,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kickstand.operators.frames import literal_rows
-from kickstand.scratch import new_folder, shared_folder
+from kickstand.scratch import keeping_last_step, new_folder, shared_folder, write_out
 from kickstand.storage.staging import ConcurrentWrite, retry_on_conflict
 from kickstand.storage.table import Layout, Partitioning
 from kickstand.storage.topics import (
@@ -138,6 +139,17 @@ def test_messages_survive_the_way_through_kafka_records(spark):
     assert len(set(values_of(received, "log_offset"))) == 2
 
 
+def test_a_loop_removes_its_own_earlier_steps_and_nothing_else(spark):
+    given = write_out(spark.range(3))
+    with keeping_last_step(spark):
+        with keeping_last_step(spark):
+            inner = write_out(given)
+        result = write_out(inner.union(given))
+    files = [rows.inputFiles()[0].removeprefix("file://") for rows in (given, inner, result)]
+    assert [Path(file).exists() for file in files] == [True, False, True]
+    assert result.count() == 6
+
+
 def session_on(master: str, checkpoint_dir: str | None) -> Mock:
     session = Mock()
     session.conf.get.return_value = checkpoint_dir
