@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kickstand.functions.clock import HOUR, floor_instant
 from kickstand.operators.sequences import overlapping_slices, with_running_total
-from kickstand.scratch import materialize
+from kickstand.scratch import materialize, write_out
 from kickstand.sources.polls import TRACKED_FIELDS, station_records, with_outcome
 
 POLL_ORDER = ("polled_at", "poll_id")
@@ -20,7 +20,7 @@ TURNS_PER_SLICE = 10_000
 
 
 class PollHistory:
-    """Polls, judged once.
+    """Polls, parsed and judged once.
 
     `outcomes` has every poll without its body. `turn` counts the good polls of its feed up to and
     including it, and `turns` holds just the good ones.
@@ -29,7 +29,8 @@ class PollHistory:
     def __init__(self, polls: DataFrame, turns_per_slice: int = TURNS_PER_SLICE):
         self.polls = polls
         self.turns_per_slice = turns_per_slice
-        judged = materialize(with_outcome(polls).drop("body"))
+        self.parsed = write_out(with_outcome(polls).drop("body"))
+        judged = self.parsed.drop("records")
         good, hour = F.col("outcome") == "ok", floor_instant("polled_at", HOUR)
         self.outcomes = materialize(
             with_running_total(judged, ["feed_id"], hour, POLL_ORDER, good.cast("int"), "turn")
@@ -42,9 +43,9 @@ class PollHistory:
         Beside the `record` are its tracked fields `now` and in the good poll `before`, null if it
         was not listed there, and whether it `stays` listed in the next one.
         """
-        # Bodies compress so well that, left alone, Spark would take them for the side to broadcast.
+        # Records compress so well that, left alone, Spark would pick them as the side to broadcast.
         turns = self.turns.select(*POLL_ORDER, *TURN).hint("shuffle_hash")
-        records = station_records(self.polls.select("poll_id", "body").join(turns, "poll_id"))
+        records = station_records(self.parsed.select("poll_id", "records").join(turns, "poll_id"))
         sliced = overlapping_slices(
             records, "turn", self.turns_per_slice, look_back=1, look_ahead=1
         )

@@ -13,8 +13,8 @@ TRACKED_FIELDS = ("num_bikes_available", "num_docks_available", "last_reported")
 def with_outcome(polls: DataFrame) -> DataFrame:
     """Add each poll's `outcome`: 'http_error', 'bad_json', 'bad_shape' or 'ok'.
 
-    One record without a station id spoils the whole poll, since the station it stands for would
-    otherwise seem to have vanished.
+    A good poll also gets its list of `records`. One without a station id spoils the whole poll,
+    since the station it stands for would otherwise seem to have vanished.
     """
     records = records_at("answer", "data.stations", ["station_id"])
     identified = F.forall(records, lambda record: as_text(record["station_id"]).isNotNull())
@@ -24,14 +24,15 @@ def with_outcome(polls: DataFrame) -> DataFrame:
         .when(identified, "ok")
         .otherwise("bad_shape")
     )
-    return evaluate_once(with_json(polls, "body", "answer"), outcome=outcome).drop("answer")
+    judged = evaluate_once(with_json(polls, "body", "answer"), outcome=outcome)
+    listed = F.when(F.col("outcome") == "ok", list_at("answer", "data.stations"))
+    return judged.withColumn("records", listed).drop("answer")
 
 
 def station_records(good_polls: DataFrame) -> DataFrame:
     """One row per listed `record`, with its `record_no`, station and tracked fields."""
-    origin = [name for name in good_polls.columns if name != "body"]
-    listed = F.posexplode(list_at("answer", "data.stations")).alias("record_no", "record")
-    records = with_json(good_polls, "body", "answer").select(*origin, listed)
+    listed = F.posexplode("records").alias("record_no", "record")
+    records = good_polls.select("*", listed).drop("records")
     return evaluate_once(records, sent=fields("record", ["station_id", *TRACKED_FIELDS])).select(
         *records.columns,
         as_text(F.col("sent.station_id")).alias("station_id"),
