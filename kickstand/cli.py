@@ -37,7 +37,7 @@ _OPTIONS = {
     "view": {"choices": tuple(LIVE_VIEWS), "nargs": "*", "help": "live views to keep current"},
     "batch_rows": {"type": int, "help": "rows per batch; more are deferred (default: %(default)s)"},
     "timeout": {"type": float, "help": "seconds of refusals before failing (default: %(default)s)"},
-    "label": {"help": "name of the import; one that is done is not repeated (default: %(default)s)"},
+    "label": {"help": "name of the import, which runs only once (default: %(default)s)"},
     "start": {"help": "first instant, as ISO 8601; UTC unless it names an offset"},
     "end": {"help": "instant before which the range ends"},
     "station": {"help": "station id; for demand, the station number that trips use"},
@@ -52,6 +52,8 @@ _OPTIONS = {
 # Options whose path reaches a command as the object that works on it.
 _FOLDERS = {"warehouse": Warehouse, "data": Tables, "lake": TripLake, "trip_files": LandedFiles}
 
+_EXPECTED_FAILURES = ValueError, AnalysisException, StationNotFound, ModelTestsFailed, RelayTimeout
+
 
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per command, with an option for each of its parameters."""
@@ -87,7 +89,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         options["pace"] = Pace(*map(options.pop, Pace._fields))
     try:
         _print(retry_on_conflict(lambda: command(**options)))
-    except (ValueError, AnalysisException, StationNotFound, ModelTestsFailed, RelayTimeout) as error:
+    except _EXPECTED_FAILURES as error:
         print(f"kickstand: {error}", file=sys.stderr)
         return 1
     return 0

@@ -34,15 +34,7 @@ from kickstand.sources.trip_files import ArchiveLines, LandedFiles
 from kickstand.storage.lake import TripLake
 from kickstand.storage.snapshots import StoredSnapshots
 from kickstand.storage.topics import open_topic
-from kickstand.storage.warehouse import (
-    OPEN,
-    SNAPSHOTS,
-    SOURCE_LAYOUTS,
-    STATIONS,
-    TRIPS,
-    WEATHER,
-    Warehouse,
-)
+from kickstand.storage.warehouse import OPEN, SOURCE_LAYOUTS, STATIONS, TRIPS, WEATHER, Warehouse
 from kickstand.streaming import change_feed, feed_health, silence_alerts, task_events, views
 from kickstand.streaming.current_status import keep_current_status
 from kickstand.streaming.runner import Pace
@@ -116,7 +108,9 @@ def update_mart(warehouse: Warehouse) -> dict:
 def verify_models(warehouse: Warehouse) -> DataFrame:
     """Test the staging models and the mart, store the report, and fail if a test does."""
     report = check_models(warehouse)
-    failed, absent = report.agg(F.count_if(~F.col("passed")), F.count_if(F.isnull("passed"))).first()
+    failed, absent = report.agg(
+        F.count_if(~F.col("passed")), F.count_if(F.isnull("passed"))
+    ).first()
     if failed or absent:
         raise ModelTestsFailed(f"{failed} model tests failed, and {absent} found no table to test")
     return report
@@ -135,7 +129,8 @@ def archive_snapshots(warehouse: Warehouse, keep_days: int = retention.RETENTION
 def publish_changes(warehouse: Warehouse, data: Tables, topics: str, pace: Pace) -> None:
     """Turn status polls into one message per changed station."""
     sink = open_topic(warehouse.spark, topics, STATUS_TOPIC)
-    change_feed.publish_changes(warehouse, data.stream("status_polls"), sink, pace).awaitTermination()
+    polls = data.stream("status_polls")
+    change_feed.publish_changes(warehouse, polls, sink, pace).awaitTermination()
 
 
 def watch_feeds(warehouse: Warehouse, data: Tables, pace: Pace) -> None:
@@ -250,7 +245,10 @@ def demand_history(warehouse: Warehouse, station: str) -> DataFrame:
 
 
 def read_snapshots(
-    warehouse: Warehouse, start: str | None = None, end: str | None = None, output: str | None = None
+    warehouse: Warehouse,
+    start: str | None = None,
+    end: str | None = None,
+    output: str | None = None,
 ) -> DataFrame | None:
     """Print or save the snapshots of a time range, from the live table and the archive."""
     bounds = [text and micros_of(pd.to_datetime(text, utc=True)) for text in (start, end)]

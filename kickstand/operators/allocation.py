@@ -92,8 +92,9 @@ def _sum_before(amount: str, view: WindowSpec) -> Column:
 def _settle(pairs: DataFrame) -> DataFrame:
     """The pairs that move something, with their `amount`.
 
-    A few sweeps settle most networks. A chain of refusals takes a sweep per link, so what remains is
-    split into its connected parts, and each part that one task can hold is taken in a single pass.
+    A few sweeps settle most networks. A chain of refusals takes a sweep per link, so what remains
+    is split into its connected parts, and each part that one task can hold is taken in a single
+    pass.
     """
     pairs = pairs.drop("place", "other_place").withColumn("asked", F.col("need"))
     for _ in range(_CHECKS_BEFORE_SPLITTING):
@@ -153,7 +154,9 @@ def _taken_in_turn(pairs: DataFrame) -> DataFrame:
             for component, receiver, need, donor, spare in zip(*turns.to_pydict().values()):
                 if component != part:
                     part, needs, spares = component, {}, {}
-                amounts.append(min(needs.setdefault(receiver, need), spares.setdefault(donor, spare)))
+                amounts.append(
+                    min(needs.setdefault(receiver, need), spares.setdefault(donor, spare))
+                )
                 needs[receiver] -= amounts[-1]
                 spares[donor] -= amounts[-1]
             yield batch.append_column("amount", pa.array(amounts, pa.int64()))

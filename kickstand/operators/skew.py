@@ -39,7 +39,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
 
 def join_many_to_many(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join in which a key is hot by its pairs, even if neither side has many of its rows."""
+    """An inner join in which a key is hot by its pairs, even if it has few rows on each side."""
     keys = list(keys)
     if is_small(rows) and is_small(partners):
         return rows.join(partners, keys)

@@ -39,7 +39,9 @@ def most_per_cell(rows: DataFrame, metres: int) -> int:
 def pairs_within(left: DataFrame, right: DataFrame, metres: int) -> DataFrame:
     """Every left and right row at most `metres` apart, with that distance."""
     radius = F.lit(metres)
-    visits, residents = _on_grid(left.withColumn("radius", radius), right.withColumn("radius", radius))
+    visits, residents = _on_grid(
+        left.withColumn("radius", radius), right.withColumn("radius", radius)
+    )
     return _within_radius(join_many_to_many(visits, residents, ["cell"]))
 
 
@@ -91,7 +93,8 @@ def _linked_cells(spots: DataFrame, metres: int) -> DataFrame:
     """Pairs of cells (`a`, `b`) that hold two places within `metres` of each other.
 
     One `anchor` place per cell settles most pairs. Places look for their nearest in the other cell
-    only if the anchors are too far apart while the cells' `spread` around them leaves a link possible.
+    only if the anchors are too far apart while the cells' `spread` around them leaves a link
+    possible.
     """
     anchors = spots.groupBy("node").agg(F.min("place").alias("anchor"))
     spread = F.max(metres_between(F.col("place"), F.col("anchor"))).alias("spread")
@@ -160,7 +163,9 @@ def _contenders(searches: DataFrame, targets: DataFrame, limit: int, edge: float
 
         edge /= 4
         visited = crowded.join(searches.select("cell").distinct(), "cell", "left_semi")
-        split = _in_cell(lookup(targets, visited, ["cell"], "left_semi"), "other_place", F.lit(edge))
+        split = _in_cell(
+            lookup(targets, visited, ["cell"], "left_semi"), "other_place", F.lit(edge)
+        )
         split = write_out(split.withColumn("_part", F.xxhash64("cell", *_CELL)))
         searches = write_out(_into_parts(searches, split, limit))
         targets = split.withColumn("cell", F.col("_part")).select(*targets.columns)
@@ -169,7 +174,7 @@ def _contenders(searches: DataFrame, targets: DataFrame, limit: int, edge: float
 
 
 def _into_parts(searches: DataFrame, targets: DataFrame, limit: int) -> DataFrame:
-    """Send every `_search` on to each `_part` of its cell that may hold one of its nearest targets."""
+    """Send every `_search` on to each `_part` of its cell that may hold a nearest target."""
     there, here, box = position(F.col("other_place")), position(F.col("place")), F.col("_box")
     corners = [
         F.struct(*(extreme(there[axis]).alias(axis) for axis in _AXES)).alias(corner)

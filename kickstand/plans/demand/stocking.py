@@ -15,10 +15,10 @@ def stock_targets(
 ) -> DataFrame:
     """Per current station, for weekdays and for weekends: the best `opening_bikes`.
 
-    A stock covers a day if it holds the bikes and leaves the docks that the day needed. The one that
-    covers the most days is chosen, the lowest of several, and raised by half the docks it has to
-    spare. The station is `self_sufficient` if those are `percent` of the days on which it was used.
-    Without a capacity there is no target.
+    A stock covers a day if it holds the bikes and leaves the docks that the day needed. The one
+    that covers the most days is chosen, the lowest of several, and raised by half the docks it has
+    to spare. The station is `self_sufficient` if those are `percent` of the days on which it was
+    used. Without a capacity there is no target.
     """
     days = imbalance.groupBy(
         F.col("station_id").alias("short_name"), is_weekend("ride_date").alias("weekend")

@@ -94,11 +94,13 @@ def refused_rows_of(layout: Layout) -> Layout:
     return Layout(f"refused_{layout.name}", schema, layout.key, per_import)
 
 
-def import_checked(warehouse: Warehouse, layout: Layout, rows: DataFrame, name: str) -> ImportReport:
+def import_checked(
+    warehouse: Warehouse, layout: Layout, rows: DataFrame, name: str
+) -> ImportReport:
     """Store the rows that keep the table's constraints, and quarantine all others.
 
-    Keys are held against the stored rows, which always win, and against the import itself. The table
-    notes the import's `name` together with its rows, so running it again does nothing.
+    Keys are held against the stored rows, which always win, and against the import itself. The
+    table notes the import's `name` together with its rows, so running it again does nothing.
     """
     if not re.fullmatch(r"[\w-]+", name, re.ASCII):
         raise ValueError(f"an import's name may hold letters, digits, _ and -, unlike {name!r}")
@@ -112,7 +114,9 @@ def import_checked(warehouse: Warehouse, layout: Layout, rows: DataFrame, name:
     for rule, key in CONSTRAINTS[layout].unique.items():
         judged = _judged_by_key(judged, stored, rule, key)
 
-    refused = judged.dropna(subset="verdict").select("*", "verdict.*", F.lit(name).alias("import_name"))
+    refused = judged.dropna(subset="verdict").select(
+        "*", "verdict.*", F.lit(name).alias("import_name")
+    )
     accepted, refused_count = concurrently(
         warehouse.spark,
         lambda: table.stage(judged.where(F.isnull("verdict"))),
@@ -133,7 +137,9 @@ def outcome_counts(warehouse: Warehouse, layout: Layout) -> DataFrame:
 
 
 def _refusal(condition: Column, outcome: str, broken: str) -> Column:
-    return F.when(condition, F.struct(F.lit(outcome).alias("outcome"), F.lit(broken).alias("broken")))
+    return F.when(
+        condition, F.struct(F.lit(outcome).alias("outcome"), F.lit(broken).alias("broken"))
+    )
 
 
 def _judged_alone(rows: DataFrame, rules: Constraints) -> DataFrame:

@@ -120,7 +120,8 @@ class _Shift:
         places = np.array([stop.place for stop in self.stops])
         legs = np.append(0, metres(places[:-1], places[1:]))
         stopping = np.arange(len(legs)) * self.driving.minutes_per_stop
-        return legs, self.van.start_minute + legs.cumsum() / self.driving.metres_per_minute + stopping
+        underway = legs.cumsum() / self.driving.metres_per_minute
+        return legs, self.van.start_minute + underway + stopping
 
     def _insert(self, visit: _Stop) -> bool:
         """Put a visit where it is least late and then adds the fewest metres, if it fits anywhere.
@@ -138,7 +139,8 @@ class _Shift:
         on_the_way = [(added, at, []) for at, added in enumerate(ways[:-1] + ways[1:] - legs[1:])]
         calls = [at for at, stop in enumerate(self.stops) if stop.task is None]
         own_trips = [(2 * ways[at], at, [self.depot]) for at in calls]
-        for added, at, back in sorted(on_the_way + own_trips, key=lambda to: (lateness[to[1]], to[0])):
+        options = sorted(on_the_way + own_trips, key=lambda way: (lateness[way[1]], way[0]))
+        for added, at, back in options:
             if added / speed + (1 + len(back)) * pause <= slack[min(at + 1, len(slack) - 1)]:
                 placed = visit._replace(due=visit.due + lateness[at] * _LATE_STEP_MINUTES)
                 stops = [*self.stops[: at + 1], placed, *back, *self.stops[at + 1 :]]
@@ -170,5 +172,6 @@ def route_vans(tasks: Iterable[Any], driving: Driving) -> Iterator[tuple]:
         for task in chain([first], offered):
             if left := shift.take(task):
                 work = task.task_id, task.station_id, task.action, left
-                yield task.depot_id, None, None, *work, None, None, None, task.deadline_minute, "no_time"
+                no_van, no_timing = (task.depot_id, None, None), (None, None, None)
+                yield *no_van, *work, *no_timing, task.deadline_minute, "no_time"
         yield from shift.rows()

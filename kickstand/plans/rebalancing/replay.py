@@ -42,7 +42,8 @@ def replay_without_rebalancing(
     stretches = write_out(lookup(stretches, docks, ["station_id"]))
 
     opened = stretches.join(_openings(stretches), ["station_id", "stretch"])
-    return opened.withColumn("end", _replay(F.col("opening"))).groupBy("station_id", "capacity").agg(
+    replayed = opened.withColumn("end", _replay(F.col("opening")))
+    return replayed.groupBy("station_id", "capacity").agg(
         *flow_totals(),
         F.sum("end.refused_departures").alias("refused_departures"),
         F.sum("end.refused_arrivals").alias("refused_arrivals"),

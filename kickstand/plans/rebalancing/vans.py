@@ -40,7 +40,7 @@ def usable_vans(vans: DataFrame, depots: DataFrame, now: int) -> DataFrame:
 
 
 def open_tasks(tasks: DataFrame, stations: DataFrame, outlook: DataFrame) -> DataFrame:
-    """Open tasks with their station's `place`, and the minute when it runs out of what they bring."""
+    """Open tasks with their station's `place`, and when it runs out of what they bring."""
 
     def runs_out(stock: str) -> Column:
         return F.when(F.col(f"{stock}_now") <= 0, 0.0).otherwise(minutes_left(stock)).alias(stock)
@@ -60,12 +60,12 @@ def open_tasks(tasks: DataFrame, stations: DataFrame, outlook: DataFrame) -> Dat
 def plan_routes(tasks: DataFrame, vans: DataFrame, driving: Driving = Driving()) -> DataFrame:
     """Share `open_tasks` among `usable_vans`, and plan every van's shift in parallel.
 
-    A task belongs to the nearest depot that has a van. A depot's vans each get one sector around it,
-    with equally many tasks, and take them most urgent first by cheapest insertion. A task that is
-    larger than its van is split over several visits, and vans reload at their depot.
+    A task belongs to the nearest depot that has a van. A depot's vans each get one sector around
+    it, with equally many tasks, and take them most urgent first by cheapest insertion. A task that
+    is larger than its van is split over several visits, and vans reload at their depot.
 
-    One row per stop, with the `outcome` 'on_time', 'late' or 'at_depot'; times are minutes from now.
-    Bikes that no van moves have a row that says why: 'no_time', 'no_depot', 'no_location' or
+    One row per stop, with the `outcome` 'on_time', 'late' or 'at_depot'; times are minutes from
+    now. Bikes that no van moves have a row that says why: 'no_time', 'no_depot', 'no_location' or
     'invalid'. So each task's rows add up to its `bike_count`.
     """
     obstacle = F.when(

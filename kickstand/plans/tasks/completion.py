@@ -16,7 +16,8 @@ def complete_tasks(warehouse: Warehouse, confirmations: DataFrame) -> int:
     """Mark open tasks 'completed' as of their first confirmation; returns how many were open.
 
     Their stations can then be proposed again. An earlier confirmation that turns up later moves
-    `completed_at` back; nothing reopens a task, and tasks that were closed otherwise stay as they are.
+    `completed_at` back; nothing reopens a task, and tasks that were closed otherwise stay as they
+    are.
     """
     tasks = warehouse.table(TASKS)
     confirmed = (

@@ -30,7 +30,9 @@ OLDEST_FIRST = ("created_at", "id")
 DEFAULT_BATCH_SIZE = 1_000_000
 
 # What the sink has acknowledged since the outbox was last marked.
-ACKNOWLEDGED = Layout("outbox_acknowledgements", "msg_key string, logged_at timestamp", ("msg_key",))
+ACKNOWLEDGED = Layout(
+    "outbox_acknowledgements", "msg_key string, logged_at timestamp", ("msg_key",)
+)
 
 
 class Backoff(NamedTuple):
@@ -92,8 +94,8 @@ def relay(
     """Publish pending events, oldest first, and return only when no routable one is left.
 
     The whole queue is swept before any event is retried, so neither unroutable nor failing events
-    hold up the ones behind them. Each batch appends its acknowledgements, and the outbox is rewritten
-    once per sweep.
+    hold up the ones behind them. Each batch appends its acknowledgements, and the outbox is
+    rewritten once per sweep.
     """
     outbox, routable = warehouse.table(OUTBOX), topic_of_event().isNotNull()
     published, retried = _mark_acknowledged(warehouse), 0

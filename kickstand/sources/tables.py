@@ -84,7 +84,9 @@ class Tables:
 
     def copy_into(self, warehouse: Warehouse, *layouts: Layout) -> list[int]:
         """Start tables of a warehouse from those of this folder; returns the rows each one got."""
-        copies = [partial(warehouse.copy_rows, layout, self.read(layout.name)) for layout in layouts]
+        copies = [
+            partial(warehouse.copy_rows, layout, self.read(layout.name)) for layout in layouts
+        ]
         return concurrently(self.spark, *copies)
 
     def _stores(self, name: str) -> bool:

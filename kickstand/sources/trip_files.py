@@ -46,8 +46,8 @@ _DIALECT = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 _HEADER = ",".join(f'(?:{name}|"{name}")' for name in CSV_COLUMNS)
 _LONGEST_HEADER_BYTES = 512
 
-# Spark's parser gives up on a line with more cells than this, so longer lines lose their extra cells
-# before it sees them.
+# Spark's parser gives up on a line with more cells than this, so longer lines lose their extra
+# cells before it sees them.
 _MAX_PARSED_CELLS = 20_000
 _WANTED_CELLS = rf'\A(?:(?:"(?:[^"]++|"")*+"?+)?+[^,]*+,?+){{{len(CSV_COLUMNS)}}}'
 # With a separator that no text holds, the CSV reader skips each header and returns whole lines.

@@ -31,7 +31,7 @@ class RideIndex:
 
 @contextmanager
 def ride_index(trips: Table) -> Iterator[RideIndex]:
-    """The index whose `place` the table has noted as `ride_index`, or a new one of all its rides."""
+    """The index whose `place` the table has noted as `ride_index`, or else a new one."""
     spark, name = trips.spark, f"ride_index_{uuid.uuid4().hex}"
     noted = trips.notes().get("ride_index")
     place = noted or {"folder": f"_index/{name}", "buckets": spark.sparkContext.defaultParallelism}

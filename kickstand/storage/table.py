@@ -87,7 +87,8 @@ class Table:
         """The partitions that `rows` fall into; None if the table has none."""
         if not self.layout.partitioning:
             return None
-        return sorted(name for (name,) in rows.select(self.layout.partition_value()).distinct().collect())
+        values = rows.select(self.layout.partition_value()).distinct()
+        return sorted(value for (value,) in values.collect())
 
     def partition_folder(self, value: str) -> str:
         return f"{self.layout.name}/{self.layout.partitioning.name}={value}"
@@ -182,11 +183,13 @@ class Table:
         affected = self._load([unquote(file) for (file,) in files]).select(*self.schema.names)
         self.write(replace_by_key(affected, rows, keys), affected)
 
-    def merge_small_files(self, partitions: Iterable[str] | None = None, tolerated: int = 32) -> None:
+    def merge_small_files(
+        self, partitions: Iterable[str] | None = None, tolerated: int = 32
+    ) -> None:
         """Rewrite the small files of those partitions in which appends have left too many."""
         crowded = []
-        folders = [self.layout.name] if partitions is None else map(self.partition_folder, partitions)
-        for folder in folders:
+        whole = [self.layout.name]
+        for folder in whole if partitions is None else map(self.partition_folder, partitions):
             small = [
                 f"{self.root}/{folder}/{name}"
                 for name, size in self.folder.sizes(folder).items()

@@ -64,7 +64,9 @@ class FolderLog:
 
     def stream(self, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
         """All messages from the earliest on; a backlog is worked off oldest file first."""
-        reader = self.spark.readStream.schema(_MESSAGE).option("maxBytesPerTrigger", max_batch_bytes)
+        reader = self.spark.readStream.schema(_MESSAGE).option(
+            "maxBytesPerTrigger", max_batch_bytes
+        )
         return reader.parquet(f"{self.path}/messages/*")
 
     def _read(self, publications: Sequence[str]) -> DataFrame:

@@ -41,8 +41,9 @@ OPEN = "open"
 PENDING = "pending"
 ALL_MONTHS = "all"
 
-# `loaded_month` names the archive (yyyymm) that last wrote a ride; it is null for imported rides. An
-# archive spills into the months on either side, so with monthly partitions a load would rewrite three.
+# `loaded_month` names the archive (yyyymm) that last wrote a ride; it is null for imported rides.
+# An archive spills into the months on either side, so with monthly partitions a load would rewrite
+# three.
 TRIPS = Layout(
     "trips", f"{schemas.TABLES['trips']}, loaded_month int", ("ride_id",), by_week("started_at")
 )

@@ -18,8 +18,8 @@ DEFAULT_BATCH_ROWS = 20_000_000
 class Pace(NamedTuple):
     """How a consumer takes its input.
 
-    With an interval such as "5 seconds" it keeps running; without one it works off what is there and
-    has ended on return. Rows beyond `batch_rows` are deferred to the next batch, never dropped.
+    With an interval such as "5 seconds" it keeps running; without one it works off what is there
+    and has ended on return. Rows beyond `batch_rows` are deferred to the next batch, never dropped.
     """
 
     every: str | None = None

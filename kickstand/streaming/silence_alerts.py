@@ -38,14 +38,19 @@ def silences(heard: DataFrame, now: int) -> DataFrame:
     """One row each time a station was heard and then not for 20 whole clock minutes."""
     in_time = Window.partitionBy("station_id").orderBy("last_heard_at")
     ended = F.least(F.lead(_minute()).over(in_time), instant_literal(now - GRACE))
-    timed = heard.withColumns({"overdue_at": shifted(_minute(), MAX_SILENCE + MINUTE), "ended": ended})
+    timed = heard.withColumns(
+        {"overdue_at": shifted(_minute(), MAX_SILENCE + MINUTE), "ended": ended}
+    )
     return timed.where(F.col("overdue_at") <= F.col("ended")).drop("ended")
 
 
-def watch_silences(warehouse: Warehouse, messages: DataFrame, pace: Pace = Pace()) -> StreamingQuery:
+def watch_silences(
+    warehouse: Warehouse, messages: DataFrame, pace: Pace = Pace()
+) -> StreamingQuery:
     """Keep the alerts equal to the `silences` of all messages so far, in whatever order they came.
 
-    A batch revises the hours of its own messages and of the previous "now", and the hour before each.
+    A batch revises the hours of its own messages and of the previous "now", and the hour before
+    each.
     """
     heard, alerts = warehouse.table(HEARD_MINUTES), warehouse.table(SILENCE_ALERTS)
 

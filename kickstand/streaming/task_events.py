@@ -101,7 +101,8 @@ def task_confirmations() -> View:
 def task_completions(warehouse: Warehouse) -> View:
     """`task_confirmations`, which also completes the confirmed tasks of a warehouse.
 
-    The tasks change before the view does, so a batch that is interrupted completes them on its return.
+    The tasks change before the view does, so a batch that is interrupted completes them on its
+    return.
     """
     confirmations = task_confirmations()
 

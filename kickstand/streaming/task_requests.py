@@ -8,7 +8,9 @@ from kickstand.storage.warehouse import Warehouse
 from kickstand.streaming.runner import Pace, consume
 
 
-def follow_requests(warehouse: Warehouse, requests: DataFrame, pace: Pace = Pace()) -> StreamingQuery:
+def follow_requests(
+    warehouse: Warehouse, requests: DataFrame, pace: Pace = Pace()
+) -> StreamingQuery:
     """Create each requested task with its outbox event. A batch that comes again adds nothing."""
 
     def handle(batch: DataFrame, _: str) -> None:

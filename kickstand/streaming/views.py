@@ -134,8 +134,8 @@ def reporting_sessions() -> View:
     station_day = ["station_id", "day"]
 
     def revise(stored: Table, batch: StatusBatch) -> Revision:
-        single = dict.fromkeys(("first_at", "last_at"), F.col("observed_at")) | {"reports": F.lit(1)}
-        points = batch.fresh.withColumns(single)
+        at = F.col("observed_at")
+        points = batch.fresh.withColumns({"first_at": at, "last_at": at, "reports": F.lit(1)})
         days = stored.partitions_of(points)
         new = merge_disjoint_spans(_as_spans(points), station_day, MAX_SILENCE, SLICE, _REPORTS)
         # Sessions lie 20 minutes apart, so a station has at most 72 stored and 72 new ones a day.
@@ -161,7 +161,9 @@ def _as_spans(sessions: DataFrame) -> DataFrame:
 
 def _as_sessions(spans: DataFrame) -> DataFrame:
     first_at, last_at = F.timestamp_micros("start"), F.timestamp_micros("end")
-    return spans.select("station_id", first_at.alias("first_at"), last_at.alias("last_at"), "reports")
+    return spans.select(
+        "station_id", first_at.alias("first_at"), last_at.alias("last_at"), "reports"
+    )
 
 
 def region_dockouts(stations: Table) -> View:

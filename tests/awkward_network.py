@@ -34,10 +34,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "task_requests": _requests(random),
         "outbox": [_event(random, number) for number in range(10, 170)],
         "van_depots": [builders.depot(1), builders.depot(2, 40.012), builders.depot(3, None)],
-        "vans": [
-            builders.van(number, depot_id, capacity=size, shift_start=_END, shift_end=_later(_END, 45))
-            for number, (depot_id, size) in enumerate([(1, 8), (1, 25), (2, 20), (2, 0), (3, 9), (4, 9)])
-        ],
+        "vans": _vans(),
     }
 
 
@@ -158,7 +155,8 @@ def _messages(random: Random) -> list[dict]:
             }
             created_at = random.choice([moment().isoformat()] * 9 + [None])
             value = {"outbox_id": key, "payload": payload, "created_at": created_at}
-            value |= {"event_type": schemas.TASK_CREATED, "aggregate_id": key % 40} if key % 7 else {}
+            if key % 7:
+                value |= {"event_type": schemas.TASK_CREATED, "aggregate_id": key % 40}
             origin = {"topic": schemas.TASK_TOPIC, "msg_key": str(key)}
         else:
             value = builders.record(station_id, moment(), **_status(random))
@@ -249,3 +247,12 @@ def _event(random: Random, outbox_id: int) -> dict:
         created_at=created_at,
         published_at=random.choice([None] * 3 + [_later(created_at, random.random() - 0.2)]),
     )
+
+
+def _vans() -> list[dict]:
+    shift = {"shift_start": _END, "shift_end": _later(_END, 45)}
+    sizes = [(1, 8), (1, 25), (2, 20), (2, 0), (3, 9), (4, 9)]
+    return [
+        builders.van(van_id, depot_id, capacity=capacity, **shift)
+        for van_id, (depot_id, capacity) in enumerate(sizes)
+    ]

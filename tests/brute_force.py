@@ -112,5 +112,7 @@ def replay_events(events: list[tuple], capacity: int, bikes: int) -> tuple:
             refused.append((at, departed))
         else:
             bikes += -1 if departed else 1
-    counts = [sum(kind == side for _, kind in some) for some in (events, refused) for side in (1, 0)]
+    counts = [
+        sum(kind == side for _, kind in some) for some in (events, refused) for side in (1, 0)
+    ]
     return *counts, refused[0][0] if refused else None, bikes

@@ -252,7 +252,7 @@ def values_of(frame: DataFrame, column: str) -> list:
 
 @contextmanager
 def stopping_before(layout: Layout, after: int = 0) -> Iterator[None]:
-    """Let the job in the block die just as it is about to change a table, `after` so many changes."""
+    """Let the job in the block die instead of changing a table, `after` so many changes."""
     publish, publications = Table.publish, count()
 
     def publish_or_stop(table: Table, *args, **notes) -> None:

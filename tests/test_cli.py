@@ -59,7 +59,9 @@ def test_from_landed_files_to_a_stations_demand(run, data, tmp_path):
     month = "ingest-month --warehouse --data --lake --trip-files --year 2025 --month"
 
     assert run("verify-models --warehouse", status=1) == []
-    assert run("import-tables --warehouse --data")[0] == {"table": "trips", "stored": 1, "refused": 0}
+    assert run("import-tables --warehouse --data")[0] == {
+        "table": "trips", "stored": 1, "refused": 0
+    }
     assert run("build-mart --warehouse") == [{"rows": 2}]
     assert len(run("verify-models --warehouse")) == 16
     assert run(f"{month} 13", status=1) == []

@@ -3,7 +3,6 @@
 from random import Random
 from unittest.mock import patch
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,7 +72,9 @@ def test_tours_do_not_depend_on_how_many_stops_a_task_sees(spark, awkward_dir):
 
 def test_a_region_of_sixteen_thousand_stops_is_measured_once(spark):
     random = Random(1)
-    stops = [(str(n), n, 40 + random.random() / 5, -74 + random.random() / 5) for n in range(16_000)]
+    stops = [
+        (str(n), n, 40 + random.random() / 5, -74 + random.random() / 5) for n in range(16_000)
+    ]
     assessed = literal_rows(spark, stops, "station_id string, urgency int, lat double, lon double")
     region = {"place": place(), "risk": F.lit("empty"), "region_id": F.lit("all")}
     with patch.object(tours, "_walk_on", wraps=tours._walk_on) as passes:
@@ -89,7 +90,9 @@ def test_a_region_of_sixteen_thousand_stops_is_measured_once(spark):
 def places_of(data_dir: str) -> dict:
     """Where each current station and each depot is, by id."""
     stations = f"SELECT station_id AS id, lat, lon FROM ({plain_sql.statement('current_stations')})"
-    tables = [run_sql(sql, data_dir) for sql in (stations, "SELECT depot_id AS id, * FROM van_depots")]
+    tables = [
+        run_sql(sql, data_dir) for sql in (stations, "SELECT depot_id AS id, * FROM van_depots")
+    ]
     return {row["id"]: (row["lat"], row["lon"]) for table in tables for row in table.to_pylist()}
 
 
@@ -105,7 +108,9 @@ def test_every_bike_is_accounted_for_and_every_van_can_drive_its_route(spark, an
     assert plan.van_id.nunique() > 1
     for van_id, route in plan.sort_values("stop_no").groupby("van_id"):
         vehicle = fleet[van_id]
-        start, end = ((vehicle[at] - now).total_seconds() / 60 for at in ("shift_start", "shift_end"))
+        start, end = (
+            (vehicle[at] - now).total_seconds() / 60 for at in ("shift_start", "shift_end")
+        )
         assert list(route.stop_no) == list(range(len(route)))
         assert route.outcome.iloc[0] == route.outcome.iloc[-1] == "at_depot"
         stops = [places[station_id or vehicle["depot_id"]] for station_id in route.station_id]
@@ -124,7 +129,9 @@ def test_every_bike_is_accounted_for_and_every_van_can_drive_its_route(spark, an
 def test_routes_drive_far_less_than_a_round_trip_for_each_visit(spark, sample_dir):
     plan, places = queries.van_route_plan(spark, sample_dir).toPandas(), places_of(sample_dir)
     visits = plan[plan.outcome.isin(["on_time", "late"])]
-    ways = [metres(places[visit.depot_id], places[visit.station_id]) for visit in visits.itertuples()]
+    ways = [
+        metres(places[visit.depot_id], places[visit.station_id]) for visit in visits.itertuples()
+    ]
     assert plan.leg_metres.sum() < 0.7 * 2 * sum(ways)
     assert visits.task_id.nunique() > 0.8 * plan.task_id.nunique()
 
@@ -179,7 +186,9 @@ def replayed_one_by_one(data_dir: str) -> list[tuple]:
 
 
 def test_the_replay_equals_taking_each_event_in_turn(spark, sample_dir):
-    assert rows_of(queries.no_rebalancing_replay(spark, sample_dir)) == replayed_one_by_one(sample_dir)
+    assert rows_of(queries.no_rebalancing_replay(spark, sample_dir)) == replayed_one_by_one(
+        sample_dir
+    )
 
 
 def test_the_replay_does_not_depend_on_its_stretches(as_if_large, awkward_dir):
@@ -198,6 +207,8 @@ def test_a_self_sufficient_stock_gets_through_nine_days_in_ten(spark, sample_dir
         for at, departed in events[numbers[target.station_id]]:
             if (at.weekday() >= 5) == target.weekend:
                 days.setdefault(at.date(), []).append((at, departed))
-        replays = [replay_events(day, target.capacity, target.opening_bikes) for day in days.values()]
+        replays = [
+            replay_events(day, target.capacity, target.opening_bikes) for day in days.values()
+        ]
         share = sum(first_refusal is None for *_, first_refusal, _ in replays) / len(days)
         assert share == pytest.approx(target.covered_share) and share >= 0.9

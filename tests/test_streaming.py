@@ -306,7 +306,8 @@ def test_a_silence_is_raised_once_the_log_has_moved_past_it(data, warehouse):
 
 def test_a_feed_that_runs_days_ahead_hides_no_poll_of_another(data, warehouse):
     ahead = poll(9, [], feed_id=2, polled_at=minute(3 * 24 * 60))
-    for polls in ([poll(1, []), ahead], [poll(2, [], http_status=503)], [poll(3, []), poll(4, "{")]):
+    failed, cut_off = poll(2, [], http_status=503), poll(4, "{")
+    for polls in ([poll(1, []), ahead], [failed], [poll(3, []), cut_off]):
         watch_feeds(warehouse, data.add(status_polls=polls).stream("status_polls"))
     forget_last_commit(warehouse, "feed_health")
     watch_feeds(warehouse, data.stream("status_polls"))
@@ -316,7 +317,8 @@ def test_a_feed_that_runs_days_ahead_hides_no_poll_of_another(data, warehouse):
 
 def test_silence_alerts_do_not_depend_on_the_order_in_which_messages_land(data, warehouse):
     random = Random(5)
-    sent = [message(second, None, msg_key=random.choice("abc")) for second in random.sample(range(20_000), 50)]
+    seconds = random.sample(range(20_000), 50)
+    sent = [message(second, None, msg_key=random.choice("abc")) for second in seconds]
     sent.insert(25, message(10**8, None, msg_key="far ahead"))
     for number, landed in enumerate(batched(sent, 12)):
         data.add(topic_messages=landed)

@@ -139,7 +139,7 @@ def test_a_running_relay_picks_up_new_events(data, warehouse):
     assert [next(cycles).published, next(cycles).published] == [1, 0]
 
 
-def test_batches_append_their_acknowledgements_and_a_sweep_rewrites_the_outbox_once(data, warehouse):
+def test_a_sweep_of_many_batches_rewrites_the_outbox_once(data, warehouse):
     data.add(outbox=[event(number) for number in range(500)]).copy_into(warehouse, OUTBOX)
     sink, stage, written = UnreliableSink({}), Table.stage, []
 
@@ -179,7 +179,9 @@ def test_a_confirmed_task_completes_and_its_station_can_be_proposed_again(data,
     history, topic = StoredSnapshots(warehouse), FolderLog(warehouse.spark, warehouse.path("topic"))
 
     def hear(*reports: tuple[int, int]) -> list[tuple]:
-        sent = [message(60 * at, record("a", minute(at), bikes, 8 - bikes)) for at, bikes in reports]
+        sent = [
+            message(60 * at, record("a", minute(at), bikes, 8 - bikes)) for at, bikes in reports
+        ]
         both = data.add(topic_messages=sent).stream("topic_messages").union(topic.stream())
         ingest_status(warehouse, both, [task_completions(warehouse)])
         return rows_of(warehouse.read(TASKS), "id", "status", "completed_at")

@@ -70,7 +70,9 @@ def both_forms(spark, data, tmp_path):
 def test_a_header_must_have_exactly_the_expected_cells(both_forms):
     quoted = ",".join(f'"{name}"' for name in CSV_COLUMNS)
     headers = [quoted, f"{HEADER},bike_id", f"{HEADER},", HEADER + "," * 21_000, f" {HEADER}"]
-    lines = [row for n, text in enumerate(headers) for row in csv_file(1, name=f"{n}.csv", header=text)]
+    lines = [
+        row for n, text in enumerate(headers) for row in csv_file(1, name=f"{n}.csv", header=text)
+    ]
     for archives in both_forms(lines):
         assert [header_ok for _, header_ok in rows_of(archives.headers())] == [True] + [False] * 4
 
