@@ -9,10 +9,10 @@ from kickstand.llm.steps import store, store_measured, summarize
 def least_reachable(links: DataFrame) -> DataFrame:
     """For links given as two id columns: each `doc_id` and the least id it reaches, `component`.
 
-    Ids that reach no smaller one are left out. Large-star and small-star steps alternate until every
-    component is a star around its least id, which takes O(log² n) steps at worst (Kiveris et al.,
-    "Connected components in MapReduce and beyond", 2014). Each step is an aggregate and a salted
-    join, so a node's neighbours never meet in one task.
+    Ids that reach no smaller one are left out. Large-star and small-star steps alternate until
+    every component is a star around its least id, which takes O(log² n) steps at worst (Kiveris et
+    al., "Connected components in MapReduce and beyond", 2014). Each step is an aggregate and a
+    salted join, so a node's neighbours never meet in one task.
     """
     one, other = links.columns
     downward = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("end"))

@@ -65,16 +65,19 @@ def language_of(text: Column | str, model: LanguageModel) -> Column:
     - `lang`: the language with the greatest expected share of the words, the first by name on a
       tie; `und` if the text is null or has no letter.
     - `score`: that share, 0 for `und`.
-    - `confidence`: the mean probability of each word's likeliest language. Unlike the score, it stays
-      high for a text that switches between known languages.
+    - `confidence`: the mean probability of each word's likeliest language. Unlike the score, it
+      stays high for a text that switches between known languages.
     - `stretches`: runs of words with the same likeliest `lang`, from `start` up to but excluding
-      `end`. Words lie between ASCII white space and count from 0; those without a letter get no label.
+      `end`. Words lie between ASCII white space and count from 0; those without a letter get no
+      label.
     """
     slice_bytes = 8 * T.SLICE_BYTES // max(len(model.languages), 4)
     return T.sliced_udf(partial(_verdicts, model=model), _VERDICT, slice_bytes)(T.whole_text(text))
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_confidence: float = 0.7) -> DataFrame:
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_confidence: float = 0.7
+) -> DataFrame:
     """The rows of `docs`, unchanged, whose words are in known languages with enough confidence.
 
     Null texts and texts without a letter go. Code-switched texts stay.
@@ -107,7 +110,7 @@ def _sample_passages(labelled: DataFrame, documents: int, passages: int) -> pa.T
 
 
 def _lettered_words(texts: pa.Array) -> tuple[T.Words, np.ndarray]:
-    """The words that have a letter, as their lower-cased letters, and each one's number in its text."""
+    """The words that have a letter, as their lower-cased letters, and their numbers."""
     words = T.split_words(texts)
     spelled = pc.utf8_lower(words.vocabulary)
     mixed = pc.invert(pc.utf8_is_alpha(spelled))
@@ -138,12 +141,14 @@ def _code_switched(passages: T.Words, labels: np.ndarray) -> Iterator[tuple[T.Wo
         spliced = passages.codes[T.ranges(passages.bounds[drawn], sizes)]
         used, codes = np.unique(spliced, return_inverse=True)
         bounds = T.bounds_of(sizes)[::_PASSAGES_PER_TEXT]
-        yield T.Words(passages.vocabulary.take(used), codes, bounds), np.repeat(labels[drawn], sizes)
+        texts = T.Words(passages.vocabulary.take(used), codes, bounds)
+        yield texts, np.repeat(labels[drawn], sizes)
 
 
 def _verdicts(texts: pa.Array, model: LanguageModel) -> pa.Array:
     words, numbers = _lettered_words(texts)
-    marginals, rows, sizes = model.field.marginals(words), T.owners(words.bounds), np.diff(words.bounds)
+    marginals = model.field.marginals(words)
+    rows, sizes = T.owners(words.bounds), np.diff(words.bounds)
 
     def mean(values: np.ndarray) -> np.ndarray:
         return (np.bincount(rows, values, len(texts)) / np.maximum(sizes, 1)).round(6)

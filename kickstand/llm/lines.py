@@ -11,34 +11,43 @@ from pyspark.sql import functions as F
 from kickstand.llm.steps import broadcast_if_small, store, store_measured, summarize
 from kickstand.llm.texts import whole_text
 from kickstand.operators.frames import evaluate_once
+from kickstand.scratch import keeping_last_step
 
 _PADDING = " \t\v\f\r"
 _BYTES_PER_ROW = 128
 
 
 def remove_repeated_lines(docs: DataFrame, min_run: int = 3) -> DataFrame:
-    """One row per row of `docs`: `doc_id`, `n_lines`, the numbers of those `removed`, the `text` left.
+    """One row per row of `docs`: `doc_id`, `n_lines`, the lines `removed` and the `text` left.
 
-    A line goes if it lies in a run of at least `min_run` lines that also begins at an earlier place:
-    in a document with a smaller id, or higher up in the same one. Runs are judged on the input.
-    Lines end at line feeds, are numbered from 0, and are compared by a 64-bit hash without their
-    outer white space. Blank lines neither count nor break a run, and always stay.
+    A line goes if it lies in a run of at least `min_run` lines that also begins at an earlier
+    place: in a document with a smaller id, or higher up in the same one. Runs are judged on the
+    input. Lines end at line feeds, are numbered from 0, and are compared by a 64-bit hash without
+    their outer white space. Blank lines neither count nor break a run, and always stay.
 
     A null text is one blank line. Repeated rows are the same place, so they get the same answer.
     Rows without an id have no place; they take no part and stay whole.
     """
+    if min_run < 1:
+        raise ValueError("a run has at least one line")
     texts = docs.select("doc_id", whole_text().alias("text"))
     # The hash tells apart different texts that share an id.
     texts = texts.withColumn("version", F.xxhash64("text"))
-    selected = store(_winnow(texts.where(F.col("doc_id").isNotNull()), min_run))
-    matched = summarize(selected, "fingerprint", having="members > 1").attach(selected, "semi")
-    later = _later_runs(store(_extend(matched, min_run)))
-    per_text = later.groupBy("doc_id", "version").agg(F.collect_set("number").alias("removed"))
-    removals, measured = store_measured(per_text, size=F.sum(_BYTES_PER_ROW + 4 * F.size("removed")))
+    with keeping_last_step(docs.sparkSession):
+        found = _removals(texts.where(F.col("doc_id").isNotNull()), min_run)
+        size = F.sum(_BYTES_PER_ROW + 4 * F.size("removed"))
+        removals, measured = store_measured(found, size=size)
     removals = broadcast_if_small(removals, measured["size"] or 0)
     return _delete(texts.join(removals, ["doc_id", "version"], "left"))
 
 
+def _removals(texts: DataFrame, min_run: int) -> DataFrame:
+    selected = store(_winnow(texts, min_run))
+    matched = summarize(selected, "fingerprint", having="members > 1").attach(selected, "semi")
+    later = _later_runs(store(_extend(matched, min_run)))
+    return later.groupBy("doc_id", "version").agg(F.collect_set("number").alias("removed"))
+
+
 def _winnow(texts: DataFrame, window: int) -> DataFrame:
     """Each selected `fingerprint` with its `context`: the lines that share a window with it."""
 

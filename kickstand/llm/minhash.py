@@ -24,6 +24,7 @@ from kickstand.llm import texts as T
 from kickstand.llm.components import least_reachable, with_component
 from kickstand.llm.set_similarity import confirmed, possible_bridges
 from kickstand.llm.steps import keep_documents, select_documents, store, store_measured, summarize
+from kickstand.scratch import keeping_last_step
 
 # Each gives a band two values, its minimum and its maximum.
 PERMUTATIONS_PER_BAND = 3
@@ -57,9 +58,10 @@ def near_duplicates(
     sets = summarize(
         sketches.where(linkable), "digest", doc_id=F.min("doc_id"), buckets=F.first("buckets")
     )
-    collisions = _collisions(sets.table)
-    components = _link(collisions, _full_sets(texts, collisions, shingle_words), percent)
-    labels = with_component(sets.table, components).select("digest", "component")
+    with keeping_last_step(docs.sparkSession):
+        collisions = _collisions(sets.table)
+        components = _link(collisions, _full_sets(texts, collisions, shingle_words), percent)
+        labels = store(with_component(sets.table, components).select("digest", "component"))
     linked = sets.attach(sketches.where(linkable), partners=labels)
     alone = sketches.where(~linkable).withColumn("component", F.col("doc_id"))
     return linked.unionByName(alone).select(

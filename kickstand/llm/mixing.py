@@ -68,7 +68,9 @@ def mixing_rates(
     return rated.select("row.doc_id", "source", "n_tokens", "posterior", "rate", "copies")
 
 
-def mix(docs: DataFrame, classifier: DomainClassifier, targets: Targets, seed: int = 0) -> DataFrame:
+def mix(
+    docs: DataFrame, classifier: DomainClassifier, targets: Targets, seed: int = 0
+) -> DataFrame:
     """Every row of `docs`, unchanged, as often as `mixing_rates` says. No text is shuffled."""
     rated = _rated(docs, F.struct("*"), classifier, targets, seed)
     return rated.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
@@ -107,8 +109,9 @@ class _Fit:
     """Projected gradient descent on all documents' rates.
 
     A document's gradient is its memberships times a short vector. So the rates are a column
-    expression that grows by one clipped step at a time, and a step costs one aggregation that brings
-    back a row per source. Vectors list the domains and then the sources, as shares of all tokens.
+    expression that grows by one clipped step at a time, and a step costs one aggregation that
+    brings back a row per source. Vectors list the domains and then the sources, as shares of all
+    tokens.
     """
 
     def __init__(self, scored: DataFrame, domains: list[str], sources: list[str | None]):
@@ -163,7 +166,7 @@ class _Fit:
         return F.greatest(F.lit(0.0), F.least(F.lit(float(max_rate)), rate - gradient))
 
     def _measure(self, rate: Column, earlier: Column) -> tuple[np.ndarray, float]:
-        """The totals that the rates reach, and their mean squared distance from the earlier ones."""
+        """The totals that the rates reach, and their mean squared distance from earlier ones."""
         expected = [rate * share for share in self.posterior]
         sums = self._token_sums(F.pow(rate - earlier, 2), rate, *expected) / self.tokens
         return np.concatenate([sums[:, 2:].sum(axis=0), sums[:, 1]]), sums[:, 0].sum()

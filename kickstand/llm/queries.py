@@ -64,7 +64,9 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 50-word windows that an earlier one has."""
     cleaned = remove_repeated_passages(read_documents(spark, data_dir))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    return cleaned.select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
+    )
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

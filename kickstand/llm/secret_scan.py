@@ -87,8 +87,9 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
     The base kinds carry no checksum and count by length: values of six or more characters assigned
     to a telling name, access key ids of twenty, and lower-case hex of twenty-four. Tokens with an
-    embedded CRC-32 and wallet keys count only if their checksum holds, JSON web tokens only if their
-    header decodes, and private keys only as a whole block. Spans of different kinds may overlap.
+    embedded CRC-32 and wallet keys count only if their checksum holds, JSON web tokens only if
+    their header decodes, and private keys only as a whole block. Spans of different kinds may
+    overlap.
 
     A null or empty text has no spans. Null and repeated ids pass through.
     """

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kickstand.llm.steps import store, summarize
+from kickstand.operators.skew import join_many_to_many
 
 
 def confirmed(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -35,18 +36,22 @@ def possible_bridges(sets: DataFrame, percent: int) -> DataFrame:
         .select(*prefixes.columns)
     )
     others = hopeful.toDF("shingle", "other_id", "other_component", "other_size", "other_left")
-    parties = others.groupBy("shingle", "other_component").agg(
-        F.min("other_size").alias("other_size"), F.max("other_left").alias("other_left")
+    parties = summarize(
+        others,
+        "shingle",
+        "other_component",
+        other_size=F.min("other_size"),
+        other_left=F.max("other_left"),
     )
     could_match = _suffices(
         F.least("left", "other_left"), F.col("size"), F.col("other_size"), percent
     )
     visits = (
-        contested.attach(hopeful, partners=parties)
+        join_many_to_many(hopeful, parties.table, ["shingle"])
         .where((F.col("component") > F.col("other_component")) & could_match)
-        .drop("other_size", "other_left")
+        .select(*hopeful.columns, "other_component")
     )
-    met = visits.join(others, ["shingle", "other_component"]).where(could_match)
+    met = join_many_to_many(others, store(visits), parties.keys).where(could_match)
     return met.select("doc_id", "other_id")
 
 

@@ -18,6 +18,7 @@ from kickstand.llm import texts as T
 from kickstand.llm.components import least_reachable, with_component
 from kickstand.llm.steps import Groups, store, summarize
 from kickstand.operators.frames import literal_rows
+from kickstand.scratch import keeping_last_step
 
 BITS = 64
 
@@ -61,9 +62,10 @@ def near_classes(fingerprints: DataFrame, radius: int = 3, bucket_size: int = 25
     """
     distinct = _distinct(fingerprints)
     link = T.sliced_udf(partial(_spanning_links, radius=radius), _LINKS, 1 << 14)
-    links = _buckets(distinct.table, radius, bucket_size).select(link("bucket").alias("links"))
-    components = least_reachable(links.select(F.inline("links")))
-    classes = with_component(distinct.table, components).select("fingerprint", "component")
+    with keeping_last_step(fingerprints.sparkSession):
+        links = _buckets(distinct.table, radius, bucket_size).select(link("bucket").alias("links"))
+        labelled = with_component(distinct.table, least_reachable(links.select(F.inline("links"))))
+        classes = store(labelled.select("fingerprint", "component"))
 
     rows = fingerprints.drop("class_id").select("doc_id", "fingerprint", F.struct("*").alias("row"))
     placed = distinct.attach(rows.where(_complete()), partners=classes)
@@ -134,7 +136,7 @@ def _fingerprints(texts: pa.Array) -> pa.Array:
 
 
 def _compare(buckets: pa.Array, radius: int) -> tuple[np.ndarray, ...]:
-    """The places, among all members, of the pairs within a bucket and the radius, and the distance."""
+    """Each bucket's pairs within the radius: their places among all members, and distance."""
     values = buckets.flatten().field("fingerprint").to_numpy().view(np.uint64)
     bounds = T.bounds_of(buckets.value_lengths())
     places = np.arange(len(values))

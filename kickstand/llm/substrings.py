@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from kickstand.llm import texts as T
 from kickstand.llm.steps import Groups, select_documents, store, store_measured, summarize
+from kickstand.scratch import keeping_last_step
 
 _SPAN = "struct<start:int, length:int, source_id:long, source_start:int>"
 
@@ -32,8 +33,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     """One row per row of `docs`: `doc_id`, `n_words`, `n_removed`, the `spans` and the `text` left.
 
     A word goes if it lies in `window` consecutive words that also stand in a document with a
-    smaller id. Windows are judged on the input, and repeats within one document stay. Words are runs
-    of characters other than ASCII white space; those left are joined by single spaces. Spans
+    smaller id. Windows are judged on the input, and repeats within one document stay. Words are
+    runs of characters other than ASCII white space; those left are joined by single spaces. Spans
     (`start`, `length`, `source_id`, `source_start`) count words from 0 and may overlap.
 
     A null text has no words. Rows that share an id take nothing from each other, and repeated rows
@@ -42,7 +43,17 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     if window < 1:
         raise ValueError("a window has at least one word")
     texts = docs.select(F.col("doc_id").cast("long"), T.whole_text().alias("text"))
-    suspects = _suspects(texts.where(F.col("doc_id").isNotNull()), window)
+    with keeping_last_step(docs.sparkSession):
+        claims = store(_claims(texts.where(F.col("doc_id").isNotNull()), window))
+    cut = T.sliced_udf(_cut, f"n_words long, n_removed long, spans array<{_SPAN}>, text string")
+    result = cut("text", F.coalesce("claims", F.array())).alias("result")
+    claimed = texts.join(claims, "doc_id", "left")
+    return claimed.select("doc_id", result).select("doc_id", "result.*")
+
+
+def _claims(texts: DataFrame, window: int) -> DataFrame:
+    """Per `doc_id`, the spans that the graph takes for repeats, each with its source's `digest`."""
+    suspects = _suspects(texts, window)
     walks = suspects.mapInArrow(
         partial(_walks, window=window), "edge long, follower long, doc_id long, start int"
     )
@@ -50,15 +61,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     paths = store(_with_source_digests(_compact(edges.table, window), suspects))
     later = edges.attach(walks.drop("follower"), partners=paths).where("doc_id > source_id")
     span = F.struct("start", "length", "source_id", "source_start", "digest")
-    claims = store(later.groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("claims")))
-
-    cut = T.sliced_udf(_cut, f"n_words long, n_removed long, spans array<{_SPAN}>, text string")
-    result = cut("text", F.coalesce("claims", F.array())).alias("result")
-    return texts.join(claims, "doc_id", "left").select("doc_id", result).select("doc_id", "result.*")
+    return later.groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("claims"))
 
 
 def _suspects(texts: DataFrame, window: int) -> DataFrame:
-    """The texts that may share a k-mer, with the `regions` (`start`, `count`) where it may begin."""
+    """The texts that may share a k-mer, with the `regions` (`start`, `count`) in question."""
     segment = T.sliced_udf(
         partial(_segments, window=window), "array<struct<minimizer:long, start:int, count:int>>"
     )
@@ -76,7 +83,7 @@ def _suspects(texts: DataFrame, window: int) -> DataFrame:
 
 
 def _repeated_edges(walks: DataFrame) -> Groups:
-    """Edges of several documents, with their `first` walk and the `follower` that all walks share."""
+    """Edges of several documents, with their `first` walk and any `follower` that all share."""
     return summarize(
         walks,
         "edge",
@@ -98,7 +105,8 @@ def _compact(edges: DataFrame, window: int) -> DataFrame:
     exits = edges.select(
         F.coalesce("follower", dead_end).alias("edge"), "members", F.col("first").alias("closes")
     )
-    loose = entries.join(exits, ["edge", "members"], "full").where("opens IS NULL OR closes IS NULL")
+    joined = entries.join(exits, ["edge", "members"], "full")
+    loose = joined.where("opens IS NULL OR closes IS NULL")
     ends = loose.select("edge", "closes", F.inline(F.array(F.coalesce("opens", "closes"))))
     along_source = Window.partitionBy("source_id").orderBy("start", F.col("closes").isNotNull())
     length = F.lead("start").over(along_source) - F.col("start") + window

@@ -64,7 +64,9 @@ def least_linked(ids: Iterable[int], links: Sequence[tuple[int, int]]) -> dict[i
 
 def assert_matches_its_sql(query, spark: SparkSession, data_dir: str) -> None:
     with duckdb.connect() as connection:
-        connection.register("documents", spark.read.parquet(f"{data_dir}/documents.parquet").toArrow())
+        connection.register(
+            "documents", spark.read.parquet(f"{data_dir}/documents.parquet").toArrow()
+        )
         expected = connection.sql(plain_sql.statement(query.__name__)).to_arrow_table()
     assert_same_rows(query(spark, data_dir).toArrow(), expected)
 

@@ -12,7 +12,9 @@ from tests.llm.corpora import ODD_TEXTS, assert_matches_its_sql, documents, lowe
 
 def by_comparing_texts(rows, choose):
     for doc_id, text in rows:
-        equal = [i for i, other in rows if i is not None and lower_ascii(other) == lower_ascii(text)]
+        equal = [
+            i for i, other in rows if i is not None and lower_ascii(other) == lower_ascii(text)
+        ]
         keep_id, size = (None, 1) if doc_id is None else (choose(equal), len(equal))
         digest = hashlib.sha256(lower_ascii(text).encode()).digest()
         yield doc_id, keep_id, size, doc_id == keep_id, digest
@@ -52,7 +54,9 @@ def test_entries_with_one_digest_but_different_checksums_do_not_merge():
 @pytest.mark.parametrize("broadcast_limit", [0, steps.MAX_BROADCAST_BYTES])
 def test_dropping_keeps_one_whole_row_of_each_group(as_if_large, monkeypatch, broadcast_limit):
     monkeypatch.setattr(steps, "MAX_BROADCAST_BYTES", broadcast_limit)
-    rows = [("x", 1, "a"), ("w", 1, "a"), ("y", 2, "A"), (None, 3, None), ("z", 4, ""), ("n", None, "a")]
+    rows = [
+        ("x", 1, "a"), ("w", 1, "a"), ("y", 2, "A"), (None, 3, None), ("z", 4, ""), ("n", None, "a")
+    ]
     docs = documents(as_if_large, rows, "source string, doc_id long, text string")
     kept = drop_exact_duplicates(docs)
     assert kept.columns == docs.columns

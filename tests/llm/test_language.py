@@ -31,9 +31,10 @@ def verdicts(spark, model, corpus):
 
 def path_weights(potentials, moves):
     """The weight of every labelling of one text."""
+    words = range(potentials.shape[1])
     return {
-        path: np.prod(potentials[path, range(len(path))]) * np.prod([moves[m] for m in pairwise(path)])
-        for path in product(range(len(moves)), repeat=potentials.shape[1])
+        path: potentials[path, words].prod() * np.prod([moves[move] for move in pairwise(path)])
+        for path in product(range(len(moves)), repeat=len(words))
     }
 
 

@@ -54,7 +54,9 @@ def test_drifting_families_around_the_threshold_equal_brute_force(as_if_large):
         parent = chance.choice(families)
         places = chance.sample(range(len(parent)), chance.randrange(4))
         families.append(edited(parent, *places, mark=mark))
-    corpus = [*map(" ".join, families), *ODD_TEXTS, "One two", "one\nTWO", "a " * 9, "a " * 5, "a a"]
+    corpus = [
+        *map(" ".join, families), *ODD_TEXTS, "One two", "one\nTWO", "a " * 9, "a " * 5, "a a"
+    ]
     chance.shuffle(corpus)
     result = near_duplicates(documents(as_if_large, enumerate(corpus)), percent=85)
     assert rows_of(result) == by_comparing_all_pairs(corpus, 85)

@@ -81,7 +81,9 @@ def test_the_classifier_is_right_on_documents_it_has_not_seen(spark, sample_dir,
     labels = read_domain_labels(spark, sample_dir)
     classifier = train_domain_classifier(sample_docs, labels.where("doc_id % 4 > 0"))
     unseen = sample_docs.join(labels.where("doc_id % 4 = 0"), "doc_id")
-    rows = classifier.with_posterior(unseen.select("domain", tokens_of("text").alias("tokens"))).collect()
+    rows = classifier.with_posterior(
+        unseen.select("domain", tokens_of("text").alias("tokens"))
+    ).collect()
     right = [classifier.domains[np.argmax(row.posterior)] == row.domain for row in rows]
     assert np.mean(right) > 0.85 > np.mean([row.domain == "prose" for row in rows])
 

@@ -32,7 +32,9 @@ def jumbles(library):
     """Random pieces glued together, with runs that tie and characters that need the fallback."""
     chance = random.Random(6)
     pieces = [library.id_to_piece(number).replace("▁", " ") for number in range(259, 32000)]
-    odd = [" ", "  ", " " * 19, "\n", "\t", "=" * 21, "aaaaa", "🦩", "ᚠ", "<s>", "<0x41>", "▁", "2025"]
+    odd = [
+        " ", "  ", " " * 19, "\n", "\t", "=" * 21, "aaaaa", "🦩", "ᚠ", "<s>", "<0x41>", "▁", "2025"
+    ]
     parts = [pieces, pieces[:500], odd]
     return [
         "".join(chance.choice(chance.choice(parts)) for _ in range(chance.randrange(30)))
@@ -41,7 +43,8 @@ def jumbles(library):
 
 
 def encoded(spark, model, corpus):
-    return [ids for (ids,) in documents(spark, enumerate(corpus)).select(encode("text", model)).collect()]
+    rows = documents(spark, enumerate(corpus)).select(encode("text", model)).collect()
+    return [ids for (ids,) in rows]
 
 
 def test_the_query_gives_the_ids_of_the_library_and_decodes_them(

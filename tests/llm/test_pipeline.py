@@ -22,7 +22,9 @@ def stages(spark, sample_dir, sample_docs):
 
 
 def texts_by_id(docs):
-    return dict(docs.where("doc_id IS NOT NULL").select("doc_id", "text").orderBy("doc_id").collect())
+    return dict(
+        docs.where("doc_id IS NOT NULL").select("doc_id", "text").orderBy("doc_id").collect()
+    )
 
 
 def test_all_stages_but_the_last_return_rows_of_their_input(stages):

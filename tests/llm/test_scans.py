@@ -46,7 +46,8 @@ SECRETS = {
 }
 PERSONAL_PARTS = [
     *"@@..--  +()_%\néİ٣",
-    *("a", "Z", "x.org", "0", "1", "25", "256", "0007", "1.2.", "+1 ", "555", "4111 1111", "11111111"),
+    *("a", "Z", "x.org", "0", "1", "25", "256", "0007", "1.2."),
+    *("+1 ", "555", "4111 1111", "11111111"),
 ]
 SECRET_PARTS = [
     *"==::  \"'\n-éİſK",
@@ -72,7 +73,8 @@ def found_in(spark, find, texts):
 
 
 def written_in(number, alphabet, width):
-    return "".join(alphabet[number // len(alphabet) ** at % len(alphabet)] for at in range(width))[::-1]
+    base = len(alphabet)
+    return "".join(alphabet[number // base**at % base] for at in reversed(range(width)))
 
 
 @pytest.mark.parametrize(

@@ -79,7 +79,9 @@ def test_colliding_hashes_remove_nothing_that_is_not_a_repeat(spark, monkeypatch
 
 
 def test_null_and_repeated_ids_and_an_empty_table(spark):
-    rows = [(1, "a b c d"), (1, "a b c d"), (2, "x b c d"), (2, "x b c d"), (2, "q r s t"), (2, "q")]
+    rows = [
+        (1, "a b c d"), (1, "a b c d"), (2, "x b c d"), (2, "x b c d"), (2, "q r s t"), (2, "q")
+    ]
     result = remove_repeated_passages(documents(spark, [*rows, (None, "a b  c")]), window=3)
     assert rows_of(result, *COLUMNS) == {
         (1, 4, 0, "a b c d"): 2,
