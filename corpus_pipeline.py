@@ -5,6 +5,8 @@ but the last return the columns they were given, whatever those are called. An e
 empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kickstand.llm import pieces
@@ -15,6 +17,8 @@ from kickstand.llm.language import keep_identified, train_language_model
 from kickstand.llm.minhash import drop_near_duplicates
 from kickstand.llm.mixing import mix
 from kickstand.llm.steps import store
+from kickstand.scratch import keeping_last_step
+from kickstand.session import build_session
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,5 +71,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`, writing each result to the shared folder as Parquet."""
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        with keeping_last_step(spark):
+            docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("--data", required=True, help="folder with documents and labels as Parquet")
+    parser.add_argument("--output", required=True, help="new folder for the token ids")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
