@@ -98,10 +98,9 @@ def _replace_rides(trips: Table, rides: DataFrame) -> tuple[int, int]:
         weeks = index.weeks_of(rides).union(rides.select(TRIPS.partition_value())).distinct()
         stored = trips.read(week for (week,) in weeks.collect())
         outgoing = stored.join(rides, "ride_id", "left_semi").withColumn("loaded", F.lit(False))
+        months = [month_start(time).cast("string") for time in ("started_at", "ended_at")]
         effects = outgoing.unionByName(rides.withColumn("loaded", F.lit(True))).agg(
-            F.count_if("loaded"),
-            F.count_if(~F.col("loaded")),
-            *(F.collect_set(month_start(time).cast("string")) for time in ("started_at", "ended_at")),
+            F.count_if("loaded"), F.count_if(~F.col("loaded")), *map(F.collect_set, months)
         )
         (loaded, deleted, starts, ends), staged, _ = concurrently(
             trips.spark,
