@@ -15,8 +15,11 @@ from kickstand.llm.transducer import Transducer, compile_model
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-# Once the words and paths that a task remembers exceed this, it keeps only those of the latest texts.
+# Once the words and paths that a task remembers exceed this, it keeps only those of the latest
+# texts.
 _MAX_KNOWN_BYTES = 32 << 20
+# The more words are solved together, the longer are the prefixes that they share.
+_SLICE_BYTES = 6 * T.SLICE_BYTES
 _IDS = pa.list_(pa.int32())
 
 
@@ -27,7 +30,7 @@ def load_model(path: str | None = None) -> Transducer:
 
 def encode(text: Column | str, model: Transducer) -> Column:
     """The ids that SentencePiece gives a text, without start or end marks; none if it is null."""
-    return T.sliced_udf(_Encoder(model), "array<int>", 8 * T.SLICE_BYTES)(T.whole_text(text))
+    return T.sliced_udf(_Encoder(model), "array<int>", _SLICE_BYTES)(T.whole_text(text))
 
 
 def decode(ids: Column | str, model: Transducer) -> Column:
@@ -43,17 +46,21 @@ def tokenize(docs: DataFrame, model: Transducer) -> DataFrame:
     """One row per row of `docs`: `doc_id`, `piece_ids`, `n_pieces` and `round_trip`.
 
     `round_trip` tells whether decoding gives the text back. It does unless the normaliser changed
-    it: as in SentencePiece, a literal U+2581 comes back as a space. A null text counts as empty, and
-    null and repeated ids pass through.
+    it: as in SentencePiece, a literal U+2581 comes back as a space. A null text counts as empty,
+    and null and repeated ids pass through.
     """
-    encoded = docs.select(
-        "doc_id", F.sha2(T.whole_text(), 256).alias("digest"), encode("text", model).alias("ids")
-    )
-    return encoded.select(
+    encoder = _Encoder(model)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = encoder(texts)
+        return T.as_structs(ids=ids, round_trip=pc.equal(_decode(ids, model), texts))
+
+    coded = T.sliced_udf(there_and_back, "ids array<int>, round_trip boolean", _SLICE_BYTES)
+    return docs.select("doc_id", coded(T.whole_text()).alias("coded")).select(
         "doc_id",
-        F.col("ids").alias("piece_ids"),
-        F.size("ids").cast("long").alias("n_pieces"),
-        (F.sha2(decode("ids", model), 256) == F.col("digest")).alias("round_trip"),
+        F.col("coded.ids").alias("piece_ids"),
+        F.size("coded.ids").cast("long").alias("n_pieces"),
+        "coded.round_trip",
     )
 
 
@@ -91,7 +98,9 @@ def _spaced_words(texts: pa.Array) -> T.Words:
     words = pa.LargeStringArray.from_buffers(
         len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(content)
     ).dictionary_encode()
-    return T.Words(words.dictionary, words.indices.to_numpy(), np.searchsorted(offsets, text_bounds))
+    return T.Words(
+        words.dictionary, words.indices.to_numpy(), np.searchsorted(offsets, text_bounds)
+    )
 
 
 def _decode(lists: pa.Array, model: Transducer) -> pa.Array:

@@ -8,12 +8,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # The text that a kernel sees at once. Its working arrays take some twenty times as much.
 SLICE_BYTES = 1 << 20
 
+# The executor and its Python worker each hold several copies of a batch outside the heap.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 # Odd multipliers with well spread bits, from the SplitMix64 generator.
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _STIR = np.uint64(0xBF58476D1CE4E5B9)
@@ -35,14 +38,20 @@ def sliced_udf(
     """A column function that calls `kernel` on slices of its Arrow arguments.
 
     The first argument, texts or lists, sizes the slices; a row is never cut. The kernel is copied
-    to each task, so it may keep a cache.
+    to each task, so it may keep a cache. Unless the session has a bound of its own for Arrow
+    batches, it gets one that suits long texts.
     """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
 
     def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
             columns = batch if isinstance(batch, tuple) else (batch,)
             for rows in slices(columns[0], slice_bytes):
                 yield kernel(*(column[rows] for column in columns))
+        # The worker outlives the task.
+        pa.default_memory_pool().release_unused()
 
     # The mark only keeps the optimizer from copying the call into every filter that reads it.
     return F.arrow_udf(run, returns).asNondeterministic()

@@ -5,15 +5,17 @@ piece's characters, writes its id and returns to the root. The fallback reads a
 piece and writes its UTF-8 bytes. Weights are tropical: they add up along a path, the least total
 wins, and infinity closes an arc.
 
-For a unigram model an arc weighs minus its piece's score. A BPE model's scores are only merge ranks,
-and no weights on single pieces reproduce it. But a sequence is the BPE segmentation exactly if each
-two neighbours are the segmentation of their own text (Berglund and van der Merwe, "Formalizing BPE
-tokenization", 2023). So the state remembers the last piece, and an arc weighs 1 if its piece may
-follow that one and infinity otherwise. These weights are worked out when first needed.
+For a unigram model an arc weighs minus its piece's score. A BPE model's scores are only merge
+ranks, and no weights on single pieces reproduce it. But a sequence is the BPE segmentation exactly
+if each two neighbours are the segmentation of their own text (Berglund and van der Merwe,
+"Formalizing BPE tokenization", 2023). So the state remembers the last piece, and an arc weighs 1 if
+its piece may follow that one and infinity otherwise. These weights are worked out when first
+needed.
 """
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from math import inf
 from os.path import commonprefix
 from pathlib import Path
@@ -44,8 +46,10 @@ class Transducer:
         self.surfaces, self.scores, self.root, self.byte_ids = [], {}, {}, {}
         self.weights, self.weighed = defaultdict(dict), 0
         for number, piece in enumerate(model.pieces):
-            surface = model.trainer_spec.unk_surface.encode() if piece.type == kinds.UNKNOWN else b""
-            if piece.type == kinds.BYTE:
+            surface = b""
+            if piece.type == kinds.UNKNOWN:
+                surface = model.trainer_spec.unk_surface.encode()
+            elif piece.type == kinds.BYTE:
                 surface = bytes.fromhex(piece.piece[3:5])
                 self.byte_ids[surface[0]] = number
             elif piece.type == kinds.NORMAL:
@@ -55,6 +59,7 @@ class Transducer:
                 self._add_path(text, number)
             self.surfaces.append(surface)
         self.fallback_weight = 1 if self.merges else 10 - min(self.scores.values())
+        self.least_weight = 1 if self.merges else -max(self.scores.values())
 
     def normalize(self, texts: pa.Array) -> pa.Array:
         """The normaliser's output, with spaces where the model has its space mark."""
@@ -70,8 +75,8 @@ class Transducer:
         """The ids on the lightest path through the composition with each normalised text.
 
         The composition is acyclic, so one pass in the order of the text settles it. Its states
-        depend only on what has been read, so a text takes them over for as far as it begins like the
-        one before. Sorted texts therefore cost the least.
+        depend only on what has been read, so a text takes them over for as far as it begins like
+        the one before. Sorted texts therefore cost the least.
         """
         before, reached = "", [((0, _NO_PIECE, (), None), [])]
         for text in texts:
@@ -99,7 +104,7 @@ class Transducer:
                 piece, arcs = arc
                 if arcs:
                     onward.append((entered, arcs))
-                if piece != _NO_PIECE:
+                if piece != _NO_PIECE and entered[0] + self.least_weight < lightest[0]:
                     distance, last, _, _ = entered
                     distance += self.weights[last].get(piece) or self._weigh(last, piece)
                     if distance < lightest[0]:
@@ -129,12 +134,16 @@ class Transducer:
 
     def _merged(self, text: str) -> list[str]:
         """What is left of two pieces' characters after all merges, best and leftmost first."""
-        parts = list(text)
-        while ranks := [self.scores.get(a + b, -inf) for a, b in zip(parts, parts[1:])]:
-            if (best := max(ranks)) == -inf:
-                break
+        parts, score = list(text), self.scores.get
+        ranks = [score(left + right, -inf) for left, right in pairwise(text)]
+        while ranks and (best := max(ranks)) > -inf:
             at = ranks.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            parts[at] += parts.pop(at + 1)
+            del ranks[at]
+            if at > 0:
+                ranks[at - 1] = score(parts[at - 1] + parts[at], -inf)
+            if at < len(ranks):
+                ranks[at] = score(parts[at] + parts[at + 1], -inf)
         return parts
 
 
@@ -143,7 +152,7 @@ def compile_model(path: str | Path) -> Transducer:
     model = ModelProto.FromString(Path(path).read_bytes())
     trainer, kinds = model.trainer_spec, model.SentencePiece
     obstacles = {
-        "a type other than BPE or unigram": trainer.model_type not in (trainer.BPE, trainer.UNIGRAM),
+        "an unknown type": trainer.model_type not in (trainer.BPE, trainer.UNIGRAM),
         "no byte fallback": not trainer.byte_fallback,
         "a character map": model.normalizer_spec.precompiled_charsmap,
         "user-defined or unused pieces": any(
