@@ -71,7 +71,7 @@ def language_of(text: Column | str, model: LanguageModel) -> Column:
       `end`. Words lie between ASCII white space and count from 0; those without a letter get no
       label.
     """
-    slice_bytes = 8 * T.SLICE_BYTES // max(len(model.languages), 4)
+    slice_bytes = 4 * T.SLICE_BYTES // max(len(model.languages), 4)
     return T.sliced_udf(partial(_verdicts, model=model), _VERDICT, slice_bytes)(T.whole_text(text))
 
 

@@ -15,13 +15,6 @@ from kickstand.llm.transducer import Transducer, compile_model
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-# Once the words and paths that a task remembers exceed this, it keeps only those of the latest
-# texts.
-_MAX_KNOWN_BYTES = 32 << 20
-# The more words are solved together, the longer are the prefixes that they share.
-_SLICE_BYTES = 6 * T.SLICE_BYTES
-_IDS = pa.list_(pa.int32())
-
 
 def load_model(path: str | None = None) -> Transducer:
     """Compile a model file; by default `DEFAULT_MODEL` in the folder that TOKENIZER_DIR names."""
@@ -30,7 +23,7 @@ def load_model(path: str | None = None) -> Transducer:
 
 def encode(text: Column | str, model: Transducer) -> Column:
     """The ids that SentencePiece gives a text, without start or end marks; none if it is null."""
-    return T.sliced_udf(_Encoder(model), "array<int>", _SLICE_BYTES)(T.whole_text(text))
+    return T.sliced_udf(partial(_encode, model=model), "array<int>")(T.whole_text(text))
 
 
 def decode(ids: Column | str, model: Transducer) -> Column:
@@ -49,13 +42,12 @@ def tokenize(docs: DataFrame, model: Transducer) -> DataFrame:
     it: as in SentencePiece, a literal U+2581 comes back as a space. A null text counts as empty,
     and null and repeated ids pass through.
     """
-    encoder = _Encoder(model)
 
     def there_and_back(texts: pa.Array) -> pa.Array:
-        ids = encoder(texts)
+        ids = _encode(texts, model)
         return T.as_structs(ids=ids, round_trip=pc.equal(_decode(ids, model), texts))
 
-    coded = T.sliced_udf(there_and_back, "ids array<int>, round_trip boolean", _SLICE_BYTES)
+    coded = T.sliced_udf(there_and_back, "ids array<int>, round_trip boolean")
     return docs.select("doc_id", coded(T.whole_text()).alias("coded")).select(
         "doc_id",
         F.col("coded.ids").alias("piece_ids"),
@@ -64,27 +56,11 @@ def tokenize(docs: DataFrame, model: Transducer) -> DataFrame:
     )
 
 
-class _Encoder:
-    """No piece goes on after a word, so all paths meet there, and each word is solved only once."""
-
-    def __init__(self, model: Transducer):
-        self.model = model
-        self.words, self.paths = pa.array([], pa.large_string()), pa.array([], _IDS)
-
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        words = _spaced_words(self.model.normalize(texts))
-        met_again = pc.is_in(self.words, words.vocabulary)
-        known = self.words.filter(met_again)
-        new = words.vocabulary.filter(pc.invert(pc.is_in(words.vocabulary, known))).sort()
-        solved = pa.array(self.model.shortest_paths(new.to_numpy(zero_copy_only=False)), _IDS)
-        places = pc.index_in(words.vocabulary, pa.concat_arrays([known, new])).take(words.codes)
-        paths = pa.concat_arrays([self.paths.filter(met_again), solved]).take(places)
-
-        if self.words.nbytes + self.paths.nbytes > _MAX_KNOWN_BYTES:
-            self.words, self.paths = known, self.paths.filter(met_again)
-        self.words = pa.concat_arrays([self.words, new])
-        self.paths = pa.concat_arrays([self.paths, solved])
-        return T.as_lists(paths.flatten(), T.bounds_of(paths.value_lengths())[words.bounds])
+def _encode(texts: pa.Array, model: Transducer) -> pa.Array:
+    """No piece goes on after a word, so all paths meet there, and equal words are solved once."""
+    words = _spaced_words(model.normalize(texts))
+    paths = model.shortest_paths(words.vocabulary).take(words.codes)
+    return T.as_lists(paths.flatten(), T.bounds_of(paths.value_lengths())[words.bounds])
 
 
 def _spaced_words(texts: pa.Array) -> T.Words:
@@ -107,7 +83,7 @@ def _decode(lists: pa.Array, model: Transducer) -> pa.Array:
     ids = lists.flatten().fill_null(model.unknown_id).to_numpy()
     ids = np.where((ids >= 0) & (ids < len(model.surfaces)), ids, model.unknown_id)
     bounds = T.bounds_of(lists.value_lengths().fill_null(0))
-    surfaces = T.as_lists(pa.array(model.surfaces, pa.binary()).take(ids), bounds)
+    surfaces = T.as_lists(model.surfaces.take(ids), bounds)
     prefix = b" " * model.adds_prefix
     texts = [
         content.removeprefix(prefix).decode(errors="replace")

@@ -11,8 +11,8 @@ import xxhash
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# The text that a kernel sees at once. Its working arrays take some twenty times as much.
-SLICE_BYTES = 1 << 20
+# The text that a kernel sees at once. Its working arrays take up to fifty times as much.
+SLICE_BYTES = 1 << 19
 
 # The executor and its Python worker each hold several copies of a batch outside the heap.
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20

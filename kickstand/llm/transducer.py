@@ -14,23 +14,26 @@ needed.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import pairwise
 from math import inf
-from os.path import commonprefix
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
+from kickstand.llm import texts as T
+
 _SPACE_MARK = "▁"
+# In place of a piece: the start of a text, a fallback arc, or a trie node where no piece ends.
 _NO_PIECE = -1
-_MAX_KNOWN_ARCS = 1_000_000
-_LONGEST_SHARED_PREFIX = 32
-
-# Its weight, its last piece, the ids that its last arc wrote (backwards), and the path before that.
-_Path = tuple
+# No character has this code, so no arc reads past it.
+_END = 0x110000
+_MAX_KNOWN_PAIRS = 1_000_000
+# Texts advance together over this many characters. Too few are longer for that to pay off.
+_LOCKSTEP = 255
 
 
 class Transducer:
@@ -40,26 +43,25 @@ class Transducer:
         kinds = model.SentencePiece
         self.adds_prefix = model.normalizer_spec.add_dummy_prefix
         self.squeezes = model.normalizer_spec.remove_extra_whitespaces
-        self.merges = model.trainer_spec.model_type == model.trainer_spec.BPE
         self.unknown_id = model.trainer_spec.unk_id
-
-        self.surfaces, self.scores, self.root, self.byte_ids = [], {}, {}, {}
-        self.weights, self.weighed = defaultdict(dict), 0
+        self.byte_ids = np.zeros(256, np.int32)
+        surfaces, texts = [b""] * len(model.pieces), {}
         for number, piece in enumerate(model.pieces):
-            surface = b""
             if piece.type == kinds.UNKNOWN:
-                surface = model.trainer_spec.unk_surface.encode()
+                surfaces[number] = model.trainer_spec.unk_surface.encode()
             elif piece.type == kinds.BYTE:
-                surface = bytes.fromhex(piece.piece[3:5])
-                self.byte_ids[surface[0]] = number
+                surfaces[number] = bytes.fromhex(piece.piece[3:5])
+                self.byte_ids[surfaces[number][0]] = number
             elif piece.type == kinds.NORMAL:
                 # Composed with the normaliser, an arc for the space mark reads a space.
-                text = piece.piece.replace(_SPACE_MARK, " ")
-                surface, self.scores[text] = text.encode(), piece.score
-                self._add_path(text, number)
-            self.surfaces.append(surface)
-        self.fallback_weight = 1 if self.merges else 10 - min(self.scores.values())
-        self.least_weight = 1 if self.merges else -max(self.scores.values())
+                texts[number] = piece.piece.replace(_SPACE_MARK, " ")
+                surfaces[number] = texts[number].encode()
+        self.surfaces = pa.array(surfaces, pa.binary())
+        self.trie = _trie(texts)
+        scores = {text: model.pieces[number].score for number, text in texts.items()}
+        self.weights = _Weights(
+            texts, scores, model.trainer_spec.model_type == model.trainer_spec.BPE
+        )
 
     def normalize(self, texts: pa.Array) -> pa.Array:
         """The normaliser's output, with spaces where the model has its space mark."""
@@ -71,66 +73,120 @@ class Transducer:
         prefixes = pc.if_else(pc.equal(texts, ""), "", " " * self.adds_prefix)
         return pc.binary_join_element_wise(prefixes, texts, "")
 
-    def shortest_paths(self, texts: Iterable[str]) -> Iterator[list[int]]:
-        """The ids on the lightest path through the composition with each normalised text.
-
-        The composition is acyclic, so one pass in the order of the text settles it. Its states
-        depend only on what has been read, so a text takes them over for as far as it begins like
-        the one before. Sorted texts therefore cost the least.
-        """
-        before, reached = "", [((0, _NO_PIECE, (), None), [])]
-        for text in texts:
-            shared = len(commonprefix((before, text)))
-            del reached[shared + 1 :]
-            path, inside = reached[-1]
-            for character in text[shared:]:
-                path, inside = self._read(character, path, inside)
-                if len(reached) <= _LONGEST_SHARED_PREFIX:
-                    reached.append((path, inside))
-            before, ids = text[:_LONGEST_SHARED_PREFIX], []
-            while path:
-                _, _, written, path = path
-                ids += written
-            yield ids[::-1]
-
-    def _read(self, character: str, path: _Path, inside: list) -> tuple[_Path, list]:
-        """Advance the lightest `path` to the root, and the paths that are `inside` some piece.
-
-        One path to the root per position is enough, since BPE leaves a prefix one segmentation.
+    def shortest_paths(self, texts: pa.Array) -> pa.Array:
+        """The ids on the lightest path through the composition with each normalised text."""
+        sizes = pc.utf8_length(texts).to_numpy()
+        joined = "".join(texts.to_numpy(zero_copy_only=False)).encode("utf-32-le")
+        symbols = np.insert(np.frombuffer(joined, np.int32), np.cumsum(sizes), _END)
+        bounds = T.bounds_of(sizes + 1)
+        depths = np.minimum(T.ranges(np.zeros_like(sizes), sizes + 1), _LOCKSTEP).astype(np.uint8)
+        origin, last = self._relax(*self._compose(symbols), depths)
+
+        on_path, states = np.zeros(len(symbols), bool), bounds[1:] - 1
+        while len(states := states[depths[states] > 0]):
+            on_path[states] = True
+            states = origin[states]
+        # A fallback arc writes one id for each byte of its character.
+        by_bytes = np.flatnonzero(on_path & (last == _NO_PIECE))
+        written, characters = on_path.astype(np.int8), symbols[by_bytes - 1]
+        written[by_bytes] += np.searchsorted([0x7F, 0x7FF, 0xFFFF], characters)
+        ids, content = np.repeat(last, written), characters.tobytes().decode("utf-32-le").encode()
+        ids[ids == _NO_PIECE] = self.byte_ids[np.frombuffer(content, np.uint8)]
+        return T.as_lists(ids, T.bounds_of(written)[bounds])
+
+    def _compose(self, symbols: np.ndarray) -> list[np.ndarray]:
+        """The starts, ends and pieces of the composition's arcs. Its states are positions."""
+        starts, nodes = np.arange(len(symbols), dtype=np.int32), np.int64(0)
+        lacking, arcs = symbols != _END, []
+        for depth, (keys, pieces) in enumerate(self.trie):
+            reached = pc.index_in(nodes * (_END + 1) + symbols[starts + depth], keys)
+            starts = starts[reached.is_valid().to_numpy(zero_copy_only=False)]
+            nodes = reached.drop_null().to_numpy().astype(np.int64)
+            whole = np.flatnonzero(pieces[nodes] != _NO_PIECE)
+            arcs.append((starts[whole], starts[whole] + depth + 1, pieces[nodes[whole]]))
+        lacking[arcs[0][0]] = False
+        starts = np.flatnonzero(lacking).astype(np.int32)
+        arcs.append((starts, starts + 1, np.full_like(starts, _NO_PIECE)))
+        return [np.concatenate(column) for column in zip(*arcs)]
+
+    def _relax(
+        self, starts: np.ndarray, ends: np.ndarray, pieces: np.ndarray, depths: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """For every position, the start and the piece of the last arc on its lightest path.
+
+        The composition is acyclic, so one pass in the order of the texts settles it. One path per
+        position is enough, since BPE leaves each prefix a single segmentation.
         """
-        lightest, onward = (inf,), []
-        for entered, arcs in (*inside, (path, self.root)):
-            if arc := arcs.get(character):
-                piece, arcs = arc
-                if arcs:
-                    onward.append((entered, arcs))
-                if piece != _NO_PIECE and entered[0] + self.least_weight < lightest[0]:
-                    distance, last, _, _ = entered
-                    distance += self.weights[last].get(piece) or self._weigh(last, piece)
-                    if distance < lightest[0]:
-                        lightest = distance, piece, (piece,), entered
-        if character not in self.scores and path[0] + self.fallback_weight < lightest[0]:
-            written = [self.byte_ids[byte] for byte in reversed(character.encode())]
-            lightest = path[0] + self.fallback_weight, _NO_PIECE, written, path
-        return lightest, onward
-
-    def _add_path(self, text: str, number: int) -> None:
-        arc = [_NO_PIECE, self.root]
-        for character in text:
-            arc = arc[1].setdefault(character, [_NO_PIECE, {}])
-        arc[0] = number
-
-    def _weigh(self, last: int, piece: int) -> float:
-        pair = [self.surfaces[one].decode() for one in (last, piece) if one != _NO_PIECE]
-        if self.merges:
-            weight = 1 if self._merged("".join(pair)) == pair else inf
-        else:
-            weight = -self.scores[pair[-1]]
-        self.weighed += 1
-        if self.weighed % _MAX_KNOWN_ARCS == 0:
-            self.weights.clear()
-        self.weights[last][piece] = weight
-        return weight
+        distance = np.where(depths == 0, 0, inf)
+        origin, last = np.zeros(len(depths), np.int32), np.full(len(depths), _NO_PIECE, np.int32)
+        turns = depths[starts]
+        cuts = np.cumsum(np.bincount(turns, minlength=_LOCKSTEP))[:_LOCKSTEP]
+        *steps, rest = np.split(np.argsort(turns, kind="stable"), cuts)
+        for arcs in filter(len, steps):
+            start, end, piece = starts[arcs], ends[arcs], pieces[arcs]
+            total = distance[start] + self.weights.of_all(last[start], piece)
+            lighter = np.flatnonzero(total < distance[end])
+            end = end[lighter]
+            distance[end], origin[end], last[end] = total[lighter], start[lighter], piece[lighter]
+
+        weigh = lru_cache(1 << 16)(self.weights.of_one)
+        for arc in rest[np.argsort(starts[rest], kind="stable")]:
+            start, end, piece = starts.item(arc), ends.item(arc), pieces.item(arc)
+            total = distance.item(start) + weigh(last.item(start), piece)
+            if total < distance.item(end):
+                distance[end], origin[end], last[end] = total, start, piece
+        return origin, last
+
+
+def _trie(texts: dict[int, str]) -> list[tuple[pa.Array, np.ndarray]]:
+    """The nodes of each depth: a key of parent and character, and the piece that ends there."""
+    nodes, ending = defaultdict(dict), defaultdict(dict)
+    for number, text in texts.items():
+        node = 0
+        for depth, character in enumerate(text):
+            node = nodes[depth].setdefault(node * (_END + 1) + ord(character), len(nodes[depth]))
+        ending[len(text) - 1][node] = number
+    return [
+        (pa.array(list(keys)), np.int32([ending[depth].get(at, _NO_PIECE) for at in keys.values()]))
+        for depth, keys in nodes.items()
+    ]
+
+
+class _Weights:
+    """The weight of an arc, given the last piece before it."""
+
+    def __init__(self, texts: dict[int, str], scores: dict[str, float], merges: bool):
+        self.texts, self.scores, self.merges = texts, scores, merges
+        self.fallback = 1 if merges else 10 - min(scores.values())
+        self._forget()
+
+    def of_one(self, last: int, piece: int) -> float:
+        if piece == _NO_PIECE:
+            return self.fallback
+        if not self.merges:
+            return -self.scores[self.texts[piece]]
+        pair = [self.texts[one] for one in (last, piece) if one != _NO_PIECE]
+        return 1 if self._merged("".join(pair)) == pair else inf
+
+    def of_all(self, last: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+        """`of_one` for many arcs. The pairs met so far are kept in order, each as one number."""
+        if len(self.pairs) > _MAX_KNOWN_PAIRS:
+            self._forget()
+        asked = pa.array(np.column_stack([last, pieces]).view(np.int64).ravel()).dictionary_encode()
+        distinct = asked.dictionary.to_numpy()
+        places = np.searchsorted(self.pairs, distinct)
+        weights, new = self.known[places], np.flatnonzero(self.pairs[places] != distinct)
+        if len(new):
+            new = new[np.argsort(distinct[new])]
+            weights[new] = [
+                self.of_one(*pair) for pair in distinct[new, None].view(np.int32).tolist()
+            ]
+            self.pairs = np.insert(self.pairs, places[new], distinct[new])
+            self.known = np.insert(self.known, places[new], weights[new])
+        return weights[asked.indices.to_numpy()]
+
+    def _forget(self) -> None:
+        self.pairs, self.known = np.array([np.iinfo(np.int64).max]), np.float32([inf])
 
     def _merged(self, text: str) -> list[str]:
         """What is left of two pieces' characters after all merges, best and leftmost first."""
