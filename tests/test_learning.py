@@ -69,9 +69,8 @@ def test_live_stations_are_ranked_by_risk(spark, sample_dir):
     ranked = scores.sort_values(["risk_score", "station_id"], ascending=[False, True])
     assert list(ranked.position) == list(range(1, len(scores) + 1))
     assert scores.risk_score.between(0, 1).all()
-    assert scores[
-        scores.bikes <= 3
-    ].risk_score.mean() > scores[scores.bikes >= 10].risk_score.mean()
+    low, well_stocked = scores[scores.bikes <= 3], scores[scores.bikes >= 10]
+    assert low.risk_score.mean() > well_stocked.risk_score.mean()
 
 
 def test_live_features_equal_those_of_the_whole_history(spark, any_dir):

@@ -186,9 +186,8 @@ def replayed_one_by_one(data_dir: str) -> list[tuple]:
 
 
 def test_the_replay_equals_taking_each_event_in_turn(spark, sample_dir):
-    assert rows_of(queries.no_rebalancing_replay(spark, sample_dir)) == replayed_one_by_one(
-        sample_dir
-    )
+    replayed = queries.no_rebalancing_replay(spark, sample_dir)
+    assert rows_of(replayed) == replayed_one_by_one(sample_dir)
 
 
 def test_the_replay_does_not_depend_on_its_stretches(as_if_large, awkward_dir):
