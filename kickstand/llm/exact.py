@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kickstand.llm.steps import Groups, keep_documents, store, store_measured
+from kickstand.llm.steps import Groups, keep_documents, store, store_groups
 from kickstand.llm.texts import sliced_udf, starts_run, whole_text
 
 Keep = Literal["smallest", "largest"]
@@ -42,6 +42,7 @@ def exact_duplicates(
 
     Repeated rows each count towards `group_size` and get the same answer. A row without an id
     cannot be named as a keeper: it is kept as a group of its own, with a null `keep_id`.
+    Texts of any length count whole, other columns are not read, and an empty table gives no rows.
     """
     if keep not in ("smallest", "largest") or fan_in < 2 or fan_in.bit_count() != 1:
         raise ValueError("keep the 'smallest' or 'largest' id, and fan in by a power of two")
@@ -96,8 +97,7 @@ def _merge_tree(entries: DataFrame, fan_in: int) -> Groups:
         level += 1
         runs = exchanged.applyInArrow(_next_runs(level * digit_bits), _RUNS)
     repeated = exchanged.applyInArrow(_repeated_keys, "key binary, rank long, members long")
-    table, measured = store_measured(repeated, largest=F.max("members"))
-    return Groups(table, ["key"], measured["rows"], measured["largest"] or 0)
+    return store_groups(repeated, "key")
 
 
 def _first_runs(batches: Iterator[pa.RecordBatch], prefix_bits: int) -> Iterator[pa.RecordBatch]:

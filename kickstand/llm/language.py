@@ -80,7 +80,8 @@ def keep_identified(
 ) -> DataFrame:
     """The rows of `docs`, unchanged, whose words are in known languages with enough confidence.
 
-    Null texts and texts without a letter go. Code-switched texts stay.
+    Null texts and texts without a letter go. Code-switched texts stay. Each row is judged by its
+    whole text alone, so null ids, repeated rows and the names of other columns make no difference.
     """
     judged = docs.select(F.struct("*").alias("row"), language_of("text", model).alias("verdict"))
     known = F.col("verdict.lang") != UNDETERMINED

@@ -27,6 +27,7 @@ def remove_repeated_lines(docs: DataFrame, min_run: int = 3) -> DataFrame:
 
     A null text is one blank line. Repeated rows are the same place, so they get the same answer.
     Rows without an id have no place; they take no part and stay whole.
+    Texts of any length count whole, other columns are not read, and an empty table gives no rows.
     """
     if min_run < 1:
         raise ValueError("a run has at least one line")

@@ -43,6 +43,7 @@ def near_duplicates(
 
     A text without words, or a row without an id, is linked with nothing and kept. Repeated rows get
     the same answer; different texts that share an id can be linked through it.
+    Texts of any length count whole, other columns are not read, and an empty table gives no rows.
     """
     if not 0 < percent <= 100 or shingle_words < 1 or not 0 < miss < 1:
         raise ValueError("need 0 < percent <= 100, shingle_words >= 1 and 0 < miss < 1")

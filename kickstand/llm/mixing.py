@@ -63,6 +63,7 @@ def mixing_rates(
     A null text has no tokens: it gets a rate but changes no total. A null source counts among the
     unnamed ones. Rows without an id take part like any other; repeated rows each count, and get the
     same answer.
+    Texts of any length count whole, other columns are not read, and an empty table gives no rows.
     """
     rated = _rated(docs, F.struct("doc_id"), classifier, targets, seed)
     return rated.select("row.doc_id", "source", "n_tokens", "posterior", "rate", "copies")

@@ -129,5 +129,6 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     independently, so their spans may overlap.
 
     A null or empty text has no spans. Null and repeated ids pass through.
+    Texts of any length count whole, other columns are not read, and an empty table gives no rows.
     """
     return scan(docs, BASE_RULES + FURTHER_RULES)

@@ -1,10 +1,15 @@
 """Exact Jaccard comparisons of documents' `shingles`, given as arrays without repeats."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kickstand.llm.steps import store, summarize
-from kickstand.operators.skew import join_many_to_many
+from kickstand.llm.steps import store, store_groups, summarize
+from kickstand.operators.skew import rows_per_lane
+
+# Each of these 64-bit words tells, for 64 classes of shingles, whether a set has an odd number.
+_PARITIES = [f"parity_{word}" for word in range(8)]
 
 
 def confirmed(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -24,49 +29,87 @@ def possible_bridges(sets: DataFrame, percent: int) -> DataFrame:
     duplicate detection", 2008). With each set ordered from rare to common, two sets share at most
     the shingles that are `left` from their first common one on. So a set need be sought only under
     its rarest shingles, and documents that share no more than a boilerplate passage never meet.
-    Sets meet whole components first, and the members only of those that could hold a match.
+
+    Members of the largest component under a shingle do not meet each other. Sets that do meet
+    differ in at least their private shingles and one more for each parity that differs (Sandes et
+    al., "Bitmap filter", 2020). That is tested within the join, so near misses never become rows.
     """
     prefixes = _prefixes(sets, percent)
     contested = summarize(
-        prefixes, "shingle", smallest=F.min("size"), shared=_between_components(), having="shared"
+        prefixes, "shingle", smallest=F.min("size"), across=_between_components(), having="across"
     )
     hopeful = store(
         contested.attach(prefixes)
         .where(_suffices(F.col("left"), F.col("size"), F.col("smallest"), percent))
         .select(*prefixes.columns)
     )
-    others = hopeful.toDF("shingle", "other_id", "other_component", "other_size", "other_left")
-    parties = summarize(
-        others,
-        "shingle",
-        "other_component",
-        other_size=F.min("other_size"),
-        other_left=F.max("other_left"),
-    )
-    could_match = _suffices(
-        F.least("left", "other_left"), F.col("size"), F.col("other_size"), percent
+    flips = sum(F.bit_count(F.col(name).bitwiseXOR(F.col(f"other_{name}"))) for name in _PARITIES)
+    by_parity = F.shiftright(F.col("shared") + F.col("other_shared") - flips, 1)
+    most_in_common = F.least("left", "other_left", by_parity)
+    could_match = _suffices(most_in_common, F.col("size"), F.col("other_size"), percent)
+    met = _across_components(hopeful).where(could_match)
+    ids = "doc_id", "other_doc_id"
+    return met.select(F.greatest(*ids).alias("doc_id"), F.least(*ids).alias("other_id"))
+
+
+def _across_components(rows: DataFrame) -> DataFrame:
+    """Each two rows with the same `shingle` and different components, the second as `other_`.
+
+    Both sides of a shingle are dealt into blocks, and every two blocks are one key of the join.
+    """
+    per_component = rows.groupBy("shingle", "component").count()
+    shingles = per_component.groupBy("shingle").agg(
+        F.max_by("component", "count").alias("main"),
+        F.sum("count").alias("members"),
+        (F.sum("count") - F.max("count")).alias("outsiders"),
     )
-    visits = (
-        join_many_to_many(hopeful, parties.table, ["shingle"])
-        .where((F.col("component") > F.col("other_component")) & could_match)
-        .select(*hopeful.columns, "other_component")
+    sized = store_groups(shingles.where("outsiders > 0"), "shingle").attach(rows)
+    spark = rows.sparkSession
+    block_size = math.isqrt(rows_per_lane(spark))
+
+    def own_block(size: str) -> Column:
+        return F.pmod(F.xxhash64("doc_id"), F.ceil(F.col(size) / block_size)).alias(f"of_{size}")
+
+    def every_block(size: str) -> Column:
+        blocks = F.sequence(F.lit(0), F.ceil(F.col(size) / block_size) - 1)
+        return F.explode(blocks).alias(f"of_{size}")
+
+    tile = ["shingle", "of_members", "of_outsiders"]
+    everyone = sized.select(*rows.columns, "main", own_block("members"), every_block("outsiders"))
+    others = sized.where("component != main").select(
+        "shingle",
+        every_block("members"),
+        own_block("outsiders"),
+        *(F.col(name).alias(f"other_{name}") for name in rows.columns),
     )
-    met = join_many_to_many(others, store(visits), parties.keys).where(could_match)
-    return met.select("doc_id", "other_id")
+    # Tiles are small but slow, so they are spread by count and not merged by size.
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spread = everyone.repartition(max(usual, spark.sparkContext.defaultParallelism), *tile)
+    return spread.join(others, tile).where("component = main OR component > other_component")
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """Each set's rarest shingles, apart from those that no other component has."""
+    """Each set's rarest shingles, of those that it has `shared` with other components."""
     holdings = sets.select(
         F.explode("shingles").alias("shingle"),
         "doc_id",
         "component",
         F.size("shingles").alias("size"),
     )
-    shared = summarize(holdings, "shingle", shared=_between_components(), having="shared")
-    common_first = Window.partitionBy("doc_id").orderBy(F.desc("members"), "shingle")
+    shared = summarize(holdings, "shingle", across=_between_components(), having="across")
+    of_set = Window.partitionBy("doc_id", "size")
+    common_first = of_set.orderBy(F.desc("members"), "shingle")
+    bit = F.expr("shiftleft(1L, int(shingle & 63))")
+    word = F.pmod(F.shiftright("shingle", 6), F.lit(len(_PARITIES)))
+    parities = [
+        F.bit_xor(F.when(word == at, bit).otherwise(0)).over(of_set).alias(name)
+        for at, name in enumerate(_PARITIES)
+    ]
     ordered = shared.attach(holdings).select(
-        *holdings.columns, F.row_number().over(common_first).cast("long").alias("left")
+        *holdings.columns,
+        F.row_number().over(common_first).cast("long").alias("left"),
+        F.count("*").over(of_set).alias("shared"),
+        *parities,
     )
     return store(ordered.where(100 * F.col("left") >= percent * F.col("size").cast("long")))
 

@@ -58,7 +58,8 @@ def near_classes(fingerprints: DataFrame, radius: int = 3, bucket_size: int = 25
     """Set `class_id` on rows with `doc_id` and `fingerprint`, keeping all their other columns.
 
     It is the least id that a row reaches in steps of at most `radius` bits. Repeated rows get the
-    same answer. A row whose id or fingerprint is null is a class of its own, named by its id.
+    same answer. A row whose id or fingerprint is null is a class of its own, named by its id. An
+    empty table stays empty.
     """
     distinct = _distinct(fingerprints)
     link = T.sliced_udf(partial(_spanning_links, radius=radius), _LINKS, 1 << 14)

@@ -69,7 +69,12 @@ def summarize(
 ) -> Groups:
     """Aggregate rows by key, and store the groups that satisfy `having`."""
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    groups = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("members"), *named).where(having)
+    groups = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("members"), *named)
+    return store_groups(groups.where(having), *keys)
+
+
+def store_groups(groups: DataFrame, *keys: str) -> Groups:
+    """Store a table that already has one row per key, with its `members`."""
     table, measured = store_measured(groups, largest=F.max("members"))
     return Groups(table, keys, measured["rows"], measured["largest"] or 0)
 

@@ -39,6 +39,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
     A null text has no words. Rows that share an id take nothing from each other, and repeated rows
     get the same answer. Rows without an id take no part and keep all their words.
+    Texts of any length count whole, other columns are not read, and an empty table gives no rows.
     """
     if window < 1:
         raise ValueError("a window has at least one word")

@@ -26,7 +26,7 @@ from tests.llm.corpora import (
 
 def shingles_of(text):
     words = words_of(lower_ascii(text))
-    return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))}
+    return {" ".join(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))}
 
 
 def similar_pairs(sets, percent):
@@ -69,22 +69,37 @@ def test_the_threshold_itself_links_and_long_texts_count_whole(spark):
     assert [row.component_id for row in result.orderBy("doc_id").collect()] == [0, 0, 2, 3, 4, 4, 6]
 
 
-def test_copies_and_boilerplate_cost_comparisons_in_proportion(spark, monkeypatch):
-    original, boilerplate = prose(0, 150), prose(1, 80)
-    copies = [edited(original, n % 150, n * 7 % 150, mark=n) for n in range(1500)]
-    letters = [boilerplate + prose(10 + n, 30) for n in range(1500)]
-    compared = []
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """How many pairs each step has compared on their full sets."""
+    counts = []
 
     def counting(candidates, sets, percent):
-        compared.append(candidates.select("doc_id", "other_id").distinct().count())
+        counts.append(candidates.select("doc_id", "other_id").distinct().count())
         return confirmed(candidates, sets, percent)
 
     monkeypatch.setattr(minhash, "confirmed", counting)
+    return counts
+
+
+def test_copies_and_boilerplate_cost_comparisons_in_proportion(spark, compared):
+    original, boilerplate = prose(0, 150), prose(1, 80)
+    copies = [edited(original, n % 150, n * 7 % 150, mark=n) for n in range(1500)]
+    letters = [boilerplate + prose(10 + n, 30) for n in range(1500)]
     docs = documents(spark, enumerate(map(" ".join, [*copies, original, *letters])))
     assert near_duplicates(docs, percent=85).where("kept").count() == 1501
     assert sum(compared) < 10 * 3000
 
 
+def test_a_family_that_just_misses_the_threshold_is_not_compared_in_pairs(spark, compared):
+    chance, original = random.Random(9), prose(0, 150)
+    variants = [edited(original, *chance.sample(range(5, 145), 2), mark=n) for n in range(1200)]
+    corpus = list(map(" ".join, variants))
+    result = near_duplicates(documents(spark, enumerate(corpus)), percent=85)
+    assert rows_of(result) == by_comparing_all_pairs(corpus, 85)
+    assert sum(compared) < 25 * len(corpus)
+
+
 def test_the_prefix_filter_loses_no_pair_across_components(as_if_large):
     chance = random.Random(4)
     sets = [set(chance.sample(range(14), chance.randrange(1, 14))) for _ in range(120)]
