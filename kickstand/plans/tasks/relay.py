@@ -17,6 +17,7 @@ from kickstand.functions.clock import iso_text
 from kickstand.operators.batches import in_batches
 from kickstand.operators.frames import with_json
 from kickstand.schemas import TASK_CREATED, TASK_TOPIC
+from kickstand.storage.staging import retry_on_conflict
 from kickstand.storage.table import Layout
 from kickstand.storage.topics import MessageSink
 from kickstand.storage.warehouse import OUTBOX, PENDING, Warehouse
@@ -128,7 +129,7 @@ def keep_relaying(
 ) -> Iterator[RelayReport]:
     """`relay` in cycles that lie `pause` seconds apart, for as long as their reports are taken."""
     while True:
-        yield relay(warehouse, sink, batch_size, backoff)
+        yield retry_on_conflict(lambda: relay(warehouse, sink, batch_size, backoff))
         time.sleep(pause)
 
 

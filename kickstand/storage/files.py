@@ -59,7 +59,7 @@ class Folder:
         try:
             self.move(name, new_name)
         except (OSError, Py4JJavaError):
-            if not self.exists(new_name):
+            if self.exists(name) and not self.exists(new_name):
                 raise
 
     def _entries(self, name: str) -> list:

@@ -6,6 +6,7 @@ files, and then writes down the renames that put them into the table and the fil
 """
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Sequence
 from typing import Any
@@ -28,7 +29,7 @@ def retry_on_conflict(step: Callable[[], Any], attempts: int = 5) -> Any:
         except ConcurrentWrite:
             continue
         except (PySparkException, Py4JJavaError) as error:
-            if "FILE_NOT_EXIST" not in str(error):
+            if not re.search("FILE_NOT_EXIST|FileNotFoundException", str(error)):
                 raise
     return step()
 

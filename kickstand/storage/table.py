@@ -113,7 +113,8 @@ class Table:
     def notes(self) -> dict[str, Any]:
         """What jobs have recorded about their progress, in the same swap as their rows."""
         file = f"{self.layout.name}/{_NOTES}"
-        noted = self.exists() and self.folder.exists(file)
+        # Another job's swap may take the file away for a moment; a second look finishes that swap.
+        noted = any(self.exists() and self.folder.exists(file) for _ in range(2))
         return json.loads(self.folder.read_bytes(file)) if noted else {}
 
     def greatest(self, column: str) -> int:
