@@ -15,6 +15,9 @@ from kickstand.llm.transducer import Transducer, compile_model
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
+# Much text is searched for equal words at once, but the distinct ones are solved a few at a time.
+_SLICE_BYTES, _SOLVED_BYTES = 8 * T.SLICE_BYTES, T.SLICE_BYTES // 4
+
 
 def load_model(path: str | None = None) -> Transducer:
     """Compile a model file; by default `DEFAULT_MODEL` in the folder that TOKENIZER_DIR names."""
@@ -23,7 +26,8 @@ def load_model(path: str | None = None) -> Transducer:
 
 def encode(text: Column | str, model: Transducer) -> Column:
     """The ids that SentencePiece gives a text, without start or end marks; none if it is null."""
-    return T.sliced_udf(partial(_encode, model=model), "array<int>")(T.whole_text(text))
+    to_ids = T.sliced_udf(partial(_encode, model=model), "array<int>", _SLICE_BYTES)
+    return to_ids(T.whole_text(text))
 
 
 def decode(ids: Column | str, model: Transducer) -> Column:
@@ -41,13 +45,14 @@ def tokenize(docs: DataFrame, model: Transducer) -> DataFrame:
     `round_trip` tells whether decoding gives the text back. It does unless the normaliser changed
     it: as in SentencePiece, a literal U+2581 comes back as a space. A null text counts as empty,
     and null and repeated ids pass through.
+    Texts of any length count whole, other columns are not read, and an empty table gives no rows.
     """
 
     def there_and_back(texts: pa.Array) -> pa.Array:
         ids = _encode(texts, model)
         return T.as_structs(ids=ids, round_trip=pc.equal(_decode(ids, model), texts))
 
-    coded = T.sliced_udf(there_and_back, "ids array<int>, round_trip boolean")
+    coded = T.sliced_udf(there_and_back, "ids array<int>, round_trip boolean", _SLICE_BYTES)
     return docs.select("doc_id", coded(T.whole_text()).alias("coded")).select(
         "doc_id",
         F.col("coded.ids").alias("piece_ids"),
@@ -59,7 +64,12 @@ def tokenize(docs: DataFrame, model: Transducer) -> DataFrame:
 def _encode(texts: pa.Array, model: Transducer) -> pa.Array:
     """No piece goes on after a word, so all paths meet there, and equal words are solved once."""
     words = _spaced_words(model.normalize(texts))
-    paths = model.shortest_paths(words.vocabulary).take(words.codes)
+    # Words that begin alike share most of their arcs' weights.
+    order = pc.sort_indices(words.vocabulary).to_numpy()
+    distinct = words.vocabulary.take(order)
+    solved = [model.shortest_paths(distinct[rows]) for rows in T.slices(distinct, _SOLVED_BYTES)]
+    paths = pa.chunked_array(solved, pa.list_(pa.int32())).combine_chunks()
+    paths = paths.take(np.argsort(order)[words.codes])
     return T.as_lists(paths.flatten(), T.bounds_of(paths.value_lengths())[words.bounds])
 
 

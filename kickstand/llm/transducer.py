@@ -31,7 +31,7 @@ _SPACE_MARK = "▁"
 _NO_PIECE = -1
 # No character has this code, so no arc reads past it.
 _END = 0x110000
-_MAX_KNOWN_PAIRS = 1_000_000
+_MAX_KNOWN_PAIRS, _MAX_RECENT_PAIRS = 1_000_000, 10_000
 # Texts advance together over this many characters. Too few are longer for that to pay off.
 _LOCKSTEP = 255
 
@@ -158,7 +158,7 @@ class _Weights:
     def __init__(self, texts: dict[int, str], scores: dict[str, float], merges: bool):
         self.texts, self.scores, self.merges = texts, scores, merges
         self.fallback = 1 if merges else 10 - min(scores.values())
-        self._forget()
+        self.pairs, self.known, self.recent = np.array([2**63 - 1]), np.float32([inf]), {}
 
     def of_one(self, last: int, piece: int) -> float:
         if piece == _NO_PIECE:
@@ -169,24 +169,27 @@ class _Weights:
         return 1 if self._merged("".join(pair)) == pair else inf
 
     def of_all(self, last: np.ndarray, pieces: np.ndarray) -> np.ndarray:
-        """`of_one` for many arcs. The pairs met so far are kept in order, each as one number."""
-        if len(self.pairs) > _MAX_KNOWN_PAIRS:
-            self._forget()
-        asked = pa.array(np.column_stack([last, pieces]).view(np.int64).ravel()).dictionary_encode()
+        """`of_one` for many arcs. The pairs met so far are kept, each as one number."""
+        asked = pa.array(np.column_stack([pieces, last]).view(np.int64).ravel()).dictionary_encode()
         distinct = asked.dictionary.to_numpy()
         places = np.searchsorted(self.pairs, distinct)
         weights, new = self.known[places], np.flatnonzero(self.pairs[places] != distinct)
-        if len(new):
-            new = new[np.argsort(distinct[new])]
-            weights[new] = [
-                self.of_one(*pair) for pair in distinct[new, None].view(np.int32).tolist()
-            ]
-            self.pairs = np.insert(self.pairs, places[new], distinct[new])
-            self.known = np.insert(self.known, places[new], weights[new])
+        unpacked = distinct[new, None].view(np.int32).tolist()
+        for at, pair, (piece, before) in zip(new.tolist(), distinct[new].tolist(), unpacked):
+            if pair not in self.recent:
+                self.recent[pair] = self.of_one(before, piece)
+            weights[at] = self.recent[pair]
+        if len(self.recent) > _MAX_RECENT_PAIRS:
+            self._file_recent()
         return weights[asked.indices.to_numpy()]
 
-    def _forget(self) -> None:
-        self.pairs, self.known = np.array([np.iinfo(np.int64).max]), np.float32([inf])
+    def _file_recent(self) -> None:
+        """Sort the recent pairs among the known ones, whose last is greater than any real pair."""
+        kept = slice(0 if len(self.pairs) < _MAX_KNOWN_PAIRS else -1, None)
+        pairs = np.append(self.pairs[kept], list(self.recent))
+        known = np.append(self.known[kept], np.float32(list(self.recent.values())))
+        order = np.argsort(pairs, kind="stable")
+        self.pairs, self.known, self.recent = pairs[order], known[order], {}
 
     def _merged(self, text: str) -> list[str]:
         """What is left of two pieces' characters after all merges, best and leftmost first."""
