@@ -43,8 +43,8 @@ def tokenize(docs: DataFrame, model: Transducer) -> DataFrame:
     """One row per row of `docs`: `doc_id`, `piece_ids`, `n_pieces` and `round_trip`.
 
     `round_trip` tells whether decoding gives the text back. It does unless the normaliser changed
-    it: as in SentencePiece, a literal U+2581 comes back as a space. A null text counts as empty,
-    and null and repeated ids pass through.
+    it: as in SentencePiece, a character map is not undone, and a literal U+2581 comes back as a
+    space. A null text counts as empty, and null and repeated ids pass through.
     Texts of any length count whole, other columns are not read, and an empty table gives no rows.
     """
 

@@ -1,9 +1,9 @@
 """A SentencePiece model compiled into a weighted finite-state transducer from text to piece ids.
 
-Three machines are composed. The normaliser settles white space. The lexicon is a trie that reads a
-piece's characters, writes its id and returns to the root. The fallback reads a character that is no
-piece and writes its UTF-8 bytes. Weights are tropical: they add up along a path, the least total
-wins, and infinity closes an arc.
+Three machines are composed. The normaliser applies the model's character map and settles white
+space. The lexicon is a trie that reads a piece's characters, writes its id and returns to the root.
+The fallback reads a character that is no piece and writes its UTF-8 bytes. Weights are tropical:
+they add up along a path, the least total wins, and infinity closes an arc.
 
 For a unigram model an arc weighs minus its piece's score. A BPE model's scores are only merge
 ranks, and no weights on single pieces reproduce it. But a sequence is the BPE segmentation exactly
@@ -25,6 +25,7 @@ import pyarrow.compute as pc
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from kickstand.llm import texts as T
+from kickstand.llm.character_map import CharacterMap
 
 _SPACE_MARK = "▁"
 # In place of a piece: the start of a text, a fallback arc, or a trie node where no piece ends.
@@ -40,7 +41,8 @@ class Transducer:
     """Made by `compile_model`; `surfaces` holds the bytes that each id decodes to."""
 
     def __init__(self, model: "ModelProto"):
-        kinds = model.SentencePiece
+        kinds, rules = model.SentencePiece, model.normalizer_spec.precompiled_charsmap
+        self.character_map = CharacterMap(rules) if rules else None
         self.adds_prefix = model.normalizer_spec.add_dummy_prefix
         self.squeezes = model.normalizer_spec.remove_extra_whitespaces
         self.unknown_id = model.trainer_spec.unk_id
@@ -65,12 +67,16 @@ class Transducer:
 
     def normalize(self, texts: pa.Array) -> pa.Array:
         """The normaliser's output, with spaces where the model has its space mark."""
+        blank = pc.equal(texts, "")
+        if self.character_map:
+            texts = self.character_map.rewrite(texts)
         if self.squeezes:
             texts = pc.replace_substring_regex(pc.ascii_ltrim(texts, " "), "  +", " ")
         texts = pc.replace_substring(texts, _SPACE_MARK, " ")
         if self.squeezes:
             texts = pc.ascii_rtrim(texts, " ")
-        prefixes = pc.if_else(pc.equal(texts, ""), "", " " * self.adds_prefix)
+            blank = pc.equal(texts, "")
+        prefixes = pc.if_else(blank, "", " " * self.adds_prefix)
         return pc.binary_join_element_wise(prefixes, texts, "")
 
     def shortest_paths(self, texts: pa.Array) -> pa.Array:
@@ -213,7 +219,7 @@ def compile_model(path: str | Path) -> Transducer:
     obstacles = {
         "an unknown type": trainer.model_type not in (trainer.BPE, trainer.UNIGRAM),
         "no byte fallback": not trainer.byte_fallback,
-        "a character map": model.normalizer_spec.precompiled_charsmap,
+        "a character map for decoding": model.denormalizer_spec.precompiled_charsmap,
         "user-defined or unused pieces": any(
             piece.type in (kinds.USER_DEFINED, kinds.UNUSED) for piece in model.pieces
         ),

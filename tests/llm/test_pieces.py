@@ -1,5 +1,6 @@
 import os
 import random
+from itertools import batched
 from pathlib import Path
 
 import pytest
@@ -80,6 +81,27 @@ def test_a_unigram_model_with_another_normaliser(spark, model_path, jumbles, tmp
     assert list(map(text_and_score, found)) == list(map(text_and_score, library.encode(jumbles)))
 
 
+@pytest.mark.parametrize("rules, squeezes", [("nmt_nfkc", True), ("nmt_nfkc_cf", False)])
+def test_a_model_with_a_character_map(spark, model_path, jumbles, tmp_path, rules, squeezes):
+    normaliser = sentencepiece.SentencePieceNormalizer(rule_name=rules).serialized_model_proto()
+    compiled = ModelProto.FromString(normaliser).normalizer_spec.precompiled_charsmap
+    changed = ModelProto.FromString(model_path.read_bytes())
+    changed.normalizer_spec.precompiled_charsmap = compiled
+    changed.normalizer_spec.remove_extra_whitespaces = squeezes
+    path = tmp_path / "mapped.model"
+    path.write_bytes(changed.SerializeToString())
+    library = sentencepiece.SentencePieceProcessor(model_file=str(path))
+
+    codes = [*range(0xD800), *range(0xE000, 0x20000)]
+    every_character = ["".join(map(chr, some)) for some in batched(codes, 50)]
+    # Rules that overlap, would reach into the next text, delete everything, or write spaces.
+    edges = ["a\u0323\u0302", "\u1112\u1161\u11ab", "\uff76\uff9e", "e", "\u0301"]
+    edges += ["\x01", "\u3000\u00a8\n\n\ufb01\t"]
+    corpus = [*edges, *every_character, *jumbles[:500], *ODD_TEXTS, "ＡＢ ½\n" * 100_000]
+    expected = library.encode([text or "" for text in corpus])
+    assert encoded(spark, load_model(str(path)), corpus) == expected
+
+
 def test_a_model_that_cannot_be_compiled_is_refused(model_path, tmp_path):
     changed = ModelProto.FromString(model_path.read_bytes())
     changed.trainer_spec.byte_fallback = False
