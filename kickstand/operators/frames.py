@@ -7,6 +7,15 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Spark's JSON parser refuses field names beyond this length, and no setting lifts the limit.
+_LONGEST_JSON_NAME = 50_000
+_JSON_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+# All up to the end of the next string. The two groups leave out only the tail of a long field name.
+_NEXT_JSON_STRING = (
+    rf'\G([^"]*+"{_JSON_CHARACTER}{{0,10000}}+)'
+    rf'(?:{_JSON_CHARACTER}++(?="\s*+:)|({_JSON_CHARACTER}*+))"'
+)
+
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A handful of Python values as a DataFrame.
@@ -33,16 +42,20 @@ def with_json(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add column `name`: the variant in column `text`, null unless that is one JSON value.
 
     Of a field that an object repeats, the last value counts. Spark offers that only as a session
-    setting, which is therefore switched on here.
+    setting, which is therefore switched on here. A text with a field name that is too long for
+    Spark is read with its names cut to 10,000 characters; values always stay whole.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark stops reading after the first value. So the text is parsed as the first item of a list,
     # and a second item that the text cannot anticipate, its hash, proves that nothing lies between.
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), F.col(text), F.lit(","), seal.cast("string"), F.lit("]"))
+    shortened = F.regexp_replace(sealed, _NEXT_JSON_STRING, '$1$2"')
+    second_try = F.when(F.octet_length(text) > _LONGEST_JSON_NAME, F.try_parse_json(shortened))
+    parsed = F.coalesce(F.try_parse_json(sealed), second_try)
     complete = F.try_variant_get(name, "$[1]", "bigint") == seal
     value = F.when(complete, F.try_variant_get(name, "$[0]", "variant"))
-    return evaluate_once(rows, **{name: F.try_parse_json(sealed)}).withColumn(name, value)
+    return evaluate_once(rows, **{name: parsed}).withColumn(name, value)
 
 
 def use_all_cores(rows: DataFrame, *key: str) -> DataFrame:

@@ -97,6 +97,22 @@ def test_json_values_keep_their_types_apart(spark, read, cases):
     assert dict(rows_of(parsed.select("text", read(F.col("x"))))) == cases
 
 
+def test_a_very_long_field_name_does_not_make_json_unreadable(spark):
+    long, quotes = "n" * 60_000, r"\"é" * 60_000
+    lengths_of_value = {
+        f'{{"{long}": 1, "value": "ab"}}': 2,
+        f'{{"value": "{long}", "more": [{{"{quotes}" : "{long}"}}]}}': 60_000,
+        f'{{"value": "{quotes}\\": ", "{"🦩" * 30_000}": null}}': 120_003,
+        f'{{"value": "ab", "{long}\\q": 1}}': None,
+        f'{{"value": "ab", "{long}": 1}} 2': None,
+        f'{{"value": "ab", "{quotes}': None,
+    }
+    texts = literal_rows(spark, enumerate(lengths_of_value), "number int, text string")
+    length = F.length(F.try_variant_get("x", "$.value", "string"))
+    found = rows_of(with_json(texts, "text", "x").select("number", length))
+    assert found == list(enumerate(lengths_of_value.values()))
+
+
 def test_cursors_are_url_safe_base64_without_line_breaks(spark):
     texts = ["a", "???>>>", "Café " * 40]
     cursors = applied(spark, encode_cursor(F.col("x")), texts, "string")
