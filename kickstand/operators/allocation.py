@@ -17,8 +17,8 @@ from kickstand.operators.graph import connected_components
 from kickstand.operators.ranking import with_overall_total
 from kickstand.operators.sequences import before_this
 from kickstand.operators.skew import lookup, rows_per_lane
-from kickstand.operators.spatial import most_per_cell, pairs_within, search_radii
-from kickstand.scratch import materialize, write_out
+from kickstand.operators.spatial import facing_edges, most_per_cell, pairs_within, search_radii
+from kickstand.scratch import keeping_last_step, materialize, write_out
 
 # With more members than this at one place, they are paired as queues instead of one by one.
 MAX_PER_PLACE = 32
@@ -43,16 +43,22 @@ def allocate_nearest_first(
     `donor_id`, `other_place` and what they can `spare`.
 
     In a dense area most members are done after their very nearest pairs. So if there is one, the
-    reach grows step by step, and only those who are not done yet are paired any further.
+    reach grows step by step, and only those who are not done yet are paired any further. Two crowds
+    that lie apart are worked off from the edges that face each other. Every step lengthens the
+    reach, so their number is bounded by `metres`, however large the crowds are.
     """
     receivers, donors = receivers.where(F.col("need") > 0), donors.where(F.col("spare") > 0)
-    moves = []
-    if most_per_cell(_places(receivers, donors), metres) > max_per_cell:
-        for reach in reversed(search_radii(metres)[1:]):
-            moves.append(write_out(_allocate_within(receivers, donors, reach, max_per_place)))
-            receivers = _not_done(receivers, moves[-1], "receiver_id", "need")
-            donors = _not_done(donors, moves[-1], "donor_id", "spare")
-    moves.append(_allocate_within(receivers, donors, metres, max_per_place))
+    if most_per_cell(_places(receivers, donors), metres) <= max_per_cell:
+        return _allocate_within(receivers, donors, metres, max_per_place)
+    moves, radii = [], search_radii(metres)
+    while radii:
+        with keeping_last_step(receivers.sparkSession):
+            taking, giving, reach = facing_edges(receivers, donors, radii[-1], max_per_cell)
+            moves.append(write_out(_allocate_within(taking, giving, reach, max_per_place)))
+        receivers = _not_done(receivers, moves[-1], "receiver_id", "need")
+        donors = _not_done(donors, moves[-1], "donor_id", "spare")
+        if reach == radii[-1]:
+            radii.pop()
     return reduce(DataFrame.union, moves)
 
 

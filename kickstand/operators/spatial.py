@@ -73,6 +73,29 @@ def nearest(
     return lookup(left, best, ["place"])
 
 
+def facing_edges(
+    left: DataFrame, right: DataFrame, metres: int, size: int
+) -> tuple[DataFrame, DataFrame, int]:
+    """Rows of both sides, and a reach of at most `metres` within which they make all the pairs.
+
+    If both sides have crowds of over `size` places around some cell, the reach ends where the edges
+    of those crowds that face the other side have grown to that size.
+    """
+    here = left.select("place").distinct()
+    there = right.select(F.col("other_place").alias("place")).distinct()
+    around = (_visits(side.withColumn("radius", F.lit(metres))) for side in (here, there))
+    if any(greatest_of(side.groupBy("cell").count(), "count") <= size for side in around):
+        return left, right, metres
+    gaps = _gaps(here, there, metres), _gaps(there, here, metres)
+    reach = max(_crowded_from(side, metres, size) for side in gaps)
+    here, there = (side.where(F.col("metres") <= reach).select("place") for side in gaps)
+    return (
+        lookup(left, here, ["place"], "left_semi"),
+        lookup(right, there.toDF("other_place"), ["other_place"], "left_semi"),
+        reach,
+    )
+
+
 def chained_groups(rows: DataFrame, metres: int) -> DataFrame:
     """Add `group`, equal for all rows that a chain of hops of at most `metres` connects.
 
@@ -89,6 +112,20 @@ def chained_groups(rows: DataFrame, metres: int) -> DataFrame:
     return labelled.select(*rows.columns, F.coalesce("component", "node").alias("group"))
 
 
+def _gaps(places: DataFrame, others: DataFrame, metres: int) -> DataFrame:
+    """Each `place` with the `metres` to the nearest of the others, if that is within reach."""
+    found = nearest(places, others.toDF("other_place"), "other_place", 1, metres)
+    return write_out(found.select("place", "metres"))
+
+
+def _crowded_from(gaps: DataFrame, metres: int, size: int) -> int:
+    """The least gap up to which over `size` places lie around some cell, or else `metres`."""
+    around = _visits(gaps.withColumn("radius", F.lit(metres)))
+    ranked = top_per_key(around, ["cell"], ["metres"], size + 1)
+    least = ranked.where(F.col("position") > size).agg(F.min("metres")).first()[0]
+    return metres if least is None else least
+
+
 def _linked_cells(spots: DataFrame, metres: int) -> DataFrame:
     """Pairs of cells (`a`, `b`) that hold two places within `metres` of each other.
 
@@ -126,18 +163,26 @@ def _in_cell(rows: DataFrame, where: str, edge: Column) -> DataFrame:
 
 
 def _on_grid(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Give both sides a `cell`, shared by rows that have the same `radius` and lie within it.
+    """Give both sides a `cell`, shared by rows that have the same `radius` and lie within it."""
+    _, edge, cell = _grid()
+    residents = _in_cell(right, "other_place", edge).select(*right.drop("radius").columns, cell)
+    return _visits(left), residents
 
-    A left row visits at most two cells per axis.
-    """
+
+def _grid() -> tuple[Column, Column, Column]:
+    """For a row's `radius`: how far it reaches despite rounding, its cells' edge, and their key."""
     reach = F.col("radius") + 1
-    edge, cell = 2 * reach, F.xxhash64("radius", *_CELL).alias("cell")
-    visits = left.withColumn("_centre", position(F.col("place")))
+    return reach, 2 * reach, F.xxhash64("radius", *_CELL).alias("cell")
+
+
+def _visits(rows: DataFrame) -> DataFrame:
+    """A copy of each row for every `cell` within its `radius`, at most two per axis."""
+    reach, edge, cell = _grid()
+    visits = rows.withColumn("_centre", position(F.col("place")))
     for name, axis in zip(_CELL, _AXES):
         low, high = (F.floor((F.col("_centre")[axis] + side * reach) / edge) for side in (-1, 1))
         visits = visits.withColumn(name, F.explode(F.sequence(low, high)))
-    residents = _in_cell(right, "other_place", edge).select(*right.drop("radius").columns, cell)
-    return visits.select(*left.columns, cell), residents
+    return visits.select(*rows.columns, cell)
 
 
 def _within_radius(pairs: DataFrame) -> DataFrame:

@@ -171,3 +171,29 @@ def test_two_crowds_that_just_miss_each_other_are_not_compared_in_pairs(spark, c
     grouped = chained_groups(located(spark, places, "id int", "place"), 200)
     assert partition_of(rows_of(grouped, "id", "group")) == [[*range(2000)], [*range(2000, 4000)]]
     assert sum(compared) < 2000
+
+
+def test_two_crowds_exchange_bikes_from_their_facing_edges(spark, monkeypatch):
+    size, random, paired, settle = 600, Random(4), [], allocation._settle
+    here, there = two_crowds(size)
+    receivers = [(n, -n, random.randint(1, 9), spot) for n, spot in enumerate(here.tolist())]
+    donors = [(n, random.randint(1, 9), spot) for n, spot in enumerate(there.tolist())]
+    pairs = sorted(
+        (distance, priority, donor, receiver, need, spare)
+        for receiver, priority, need, _ in receivers
+        for (donor, spare, _), distance in zip(donors, driving.metres(here[receiver], there))
+    )
+
+    def counting(found: DataFrame) -> DataFrame:
+        paired.append(found.count())
+        return settle(found)
+
+    monkeypatch.setattr(allocation, "_settle", counting)
+    moves = allocate_nearest_first(
+        located(spark, receivers, "receiver_id int, priority int, need bigint", "place"),
+        located(spark, donors, "donor_id int, spare bigint", "other_place"),
+        500,
+        max_per_cell=150,
+    )
+    assert rows_of(moves) == greedy_moves(pairs)
+    assert max(paired) < size**2 / 10 and sum(paired) < size**2 / 3
