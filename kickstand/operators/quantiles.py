@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kickstand.functions.clock import floor_div
-from kickstand.operators.sequences import so_far
-from kickstand.operators.skew import lookup
+from kickstand.operators.sequences import so_far, with_running_total
+from kickstand.operators.skew import lookup, rows_per_lane
 
 
 def estimated_quantiles(value: str, shares: Mapping[str, float]) -> list[Column]:
@@ -23,13 +23,12 @@ def exact_quantiles(
 
     Spark's `percentile` holds every distinct value of a group in one task's memory. Here a first
     pass builds a histogram and finds the bins that hold the wanted ranks; a second pass ranks the
-    values of only those bins, each of which has at most `bin_width` distinct ones.
+    values of only those bins, each of which has at most `bin_width` distinct ones. Widely
+    scattered values make a long histogram, so it too is added up in slices.
     """
     binned = rows.dropna(subset=value).select(
         *keys, value, floor_div(value, bin_width).alias("bin")
     )
-    total = F.sum("count").over(Window.partitionBy(*keys))
-    histogram = binned.groupBy(*keys, "bin").count().withColumn("total", total)
     positions = {name: share * (F.col("total") - 1) for name, share in shares.items()}
 
     def holds(rank: Column) -> Column:
@@ -39,7 +38,7 @@ def exact_quantiles(
         return F.max(F.when(holds(rank), F.col(value)))
 
     wanted = [holds(nearest(at)) for at in positions.values() for nearest in (F.floor, F.ceil)]
-    bins = histogram.withColumn("below", _rows_below(keys, "bin")).where(F.greatest(*wanted))
+    bins = _histogram(binned, keys).where(F.greatest(*wanted))
     candidates = lookup(binned, bins.drop("count"), [*keys, "bin"])
     values = candidates.groupBy(*keys, "bin", "total", "below", value).count()
     ranked = values.withColumn("below", F.col("below") + _rows_below([*keys, "bin"], value))
@@ -52,5 +51,14 @@ def exact_quantiles(
     return ranked.groupBy(*keys, "total").agg(*quantiles).drop("total")
 
 
+def _histogram(binned: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each bin's `count`, the rows `below` it and the `total` of its group."""
+    counts = binned.groupBy(*keys, "bin").count()
+    totals = counts.groupBy(*keys).agg(F.sum("count").alias("total"))
+    slice_of = floor_div("bin", rows_per_lane(binned.sparkSession))
+    running = with_running_total(counts, keys, slice_of, ["bin"], F.col("count"), "below")
+    return lookup(running, totals, keys).withColumn("below", F.col("below") - F.col("count"))
+
+
 def _rows_below(keys: Sequence[str], order: str) -> Column:
     return F.sum("count").over(so_far(Window.partitionBy(*keys).orderBy(order))) - F.col("count")
