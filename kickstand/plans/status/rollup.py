@@ -18,8 +18,9 @@ HOURLY_ROLLUP = Layout(
     """station_id string, hour timestamp, reports bigint, last_at timestamp,
     min_bikes int, max_bikes int, sum_bikes bigint, last_bikes int,
     min_docks int, max_docks int, sum_docks bigint, last_docks int""",
-    ("station_id", "hour"),
+    ("hour", "station_id"),
     by_day("hour"),
+    clustered=True,
 )
 
 

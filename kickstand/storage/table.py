@@ -106,6 +106,17 @@ class Table:
         """`scan` with just the layout's columns."""
         return self.scan(partitions).select(*self.schema.names)
 
+    def read_files_with(self, values: DataFrame) -> DataFrame:
+        """All rows of the files that hold one of `values`, whose columns must fix the partition.
+
+        In a table that is clustered by those columns, that is little more than the matching rows.
+        """
+        stored = self.scan(self.partitions_of(values))
+        if not stored.inputFiles():
+            return self.read([])
+        held = stored.select(*values.columns, "_metadata.file_path").distinct()
+        return self._read_files(held.join(values, values.columns, "left_semi"))
+
     def read_staged(self, staged: Staged) -> DataFrame:
         path = f"{self.root}/{staged.folder}"
         return self._load([path], path).select(*self.schema.names)
@@ -180,8 +191,7 @@ class Table:
         """Replace stored rows by key, rewriting only the files that hold one of them."""
         keys = list(self.layout.key)
         stored = self.scan().select(*keys, "_metadata.file_path")
-        files = stored.join(rows, keys, "left_semi").select("file_path").distinct().collect()
-        affected = self._load([unquote(file) for (file,) in files]).select(*self.schema.names)
+        affected = self._read_files(stored.join(rows, keys, "left_semi"))
         self.write(replace_by_key(affected, rows, keys), affected)
 
     def merge_small_files(
@@ -201,6 +211,10 @@ class Table:
             rows = self._load(crowded)
             self.write(rows, rows)
 
+    def _read_files(self, found: DataFrame) -> DataFrame:
+        files = found.select("file_path").distinct().collect()
+        return self._load([unquote(file) for (file,) in files]).select(*self.schema.names)
+
     def _load(self, paths: Sequence[str], base: str | None = None) -> DataFrame:
         schema, split = self.layout.schema, self.layout.partitioning
         if split:

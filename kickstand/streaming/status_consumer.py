@@ -39,10 +39,10 @@ class StatusBatch(NamedTuple):
 
 
 class Revision(NamedTuple):
-    """The days of a view that a batch changes, and all rows that they hold afterwards."""
+    """The `rows` that take the place of a view's files from which `replaced` was read."""
 
     rows: DataFrame
-    days: Sequence[str]
+    replaced: DataFrame
 
 
 class View(NamedTuple):
@@ -128,6 +128,6 @@ def _apply(warehouse: Warehouse, views: Sequence[View], batch: StatusBatch) -> N
             table.publish(None, **progress)
         else:
             revision = view.revise(table, batch)
-            table.write(revision.rows, table.read(revision.days), **progress)
+            table.write(revision.rows, revision.replaced, **progress)
 
     concurrently(warehouse.spark, *[partial(revise, view) for view in views])

@@ -91,9 +91,9 @@ def task_confirmations() -> View:
         )
         confirmable = F.explode(F.array(shifted("observed_at", -TASK_WINDOW), "observed_at"))
         times = arrived.select("created_at").union(batch.fresh.select(confirmable))
-        days = stored.partitions_of(times)
+        days = stored.read(stored.partitions_of(times))
         reports = batch.fresh.union(batch.known.around(arrived, "created_at", after=TASK_WINDOW))
-        return Revision(confirm(stored.read(days).union(arrived), reports), days)
+        return Revision(confirm(days.union(arrived), reports), days)
 
     return View(CONFIRMATIONS, revise, starts_from_stored=False)
 
@@ -107,10 +107,10 @@ def task_completions(warehouse: Warehouse) -> View:
     confirmations = task_confirmations()
 
     def revise(stored: Table, batch: StatusBatch) -> Revision:
-        rows, days = confirmations.revise(stored, batch)
+        rows, replaced = confirmations.revise(stored, batch)
         rows = materialize(rows)
         complete_tasks(warehouse, rows)
-        return Revision(rows, days)
+        return Revision(rows, replaced)
 
     return confirmations._replace(revise=revise)
 

@@ -1,9 +1,13 @@
-"""Tables that the status consumer keeps current. A batch revises only the days it touches."""
+"""Tables that the status consumer keeps current. A batch revises only the days it touches.
 
-from pyspark.sql import DataFrame, Window
+Views with many rows per station and day are clustered by time, and within a day a batch rewrites
+only the files that hold its hours or windows.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kickstand.functions.clock import DAY, MINUTE, floor_div, floor_instant, floor_to, shifted
+from kickstand.functions.clock import DAY, HOUR, MINUTE, floor_div, floor_instant, floor_to
 from kickstand.operators.sequences import merge_disjoint_spans, merge_spans
 from kickstand.operators.temporal import SLICE
 from kickstand.plans.rebalancing.risk import DRAIN_WINDOW, minutes_left
@@ -37,8 +41,9 @@ ALERTS = Layout(
     "dockout_alerts",
     """station_id string, window_end timestamp, bikes_now int, bikes_lost bigint,
     minutes_to_empty double""",
-    ("station_id", "window_end"),
+    ("window_end", "station_id"),
     by_day("window_end"),
+    clustered=True,
 )
 # Sessions are stored cut at midnight, so that a report concerns only its own day.
 SESSIONS = Layout(
@@ -60,8 +65,9 @@ def hourly_rollup() -> View:
     """The hourly aggregate per station. A late report is merged into its own hour."""
 
     def revise(stored: Table, batch: StatusBatch) -> Revision:
-        days = stored.partitions_of(batch.fresh.select(F.col("observed_at").alias("hour")))
-        return Revision(roll_up(batch.fresh, stored.read(days)), days)
+        hours = batch.fresh.select(floor_instant("observed_at", HOUR).alias("hour"))
+        touched = stored.read_files_with(hours.distinct())
+        return Revision(roll_up(batch.fresh, touched), touched)
 
     return View(HOURLY_ROLLUP, revise)
 
@@ -77,8 +83,8 @@ def ingest_rate() -> View:
             for name, outcome in _COUNTERS.items()
         ]
         counted = events.select(floor_instant("logged_at", MINUTE).alias("minute_start"), *ones)
-        days = stored.partitions_of(counted)
-        minutes = stored.read(days).unionByName(counted).groupBy("minute_start")
+        days = stored.read(stored.partitions_of(counted))
+        minutes = days.unionByName(counted).groupBy("minute_start")
         return Revision(minutes.agg(*[F.sum(name).alias(name) for name in _COUNTERS]), days)
 
     return View(INGEST_RATE, revise, starts_from_stored=False)
@@ -97,24 +103,30 @@ def dockout_alerts() -> View:
         alarming = (F.col("bikes_lost") > 0) & (F.col("bikes_lost") >= F.col("bikes_now"))
         alerts = revised.where(alarming).withColumn("minutes_to_empty", minutes_left("bikes"))
 
-        ends = F.explode(F.array("observed_at", shifted("observed_at", DRAIN_WINDOW)))
-        days = stored.partitions_of(batch.fresh.select(ends.alias("window_end")))
-        kept = stored.read(days).join(revised, list(ALERTS.key), "left_anti")
-        return Revision(kept.unionByName(alerts), days)
+        ends = batch.fresh.select(_window_ends(F.unix_micros("observed_at")).alias("end"))
+        windows = ends.distinct().select(F.timestamp_micros("end").alias("window_end"))
+        touched = stored.read_files_with(windows)
+        kept = touched.join(revised, list(ALERTS.key), "left_anti")
+        return Revision(kept.unionByName(alerts), touched)
 
     return View(ALERTS, revise)
 
 
+def _window_ends(at: Column) -> Column:
+    """One row for the end of each sliding window that holds a moment, all in microseconds."""
+    first_end = floor_to(at, ALERT_STEP) + ALERT_STEP
+    return F.explode(F.sequence(first_end, at + DRAIN_WINDOW, F.lit(ALERT_STEP)))
+
+
 def _drain_windows(reports: DataFrame) -> DataFrame:
     """`bikes_now` and `bikes_lost` of every station's sliding windows that hold a fresh report."""
     sliced, in_time = in_slices(reports, look_back=DRAIN_WINDOW)
     bikes, end = F.col("num_bikes_available"), F.col("end")
     steps = {"since": F.lag("at").over(in_time), "fall": fall(F.lag(bikes).over(in_time), bikes)}
-    first_end, last_end = floor_to("at", ALERT_STEP) + ALERT_STEP, F.col("at") + DRAIN_WINDOW
     fall_within = F.when(F.col("since") >= end - DRAIN_WINDOW, F.col("fall")).otherwise(0)
     return (
         sliced.withColumns(steps)
-        .withColumn("end", F.explode(F.sequence(first_end, last_end, F.lit(ALERT_STEP))))
+        .withColumn("end", _window_ends(F.col("at")))
         .where(floor_div(end, SLICE) == F.col("slice"))
         .groupBy("station_id", "slice", "end")
         .agg(
@@ -136,10 +148,10 @@ def reporting_sessions() -> View:
     def revise(stored: Table, batch: StatusBatch) -> Revision:
         at = F.col("observed_at")
         points = batch.fresh.withColumns({"first_at": at, "last_at": at, "reports": F.lit(1)})
-        days = stored.partitions_of(points)
+        days = stored.read(stored.partitions_of(points))
         new = merge_disjoint_spans(_as_spans(points), station_day, MAX_SILENCE, SLICE, _REPORTS)
         # Sessions lie 20 minutes apart, so a station has at most 72 stored and 72 new ones a day.
-        spans = _as_spans(stored.read(days)).unionByName(new)
+        spans = _as_spans(days).unionByName(new)
         return Revision(_as_sessions(merge_spans(spans, station_day, MAX_SILENCE, _REPORTS)), days)
 
     return View(SESSIONS, revise)
@@ -178,8 +190,8 @@ def region_dockouts(stations: Table) -> View:
         around = batch.known.around(windows, "window_start", after=REGION_WINDOW)
         earlier = around.select("*", window_start).join(windows, "window_start", "left_semi")
         reports = batch.fresh.select("*", window_start).unionByName(earlier)
-        days = stored.partitions_of(windows)
-        kept = stored.read(days).join(windows, "window_start", "left_anti")
+        days = stored.read(stored.partitions_of(windows))
+        kept = days.join(windows, "window_start", "left_anti")
         return Revision(kept.unionByName(_region_windows(reports, stations.read())), days)
 
     return View(REGION_DOCKOUTS, revise)

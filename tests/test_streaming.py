@@ -1,10 +1,12 @@
 """The live flow gives the same tables however its input is cut into batches and interrupted."""
 
+from datetime import timedelta
 from itertools import batched, count
 from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kickstand.plans.status.retention import archive_old_days
@@ -13,7 +15,7 @@ from kickstand.schemas import STATUS_TOPIC
 from kickstand.sources.polls import TRACKED_FIELDS
 from kickstand.sources.tables import Tables
 from kickstand.storage.topics import FolderLog
-from kickstand.storage.warehouse import SNAPSHOT_ARCHIVE, SNAPSHOTS, STATIONS
+from kickstand.storage.warehouse import SNAPSHOT_ARCHIVE, SNAPSHOTS, STATIONS, Warehouse
 from kickstand.streaming import views
 from kickstand.streaming.change_feed import (
     CHANGE_HEADERS,
@@ -143,6 +145,26 @@ def test_a_report_from_1970_rewrites_no_other_day_of_the_sessions(data, warehous
     assert [reports for _, reports in sessions] == [1, 2, 1]
 
 
+@pytest.mark.parametrize("view", [views.hourly_rollup, views.dockout_alerts])
+def test_a_report_rewrites_only_the_files_of_its_time_of_day(as_if_large, data, tmp_path, view):
+    def ingest(name: str) -> DataFrame:
+        warehouse = Warehouse(as_if_large, str(tmp_path / name))
+        tables = Tables(as_if_large, data.data_dir)
+        ingest_status(warehouse, tables.stream("topic_messages"), [view()])
+        return warehouse.read(view().layout)
+
+    def report(at: int, bikes: int) -> dict:
+        moment = utc("2025-01-05") + timedelta(minutes=at)
+        return message(at, record("a", moment, bikes=bikes))
+
+    data.add(topic_messages=[report(at, at % 20) for at in range(0, 23 * 60, 10)])
+    before = set(ingest("stepwise").inputFiles())
+    data.add(topic_messages=[report(22 * 60 + 25, 7)])
+    revised = ingest("stepwise")
+    assert len(before) == 4 and len(before - set(revised.inputFiles())) == 1
+    assert rows_of(revised) == rows_of(ingest("at_once"))
+
+
 def test_an_archived_report_is_not_inserted_again(data, warehouse):
     old, late = utc("2025-01-01 10:00"), utc("2025-01-01 10:05")
     data.add(
