@@ -1,8 +1,8 @@
-"""Repeated runs of lines, found by winnowing. Only built-in Spark functions are used.
+"""Repeated lines and runs of lines, found by winnowing. Only built-in Spark functions are used.
 
 Of every `min_run` consecutive line hashes the least is selected as a fingerprint (Schleimer,
 Wilkerson and Aiken, "Winnowing", 2003). Equal runs select the same line, so no repeat escapes the
-join on fingerprints.
+join on fingerprints. With a `min_run` of 1, every line is a fingerprint.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,13 +17,14 @@ _PADDING = " \t\v\f\r"
 _BYTES_PER_ROW = 128
 
 
-def remove_repeated_lines(docs: DataFrame, min_run: int = 3) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_run: int = 1) -> DataFrame:
     """One row per row of `docs`: `doc_id`, `n_lines`, the lines `removed` and the `text` left.
 
     A line goes if it lies in a run of at least `min_run` lines that also begins at an earlier
-    place: in a document with a smaller id, or higher up in the same one. Runs are judged on the
-    input. Lines end at line feeds, are numbered from 0, and are compared by a 64-bit hash without
-    their outer white space. Blank lines neither count nor break a run, and always stay.
+    place: in a document with a smaller id, or higher up in the same one. So by default only the
+    first copy of each line stays, however short it is. Runs are judged on the input. Lines end at
+    line feeds, are numbered from 0, and are compared by two 64-bit hashes without their outer white
+    space. Blank lines neither count nor break a run, and always stay.
 
     A null text is one blank line. Repeated rows are the same place, so they get the same answer.
     Rows without an id have no place; they take no part and stay whole.
@@ -54,7 +55,9 @@ def _winnow(texts: DataFrame, window: int) -> DataFrame:
 
     def hashed(line: Column, number: Column) -> Column:
         content = F.btrim(line, F.lit(_PADDING))
-        known = F.struct(F.xxhash64(content).alias("hash"), number.alias("number"))
+        # A single line has no neighbours to confirm its match, so a second hash does.
+        check = F.xxhash64(F.lit(1), content).alias("check")
+        known = F.struct(F.xxhash64(content).alias("hash"), check, number.alias("number"))
         return F.when(content != "", known)
 
     def least_from(start: Column) -> Column:
@@ -86,7 +89,8 @@ def _extend(matched: DataFrame, length: int) -> DataFrame:
 
     def run_from(start: Column) -> Column:
         lines = F.slice("context", start, length)
-        return F.struct(lines["hash"].alias("run"), lines["number"].alias("numbers"))
+        run = F.concat(lines["hash"], lines["check"])
+        return F.struct(run.alias("run"), lines["number"].alias("numbers"))
 
     runs = F.transform(_window_starts("context", length), run_from)
     return matched.select("doc_id", "version", F.inline(runs))

@@ -81,7 +81,7 @@ def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of three or more lines that stand at an earlier place."""
+    """Each document without the non-blank lines that also stand at an earlier place."""
     cleaned = remove_repeated_lines(read_documents(spark, data_dir))
     n_removed = F.size("removed").cast("long").alias("n_removed")
     return cleaned.select("doc_id", "n_lines", n_removed, "text")

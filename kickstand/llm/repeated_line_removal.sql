@@ -6,19 +6,12 @@ contents AS (
     SELECT doc_id, number, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS content
     FROM lines
 ),
-runs AS (
-    SELECT doc_id, number, list(content) OVER three AS run, list(number) OVER three AS numbers
+removed AS (
+    SELECT doc_id, number, true AS gone
     FROM contents
     WHERE content <> ''
-    WINDOW three AS (PARTITION BY doc_id ORDER BY number ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
-),
-later AS (
-    SELECT doc_id, numbers
-    FROM runs
-    WHERE len(run) = 3
-    QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, number) > 1
-),
-removed AS (SELECT DISTINCT doc_id, unnest(numbers) AS number, true AS gone FROM later)
+    QUALIFY row_number() OVER (PARTITION BY content ORDER BY doc_id, number) > 1
+)
 SELECT doc_id,
        count(*) AS n_lines,
        count(gone) AS n_removed,

@@ -43,6 +43,21 @@ def test_winnowing_misses_no_repeated_run(as_if_large, min_run):
     assert cleaned(documents(as_if_large, enumerate(texts)), min_run) == expected
 
 
+def test_repeats_of_one_or_two_lines_go_however_short_they_are(spark):
+    texts = ["Menu\nfirst of two\nsecond", "own\nfirst of two\nsecond", "Menu", "x\n\n Menu\n\nx"]
+    rows = remove_repeated_lines(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [row.text for row in rows] == [texts[0], "own", "", "x\n\n"]
+
+
+def test_the_query_leaves_every_line_exactly_once(spark, sample_dir, sample_texts):
+    def counted(texts):
+        lines = (line.strip(" \t\v\f\r") for text in texts for line in (text or "").split("\n"))
+        return Counter(filter(None, lines))
+
+    left = counted(row.text for row in queries.repeated_line_removal(spark, sample_dir).collect())
+    assert left == dict.fromkeys(counted(sample_texts.values()), 1)
+
+
 def test_a_repeat_at_the_end_of_a_very_long_text_goes(spark):
     lines = prose(1, 100_000)
     texts = ["\n".join(lines[-4:]), "\n".join(lines)]
