@@ -8,18 +8,26 @@ expected tokens of every domain and source should match their targets.
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kickstand.llm.domains import DomainClassifier, tokens_of
-from kickstand.llm.steps import store
+from kickstand.llm.steps import MAX_BROADCAST_BYTES, store, store_measured, summarize
 from kickstand.llm.texts import uniform
+from kickstand.operators.frames import literal_rows
+from kickstand.scratch import keeping_last_step
 
 # Keeps the fit from chasing differences between domains that the classifier cannot tell apart.
 _DAMPING = 0.02
 
+# So few sources are looked up in a literal, which spares a join. The rates are the same either way.
+_INLINED_SOURCES = 64
+_BYTES_PER_SOURCE = 96
+
 
 @dataclass(frozen=True)
 class Targets:
@@ -27,11 +35,11 @@ class Targets:
 
     - `domains`: a weight for each; a domain that is not named gets none.
     - `sources`: likewise, with key None for the null source and all that are not named. By default,
-      each of the `max_sources` largest sources, and all others together, weighs as much as its
-      tokens to the power `source_exponent`.
+      every source, the null one too, weighs as much as its tokens to the power `source_exponent`.
     - `budget`: the tokens of the mix as a multiple of those of the corpus.
     - `max_rate`: how often a document may be expected at most.
-    - `tolerance`: the error allowed in any total, as a share of the corpus.
+    - `tolerance`: the error allowed in the total of any domain and of any set of sources, as a
+      share of the corpus.
 
     If no domain or no source with a weight occurs, they keep their natural shares.
     """
@@ -39,7 +47,6 @@ class Targets:
     domains: Mapping[str, float]
     sources: Mapping[str | None, float] | None = None
     source_exponent: float = 0.5
-    max_sources: int = 256
     budget: float = 1.0
     max_rate: float = 4.0
     tolerance: float = 5e-4
@@ -72,7 +79,10 @@ def mixing_rates(
 def mix(
     docs: DataFrame, classifier: DomainClassifier, targets: Targets, seed: int = 0
 ) -> DataFrame:
-    """Every row of `docs`, unchanged, as often as `mixing_rates` says. No text is shuffled."""
+    """Every row of `docs`, unchanged, as often as `mixing_rates` says.
+
+    Texts are shuffled only if the sources are too many to broadcast.
+    """
     rated = _rated(docs, F.struct("*"), classifier, targets, seed)
     return rated.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
 
@@ -87,103 +97,193 @@ def _rated(
         tokens_of("text").alias("tokens"),
     )
     scored = classifier.with_posterior(tokenized)
+    scored = scored.withColumn("n_tokens", F.size("tokens").cast("long")).drop("tokens")
     # The fit reads only the narrow columns of this table.
-    scored = store(scored.withColumn("n_tokens", F.size("tokens").cast("long")).drop("tokens"))
-    sources = _named_sources(scored, targets)
-    slot = F.array_position(_constant(sources[1:], "string"), F.col("source"))
-    scored = scored.withColumn("slot", F.coalesce(slot, F.lit(0)).cast("int"))
-    rate = F.round(_Fit(scored, classifier.domains, sources).rate(targets), 6)
-    copies = F.floor(F.col("rate") + F.col("draw")).cast("int")
-    return scored.withColumn("rate", rate).withColumn("copies", copies)
+    scored = store(_with_slot(scored, targets))
+    rated = _Fit(scored, classifier.domains, targets).rated()
+    return rated.withColumn("copies", F.floor(F.col("rate") + F.col("draw")).cast("int"))
+
+
+def _with_slot(rows: DataFrame, targets: Targets) -> DataFrame:
+    """Add `slot`, a key for the source's target that is never null, and any given `weight`."""
+    slot = F.coalesce(F.concat(F.lit("="), F.make_valid_utf8("source")), F.lit(""))
+    if targets.sources is None:
+        return rows.withColumn("slot", slot)
+    weights = [(source, float(weight)) for source, weight in targets.sources.items()]
+    named = literal_rows(rows.sparkSession, weights, "source string, weight double")
+    return rows.join(F.broadcast(named), "source", "left").withColumns(
+        {
+            "slot": F.when(F.isnotnull("weight"), slot).otherwise(""),
+            "weight": F.coalesce("weight", F.lit(float(targets.sources.get(None, 0)))),
+        }
+    )
 
 
-def _named_sources(scored: DataFrame, targets: Targets) -> list[str | None]:
-    """The sources with a target of their own, after None, which stands for all others."""
-    if targets.sources is not None:
-        return [None, *(source for source in targets.sources if source is not None)]
-    sizes = scored.dropna(subset="source").groupBy("source").agg(F.sum("n_tokens").alias("size"))
-    largest = sizes.orderBy(F.desc("size"), "source").limit(targets.max_sources)
-    return [None, *(row.source for row in largest.collect())]
+class _State(NamedTuple):
+    """The rates after some steps, and by how many tokens they miss the targets.
+
+    `sources` has each source's `error` and its `pulls`, one per step, which `rate` reads.
+    `residual` is the error of the domains that correcting the sources would leave.
+    """
+
+    sources: DataFrame
+    steps: int
+    rate: Column
+    residual: np.ndarray
+    loss: float
+    worst: float
 
 
 class _Fit:
     """Projected gradient descent on all documents' rates.
 
-    A document's gradient is its memberships times a short vector. So the rates are a column
-    expression that grows by one clipped step at a time, and a step costs one aggregation that
-    brings back a row per source. Vectors list the domains and then the sources, as shares of all
-    tokens.
+    A document's gradient is its source's pull plus its posterior times the domains' pulls. So the
+    rates are a column expression that grows by one clipped step at a time, and a step costs one
+    aggregation into a table with a row per source.
+
+    With errors weighed by the inverse overlap of domains and sources, a step of length 1 never
+    overshoots. Sources do not overlap each other, so they are eliminated row by row, and only a
+    system of domains by domains (the Schur complement) is solved outside Spark.
     """
 
-    def __init__(self, scored: DataFrame, domains: list[str], sources: list[str | None]):
-        self.scored, self.domains, self.sources = scored, domains, sources
-        self.posterior = [F.col("posterior")[index] for index in range(len(domains))]
-        products = [one * other for one in self.posterior for other in self.posterior]
-        sums = self._token_sums(F.lit(1.0), *self.posterior, *products)
-        self.tokens = max(sums[:, 0].sum(), 1)
-        own, crossed, squares = np.split(sums / self.tokens, [1, 1 + len(domains)], axis=1)
-        self.natural = np.concatenate([crossed.sum(axis=0), own.ravel()])
-        among_domains = squares.sum(axis=0).reshape(len(domains), len(domains))
-        overlap = np.block([[among_domains, crossed.T], [crossed, np.diag(own.ravel())]])
-        # With errors weighed by the inverse overlap, a step of length 1 never overshoots.
-        self.metric = np.linalg.pinv(overlap + _DAMPING * np.diag(self.natural), hermitian=True)
-
-    def rate(self, targets: Targets) -> Column:
-        goal = self._goal(targets)
-        start = min(targets.budget, targets.max_rate)
-        rate, error, length = F.lit(float(start)), start * self.natural - goal, 1.0
-        for _ in range(targets.max_steps):
-            if np.abs(error).max() <= targets.tolerance:
+    def __init__(self, scored: DataFrame, domains: list[str], targets: Targets):
+        self.scored, self.targets, size = scored, targets, len(domains)
+        self.posterior, self.crossed = _items("posterior", size), _items("crossed", size)
+        tokens = F.sum("n_tokens").cast("double")
+        weight = tokens**targets.source_exponent if targets.sources is None else F.max("weight")
+        self.sources = summarize(
+            scored,
+            "slot",
+            tokens=tokens,
+            weight=F.when(tokens > 0, weight).otherwise(0.0),
+            crossed=_token_sums(self.posterior),
+            squares=_token_sums([one * other for one, other in product(self.posterior, repeat=2)]),
+        )
+        overlaps = [
+            F.col("squares")[at] - _per_token(one * other)
+            for at, (one, other) in enumerate(product(self.crossed, repeat=2))
+        ]
+        values = ["tokens", "weight", F.octet_length("slot"), *self.crossed, *overlaps]
+        sums = [total or 0.0 for total in self.sources.table.agg(*map(F.sum, values)).first()]
+        self.tokens, weights, self.name_bytes = sums[:3]
+        self.natural, overlap = np.split(np.array(sums[3:]), [size])
+        overlap = overlap.reshape(size, size) + _DAMPING * np.diag(self.natural)
+        self.metric = np.linalg.pinv(overlap, hermitian=True)
+
+        wanted = np.where(self.natural > 0, [targets.domains.get(name, 0) for name in domains], 0)
+        by_domain = wanted * (self.tokens / wanted.sum()) if wanted.any() else self.natural
+        by_source = F.col("weight") * (self.tokens / weights) if weights else F.col("tokens")
+        self.domain_goal, self.source_goal = by_domain * targets.budget, by_source * targets.budget
+
+    def rated(self) -> DataFrame:
+        """The scored rows with their `rate`."""
+        with keeping_last_step(self.scored.sparkSession):
+            state = self._descend()
+            pulls = store(state.sources.select("slot", "pulls"))
+        return self._with_pulls(pulls, state.steps).withColumn("rate", F.round(state.rate, 6))
+
+    def _descend(self) -> _State:
+        state, length = self._start(), 1.0
+        for _ in range(self.targets.max_steps):
+            if state.worst <= self.targets.tolerance * self.tokens:
                 break
-            tried = self._step(rate, length * self.metric @ error, targets.max_rate)
-            reached, moved = self._measure(tried, rate)
-            gain = 1 - self._loss(reached - goal) / self._loss(error)
+            tried, moved, change = self._step(state, length)
+            gain = 1 - tried.loss / state.loss
             if gain < 1e-4 and length == 1:
                 break
             if gain < 1e-4:
                 length = max(length / 4, 1.0)
                 continue
             # The next length is the inverse of the curvature just met (Barzilai and Borwein).
-            length = float(np.clip(moved / self._loss(reached - goal - error), 1, 100))
-            rate, error = tried, reached - goal
-        return rate
-
-    def _goal(self, targets: Targets) -> np.ndarray:
-        domains, sources = np.split(self.natural, [len(self.domains)])
-        if targets.sources is None:
-            source_weights = sources**targets.source_exponent
-        else:
-            source_weights = [targets.sources.get(source, 0) for source in self.sources]
-        domain_weights = [targets.domains.get(domain, 0) for domain in self.domains]
-        shares = _shares(domain_weights, domains), _shares(source_weights, sources)
-        return targets.budget * np.concatenate(shares)
-
-    def _loss(self, error: np.ndarray) -> float:
-        return error @ self.metric @ error
-
-    def _step(self, rate: Column, pull: np.ndarray, max_rate: float) -> Column:
-        by_source = _constant(pull[len(self.domains) :].tolist(), "double")[F.col("slot")]
-        gradient = sum((share * by for share, by in zip(self.posterior, pull.tolist())), by_source)
-        return F.greatest(F.lit(0.0), F.least(F.lit(float(max_rate)), rate - gradient))
-
-    def _measure(self, rate: Column, earlier: Column) -> tuple[np.ndarray, float]:
-        """The totals that the rates reach, and their mean squared distance from earlier ones."""
-        expected = [rate * share for share in self.posterior]
-        sums = self._token_sums(F.pow(rate - earlier, 2), rate, *expected) / self.tokens
-        return np.concatenate([sums[:, 2:].sum(axis=0), sums[:, 1]]), sums[:, 0].sum()
-
-    def _token_sums(self, *values: Column) -> np.ndarray:
-        """Each value (columns) summed over the tokens of each source (rows)."""
-        totals = F.array(*(F.sum(value * F.col("n_tokens")) for value in values))
-        sums = np.zeros((len(self.sources), len(values)))
-        for slot, row in self.scored.groupBy("slot").agg(totals.alias("totals")).collect():
-            sums[slot] = row
-        return sums
-
-
-def _shares(weights: np.ndarray | list[float], natural: np.ndarray) -> np.ndarray:
-    present = np.where(natural > 0, weights, 0)
-    return present / present.sum() if present.any() else natural
+            change += self._loss(tried.residual - state.residual)
+            state, length = tried, float(np.clip(moved / change, 1, 100))
+        return state
+
+    def _start(self) -> _State:
+        rate = float(min(self.targets.budget, self.targets.max_rate))
+        sources = self.sources.table.select(
+            "slot",
+            "tokens",
+            "crossed",
+            self.source_goal.alias("goal"),
+            _constant([], "double").alias("pulls"),
+            F.transform("crossed", lambda tokens: tokens * rate).alias("expected"),
+            (F.col("tokens") * rate - self.source_goal).alias("error"),
+        )
+        return self._measure(sources, 0, F.lit(rate))[0]
+
+    def _step(self, state: _State, length: float) -> tuple[_State, float, float]:
+        """The next state, and the squared distances of its rates and of its sources' totals."""
+        pulls = (self.metric @ state.residual).tolist()
+        own = length * _per_token(F.col("error") - _weighted(self.crossed, pulls))
+        sources = state.sources.withColumn("pulls", F.array_append("pulls", own))
+        gradient = F.col("pulls")[state.steps] + length * _weighted(self.posterior, pulls)
+        ceiling = F.lit(float(self.targets.max_rate))
+        rate = F.greatest(F.lit(0.0), F.least(ceiling, state.rate - gradient))
+
+        rows = self._with_pulls(sources, state.steps + 1, "slot", "draw", "n_tokens", "posterior")
+        rows = rows.withColumns({"rate": rate, "earlier": state.rate})
+        totals = rows.groupBy("slot").agg(
+            F.expr("sum(rate * n_tokens) AS reached"),
+            F.expr("sum(pow(rate - earlier, 2) * n_tokens) AS moved"),
+            _token_sums([F.col("rate") * share for share in self.posterior]).alias("expected"),
+        )
+        known = sources.select("slot", "tokens", "crossed", "goal", "pulls", "error")
+        error = F.col("reached") - F.col("goal")
+        sources = totals.join(known.hint("merge"), "slot").withColumns(
+            {"change": _per_token((error - F.col("error")) ** 2), "error": error}
+        )
+        return self._measure(sources, state.steps + 1, rate, "moved", "change")
+
+    def _measure(self, sources: DataFrame, steps: int, rate: Column, *further: str) -> tuple:
+        """Store the sources; gives their state, followed by the totals of `further` columns."""
+        error, size = F.col("error"), len(self.crossed)
+        explained = [_per_token(error * tokens) for tokens in self.crossed]
+        overall = [error, F.abs(error), _per_token(error**2), *further]
+        values = [*_items("expected", size), *explained, *overall]
+        measures = {f"total_{at}": F.sum(value) for at, value in enumerate(values)}
+        stored, measured = store_measured(sources, **measures)
+        sums = np.array([measured[name] or 0.0 for name in measures])
+        reached, by_sources, (net, absolute, loss, *totals) = np.split(sums, [size, 2 * size])
+        missed = reached - self.domain_goal
+        residual = missed - by_sources
+        # Each of many sources is below any tolerance, so all that err the same way count together.
+        worst = np.abs(missed).max(initial=(absolute + abs(net)) / 2)
+        return _State(stored, steps, rate, residual, loss + self._loss(residual), worst), *totals
+
+    def _loss(self, residual: np.ndarray) -> float:
+        return residual @ self.metric @ residual
+
+    def _with_pulls(self, sources: DataFrame, steps: int, *columns: str) -> DataFrame:
+        """The scored rows, or some of their columns, with the `pulls` of their source."""
+        rows = self.scored.select(*columns or self.scored.columns)
+        pulls = sources.select("slot", "pulls")
+        if self.sources.count <= _INLINED_SOURCES:
+            known = dict(pulls.collect())
+            at = F.array_position(_constant(list(known), "string"), F.col("slot")).cast("int")
+            return rows.withColumn("pulls", _constant([*known.values()], "array<double>")[at - 1])
+        size = self.name_bytes + self.sources.count * (_BYTES_PER_SOURCE + 8 * steps)
+        if size <= MAX_BROADCAST_BYTES:
+            return rows.join(F.broadcast(pulls), "slot")
+        return self.sources.attach(rows, partners=pulls)
+
+
+def _items(array: str, size: int) -> list[Column]:
+    return [F.col(array)[at] for at in range(size)]
+
+
+def _weighted(values: list[Column], weights: list[float]) -> Column:
+    return sum((value * weight for value, weight in zip(values, weights)), F.lit(0.0))
+
+
+def _token_sums(values: list[Column]) -> Column:
+    """Each value summed over the tokens of a group."""
+    return F.array(*(F.sum(value * F.col("n_tokens")) for value in values)).cast("array<double>")
+
+
+def _per_token(total: Column) -> Column:
+    """A total divided by its source's damped overlap with itself; 0 for a source without tokens."""
+    return F.coalesce(F.try_divide(total, (1 + _DAMPING) * F.col("tokens")), F.lit(0.0))
 
 
 def _constant(values: list, kind: str) -> Column:

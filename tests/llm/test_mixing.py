@@ -4,7 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from kickstand.llm import queries
+from kickstand.llm import mixing, queries
 from kickstand.llm.corpus import MIX, read_domain_labels
 from kickstand.llm.domains import tokens_of, train_domain_classifier
 from kickstand.llm.mixing import Targets, mix, mixing_rates
@@ -70,6 +70,34 @@ def test_expected_totals_match_the_targets(docs, classifier):
     assert drawn["code"] / drawn.total() == pytest.approx(0.5, abs=0.05)
 
 
+@pytest.mark.parametrize("sizes", [[5] * 1000, [1, 9] * 5000], ids=["equal", "all tiny"])
+def test_each_of_many_sources_has_its_own_target(spark, sizes):
+    docs = documents(spark, [(n, "a " * size, f"s{n}") for n, size in enumerate(sizes)], SCHEMA)
+    classifier = train_domain_classifier(docs, literal_rows(spark, [], LABELS))
+    rates = mixing_rates(docs, classifier, MIX).orderBy("doc_id").toPandas().rate
+    wanted = np.sqrt(sizes) / np.sqrt(sizes).sum() * sum(sizes) / sizes
+    assert np.abs(rates / wanted - 1).max() < 5e-3
+
+
+def test_many_sources_and_the_domains_reach_their_targets_together(docs, classifier):
+    spread = docs.selectExpr("doc_id", "text", "string(doc_id % 301) AS source")
+    rates = mixing_rates(spread, classifier, Targets({"code": 2, "news": 3}))
+    domains, sources = expected_shares(rates)
+    weights = rates.toPandas().groupby("source").n_tokens.sum() ** 0.5
+    assert domains == pytest.approx([0.4, 0.6], abs=1e-3)
+    assert (weights / weights.sum() - [sources[name] for name in weights.index]).abs().sum() < 2e-3
+
+
+def test_rates_do_not_depend_on_how_sources_are_looked_up(as_if_large, classifier, monkeypatch):
+    sources = ["hot", "hot", "hot", "", "small", None]
+    rows = [(n, TOPICS[topic_of(n)], sources[n % 6]) for n in range(90)] + [(90, None, "silent")]
+    docs, targets = documents(as_if_large, rows, SCHEMA), Targets({"code": 1, "news": 2})
+    inlined = rows_of(mixing_rates(docs, classifier, targets), "doc_id", "rate")
+    monkeypatch.setattr(mixing, "_INLINED_SOURCES", 0)
+    monkeypatch.setattr(mixing, "MAX_BROADCAST_BYTES", 0)
+    assert rows_of(mixing_rates(docs, classifier, targets), "doc_id", "rate") == inlined
+
+
 def test_targets_out_of_reach_push_rates_to_their_bounds(docs, classifier):
     rates = mixing_rates(docs, classifier, Targets({"code": 1}, max_rate=2, source_exponent=1))
     rows = rates.where("n_tokens > 20").collect()
