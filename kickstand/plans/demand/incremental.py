@@ -8,8 +8,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kickstand.operators.ranking import first_per_key
 from kickstand.plans.demand.mart import DEMAND, GRAIN, VALUES, demand, source_revisions
-from kickstand.scratch import materialize
+from kickstand.scratch import write_out
 from kickstand.storage.table import Table
 from kickstand.storage.warehouse import ALL_MONTHS, TRIPS, WEATHER, Warehouse
 
@@ -28,7 +29,7 @@ def refresh_mart(warehouse: Warehouse) -> DataFrame:
     else:
         concerned = trips.where(_within("started_at", months) | _within("ended_at", months))
         recounted = demand(concerned, weather).where(_within("hour", months))
-    changes = materialize(mart_changes(mart.read(months), recounted))
+    changes = write_out(mart_changes(mart.read(months), recounted))
     apply_changes(mart, changes, revisions=revisions)
     return changes
 
@@ -47,8 +48,12 @@ def mart_changes(stored: DataFrame, recounted: DataFrame) -> DataFrame:
 def apply_changes(mart: Table, changes: DataFrame, **notes: Any) -> None:
     """Merge changes into the mart. They hold final values, so applying them again does nothing."""
     stored = mart.read(mart.partitions_of(changes))
-    written = changes.where(F.col("change_type") != "delete").drop("change_type")
-    mart.write(stored.join(changes, GRAIN, "left_anti").unionByName(written), stored, **notes)
+    # The shuffle that lays out the files also brings each change to its stored row.
+    versions = mart.distribute(stored.unionByName(changes, allowMissingColumns=True))
+    place = [mart.layout.partitioning.name, *GRAIN]
+    latest = first_per_key(versions, place, [F.desc_nulls_last("change_type")])
+    remaining = latest.where(~F.col("change_type").eqNullSafe("delete"))
+    mart.publish(mart.stage_distributed(remaining), stored, **notes)
 
 
 def _revised_months(seen: Mapping | None, current: Mapping) -> list[str] | None:

@@ -11,6 +11,7 @@ from kickstand.functions.clock import month_start
 from kickstand.months import Month
 from kickstand.operators.merge import replace_by_key
 from kickstand.operators.ranking import first_per_key
+from kickstand.operators.sieve import sift
 from kickstand.parallel import concurrently
 from kickstand.plans.trips.cleaning import clean_rides
 from kickstand.sources.trip_files import CSV_COLUMNS, TripArchives
@@ -93,11 +94,15 @@ def load_months(lake: TripLake, warehouse: Warehouse, months: Sequence[Month]) -
 
 
 def _replace_rides(trips: Table, rides: DataFrame) -> tuple[int, int]:
-    """Rewrite the weeks that gain or lose a ride; returns the rides loaded and those replaced."""
+    """Rewrite the weeks that gain or lose a ride; returns the rides loaded and those replaced.
+
+    Of the stored rides, only those that may be replaced are shuffled to meet the new ones.
+    """
     with ride_index(trips) as index:
         weeks = index.weeks_of(rides).union(rides.select(TRIPS.partition_value())).distinct()
         stored = trips.read(week for (week,) in weeks.collect())
-        outgoing = stored.join(rides, "ride_id", "left_semi").withColumn("loaded", F.lit(False))
+        staying, candidates = sift(stored, rides, TRIPS.key)
+        outgoing = candidates.join(rides, "ride_id", "left_semi").withColumn("loaded", F.lit(False))
         months = [month_start(time).cast("string") for time in ("started_at", "ended_at")]
         effects = outgoing.unionByName(rides.withColumn("loaded", F.lit(True))).agg(
             F.count_if("loaded"), F.count_if(~F.col("loaded")), *map(F.collect_set, months)
@@ -105,7 +110,7 @@ def _replace_rides(trips: Table, rides: DataFrame) -> tuple[int, int]:
         (loaded, deleted, starts, ends), staged, _ = concurrently(
             trips.spark,
             effects.first,
-            lambda: trips.stage(replace_by_key(stored, rides, TRIPS.key)),
+            lambda: trips.stage_scanned(staying, replace_by_key(candidates, rides, TRIPS.key)),
             lambda: index.add(rides),
         )
     trips.publish(staged, stored, ride_index=index.place, revisions=revising(trips, starts + ends))
