@@ -14,6 +14,7 @@ from kickstand.operators.ranking import first_per_key
 from kickstand.operators.sieve import sift
 from kickstand.parallel import concurrently
 from kickstand.plans.trips.cleaning import clean_rides
+from kickstand.scratch import write_out
 from kickstand.sources.trip_files import CSV_COLUMNS, TripArchives
 from kickstand.storage.lake import TripLake
 from kickstand.storage.ride_index import ride_index
@@ -80,7 +81,7 @@ def load_months(lake: TripLake, warehouse: Warehouse, months: Sequence[Month]) -
     )
     untyped, staged = rides.where(F.isnull("rideable_type")), rides.dropna(subset="rideable_type")
     if len(months) > 1:
-        staged = first_per_key(staged, ["ride_id"], [F.desc("loaded_month")])
+        staged = _latest_versions(staged)
     archive_names = [str(month.year * 100 + month.month) for month in months]
 
     set_aside, replaced = concurrently(
@@ -93,6 +94,13 @@ def load_months(lake: TripLake, warehouse: Warehouse, months: Sequence[Month]) -
     return report
 
 
+def _latest_versions(rides: DataFrame) -> DataFrame:
+    """Each ride as its latest archive has it. Only rides of several archives are shuffled whole."""
+    repeated = write_out(rides.groupBy("ride_id").count().where("count > 1").select("ride_id"))
+    single, candidates = sift(rides, repeated, TRIPS.key)
+    return single.unionByName(first_per_key(candidates, TRIPS.key, [F.desc("loaded_month")]))
+
+
 def _replace_rides(trips: Table, rides: DataFrame) -> tuple[int, int]:
     """Rewrite the weeks that gain or lose a ride; returns the rides loaded and those replaced.
 

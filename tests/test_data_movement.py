@@ -118,3 +118,12 @@ def test_the_split_size_is_restored_when_the_last_of_overlapping_steps_ends(spar
         first.__exit__(None, None, None)
         assert spark.conf.get(SPLIT) == str(32 << 20)
     assert spark.conf.get(SPLIT) == before
+
+
+def test_loading_several_months_compares_only_the_rides_they_share(warehouse, lake, rides):
+    months = [JANUARY, FEBRUARY]
+    lake.publish(rides(0, 2510).union(rides(2500, 5000, FEBRUARY)), months)
+    report, shuffled = with_shuffled_rows(warehouse.spark, load_months, lake, warehouse, months)
+    assert report == LoadReport(loaded=5000)
+    assert rides_by_archive(warehouse) == [(202501, 2500), (202502, 2500)]
+    assert 0 < shuffled < 5.5 * 5000
