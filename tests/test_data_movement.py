@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kickstand.months import Month
 from kickstand.operators import sieve
+from kickstand.operators.skew import ROWS_PER_LANE_SETTING
 from kickstand.plans.demand.incremental import apply_changes
 from kickstand.plans.demand.mart import DEMAND
 from kickstand.plans.trips.loading import LoadReport, load_months
@@ -127,3 +128,17 @@ def test_loading_several_months_compares_only_the_rides_they_share(warehouse, la
     assert report == LoadReport(loaded=5000)
     assert rides_by_archive(warehouse) == [(202501, 2500), (202502, 2500)]
     assert 0 < shuffled < 5.5 * 5000
+
+
+@pytest.mark.parametrize("rows_per_lane, in_place", [(10_000, True), (1_000_000, False)])
+def test_a_copy_is_shuffled_only_to_avoid_small_files(warehouse, rides, rows_per_lane, in_place):
+    session = warehouse.spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(ROWS_PER_LANE_SETTING, rows_per_lane)
+    export = session.read.parquet(*rides(0, 5000).inputFiles())
+    copy = Warehouse(session, warehouse.root).copy_rows
+    copied, shuffled = with_shuffled_rows(session, copy, TRIPS, export)
+    assert (copied, shuffled < 100) == (5000, in_place)
+    trips = warehouse.table(TRIPS)
+    assert rows_of(trips.read()) == rows_of(export, *trips.schema.names)
+    assert [trips.read([week]).count() for week in ("2025-01-06", "2025-01-13")] == [2501, 2499]
