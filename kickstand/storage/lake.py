@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from kickstand import schemas
 from kickstand.months import Month
 from kickstand.operators.frames import literal_rows
+from kickstand.session import sortable_splits
 from kickstand.storage import staging
-from kickstand.storage.files import Folder
+from kickstand.storage.files import PARQUET_CODEC, Folder
 
 _TRIPS = "trips"
 
@@ -39,7 +40,9 @@ class TripLake:
             F.format_string("%02d", "file_month").alias("month"),
         )
         staged = staging.new_staging_folder(_TRIPS)
-        foldered.write.partitionBy("year", "month").parquet(f"{self.root}/{staged}")
+        with sortable_splits(self.spark):
+            writer = foldered.write.partitionBy("year", "month")
+            writer.parquet(f"{self.root}/{staged}", compression=PARQUET_CODEC)
 
         written = {month: sizes.get[str(month)] for month in months}
         for month in months:

@@ -1,13 +1,18 @@
 """Which weeks hold which rides, in a narrow table that is bucketed by ride id."""
 
+import math
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
+from kickstand.storage.files import PARQUET_CODEC
 from kickstand.storage.table import Table
 
+# One task sorts a whole bucket in every load, which should fit its memory.
+_RIDES_PER_BUCKET = 2_000_000
+
 
 class RideIndex:
     """Lets a load find the rides it replaces while shuffling only its own ids.
@@ -34,11 +39,12 @@ def ride_index(trips: Table) -> Iterator[RideIndex]:
     """The index whose `place` the table has noted as `ride_index`, or else a new one."""
     spark, name = trips.spark, f"ride_index_{uuid.uuid4().hex}"
     noted = trips.notes().get("ride_index")
-    place = noted or {"folder": f"_index/{name}", "buckets": spark.sparkContext.defaultParallelism}
+    place = noted or {"folder": f"_index/{name}", "buckets": _buckets_for(trips)}
     location = f"{trips.root}/{place['folder']}".replace("\\", "\\\\").replace("'", "\\'")
     # Spark knows of buckets only through its catalog. Dropping an external table keeps its files.
     spark.sql(
         f"""CREATE TABLE {name} (ride_id string, week string) USING parquet
+        OPTIONS (compression '{PARQUET_CODEC}')
         CLUSTERED BY (ride_id) INTO {place["buckets"]} BUCKETS LOCATION '{location}'"""
     )
     try:
@@ -48,3 +54,8 @@ def ride_index(trips: Table) -> Iterator[RideIndex]:
         yield index
     finally:
         spark.sql(f"DROP TABLE {name}")
+
+
+def _buckets_for(trips: Table) -> int:
+    needed = math.ceil(trips.read().count() / _RIDES_PER_BUCKET)
+    return max(needed, trips.spark.sparkContext.defaultParallelism)

@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Callable
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from kickstand.plans.demand.mart import DEMAND
 from kickstand.plans.trips.loading import LoadReport, load_months
 from kickstand.scratch import write_out
 from kickstand.session import sortable_splits
+from kickstand.storage import ride_index
 from kickstand.storage.lake import TripLake
 from kickstand.storage.warehouse import TRIPS, Warehouse
 from tests.builders import rows_of
@@ -142,3 +144,21 @@ def test_a_copy_is_shuffled_only_to_avoid_small_files(warehouse, rides, rows_per
     trips = warehouse.table(TRIPS)
     assert rows_of(trips.read()) == rows_of(export, *trips.schema.names)
     assert [trips.read([week]).count() for week in ("2025-01-06", "2025-01-13")] == [2501, 2499]
+
+
+def test_a_longer_history_gets_more_index_buckets(warehouse, lake, rides, monkeypatch):
+    monkeypatch.setattr(ride_index, "_RIDES_PER_BUCKET", 100)
+    warehouse.copy_rows(TRIPS, rides(0, 1000))
+    lake.publish(rides(990, 1010), [JANUARY])
+    assert load_months(lake, warehouse, [JANUARY]) == LoadReport(loaded=20, deleted=10)
+    assert warehouse.table(TRIPS).notes()["ride_index"]["buckets"] == 10
+
+
+def test_ride_ids_take_less_than_their_length_on_disk(warehouse, lake, rides):
+    lake.publish(rides(0, 5000), [JANUARY])
+    load_months(lake, warehouse, [JANUARY])
+    with ride_index.ride_index(warehouse.table(TRIPS)) as index:
+        entries = warehouse.spark.table(index.name)
+        for stored in (lake.read([JANUARY]), warehouse.read(TRIPS), entries):
+            ids = [pq.read_metadata(file).row_group(0).column(0) for file in stored.inputFiles()]
+            assert 0 < sum(chunk.total_compressed_size for chunk in ids) < 5000 * 24
