@@ -13,6 +13,7 @@ from kickstand.operators import sieve
 from kickstand.operators.skew import ROWS_PER_LANE_SETTING
 from kickstand.plans.demand.incremental import apply_changes
 from kickstand.plans.demand.mart import DEMAND
+from kickstand.plans.quality.imports import ImportReport, import_checked
 from kickstand.plans.trips.loading import LoadReport, load_months
 from kickstand.scratch import write_out
 from kickstand.session import sortable_splits
@@ -162,3 +163,14 @@ def test_ride_ids_take_less_than_their_length_on_disk(warehouse, lake, rides):
         for stored in (lake.read([JANUARY]), warehouse.read(TRIPS), entries):
             ids = [pq.read_metadata(file).row_group(0).column(0) for file in stored.inputFiles()]
             assert 0 < sum(chunk.total_compressed_size for chunk in ids) < 5000 * 24
+
+
+def test_an_import_shuffles_its_keys_once_and_only_disputed_rows_again(warehouse, rides):
+    distinct = rides(0, 5000)
+    offered = distinct.union(rides(0, 20))
+    report, shuffled = with_shuffled_rows(
+        warehouse.spark, import_checked, warehouse, TRIPS, offered, "first"
+    )
+    assert report == ImportReport(stored=5000, refused=20)
+    assert rows_of(warehouse.read(TRIPS), "ride_id") == rows_of(distinct, "ride_id")
+    assert 0 < shuffled < 6000
