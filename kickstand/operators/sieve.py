@@ -17,27 +17,30 @@ _KEYS_PER_BLOCK = 16
 _MAX_BLOCKS = 1_000_000
 
 
-def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def sift(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_count: int | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Split `rows`, unshuffled, into those whose key is surely not `wanted`, and the candidates.
 
     The candidates hold every match and may hold other rows, so an exact join has to follow.
+    A caller that knows `wanted_count` saves the pass that sizes the filter.
     """
     keys, wanted = list(keys), wanted.select(*keys)
     if is_small(wanted):
         parts = [rows.join(F.broadcast(wanted), keys, how) for how in ("left_anti", "left_semi")]
     else:
-        probed, hit = _probe(rows, wanted)
+        probed, hit = _probe(rows, wanted, wanted.count() if wanted_count is None else wanted_count)
         parts = [probed.where(~hit), probed.where(hit)]
     others, candidates = (part.select(*rows.columns) for part in parts)
     return others, candidates
 
 
-def _probe(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, Column]:
+def _probe(rows: DataFrame, wanted: DataFrame, wanted_count: int) -> tuple[DataFrame, Column]:
     """Each row with its block of a filter of the `wanted` keys, and whether its bits are set."""
     # Equal values hash alike only if they have the same type.
     shared = rows.select(*wanted.columns).union(wanted).schema
     hashed = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in shared))
-    blocks = min(wanted.count() // _KEYS_PER_BLOCK + 1, _MAX_BLOCKS)
+    blocks = min(wanted_count // _KEYS_PER_BLOCK + 1, _MAX_BLOCKS)
     block = F.pmod(F.shiftright("_hash", 6 * len(_WORDS)), F.lit(blocks))
     bits = {
         word: F.expr(f"shiftleft(1L, int(shiftright(_hash, {6 * place}) & 63))")

@@ -73,15 +73,12 @@ def load_months(lake: TripLake, warehouse: Warehouse, months: Sequence[Month]) -
     months. A ride without a bike type cannot be stored, so it is set aside and replaces nothing.
     """
     trips, quarantine = warehouse.table(TRIPS), warehouse.table(QUARANTINED_RIDES)
-    rides = lake.read(months).withColumns(
-        {
-            "loaded_month": F.col("file_year") * 100 + F.col("file_month"),
-            "loaded_at": F.current_timestamp(),
-        }
-    )
+    loaded_month, now = F.col("file_year") * 100 + F.col("file_month"), F.current_timestamp()
+    rides = lake.read(months).withColumn("loaded_month", loaded_month)
     untyped, staged = rides.where(F.isnull("rideable_type")), rides.dropna(subset="rideable_type")
     if len(months) > 1:
         staged = _latest_versions(staged)
+    untyped, staged = untyped.withColumn("loaded_at", now), staged.withColumn("loaded_at", now)
     archive_names = [str(month.year * 100 + month.month) for month in months]
 
     set_aside, replaced = concurrently(
@@ -98,28 +95,40 @@ def _latest_versions(rides: DataFrame) -> DataFrame:
     """Each ride as its latest archive has it. Only rides of several archives are shuffled whole."""
     repeated = write_out(rides.groupBy("ride_id").count().where("count > 1").select("ride_id"))
     single, candidates = sift(rides, repeated, TRIPS.key)
-    return single.unionByName(first_per_key(candidates, TRIPS.key, [F.desc("loaded_month")]))
+    # Every step of the load reads these rides, and would otherwise rank them again.
+    latest = write_out(first_per_key(candidates, TRIPS.key, [F.desc("loaded_month")]))
+    return single.unionByName(latest)
 
 
 def _replace_rides(trips: Table, rides: DataFrame) -> tuple[int, int]:
-    """Rewrite the weeks that gain or lose a ride; returns the rides loaded and those replaced.
+    """Add `rides` and rewrite the weeks that lose one; returns the rides loaded and replaced.
 
-    Of the stored rides, only those that may be replaced are shuffled to meet the new ones.
+    Of the stored rides, only those that may be replaced are shuffled to meet the new ones. They are
+    picked out once, for both the count and the merge.
     """
+    loaded, gaining = _count_with_months(rides)
     with ride_index(trips) as index:
-        weeks = index.weeks_of(rides).union(rides.select(TRIPS.partition_value())).distinct()
-        stored = trips.read(week for (week,) in weeks.collect())
-        staying, candidates = sift(stored, rides, TRIPS.key)
-        outgoing = candidates.join(rides, "ride_id", "left_semi").withColumn("loaded", F.lit(False))
-        months = [month_start(time).cast("string") for time in ("started_at", "ended_at")]
-        effects = outgoing.unionByName(rides.withColumn("loaded", F.lit(True))).agg(
-            F.count_if("loaded"), F.count_if(~F.col("loaded")), *map(F.collect_set, months)
-        )
-        (loaded, deleted, starts, ends), staged, _ = concurrently(
+        weeks = [week for (week,) in index.weeks_of(rides).distinct().collect()]
+        if None in weeks:
+            raise ValueError("a stored ride without a start time cannot be replaced")
+        stored = staying = candidates = trips.read(weeks)
+        if weeks:
+            staying, candidates = sift(stored, rides, TRIPS.key, wanted_count=loaded)
+            candidates = write_out(candidates)
+        merged = replace_by_key(candidates, rides, TRIPS.key)
+        (deleted, losing), staged, _ = concurrently(
             trips.spark,
-            effects.first,
-            lambda: trips.stage_scanned(staying, replace_by_key(candidates, rides, TRIPS.key)),
+            lambda: _count_with_months(candidates.join(rides, "ride_id", "left_semi")),
+            lambda: trips.stage_scanned(staying, merged, own_partitions=weeks),
             lambda: index.add(rides),
         )
-    trips.publish(staged, stored, ride_index=index.place, revisions=revising(trips, starts + ends))
+    revisions = revising(trips, gaining + losing)
+    trips.publish(staged, stored, ride_index=index.place, revisions=revisions)
     return loaded, deleted
+
+
+def _count_with_months(rides: DataFrame) -> tuple[int, list[str]]:
+    """The number of rides, and the months in which they start or end."""
+    months = [month_start(time).cast("string") for time in ("started_at", "ended_at")]
+    count, starts, ends = rides.agg(F.count("*"), *map(F.collect_set, months)).first()
+    return count, starts + ends

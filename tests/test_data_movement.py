@@ -55,8 +55,8 @@ def rides(warehouse):
     return numbered
 
 
-def with_shuffled_rows(spark: SparkSession, step: Callable, *arguments) -> tuple[object, int]:
-    """What a step returns, and how many rows its jobs wrote to shuffles."""
+def with_stages(spark: SparkSession, step: Callable, *arguments) -> tuple[object, list]:
+    """What a step returns, and the metrics of its jobs' stages."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -67,7 +67,19 @@ def with_shuffled_rows(spark: SparkSession, step: Callable, *arguments) -> tuple
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
-    return result, sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    return result, [store.lastStageAttempt(stage) for stage in stages]
+
+
+def with_shuffled_rows(spark: SparkSession, step: Callable, *arguments) -> tuple[object, int]:
+    """What a step returns, and how many rows its jobs wrote to shuffles."""
+    result, stages = with_stages(spark, step, *arguments)
+    return result, sum(stage.shuffleWriteRecords() for stage in stages)
+
+
+def with_read_rows(spark: SparkSession, step: Callable, *arguments) -> tuple[object, int]:
+    """What a step returns, and how many rows its jobs read from files."""
+    result, stages = with_stages(spark, step, *arguments)
+    return result, sum(stage.inputRecords() for stage in stages)
 
 
 def rides_by_archive(warehouse: Warehouse) -> list[tuple]:
@@ -96,6 +108,53 @@ def test_a_load_does_not_shuffle_the_rides_that_stay(warehouse, lake, rides):
     assert 0 < shuffled < 1500
 
 
+def test_a_load_reads_stored_weeks_twice_and_ranks_shared_rides_once(warehouse, lake, rides):
+    months = [JANUARY, FEBRUARY]
+    warehouse.copy_rows(TRIPS, rides(0, 5000))
+    lake.publish(rides(4950, 5500).union(rides(5490, 5950, FEBRUARY)), months)
+    report, read = with_read_rows(warehouse.spark, load_months, lake, warehouse, months)
+    assert report == LoadReport(loaded=1000, deleted=50)
+    assert rides_by_archive(warehouse) == [(None, 4950), (202501, 540), (202502, 460)]
+    assert warehouse.read(TRIPS).select("loaded_at").dropna().distinct().count() == 1
+    new_index, stored_weeks, archives = 3 * 5000, 2 * 5000, 11 * 1010
+    assert 0 < read < new_index + stored_weeks + archives
+
+
+def test_a_week_that_only_gains_rides_keeps_its_files(warehouse, lake, rides):
+    warehouse.copy_rows(TRIPS, rides(0, 100))
+    earlier = warehouse.read(TRIPS).inputFiles()
+    lake.publish(rides(100, 120), [JANUARY])
+    assert load_months(lake, warehouse, [JANUARY]) == LoadReport(loaded=20)
+    assert set(earlier) < set(warehouse.read(TRIPS).inputFiles())
+    assert load_months(lake, warehouse, [JANUARY]) == LoadReport(loaded=20, deleted=20)
+    assert rides_by_archive(warehouse) == [(None, 100), (202501, 20)]
+
+
+def test_a_load_copes_with_empty_months_and_flawed_stored_rides(warehouse, lake, rides):
+    nameless = rides(0, 2).withColumn("ride_id", F.lit(None).cast("string"))
+    timeless = rides(20, 21).withColumn("started_at", F.lit(None).cast("timestamp_ntz"))
+    warehouse.copy_rows(TRIPS, rides(0, 10).union(rides(0, 10)).union(nameless).union(timeless))
+    lake.publish(rides(7, 12), [JANUARY, FEBRUARY])
+    assert load_months(lake, warehouse, [FEBRUARY]) == LoadReport()
+    assert load_months(lake, warehouse, [JANUARY]) == LoadReport(loaded=5, deleted=6)
+    lake.publish(rides(20, 21, FEBRUARY), [FEBRUARY])
+    with pytest.raises(ValueError, match="without a start time"):
+        load_months(lake, warehouse, [FEBRUARY])
+    assert rides_by_archive(warehouse) == [(None, 17), (202501, 5)]
+
+
+@pytest.mark.parametrize("rows_per_lane, in_place", [(10_000, True), (1_000_000, False)])
+def test_a_tables_own_files_are_judged_without_a_scan(warehouse, rides, rows_per_lane, in_place):
+    warehouse.copy_rows(TRIPS, rides(0, 5000))
+    session = warehouse.spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(ROWS_PER_LANE_SETTING, rows_per_lane)
+    trips = Warehouse(session, warehouse.root).table(TRIPS)
+    _, stages = with_stages(session, trips.stage_scanned, trips.read(), None, trips.partitions())
+    assert sum(stage.inputRecords() for stage in stages) == 5000
+    assert sum(stage.shuffleWriteRecords() for stage in stages) == (0 if in_place else 5000)
+
+
 def test_applying_changes_shuffles_the_mart_once(warehouse):
     def hours(first: int, end: int, departures: int) -> DataFrame:
         made = warehouse.spark.range(first, end).selectExpr(
