demand_incremental_refresh: stop recomputing the hour for every month

Symptom: Recounting the revised months took a third of the query's CPU, and more with every further month.
Evidence: The month filter recomputed each trip's hour up to twice per revised month, which made the code too large for the JVM to compile; on 2 million trips that stage took 96 CPU s.
Fix: Look the hour's month up once, and filter the trips by one range per run of consecutive months.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2766 -> 1911 s, shuffle 4.95 -> 4.93 GB, spill 0.00 -> 0.00 GB, read 7.21 -> 6.04 GB, longest task 49 -> 14 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 14173 -> 8606 s, shuffle 30.51 -> 30.39 GB, spill 0.00 -> 0.00 GB, read 44.69 -> 37.98 GB, longest task 72 -> 14 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 2877 -> 1926 s, shuffle 4.65 -> 4.63 GB, spill 0.00 -> 0.00 GB, read 7.18 -> 6.01 GB, longest task 53 -> 14 s, peak JVM execution memory of a task 672 -> 672 MB.

@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kickstand.functions.clock import day_number, month_start
 from kickstand.operators.ranking import first_per_key
 from kickstand.plans.demand.mart import DEMAND, GRAIN, VALUES, demand, source_revisions
 from kickstand.scratch import write_out
@@ -28,7 +29,9 @@ def refresh_mart(warehouse: Warehouse) -> DataFrame:
         recounted = demand(trips, weather)
     else:
         concerned = trips.where(_within("started_at", months) | _within("ended_at", months))
-        recounted = demand(concerned, weather).where(_within("hour", months))
+        # Spark moves this filter down to the trips, where each mention of the hour recomputes it.
+        revised = F.array_contains(F.lit(months).cast("array<date>"), month_start("hour"))
+        recounted = demand(concerned, weather).where(revised)
     changes = write_out(mart_changes(mart.read(months), recounted))
     apply_changes(mart, changes, revisions=revisions)
     return changes
@@ -65,10 +68,16 @@ def _revised_months(seen: Mapping | None, current: Mapping) -> list[str] | None:
 
 
 def _within(wall: str, months: Sequence[str]) -> Column:
-    """Ranges on the bare column, by which the scan skips the files of other months."""
+    """A cheap test of the bare column: one range for each run of consecutive months."""
+    runs: list[list[str]] = []
+    for month in sorted(months, key=day_number):
+        if runs and day_number(month) - day_number(runs[-1][-1]) <= 31:
+            runs[-1].append(month)
+        else:
+            runs.append([month])
     ranges = [
-        (F.col(wall) >= F.lit(month).cast("timestamp_ntz"))
-        & (F.col(wall) < F.add_months(F.lit(month), 1).cast("timestamp_ntz"))
-        for month in months
+        (F.col(wall) >= F.lit(run[0]).cast("timestamp_ntz"))
+        & (F.col(wall) < F.add_months(F.lit(run[-1]), 1).cast("timestamp_ntz"))
+        for run in runs
     ]
     return reduce(or_, ranges, F.lit(False))

@@ -12,7 +12,7 @@ from kickstand.plans.trips.loading import QUARANTINED_RIDES
 from kickstand.plans.weather.backfill import QUARANTINED_ANSWERS, backfill_weather
 from kickstand.sources.trip_files import ArchiveLines
 from kickstand.storage.lake import TripLake
-from kickstand.storage.warehouse import TRIPS, WEATHER
+from kickstand.storage.warehouse import TRIPS, WEATHER, revising
 from tests.builders import (
     NOON,
     csv_file,
@@ -113,6 +113,31 @@ def test_a_refresh_rewrites_only_the_months_that_a_load_touched(flow, warehouse)
     assert set(earlier) < set(mart.read().inputFiles())
 
 
+def test_a_refresh_recounts_exactly_the_hours_of_the_revised_months(data, warehouse):
+    refresh_mart(warehouse)
+    data.add(
+        trips=[
+            trip("into", "2024-11-30 23:55"),
+            *[trip("twice", "2024-12-31 23:55")] * 2,
+            trip("out", "2025-01-31 23:50"),
+            trip("between", "2025-02-28 12:00"),
+            trip("endless", "2025-03-01 00:00", ended_at=None),
+            trip(None, "2025-03-31 23:00", start_station_id=None),
+        ]
+    )
+    trips = warehouse.table(TRIPS)
+    revisions = revising(trips, ["2024-12-01", "2025-01-01", "2025-03-01", "+10000-01-01"])
+    trips.write(data.trips.selectExpr("*", "int(null) AS loaded_month"), revisions=revisions)
+    assert rows_of(refresh_mart(warehouse), "hour", "departures", "arrivals") == [
+        (wall("2024-12-01 00:00"), 0, 1),
+        (wall("2024-12-31 23:00"), 2, 0),
+        (wall("2025-01-01 00:00"), 0, 2),
+        (wall("2025-01-31 23:00"), 1, 0),
+        (wall("2025-03-01 00:00"), 1, 0),
+        (wall("2025-03-31 23:00"), 0, 1),
+    ]
+
+
 def test_a_ride_imported_after_the_first_load_is_still_replaced(flow, warehouse, data):
     flow.ingest_months([FEBRUARY])
     elsewhere = data.add(trips=[trip("late", "2023-05-05 07:00")]).trips

@@ -2,6 +2,7 @@
 
 import re
 from itertools import pairwise
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,15 +10,15 @@ from pyspark.sql import DataFrame
 
 from kickstand.catalog import QUERIES
 from kickstand.functions.clock import MINUTE
-from kickstand.plans.demand import mart
+from kickstand.plans.demand import incremental, mart
 from kickstand.plans.trips.cleaning import clean_rides
 from kickstand.sources.messages import decode_status
 from kickstand.sources.tables import Tables
 from kickstand.sources.trip_files import ArchiveLines
 from kickstand.storage.ride_index import ride_index
 from kickstand.storage.snapshots import StoredSnapshots
-from kickstand.storage.warehouse import SNAPSHOTS, STATIONS, TRIPS
-from tests.builders import minute, snapshot, utc, values_of
+from kickstand.storage.warehouse import SNAPSHOTS, STATIONS, TRIPS, revising
+from tests.builders import minute, snapshot, trip, utc, values_of
 
 
 @pytest.fixture
@@ -55,6 +56,20 @@ def test_the_status_decoder_is_small_enough_for_the_jvm_to_compile(spark, sample
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
 
 
+def test_a_recount_of_many_months_is_small_enough_for_the_jvm_to_compile(spark, data, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    warehouse = Tables(session, data.add(trips=[trip("a")]).data_dir).trial_warehouse(TRIPS)
+    mart.rebuild_mart(warehouse)
+    months = [f"{year}-{month:02d}-01" for year in (2023, 2024, 2025) for month in range(1, 12)]
+    trips = warehouse.table(TRIPS)
+    trips.publish(None, revisions=revising(trips, months))
+    with patch.object(incremental, "mart_changes", wraps=incremental.mart_changes) as compared:
+        assert incremental.refresh_mart(warehouse).isEmpty()
+    code = plan_of(compared.call_args.args[1], "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
 @pytest.mark.parametrize(
     "name",
     [
