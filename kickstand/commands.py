@@ -84,7 +84,7 @@ def ingest_month(
     if step == "load":
         return flow.load_trips(chosen)._asdict()
     if step == "weather":
-        return {"weather_rows": flow.load_weather(chosen)}
+        return {"weather_rows": flow.load_weather([chosen])[0]}
     return flow.ingest_months([chosen])[0]._asdict()
 
 

@@ -2,10 +2,12 @@
 
 import logging
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kickstand.months import Month
 from kickstand.parallel import concurrently
@@ -13,7 +15,7 @@ from kickstand.plans.demand.mart import DEMAND, rebuild_mart
 from kickstand.plans.demand.staging import staging_models
 from kickstand.plans.quality.model_tests import run_model_tests
 from kickstand.plans.trips.loading import LoadReport, load_months, publish_months
-from kickstand.plans.weather.backfill import backfill_weather
+from kickstand.plans.weather.backfill import backfill_weather, entries_per_turn
 from kickstand.sources.trip_files import TripArchives
 from kickstand.storage.lake import TripLake
 from kickstand.storage.warehouse import SNAPSHOTS, TRIPS, WEATHER, Warehouse
@@ -63,10 +65,17 @@ class BatchFlow:
         """Load a published month from the lake into the trips table."""
         return load_months(self.lake, self.warehouse, [month])
 
-    def load_weather(self, month: Month) -> int:
-        """Upsert the answers that were fetched for a month; returns the entries applied."""
-        fetches = self.weather_fetches.where(month.matches("fetch_year", "fetch_month"))
-        return backfill_weather(self.warehouse, fetches)
+    def load_weather(self, months: Sequence[Month]) -> list[int]:
+        """Upsert each month's answers in turn, in one write; returns each one's applied entries."""
+        chosen = [month.matches("fetch_year", "fetch_month") for month in months]
+        fetches = self.weather_fetches.where(reduce(or_, chosen, F.lit(False)))
+        if len(months) <= 1:
+            return [backfill_weather(self.warehouse, fetches) for _ in months]
+        turns = F.array(*(F.when(match, turn) for turn, match in enumerate(chosen)))
+        fetches = fetches.withColumn("turn", F.explode(turns)).dropna(subset="turn")
+        backfill_weather(self.warehouse, fetches, "turn")
+        applied = entries_per_turn(fetches, "turn")
+        return [applied.get(turn, 0) for turn in range(len(months))]
 
     def ingest_months(self, months: Sequence[Month]) -> list[MonthReport]:
         """Run the three steps for each month in turn and report every month's counts.
@@ -79,7 +88,7 @@ class BatchFlow:
         trips, weather = concurrently(
             self.warehouse.spark,
             lambda: self._ingest_trips(months),
-            lambda: [self.load_weather(month) for month in months],
+            lambda: self.load_weather(months),
         )
         reports = [
             MonthReport(*month, *counts, weather_rows)

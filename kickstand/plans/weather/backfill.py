@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kickstand import schemas
@@ -23,27 +23,46 @@ QUARANTINED_ANSWERS = Layout(
 )
 
 
-def apply_entries(weather: DataFrame, entries: DataFrame) -> DataFrame:
+def apply_entries(weather: DataFrame, entries: DataFrame, *first_by: str) -> DataFrame:
     """The weather after all entries: the last one of an hour wins, even if it holds nulls.
 
+    Entries apply in the order of any `first_by` columns, and then as they were fetched.
     `loaded_at` tells when an hour first arrived, so revisions leave it alone.
     """
     staged = entries.withColumn("loaded_at", F.col("fetched_at"))
-    return upsert(weather, staged, WEATHER.key, MEASURES, ["fetched_at", "fetch_id", "entry_no"])
+    order = [*first_by, "fetched_at", "fetch_id", "entry_no"]
+    return upsert(weather, staged, WEATHER.key, MEASURES, order)
 
 
-def backfill_weather(warehouse: Warehouse, fetches: DataFrame) -> int:
-    """Apply fetched answers to the stored weather; returns the number of entries applied."""
-    answers = parse_answers(fetches)
-    entries = hourly_entries(answers)
+def backfill_weather(warehouse: Warehouse, fetches: DataFrame, turn: str | None = None) -> int:
+    """Apply fetched answers to the stored weather; returns the number of entries applied.
+
+    If `turn` names a column, a single write has the effect of one backfill per value, ascending.
+    """
+    answers, first_by = parse_answers(fetches), [turn] if turn else []
+    entries, unreadable = hourly_entries(answers, *first_by), answers.dropna(subset="problem")
+    if turn:
+        unreadable = _of_first_turn(unreadable, turn)
     weather, quarantine = warehouse.table(WEATHER), warehouse.table(QUARANTINED_ANSWERS)
     stored, month = weather.read(), month_start(utc_date("observed_at")).cast("string")
     (applied, months), staged, quarantined = concurrently(
         warehouse.spark,
         entries.agg(F.count("*"), F.collect_set(month)).first,
-        lambda: weather.stage(apply_entries(stored, entries)),
-        lambda: quarantine.insert_absent(answers.dropna(subset="problem")),
+        lambda: weather.stage(apply_entries(stored, entries, *first_by)),
+        lambda: quarantine.insert_absent(unreadable),
     )
     weather.publish(staged, stored, revisions=revising(weather, months))
     log.info("applied %d weather entries; quarantined %d answers", applied, quarantined)
     return applied
+
+
+def entries_per_turn(fetches: DataFrame, turn: str) -> dict[int, int]:
+    """How many entries a backfill applies for each value of the column `turn` that has any."""
+    return dict(hourly_entries(parse_answers(fetches), turn).groupBy(turn).count().collect())
+
+
+def _of_first_turn(answers: DataFrame, turn: str) -> DataFrame:
+    """The answers whose id no earlier turn has."""
+    in_turns = Window.partitionBy("fetch_id").orderBy(turn)
+    ranked = answers.withColumn("_rank", F.rank().over(in_turns))
+    return ranked.where((F.col("_rank") == 1) | F.isnull("fetch_id")).drop("_rank")

@@ -21,9 +21,12 @@ def parse_answers(fetches: DataFrame) -> DataFrame:
     return parsed.select(*fetches.columns, *_LISTS, problem.alias("problem"))
 
 
-def hourly_entries(answers: DataFrame) -> DataFrame:
-    """One row per position `entry_no` that all three lists reach and that holds a readable time."""
-    origin = ["fetch_id", "fetched_at"]
+def hourly_entries(answers: DataFrame, *kept: str) -> DataFrame:
+    """One row per position `entry_no` that all three lists reach and that holds a readable time.
+
+    Besides its answer's id and time, a row has the answer's `kept` columns.
+    """
+    origin = ["fetch_id", "fetched_at", *kept]
     zipped = F.slice(F.arrays_zip(*_LISTS), 1, F.least(*map(F.array_size, _LISTS)))
     entries = answers.select(*origin, F.posexplode(zipped).alias("entry_no", "entry"))
     timed = evaluate_once(entries, time=as_text(F.col("entry.time")))

@@ -1,5 +1,7 @@
 """Loading trips and weather, and keeping the mart in step, through reissues and stops."""
 
+from unittest.mock import patch
+
 import pytest
 
 from kickstand.months import Month
@@ -12,6 +14,7 @@ from kickstand.plans.trips.loading import QUARANTINED_RIDES
 from kickstand.plans.weather.backfill import QUARANTINED_ANSWERS, backfill_weather
 from kickstand.sources.trip_files import ArchiveLines
 from kickstand.storage.lake import TripLake
+from kickstand.storage.table import Table
 from kickstand.storage.warehouse import TRIPS, WEATHER, revising
 from tests.builders import (
     NOON,
@@ -168,6 +171,39 @@ def test_the_last_weather_entry_wins_and_loaded_at_stays(data, warehouse):
     assert quarantined == [(3, "missing_list"), (4, "bad_json")]
 
 
+def test_several_months_of_weather_take_one_write_and_equal_single_runs(spark, data):
+    def new_flow() -> BatchFlow:
+        warehouse = data.trial_warehouse(WEATHER)
+        lake = TripLake(spark, warehouse.path("lake"))
+        return BatchFlow(ArchiveLines(data.trip_lines), data.weather_fetches, lake, warehouse)
+
+    one, two, three = (f"2025-01-31T0{hour}:00" for hour in (1, 2, 3))
+    # This cut-off answer is made up for the test.
+    broken = weather_fetch(9, [], [], [], body='{"hourly": {"ti')
+    data.add(
+        weather_hourly=[weather(utc(one), 9.0, 9.0)],
+        weather_fetches=[
+            *[weather_fetch(1, [one, two], [None, 1.0], [0.0, 0.0], fetch_month=2)] * 2,
+            weather_fetch(2, [one, two, three], [2.0] * 3, [0.5] * 3),
+            weather_fetch(3, [three], [3.0], [0.0], fetched_at=None),
+            weather_fetch(4, [one], [4.0], [0.0], fetch_month=None),
+            weather_fetch(5, [], [], [], body=None),
+            *[broken, broken | {"fetch_month": 2}] * 2,
+            *[broken | {"fetch_id": None, "fetch_month": month} for month in (1, 2)],
+        ],
+    )
+    months = [FEBRUARY, JANUARY, Month(2025, 3), FEBRUARY]
+    together, singly = new_flow(), new_flow()
+    with patch.object(Table, "publish", autospec=True, side_effect=Table.publish) as publish:
+        reports = together.ingest_months(months)
+    assert [report.weather_rows for report in reports] == [4, 4, 0, 4]
+    assert reports == [singly.ingest_months([month])[0] for month in months]
+    assert together.ingest_months([]) == []
+    for layout in (WEATHER, QUARANTINED_ANSWERS):
+        assert rows_of(together.warehouse.read(layout)) == rows_of(singly.warehouse.read(layout))
+    assert [call.args[0].layout for call in publish.call_args_list].count(WEATHER) == 1
+
+
 def test_the_staging_models_are_published_without_load_bookkeeping(spark, data):
     data.add(
         trips=[trip("a")], station_status_snapshots=[snapshot("a")], weather_hourly=[weather(NOON)]
